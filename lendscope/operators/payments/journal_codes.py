@@ -1,0 +1,16 @@
+"""The codes under which the journal records a gateway payment."""
+
+# Values of op_type.
+REPAYMENT = 2
+CHARGE = 3
+
+# Values of subtype.
+CASHLESS = 2
+GATEWAY_FEE = 36
+
+# The split type of an ordinary repayment.
+REPAYMENT_SPLIT = 2
+
+# The cash register that serves cashless payments, and its entry type for interest.
+ONLINE_REGISTER = 1
+INTEREST_ENTRY = 1

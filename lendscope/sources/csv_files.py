@@ -1,0 +1,57 @@
+"""The CSV dialect of all exports: UTF-8, a header, ';', CRLF, and null as an empty field."""
+
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from lendscope.sources.files import Location
+
+SEPARATOR = ";"
+RECORD_END = "\r\n"
+
+# monotonically_increasing_id keeps a row's number within its partition in the low 33 bits.
+_ROW_NUMBER_BITS = (1 << 33) - 1
+
+
+def write_csv(rows: DataFrame, path: str) -> None:
+    """Write a new folder with one CSV file per partition.
+
+    Records are built with expressions, because Spark's CSV writer would turn every line feed
+    inside a value into the CRLF record end and so change the data.
+    """
+    header = _record([F.lit(name) for name in rows.columns])
+    record = _record([rows[position] for position in range(len(rows.columns))])
+    opens_file = F.monotonically_increasing_id().bitwiseAND(_ROW_NUMBER_BITS) == 0
+    lines = rows.select(F.concat_ws(RECORD_END, F.when(opens_file, header), record))
+    written = Observation()
+    lines.observe(written, F.count("*").alias("records")).write.options(
+        lineSep=RECORD_END, maxRecordsPerFile=0
+    ).text(path)
+
+    spark = rows.sparkSession
+    for name in Location(spark, path).children():
+        if name.endswith(".txt"):
+            Location(spark, f"{path}/{name}").rename(f"{path}/{name.removesuffix('.txt')}.csv")
+    if not written.get["records"]:
+        text = spark.range(1).select(header).first()[0]
+        Location(spark, f"{path}/header.csv").create_text(text + RECORD_END)
+
+
+def read_csv(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
+    """Read a folder made by ``write_csv``. Empty text comes back as null."""
+    return spark.read.csv(
+        path, schema, sep=SEPARATOR, lineSep=RECORD_END, header=True, escape='"', multiLine=True
+    )
+
+
+def _record(values: list[Column]) -> Column:
+    record = F.concat_ws(SEPARATOR, *map(_field, values))
+    # A lone empty field is quoted, or readers would skip the record as a blank line.
+    return F.regexp_replace(record, r"\A(\s*)\z", '"$1"') if len(values) == 1 else record
+
+
+def _field(value: Column) -> Column:
+    text = F.coalesce(value.cast("string"), F.lit(""))
+    quote = F.lit('"')
+    quoted = F.concat(quote, F.replace(text, quote, F.lit('""')), quote)
+    return F.when(text.rlike(f'[{SEPARATOR}"\r\n]'), quoted).otherwise(text)

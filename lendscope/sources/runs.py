@@ -1,0 +1,80 @@
+"""Outputs that are published whole: every run of a job writes a numbered folder of its own.
+
+A run counts once its marker file exists, and readers take the latest run that counts. So a rerun
+never mixes old and new files, a job that stops half way leaves the previous result in force, and
+nothing is ever overwritten. One job at a time may write to an output.
+"""
+
+import json
+import re
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
+from dataclasses import dataclass, field
+from typing import Any
+
+from pyspark.sql import DataFrame, SparkSession
+
+from lendscope.plans.concurrency import map_concurrently
+from lendscope.sources.files import Location
+
+MARKER = "_COMPLETE.json"
+_RUN_NAME = re.compile(r"run-\d{9}")
+
+
+@dataclass
+class Run:
+    """One run's folder, and the notes that its marker file carries for later runs."""
+
+    output: str
+    name: str
+    notes: dict[str, Any] = field(default_factory=dict)
+
+    @property
+    def path(self) -> str:
+        return f"{self.output}/{self.name}"
+
+
+def run_names(spark: SparkSession, output: str) -> list[str]:
+    """All runs of an output, oldest first, finished or not."""
+    return [name for name in Location(spark, output).children() if _RUN_NAME.fullmatch(name)]
+
+
+@contextmanager
+def new_run(spark: SparkSession, output: str) -> Iterator[Run]:
+    """Give the block a fresh run folder, and publish it if the block ends without an error."""
+    numbers = [int(name.removeprefix("run-")) for name in run_names(spark, output)]
+    run = Run(output, f"run-{max(numbers, default=0) + 1:09d}")
+    Location(spark, run.path).create_folder()
+    yield run
+    Location(spark, f"{run.path}/{MARKER}").create_text(json.dumps(run.notes))
+
+
+def latest_run(spark: SparkSession, output: str) -> Run | None:
+    """The run in force: the last one that finished."""
+    for name in reversed(run_names(spark, output)):
+        marker = Location(spark, f"{output}/{name}/{MARKER}")
+        if marker.exists():
+            return Run(output, name, json.loads(marker.read_text()))
+    return None
+
+
+def write_parquet(rows: DataFrame, path: str, split_by: str | None = None) -> DataFrame:
+    """Write a new Parquet folder, with a subfolder per value of ``split_by``, and read it back."""
+    rows.write.parquet(path, mode="errorifexists", partitionBy=split_by)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path).select(*rows.columns)
+
+
+def write_all(
+    spark: SparkSession, datasets: Mapping[str, DataFrame], folder: str
+) -> dict[str, DataFrame]:
+    """Write several data sets side by side into a folder and return the stored rows by name."""
+    stored = map_concurrently(
+        spark, lambda name: write_parquet(datasets[name], f"{folder}/{name}"), datasets
+    )
+    return dict(zip(datasets, stored, strict=True))
+
+
+def publish(rows: DataFrame, output: str, name: str, split_by: str | None = None) -> DataFrame:
+    """Publish one data set as a new run of ``output`` and return the stored rows."""
+    with new_run(rows.sparkSession, output) as run:
+        return write_parquet(rows, f"{run.path}/{name}", split_by)

@@ -1,0 +1,148 @@
+"""Parquet tables that jobs keep up to date a few partitions at a time."""
+
+from collections.abc import Callable, Iterable, Sequence
+from dataclasses import dataclass
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from lendscope.sources.files import Location
+from lendscope.sources.runs import latest_run, new_run, run_names
+
+_PART = "part"
+_NO_VALUE = "none"
+
+
+@dataclass(frozen=True, eq=False)
+class StoredTable:
+    """A table whose every update is one published run holding only the partitions it changed.
+
+    The run's marker says which runs hold each partition now. An update therefore takes effect
+    all at once, can empty a partition, and does not disturb a job that is still reading the
+    previous state, none of which holds for overwriting partitions in place.
+
+    ``partition`` is a date or integer expression over the rows with a bounded number of values,
+    such as a day or a month. Without it the table is one partition.
+    """
+
+    spark: SparkSession
+    path: str
+    schema: str
+    partition: Column | None = None
+    max_runs: int = 64
+
+    def exists(self) -> bool:
+        return latest_run(self.spark, self.path) is not None
+
+    def read(self, partitions: Iterable[object] | None = None) -> DataFrame:
+        """The rows of the given partitions, or of all, as they stand now."""
+        holders = self._state()["holders"]
+        labels = holders if partitions is None else set(map(str, partitions))
+        folders = [
+            f"{self.path}/{run}/rows/{_PART}={label}"
+            for label in sorted(labels)
+            for run in holders.get(label, ())
+        ]
+        rows = self.spark.read.schema(self.schema).parquet(*folders)
+        # limit(0) lets Spark see that the table is empty and drop the joins against it.
+        return rows if folders else rows.limit(0)
+
+    def append(self, rows: DataFrame) -> None:
+        """Add rows, then gather any partition that appends have scattered over many runs."""
+        self._update(rows, replaced=())
+        holders = self._state()["holders"]
+        if scattered := [label for label, runs in holders.items() if len(runs) > self.max_runs]:
+            self.replace(self.read(scattered), scattered)
+
+    def append_missing(self, rows: DataFrame, key: Sequence[str]) -> None:
+        """Add the rows whose key is not stored yet, so that a repeated call adds nothing."""
+        self.append(self.without_stored(rows, key))
+
+    def replace(self, rows: DataFrame, partitions: Iterable[object] | None = None) -> None:
+        """Put ``rows`` in the place of the given partitions, or of the whole table."""
+        self._update(rows, self._state()["holders"] if partitions is None else partitions)
+
+    def without_stored(
+        self, rows: DataFrame, key: Sequence[str], *, within: DataFrame | None = None
+    ) -> DataFrame:
+        """The ``rows`` whose key is not stored yet. A key must always fall in one partition.
+
+        Only the partitions of the rows are read. They are found from ``within``, if that covers
+        the same partitions and is cheaper to compute.
+        """
+        partitions = self._partitions_met(rows if within is None else within)
+        return rows.join(self.read(partitions), list(key), "left_anti")
+
+    def merge_batch(
+        self, batch_id: int, rows: DataFrame, combine: Callable[[DataFrame], DataFrame]
+    ) -> None:
+        """Fold a stream's batch into the stored rows, exactly once even if it is replayed.
+
+        ``combine`` gets the new rows together with the stored rows of their partitions, and
+        returns what those partitions hold from now on.
+        """
+        last_batch = self._state()["batch_id"]
+        if batch_id == last_batch:
+            return
+        if batch_id < last_batch:
+            raise RuntimeError(f"{self.path} is ahead of the stream; was its checkpoint lost?")
+        partitions = self._partitions_met(rows)
+        self._update(combine(self.read(partitions).unionByName(rows)), partitions, batch_id)
+
+    def superseded_runs(self) -> list[str]:
+        """Folders that the table no longer needs, for a retention policy to clear."""
+        latest = latest_run(self.spark, self.path)
+        if latest is None:
+            return []
+        needed = {run for runs in latest.notes["holders"].values() for run in runs}
+        return [
+            f"{self.path}/{run}"
+            for run in run_names(self.spark, self.path)
+            if run < latest.name and run not in needed
+        ]
+
+    def _state(self) -> dict:
+        run = latest_run(self.spark, self.path)
+        return run.notes if run else {"holders": {}, "batch_id": -1}
+
+    def _label(self) -> Column:
+        value = F.lit(None) if self.partition is None else self.partition
+        return F.coalesce(value.cast("string"), F.lit(_NO_VALUE)).alias(_PART)
+
+    def _partitions_met(self, rows: DataFrame) -> list[str]:
+        """The stored partitions into which any of ``rows`` would fall."""
+        stored = list(self._state()["holders"])
+        if not stored:
+            return []
+        labels = rows.select(self._label()).where(F.col(_PART).isin(stored)).distinct()
+        return [label for (label,) in labels.collect()]
+
+    def _update(
+        self, rows: DataFrame, replaced: Iterable[object], batch_id: int | None = None
+    ) -> None:
+        state = self._state()
+        holders = state["holders"]
+        for label in replaced:
+            holders.pop(str(label), None)
+        # Rebalancing gathers each small partition into one file and splits the large ones.
+        labelled = rows.to(self.read(()).schema).select("*", self._label()).hint("rebalance", _PART)
+        with new_run(self.spark, self.path) as run:
+            labelled.write.partitionBy(_PART).parquet(f"{run.path}/rows")
+            for folder in Location(self.spark, f"{run.path}/rows").children():
+                if folder.startswith(f"{_PART}="):
+                    holders.setdefault(folder.partition("=")[2], []).append(run.name)
+            run.notes.update(state if batch_id is None else {**state, "batch_id": batch_id})
+
+
+def month_of(column: str) -> Column:
+    """Partition by the month of a date or timestamp."""
+    return F.trunc(F.col(column).cast("date"), "month")
+
+
+def id_range_of(column: str, bits: int = 22, partitions: int = 1024) -> Column:
+    """Partition by blocks of ``2 ** bits`` consecutive ids, dealt in turn to the partitions.
+
+    Ids given out at about the same time share a partition, so a batch about recent rows leaves
+    most of the table alone.
+    """
+    return F.pmod(F.shiftright(column, bits), F.lit(partitions))
