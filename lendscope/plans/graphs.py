@@ -4,12 +4,15 @@ Edges are rows of ``(graph, src, dst)``; results are keyed by ``(graph, node)``.
 fit in a task, and every loop runs until nothing changes, however deep the graph is.
 """
 
-from collections.abc import Callable
+import operator
+from collections.abc import Callable, Mapping, Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lendscope.plans.lineage import materialize, materialize_counting
+from lendscope.plans.sizing import broadcast_if_small
 from lendscope.plans.skew import find_hot_keys, salted_join
 
 NODE = ["graph", "node"]
@@ -17,6 +20,9 @@ NODE = ["graph", "node"]
 # A hop is one shuffle, so several share the cost of writing the state.
 HOPS_PER_WRITE = 4
 
+# Each random ordering of the nodes rules out more edges in a pass of strong_components.
+_HASH_ORDERINGS = 8
+
 
 def stored_edges(rows: DataFrame) -> DataFrame:
     """Three columns as distinct edges, materialized because the algorithms read them often."""
@@ -24,27 +30,30 @@ def stored_edges(rows: DataFrame) -> DataFrame:
 
 
 def propagate(
-    state: DataFrame, edges: DataFrame, absorb: Callable[[DataFrame], DataFrame]
+    state: DataFrame, edges: DataFrame, key: Sequence[str], absorb: Sequence[Column]
 ) -> DataFrame:
     """Pass node states along ``edges`` until no state row is ``active`` any more.
 
     In each hop, every state row is delivered to its own node, with ``is_own`` true, and every
-    active row to the node's successors too. ``absorb`` aggregates the deliveries into the next
-    state.
+    active row to the node's successors too. The ``absorb`` aggregates turn the deliveries of each
+    ``key``, which includes the node, into its next state.
     """
     nodes = state.select(*NODE).unionByName(edges.select("graph", F.col("dst").alias("node")))
     stays = nodes.distinct().withColumns({"dst": F.col("node"), "is_own": F.lit(True)})
     moves = edges.select("graph", F.col("src").alias("node"), "dst", F.lit(False).alias("is_own"))
     routes = materialize(stays.unionByName(moves))
     hubs = find_hot_keys(routes, NODE)
+    routes = broadcast_if_small(routes)
+    is_delivered, receiver = F.col("is_own") | F.col("active"), F.col("dst")
     while True:
         for _ in range(HOPS_PER_WRITE):
-            delivered = (
+            state = (
                 salted_join(routes, state, NODE, spread_by="dst", hot=hubs)
-                .where(F.col("is_own") | F.col("active"))
-                .withColumn("node", F.col("dst"))
+                .where(is_delivered)
+                .withColumn("node", receiver)
+                .groupBy(*key)
+                .agg(*absorb)
             )
-            state = absorb(delivered)
         state, (active,) = materialize_counting(state, F.col("active"))
         if not active:
             return state.drop("active")
@@ -98,41 +107,44 @@ def strong_components(edges: DataFrame) -> DataFrame:
     """Label nodes with the least node of their strongly connected ``component``.
 
     Nodes that get no row are components by themselves. Each pass finds, for every node, the least
-    node it reaches and the least that reaches it. Where the two agree the component is known. An
-    edge whose ends differ in either lies on no cycle, so it is left out of the next pass.
+    node it reaches and the least that reaches it. Where the two agree, the component is known.
+    All members of a component find the same two nodes, under any ordering. So an edge whose ends
+    differ lies on no cycle and is left out of the next pass.
     """
     found = edges.select("graph", F.col("src").alias("node"), F.col("src").alias("component"))
     found = found.limit(0)
     edges = edges.where(F.col("src") != F.col("dst"))
-    while True:
-        edges, (remaining,) = materialize_counting(edges, F.lit(True))
-        if not remaining:
-            return found
+    while not edges.isEmpty():
         bounds = _least_in_both_directions(edges)
-        agrees = F.col("bounds.ahead") == F.col("bounds.behind")
+        ahead, behind = F.col("bounds.ahead.by_name"), F.col("bounds.behind.by_name")
         found = found.unionByName(
-            bounds.where(agrees).select(*NODE, F.col("bounds.ahead").alias("component"))
+            bounds.where(ahead == behind).select(*NODE, ahead.alias("component"))
         )
-        edges = (
-            label_ends(edges, bounds.where(~agrees), "bounds")
+        edges = materialize(
+            label_ends(edges, bounds.where(ahead != behind), "bounds")
             .where(F.col("src_bounds") == F.col("dst_bounds"))
             .select("graph", "src", "dst")
         )
+    return found
 
 
 def _least_in_both_directions(edges: DataFrame) -> DataFrame:
+    """Per node, the least of the nodes ``ahead`` of it and ``behind`` it, in several orderings."""
+
     def as_own_graph(directed: DataFrame, is_reversed: bool) -> DataFrame:
         graph = F.struct(F.col("graph").alias("id"), F.lit(is_reversed).alias("is_reversed"))
         return directed.withColumn("graph", graph)
 
     both = as_own_graph(edges, False).unionByName(as_own_graph(reverse(edges), True))
-    is_reversed = F.col("graph.is_reversed")
+    ranks = {"by_name": F.col("node")}
+    ranks |= {f"by_hash_{seed}": F.hash("node", F.lit(seed)) for seed in range(_HASH_ORDERINGS)}
+    is_reversed, least = F.col("graph.is_reversed"), F.struct(*ranks)
     bounds = F.struct(
-        F.max(F.when(is_reversed, F.col("value"))).alias("ahead"),
-        F.max(F.when(~is_reversed, F.col("value"))).alias("behind"),
+        F.max(F.when(is_reversed, least)).alias("ahead"),
+        F.max(F.when(~is_reversed, least)).alias("behind"),
     )
     return (
-        _spread_best(both, start=F.col("node"), passed_on=F.col("value"), best=F.min)
+        _spread_best(both, ranks, F.min)
         .groupBy(F.col("graph.id").alias("graph"), "node")
         .agg(bounds.alias("bounds"))
     )
@@ -140,26 +152,22 @@ def _least_in_both_directions(edges: DataFrame) -> DataFrame:
 
 def longest_path_levels(edges: DataFrame) -> DataFrame:
     """The ``level`` of every node with an edge in an acyclic graph: its longest incoming path."""
-    levels = _spread_best(
-        stored_edges(edges), start=F.lit(0), passed_on=F.col("value") + 1, best=F.max
-    )
-    return levels.withColumnRenamed("value", "level")
+    return _spread_best(stored_edges(edges), {"level": F.lit(0)}, F.max, lambda level: level + 1)
 
 
 def _spread_best(
-    edges: DataFrame, start: Column, passed_on: Column, best: Callable[[Column], Column]
+    edges: DataFrame,
+    starts: Mapping[str, Column],
+    best: Callable[[Column], Column],
+    across_edge: Callable[[Column], Column] = lambda value: value,
 ) -> DataFrame:
-    """Give every node the best of its ``start`` value and the values that reach it."""
-
-    def absorb(delivered: DataFrame) -> DataFrame:
-        own = F.when(F.col("is_own"), F.col("value"))
-        chosen = best(own.otherwise(passed_on))
-        return delivered.groupBy(*NODE).agg(
-            chosen.alias("value"), (chosen != best(own)).alias("active")
-        )
-
+    """Give every node, in each column, the best of its own value and those that reach it."""
+    own = {name: F.when(F.col("is_own"), F.col(name)) for name in starts}
+    chosen = {name: best(own[name].otherwise(across_edge(F.col(name)))) for name in starts}
+    improved = reduce(operator.or_, (chosen[name] != best(own[name]) for name in starts))
+    absorb = [value.alias(name) for name, value in {**chosen, "active": improved}.items()]
     nodes = edges.select("graph", F.explode(F.array("src", "dst")).alias("node")).distinct()
-    return propagate(nodes.withColumns({"value": start, "active": F.lit(True)}), edges, absorb)
+    return propagate(nodes.withColumns({**starts, "active": F.lit(True)}), edges, NODE, absorb)
 
 
 def reverse(edges: DataFrame) -> DataFrame:

@@ -74,31 +74,25 @@ def _spread_bits(seeds: DataFrame, edges: DataFrame) -> DataFrame:
         "active": F.lit(True),
     }
     state = seeds.groupBy(*NODE, "word").agg(F.bit_or(mask).alias("own")).withColumns(start)
-    return propagate(state, edges, _absorb_bits)
+    return propagate(state, edges, [*NODE, "word"], _absorb_bits())
 
 
-def _absorb_bits(delivered: DataFrame) -> DataFrame:
+def _absorb_bits() -> list[Column]:
     def kept(column: str) -> Column:
         return F.when(F.col("is_own"), F.col(column)).otherwise(0)
 
-    gathered = delivered.groupBy(*NODE, "word").agg(
-        F.bit_or(kept("own")).alias("own"),
-        F.bit_or(kept("heard")).alias("heard"),
-        F.max(kept("depth")).alias("depth"),
-        F.bit_or(F.when(F.col("is_own"), 0).otherwise(F.col("fresh"))).alias("arriving"),
-        (F.max("hop") + 1).alias("hop"),
-    )
-    fresh = _without(F.col("arriving"), F.col("own").bitwiseOR(F.col("heard")))
-    return gathered.select(
-        *NODE,
-        "word",
-        "own",
-        F.col("heard").bitwiseOR(F.col("arriving")).alias("heard"),
+    own, heard = F.bit_or(kept("own")), F.bit_or(kept("heard"))
+    arriving = F.bit_or(F.when(F.col("is_own"), 0).otherwise(F.col("fresh")))
+    fresh = _without(arriving, own.bitwiseOR(heard))
+    hop = F.max("hop") + 1
+    return [
+        own.alias("own"),
+        heard.bitwiseOR(arriving).alias("heard"),
         fresh.alias("fresh"),
-        "hop",
-        F.when(fresh != 0, F.col("hop")).otherwise(F.col("depth")).alias("depth"),
+        hop.alias("hop"),
+        F.when(fresh != 0, hop).otherwise(F.max(kept("depth"))).alias("depth"),
         (fresh != 0).alias("active"),
-    )
+    ]
 
 
 def _without(bits: Column, others: Column) -> Column:

@@ -7,7 +7,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-MAX_BROADCAST_BYTES = 16 * 1024**2
+MAX_BROADCAST_BYTES = 10 * 1024**2
 MAX_REFERENCE_ROWS = 10_000
 MAX_FILTER_VALUES = 1000
 

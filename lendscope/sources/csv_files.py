@@ -22,11 +22,12 @@ def write_csv(rows: DataFrame, path: str) -> None:
     header = _record([F.lit(name) for name in rows.columns])
     record = _record([rows[position] for position in range(len(rows.columns))])
     opens_file = F.monotonically_increasing_id().bitwiseAND(_ROW_NUMBER_BITS) == 0
-    lines = rows.select(F.concat_ws(RECORD_END, F.when(opens_file, header), record))
     written = Observation()
-    lines.observe(written, F.count("*").alias("records")).write.options(
-        lineSep=RECORD_END, maxRecordsPerFile=0
-    ).text(path)
+    # Observing first also keeps Spark from numbering literal rows before it partitions them.
+    lines = rows.observe(written, F.count("*").alias("records")).select(
+        F.concat_ws(RECORD_END, F.when(opens_file, header), record)
+    )
+    lines.write.options(lineSep=RECORD_END, maxRecordsPerFile=0).text(path)
 
     spark = rows.sparkSession
     for name in Location(spark, path).children():
@@ -47,7 +48,7 @@ def read_csv(spark: SparkSession, path: str, schema: StructType | str) -> DataFr
 def _record(values: list[Column]) -> Column:
     record = F.concat_ws(SEPARATOR, *map(_field, values))
     # A lone empty field is quoted, or readers would skip the record as a blank line.
-    return F.regexp_replace(record, r"\A(\s*)\z", '"$1"') if len(values) == 1 else record
+    return F.when(record == "", '""').otherwise(record) if len(values) == 1 else record
 
 
 def _field(value: Column) -> Column:

@@ -5,12 +5,15 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
+from lendscope.plans.skew import can_be_skewed
 from lendscope.sources.files import Location
 from lendscope.sources.runs import latest_run, new_run, run_names
 
 _PART = "part"
 _NO_VALUE = "none"
+_SMALL_UPDATE_TASKS = 8
 
 
 @dataclass(frozen=True, eq=False)
@@ -124,8 +127,7 @@ class StoredTable:
         holders = state["holders"]
         for label in replaced:
             holders.pop(str(label), None)
-        # Rebalancing gathers each small partition into one file and splits the large ones.
-        labelled = rows.to(self.read(()).schema).select("*", self._label()).hint("rebalance", _PART)
+        labelled = _by_partition(rows.to(StructType.fromDDL(self.schema)).select("*", self._label()))
         with new_run(self.spark, self.path) as run:
             labelled.write.partitionBy(_PART).parquet(f"{run.path}/rows")
             for folder in Location(self.spark, f"{run.path}/rows").children():
@@ -134,6 +136,14 @@ class StoredTable:
             run.notes.update(state if batch_id is None else {**state, "batch_id": batch_id})
 
 
+def _by_partition(rows: DataFrame) -> DataFrame:
+    """Arrange rows so that a small partition becomes one file and a large one is split."""
+    if can_be_skewed(rows):
+        return rows.hint("rebalance", _PART)
+    # Rebalancing would leave a small update to one task, which then opens every file in turn.
+    return rows.repartition(_SMALL_UPDATE_TASKS, _PART)
+
+
 def month_of(column: str) -> Column:
     """Partition by the month of a date or timestamp."""
     return F.trunc(F.col(column).cast("date"), "month")
