@@ -21,8 +21,8 @@ def payload_field(payload: Column, name: str) -> Column:
     document is broken elsewhere.
     """
     key = re.escape(name)
-    from_xml = F.regexp_extract(payload, rf"(?s)\A(?>.*?<{key}>)(.*?)</{key}>", 1)
-    from_pairs = F.regexp_extract(payload, rf"(?:\A|&){key}=([^&]*)", 1)
+    from_xml = F.regexp_extract(payload, rf"(?s)<{key}>(?:(.*?)</{key}>)?", 1)
+    from_pairs = F.regexp_extract(F.concat(F.lit("&"), payload), rf"&{key}=([^&]*)", 1)
     return F.coalesce(F.when(payload.startswith("<"), from_xml).otherwise(from_pairs), F.lit(""))
 
 
@@ -33,4 +33,4 @@ def payment_method(payload: Column) -> Column:
 
 def parse_amount(text: Column) -> Column:
     """The amount that the text states with a decimal point and nothing else; otherwise null."""
-    return F.when(text.rlike(_PLAIN_AMOUNT), text.try_cast(MONEY))
+    return F.regexp_extract(text, _PLAIN_AMOUNT, 0).try_cast(MONEY)

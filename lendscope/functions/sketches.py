@@ -7,9 +7,11 @@ from pyspark.sql import functions as F
 _LOG_REGISTERS = 14
 
 
-def distinct_sketch(value: Column) -> Column:
-    """Aggregate: a HyperLogLog sketch of the non-null values of any scalar type.
+def fingerprint(value: Column) -> Column:
+    """A non-null value of any type as a number. Sketches take few types and skip empty strings."""
+    return F.when(value.isNotNull(), F.xxhash64(value))
 
-    Values are hashed first, because the sketch takes few types and skips empty strings.
-    """
-    return F.hll_sketch_agg(F.when(value.isNotNull(), F.xxhash64(value)), _LOG_REGISTERS)
+
+def distinct_sketch(number: Column | str) -> Column:
+    """Aggregate: a HyperLogLog sketch of the non-null ids or fingerprints."""
+    return F.hll_sketch_agg(number, _LOG_REGISTERS)

@@ -27,8 +27,10 @@ class BureauQueue:
         self, changes: DataFrame, participants: DataFrame, event_type: int | None
     ) -> None:
         """Queue the events that the changes call for. Giving a change again adds nothing."""
-        due = due_events(mobile_number_changes(changes), participants, event_type)
-        self.events.append_missing(due.withColumn("is_new", F.lit(True)), EVENT_KEY)
+        firing = mobile_number_changes(changes)
+        due = due_events(firing, participants, event_type).withColumn("is_new", F.lit(True))
+        days = firing.select(F.col("changed_at").alias("event_date"))
+        self.events.append(self.events.without_stored(due, EVENT_KEY, within=days))
 
 
 def publish_packets(packed: DataFrame, output: str) -> DataFrame:

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from lendscope.functions.nulls import or_zero
 from lendscope.operators.lending.history import repayment_record
 from lendscope.plans.sizing import collect_reference_rows
+from lendscope.plans.skew import salted_join
 from lendscope.sources.literals import small_table
 
 SCORECARD_SCHEMA = "feature string, level string, weight double"
@@ -65,7 +66,7 @@ def label_loans(
         .otherwise("test")
     )
     return (
-        loans.join(persons, "client_id", "left")
+        salted_join(loans, persons, ["client_id"], "left", spread_by="loan_id")
         .join(repayment_record(operations), "loan_id", "left")
         .select(
             "loan_id",

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from lendscope.functions.nulls import any_element, holds
 from lendscope.functions.validity import ACTIVE
 from lendscope.operators.lookups import Lookups
+from lendscope.plans.skew import salted_join
 
 # The enum that lists bureau events, and how the code of "contact details changed" begins.
 EVENT_LIST = "bureau_event"
@@ -36,7 +37,9 @@ def queued_events(participants: DataFrame) -> DataFrame:
 def records_of_active_loans(participants: DataFrame, loans: DataFrame) -> DataFrame:
     """The records whose loan has an undeleted active state, whatever its dates."""
     active = any_element("states", lambda row: (row["state"] == ACTIVE) & (row["is_deleted"] == 0))
-    return participants.join(loans.where(active), "loan_id", "left_semi")
+    return salted_join(
+        participants, loans.where(active), ["loan_id"], "left_semi", spread_by="record_id"
+    )
 
 
 def due_events(changes: DataFrame, participants: DataFrame, event_type: int | None) -> DataFrame:
@@ -55,7 +58,7 @@ def due_events(changes: DataFrame, participants: DataFrame, event_type: int | No
         "record_id", "client_id", of_kind["event_date"].alias("queued_days")
     )
     return (
-        records.join(days, "client_id")
+        salted_join(records, days, ["client_id"], spread_by="record_id")
         .where(~holds(F.array_contains("queued_days", F.col("event_date"))))
         .select(
             "record_id",

@@ -10,6 +10,8 @@ from lendscope.plans.ordering import number_rows_in_large_groups
 from lendscope.plans.sizing import broadcast_if_small
 from lendscope.plans.skew import find_hot_keys, salted_join
 
+CLIENT_DETAILS = ("full_name", "birth_date", "phone_id", "phone", "email")
+
 
 def assemble_packets(
     events: DataFrame,
@@ -31,17 +33,20 @@ def assemble_packets(
     waiting = events.where(F.col("status") == WAITING).select(*EVENT_KEY).distinct()
     records = participants.where(F.col("is_reported") == 1)
     codes = event_types(lookups).groupBy("event_type").agg(F.min("event_code").alias("event_code"))
-    described = (
-        waiting.join(records.select("record_id", "loan_id", "client_id"), "record_id")
-        .join(loans.select("loan_id", "contract_no", "country"), "loan_id", "left")
-        .join(broadcast_if_small(codes), "event_type", "left")
-    )
+    clients = persons.join(best_mobile_numbers(contacts), "client_id", "full")
+
+    described = waiting.join(records.select("record_id", "loan_id", "client_id"), "record_id")
+    for key, details in (
+        (["loan_id"], loans.select("loan_id", "contract_no", "country")),
+        (["client_id"], clients.select("client_id", *CLIENT_DETAILS)),
+    ):
+        hot = find_hot_keys(records, key)
+        described = salted_join(described, details, key, "left", spread_by="record_id", hot=hot)
+
     order = ["event_date", "record_id", "event_type"]
     numbered = number_rows_in_large_groups(described, ["country"], order, "number")
-    clients = persons.join(best_mobile_numbers(contacts), "client_id", "full")
-    hot = find_hot_keys(records, ["client_id"])
     index = F.col("number") - 1
-    return salted_join(numbered, clients, ["client_id"], "left", spread_by="number", hot=hot).select(
+    return numbered.join(broadcast_if_small(codes), "event_type", "left").select(
         "country",
         (F.floor(index / packet_size) + 1).alias("packet_no"),
         (index % packet_size + 1).cast("int").alias("position"),
@@ -50,12 +55,7 @@ def assemble_packets(
         "loan_id",
         "contract_no",
         "client_id",
-        "full_name",
-        "birth_date",
-        "phone_id",
-        F.col("changed_at").alias("phone_changed_at"),
-        "phone",
-        "email",
+        *CLIENT_DETAILS,
     )
 
 

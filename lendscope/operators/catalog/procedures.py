@@ -10,6 +10,7 @@ from lendscope.functions.text import called_names, distinct_words, first_contain
 from lendscope.operators.catalog.links import most_connected
 from lendscope.operators.catalog.model import PROCEDURE, TABLE, Catalog
 from lendscope.plans.graphs import stored_edges
+from lendscope.plans.lineage import materialize
 from lendscope.plans.ordering import top_per_group
 from lendscope.plans.reachability import count_reached, reach_summary
 from lendscope.plans.skew import salted_join
@@ -86,8 +87,10 @@ def table_mentions(catalog: Catalog, tables: DataFrame) -> DataFrame:
 
 def hub_procedures(catalog: Catalog, hub_count: int, min_hubs: int, count: int) -> DataFrame:
     """Each snapshot's ``count`` procedures that mention most of its most connected tables."""
+    # Once written, the hubs have a known size, and if that is small the words need no shuffle.
+    hubs = materialize(most_connected(catalog, hub_count))
     touching = (
-        table_mentions(catalog, most_connected(catalog, hub_count))
+        table_mentions(catalog, hubs)
         .groupBy(*PROCEDURE)
         .agg(sorted_set("table_name").alias("hubs"))
         .withColumn("hub_count", F.size("hubs"))

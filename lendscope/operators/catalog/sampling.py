@@ -11,6 +11,7 @@ from lendscope.functions.text import contains_any
 from lendscope.operators.catalog.model import BUILDER_PREFIX, TABLE, Catalog
 from lendscope.operators.catalog.structure import primary_key_segments
 from lendscope.plans.ordering import first_per_group
+from lendscope.plans.skew import salted_join
 
 
 def select_tables(catalog: Catalog, prefix: str = "", names: Sequence[str] = ()) -> DataFrame:
@@ -25,7 +26,9 @@ def select_tables(catalog: Catalog, prefix: str = "", names: Sequence[str] = ())
 def plan_sampling(catalog: Catalog, tables: DataFrame) -> DataFrame:
     """The column that finds each table's freshest rows: its best date, else its key, else none."""
     date_types = catalog.types.where(is_type("DATE", "TIMESTAMP"))
-    dates = catalog.columns.join(date_types, ["db_id", "field_source"], "left_semi").select(
+    dates = salted_join(
+        catalog.columns, date_types, ["db_id", "field_source"], "left_semi", spread_by="table_name"
+    ).select(
         *TABLE,
         "field_name",
         "field_position",

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from lendscope.functions.field_types import declared_type_name
 from lendscope.functions.nulls import holds, or_empty, or_zero
 from lendscope.operators.catalog.model import FOREIGN_KEY, INDEX, PRIMARY_KEY, TABLE, Catalog
+from lendscope.plans.skew import salted_join
 
 _FOREIGN_KEY = ["db_id", "fk_name"]
 
@@ -43,7 +44,7 @@ def column_inventory(catalog: Catalog, type_name: Column | None = None) -> DataF
     column = [*TABLE, "field_name"]
     in_key = primary_key_segments(catalog).select(*column, F.lit(True).alias("is_pk")).distinct()
     return (
-        catalog.columns.join(types, ["db_id", "field_source"])
+        salted_join(catalog.columns, types, ["db_id", "field_source"], spread_by="table_name")
         .join(catalog.user_relations, TABLE)
         .join(in_key, column, "left")
         .select(
@@ -62,12 +63,10 @@ def foreign_key_constraints(catalog: Catalog) -> DataFrame:
     """Each foreign key whose parent key exists, with the table and index at both ends."""
     described = ["db_id", "constraint_name", "table_name", "index_name"]
     own = catalog.constraints(FOREIGN_KEY).select(described)
-    parents = catalog.constraints().select(described)
-    return (
-        own.withColumnRenamed("constraint_name", "fk_name")
-        .join(catalog.references, _FOREIGN_KEY)
-        .join(parents.toDF("db_id", "ref_name", "ref_table", "ref_index"), ["db_id", "ref_name"])
-    )
+    parent_key = ["db_id", "ref_name"]
+    parents = catalog.constraints().select(described).toDF(*parent_key, "ref_table", "ref_index")
+    resolved = salted_join(catalog.references, parents, parent_key, spread_by="fk_name")
+    return own.withColumnRenamed("constraint_name", "fk_name").join(resolved, _FOREIGN_KEY)
 
 
 def foreign_key_columns(catalog: Catalog) -> DataFrame:

@@ -55,9 +55,10 @@ def active_folders(loans: DataFrame, day: date) -> DataFrame:
 
 def active_borrowers(loans: DataFrame, participants: DataFrame, day: date) -> DataFrame:
     """The clients who borrow, not just guarantee, in active loans, with the number of these."""
+    borrowers = participants.where(F.col("amount_approved") > 0)
+    active = loans.where(in_state(ACTIVE, day))
     return (
-        participants.where(F.col("amount_approved") > 0)
-        .join(loans.where(in_state(ACTIVE, day)), "loan_id", "left_semi")
+        salted_join(borrowers, active, ["loan_id"], "left_semi", spread_by="record_id")
         .groupBy("client_id")
         .agg(F.count_distinct("loan_id").alias("active_loans"))
     )

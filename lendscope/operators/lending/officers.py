@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from lendscope.functions.nulls import holds, sum_or_zero
 from lendscope.functions.validity import ACTIVE, in_force, in_state, valid_on
 from lendscope.plans.ordering import first_per_group
+from lendscope.plans.skew import salted_join
 
 EMPLOYED = 1
 
@@ -24,9 +25,9 @@ def current_assignments(assignments: DataFrame, persons: DataFrame, day: date) -
         F.col("full_name").alias("officer_name"),
         regions.alias("regions"),
     )
+    current = assignments.where(in_force(assignments, day))
     return (
-        assignments.where(in_force(assignments, day))
-        .join(officers, "officer_id", "left")
+        salted_join(current, officers, ["officer_id"], "left", spread_by="assignment_id")
         .withColumn("is_staffed", holds(F.array_contains("regions", F.col("region_code"))))
         .drop("regions")
     )

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from lendscope.functions.nulls import holds, money_or_zero, or_zero
 from lendscope.functions.validity import ACTIVE, in_state
 from lendscope.operators.lending.debt import DEBT_LIST, SCHEDULE, DebtMeasures
+from lendscope.plans.skew import salted_join
 
 # Markers in a product code: the loan is insured; its premium is not to be asked for.
 INSURED_MARKER = ".ipf."
@@ -172,7 +173,9 @@ def stopped_loans(loans: DataFrame, operations: DataFrame, report_date: date) ->
     """The loans whose stop operation is not deleted and has taken effect by the report date."""
     in_effect = operations.where((F.col("is_deleted") == 0) & (F.col("op_date") <= report_date))
     stops = in_effect.select(F.col("operation_id").alias("stop_operation_id"))
-    return loans.join(stops, "stop_operation_id").select("loan_id", F.lit(True).alias("is_stopped"))
+    with_stop = loans.where(F.col("stop_operation_id").isNotNull())
+    stopped = salted_join(with_stop, stops, ["stop_operation_id"], spread_by="loan_id")
+    return stopped.select("loan_id", F.lit(True).alias("is_stopped"))
 
 
 def _is_too_early_to_ask(rules: CountryRules, report_date: date) -> Column:

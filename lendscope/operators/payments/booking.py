@@ -40,6 +40,8 @@ FEE_PURPOSE = "gateway_fee"
 # booking; the journal's own numbers are given when it is loaded.
 _IDS_PER_MESSAGE = 8
 
+_TRANSACTION = ["gateway", "transaction_id"]
+
 
 class Booking(NamedTuple):
     """``entries`` has one row per posting, in both charts; ``held`` the payments set aside."""
@@ -66,10 +68,9 @@ def book_payments(
         )
     )
     credit_keys = _credit_keys(chart)
-    screened = materialize(_screen(decided, loans, chart, all(credit_keys.values())))
-    screened = _hold_retries(screened)
+    screened = materialize(_screen(materialize(decided), loans, chart, all(credit_keys.values())))
     is_held = F.col("reason").isNotNull()
-    allocated = _allocate(materialize(screened.where(~is_held)), debt_lines)
+    allocated = _allocate(screened.where(~is_held), debt_lines)
     return Booking(
         entries=_entries(allocated, chart, credit_keys),
         held=screened.where(is_held).select("message_id", "gateway", "loan_id", "amount", "reason"),
@@ -94,33 +95,33 @@ def _screen(decided: DataFrame, loans: DataFrame, chart: DataFrame, can_credit:
     is_unlinked = F.col("debit_id").isNull() | (F.col("fee_due") & F.col("fee_id").isNull())
     reason = (
         F.when(~is_accepted(), "not_accepted")
+        .when(F.col("message_id") != F.col("first_id"), "duplicate")
         .when(F.col("outcome") != "routed", F.col("outcome"))
         .when(~holds(F.col("amount") > 0), "bad_amount")
         .when(~F.col("fee").between(0, F.col("amount")), "bad_fee")
         .when(F.col("has_loan").isNull(), "unknown_loan")
         .when(is_unlinked | F.lit(not can_credit), "unlinked_account")
     )
+    known_loans = loans.select("loan_id", F.lit(True).alias("has_loan"))
+    joined = decided
+    for key, lookup in ((["loan_id"], known_loans), (_TRANSACTION, _retried_transactions(decided))):
+        hot = find_hot_keys(decided, key)
+        joined = salted_join(joined, lookup, key, "left", spread_by="message_id", hot=hot)
     return (
-        decided.join(loans.select("loan_id", F.lit(True).alias("has_loan")), "loan_id", "left")
-        .join(_chart_side(chart, "debit"), "debit_key", "left")
+        joined.join(_chart_side(chart, "debit"), "debit_key", "left")
         .join(_chart_side(chart, "fee"), "fee_key", "left")
         .select(*decided.columns, reason.alias("reason"))
     )
 
 
-def _hold_retries(screened: DataFrame) -> DataFrame:
-    """Hold every bookable message of a gateway transaction but the first."""
-    transaction = ["gateway", "transaction_id"]
-    firsts = (
-        screened.where(F.col("reason").isNull())
-        .groupBy(*transaction)
-        .agg(F.min(F.struct("received_at", "message_id"))["message_id"].alias("first_id"))
-    )
-    retry = F.when(F.col("message_id") != F.col("first_id"), "duplicate")
+def _retried_transactions(decided: DataFrame) -> DataFrame:
+    """The gateway transactions accepted more than once, each with the id of its first message."""
+    first = F.min(F.struct("received_at", "message_id"))
     return (
-        salted_join(screened, firsts, transaction, "left", spread_by="message_id")
-        .withColumn("reason", F.coalesce("reason", retry))
-        .drop("first_id")
+        decided.where(is_accepted())
+        .groupBy(*_TRANSACTION)
+        .agg(F.when(F.count("*") > 1, first["message_id"]).alias("first_id"))
+        .dropna()
     )
 
 

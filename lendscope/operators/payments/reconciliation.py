@@ -19,7 +19,7 @@ from lendscope.operators.lookups import DIGITAL_BALANCE_CODE, DIGITAL_LEGACY_NUM
 from lendscope.operators.payments.journal_codes import GATEWAY_FEE, ONLINE_REGISTER, REPAYMENT
 from lendscope.operators.payments.messages import PROCESSED, is_digital, once_each, payments
 from lendscope.operators.payments.routing import DIRECT_TO_BANK
-from lendscope.operators.payments.tracing import booked_under_messages
+from lendscope.operators.payments.tracing import operations_of
 from lendscope.plans.sizing import collect_reference_rows, prefilter
 from lendscope.plans.skew import salted_join
 
@@ -61,15 +61,16 @@ def audit_routing(routed: DataFrame, operations: DataFrame) -> DataFrame:
 def reconcile_fees(routed: DataFrame, operations: DataFrame, postings: DataFrame) -> DataFrame:
     """Per gateway and day, the fees that processed payments state against the fees posted."""
     charges = operations.where((F.col("subtype") == GATEWAY_FEE) & (F.col("is_deleted") == 0))
+    processed = routed.where(F.col("status") == PROCESSED)
+    charged = operations_of(processed.select("message_id"), operations, charges)
+    active = postings.where(F.col("is_active") == 1)
     booked = (
-        postings.where(F.col("is_active") == 1)
-        .join(booked_under_messages(operations, charges), "operation_id")
+        salted_join(active, charged, ["operation_id"], spread_by="posting_id")
         .groupBy("message_id")
         .agg(F.sum("amount").alias("booked"))
     )
     return (
-        routed.where(F.col("status") == PROCESSED)
-        .join(booked, "message_id", "left")
+        processed.join(booked, "message_id", "left")
         .groupBy("gateway", F.col("received_at").cast("date").alias("received_on"))
         .agg(
             F.count("*").alias("payments"),
@@ -95,11 +96,9 @@ def reconcile_digital_payments(
     """
     digital = once_each(payments(messages).where(is_digital()), "status", "gateway", "amount")
     digital = digital.join(lookups.gateways, "gateway", "left")
-    evidence = (
-        booked_under_messages(operations, _journal_evidence(operations, lookups))
-        .join(digital.select("message_id", "fee_key"), "message_id")
-        .join(_digital_debits(postings, accounts, lookups), "operation_id", "left")
-    )
+    evidence = operations_of(
+        digital.select("message_id", "fee_key"), operations, _journal_evidence(operations, lookups)
+    ).join(_digital_debits(postings, accounts, lookups), "operation_id", "left")
     is_fee = (F.col("subtype") == GATEWAY_FEE) | F.array_contains("debited", F.col("fee_key"))
     receipts = F.sum("receipt_count")
     receipt_ok = (receipts == 1) & F.bool_or("has_plain_receipt")
@@ -162,10 +161,8 @@ def _journal_evidence(operations: DataFrame, lookups: Lookups) -> DataFrame:
 
 def _digital_debits(postings: DataFrame, accounts: DataFrame, lookups: Lookups) -> DataFrame:
     """Per operation, what it debits to digital accounts and whether every tax amount is right."""
-    digital_accounts = (
-        accounts.where(F.col("code").startswith(DIGITAL_BALANCE_CODE))
-        .withColumnRenamed("account_id", "debit_id")
-    )
+    is_digital_account = F.col("code").startswith(DIGITAL_BALANCE_CODE)
+    digital_accounts = accounts.where(is_digital_account).withColumnRenamed("account_id", "debit_id")
     active = prefilter(
         postings.where(F.col("is_active") == 1), ["debit_id"], digital_accounts.select("debit_id")
     )

@@ -12,6 +12,7 @@ from lendscope.functions.payloads import FEE_FIELD, parse_amount, payload_field
 from lendscope.operators.lookups import DIGITAL_LEGACY_NUMBER, HEAD_OFFICE, Lookups
 from lendscope.operators.payments.messages import HOME_COUNTRY, is_digital, once_each, payments
 from lendscope.plans.sizing import broadcast_if_small
+from lendscope.plans.skew import find_hot_keys, salted_join
 
 # Values of account_kind: the money arrives on a bank account, or through an agent.
 DIRECT_TO_BANK = 2
@@ -85,8 +86,9 @@ def decide_routes(
         .when(route["fee"].isNull(), "bad_fee")
         .otherwise("routed")
     )
+    hot = find_hot_keys(messages, ["loan_id"])
     return (
-        received.join(partner_loans, "loan_id", "left")
+        salted_join(received, partner_loans, ["loan_id"], "left", spread_by="message_id", hot=hot)
         .join(lookups.gateways, "gateway", "left")
         .withColumn("legacy_number", _special_account(rules))
         .join(_head_office_accounts(lookups, rules.currency), "legacy_number", "left")

@@ -13,6 +13,7 @@ from lendscope.operators.payments.messages import (
     processed_payments,
 )
 from lendscope.operators.payments.routing import STANDARD_ROUTING, RoutingRules
+from lendscope.plans.skew import find_hot_keys, salted_join
 
 QUANTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
 
@@ -45,11 +46,13 @@ def method_adoption(messages: DataFrame, loans: DataFrame) -> DataFrame:
     The running figure merges the monthly sketches, so payments are read only once.
     """
     so_far = Window.partitionBy("method").orderBy("month_start")
+    paid = once_each(processed_payments(messages), "loan_id", method_column())
+    with_client = loans.where(F.col("client_id").isNotNull())
+    hot = find_hot_keys(messages, ["loan_id"])
     return (
-        once_each(processed_payments(messages), "loan_id", method_column())
-        .join(loans.where(F.col("client_id").isNotNull()), "loan_id")
+        salted_join(paid, with_client, ["loan_id"], spread_by="message_id", hot=hot)
         .groupBy("method", _month_start())
-        .agg(F.count("*").alias("payments"), distinct_sketch(F.col("client_id")).alias("clients"))
+        .agg(F.count("*").alias("payments"), distinct_sketch("client_id").alias("clients"))
         .select(
             "method",
             "month_start",

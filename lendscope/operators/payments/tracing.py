@@ -18,23 +18,31 @@ from lendscope.plans.forests import find_roots
 from lendscope.plans.skew import find_hot_keys, salted_join
 
 
-def booked_under_messages(journal: DataFrame, wanted: DataFrame) -> DataFrame:
-    """Pair the ``wanted`` operations with each ``message_id`` that they or their parent carry.
+def operations_of(messages: DataFrame, journal: DataFrame, wanted: DataFrame) -> DataFrame:
+    """Join distinct messages to the ``wanted`` operations that carry their id, or whose parent does.
 
-    ``wanted`` is any selection from the ``journal`` that keeps ``parent_id`` and ``message_id``.
-    ``is_linked`` says that the operation carries the id itself. The two cases are built apart and
-    cannot overlap, which avoids both a join on an OR and a distinct.
+    ``wanted`` is any selection from the ``journal`` that keeps its three id columns. ``is_linked``
+    says that the operation carries the id itself. The two cases are built apart and cannot
+    overlap, which avoids both a join on an OR and a distinct.
     """
-    linked = wanted.where(F.col("message_id").isNotNull()).withColumn("is_linked", F.lit(True))
-    parents = journal.where(F.col("message_id").isNotNull()).select(
-        F.col("operation_id").alias("parent_id"), F.col("message_id").alias("inherited_id")
-    )
-    children = (
-        wanted.join(parents, "parent_id")
-        .where(~F.col("message_id").eqNullSafe(F.col("inherited_id")))
-        .withColumns({"message_id": F.col("inherited_id"), "is_linked": F.lit(False)})
+    carries_id = F.col("message_id").isNotNull()
+    hot = find_hot_keys(journal.where(carries_id), ["message_id"])
+
+    def with_message(rows: DataFrame) -> DataFrame:
+        return salted_join(rows, messages, ["message_id"], spread_by="operation_id", hot=hot)
+
+    heads = with_message(journal.select("operation_id", "message_id"))
+    children = salted_join(
+        wanted.where(F.col("parent_id").isNotNull()).withColumnRenamed("message_id", "own_id"),
+        heads.withColumnRenamed("operation_id", "parent_id"),
+        ["parent_id"],
+        spread_by="operation_id",
+    ).where(~F.col("message_id").eqNullSafe(F.col("own_id")))
+    return (
+        with_message(wanted)
+        .withColumn("is_linked", F.lit(True))
+        .unionByName(children.drop("own_id").withColumn("is_linked", F.lit(False)))
     )
-    return linked.unionByName(children.drop("inherited_id"))
 
 
 def trace_operations(messages: DataFrame, operations: DataFrame) -> DataFrame:
@@ -90,7 +98,8 @@ def trace_postings(
     described = accounts.join(lookups.system_accounts, "system_key").select(
         "account_id", "code", F.col("system_code").alias("system")
     )
-    return with_accounts(postings.join(traced, "operation_id"), described, ledger=postings).select(
+    of_messages = salted_join(postings, traced, ["operation_id"], spread_by="posting_id")
+    return with_accounts(of_messages, described, ledger=postings).select(
         "message_id",
         "posting_id",
         "operation_id",
@@ -140,10 +149,11 @@ def latest_comparison_postings(
         F.max_by("transaction_id", "message_id").alias("transaction_id")
     )
     posted = _legacy_postings(operations, lookups).withColumnRenamed("amount", "posted")
+    # under_test is a global aggregate, so it has exactly one row.
+    others = paid.join(F.broadcast(under_test), "transaction_id", "left_anti")
+    hot = find_hot_keys(operations.dropna(subset="message_id"), ["message_id"])
     return (
-        # under_test is a global aggregate, so it has exactly one row.
-        paid.join(F.broadcast(under_test), "transaction_id", "left_anti")
-        .join(posted, "message_id")
+        salted_join(posted, others, ["message_id"], spread_by="operation_id", hot=hot)
         .select(
             "message_id",
             "operation_id",
@@ -168,8 +178,7 @@ def head_operations(operations: DataFrame) -> DataFrame:
 
 
 def _traced(messages: DataFrame, journal: DataFrame, wanted: DataFrame) -> DataFrame:
-    known = once_each(messages, "transaction_id")
-    return booked_under_messages(journal, wanted).join(known, "message_id")
+    return operations_of(once_each(messages, "transaction_id"), journal, wanted)
 
 
 def _legacy_postings(operations: DataFrame, lookups: Lookups) -> DataFrame:

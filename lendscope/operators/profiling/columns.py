@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, MapType, StructField, StructType
 
 from lendscope.functions.nulls import or_zero
-from lendscope.functions.sketches import distinct_sketch
+from lendscope.functions.sketches import distinct_sketch, fingerprint
 
 # Map tasks' sketches are merged in this many lanes first, so no task has to merge them all.
 _MERGE_LANES = 256
@@ -35,19 +35,28 @@ def profile_columns(tables: Mapping[str, DataFrame]) -> DataFrame:
 
 def _profile(table: DataFrame) -> DataFrame:
     names = [field.name for field in scalar_fields(table)]
-    lanes = table.withColumn("_lane", F.spark_partition_id() % _MERGE_LANES).groupBy("_lane")
-    partial = lanes.agg(
-        F.count("*").alias("rows"),
-        *(F.count(column_named(name)).alias(f"filled_{i}") for i, name in enumerate(names)),
-        *(distinct_sketch(column_named(name)).alias(f"sketch_{i}") for i, name in enumerate(names)),
-    )
-    per_column = (
-        F.struct(
-            F.lit(name).alias("column_name"),
-            or_zero(F.sum("rows")).alias("row_count"),
-            or_zero(F.sum("rows") - F.sum(f"filled_{i}")).alias("null_count"),
-            F.hll_sketch_estimate(F.hll_union_agg(f"sketch_{i}")).alias("distinct_estimate"),
+    slots = [f"c{position}" for position in range(len(names))]
+    lane = F.spark_partition_id() % _MERGE_LANES
+    partial = (
+        table.select(lane, *(fingerprint(column_named(name)) for name in names))
+        .toDF("lane", *slots)
+        .groupBy("lane")
+        .agg(
+            F.count("*").alias("rows"),
+            *(F.count(slot).alias(f"{slot}_filled") for slot in slots),
+            *(distinct_sketch(slot).alias(slot) for slot in slots),
         )
-        for i, name in enumerate(names)
     )
-    return partial.agg(F.array(*per_column).alias("columns")).select(F.inline("columns"))
+    totals = partial.agg(
+        or_zero(F.sum("rows")).alias("row_count"),
+        F.lit(names).alias("column_name"),
+        F.array(*(F.sum(f"{slot}_filled") for slot in slots)).alias("filled"),
+        F.array(*map(F.hll_union_agg, slots)).alias("sketch"),
+    )
+    per_column = F.inline(F.arrays_zip("column_name", "filled", "sketch"))
+    return totals.select("row_count", per_column).select(
+        "column_name",
+        "row_count",
+        (F.col("row_count") - or_zero("filled")).alias("null_count"),
+        F.hll_sketch_estimate("sketch").alias("distinct_estimate"),
+    )

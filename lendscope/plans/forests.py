@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lendscope.plans.lineage import materialize_counting
+from lendscope.plans.skew import salted_join
 
 
 def find_roots(nodes: DataFrame) -> DataFrame:
@@ -50,8 +51,7 @@ def _first_step(nodes: DataFrame) -> DataFrame:
         F.lit(True).alias("settled"),
     )
     return (
-        nodes.where(has_parent)
-        .join(parents, "parent", "left")
+        salted_join(nodes.where(has_parent), parents, ["parent"], "left", spread_by="node")
         .unionByName(nodes.where(~has_parent), allowMissingColumns=True)
         .select("node", F.coalesce("step", stay).alias("step"))
         .select("node", "step.*")
@@ -60,6 +60,7 @@ def _first_step(nodes: DataFrame) -> DataFrame:
 
 def _jump(pending: DataFrame, pointers: DataFrame) -> DataFrame:
     own = pending.select("node", F.col("ancestor").alias("via"), F.col("depth").alias("covered"))
-    return own.join(pointers.withColumnRenamed("node", "via"), "via").select(
+    onward = pointers.withColumnRenamed("node", "via")
+    return salted_join(own, onward, ["via"], spread_by="node").select(
         "node", "ancestor", (F.col("covered") + F.col("depth")).alias("depth"), "tag", "settled"
     )

@@ -38,8 +38,7 @@ def propagate(
     active row to the node's successors too. The ``absorb`` aggregates turn the deliveries of each
     ``key``, which includes the node, into its next state.
     """
-    nodes = state.select(*NODE).unionByName(edges.select("graph", F.col("dst").alias("node")))
-    stays = nodes.distinct().withColumns({"dst": F.col("node"), "is_own": F.lit(True)})
+    stays = _nodes_of(edges).withColumns({"dst": F.col("node"), "is_own": F.lit(True)})
     moves = edges.select("graph", F.col("src").alias("node"), "dst", F.lit(False).alias("is_own"))
     routes = materialize(stays.unionByName(moves))
     hubs = find_hot_keys(routes, NODE)
@@ -166,8 +165,12 @@ def _spread_best(
     chosen = {name: best(own[name].otherwise(across_edge(F.col(name)))) for name in starts}
     improved = reduce(operator.or_, (chosen[name] != best(own[name]) for name in starts))
     absorb = [value.alias(name) for name, value in {**chosen, "active": improved}.items()]
-    nodes = edges.select("graph", F.explode(F.array("src", "dst")).alias("node")).distinct()
-    return propagate(nodes.withColumns({**starts, "active": F.lit(True)}), edges, NODE, absorb)
+    state = _nodes_of(edges).withColumns({**starts, "active": F.lit(True)})
+    return propagate(state, edges, NODE, absorb)
+
+
+def _nodes_of(edges: DataFrame) -> DataFrame:
+    return edges.select("graph", F.explode(F.array("src", "dst")).alias("node")).distinct()
 
 
 def reverse(edges: DataFrame) -> DataFrame:

@@ -1,7 +1,7 @@
 """What reaches what in many graphs at once, without a row per reachable pair.
 
-This is a breadth-first search from all sources together (Then et al., "The More the Merrier",
-2014). Each source is one bit, so a row of state follows 64 sources and only new bits travel.
+This is a breadth-first search from all nodes together (Then et al., "The More the Merrier",
+2014). Each node is one bit, so a row of state follows 64 searches and only new bits travel.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from lendscope.plans.graphs import NODE, propagate, reverse
 from lendscope.plans.lineage import materialize
 from lendscope.plans.ordering import number_rows
+from lendscope.plans.skew import salted_join
 
 _WORD_BITS = 64
 
@@ -20,10 +21,9 @@ def reach_summary(edges: DataFrame) -> DataFrame:
     ``reach_count`` is the number of other nodes, ``max_depth`` the longest of the shortest paths
     to them, and ``is_cyclic`` whether a path leads back to the node.
     """
-    targets = _assign_bits(edges.select("graph", F.col("dst").alias("node")).distinct(), "node")
     own, heard = F.col("own"), F.col("heard")
     return (
-        _spread_bits(targets, reverse(edges))
+        _reached_bits(edges)
         .groupBy(*NODE)
         .agg(
             F.sum(F.bit_count(_without(heard, own))).alias("reach_count"),
@@ -39,42 +39,46 @@ def count_reached(starts: DataFrame, edges: DataFrame) -> DataFrame:
     ``starts`` holds distinct rows of ``(graph, node, label)``. The result has ``graph``,
     ``label``, ``start_count`` and ``reached_count``, which includes the starting nodes.
     """
+    bits = _reached_bits(edges).select(*NODE, "word", "own", "heard")
+    beyond_starts = _without(F.bit_or("heard"), F.bit_or("own"))
     starts = materialize(starts)
-    labels = _assign_bits(
-        starts.groupBy("graph", "label").agg(F.count("*").alias("start_count")), "label"
+    further = (
+        salted_join(starts, bits, NODE, spread_by="label")
+        .groupBy("graph", "label", "word")
+        .agg(F.bit_count(beyond_starts).alias("further"))
     )
-    positions = F.sequence(F.lit(0), F.lit(_WORD_BITS - 1))
-    reached = (
-        _spread_bits(starts.join(labels, ["graph", "label"]), edges)
-        .groupBy("graph", "word", F.col("own").bitwiseOR(F.col("heard")).alias("bits"))
-        .count()
-        .withColumn("bit", F.explode(F.filter(positions, lambda bit: F.getbit("bits", bit) == 1)))
-        .groupBy("graph", "word", "bit")
-        .agg(F.sum("count").alias("reached_count"))
+    start_count = F.count("node")
+    return (
+        starts.unionByName(further, allowMissingColumns=True)
+        .groupBy("graph", "label")
+        .agg(
+            start_count.alias("start_count"),
+            (start_count + F.coalesce(F.sum("further"), F.lit(0))).alias("reached_count"),
+        )
     )
-    return labels.join(reached, ["graph", "word", "bit"]).drop("word", "bit")
 
 
-def _assign_bits(sources: DataFrame, name: str) -> DataFrame:
-    """Give each of a graph's sources its own ``bit`` of a 64-bit ``word``."""
+def _reached_bits(edges: DataFrame) -> DataFrame:
+    """Per node and ``word`` of 64 targets: its ``own`` bit, those it reaches, and how far off.
+
+    A target's bit travels against the edges, so a node has ``heard`` it exactly if it reaches that
+    target. ``depth`` is the hop in which its last new bit came.
+    """
+    targets = edges.select("graph", F.col("dst").alias("node")).distinct()
+    numbered = number_rows(targets, ["graph"], ["node"], "number")
     index = F.col("number") - 1
-    place = {"word": F.floor(index / _WORD_BITS), "bit": (index % _WORD_BITS).cast("int")}
-    numbered = number_rows(sources, ["graph"], [name], "number")
-    return materialize(numbered.withColumns(place).drop("number"))
-
-
-def _spread_bits(seeds: DataFrame, edges: DataFrame) -> DataFrame:
-    """Per node and word: its ``own`` bits, those ``heard`` over edges, and the last new one's hop."""
-    mask = F.call_function("shiftleft", F.lit(1).cast("bigint"), F.col("bit"))
-    start = {
-        "heard": F.lit(0).cast("bigint"),
-        "fresh": F.col("own"),
-        "hop": F.lit(0),
-        "depth": F.lit(0),
-        "active": F.lit(True),
-    }
-    state = seeds.groupBy(*NODE, "word").agg(F.bit_or(mask).alias("own")).withColumns(start)
-    return propagate(state, edges, [*NODE, "word"], _absorb_bits())
+    bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), (index % _WORD_BITS).cast("int"))
+    state = numbered.select(
+        *NODE,
+        F.floor(index / _WORD_BITS).alias("word"),
+        bit.alias("own"),
+        F.lit(0).cast("bigint").alias("heard"),
+        bit.alias("fresh"),
+        F.lit(0).alias("hop"),
+        F.lit(0).alias("depth"),
+        F.lit(True).alias("active"),
+    )
+    return propagate(state, reverse(edges), [*NODE, "word"], _absorb_bits())
 
 
 def _absorb_bits() -> list[Column]:

@@ -2,7 +2,14 @@
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import (
+    BooleanType,
+    DataType,
+    DateType,
+    NumericType,
+    StructType,
+    TimestampNTZType,
+)
 
 from lendscope.sources.files import Location
 
@@ -19,8 +26,8 @@ def write_csv(rows: DataFrame, path: str) -> None:
     Records are built with expressions, because Spark's CSV writer would turn every line feed
     inside a value into the CRLF record end and so change the data.
     """
-    header = _record([F.lit(name) for name in rows.columns])
-    record = _record([rows[position] for position in range(len(rows.columns))])
+    header = _record([_quoted_if_needed(F.lit(name)) for name in rows.columns])
+    record = _record([_field(rows[i], field.dataType) for i, field in enumerate(rows.schema)])
     opens_file = F.monotonically_increasing_id().bitwiseAND(_ROW_NUMBER_BITS) == 0
     written = Observation()
     # Observing first also keeps Spark from numbering literal rows before it partitions them.
@@ -45,14 +52,19 @@ def read_csv(spark: SparkSession, path: str, schema: StructType | str) -> DataFr
     )
 
 
-def _record(values: list[Column]) -> Column:
-    record = F.concat_ws(SEPARATOR, *map(_field, values))
+def _record(fields: list[Column]) -> Column:
+    record = F.concat_ws(SEPARATOR, *fields)
     # A lone empty field is quoted, or readers would skip the record as a blank line.
-    return F.when(record == "", '""').otherwise(record) if len(values) == 1 else record
+    return F.when(record == "", '""').otherwise(record) if len(fields) == 1 else record
 
 
-def _field(value: Column) -> Column:
+def _field(value: Column, data_type: DataType) -> Column:
     text = F.coalesce(value.cast("string"), F.lit(""))
+    is_plain = isinstance(data_type, NumericType | BooleanType | DateType | TimestampNTZType)
+    return text if is_plain else _quoted_if_needed(text)
+
+
+def _quoted_if_needed(text: Column) -> Column:
     quote = F.lit('"')
     quoted = F.concat(quote, F.replace(text, quote, F.lit('""')), quote)
     return F.when(text.rlike(f'[{SEPARATOR}"\r\n]'), quoted).otherwise(text)

@@ -57,10 +57,6 @@ class StoredTable:
         if scattered := [label for label, runs in holders.items() if len(runs) > self.max_runs]:
             self.replace(self.read(scattered), scattered)
 
-    def append_missing(self, rows: DataFrame, key: Sequence[str]) -> None:
-        """Add the rows whose key is not stored yet, so that a repeated call adds nothing."""
-        self.append(self.without_stored(rows, key))
-
     def replace(self, rows: DataFrame, partitions: Iterable[object] | None = None) -> None:
         """Put ``rows`` in the place of the given partitions, or of the whole table."""
         self._update(rows, self._state()["holders"] if partitions is None else partitions)

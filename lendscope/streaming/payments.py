@@ -51,8 +51,8 @@ class PaymentRoutingStream(StreamingJob):
             unseen = table.without_stored(unseen, ["message_id"], within=batch)
         with cached(unseen) as decided:
             self.routed.append(decided.where(is_routed))
-            payloads = batch.select("message_id", "payload")
-            self.set_aside.append(decided.where(~is_routed).join(payloads, "message_id").distinct())
+            payloads = batch.select("message_id", "payload").dropDuplicates(["message_id"])
+            self.set_aside.append(decided.where(~is_routed).join(payloads, "message_id"))
 
     def result(self) -> DataFrame:
         both = self.routed.read().unionByName(self.set_aside.read().drop("payload"))
@@ -111,9 +111,10 @@ class PaymentBookingStream(StreamingJob):
             "message_id", "received_at", F.lit(0).alias("posting_count")
         )
         booked = (
-            batch.select("operation_id", F.col("entered_at").alias("booked_at"))
+            batch.groupBy("operation_id")
+            .agg(F.count("*").alias("posting_count"), F.min("entered_at").alias("booked_at"))
             .join(self.tables.read("operations").where(has_message), "operation_id")
-            .select("message_id", F.lit(1).alias("posting_count"), "booked_at")
+            .select("message_id", "posting_count", "booked_at")
         )
         news = received.unionByName(booked, allowMissingColumns=True)
         self.progress.merge_batch(batch_id, news, _combine_progress)

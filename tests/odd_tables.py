@@ -302,10 +302,11 @@ class _Maker:
         return self.one(" ".join(statement() for _ in range(self.random.randint(0, 6))))
 
     def page(self):
-        kind, names = self.random.choice((("Table", TABLES), (" procedure ", PROCEDURES)))
-        heading = self.one(f"{kind}: <i>{self.random.choice(names)}</i> ", f"{kind}:{names[0]}")
+        kinds = (("Table", TABLES), (" procedure ", PROCEDURES), ("FUNCTION", ("f:1", "g", "")))
+        kind, names = self.random.choice(kinds)
+        name = self.random.choice(names)
         html = (
-            f"<H1>{heading or self.random.choice(('Function: f:1', 'No colon'))}</h1>"
+            f"<H1>{self.one(f'{kind}: <i>{name}</i> ', f'{kind}:{name}') or 'No colon'}</h1>"
             f"{self.random.choice(('', '<p></p>', '<P> a &amp;lt; <b>b</b> </p><p>2</p>'))}"
             '<tr class="in"><TR CLASS="OUT"><tr class="in"><code>inline</code>'
             f'<pre class="x">\n<code>{self.source()}</code> </pre>'

@@ -115,7 +115,7 @@ def test_a_stored_table_replaces_partitions_without_disturbing_a_reader(spark, o
 def test_appends_are_gathered_and_old_runs_are_reported(spark, output):
     table = StoredTable(spark, output, PAIRS, max_runs=2)
     for value in (1, 2, 2, 3):
-        table.append_missing(small_table(spark, [(value, value)], PAIRS), ["k"])
+        table.append(table.without_stored(small_table(spark, [(value, value)], PAIRS), ["k"]))
     assert bag(table.read()) == Counter([(1, 1), (2, 2), (3, 3)])
     assert len(table.read().inputFiles()) == 1
     assert len(table.superseded_runs()) == 4
