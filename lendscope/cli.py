@@ -2,6 +2,7 @@
 
 import argparse
 import inspect
+import logging
 from collections.abc import Callable, Sequence
 from datetime import date
 from typing import Any
@@ -10,7 +11,7 @@ from pyspark.sql import DataFrame
 
 from lendscope.queries import bureau, catalog, ledger, lending, payments, snapshot
 from lendscope.session import build_session
-from lendscope.sources.runs import publish
+from lendscope.sinks.runs import publish
 
 AREAS = (lending, ledger, payments, bureau, catalog, snapshot)
 
@@ -59,6 +60,8 @@ def build_parser() -> argparse.ArgumentParser:
 def main(arguments: Sequence[str] | None = None) -> None:
     options = vars(build_parser().parse_args(arguments))
     function, data, result = (options.pop(name) for name in ("function", "data", "result"))
+    logging.basicConfig(format="%(levelname)s %(name)s: %(message)s")
+    logging.getLogger("lendscope").setLevel(logging.INFO)
     rows = function(build_session(), data, **options)
     if result:
         publish(rows, result, "rows")

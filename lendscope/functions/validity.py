@@ -11,7 +11,9 @@ ACTIVE = 1
 CLOSED = 2
 
 
-def valid_on(interval: Column | DataFrame, day: date | Column, *, at_midnight: bool = False) -> Column:
+def valid_on(
+    interval: Column | DataFrame, day: date | Column, *, at_midnight: bool = False
+) -> Column:
     """Whether a struct's or a table's ``valid_from`` and ``valid_to`` enclose the day.
 
     An interval that starts during the day counts, unless the test is made ``at_midnight``.

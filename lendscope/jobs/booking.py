@@ -2,8 +2,9 @@
 
 from pyspark.sql import DataFrame
 
-from lendscope.operators.payments.booking import Booking, as_operations, as_postings
-from lendscope.sources.runs import new_run, write_all, write_parquet
+from lendscope.operators.payments.booking import Booking
+from lendscope.operators.payments.journal import as_operations, as_postings
+from lendscope.sinks.runs import new_run, write_all, write_parquet
 
 
 def publish_booking(booking: Booking, output: str) -> DataFrame:

@@ -6,8 +6,8 @@ from pyspark.sql import functions as F
 from lendscope.operators.bureau.contacts import mobile_number_changes
 from lendscope.operators.bureau.events import EVENT_KEY, due_events, queued_events
 from lendscope.operators.bureau.packets import packet_headers
-from lendscope.sources.runs import new_run, write_parquet
-from lendscope.sources.stored import StoredTable, month_of
+from lendscope.sinks.runs import new_run, write_parquet
+from lendscope.sinks.stored import StoredTable, month_of
 
 QUEUE_SCHEMA = "record_id bigint, event_type int, event_date date, status int, is_new boolean"
 

@@ -13,7 +13,7 @@ from lendscope.operators.profiling.integrity import (
     tally_references,
 )
 from lendscope.plans.lineage import materialize
-from lendscope.sources.runs import new_run, write_all
+from lendscope.sinks.runs import new_run, write_all
 from lendscope.sources.tables import TableSource
 
 

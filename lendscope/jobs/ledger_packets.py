@@ -13,8 +13,8 @@ from lendscope.operators.ledger.packets import (
     summarise_postings,
 )
 from lendscope.operators.lookups import Lookups
+from lendscope.sinks.stored import StoredTable
 from lendscope.sources.literals import small_table
-from lendscope.sources.stored import StoredTable
 
 HEADER_SCHEMA = "packet_date date, packet_kind int, invalid int, excel_done int, user_no int"
 LINE_SCHEMA = """
@@ -53,7 +53,8 @@ class LedgerPackets:
         plan = plan_packet_days(headers, first_day, last_day, full=full).collect()
         if days := sorted({day for day, outcome in plan if outcome != "keep"}):
             of_days = postings.where(F.col("posting_date").isin(days))
-            self.lines.replace(summarise_postings(exported_postings(of_days, accounts, lookups)), days)
+            exported = exported_postings(of_days, accounts, lookups)
+            self.lines.replace(summarise_postings(exported), days)
             fresh = [(day, SUMMARY_PACKET, 0, 0, user_no) for day in days]
             kept = headers.where(~holds(F.col("packet_date").isin(days)))
             self.headers.replace(

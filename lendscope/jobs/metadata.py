@@ -7,7 +7,7 @@ from lendscope.functions.field_types import exported_type_name
 from lendscope.operators.catalog import structure
 from lendscope.operators.catalog.documentation import parse_pages
 from lendscope.operators.catalog.model import Catalog
-from lendscope.sources.runs import new_run, publish, write_all
+from lendscope.sinks.runs import new_run, publish, write_all
 
 DOCUMENTED_KINDS = ("table", "procedure", "function")
 

@@ -14,9 +14,9 @@ from lendscope.operators.catalog.model import BUILDER_PREFIX
 from lendscope.operators.profiling.dump import DUMP_SCHEMA, dump_table
 from lendscope.operators.profiling.masking import DUMP_MASK, EXPORT_MASK, MaskPolicy, masked_copy
 from lendscope.plans.concurrency import map_concurrently
-from lendscope.sources.csv_files import read_csv, write_csv
+from lendscope.sinks.csv_files import read_csv, write_csv
+from lendscope.sinks.runs import new_run, write_parquet
 from lendscope.sources.literals import small_table
-from lendscope.sources.runs import new_run, write_parquet
 from lendscope.sources.schemas import TEXT_BLOBS
 from lendscope.sources.tables import TableSource
 
@@ -90,7 +90,8 @@ def export_snapshot(
         entries = map_concurrently(spark, lambda name: export(name, run.path), sorted(tables))
         manifest = small_table(spark, entries, MANIFEST_SCHEMA).coalesce(1)
         if count_rows:
-            manifest.select("table_name", "rows_total").write.csv(f"{run.path}/row_counts", sep="\t")
+            counts = manifest.select("table_name", "rows_total")
+            counts.write.csv(f"{run.path}/row_counts", sep="\t")
         return write_parquet(manifest, f"{run.path}/manifest")
 
 
@@ -107,13 +108,15 @@ def export_dump(
     spark = source.spark
 
     def dump(name: str) -> DataFrame:
-        return dump_table(name, source.read(name), max_rows, policy, text_blobs.get(name, ()))
+        table, key = source.read(name), source.key(name)
+        return dump_table(name, table, key, max_rows, policy, text_blobs.get(name, ()))
 
     nothing = small_table(spark, [], DUMP_SCHEMA)
     with new_run(spark, output) as run:
         for start in range(0, max(len(tables), 1), TABLES_PER_PLAN):
             dumps = map(dump, tables[start : start + TABLES_PER_PLAN])
-            reduce(DataFrame.unionByName, dumps, nothing).write.parquet(f"{run.path}/dump", "append")
+            lines = reduce(DataFrame.unionByName, dumps, nothing)
+            lines.write.parquet(f"{run.path}/dump", mode="append")
         return spark.read.schema(DUMP_SCHEMA).parquet(f"{run.path}/dump")
 
 

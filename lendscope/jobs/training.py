@@ -1,12 +1,16 @@
 """Training the models and publishing them with their quality on the test fold."""
 
+import logging
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lendscope.models.late_repayment import fit_scorecard, ranking_quality, with_risk
 from lendscope.models.procedure_category import suggest_categories, suggestion_quality
 from lendscope.plans.lineage import materialize
-from lendscope.sources.runs import new_run, write_parquet
+from lendscope.sinks.runs import Run, new_run, write_parquet
+
+log = logging.getLogger(__name__)
 
 
 def train_late_repayment(labelled: DataFrame, output: str) -> DataFrame:
@@ -15,7 +19,7 @@ def train_late_repayment(labelled: DataFrame, output: str) -> DataFrame:
     with new_run(loans.sparkSession, output) as run:
         scorecard = fit_scorecard(loans.where(F.col("fold") == "train"))
         scored = with_risk(loans, write_parquet(scorecard.coalesce(1), f"{run.path}/scorecard"))
-        write_parquet(ranking_quality(scored.where(F.col("fold") == "test")), f"{run.path}/quality")
+        _report(ranking_quality(scored.where(F.col("fold") == "test")), run)
         return scored
 
 
@@ -24,6 +28,10 @@ def train_procedure_categories(labelled: DataFrame, output: str) -> DataFrame:
     with new_run(labelled.sparkSession, output) as run:
         suggested = suggest_categories(labelled).drop("source_text")
         stored = write_parquet(suggested, f"{run.path}/suggestions")
-        quality = suggestion_quality(stored.where(F.col("fold") == "test"))
-        write_parquet(quality, f"{run.path}/quality")
+        _report(suggestion_quality(stored.where(F.col("fold") == "test")), run)
         return stored
+
+
+def _report(quality: DataFrame, run: Run) -> None:
+    stored = write_parquet(quality, f"{run.path}/quality")
+    log.info("quality on the test fold: %s", stored.first().asDict())

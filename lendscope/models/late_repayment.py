@@ -8,8 +8,9 @@ import math
 from datetime import date
 
 from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lendscope.functions.nulls import or_zero
@@ -19,7 +20,10 @@ from lendscope.plans.skew import salted_join
 from lendscope.sources.literals import small_table
 
 SCORECARD_SCHEMA = "feature string, level string, weight double"
+QUALITY_SCHEMA = "loans bigint, late_loans bigint, auc double, brier_score double"
+
 INTERCEPT = "intercept"
+MEASURED_COLUMNS = ("amount", "points", "birth_date", "salary")
 CATEGORIES = ("country", "product_code", "citizenship")
 
 # A category value gets a weight of its own if this share of the training loans has it, which
@@ -28,7 +32,9 @@ MIN_LEVEL_SHARE = 0.01
 
 # Sums over partitions differ in their last bits from run to run; rounded weights do not.
 _WEIGHT_DECIMALS = 5
-_RISK_DECIMALS_FOR_AUC = 5
+
+# Inputs count up to this distance from typical, so that a mistyped value cannot sway the fit.
+_MAX_DISTANCE = 5.0
 
 
 def _measures() -> dict[str, Column]:
@@ -46,10 +52,14 @@ def _measures() -> dict[str, Column]:
 def _terms(names: list[tuple[str, str | None]]) -> list[Column]:
     """The value of each ``(feature, level)`` for a loan."""
     measures = {**_measures(), INTERCEPT: F.lit(1)}
-    return [
-        or_zero((measures[feature] if level is None else F.col(feature) == level).cast("double"))
-        for feature, level in names
-    ]
+
+    def term(feature: str, level: str | None) -> Column:
+        if level is not None:
+            return F.col(feature).eqNullSafe(level).cast("double")
+        distance = or_zero(measures[feature].cast("double"))
+        return F.greatest(F.least(distance, F.lit(_MAX_DISTANCE)), F.lit(-_MAX_DISTANCE))
+
+    return [term(*name) for name in names]
 
 
 def label_loans(
@@ -72,7 +82,7 @@ def label_loans(
             "loan_id",
             fold.alias("fold"),
             is_late.alias("is_late"),
-            *("amount", "points", "birth_date", "salary"),
+            *MEASURED_COLUMNS,
             *CATEGORIES,
         )
     )
@@ -99,7 +109,8 @@ def fit_scorecard(training: DataFrame) -> DataFrame:
         array_to_vector(F.array(*_terms(names))).alias("features"),
     )
     # The lasso penalty keeps chance patterns out of a small sample and fades as it grows.
-    model = LogisticRegression(regParam=0.5 / total**0.5, elasticNetParam=1.0, tol=1e-5).fit(examples)
+    learner = LogisticRegression(regParam=0.5 / math.sqrt(total), elasticNetParam=1.0, tol=1e-5)
+    model = learner.fit(examples)
     weights = zip([(INTERCEPT, None), *names], [model.intercept, *model.coefficients], strict=True)
     rows = [(*name, round(float(weight), _WEIGHT_DECIMALS)) for name, weight in weights]
     return small_table(spark, rows, SCORECARD_SCHEMA)
@@ -116,18 +127,10 @@ def with_risk(labelled: DataFrame, scorecard: DataFrame) -> DataFrame:
 
 def ranking_quality(scored: DataFrame) -> DataFrame:
     """One row: the loans, the late ones, the area under the ROC curve and the Brier score."""
-    error = F.col("risk") - F.col("is_late").cast("double")
-    # At most 100,001 rounded risks remain, few enough for a window over all of them.
-    steps = scored.groupBy(F.round("risk", _RISK_DECIMALS_FOR_AUC).alias("step")).agg(
-        F.count_if("is_late").alias("late"),
-        F.count_if(~F.col("is_late")).alias("punctual"),
-        F.sum(error * error).alias("squared_error"),
-    )
-    outranked = F.sum("punctual").over(Window.orderBy("step")) - F.col("punctual") / 2
-    late, punctual = or_zero(F.sum("late")), or_zero(F.sum("punctual"))
-    return steps.withColumn("pairs_in_order", F.col("late") * outranked).agg(
-        (late + punctual).alias("loans"),
-        late.alias("late_loans"),
-        F.try_divide(F.sum("pairs_in_order"), late.cast("double") * punctual).alias("auc"),
-        F.try_divide(F.sum("squared_error"), late + punctual).alias("brier_score"),
-    )
+    outcomes = scored.select("risk", F.col("is_late").cast("double").alias("label"))
+    loans, late, brier_score = outcomes.agg(
+        F.count("*"), F.count_if(F.col("label") > 0), F.avg((F.col("risk") - F.col("label")) ** 2)
+    ).first()
+    evaluator = BinaryClassificationEvaluator(rawPredictionCol="risk", numBins=0)
+    auc = evaluator.evaluate(outcomes) if 0 < late < loans else None
+    return small_table(scored.sparkSession, [(loans, late, auc, brier_score)], QUALITY_SCHEMA)

@@ -123,11 +123,13 @@ def load_order(catalog: Catalog) -> DataFrame:
 
     Tables on a cycle of links cannot be put in order and so share a ``load_group``.
     """
-    to_children = graphs.stored_edges(table_links(catalog).select("db_id", "ref_table", "table_name"))
+    downward = table_links(catalog).select("db_id", "ref_table", "table_name")
+    to_children = graphs.stored_edges(downward)
     cycles = graphs.strong_components(to_children)
     between_groups = (
         graphs.label_ends(to_children, cycles, "component")
-        .select("graph", *(F.coalesce(f"{end}_component", end).alias(end) for end in ("src", "dst")))
+        .withColumns({end: F.coalesce(f"{end}_component", end) for end in ("src", "dst")})
+        .select("graph", "src", "dst")
         .where(F.col("src") != F.col("dst"))
     )
     levels = graphs.longest_path_levels(between_groups).toDF("db_id", "load_group", "load_level")

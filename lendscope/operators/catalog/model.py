@@ -79,7 +79,9 @@ class Catalog:
             table_name="relation_name",
             index_name="index_name",
         )
-        return found.where(F.col("constraint_type") == constraint_type) if constraint_type else found
+        if constraint_type is None:
+            return found
+        return found.where(F.col("constraint_type") == constraint_type)
 
     @property
     def references(self) -> DataFrame:

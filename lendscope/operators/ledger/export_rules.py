@@ -70,7 +70,7 @@ def classify_postings(
 def exported_postings(
     postings: DataFrame, accounts: DataFrame, lookups: Lookups, rules: ExportRules | None = None
 ) -> DataFrame:
-    """The postings to export, each once, with the accounts that their sides are summarised under."""
+    """The postings to export, each once, with the summary account of either side."""
     return (
         with_accounts(
             postings.where(F.col("is_active") == 1), _account_traits(accounts, lookups, rules)

@@ -71,7 +71,8 @@ def repayment_history(
 
 def states_by_month(loans: DataFrame, first_day: date, last_day: date) -> DataFrame:
     """Loans and their amount per country and state, at the end of each month of a period."""
-    months = F.sequence(F.trunc(F.lit(first_day), "month"), F.lit(last_day), F.make_ym_interval(months=F.lit(1)))
+    first_month = F.lit(first_day.replace(day=1))
+    months = F.sequence(first_month, F.lit(last_day), F.expr("INTERVAL 1 MONTH"))
     current = F.filter("states", lambda row: in_force(row, F.col("month_end")))
     return (
         loans.withColumn("month", F.explode(months))
@@ -115,6 +116,7 @@ def audit_state_history(loans: DataFrame) -> DataFrame:
     return (
         loans.select("loan_id", timeline.alias("timeline"))
         .select("loan_id", F.inline(F.transform("timeline", with_cover)))
-        .select("loan_id", "state_pos", "state", "starts_on", "covered_until", problem.alias("problem"))
+        .withColumn("problem", problem)
+        .select("loan_id", "state_pos", "state", "starts_on", "covered_until", "problem")
         .where(F.col("problem").isNotNull())
     )

@@ -117,7 +117,8 @@ def recommended_payments(
         *(debt.next_instalment(r.surcharge).alias(f"instalment_{n}") for r, n in variant.items()),
     )
 
-    is_terminated = holds(F.col("is_stopped")) & policy.by_country(lambda r: r.pays_off_when_stopped)
+    pays_off = policy.by_country(lambda r: r.pays_off_when_stopped)
+    is_terminated = holds(F.col("is_stopped")) & pays_off
     is_overdue = ~holds(F.col("earliest_due") >= report_date) | (
         F.col("has_undated_line") & policy.by_country(lambda r: r.undated_is_overdue)
     )

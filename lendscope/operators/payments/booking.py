@@ -10,7 +10,7 @@ from lendscope.operators.ledger.accounts import linked_accounts
 from lendscope.operators.ledger.tax import tax_amount, with_tax_kind
 from lendscope.operators.lending.debt import DEBT_LIST
 from lendscope.operators.lookups import Lookups
-from lendscope.operators.payments import journal_codes as codes
+from lendscope.operators.payments.journal import CASHLESS, CHARGE, GATEWAY_FEE, REPAYMENT
 from lendscope.operators.payments.messages import is_accepted
 from lendscope.plans.lineage import materialize
 from lendscope.plans.ordering import running_total
@@ -152,7 +152,11 @@ def _allocate(bookable: DataFrame, debt_lines: DataFrame) -> DataFrame:
     ).withColumns({purpose: share.cast(MONEY) for purpose, share in shares.items()})
 
 
-def _entries(allocated: DataFrame, chart: DataFrame, credit_keys: dict[str, str | None]) -> DataFrame:
+def _entries(
+    allocated: DataFrame, chart: DataFrame, credit_keys: dict[str, str | None]
+) -> DataFrame:
+    """One row for each share of a payment, and one for its fee, unless the amount is 0."""
+
     def entry(purpose: str, debit_key: Column, credit_key: Column, amount: Column) -> Column:
         return F.struct(
             F.lit(purpose).alias("purpose"),
@@ -183,8 +187,8 @@ def _entries(allocated: DataFrame, chart: DataFrame, credit_keys: dict[str, str
             "message_id",
             "loan_id",
             "received_at",
-            F.when(is_fee, codes.CHARGE).otherwise(codes.REPAYMENT).alias("op_type"),
-            F.when(is_fee, codes.GATEWAY_FEE).otherwise(codes.CASHLESS).alias("subtype"),
+            F.when(is_fee, CHARGE).otherwise(REPAYMENT).alias("op_type"),
+            F.when(is_fee, GATEWAY_FEE).otherwise(CASHLESS).alias("subtype"),
             F.when(~is_fee, F.col("account_kind")).alias("account_kind"),
             "purpose",
             "amount",
@@ -198,91 +202,3 @@ def _entries(allocated: DataFrame, chart: DataFrame, credit_keys: dict[str, str
             (F.col("purpose") == "interest").alias("on_receipt"),
         )
     )
-
-
-def as_postings(entries: DataFrame) -> DataFrame:
-    """A booking's entries in the layout of the ``postings`` table."""
-    return entries.select(
-        "posting_id",
-        "operation_id",
-        F.col("received_at").cast("date").alias("posting_date"),
-        F.col("received_at").alias("entered_at"),
-        F.lit(1).alias("is_active"),
-        "debit_id",
-        "credit_id",
-        F.lit(None).cast("bigint").alias("detail_id"),
-        "amount",
-        F.lit(None).cast(MONEY).alias("amount_currency"),
-        "tax_debit",
-        "tax_credit",
-    )
-
-
-def as_operations(entries: DataFrame) -> DataFrame:
-    """A booking's entries in the layout of the ``operations`` table, with splits and receipts."""
-
-    def record(**fields: Column | str | int) -> Column:
-        return F.struct(*(F.lit(value).alias(name) for name, value in fields.items()))
-
-    def total(condition: Column) -> Column:
-        return or_zero(F.sum(F.when(condition, F.col("amount")))).cast(MONEY)
-
-    def list_if(condition: Column, element: Column) -> Column:
-        return F.when(condition, F.array(element)).otherwise(F.array())
-
-    principal, interest = (total(F.col("purpose") == name) for name in ("principal", "interest"))
-    split = record(
-        split_type=codes.REPAYMENT_SPLIT,
-        due=F.lit(None).cast("date"),
-        principal=-principal,
-        interest=-interest,
-        member_no=0,
-        is_active=1,
-    )
-    legacy_posting = F.struct(
-        "debit_key",
-        "credit_key",
-        "amount",
-        "currency",
-        F.col("purpose").alias("detail"),
-        F.lit(1).alias("is_active"),
-    )
-    receipted = total(F.col("on_receipt"))
-    receipt = record(
-        receipt_no=1,
-        register_kind=codes.ONLINE_REGISTER,
-        is_return=0,
-        is_correction=0,
-        status=0,
-        is_deleted=0,
-        entries=F.array(record(entry_type=codes.INTEREST_ENTRY, amount=receipted)),
-    )
-    is_head = F.col("parent_id").isNull()
-    operation = ["operation_id", "parent_id", "message_id", "loan_id", "received_at"]
-    return (
-        entries.groupBy(*operation, "op_type", "subtype", "account_kind")
-        .agg(
-            F.max(F.when(is_head, F.col("debit_key"))).alias("legacy_id"),
-            F.max(F.when(is_head, F.col("debit_id"))).alias("account_id"),
-            list_if(principal + interest > 0, split).alias("splits"),
-            F.sort_array(F.collect_list(legacy_posting)).alias("legacy_postings"),
-            list_if(receipted > 0, receipt).alias("receipts"),
-        )
-        .select(
-            "operation_id",
-            "parent_id",
-            F.when(is_head, F.col("message_id")).alias("message_id"),
-            "loan_id",
-            F.col("received_at").cast("date").alias("op_date"),
-            "op_type",
-            "subtype",
-            F.lit(0).alias("is_deleted"),
-            F.when(is_head, "Repayment").otherwise("Gateway fee").alias("memo"),
-            "account_kind",
-            "legacy_id",
-            "account_id",
-            "splits",
-            "legacy_postings",
-            "receipts",
-        )
-    )

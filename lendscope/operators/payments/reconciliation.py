@@ -16,7 +16,7 @@ from lendscope.functions.nulls import (
 )
 from lendscope.operators.ledger.tax import tax_amount
 from lendscope.operators.lookups import DIGITAL_BALANCE_CODE, DIGITAL_LEGACY_NUMBER, Lookups
-from lendscope.operators.payments.journal_codes import GATEWAY_FEE, ONLINE_REGISTER, REPAYMENT
+from lendscope.operators.payments.journal import GATEWAY_FEE, ONLINE_REGISTER, REPAYMENT
 from lendscope.operators.payments.messages import PROCESSED, is_digital, once_each, payments
 from lendscope.operators.payments.routing import DIRECT_TO_BANK
 from lendscope.operators.payments.tracing import operations_of
@@ -101,7 +101,8 @@ def reconcile_digital_payments(
     ).join(_digital_debits(postings, accounts, lookups), "operation_id", "left")
     is_fee = (F.col("subtype") == GATEWAY_FEE) | F.array_contains("debited", F.col("fee_key"))
     receipts = F.sum("receipt_count")
-    receipt_ok = (receipts == 1) & F.bool_or("has_plain_receipt")
+    has_one_plain = (receipts == 1) & F.bool_or("has_plain_receipt")
+    bad_receipt = F.when(receipts == 0, F.bool_or("pays_interest")).otherwise(~has_one_plain)
     per_payment = evidence.groupBy("message_id").agg(
         F.bool_or(F.col("op_type") == REPAYMENT).alias("is_repaid"),
         F.bool_or(is_fee).alias("has_fee"),
@@ -109,7 +110,7 @@ def reconcile_digital_payments(
         F.sum("legacy_amount").alias("legacy_amount"),
         F.sum("unified_amount").alias("unified_amount"),
         F.bool_and("has_right_tax").alias("has_right_tax"),
-        F.when(receipts == 0, F.bool_or("pays_interest")).otherwise(~receipt_ok).alias("bad_receipt"),
+        bad_receipt.alias("bad_receipt"),
     )
     checks = {
         "processed": holds(F.col("status") == PROCESSED),
@@ -162,7 +163,9 @@ def _journal_evidence(operations: DataFrame, lookups: Lookups) -> DataFrame:
 def _digital_debits(postings: DataFrame, accounts: DataFrame, lookups: Lookups) -> DataFrame:
     """Per operation, what it debits to digital accounts and whether every tax amount is right."""
     is_digital_account = F.col("code").startswith(DIGITAL_BALANCE_CODE)
-    digital_accounts = accounts.where(is_digital_account).withColumnRenamed("account_id", "debit_id")
+    digital_accounts = accounts.where(is_digital_account).select(
+        F.col("account_id").alias("debit_id"), "system_key"
+    )
     active = prefilter(
         postings.where(F.col("is_active") == 1), ["debit_id"], digital_accounts.select("debit_id")
     )

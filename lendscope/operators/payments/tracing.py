@@ -19,7 +19,7 @@ from lendscope.plans.skew import find_hot_keys, salted_join
 
 
 def operations_of(messages: DataFrame, journal: DataFrame, wanted: DataFrame) -> DataFrame:
-    """Join distinct messages to the ``wanted`` operations that carry their id, or whose parent does.
+    """Join distinct messages to the ``wanted`` operations that carry or inherit their id.
 
     ``wanted`` is any selection from the ``journal`` that keeps its three id columns. ``is_linked``
     says that the operation carries the id itself. The two cases are built apart and cannot

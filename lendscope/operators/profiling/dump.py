@@ -1,6 +1,6 @@
 """A table's freshest rows as tagged lines of text."""
 
-from collections.abc import Collection
+from collections.abc import Collection, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -25,42 +25,48 @@ MASKED_CELL = "*** MASKED ***"
 DUMP_SCHEMA = "table_name string, seq int, row_type string, row_text string"
 
 
-def choose_sort_column(fields: list[T.StructField]) -> tuple[str, str]:
-    """The column that best tells fresh rows from old, and why: 'date', else 'key' for the first."""
-    dates = [field.name for field in fields if isinstance(field.dataType, DATE_TYPES)]
-    return (max(dates, key=recency_score_of), "date") if dates else (fields[0].name, "key")
+def choose_sort_column(table: DataFrame, key: Sequence[str]) -> tuple[str | None, str]:
+    """The column that best tells fresh rows from old, and the reason: date, key or none."""
+    dates = [field.name for field in table.schema if isinstance(field.dataType, DATE_TYPES)]
+    if dates:
+        return max(dates, key=recency_score_of), "date"
+    return (key[0], "key") if key else (None, "none")
 
 
-def freshest_rows(table: DataFrame, count: int) -> DataFrame:
-    """The ``count`` latest rows by the sort column; ties go to the greater key."""
-    fields = scalar_fields(table)
-    sort_column, _ = choose_sort_column(fields)
-    order = [column_named(name).desc_nulls_last() for name in (sort_column, fields[0].name)]
-    return table.orderBy(*order).limit(count)
+def latest_rows(table: DataFrame, order: Sequence[str], count: int) -> DataFrame:
+    """The ``count`` greatest rows by the given columns, nulls last; any rows if there are none."""
+    descending = [column_named(name).desc_nulls_last() for name in order]
+    return (table.orderBy(*descending) if order else table).limit(count)
 
 
 def dump_table(
     name: str,
     table: DataFrame,
+    key: Sequence[str],
     count: int,
     policy: MaskPolicy = DUMP_MASK,
     text_blobs: Collection[str] = (),
 ) -> DataFrame:
-    """A HEADER line, a SORTBY line, and a DATA line for each of the freshest rows."""
+    """A HEADER line, a SORTBY line, and a DATA line for each of the freshest rows.
+
+    Rows are ranked by their unmasked values, and ties go to the greater ``key``.
+    """
     fields = scalar_fields(table)
-    sort_column, reason = choose_sort_column(fields)
-    cells = (_cell(field, policy, text_blobs) for field in fields)
+    sort_column, reason = choose_sort_column(table, key)
+    order = [sort_column, *key] if sort_column else []
+    opening = [
+        CELL_SEPARATOR.join(field.name for field in fields),
+        f"{sort_column} DESC ({reason})" if sort_column else f"({reason})",
+    ]
     ranked_line = F.struct(
-        column_named(sort_column).alias("freshness"),
-        column_named(fields[0].name).alias("key"),
-        F.concat_ws(CELL_SEPARATOR, *cells).alias("text"),
+        *(column_named(column).alias(f"rank_{n}") for n, column in enumerate(order)),
+        F.concat_ws(CELL_SEPARATOR, *(_cell(f, policy, text_blobs) for f in fields)).alias("text"),
     )
-    opening = [CELL_SEPARATOR.join(field.name for field in fields), f"{sort_column} DESC ({reason})"]
     # The list holds at most `count` lines.
     lines = F.concat(F.lit(opening), F.sort_array(F.collect_list(ranked_line), asc=False)["text"])
     row_type = F.when(F.col("seq") == 0, "HEADER").when(F.col("seq") == 1, "SORTBY")
     return (
-        freshest_rows(table, count)
+        latest_rows(table, order, count)
         .agg(lines.alias("lines"))
         .select(F.posexplode("lines").alias("seq", "row_text"))
         .select(

@@ -38,7 +38,9 @@ REFERENCES = (
 )
 
 
-def tally_references(read: Callable[[str], DataFrame], references: Sequence[Reference]) -> DataFrame:
+def tally_references(
+    read: Callable[[str], DataFrame], references: Sequence[Reference]
+) -> DataFrame:
     """Per reference, one row for each ``orphan`` value and one, with null, for all other rows.
 
     Values are counted before they are looked up, so a much used one is looked up once. References

@@ -6,7 +6,6 @@ from contextlib import contextmanager
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
-from lendscope.sources.runs import write_parquet
 from lendscope.sources.scratch import scratch_folder
 
 
@@ -16,7 +15,9 @@ def materialize(rows: DataFrame) -> DataFrame:
     Unlike ``DataFrame.checkpoint``, a written table has a true size. Spark's estimate is
     multiplied at every join, so in a loop it would soon rule out every broadcast.
     """
-    return write_parquet(rows, f"{scratch_folder(rows.sparkSession)}/rows")
+    path = f"{scratch_folder(rows.sparkSession)}/rows"
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
 def materialize_counting(rows: DataFrame, *conditions: Column) -> tuple[DataFrame, list[int]]:

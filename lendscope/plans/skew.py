@@ -1,7 +1,8 @@
 """Joins that stay parallel when a few keys hold much of a table.
 
-Adaptive execution splits a skewed join only when both sides come straight from a shuffle. Use
-``salted_join`` where the other side was just aggregated by the join key, and where skew is certain.
+Adaptive execution splits a skewed join only when both sides come straight from a shuffle and the
+partition is large in bytes. So joins on a foreign key, where one value may be far more common than
+the rest, go through ``salted_join``, which is a plain join whenever no value is.
 """
 
 import math

@@ -9,9 +9,10 @@ from lendscope.jobs.metadata import export_metadata, export_page_records
 from lendscope.jobs.training import train_procedure_categories
 from lendscope.models.procedure_category import label_procedures
 from lendscope.operators.catalog import documentation, drift, links, procedures, sampling, structure
-from lendscope.queries.inputs import read_catalog
-from lendscope.sources.runs import publish
+from lendscope.queries.inputs import open_source, read_catalog
+from lendscope.sinks.runs import publish
 from lendscope.sources.scratch import scratch_folder
+from lendscope.sources.system_tables import capture_catalog
 
 
 def _of_relations(rows: DataFrame) -> DataFrame:
@@ -19,6 +20,19 @@ def _of_relations(rows: DataFrame) -> DataFrame:
     return rows.withColumnRenamed("table_name", "relation_name")
 
 
+def catalog_capture(
+    spark: SparkSession,
+    url: str,
+    *,
+    output: str | None = None,
+    db_id: int = 1,
+    previous_db_id: int | None = None,
+) -> DataFrame:
+    """Publish the system tables of the database at a JDBC URL as a snapshot for the other jobs."""
+    rows = capture_catalog(open_source(spark, url), db_id, previous_db_id)
+    return publish(rows, output or scratch_folder(spark), "catalog_rows.parquet")
+
+
 def metadata_export(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:
     """Publish every snapshot's structure, without data, and summarise each table and view."""
     catalog = read_catalog(spark, data_dir)

@@ -10,7 +10,8 @@ SELECT
     list_filter(names, lambda name: name IS NOT NULL) AS index_columns
 FROM entries i
 JOIN (
-    SELECT db_id, object_name, list(field_name ORDER BY field_position NULLS LAST, field_name) AS names
+    SELECT
+        db_id, object_name, list(field_name ORDER BY field_position NULLS LAST, field_name) AS names
     FROM entries
     WHERE kind = 'segment'
     GROUP BY db_id, object_name

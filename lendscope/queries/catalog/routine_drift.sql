@@ -5,7 +5,10 @@ SELECT db_id, previous_db_id, kind, object_name, coalesce(presence, if(
     'changed'
 )) AS change_kind
 FROM (
-    SELECT *, coalesce(earlier.source_text, '') AS old_text, coalesce(later.source_text, '') AS new_text
+    SELECT
+        *,
+        coalesce(earlier.source_text, '') AS old_text,
+        coalesce(later.source_text, '') AS new_text
     FROM compared_objects
     WHERE kind <> 'relation_field'
 )

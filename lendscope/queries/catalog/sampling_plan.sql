@@ -13,7 +13,9 @@ WITH dates AS (
     ) = 1
 ), keys AS (
     SELECT * FROM key_segments
-    QUALIFY row_number() OVER (PARTITION BY db_id, table_name ORDER BY field_position, field_name) = 1
+    QUALIFY row_number() OVER (
+        PARTITION BY db_id, table_name ORDER BY field_position, field_name
+    ) = 1
 )
 SELECT
     db_id,

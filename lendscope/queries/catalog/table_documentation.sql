@@ -19,9 +19,11 @@ SELECT
         WHERE e.db_id = t.db_id AND kind = 'trigger' AND is_user AND relation_name = table_name
         ORDER BY 1
     ) AS triggers,
-    ARRAY(SELECT DISTINCT parent FROM links l WHERE l.db_id = t.db_id AND child = table_name ORDER BY 1)
+    (SELECT coalesce(list(DISTINCT parent ORDER BY parent), []) FROM links l
+        WHERE l.db_id = t.db_id AND child = table_name)
         AS parents,
-    ARRAY(SELECT DISTINCT child FROM links l WHERE l.db_id = t.db_id AND parent = table_name ORDER BY 1)
+    (SELECT coalesce(list(DISTINCT child ORDER BY child), []) FROM links l
+        WHERE l.db_id = t.db_id AND parent = table_name)
         AS children,
     table_name LIKE 'UX$%' AS is_builder
 FROM user_tables t

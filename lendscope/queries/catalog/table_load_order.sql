@@ -7,7 +7,8 @@ WITH RECURSIVE ancestors AS (
 ), grouped AS (
     SELECT a.db_id, a.table_name, min(a.ancestor) AS load_group, count(*) AS group_size
     FROM ancestors a
-    JOIN ancestors b ON b.db_id = a.db_id AND b.table_name = a.ancestor AND b.ancestor = a.table_name
+    JOIN ancestors b
+      ON b.db_id = a.db_id AND b.table_name = a.ancestor AND b.ancestor = a.table_name
     GROUP BY a.db_id, a.table_name
 ), group_links AS (
     SELECT DISTINCT l.db_id, p.load_group, c.load_group AS child_group

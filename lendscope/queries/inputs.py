@@ -14,7 +14,7 @@ CREDENTIAL_VARIABLES = {"user": "LENDSCOPE_DB_USER", "password": "LENDSCOPE_DB_P
 
 
 def open_database(spark: SparkSession, url: str, connections: int = 8) -> Database:
-    given = {key: os.environ[name] for key, name in CREDENTIAL_VARIABLES.items() if name in os.environ}
+    given = {key: value for key, name in CREDENTIAL_VARIABLES.items() if (value := os.getenv(name))}
     return Database(spark, url, given, connections)
 
 

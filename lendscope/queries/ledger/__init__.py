@@ -11,7 +11,7 @@ from lendscope.operators.ledger.accounts import audit_account_links, reconcile_c
 from lendscope.operators.lookups import DIGITAL_BALANCE_CODE
 from lendscope.queries.inputs import read_lookups
 from lendscope.queries.period import FIRST_DAY, LAST_DAY
-from lendscope.sources.runs import publish
+from lendscope.sinks.runs import publish
 from lendscope.sources.scratch import scratch_folder
 from lendscope.sources.tables import TableFolder, read_tables
 from lendscope.streaming.ledger import LedgerSummaryStream

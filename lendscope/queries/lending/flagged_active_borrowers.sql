@@ -1,5 +1,6 @@
 -- uses: valid_states, client_flags
-SELECT client_id, count(DISTINCT loan_id) AS active_loans, is_stoplist, doc_from, doc_to, stay_status
+SELECT
+    client_id, count(DISTINCT loan_id) AS active_loans, is_stoplist, doc_from, doc_to, stay_status
 FROM client_flags
 JOIN participants USING (client_id)
 JOIN valid_states USING (loan_id)

@@ -1,5 +1,6 @@
 WITH elements AS (
-    SELECT loan_id, state_pos::INT AS state_pos, s.state, s.valid_from::DATE AS starts_on, s.valid_to
+    SELECT
+        loan_id, state_pos::INT AS state_pos, s.state, s.valid_from::DATE AS starts_on, s.valid_to
     FROM (
         SELECT loan_id, unnest(states) AS s, generate_subscripts(states, 1) AS state_pos FROM loans
     )

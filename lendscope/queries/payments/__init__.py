@@ -10,7 +10,7 @@ from lendscope.jobs.booking import publish_booking
 from lendscope.operators.payments import booking, reconciliation, routing, statistics, tracing
 from lendscope.operators.payments.messages import duplicate_transactions, message_fields
 from lendscope.queries.inputs import read_lookups
-from lendscope.sources.runs import publish
+from lendscope.sinks.runs import publish
 from lendscope.sources.scratch import scratch_folder
 from lendscope.sources.tables import TableFolder, read_tables
 from lendscope.streaming.payments import (

@@ -32,7 +32,8 @@ WITH live AS (
         (m.amount = (SELECT sum(u.amount) FROM unified u WHERE id = m.message_id)) IS TRUE
             AS unified_ok,
         EXISTS (FROM unified WHERE id = m.message_id)
-            AND NOT EXISTS (FROM unified WHERE id = m.message_id AND is_right IS NOT TRUE) AS tax_ok,
+            AND NOT EXISTS (FROM unified WHERE id = m.message_id AND is_right IS NOT TRUE)
+            AS tax_ok,
         CASE (SELECT count(*) FROM receipts WHERE id = m.message_id)
             WHEN 0 THEN NOT EXISTS (
                 FROM (SELECT id, unnest(splits) AS s FROM live)
@@ -40,7 +41,8 @@ WITH live AS (
             )
             WHEN 1 THEN EXISTS (
                 FROM receipts
-                WHERE id = m.message_id AND register_kind = 1 AND is_return = 0 AND is_correction = 0
+                WHERE id = m.message_id
+                  AND register_kind = 1 AND is_return = 0 AND is_correction = 0
             )
             ELSE false
         END AS receipt_ok

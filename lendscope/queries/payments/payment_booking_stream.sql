@@ -10,5 +10,7 @@ FROM (
     FROM gateway_messages
     WHERE request = 'pay' AND status IN (0, 1)
 )
-LEFT JOIN (FROM operations JOIN postings USING (operation_id) WHERE is_active = 1) USING (message_id)
+LEFT JOIN (
+    FROM operations JOIN postings USING (operation_id) WHERE is_active = 1
+) USING (message_id)
 GROUP BY message_id, received_at

@@ -12,8 +12,8 @@ from lendscope.jobs.snapshot import choose_tables, export_dump, export_snapshot
 from lendscope.operators.profiling.columns import profile_columns
 from lendscope.operators.profiling.masking import DUMP_MASK, EXPORT_MASK, NO_MASK, masked_copy
 from lendscope.queries.inputs import open_database, open_source
-from lendscope.sources.csv_files import read_csv, write_csv
-from lendscope.sources.runs import new_run, publish
+from lendscope.sinks.csv_files import read_csv, write_csv
+from lendscope.sinks.runs import new_run, publish
 from lendscope.sources.schemas import SCHEMAS, TEXT_BLOBS
 from lendscope.sources.scratch import scratch_folder
 from lendscope.sources.tables import TableFolder

@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from lendscope.plans.skew import can_be_skewed
+from lendscope.sinks.runs import latest_run, new_run, run_names
 from lendscope.sources.files import Location
-from lendscope.sources.runs import latest_run, new_run, run_names
 
 _PART = "part"
 _NO_VALUE = "none"
@@ -123,7 +123,8 @@ class StoredTable:
         holders = state["holders"]
         for label in replaced:
             holders.pop(str(label), None)
-        labelled = _by_partition(rows.to(StructType.fromDDL(self.schema)).select("*", self._label()))
+        conformed = rows.to(StructType.fromDDL(self.schema))
+        labelled = _by_partition(conformed.select("*", self._label()))
         with new_run(self.spark, self.path) as run:
             labelled.write.partitionBy(_PART).parquet(f"{run.path}/rows")
             for folder in Location(self.spark, f"{run.path}/rows").children():

@@ -1 +1 @@
-"""Where rows come from and go to: Parquet folders, JDBC databases, CSV and published outputs."""
+"""Where rows come from: Parquet folders, JDBC databases and their system tables."""

@@ -25,28 +25,23 @@ class Database:
 
     def names(self) -> list[str]:
         """The names of the base tables, without views and system tables."""
-        jvm = self.spark._jvm
-        settings = jvm.java.util.Properties()
-        for key, value in self.properties.items():
-            settings.setProperty(key, value)
-        names = []
-        with closing(jvm.java.sql.DriverManager.getConnection(self.url, settings)) as connection:
-            listing = connection.getMetaData().getTables(None, connection.getSchema(), "%", None)
-            while listing.next():
-                if listing.getString("TABLE_TYPE") == "TABLE":
-                    names.append(listing.getString("TABLE_NAME"))
-        return sorted(names)
+        listed = self._describe("getTables", ["%", None], ["TABLE_NAME", "TABLE_TYPE"])
+        return sorted(name for name, kind in listed if kind == "TABLE")
+
+    def key(self, name: str) -> list[str]:
+        segments = self._describe("getPrimaryKeys", [name], ["KEY_SEQ", "COLUMN_NAME"])
+        return [column for _, column in sorted(segments, key=lambda segment: int(segment[0]))]
 
     def read(self, name: str, split_by: str | None = None) -> DataFrame:
         """A table with the schema that the database declares, read in ranges of a column.
 
-        The column is ``split_by``, by default the first integer column. The outer ranges are
-        open and the first takes the nulls, so every row is read exactly once.
+        The column is ``split_by``, or else an integer column, one of the key if possible. The outer
+        ranges are open and the first takes the nulls, so every row is read exactly once.
         """
         reader = self._reader().option("dbtable", _quoted(name))
         table = reader.load()
-        integers = (f.name for f in table.schema if isinstance(f.dataType, IntegralType))
-        column = split_by or next(integers, None)
+        integers = [f.name for f in table.schema if isinstance(f.dataType, IntegralType)]
+        column = split_by or next((c for c in self.key(name) + integers if c in integers), None)
         if column is None or self.connections == 1:
             return table
         key = _quoted(column)
@@ -65,6 +60,19 @@ class Database:
     def row_count(self, name: str) -> int:
         return int(self._query(f"SELECT COUNT(*) AS n FROM {_quoted(name)}").first()[0])
 
+    def _describe(self, call: str, arguments: list[str | None], columns: list[str]) -> list[list]:
+        """The given columns of what a JDBC metadata call says about the current schema."""
+        jvm = self.spark._jvm
+        settings = jvm.java.util.Properties()
+        settings.putAll(dict(self.properties))
+        rows = []
+        with closing(jvm.java.sql.DriverManager.getConnection(self.url, settings)) as connection:
+            ask = getattr(connection.getMetaData(), call)
+            listing = ask(None, connection.getSchema(), *arguments)
+            while listing.next():
+                rows.append([listing.getString(column) for column in columns])
+        return rows
+
     def _query(self, sql: str) -> DataFrame:
         return self._reader().option("query", sql).load()
 

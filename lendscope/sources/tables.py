@@ -29,6 +29,9 @@ class TableSource(Protocol):
     def row_count(self, name: str) -> int:
         """The exact number of rows in a table."""
 
+    def key(self, name: str) -> list[str]:
+        """The columns of a table's key, in order; empty if it has none."""
+
 
 @dataclass(frozen=True)
 class TableFolder:
@@ -72,6 +75,10 @@ class TableFolder:
     def row_count(self, name: str) -> int:
         return self.read(name).count()
 
+    def key(self, name: str) -> list[str]:
+        """Parquet declares no keys, so by convention the first column is taken."""
+        return self.read(name).columns[:1]
+
     def stream(self, name: str) -> DataFrame:
         """A table as a stream that takes in the files present now and those added later."""
         # Without a long maxFileAge, a file delivered with an old modification time is ignored.

@@ -11,8 +11,8 @@ from lendscope.operators.bureau.contacts import (
 )
 from lendscope.operators.bureau.events import contact_event_type
 from lendscope.operators.lookups import Lookups
+from lendscope.sinks.stored import StoredTable, id_range_of
 from lendscope.sources.schemas import SCHEMAS
-from lendscope.sources.stored import StoredTable, id_range_of
 from lendscope.sources.tables import TableFolder
 from lendscope.streaming.base import StreamingJob
 

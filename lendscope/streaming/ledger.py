@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from lendscope.operators.ledger.export_rules import exported_postings
 from lendscope.operators.ledger.packets import LINE_KEY, line_totals, summarise_postings
 from lendscope.operators.lookups import Lookups
-from lendscope.sources.stored import StoredTable
+from lendscope.sinks.stored import StoredTable
 from lendscope.sources.tables import TableFolder
 from lendscope.streaming.base import StreamingJob
 

@@ -10,7 +10,7 @@ from lendscope.operators.payments.messages import is_accepted, once_each, paymen
 from lendscope.operators.payments.routing import STANDARD_ROUTING, RoutingRules, decide_routes
 from lendscope.operators.payments.statistics import hourly_totals, method_column
 from lendscope.plans.lineage import cached
-from lendscope.sources.stored import StoredTable, id_range_of, month_of
+from lendscope.sinks.stored import StoredTable, id_range_of, month_of
 from lendscope.sources.tables import TableFolder
 from lendscope.streaming.base import StreamingJob
 

@@ -40,6 +40,12 @@ def odd_dir(tmp_path_factory):
     return write_tables(tmp_path_factory.mktemp("odd"), **odd_tables(seed=1))
 
 
+@pytest.fixture(params=["sample_dir", "odd_dir"])
+def folder(request):
+    """Runs a test once on the sample data and once on the odd tables."""
+    return request.getfixturevalue(request.param)
+
+
 @pytest.fixture
 def tables(tmp_path_factory):
     """Writes the given rows as a folder of tables, leaving all other tables empty."""

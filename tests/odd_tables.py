@@ -352,7 +352,8 @@ class _Maker:
             kind = "PRIMARY KEY" if n < len(TABLES) else self.one(*["FOREIGN KEY"] * 6, "CHECK")
             table = TABLES[n] if n < len(TABLES) else self.one(*TABLES)
             index = self.one(f"I{n}")
-            yield row("constraint", f"C{n}", constraint_type=kind, relation_name=table, index_name=index)
+            owner = {"relation_name": table, "index_name": index}
+            yield row("constraint", f"C{n}", constraint_type=kind, **owner)
             yield row("ref_constraint", f"C{n}", const_name_uq=f"C{self.id(12)}")
             flags = {"unique_flag": self.one(0, 1, 2), "system_flag": self.flag(0)}
             backed = self.one(None, None, "")
@@ -363,7 +364,8 @@ class _Maker:
             yield row("procedure", name, source_text=self.source())
         for name in some(PROCEDURES, 0.6):
             text, table = self.one("", " ", "a b", "a\r\n\tb ", "A b"), self.one(*TABLES)
-            yield row("trigger", name, relation_name=table, system_flag=self.flag(0), source_text=text)
+            owner = {"relation_name": table, "system_flag": self.flag(0)}
+            yield row("trigger", name, source_text=text, **owner)
         for n in range(60 if db_id > 1 else 0):
             yield row("page", f"p{n}.html", source_text=self.page())
 

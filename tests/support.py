@@ -1,5 +1,6 @@
 """Building small tables and comparing results."""
 
+import csv
 import uuid
 from collections import Counter
 from contextlib import contextmanager
@@ -13,7 +14,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 
 from lendscope.queries.period import REPORT_DATE
-from lendscope.sources.runs import latest_run
+from lendscope.sinks.runs import latest_run
 from lendscope.sources.schemas import SCHEMAS
 
 FOREVER = date(2099, 12, 31)
@@ -64,7 +65,8 @@ def run_sql(folder, sql):
     """Run DuckDB SQL over a folder of tables and return an Arrow table."""
     with duckdb.connect() as connection:
         for name in SCHEMAS:
-            connection.execute(f"CREATE VIEW {name} AS FROM read_parquet('{folder}/{name}.parquet')")
+            files = f"read_parquet('{folder}/{name}.parquet')"
+            connection.execute(f"CREATE VIEW {name} AS FROM {files}")
         return pa.table(connection.sql(sql))
 
 
@@ -100,6 +102,14 @@ def published(spark, output, name):
     return Path(latest_run(spark, output).path, name)
 
 
+def csv_records(folder):
+    rows = []
+    for path in sorted(Path(folder).glob("*.csv")):
+        with path.open(encoding="utf-8", newline="") as file:
+            rows += csv.DictReader(file, delimiter=";")
+    return rows
+
+
 def files_under(folder):
     return {path: path.stat().st_mtime_ns for path in Path(folder).rglob("*") if path.is_file()}
 

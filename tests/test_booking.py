@@ -5,8 +5,8 @@ import pytest
 
 from lendscope.queries import ledger, payments
 from lendscope.sources.tables import TableFolder
+from tests.builders import DIGITAL, LOANS, gateway, legacy, message
 from tests.support import keyed, moment, money, published, records, table_rows, write_tables
-from tests.test_payments import DIGITAL, LOANS, gateway, legacy, message
 
 LINKED_ACCOUNTS = {
     "USUAL": ("52-03/1", "20501", "bank.current"),
@@ -28,7 +28,7 @@ INPUTS = {
     "lookups": [
         gateway("gate_a"),
         gateway("gate_c", fee_key="UNLINKED"),
-        *(legacy(key, row[0], account_id=n) for n, (key, row) in enumerate(LINKED_ACCOUNTS.items())),
+        *(legacy(k, row[0], account_id=n) for n, (k, row) in enumerate(LINKED_ACCOUNTS.items())),
         *(
             {"kind": "system", "ref_key": code, "code": code, "tax_kind": int("bank" in code)}
             for *_, code in LINKED_ACCOUNTS.values()
@@ -100,7 +100,11 @@ def test_the_booked_journal_passes_every_audit(spark, tables, booking):
     assert keyed(receipts, "message_id", "amount") == {2: 30}
     fees = records(payments.gateway_fee_reconciliation(spark, folder))
     assert [row["mismatched"] for row in fees] == [0, 0]
-    audits = (payments.payment_routing_audit, ledger.two_chart_reconciliation, ledger.posting_tax_audit)
+    audits = (
+        payments.payment_routing_audit,
+        ledger.two_chart_reconciliation,
+        ledger.posting_tax_audit,
+    )
     assert [records(audit(spark, folder)) for audit in audits] == [[], [], []]
 
 
@@ -127,5 +131,6 @@ def test_odd_data_is_allocated_like_paying_one_by_one(spark, odd_dir, output, as
             debt[purpose] -= share
             left -= share
         expected[payment["message_id"], "overpayment"] = left
-    shares = {(e["message_id"], e["purpose"]): e["amount"] for e in entries if e["parent_id"] is None}
+    repayments = [entry for entry in entries if entry["parent_id"] is None]
+    shares = {(entry["message_id"], entry["purpose"]): entry["amount"] for entry in repayments}
     assert shares == {key: share for key, share in expected.items() if share}

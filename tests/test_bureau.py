@@ -5,25 +5,10 @@ import pytest
 
 from lendscope.queries import bureau
 from lendscope.queries.specs import spec_sql
+from tests.builders import change
 from tests.support import bag, day, keyed, moment, published, records, run_sql, table_rows
 
-CONTACT_EVENT = {"kind": "enum", "ref_key": "E", "title": "bureau_event", "code": "1.9", "event_type": 4}
-
-
-def change(change_id, client_id=1, op="U", old=1, new=2, **columns):
-    return {
-        "change_id": change_id,
-        "changed_at": moment(0, 9),
-        "op": op,
-        "contact_id": client_id,
-        "client_id": client_id,
-        "old_phone_id": old,
-        "new_phone_id": new,
-        "contact_kind": 0,
-        "is_main": 1,
-        "is_deleted": 0,
-        **columns,
-    }
+CONTACT_EVENT = dict(kind="enum", ref_key="E", title="bureau_event", code="1.9", event_type=4)
 
 
 def record(record_id, client_id=1, **columns):
@@ -73,7 +58,8 @@ def test_no_event_type_means_no_events(spark, tables, lookups):
 
 
 @pytest.mark.parametrize(
-    "job", [bureau.bureau_event_queue, bureau.bureau_event_stream, bureau.bureau_events_active_loans]
+    "job",
+    [bureau.bureau_event_queue, bureau.bureau_event_stream, bureau.bureau_events_active_loans],
 )
 def test_several_event_codes_are_an_error(spark, tables, job):
     folder = tables(lookups=[CONTACT_EVENT, CONTACT_EVENT | {"ref_key": "F", "code": "1.90"}])
@@ -105,7 +91,8 @@ def test_every_waiting_event_is_packed_once_in_order(spark, odd_dir, output, as_
         return [(value is not None, value) for value in event]
 
     countries = {loan["loan_id"]: loan["country"] for loan in table_rows(odd_dir, "loans")}
-    reported = {r["record_id"]: r for r in table_rows(odd_dir, "participants") if r["is_reported"] == 1}
+    participants = table_rows(odd_dir, "participants")
+    reported = {row["record_id"]: row for row in participants if row["is_reported"] == 1}
     waiting = {}
     for event in records(run_sql(odd_dir, spec_sql("bureau_event_queue"))):
         if event["status"] == 0 and event["record_id"] in reported:

@@ -25,8 +25,9 @@ def table(name, *key):
 
 def link(child, parent, *columns):
     name = f"FK_{child}_{parent}"
+    own = {"relation_name": child, "index_name": name}
     return [
-        row("constraint", name, constraint_type="FOREIGN KEY", relation_name=child, index_name=name),
+        row("constraint", name, constraint_type="FOREIGN KEY", **own),
         row("ref_constraint", name, const_name_uq=f"PK_{parent} "),
         *segments(name, columns),
     ]
@@ -63,7 +64,8 @@ def test_type_names_in_both_styles(spark, tables):
     folder = tables(catalog_rows=rows)
     declared = keyed(catalog.column_inventory(spark, folder), "field_name", "type_name")
     exported = keyed(catalog.field_type_names(spark, folder), "field_source", "type_name")
-    assert [(declared[str(n)], exported[str(n)]) for n in range(len(cases))] == [c[1:] for c in cases]
+    for n, (_, *names) in enumerate(cases):
+        assert [declared[str(n)], exported[str(n)]] == names
 
 
 def test_a_composite_key_pairs_its_columns_and_is_one_link(spark, tables, output):
@@ -81,12 +83,14 @@ def test_a_composite_key_pairs_its_columns_and_is_one_link(spark, tables, output
         "ALONE": ([], 0, 0),
     }
     keys = pq.read_table(published(spark, output, "foreign_keys"))
-    assert keyed(keys, "table_name", "key_columns", "ref_columns") == {"C": (["PB", "PA"], ["B", "A"])}
+    columns = keyed(keys, "table_name", "key_columns", "ref_columns")
+    assert columns == {"C": (["PB", "PA"], ["B", "A"])}
 
 
 def test_load_order_groups_cycles_and_takes_the_longest_way(spark, tables):
     links = ("BA", "CB", "DC", "CD", "ED", "EA", "EE")
-    rows = [r for name in "ABCDEF" for r in table(name)] + [r for pair in links for r in link(*pair)]
+    rows = [r for name in "ABCDEF" for r in table(name)]
+    rows += [r for pair in links for r in link(*pair)]
     order = catalog.table_load_order(spark, tables(catalog_rows=rows))
     assert keyed(order, "table_name", "load_group", "group_size", "load_level") == {
         "A": ("A", 1, 0),
@@ -159,7 +163,8 @@ def test_inventories_taken_at_different_times(spark, tables):
 
 
 def test_the_sampling_plan_can_be_narrowed(spark, tables):
-    folder = tables(catalog_rows=[r for name in ("CARD", "Cash", "DEBT", "UX$C") for r in table(name)])
+    names = ("CARD", "Cash", "DEBT", "UX$C")
+    folder = tables(catalog_rows=[r for name in names for r in table(name)])
 
     def planned(**options):
         return {r["table_name"] for r in records(catalog.sampling_plan(spark, folder, **options))}

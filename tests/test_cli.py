@@ -15,7 +15,8 @@ def test_every_entry_point_is_a_documented_command():
 def test_options_take_the_types_of_their_parameters():
     parse = build_parser().parse_args
     export = parse("snapshot_export --data d --tables a B --max-rows 5 --no-mask".split())
-    assert (export.tables, export.max_rows, export.mask, export.count_rows) == (["a", "B"], 5, False, True)
+    assert (export.tables, export.max_rows) == (["a", "B"], 5)
+    assert (export.mask, export.count_rows) == (False, True)
     report = parse("closed_clients_report --data d --report-date 2026-06-16".split())
     assert (report.report_date, report.region) == (day(1), None)
     with pytest.raises(SystemExit):

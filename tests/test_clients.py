@@ -1,4 +1,5 @@
 from lendscope.queries import lending
+from tests.builders import late_repayment
 from tests.support import FOREVER, bag, day, keyed, moment, money
 
 ALWAYS = {"valid_from": day(-99), "valid_to": FOREVER, "is_deleted": 0}
@@ -21,12 +22,6 @@ def loan(loan_id, client_id=None, folder_id=None, **columns):
     }
 
 
-def late_repayment(operation_id, loan_id, days):
-    amounts = {"principal": money(-1), "interest": money(0)}
-    split = {"split_type": 2, "due": day(-days), "member_no": 0, "is_active": 1, **amounts}
-    return {"operation_id": operation_id, "loan_id": loan_id, "op_date": day(0), "splits": [split]}
-
-
 def office(tables, loans, *, people=None, participants=(), assignments=(), operations=()):
     """Tables in which every loan has its client as a guarantor and a staffed folder in R1."""
     posts = [{"region_code": r, "status": 1, "is_working": 1, **ALWAYS} for r in ("R1", "R1", "R2")]
@@ -128,7 +123,8 @@ def test_state_history_problems(spark, tables):
         state(2, moment(-1), day(-2)),
     ]
     folder = tables(loans=[loan(1, states=states), loan(2, states=None)])
-    assert keyed(lending.state_history_audit(spark, folder), "state_pos", "problem", "covered_until") == {
+    problems = lending.state_history_audit(spark, folder)
+    assert keyed(problems, "state_pos", "problem", "covered_until") == {
         4: ("overlap", day(-11)),
         5: ("gap", day(-11)),
         6: ("broken", None),

@@ -18,11 +18,6 @@ PROCESSED = with_uses(
 )
 
 
-@pytest.fixture(params=["sample_dir", "odd_dir"])
-def folder(request):
-    return request.getfixturevalue(request.param)
-
-
 def near(exact):
     return pytest.approx(exact, rel=0.05, abs=2)
 
@@ -64,7 +59,8 @@ def test_column_profile(spark, folder):
         for column in rows[0]:
             values = [row[column] for row in rows if row[column] is not None]
             if not any(isinstance(value, list) for value in values):
-                expected[table, column] = (len(rows), len(rows) - len(values), near(len(set(values))))
+                nulls = len(rows) - len(values)
+                expected[table, column] = (len(rows), nulls, near(len(set(values))))
     result = snapshot.column_profile(spark, folder).collect()
     assert {row[:2]: row[2:] for row in result} == expected
 

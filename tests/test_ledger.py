@@ -4,45 +4,12 @@ from lendscope.jobs.ledger_packets import HEADER_SCHEMA, LedgerPackets
 from lendscope.operators.ledger.export_rules import classify_postings
 from lendscope.queries import ledger
 from lendscope.queries.inputs import read_lookups
+from lendscope.sinks.stored import StoredTable
 from lendscope.sources.literals import small_table
-from lendscope.sources.stored import StoredTable
 from lendscope.sources.tables import read_tables
-from tests.support import day, files_under, keyed, moment, money, records
-
-SYSTEMS = {
-    "bank": ("bank.current", 0),
-    "cleared": ("gateways.cleared", 1),
-    "plain": ("other", 0),
-    "flagged": ("loans", 1),
-    "uncoded": (None, 0),
-}
-ACCOUNTS = {
-    "bank": ("20501A", "bank", "HQ"),
-    "branch": ("20501B", "plain", "R1"),
-    "nowhere": ("20501C", "plain", None),
-    "cleared": ("47422", "cleared", "HQ"),
-    "digital": ("20701A", "plain", "HQ"),
-    "cost": ("71702A", "plain", "HQ"),
-    "transit": ("20209A", "plain", "HQ"),
-    "loan": ("48801", "flagged", "R1"),
-    "uncoded": ("99", "uncoded", "HQ"),
-    "orphan": ("20701B", "missing", "HQ"),
-}
-IDS = {name: number for number, name in enumerate(ACCOUNTS)}
-CHART = {
-    "accounts": [
-        {"account_id": IDS[n], "common_id": IDS[n], "code": c, "system_key": s, "region_code": r}
-        for n, (c, s, r) in ACCOUNTS.items()
-    ],
-    "lookups": [
-        *(
-            {"kind": "system", "ref_key": key, "code": code, "is_exported": flag}
-            for key, (code, flag) in SYSTEMS.items()
-        ),
-        {"kind": "export_pair", "ref_key": "X", "debit_code": "20209A", "credit_code": "20501A"},
-        {"kind": "export_prefix", "ref_key": "Y", "debit_code": "717", "credit_code": "20501"},
-    ],
-}
+from tests.builders import CHART, posting
+from tests.support import day, files_under, keyed, records
+
 FATES = {
     ("bank", "loan"): "exported",
     ("digital", "loan"): "exported",
@@ -62,18 +29,6 @@ FATES = {
 THREE_DAYS = {"first_day": day(0), "last_day": day(2)}
 
 
-def posting(posting_id, offset=0, debit="bank", credit="loan", amount=10):
-    return {
-        "posting_id": posting_id,
-        "posting_date": day(offset),
-        "entered_at": moment(offset),
-        "is_active": 1,
-        "debit_id": IDS[debit],
-        "credit_id": IDS[credit],
-        "amount": money(amount),
-    }
-
-
 def refresh(spark, folder, output):
     result = ledger.ledger_packet_refresh(spark, folder, output=output, **THREE_DAYS)
     return keyed(result, "packet_date", "outcome", "line_count", "amount")

@@ -7,8 +7,8 @@ import pytest
 from lendscope.queries import catalog, lending
 from lendscope.queries.period import MID_YEAR
 from lendscope.queries.specs import spec_sql
+from tests.builders import late_repayment
 from tests.support import bag, day, keyed, published, records, run_sql, table_rows
-from tests.test_clients import late_repayment
 
 
 @pytest.fixture(scope="module")
@@ -25,7 +25,7 @@ def test_risk_ranks_held_out_loans_as_well_as_the_client_score(spark, large_samp
     scored = lending.late_repayment_model(spark, large_sample, output=output)
     test = [row for row in records(scored) if row["fold"] == "test"]
     labels = [row["is_late"] for row in test]
-    sql = "SELECT loan_id, coalesce(points, 600) AS p FROM loans LEFT JOIN persons USING (client_id)"
+    sql = "SELECT loan_id, coalesce(points, 600) p FROM loans LEFT JOIN persons USING (client_id)"
     points = keyed(run_sql(large_sample, sql), "loan_id", "p")
     area = area_under_curve([row["risk"] for row in test], labels)
     assert area >= area_under_curve([-points[row["loan_id"]] for row in test], labels) > 0.7
@@ -38,7 +38,8 @@ def test_risk_ranks_held_out_loans_as_well_as_the_client_score(spark, large_samp
 def test_every_odd_loan_gets_its_label_its_fold_and_a_risk(spark, odd_dir):
     history = run_sql(odd_dir, spec_sql("loan_repayment_history"))
     counts = keyed(history, "loan_id", "repayments", "late_repayments")
-    scored = keyed(lending.late_repayment_model(spark, odd_dir), "loan_id", "fold", "is_late", "risk")
+    result = lending.late_repayment_model(spark, odd_dir)
+    scored = keyed(result, "loan_id", "fold", "is_late", "risk")
     assert len(scored) == len(counts)
     for loan in table_rows(odd_dir, "loans"):
         (repayments, late), issued_on = counts[loan["loan_id"]], loan["issued_on"]
@@ -79,7 +80,8 @@ def suggestions(spark, tables, sources):
 
 
 def test_suggestions_come_from_training_sources_not_names(spark, tables):
-    sources = {"hp_a ": "update t", "GET_AB": "select x", "HP_AB": "select", "Z": "UPDATE", "N": None}
+    training = {"hp_a ": "update t", "GET_AB": "select x"}
+    sources = training | {"HP_AB": "select", "Z": "UPDATE", "N": None}
     assert suggestions(spark, tables, sources) == {
         "hp_a": ("train", "HP_"),
         "GET_AB": ("train", "GET_"),

@@ -3,51 +3,9 @@
 import pytest
 
 from lendscope.queries import payments
+from tests.builders import DIGITAL, LOANS, LOOKUPS, message
 from tests.support import day, keyed, moment, money, records
 
-DIGITAL = "MNT_PAYMENT_METHOD= CR &MNT_FEE=-2.00"
-CARD = "MNT_PAYMENT_METHOD=card&MNT_FEE=-1.50"
-
-
-def legacy(key, code, **columns):
-    place = {"region_code": "HQ", "currency": "810"}
-    return {"kind": "legacy", "ref_key": key, "code": code, **place, **columns}
-
-
-def gateway(key, title="Gateway", fee_key="FEE"):
-    accounts = {"legacy_id": "USUAL", "fee_legacy_id": fee_key}
-    return {"kind": "gateway", "ref_key": key, "title": title, **accounts}
-
-
-LOOKUPS = [
-    gateway("gate_a"),
-    gateway("gate_b"),
-    gateway("kiosk", fee_key=""),
-    gateway("unnamed", title=""),
-    legacy("A_BRANCH", "57-03/1", region_code="R1"),
-    legacy("DIGITAL", "57-03/1"),
-    legacy("DIGITAL_TOO", "57-03/1"),
-    legacy("PARTNER", "52-03/8"),
-    {"kind": "system", "ref_key": "S", "tax_kind": 1},
-]
-LOANS = [{"loan_id": 1, "product_code": "basic"}, {"loan_id": 2, "product_code": "a.PARTNER_PACK.b"}]
-
-
-def message(message_id, payload=CARD, **columns):
-    return {
-        "message_id": message_id,
-        "transaction_id": f"t{message_id}",
-        "received_at": moment(0),
-        "request": "pay",
-        "status": 1,
-        "gateway": "gate_a",
-        "country": "RU",
-        "loan_id": 1,
-        "amount": money(100),
-        "payload": payload,
-        **columns,
-    }
-
 
 def test_payload_fields(spark, tables):
     fees = {
@@ -156,7 +114,9 @@ def test_each_fault_fails_its_own_check(spark, tables):
         operations=[
             {"operation_id": n, "message_id": n, **sound_operation, **case[1]} for n, case in cases
         ],
-        postings=[{"posting_id": n, "operation_id": n, **sound_posting, **case[2]} for n, case in cases],
+        postings=[
+            {"posting_id": n, "operation_id": n, **sound_posting, **case[2]} for n, case in cases
+        ],
         accounts=[{"account_id": 1, "code": "20701", "system_key": "S"}, {"account_id": 2}],
         lookups=LOOKUPS,
     )

@@ -27,7 +27,7 @@ def facts(spark):
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_a_salted_join_equals_the_plain_join(spark, facts, as_if_large, monkeypatch, how):
-    lookup = small_table(spark, [(0, "a"), (0, "b"), (2, "c"), (None, "d")], "key int, value string")
+    lookup = small_table(spark, [(0, "a"), (0, "b"), (2, "c"), (None, "d")], "key int, v string")
     expected = bag(facts.join(lookup, "key", how))
     assert bag(skew.salted_join(facts, lookup, ["key"], how, spread_by="id")) == expected
     monkeypatch.setattr(skew, "MAX_HOT_KEYS", 1)
@@ -137,7 +137,8 @@ def test_longest_path_levels(spark, edges):
 
     @cache
     def level(graph, node):
-        return max((level(g, src) + 1 for g, src, dst in acyclic if (g, dst) == (graph, node)), default=0)
+        sources = [src for g, src, dst in acyclic if (g, dst) == (graph, node)]
+        return max((level(graph, src) + 1 for src in sources), default=0)
 
     result = graphs.longest_path_levels(small_table(spark, acyclic, EDGES))
     assert by_node(result) == {node: level(*node) for node in distances(acyclic)}
@@ -159,6 +160,7 @@ def test_count_reached(spark, edges):
         reached[graph, label] |= {(graph, node), *reach.get((graph, node), ())}
     carriers = Counter((graph, label) for graph, _, label in starts)
     result = count_reached(
-        small_table(spark, starts, "graph int, node int, label int"), small_table(spark, edges, EDGES)
+        small_table(spark, starts, "graph int, node int, label int"),
+        small_table(spark, edges, EDGES),
     )
     assert by_node(result) == {key: (carriers[key], len(nodes)) for key, nodes in reached.items()}

@@ -1,6 +1,5 @@
 """Exports and masked copies, against the same rules applied cell by cell in Python."""
 
-import csv
 from collections import Counter
 from dataclasses import replace
 from datetime import date, datetime
@@ -17,7 +16,7 @@ from lendscope.queries import snapshot
 from lendscope.sources.literals import small_table
 from lendscope.sources.schemas import SCHEMAS
 from lendscope.sources.tables import TableFolder
-from tests.support import arrow_schema, bag, day, keyed, published, records, table_rows
+from tests.support import arrow_schema, bag, csv_records, day, keyed, published, records, table_rows
 
 SENSITIVE = "full_name birth_date passport_no phone email salary has_card passport_scan".split()
 MASKED_IN_DUMPS = "passport card phone email account name birth salary amount".split()
@@ -32,23 +31,10 @@ SORT_COLUMNS = {
 }
 
 
-@pytest.fixture(params=["sample_dir", "odd_dir"])
-def folder(request):
-    return request.getfixturevalue(request.param)
-
-
 def scalar_columns(table):
     return [field.name for field in arrow_schema(table) if not pa.types.is_list(field.type)]
 
 
-def csv_records(folder):
-    rows = []
-    for path in sorted(Path(folder).glob("*.csv")):
-        with path.open(encoding="utf-8", newline="") as file:
-            rows += csv.DictReader(file, delimiter=";")
-    return rows
-
-
 def masked_person(row):
     def cell(name, value):
         if value is None or isinstance(value, date):
@@ -128,7 +114,7 @@ def test_dump_options_and_empty_tables(spark, tables, monkeypatch):
     ],
 )
 def test_sort_column(spark, schema, choice):
-    assert choose_sort_column(small_table(spark, [], schema).schema.fields) == choice
+    assert choose_sort_column(small_table(spark, [], schema), ["id"]) == choice
 
 
 def test_snapshot_export(spark, folder, output):

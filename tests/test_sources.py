@@ -1,5 +1,4 @@
 import random
-import uuid
 from collections import Counter
 from pathlib import Path
 from types import SimpleNamespace
@@ -7,16 +6,13 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
-from lendscope.queries import snapshot
-from lendscope.sources.csv_files import read_csv, write_csv
-from lendscope.sources.jdbc import Database
+from lendscope.sinks.csv_files import read_csv, write_csv
+from lendscope.sinks.runs import latest_run, new_run, publish
+from lendscope.sinks.stored import StoredTable
 from lendscope.sources.literals import small_table
-from lendscope.sources.runs import latest_run, new_run, publish
 from lendscope.sources.scratch import scratch_folder
-from lendscope.sources.stored import StoredTable
 from lendscope.sources.tables import TableFolder
-from tests.support import add_file, bag, day, files_under, keyed, money, settings
-from tests.test_snapshot import csv_records
+from tests.support import add_file, bag, csv_records, day, files_under, money, settings
 
 PAIRS = "k int, v bigint"
 
@@ -44,7 +40,8 @@ def test_csv_of_no_rows_has_a_header_and_of_one_column_keeps_empty_rows(spark, o
     write_csv(small_table(spark, [], PAIRS), f"{output}/none")
     assert b"".join(path.read_bytes() for path in Path(output).glob("none/*.csv")) == b"k;v\r\n"
     write_csv(small_table(spark, [(None,), (" ",), ("a",)], "text string"), f"{output}/one")
-    assert bag(read_csv(spark, f"{output}/one", "text string")) == Counter([(None,), (" ",), ("a",)])
+    read_back = read_csv(spark, f"{output}/one", "text string")
+    assert bag(read_back) == Counter([(None,), (" ",), ("a",)])
 
 
 def test_first_rows_reads_only_as_many_files_as_it_needs(spark, tmp_path):
@@ -57,37 +54,6 @@ def test_first_rows_reads_only_as_many_files_as_it_needs(spark, tmp_path):
     assert source.first_rows("accounts", 100).count() == 24
 
 
-@pytest.fixture(scope="module")
-def database(spark):
-    """An in-memory Derby database inside the test's own JVM, and the rows of its one table."""
-    keys = [None, -(2**40), 0, 1, 1, 2, 2**40]
-    texts = [None, "", " edge ", "Ёж 📎", "a'b", "X", "x" * 40_000]
-    rows = [(text, key, day(0), money("0.10")) for text, key in zip(texts, keys, strict=True)]
-    url = f"jdbc:derby:memory:test_{uuid.uuid4().hex}"
-    table = small_table(spark, rows, "note string, id bigint, made date, amount decimal(18,2)")
-    table.write.jdbc(f"{url};create=true", "CONTRACTS")
-    table.limit(0).write.jdbc(url, '"UX$Draft"')
-    return url, table
-
-
-@pytest.mark.parametrize("options", [{"connections": 1}, {"connections": 5}, {"split_by": "made"}])
-def test_a_table_copy_has_every_row_however_the_read_is_divided(spark, database, options):
-    url, table = database
-    copy = snapshot.database_table_copy(spark, url, table="CONTRACTS", **options)
-    assert copy.dtypes == table.dtypes
-    assert bag(copy) == bag(table)
-
-
-def test_a_database_is_read_in_parallel_and_can_be_exported(spark, database):
-    url, _ = database
-    source = Database(spark, url, connections=5)
-    assert source.names() == ["CONTRACTS", "UX$Draft"]
-    assert source.read("CONTRACTS").rdd.getNumPartitions() == 5
-    assert source.read("UX$Draft").isEmpty()
-    manifest = snapshot.snapshot_export(spark, url, tables=[], max_rows=3)
-    assert keyed(manifest, "table_name", "rows_written", "rows_total") == {"CONTRACTS": (3, 7)}
-
-
 def test_a_stopped_run_leaves_the_previous_one_in_force(spark, output):
     rows = small_table(spark, [(1, 1)], PAIRS)
     publish(rows, output, "rows")
@@ -126,7 +92,7 @@ def test_a_batch_is_merged_once_and_a_lost_checkpoint_is_noticed(spark, output):
 
     def merge(batch_id):
         batch = small_table(spark, [(1, 5)], PAIRS)
-        table.merge_batch(batch_id, batch, lambda rows: rows.groupBy("k").agg(F.sum("v").alias("v")))
+        table.merge_batch(batch_id, batch, lambda rows: rows.groupBy("k").sum("v").toDF("k", "v"))
 
     for batch_id in (0, 1, 1):
         merge(batch_id)

@@ -7,7 +7,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from lendscope.queries.specs import spec_sql
-from lendscope.sources.stored import StoredTable
+from lendscope.sinks.stored import StoredTable
 from lendscope.sources.tables import TableFolder
 from lendscope.streaming.bureau import BureauEventStream, ContactStateStream
 from lendscope.streaming.ledger import LedgerSummaryStream
@@ -16,11 +16,9 @@ from lendscope.streaming.payments import (
     PaymentBookingStream,
     PaymentRoutingStream,
 )
+from tests.builders import CHART, LOOKUPS, change, gateway, message, posting
 from tests.odd_tables import odd_tables
 from tests.support import add_file, assert_matches_sql, day, keyed, moment, published, records
-from tests.test_bureau import change
-from tests.test_ledger import CHART, posting
-from tests.test_payments import LOOKUPS, gateway, message
 
 STREAMS = {
     "bureau_event_stream": BureauEventStream,
