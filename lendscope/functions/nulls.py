@@ -1,7 +1,5 @@
 """Tests and totals for columns that may be null."""
 
-from collections.abc import Callable
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -14,24 +12,10 @@ def holds(condition: Column) -> Column:
     return F.coalesce(condition, F.lit(False))
 
 
-def any_element(elements: Column | str, test: Callable[[Column], Column]) -> Column:
-    """Whether an element of a list passes the test. Never null."""
-    return holds(F.exists(elements, test))
-
-
-def element_count(elements: Column | str) -> Column:
-    """The length of a list, a null list being empty."""
-    return or_zero(F.array_size(elements))
-
-
 def or_zero(count: Column | str) -> Column:
     return F.coalesce(count, F.lit(0))
 
 
-def or_empty(elements: Column | str) -> Column:
-    return F.coalesce(elements, F.array())
-
-
 def money_or_zero(amount: Column | str) -> Column:
     """An amount as a money total, null being 0."""
     return or_zero(amount).cast(MONEY_TOTAL)
@@ -40,8 +24,3 @@ def money_or_zero(amount: Column | str) -> Column:
 def sum_or_zero(amount: Column | str) -> Column:
     """Aggregate: the total of the non-null amounts, 0 if there are none."""
     return money_or_zero(F.sum(amount))
-
-
-def sorted_set(value: Column | str) -> Column:
-    """Aggregate: the distinct non-null values in ascending order."""
-    return F.sort_array(F.collect_set(value))

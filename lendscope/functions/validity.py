@@ -5,7 +5,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lendscope.functions.nulls import any_element
+from lendscope.functions.lists import any_element
 
 ACTIVE = 1
 CLOSED = 2

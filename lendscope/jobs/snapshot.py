@@ -68,7 +68,7 @@ def export_snapshot(
     ``max_rows=None`` exports whole tables, and ``data=False`` only counts them. A table that
     cannot be read is recorded as failed, and the others are still exported.
     """
-    spark = source.spark
+    spark, available = source.spark, set(source.names())
 
     def write_sample(name: str, folder: str) -> int:
         rows = source.read(name) if max_rows is None else source.first_rows(name, max_rows)
@@ -78,13 +78,13 @@ def export_snapshot(
         return read_csv(spark, path, shown.schema).count()
 
     def export(name: str, folder: str) -> ManifestEntry:
+        if name not in available:
+            return _failure(name, "no such table")
         try:
             total = source.row_count(name) if count_rows else None
             return ManifestEntry(name, write_sample(name, folder) if data else 0, total)
         except (PySparkException, Py4JJavaError) as error:
-            message = " ".join(str(error).splitlines()[:2])
-            log.warning("table %s was not exported: %s", name, message)
-            return ManifestEntry(name, failed=True, error=message)
+            return _failure(name, " ".join(str(error).splitlines()[:2]))
 
     with new_run(spark, output) as run:
         entries = map_concurrently(spark, lambda name: export(name, run.path), sorted(tables))
@@ -120,6 +120,11 @@ def export_dump(
         return spark.read.schema(DUMP_SCHEMA).parquet(f"{run.path}/dump")
 
 
+def _failure(table: str, message: str) -> ManifestEntry:
+    log.warning("table %s was not exported: %s", table, message)
+    return ManifestEntry(table, failed=True, error=message)
+
+
 def _folder_name(table: str) -> str:
     """The table's name with the characters that mean something in a path percent-encoded."""
     return re.sub(r"[^\w$-]", lambda found: f"%{ord(found[0]):02X}", table)

@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lendscope.functions.nulls import any_element, holds
+from lendscope.functions.lists import any_element
+from lendscope.functions.nulls import holds
 from lendscope.functions.validity import ACTIVE
 from lendscope.operators.lookups import Lookups
 from lendscope.plans.skew import salted_join

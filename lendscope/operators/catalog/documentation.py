@@ -3,8 +3,9 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lendscope.functions.lists import or_empty, sorted_set
 from lendscope.functions.markup import code_blocks, count_tag, element_text
-from lendscope.functions.nulls import or_empty, or_zero, sorted_set
+from lendscope.functions.nulls import or_zero
 from lendscope.functions.text import called_names
 from lendscope.operators.catalog.links import (
     POLYMORPHIC_SUFFIX,

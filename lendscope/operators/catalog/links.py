@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lendscope.functions.nulls import or_empty, or_zero, sorted_set
+from lendscope.functions.lists import or_empty, sorted_set
+from lendscope.functions.nulls import or_zero
 from lendscope.functions.text import distinct_words
 from lendscope.operators.catalog.model import TABLE, Catalog
 from lendscope.operators.catalog.structure import foreign_key_constraints

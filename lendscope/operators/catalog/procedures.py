@@ -5,7 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lendscope.functions.nulls import holds, or_zero, sorted_set
+from lendscope.functions.lists import sorted_set
+from lendscope.functions.nulls import holds, or_zero
 from lendscope.functions.text import called_names, distinct_words, first_contained, first_prefix
 from lendscope.operators.catalog.links import most_connected
 from lendscope.operators.catalog.model import PROCEDURE, TABLE, Catalog

@@ -4,7 +4,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lendscope.functions.field_types import declared_type_name
-from lendscope.functions.nulls import holds, or_empty, or_zero
+from lendscope.functions.lists import or_empty
+from lendscope.functions.nulls import holds, or_zero
 from lendscope.operators.catalog.model import FOREIGN_KEY, INDEX, PRIMARY_KEY, TABLE, Catalog
 from lendscope.plans.skew import salted_join
 

@@ -3,10 +3,11 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lendscope.functions.lists import only_fields
 from lendscope.functions.nulls import holds, or_zero
 from lendscope.operators.lookups import Lookups
 from lendscope.plans.sizing import broadcast_if_small
-from lendscope.plans.skew import find_hot_keys, salted_join
+from lendscope.plans.skew import find_hot_keys, split_join
 
 SIDES = ("debit", "credit")
 
@@ -16,7 +17,7 @@ def with_accounts(
 ) -> DataFrame:
     """Add every column of ``accounts`` twice, prefixed ``debit_`` and ``credit_``.
 
-    A few of the lender's own accounts are on one side of most postings, so both joins are salted.
+    A few of the lender's own accounts are on one side of most postings, and are joined in place.
     Those accounts are looked for in ``ledger``, if ``postings`` is too costly to compute twice.
     """
     details = [name for name in accounts.columns if name != "account_id"]
@@ -27,7 +28,7 @@ def with_accounts(
             *key, *(f"{side}_{name}" for name in details)
         )
         hot = find_hot_keys(postings if ledger is None else ledger, key)
-        joined = salted_join(joined, renamed, key, how, spread_by="posting_id", hot=hot)
+        joined = split_join(joined, renamed, key, how, hot=hot)
     return joined
 
 
@@ -73,6 +74,7 @@ def reconcile_charts(operations: DataFrame, postings: DataFrame) -> DataFrame:
         active = rows.where((F.col("is_active") == 1) & F.col("operation_id").isNotNull())
         return active.select("operation_id", or_zero("amount").alias(name))
 
+    legacy_entries = F.inline(only_fields("legacy_postings", "amount", "is_active"))
     legacy, unified = F.col("legacy_amount"), F.col("unified_amount")
     problem = (
         F.when(unified.isNull(), "legacy_only")
@@ -80,7 +82,7 @@ def reconcile_charts(operations: DataFrame, postings: DataFrame) -> DataFrame:
         .when(legacy != unified, "amount")
     )
     return (
-        entries(operations.select("operation_id", F.inline("legacy_postings")), "legacy_amount")
+        entries(operations.select("operation_id", legacy_entries), "legacy_amount")
         .unionByName(entries(postings, "unified_amount"), allowMissingColumns=True)
         .groupBy("operation_id")
         .agg(F.sum(legacy).alias("legacy_amount"), F.sum(unified).alias("unified_amount"))

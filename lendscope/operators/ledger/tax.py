@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from lendscope.functions.nulls import MONEY, holds, or_zero
 from lendscope.operators.ledger.accounts import posting_sides
 from lendscope.operators.lookups import Lookups
-from lendscope.plans.skew import salted_join
+from lendscope.plans.skew import split_join
 
 TAX_EQUALS_BOOK = 0
 TAX_IS_ZERO = 1
@@ -38,14 +38,14 @@ def balance_tax_kinds(lookups: Lookups, codes: Sequence[str]) -> DataFrame:
         "title",
         "tax_kind",
         name.alias("tax_kind_name"),
-    ).where(F.col("balance_code").isin(*codes))
+    ).where(F.col("balance_code").isin(list(codes)))
 
 
 def system_tax_kinds(accounts: DataFrame, lookups: Lookups, codes: Sequence[str]) -> DataFrame:
     """The system accounts, with their tax flags, behind the accounts of the given balance codes."""
     return (
         _with_balance_code(accounts)
-        .where(F.col("balance_code").isin(*codes))
+        .where(F.col("balance_code").isin(list(codes)))
         .join(lookups.system_accounts, "system_key")
         .select("balance_code", "system_code", F.col("system_kind").alias("tax_kind"))
         .distinct()
@@ -77,25 +77,19 @@ def audit_posting_tax(postings: DataFrame, accounts: DataFrame, lookups: Lookups
         .where(F.col("tax_kind").isin(TAX_EQUALS_BOOK, TAX_IS_ZERO))
     )
     return (
-        salted_join(posting_sides(postings), prescribed, ["account_id"], spread_by="posting_id")
+        split_join(posting_sides(postings), prescribed, ["account_id"])
         .withColumn("expected", tax_amount(F.col("amount"), F.col("tax_kind")))
         .where(~F.col("tax_amount").eqNullSafe(F.col("expected")))
         .select("posting_id", "side", "account_id", "tax_kind", "tax_amount", "expected")
     )
 
 
-def correct_tax_kind(lookups: Lookups, system_codes: Sequence[str], tax_kind: int) -> DataFrame:
-    """All system accounts, the listed ones set to ``tax_kind``, with a mark on those changed."""
-    changed = holds(F.col("code").isin(*system_codes)) & ~F.col("tax_kind").eqNullSafe(tax_kind)
-    return lookups.of_kind(
-        "system",
-        F.col("ref_key").alias("system_key"),
-        F.col("code").alias("system_code"),
-        "is_exported",
-        F.col("tax_kind").alias("old_tax_kind"),
-        F.when(changed, tax_kind).otherwise(F.col("tax_kind")).alias("tax_kind"),
-        changed.alias("changed"),
-    )
+def correct_tax_kind(system_accounts: DataFrame, codes: Sequence[str], tax_kind: int) -> DataFrame:
+    """Set the listed system accounts to ``tax_kind``, keeping the old one and marking changes."""
+    old = F.col("tax_kind")
+    changed = holds(F.col("system_code").isin(list(codes))) & ~old.eqNullSafe(tax_kind)
+    new = F.when(changed, tax_kind).otherwise(old)
+    return system_accounts.withColumns({"tax_kind": new, "old_tax_kind": old, "changed": changed})
 
 
 def with_accounts_affected(corrected: DataFrame, accounts: DataFrame) -> DataFrame:

@@ -5,7 +5,8 @@ from datetime import date
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lendscope.functions.nulls import any_element, or_zero
+from lendscope.functions.lists import any_element
+from lendscope.functions.nulls import or_zero
 from lendscope.functions.validity import ACTIVE, CLOSED, in_force, in_state, valid_on
 from lendscope.operators.lending.history import (
     is_sold_by,

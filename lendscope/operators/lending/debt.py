@@ -20,27 +20,30 @@ SCHEDULE = 0
 AMOUNT_COLUMNS = ("principal", "interest", "accrued", "fine", "fee")
 
 
+def lines_of(debt_lines: DataFrame, list_mode: int) -> DataFrame:
+    return debt_lines.where(F.col("list_mode") == list_mode)
+
+
 class DebtMeasures:
-    """Aggregates over one loan's debt lines as of a day, for use together in one ``groupBy``."""
+    """Aggregates over one list of a loan's lines as of a day, to be used in one ``groupBy``."""
 
     def __init__(self, day: date):
         self._day = day
         self._due = F.col("due")
-        self._owed = F.col("list_mode") == DEBT_LIST
-        self._past = self._owed & (self._due.isNull() | (self._due < day))
+        self._past = self._due.isNull() | (self._due < day)
 
     def earliest_due(self) -> Column:
-        return F.min(F.when(self._owed, self._due))
+        return F.min(self._due)
 
     def has_undated_line(self) -> Column:
-        return F.bool_or(self._owed & self._due.isNull())
+        return F.bool_or(self._due.isNull())
 
     def has_past_line(self) -> Column:
         return F.bool_or(self._past)
 
     def payoff(self) -> Column:
         """Everything owed, with interest as accrued so far."""
-        return sum_or_zero(F.when(self._owed, _added("principal", "accrued", "fine", "fee")))
+        return sum_or_zero(_added("principal", "accrued", "fine", "fee"))
 
     def overdue_body(self) -> Column:
         return sum_or_zero(F.when(self._past, _added("principal", "accrued", "fee")))
@@ -53,19 +56,18 @@ class DebtMeasures:
         in_reach = self._due.isNull() | (self._due <= self._day + timedelta(days))
         interest = F.when(self._due > self._day, F.col("interest")).otherwise(F.col("accrued"))
         amount = _with_surcharge(_added("principal", "fine", "fee") + interest, surcharge)
-        return sum_or_zero(F.when(self._owed & in_reach, amount))
+        return sum_or_zero(F.when(in_reach, amount))
 
-    def next_due(self, list_mode: int = DEBT_LIST) -> Column:
-        return F.min(F.when(self._upcoming(list_mode), self._due))
+    def next_due(self) -> Column:
+        return F.min(F.when(~self._past, self._due))
 
     def next_amount(self) -> Column:
-        """All of the debt list's next line."""
-        return self._of_next_line(DEBT_LIST, _added("principal", "interest", "fine", "fee"))
+        """All of the next line."""
+        return self._of_next_line(_added("principal", "interest", "fine", "fee"))
 
     def next_instalment(self, surcharge: Decimal = Decimal(0)) -> Column:
-        """Principal and interest of the schedule's next line."""
-        amount = _with_surcharge(_added("principal", "interest"), surcharge)
-        return self._of_next_line(SCHEDULE, amount)
+        """Principal and interest of the next line."""
+        return self._of_next_line(_with_surcharge(_added("principal", "interest"), surcharge))
 
     def arrears_plus_next(self, days: int) -> Column:
         """Arrears and fines, plus the next line if it is within ``days`` or only fines are owed."""
@@ -73,13 +75,10 @@ class DebtMeasures:
         addition = F.when(next_is_near | (self.overdue_body() <= 0), self.next_amount())
         return money_or_zero(self.overdue_body() + self.overdue_fine() + or_zero(addition))
 
-    def _upcoming(self, list_mode: int) -> Column:
-        return (F.col("list_mode") == list_mode) & (self._due >= self._day)
-
-    def _of_next_line(self, list_mode: int, amount: Column) -> Column:
+    def _of_next_line(self, amount: Column) -> Column:
         # (due, line_no) as one number: ordering by a struct would force a sorting aggregate.
         position = F.shiftleft(F.unix_date(self._due).cast("bigint"), 32) + F.col("line_no")
-        return money_or_zero(F.min_by(amount, F.when(self._upcoming(list_mode), position)))
+        return money_or_zero(F.min_by(amount, F.when(~self._past, position)))
 
 
 def _added(first: str, *others: str) -> Column:
@@ -96,7 +95,7 @@ def loan_arrears(debt_lines: DataFrame, report_date: date) -> DataFrame:
     debt = DebtMeasures(report_date)
     days_past_due = F.greatest(F.datediff(F.lit(report_date), debt.earliest_due()), F.lit(0))
     return (
-        debt_lines.where(F.col("list_mode") == DEBT_LIST)
+        lines_of(debt_lines, DEBT_LIST)
         .groupBy("loan_id")
         .agg(
             debt.payoff().alias("payoff"),
@@ -111,7 +110,7 @@ def loan_arrears(debt_lines: DataFrame, report_date: date) -> DataFrame:
 
 def debt_schedule(loans: DataFrame, debt_lines: DataFrame, report_date: date) -> DataFrame:
     """Each loan's debt lines in order, undated ones first, with the days left to each."""
-    lines = debt_lines.where(F.col("list_mode") == DEBT_LIST)
+    lines = lines_of(debt_lines, DEBT_LIST)
     hot = find_hot_keys(lines, ["loan_id"])
     order = [F.asc_nulls_first("due"), "line_no"]
     numbered = number_rows(lines, ["loan_id"], order, "seq", hot=hot)

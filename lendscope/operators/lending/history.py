@@ -5,7 +5,8 @@ from datetime import date
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lendscope.functions.nulls import any_element, holds, or_zero, sum_or_zero
+from lendscope.functions.lists import any_element
+from lendscope.functions.nulls import holds, or_zero, sum_or_zero
 from lendscope.functions.validity import in_force
 
 # Split types from this one up move debt without repaying it.

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from lendscope.functions.nulls import holds, money_or_zero, or_zero
 from lendscope.functions.validity import ACTIVE, in_state
-from lendscope.operators.lending.debt import DEBT_LIST, SCHEDULE, DebtMeasures
+from lendscope.operators.lending.debt import DEBT_LIST, SCHEDULE, DebtMeasures, lines_of
 from lendscope.plans.skew import salted_join
 
 # Markers in a product code: the loan is insured; its premium is not to be asked for.
@@ -108,13 +108,23 @@ def recommended_payments(
     """
     debt = DebtMeasures(report_date)
     variant = {rules: number for number, rules in enumerate(policy.variants)}
-    owed = debt_lines.groupBy("loan_id").agg(
-        debt.earliest_due().alias("earliest_due"),
-        debt.has_undated_line().alias("has_undated_line"),
-        debt.payoff().alias("payoff"),
-        debt.next_due(SCHEDULE).alias("instalment_due"),
-        *(rules.overdue_amount(debt).alias(f"overdue_{n}") for rules, n in variant.items()),
-        *(debt.next_instalment(r.surcharge).alias(f"instalment_{n}") for r, n in variant.items()),
+    owed = (
+        lines_of(debt_lines, DEBT_LIST)
+        .groupBy("loan_id")
+        .agg(
+            debt.earliest_due().alias("earliest_due"),
+            debt.has_undated_line().alias("has_undated_line"),
+            debt.payoff().alias("payoff"),
+            *(r.overdue_amount(debt).alias(f"overdue_{n}") for r, n in variant.items()),
+        )
+    )
+    scheduled = (
+        lines_of(debt_lines, SCHEDULE)
+        .groupBy("loan_id")
+        .agg(
+            debt.next_due().alias("instalment_due"),
+            *(debt.next_instalment(r.surcharge).alias(f"current_{n}") for r, n in variant.items()),
+        )
     )
 
     pays_off = policy.by_country(lambda r: r.pays_off_when_stopped)
@@ -127,12 +137,13 @@ def recommended_payments(
         F.when(is_terminated, F.col("payoff"))
         .when(is_overdue, policy.by_country(lambda r: F.col(f"overdue_{variant[r]}")))
         .when(policy.by_country(lambda r: _is_too_early_to_ask(r, report_date)), 0)
-        .otherwise(policy.by_country(lambda r: F.col(f"instalment_{variant[r]}")))
+        .otherwise(policy.by_country(lambda r: F.col(f"current_{variant[r]}")))
     )
     adds_premium = policy.by_country(lambda r: insurance and r.adds_insurance)
     return (
         loans.withColumn("premium", F.when(adds_premium, _unpaid_premium(today)))
         .join(owed, "loan_id", "left")
+        .join(scheduled, "loan_id", "left")
         .join(stopped_loans(loans, operations, report_date), "loan_id", "left")
         .select(
             *loans.columns,
@@ -153,7 +164,7 @@ def overdue_rule_change(
     """What each overdue, unterminated loan is asked to pay under the old and the new rules."""
     debt = DebtMeasures(report_date)
     amounts = (
-        debt_lines.where(F.col("list_mode") == DEBT_LIST)
+        lines_of(debt_lines, DEBT_LIST)
         .groupBy("loan_id")
         .agg(
             debt.has_past_line().alias("is_overdue"),

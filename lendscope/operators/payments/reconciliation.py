@@ -6,20 +6,14 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lendscope.functions.nulls import (
-    MONEY_TOTAL,
-    any_element,
-    element_count,
-    holds,
-    or_zero,
-    sum_or_zero,
-)
+from lendscope.functions.lists import any_element, element_count, only_fields
+from lendscope.functions.nulls import MONEY_TOTAL, holds, or_zero, sum_or_zero
 from lendscope.operators.ledger.tax import tax_amount
 from lendscope.operators.lookups import DIGITAL_BALANCE_CODE, DIGITAL_LEGACY_NUMBER, Lookups
 from lendscope.operators.payments.journal import GATEWAY_FEE, ONLINE_REGISTER, REPAYMENT
 from lendscope.operators.payments.messages import PROCESSED, is_digital, once_each, payments
 from lendscope.operators.payments.routing import DIRECT_TO_BANK
-from lendscope.operators.payments.tracing import operations_of
+from lendscope.operators.payments.tracing import by_message
 from lendscope.plans.sizing import collect_reference_rows, prefilter
 from lendscope.plans.skew import salted_join
 
@@ -61,8 +55,7 @@ def audit_routing(routed: DataFrame, operations: DataFrame) -> DataFrame:
 def reconcile_fees(routed: DataFrame, operations: DataFrame, postings: DataFrame) -> DataFrame:
     """Per gateway and day, the fees that processed payments state against the fees posted."""
     charges = operations.where((F.col("subtype") == GATEWAY_FEE) & (F.col("is_deleted") == 0))
-    processed = routed.where(F.col("status") == PROCESSED)
-    charged = operations_of(processed.select("message_id"), operations, charges)
+    charged = by_message(charges, operations)
     active = postings.where(F.col("is_active") == 1)
     booked = (
         salted_join(active, charged, ["operation_id"], spread_by="posting_id")
@@ -70,7 +63,8 @@ def reconcile_fees(routed: DataFrame, operations: DataFrame, postings: DataFrame
         .agg(F.sum("amount").alias("booked"))
     )
     return (
-        processed.join(booked, "message_id", "left")
+        routed.where(F.col("status") == PROCESSED)
+        .join(booked, "message_id", "left")
         .groupBy("gateway", F.col("received_at").cast("date").alias("received_on"))
         .agg(
             F.count("*").alias("payments"),
@@ -96,8 +90,8 @@ def reconcile_digital_payments(
     """
     digital = once_each(payments(messages).where(is_digital()), "status", "gateway", "amount")
     digital = digital.join(lookups.gateways, "gateway", "left")
-    evidence = operations_of(
-        digital.select("message_id", "fee_key"), operations, _journal_evidence(operations, lookups)
+    evidence = by_message(
+        _journal_evidence(operations, lookups), operations, digital.select("message_id", "fee_key")
     ).join(_digital_debits(postings, accounts, lookups), "operation_id", "left")
     is_fee = (F.col("subtype") == GATEWAY_FEE) | F.array_contains("debited", F.col("fee_key"))
     receipts = F.sum("receipt_count")
@@ -142,8 +136,14 @@ def _journal_evidence(operations: DataFrame, lookups: Lookups) -> DataFrame:
         is_sale = (receipt["is_return"] == 0) & (receipt["is_correction"] == 0)
         return is_sale & (receipt["register_kind"] == ONLINE_REGISTER)
 
-    entries = F.filter("legacy_postings", lambda entry: entry["is_active"] == 1)
-    receipts = F.filter("receipts", lambda receipt: receipt["is_deleted"] == 0)
+    entries = F.filter(
+        only_fields("legacy_postings", "debit_key", "amount", "is_active"),
+        lambda entry: entry["is_active"] == 1,
+    )
+    receipts = F.filter(
+        only_fields("receipts", "register_kind", "is_return", "is_correction", "is_deleted"),
+        lambda receipt: receipt["is_deleted"] == 0,
+    )
     no_amount = F.lit(None).cast(MONEY_TOTAL)
     return operations.where(F.col("is_deleted") == 0).select(
         "operation_id",
@@ -156,7 +156,7 @@ def _journal_evidence(operations: DataFrame, lookups: Lookups) -> DataFrame:
         F.aggregate(entries, no_amount, add_digital_debit).alias("legacy_amount"),
         element_count(receipts).alias("receipt_count"),
         any_element(receipts, is_plain).alias("has_plain_receipt"),
-        any_element("splits", lambda split: split["interest"] < 0).alias("pays_interest"),
+        holds(F.array_min("splits.interest") < 0).alias("pays_interest"),
     )
 
 

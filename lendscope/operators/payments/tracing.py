@@ -5,7 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lendscope.functions.nulls import element_count, or_zero
+from lendscope.functions.lists import element_count
+from lendscope.functions.nulls import or_zero
 from lendscope.operators.ledger.accounts import with_accounts
 from lendscope.operators.lookups import Lookups
 from lendscope.operators.payments.messages import (
@@ -18,18 +19,22 @@ from lendscope.plans.forests import find_roots
 from lendscope.plans.skew import find_hot_keys, salted_join
 
 
-def operations_of(messages: DataFrame, journal: DataFrame, wanted: DataFrame) -> DataFrame:
-    """Join distinct messages to the ``wanted`` operations that carry or inherit their id.
+def by_message(
+    wanted: DataFrame, journal: DataFrame, messages: DataFrame | None = None
+) -> DataFrame:
+    """Pair the ``wanted`` operations with each ``message_id`` that they or their parents carry.
 
-    ``wanted`` is any selection from the ``journal`` that keeps its three id columns. ``is_linked``
-    says that the operation carries the id itself. The two cases are built apart and cannot
-    overlap, which avoids both a join on an OR and a distinct.
+    ``wanted`` is any selection from the ``journal`` that keeps its three id columns. If distinct
+    ``messages`` are given, only those count and their columns are added. ``is_linked`` says that
+    the operation carries the id itself. The two cases are built apart and cannot overlap, which
+    avoids both a join on an OR and a distinct.
     """
-    carries_id = F.col("message_id").isNotNull()
-    hot = find_hot_keys(journal.where(carries_id), ["message_id"])
 
     def with_message(rows: DataFrame) -> DataFrame:
-        return salted_join(rows, messages, ["message_id"], spread_by="operation_id", hot=hot)
+        linked = rows.where(F.col("message_id").isNotNull())
+        if messages is None:
+            return linked
+        return salted_join(linked, messages, ["message_id"], spread_by="operation_id")
 
     heads = with_message(journal.select("operation_id", "message_id"))
     children = salted_join(
@@ -47,7 +52,7 @@ def operations_of(messages: DataFrame, journal: DataFrame, wanted: DataFrame) ->
 
 def trace_operations(messages: DataFrame, operations: DataFrame) -> DataFrame:
     """Every message's operations: those that carry its id and their direct children."""
-    return _traced(messages, operations, operations).select(
+    return _traced(messages, operations, operations, "transaction_id").select(
         "message_id",
         "operation_id",
         "transaction_id",
@@ -177,8 +182,8 @@ def head_operations(operations: DataFrame) -> DataFrame:
     return roots.toDF("operation_id", "root_id", "depth", "root_message_id")
 
 
-def _traced(messages: DataFrame, journal: DataFrame, wanted: DataFrame) -> DataFrame:
-    return operations_of(once_each(messages, "transaction_id"), journal, wanted)
+def _traced(messages: DataFrame, journal: DataFrame, wanted: DataFrame, *columns: str) -> DataFrame:
+    return by_message(wanted, journal, once_each(messages, *columns))
 
 
 def _legacy_postings(operations: DataFrame, lookups: Lookups) -> DataFrame:

@@ -8,6 +8,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lendscope.functions.nulls import or_zero
+from lendscope.plans.sizing import is_small
+from lendscope.plans.skew import split_join
 
 
 class Reference(NamedTuple):
@@ -84,7 +86,10 @@ def summarise_tally(tally: DataFrame, references: Sequence[Reference]) -> DataFr
 
 def orphan_rows(table: DataFrame, reference: Reference, tally: DataFrame) -> DataFrame:
     """The whole rows of the referring table whose reference is broken."""
-    orphans = tally.where(F.col("reference") == reference.name).select(
-        F.col("orphan").alias(reference.column)
-    )
-    return table.join(orphans, reference.column, "left_semi").select(*table.columns)
+    key = [reference.column]
+    orphans = tally.where(F.col("reference") == reference.name).select("orphan").toDF(*key)
+    if is_small(orphans):
+        broken = table.join(F.broadcast(orphans), key, "left_semi")
+    else:
+        broken = split_join(table, orphans, key, "left_semi")
+    return broken.select(*table.columns)

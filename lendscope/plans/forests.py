@@ -19,7 +19,7 @@ def find_roots(nodes: DataFrame) -> DataFrame:
     pointers = latest
     while remaining:
         latest, (newly_settled, remaining) = materialize_counting(
-            _jump(latest.where(~is_settled), pointers), is_settled, ~is_settled
+            _jump(pointers), is_settled, ~is_settled
         )
         pointers = pointers.where(is_settled).unionByName(latest)
         if not newly_settled:
@@ -58,7 +58,9 @@ def _first_step(nodes: DataFrame) -> DataFrame:
     )
 
 
-def _jump(pending: DataFrame, pointers: DataFrame) -> DataFrame:
+def _jump(pointers: DataFrame) -> DataFrame:
+    """The unsettled nodes, each pointing where its ancestor points."""
+    pending = pointers.where(~F.col("settled"))
     own = pending.select("node", F.col("ancestor").alias("via"), F.col("depth").alias("covered"))
     onward = pointers.withColumnRenamed("node", "via")
     return salted_join(own, onward, ["via"], spread_by="node").select(

@@ -7,20 +7,25 @@ from functools import reduce
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-MAX_BROADCAST_BYTES = 10 * 1024**2
+MAX_BROADCAST_BYTES = 4 * 1024**2
 MAX_REFERENCE_ROWS = 10_000
 MAX_FILTER_VALUES = 1000
 
 
-def input_bytes(rows: DataFrame) -> int:
-    """The total size of the files behind a DataFrame. An input of unknown size counts as huge."""
+def input_sizes(rows: DataFrame) -> list[int]:
+    """The size in bytes of each table behind a DataFrame. An unknown size counts as huge."""
     leaves = rows._jdf.queryExecution().analyzed().collectLeaves()
-    return sum(int(leaves.apply(i).computeStats().sizeInBytes()) for i in range(leaves.size()))
+    return [int(leaves.apply(i).computeStats().sizeInBytes()) for i in range(leaves.size())]
+
+
+def is_small(rows: DataFrame) -> bool:
+    """Whether a selection comes from so little data that it may be broadcast."""
+    return sum(input_sizes(rows)) <= MAX_BROADCAST_BYTES
 
 
 def broadcast_if_small(rows: DataFrame) -> DataFrame:
     """Mark a selection from a small table for broadcast; a larger one is joined by shuffle."""
-    return F.broadcast(rows) if input_bytes(rows) <= MAX_BROADCAST_BYTES else rows
+    return F.broadcast(rows) if is_small(rows) else rows
 
 
 def collect_reference_rows(rows: DataFrame, what: str) -> list[Row]:

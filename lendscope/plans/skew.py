@@ -2,7 +2,7 @@
 
 Adaptive execution splits a skewed join only when both sides come straight from a shuffle and the
 partition is large in bytes. So joins on a foreign key, where one value may be far more common than
-the rest, go through ``salted_join``, which is a plain join whenever no value is.
+the rest, go through ``salted_join`` or ``split_join``. Both are plain joins whenever no value is.
 """
 
 import math
@@ -12,13 +12,13 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lendscope.plans.sizing import input_bytes
+from lendscope.plans.sizing import input_sizes
 
 # Session settings: the rows of one key that a task may take, and the input size up to which a
 # table is too small for skew to matter.
 ROWS_PER_SLICE = "spark.lendscope.skew.rowsPerSlice"
 MIN_INPUT_BYTES = "spark.lendscope.skew.minInputBytes"
-_DEFAULTS = {ROWS_PER_SLICE: 100_000, MIN_INPUT_BYTES: 16 * 1024**2}
+_DEFAULTS = {ROWS_PER_SLICE: 100_000, MIN_INPUT_BYTES: 4 * 1024**2}
 
 # A key outside the hottest thousand holds under 0.1% of the rows and is joined unsplit.
 MAX_HOT_KEYS = 1000
@@ -42,8 +42,8 @@ class HotKeys:
 
 
 def can_be_skewed(rows: DataFrame) -> bool:
-    """Whether the rows come from enough data for one large group to hold up a job."""
-    return input_bytes(rows) > _setting(rows, MIN_INPUT_BYTES)
+    """Whether the rows come from a table large enough for one group to hold up a job."""
+    return max(input_sizes(rows)) > _setting(rows, MIN_INPUT_BYTES)
 
 
 def find_hot_keys(rows: DataFrame, key: Sequence[str]) -> HotKeys:
@@ -85,19 +85,47 @@ def salted_join(
     column that tells a key's facts apart, so a retried task deals them out in the same way. Pass
     ``hot``, found on a base table, when ``facts`` is too costly to compute twice.
     """
-    if how not in ("inner", "left", "left_semi", "left_anti"):
-        raise ValueError(f"a {how} join would repeat the lookup's unmatched rows")
-    if hot is None:
-        hot = find_hot_keys(facts, key)
+    hot = _checked_hot_keys(facts, lookup, key, how, hot)
     if not hot:
         return facts.join(lookup, list(key), how)
-    if facts.select(*key).dtypes != lookup.select(*key).dtypes:
-        raise TypeError(f"{list(key)} must have the same types on both sides to hash alike")
     one_slice = F.when(hot.holds(key), F.pmod(F.hash(spread_by), F.lit(hot.slices))).otherwise(0)
     last_slice = F.when(hot.holds(key), hot.slices - 1).otherwise(0)
     repeated = lookup.withColumn(_SLICE, F.explode(F.sequence(F.lit(0), last_slice)))
     return facts.withColumn(_SLICE, one_slice).join(repeated, [*key, _SLICE], how).drop(_SLICE)
 
 
+def split_join(
+    facts: DataFrame,
+    lookup: DataFrame,
+    key: Sequence[str],
+    how: str = "inner",
+    *,
+    hot: HotKeys | None = None,
+) -> DataFrame:
+    """Join facts to a lookup with one row per key, without shuffling the facts of hot keys.
+
+    Both inputs are read twice, so this beats salting where most of the facts have a hot key.
+    """
+    hot = _checked_hot_keys(facts, lookup, key, how, hot)
+    if not hot:
+        return facts.join(lookup, list(key), how)
+    is_hot = hot.holds(key)
+    # The key is unique, so no more than MAX_HOT_KEYS rows are broadcast.
+    in_place = facts.where(is_hot).join(F.broadcast(lookup.where(is_hot)), list(key), how)
+    return facts.where(~is_hot).join(lookup, list(key), how).unionByName(in_place)
+
+
+def _checked_hot_keys(
+    facts: DataFrame, lookup: DataFrame, key: Sequence[str], how: str, hot: HotKeys | None
+) -> HotKeys:
+    if how not in ("inner", "left", "left_semi", "left_anti"):
+        raise ValueError(f"a {how} join would repeat the lookup's unmatched rows")
+    if hot is None:
+        hot = find_hot_keys(facts, key)
+    if hot and facts.select(*key).dtypes != lookup.select(*key).dtypes:
+        raise TypeError(f"{list(key)} must have the same types on both sides to hash alike")
+    return hot
+
+
 def _setting(rows: DataFrame, name: str) -> int:
     return int(rows.sparkSession.conf.get(name, str(_DEFAULTS[name])))

@@ -6,12 +6,12 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from lendscope.jobs.ledger_packets import LedgerPackets
+from lendscope.jobs.tax_flags import update_tax_flags
 from lendscope.operators.ledger import export_rules, packets, tax, turnover
 from lendscope.operators.ledger.accounts import audit_account_links, reconcile_charts
 from lendscope.operators.lookups import DIGITAL_BALANCE_CODE
 from lendscope.queries.inputs import read_lookups
 from lendscope.queries.period import FIRST_DAY, LAST_DAY
-from lendscope.sinks.runs import publish
 from lendscope.sources.scratch import scratch_folder
 from lendscope.sources.tables import TableFolder, read_tables
 from lendscope.streaming.ledger import LedgerSummaryStream
@@ -132,9 +132,9 @@ def tax_kind_correction(
     system_codes: Sequence[str] = tax.MONEY_SYSTEM_CODES,
     tax_kind: int = tax.TAX_IS_ZERO,
 ) -> DataFrame:
-    """Publish the system accounts with a corrected tax flag, and count the accounts it touches."""
-    corrected = tax.correct_tax_kind(read_lookups(spark, data_dir), system_codes, tax_kind)
-    stored = publish(corrected, output or scratch_folder(spark), "system_accounts")
+    """Correct the tax flag of stored system accounts, and count the accounts that it touches."""
+    lookups = read_lookups(spark, data_dir)
+    stored = update_tax_flags(lookups, output or scratch_folder(spark), system_codes, tax_kind)
     (accounts,) = read_tables(spark, data_dir, "accounts")
     return tax.with_accounts_affected(stored.drop("is_exported"), accounts)
 

@@ -10,6 +10,7 @@ from pyspark.sql.types import StructType
 from lendscope.plans.skew import can_be_skewed
 from lendscope.sinks.runs import latest_run, new_run, run_names
 from lendscope.sources.files import Location
+from lendscope.sources.literals import small_table
 
 _PART = "part"
 _NO_VALUE = "none"
@@ -46,9 +47,9 @@ class StoredTable:
             for label in sorted(labels)
             for run in holders.get(label, ())
         ]
-        rows = self.spark.read.schema(self.schema).parquet(*folders)
-        # limit(0) lets Spark see that the table is empty and drop the joins against it.
-        return rows if folders else rows.limit(0)
+        if not folders:
+            return small_table(self.spark, [], self.schema)
+        return self.spark.read.schema(self.schema).parquet(*folders)
 
     def append(self, rows: DataFrame) -> None:
         """Add rows, then gather any partition that appends have scattered over many runs."""

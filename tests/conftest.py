@@ -3,7 +3,7 @@ from pathlib import Path
 
 import pytest
 
-from lendscope.plans import skew
+from lendscope.plans import sizing, skew
 from lendscope.session import local_session
 from tests.odd_tables import odd_tables
 from tests.support import settings, write_tables
@@ -58,7 +58,7 @@ def output(tmp_path):
 
 
 @pytest.fixture
-def as_if_large(spark):
+def as_if_large(spark, monkeypatch):
     """Makes small data take the paths of large data: shuffled joins and split hot keys."""
     overrides = {
         skew.MIN_INPUT_BYTES: "0",
@@ -66,5 +66,7 @@ def as_if_large(spark):
         "spark.sql.autoBroadcastJoinThreshold": "-1",
         "spark.sql.adaptive.coalescePartitions.enabled": "false",
     }
+    monkeypatch.setattr(sizing, "MAX_BROADCAST_BYTES", -1)
+    monkeypatch.setattr(sizing, "MAX_FILTER_VALUES", 1)
     with settings(spark, overrides):
         yield

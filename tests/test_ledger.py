@@ -115,7 +115,7 @@ def test_a_rerun_finishes_a_refresh_that_stopped_before_its_headers(
     assert refresh(spark, folder, output)[day(0)] == ("create", 1, 10)
 
 
-def test_system_flags_hide_balance_flags_until_they_are_corrected(spark, tables):
+def test_system_flags_hide_balance_flags_until_they_are_corrected(spark, tables, output):
     kinds = {"20202": ("cash.till", 0), "20501": ("bank.current", 1), "20701": ("bank.digital", 1)}
     balances = [{"kind": "balance", "ref_key": b, "tax_kind": k} for b, (_, k) in kinds.items()]
     accounts = [
@@ -136,7 +136,7 @@ def test_system_flags_hide_balance_flags_until_they_are_corrected(spark, tables)
     before = chart({code: 0 for code, _ in kinds.values()} | {"other": None})
     assert effective(before) == {20202: (0, False), 20501: (0, True), 20701: (0, True)}
 
-    correction = ledger.tax_kind_correction(spark, before)
+    correction = ledger.tax_kind_correction(spark, before, output=output)
     assert keyed(correction, "system_key", "changed", "accounts_affected") == {
         **{code: (True, 1) for code, _ in kinds.values()},
         "other": (False, 0),
@@ -144,3 +144,5 @@ def test_system_flags_hide_balance_flags_until_they_are_corrected(spark, tables)
     after = chart(keyed(correction, "system_key", "tax_kind"))
     assert effective(after) == {20202: (1, True), 20501: (1, False), 20701: (1, False)}
     assert not any(row["changed"] for row in records(ledger.tax_kind_correction(spark, after)))
+    again = ledger.tax_kind_correction(spark, before, output=output)
+    assert not any(row["changed"] for row in records(again))

@@ -34,6 +34,12 @@ def test_a_salted_join_equals_the_plain_join(spark, facts, as_if_large, monkeypa
     assert bag(skew.salted_join(facts, lookup, ["key"], how, spread_by="id")) == expected
 
 
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
+def test_a_split_join_equals_the_plain_join(spark, facts, as_if_large, how):
+    lookup = small_table(spark, [(0, "a"), (2, "c"), (None, "d")], "key int, v string")
+    assert bag(skew.split_join(facts, lookup, ["key"], how)) == bag(facts.join(lookup, "key", how))
+
+
 def test_a_salted_join_spreads_a_hot_key_over_the_tasks(spark, facts, as_if_large):
     joined = skew.salted_join(facts, facts.groupBy("key").count(), ["key"], spread_by="id")
     with settings(spark, {"spark.sql.shuffle.partitions": "16"}):
