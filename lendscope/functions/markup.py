@@ -33,5 +33,16 @@ def code_blocks(html: Column) -> Column:
     return F.transform(F.regexp_extract_all(html, F.lit(_CODE_BLOCK), 3), plain_text)
 
 
+def table_rows(html: Column, opening_tag: str) -> Column:
+    """For every closed table row that opens with the tag, the trimmed plain text of its cells."""
+
+    def cells(row: Column) -> Column:
+        contents = F.regexp_extract_all(row, F.lit("(?is)<td>(.*?)</td>"), 1)
+        return F.transform(contents, lambda cell: F.trim(plain_text(cell)))
+
+    pattern = f"(?is){re.escape(opening_tag)}(.*?)</tr>"
+    return F.transform(F.regexp_extract_all(html, F.lit(pattern), 1), cells)
+
+
 def count_tag(html: Column, opening_tag: str) -> Column:
     return F.regexp_count(html, F.lit(f"(?i){re.escape(opening_tag)}"))

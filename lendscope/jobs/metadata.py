@@ -6,8 +6,9 @@ from pyspark.sql import functions as F
 from lendscope.functions.field_types import exported_type_name
 from lendscope.operators.catalog import structure
 from lendscope.operators.catalog.documentation import parse_pages
-from lendscope.operators.catalog.model import Catalog
-from lendscope.sinks.runs import new_run, publish, write_all
+from lendscope.operators.catalog.model import TABLE, Catalog
+from lendscope.operators.catalog.report import describe_relations
+from lendscope.sinks.runs import new_run, publish, write_all, write_parquet
 
 DOCUMENTED_KINDS = ("table", "procedure", "function")
 
@@ -34,6 +35,15 @@ def export_metadata(catalog: Catalog, output: str) -> DataFrame:
     )
 
 
+def export_schema_report(catalog: Catalog, output: str) -> DataFrame:
+    """Publish each relation's Markdown as ``sections``, and as text files for each snapshot."""
+    with new_run(catalog.rows.sparkSession, output) as run:
+        sections = write_parquet(describe_relations(catalog), f"{run.path}/sections")
+        in_order = sections.orderBy(*TABLE).select("db_id", "markdown")
+        in_order.write.partitionBy("db_id").text(f"{run.path}/report", lineSep="\n\n")
+        return sections
+
+
 def export_page_records(catalog: Catalog, output: str) -> DataFrame:
     """Publish the parsed pages, in one folder per kind of object and one for all other pages."""
     kind = F.col("object_kind")

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lendscope.functions.lists import or_empty, sorted_set
-from lendscope.functions.markup import code_blocks, count_tag, element_text
+from lendscope.functions.markup import code_blocks, count_tag, element_text, table_rows
 from lendscope.functions.nulls import or_zero
 from lendscope.functions.text import called_names
 from lendscope.operators.catalog.links import (
@@ -20,31 +20,39 @@ from lendscope.plans.lineage import materialize
 from lendscope.plans.ordering import first_per_group
 from lendscope.plans.skew import salted_join
 
+# How the export opens the table row of an input and of an output parameter.
+PARAMETER_TAGS = {"in": '<tr class="in">', "out": '<tr class="out">'}
+
 
 def parse_pages(catalog: Catalog) -> DataFrame:
     """Each page's object kind, title, description, parameter counts and definition texts."""
-    html, heading = F.col("html"), F.col("heading")
+    html = F.col("html")
+    return _titled_pages(catalog).select(
+        "db_id",
+        "page",
+        "object_kind",
+        "title",
+        F.trim(element_text(html, "p")).alias("description"),
+        *(count_tag(html, tag).alias(f"params_{way}") for way, tag in PARAMETER_TAGS.items()),
+        code_blocks(html).alias("ddl"),
+    )
+
+
+def _titled_pages(catalog: Catalog) -> DataFrame:
+    """The pages with the two parts of their 'Kind: name' heading, both null without one."""
+    heading = F.col("heading")
     parts = F.when(heading.contains(":"), F.split(heading, ":", 2))
     return (
         catalog.pages.fillna("", "html")
-        .withColumn("heading", element_text(html, "h1"))
-        .select(
-            "db_id",
-            "page",
-            F.lower(F.trim(parts[0])).alias("object_kind"),
-            F.upper(F.trim(parts[1])).alias("title"),
-            F.trim(element_text(html, "p")).alias("description"),
-            count_tag(html, '<tr class="in">').alias("params_in"),
-            count_tag(html, '<tr class="out">').alias("params_out"),
-            code_blocks(html).alias("ddl"),
-        )
+        .withColumn("heading", element_text(F.col("html"), "h1"))
+        .withColumns({"object_kind": F.lower(F.trim(parts[0])), "title": F.upper(F.trim(parts[1]))})
     )
 
 
-def _first_pages(records: DataFrame, object_kind: str) -> DataFrame:
-    """One record per object of a kind: that of the page with the least name."""
-    of_kind = records.where(F.col("object_kind") == object_kind)
-    return first_per_group(of_kind, ["db_id", "title"], ["page"])
+def _first_pages(records: DataFrame, *object_kinds: str) -> DataFrame:
+    """One record per object of the given kinds: that of the page with the least name."""
+    wanted = records.where(F.col("object_kind").isin(*object_kinds))
+    return first_per_group(wanted, ["db_id", "object_kind", "title"], ["page"])
 
 
 def document_tables(catalog: Catalog) -> DataFrame:
@@ -118,6 +126,21 @@ def document_functions(catalog: Catalog) -> DataFrame:
     )
 
 
+def routine_parameters(catalog: Catalog) -> DataFrame:
+    """The name and type of each input and output parameter of exported procedures and functions."""
+    lists = {way: table_rows(F.col("html"), tag) for way, tag in PARAMETER_TAGS.items()}
+    by_direction = F.create_map(*(value for way in lists for value in (F.lit(way), F.col(way))))
+    routine = ["db_id", "object_kind", F.col("title").alias("routine_name")]
+    return (
+        _first_pages(_titled_pages(catalog).withColumns(lists), "procedure", "function")
+        .select(*routine, F.explode(by_direction).alias("direction", "rows"))
+        .select("*", F.posexplode("rows").alias("index", "cells"))
+        .withColumn("position", F.col("index") + 1)
+        .withColumns({"parameter_name": F.get("cells", 0), "parameter_type": F.get("cells", 1)})
+        .drop("rows", "index", "cells")
+    )
+
+
 def reconcile_procedure_lists(catalog: Catalog) -> DataFrame:
     """Whether each procedure name is in the catalog, the HTML export or both, where both exist."""
     exported_snapshots = catalog.pages.select("db_id").distinct()

@@ -1,5 +1,6 @@
 """Turning routed payments into operations, postings in both charts and cash-register receipts."""
 
+from datetime import date
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -38,7 +39,7 @@ FEE_PURPOSE = "gateway_fee"
 
 # Ids are derived from the message's, so a rerun gives the same ones. They are unique within the
 # booking; the journal's own numbers are given when it is loaded.
-_IDS_PER_MESSAGE = 8
+_ENTRY_BITS = 3
 
 _TRANSACTION = ["gateway", "transaction_id"]
 
@@ -56,11 +57,14 @@ def book_payments(
     debt_lines: DataFrame,
     accounts: DataFrame,
     lookups: Lookups,
+    since: date | None = None,
 ) -> Booking:
     """Book each row of ``decide_routes`` in full, or hold it back with a ``reason``.
 
     A loan's payments settle its debt list in order of arrival. The gateway's fee becomes a child
     operation that moves the fee from the receiving account to the gateway's fee account.
+    Payments received before ``since``, which the debt list reflects already, are left out, though
+    a later retry of one is still recognised.
     """
     chart = materialize(
         with_tax_kind(linked_accounts(lookups, accounts), lookups).select(
@@ -69,6 +73,8 @@ def book_payments(
     )
     credit_keys = _credit_keys(chart)
     screened = materialize(_screen(materialize(decided), loans, chart, all(credit_keys.values())))
+    if since is not None:
+        screened = screened.where(F.col("received_at").cast("date") >= since)
     is_held = F.col("reason").isNotNull()
     allocated = _allocate(screened.where(~is_held), debt_lines)
     return Booking(
@@ -172,7 +178,7 @@ def _entries(
     )
     payment = ["message_id", "loan_id", "received_at", "account_kind"]
     is_fee = F.col("purpose") == FEE_PURPOSE
-    head_id = F.col("message_id") * _IDS_PER_MESSAGE
+    head_id = F.shiftleft("message_id", _ENTRY_BITS)
     amount = F.col("amount")
     return (
         allocated.select(*payment, F.posexplode(candidates).alias("index", "entry"))

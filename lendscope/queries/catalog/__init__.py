@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from lendscope.functions.field_types import exported_type_name
-from lendscope.jobs.metadata import export_metadata, export_page_records
+from lendscope.jobs.metadata import export_metadata, export_page_records, export_schema_report
 from lendscope.jobs.training import train_procedure_categories
 from lendscope.models.procedure_category import label_procedures
 from lendscope.operators.catalog import documentation, drift, links, procedures, sampling, structure
@@ -39,6 +39,12 @@ def metadata_export(spark: SparkSession, data_dir: str, *, output: str | None =
     return _of_relations(export_metadata(catalog, output or scratch_folder(spark)))
 
 
+def schema_report(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:
+    """Publish a readable Markdown description of every table and view."""
+    catalog = read_catalog(spark, data_dir)
+    return _of_relations(export_schema_report(catalog, output or scratch_folder(spark)))
+
+
 def relation_listing(spark: SparkSession, data_dir: str) -> DataFrame:
     """All user tables and views."""
     return _of_relations(read_catalog(spark, data_dir).user_relations)
@@ -212,6 +218,11 @@ def function_documentation(
     return publish(records, output or scratch_folder(spark), "functions")
 
 
+def routine_parameter_listing(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The input and output parameters of every exported procedure and function."""
+    return documentation.routine_parameters(read_catalog(spark, data_dir))
+
+
 def procedure_inventory_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """The procedures in the catalog against those in the HTML export."""
     return documentation.reconcile_procedure_lists(read_catalog(spark, data_dir))

@@ -59,6 +59,7 @@ def payment_booking(
     data_dir: str,
     *,
     output: str | None = None,
+    since: date | None = None,
     waiver_ends: date | None = None,
 ) -> DataFrame:
     """Book payments as operations, postings in both charts and receipts; return the entries."""
@@ -67,7 +68,7 @@ def payment_booking(
     )
     lookups, rules = read_lookups(spark, data_dir), routing.RoutingRules(waiver_ends=waiver_ends)
     decided = routing.decide_routes(messages, lookups, loans, rules)
-    booked = booking.book_payments(decided, loans, lines, accounts, lookups)
+    booked = booking.book_payments(decided, loans, lines, accounts, lookups, since)
     return publish_booking(booked, output or scratch_folder(spark))
 
 

@@ -92,7 +92,8 @@ def operation_csv_round_trip(
     columns: Sequence[str] = JOURNAL_COLUMNS,
 ) -> DataFrame:
     """Publish a whole table as CSV, unmasked, and return the rows read back from the files."""
-    rows = open_source(spark, data_dir).read(table).select(*columns)
+    whole = open_source(spark, data_dir).read(table)
+    rows = masked_copy(whole.select(*columns or ["*"]), NO_MASK, TEXT_BLOBS.get(table, ()))
     with new_run(spark, output or scratch_folder(spark)) as run:
         write_csv(rows, f"{run.path}/rows")
         return read_csv(spark, f"{run.path}/rows", rows.schema)

@@ -27,12 +27,17 @@ class StoredTable:
 
     ``partition`` is a date or integer expression over the rows with a bounded number of values,
     such as a day or a month. Without it the table is one partition.
+
+    ``combine`` turns appends into upserts: it reduces rows, old and new together, to one per key.
+    A partition that appends have spread over more than ``max_runs`` runs is rewritten as one, and
+    until then it is combined as it is read.
     """
 
     spark: SparkSession
     path: str
     schema: str
     partition: Column | None = None
+    combine: Callable[[DataFrame], DataFrame] | None = None
     max_runs: int = 64
 
     def exists(self) -> bool:
@@ -49,11 +54,19 @@ class StoredTable:
         ]
         if not folders:
             return small_table(self.spark, [], self.schema)
-        return self.spark.read.schema(self.schema).parquet(*folders)
-
-    def append(self, rows: DataFrame) -> None:
-        """Add rows, then gather any partition that appends have scattered over many runs."""
-        self._update(rows, replaced=())
+        rows = self.spark.read.schema(self.schema).parquet(*folders)
+        is_spread = any(len(holders.get(label, ())) > 1 for label in labels)
+        return self._conformed(self._combined(rows)) if is_spread else rows
+
+    def append(self, rows: DataFrame, batch_id: int | None = None) -> None:
+        """Add rows. Those of a stream's batch are added once, even if the batch is replayed."""
+        if batch_id is not None:
+            last_batch = self._state()["batch_id"]
+            if batch_id == last_batch:
+                return
+            if batch_id < last_batch:
+                raise RuntimeError(f"{self.path} is ahead of the stream; was its checkpoint lost?")
+        self._update(self._combined(rows), (), batch_id)
         holders = self._state()["holders"]
         if scattered := [label for label, runs in holders.items() if len(runs) > self.max_runs]:
             self.replace(self.read(scattered), scattered)
@@ -73,22 +86,6 @@ class StoredTable:
         partitions = self._partitions_met(rows if within is None else within)
         return rows.join(self.read(partitions), list(key), "left_anti")
 
-    def merge_batch(
-        self, batch_id: int, rows: DataFrame, combine: Callable[[DataFrame], DataFrame]
-    ) -> None:
-        """Fold a stream's batch into the stored rows, exactly once even if it is replayed.
-
-        ``combine`` gets the new rows together with the stored rows of their partitions, and
-        returns what those partitions hold from now on.
-        """
-        last_batch = self._state()["batch_id"]
-        if batch_id == last_batch:
-            return
-        if batch_id < last_batch:
-            raise RuntimeError(f"{self.path} is ahead of the stream; was its checkpoint lost?")
-        partitions = self._partitions_met(rows)
-        self._update(combine(self.read(partitions).unionByName(rows)), partitions, batch_id)
-
     def superseded_runs(self) -> list[str]:
         """Folders that the table no longer needs, for a retention policy to clear."""
         latest = latest_run(self.spark, self.path)
@@ -105,6 +102,12 @@ class StoredTable:
         run = latest_run(self.spark, self.path)
         return run.notes if run else {"holders": {}, "batch_id": -1}
 
+    def _combined(self, rows: DataFrame) -> DataFrame:
+        return rows if self.combine is None else self.combine(rows)
+
+    def _conformed(self, rows: DataFrame) -> DataFrame:
+        return rows.to(StructType.fromDDL(self.schema))
+
     def _label(self) -> Column:
         value = F.lit(None) if self.partition is None else self.partition
         return F.coalesce(value.cast("string"), F.lit(_NO_VALUE)).alias(_PART)
@@ -124,8 +127,7 @@ class StoredTable:
         holders = state["holders"]
         for label in replaced:
             holders.pop(str(label), None)
-        conformed = rows.to(StructType.fromDDL(self.schema))
-        labelled = _by_partition(conformed.select("*", self._label()))
+        labelled = _by_partition(self._conformed(rows).select("*", self._label()))
         with new_run(self.spark, self.path) as run:
             labelled.write.partitionBy(_PART).parquet(f"{run.path}/rows")
             for folder in Location(self.spark, f"{run.path}/rows").children():

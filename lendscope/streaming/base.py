@@ -16,8 +16,8 @@ from lendscope.sources.tables import TableFolder
 class StreamingJob(ABC):
     """A job that follows the feeds in ``tables`` and keeps tables under ``output`` up to date.
 
-    The checkpoint lies under ``output`` too, so a job started on the same output resumes. Plain
-    tables are read afresh for every batch.
+    The checkpoint lies under ``output`` too, so a job started on the same output resumes. The
+    tables that a batch is joined to are read afresh each time.
     """
 
     def __init__(self, tables: TableFolder, output: str):

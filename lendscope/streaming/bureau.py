@@ -41,15 +41,21 @@ class ContactStateStream(StreamingJob):
 
     def __init__(self, tables: TableFolder, output: str):
         super().__init__(tables, output)
+        # Changes fall all over the table, so a partition is rewritten only every so many batches.
         self.contacts = StoredTable(
-            self.spark, f"{output}/contacts", SCHEMAS["contact_changes"], id_range_of("contact_id")
+            self.spark,
+            f"{output}/contacts",
+            SCHEMAS["contact_changes"],
+            id_range_of("contact_id"),
+            combine=last_changes,
+            max_runs=16,
         )
 
     def feed(self) -> DataFrame:
         return self.tables.stream("contact_changes")
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        self.contacts.merge_batch(batch_id, batch, last_changes)
+        self.contacts.append(batch, batch_id)
 
     def result(self) -> DataFrame:
         return surviving_contacts(self.contacts.read())

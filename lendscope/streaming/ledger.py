@@ -22,7 +22,14 @@ class LedgerSummaryStream(StreamingJob):
 
     def __init__(self, tables: TableFolder, output: str):
         super().__init__(tables, output)
-        self.lines = StoredTable(self.spark, f"{output}/lines", LINE_SCHEMA, F.col("packet_date"))
+        self.lines = StoredTable(
+            self.spark,
+            f"{output}/lines",
+            LINE_SCHEMA,
+            F.col("packet_date"),
+            combine=_add_up_lines,
+            max_runs=1,
+        )
 
     def feed(self) -> DataFrame:
         postings = self.tables.stream("postings").drop("operation_id")
@@ -31,7 +38,7 @@ class LedgerSummaryStream(StreamingJob):
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         lookups = Lookups(self.tables.read("lookups"))
         exported = exported_postings(batch, self.tables.read("accounts"), lookups)
-        self.lines.merge_batch(batch_id, summarise_postings(exported), _add_up_lines)
+        self.lines.append(summarise_postings(exported), batch_id)
 
     def result(self) -> DataFrame:
         return self.lines.read()

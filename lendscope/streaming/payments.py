@@ -64,9 +64,17 @@ class GatewayHourlyStream(StreamingJob):
 
     def __init__(self, tables: TableFolder, output: str):
         super().__init__(tables, output)
-        spark = self.spark
-        self.totals = StoredTable(spark, f"{output}/totals", HOURLY_SCHEMA, month_of("hour_start"))
-        self.seen = StoredTable(spark, f"{output}/seen", MESSAGE_SCHEMA, month_of("received_at"))
+        self.totals = StoredTable(
+            self.spark,
+            f"{output}/totals",
+            HOURLY_SCHEMA,
+            month_of("hour_start"),
+            combine=_add_up_hours,
+            max_runs=1,
+        )
+        self.seen = StoredTable(
+            self.spark, f"{output}/seen", MESSAGE_SCHEMA, month_of("received_at")
+        )
 
     def feed(self) -> DataFrame:
         return payments(self.tables.stream("gateway_messages")).select(
@@ -77,7 +85,7 @@ class GatewayHourlyStream(StreamingJob):
         distinct = once_each(batch, "gateway", "method", "status", "amount")
         with cached(self.seen.without_stored(distinct, ["message_id"], within=batch)) as fresh:
             # Totals go first: if the job stops in between, the replay skips them by its batch id.
-            self.totals.merge_batch(batch_id, hourly_totals(fresh), _add_up_hours)
+            self.totals.append(hourly_totals(fresh), batch_id)
             self.seen.append(fresh)
 
     def result(self) -> DataFrame:
@@ -95,7 +103,12 @@ class PaymentBookingStream(StreamingJob):
         super().__init__(tables, output)
         self.allowed = allowed
         self.progress = StoredTable(
-            self.spark, f"{output}/progress", PROGRESS_SCHEMA, id_range_of("message_id")
+            self.spark,
+            f"{output}/progress",
+            PROGRESS_SCHEMA,
+            id_range_of("message_id"),
+            combine=_combine_progress,
+            max_runs=1,
         )
 
     def feed(self) -> DataFrame:
@@ -117,7 +130,7 @@ class PaymentBookingStream(StreamingJob):
             .select("message_id", "posting_count", "booked_at")
         )
         news = received.unionByName(booked, allowMissingColumns=True)
-        self.progress.merge_batch(batch_id, news, _combine_progress)
+        self.progress.append(news, batch_id)
 
     def result(self) -> DataFrame:
         booked_at = F.col("booked_at")

@@ -308,7 +308,8 @@ class _Maker:
         html = (
             f"<H1>{self.one(f'{kind}: <i>{name}</i> ', f'{kind}:{name}') or 'No colon'}</h1>"
             f"{self.random.choice(('', '<p></p>', '<P> a &amp;lt; <b>b</b> </p><p>2</p>'))}"
-            '<tr class="in"><TR CLASS="OUT"><tr class="in"><code>inline</code>'
+            '<tr class="in"><td> <b>a</b> </td><TD>T&lt;</TD></tr><TR CLASS="OUT"><td>b</td></tr>'
+            '<tr class="in"></tr><tr class="in"><code>inline</code>'
             f'<pre class="x">\n<code>{self.source()}</code> </pre>'
             f"<code><pre>{self.source()} &lt;</pre></code>"
         )

@@ -6,7 +6,7 @@ import pytest
 from lendscope.queries import ledger, payments
 from lendscope.sources.tables import TableFolder
 from tests.builders import DIGITAL, LOANS, gateway, legacy, message
-from tests.support import keyed, moment, money, published, records, table_rows, write_tables
+from tests.support import day, keyed, moment, money, published, records, table_rows, write_tables
 
 LINKED_ACCOUNTS = {
     "USUAL": ("52-03/1", "20501", "bank.current"),
@@ -87,6 +87,16 @@ def test_payments_that_cannot_be_booked_are_held_with_a_reason(booking):
     }
 
 
+def test_earlier_payments_can_be_left_out_without_booking_their_retries(spark, tables):
+    entries = payments.payment_booking(spark, tables(**INPUTS), since=day(0))
+    assert keyed(entries, "purpose", "message_id", "amount") == {
+        "charges": (1, 4),
+        "interest": (1, 30),
+        "principal": (1, 66),
+        "gateway_fee": (1, money("1.50")),
+    }
+
+
 def test_the_booked_journal_passes_every_audit(spark, tables, booking):
     journal = {name: records(pq.read_table(booking(name))) for name in ("operations", "postings")}
     folder = tables(**INPUTS | {"gateway_messages": INPUTS["gateway_messages"][:3]}, **journal)

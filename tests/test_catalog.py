@@ -5,7 +5,8 @@ from collections import Counter
 import pyarrow.parquet as pq
 
 from lendscope.queries import catalog
-from tests.support import bag, keyed, published, records
+from lendscope.queries.specs import spec_sql
+from tests.support import bag, keyed, published, records, run_sql
 
 
 def row(kind, name, db_id=1, **columns):
@@ -87,6 +88,54 @@ def test_a_composite_key_pairs_its_columns_and_is_one_link(spark, tables, output
     assert columns == {"C": (["PB", "PA"], ["B", "A"])}
 
 
+def test_the_report_describes_relations_in_order(spark, tables, output):
+    def column(relation, name, position, **more):
+        placed = {"field_name": name, "field_position": position, "field_source": "D"}
+        return row("relation_field", relation, **placed, **more)
+
+    rows = [
+        row("relation", "V", view_blr=b""),
+        row("field", "D", field_type=8),
+        *table("T", "ID"),
+        *link("T", "T", "A"),
+        column("T", "A", 1, default_source=" DEFAULT\n'a|b'"),
+        column("T", "ID", 0, null_flag=1),
+        column("T", None, 2),
+    ]
+    catalog.schema_report(spark, tables(catalog_rows=rows), output=output)
+    files = sorted(published(spark, output, "report/db_id=1").glob("*.txt"))
+    assert "".join(path.read_text() for path in files).splitlines() == [
+        "## Table T",
+        "",
+        "| Column | Type | Not null | Key | Default |",
+        "|---|---|---|---|---|",
+        "| ID | INTEGER | yes | yes |  |",
+        r"| A | INTEGER |  |  | DEFAULT 'a\|b' |",
+        "|  | INTEGER |  |  |  |",
+        "",
+        "Foreign keys:",
+        "- FK_T_T: (A) refers to T (ID)",
+        "",
+        "Indexes:",
+        "- PK_T: (ID), unique",
+        "",
+        "## View V",
+        "",
+    ]
+
+
+def test_the_report_has_a_line_for_everything_in_the_metadata(spark, folder):
+    summary = records(run_sql(folder, spec_sql("metadata_export")))
+    expected = {
+        (r["db_id"], r["relation_name"]): (r["column_count"], r["fk_count"] + r["index_count"])
+        for r in summary
+    }
+    assert expected == {
+        (db_id, name): (text.count("\n| ") - text.count("\n|---"), text.count("\n- "))
+        for db_id, name, text in catalog.schema_report(spark, folder).collect()
+    }
+
+
 def test_load_order_groups_cycles_and_takes_the_longest_way(spark, tables):
     links = ("BA", "CB", "DC", "CD", "ED", "EA", "EE")
     rows = [r for name in "ABCDEF" for r in table(name)]

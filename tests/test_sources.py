@@ -87,16 +87,20 @@ def test_appends_are_gathered_and_old_runs_are_reported(spark, output):
     assert len(table.superseded_runs()) == 4
 
 
-def test_a_batch_is_merged_once_and_a_lost_checkpoint_is_noticed(spark, output):
-    table = StoredTable(spark, output, PAIRS, F.col("k"))
+@pytest.mark.parametrize("max_runs", [1, 2])
+def test_a_batch_is_merged_once_and_a_lost_checkpoint_is_noticed(spark, output, max_runs):
+    def add_up(rows):
+        return rows.groupBy("k").agg(F.sum("v").alias("v"))
+
+    table = StoredTable(spark, output, PAIRS, F.col("k"), add_up, max_runs)
 
     def merge(batch_id):
-        batch = small_table(spark, [(1, 5)], PAIRS)
-        table.merge_batch(batch_id, batch, lambda rows: rows.groupBy("k").sum("v").toDF("k", "v"))
+        table.append(small_table(spark, [(1, 2), (1, 3)], PAIRS), batch_id)
 
     for batch_id in (0, 1, 1):
         merge(batch_id)
     assert table.read().collect() == [(1, 10)]
+    assert len(table.read().inputFiles()) == max_runs
     with pytest.raises(RuntimeError, match="checkpoint"):
         merge(0)
 
