@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from lendscope.functions.nulls import MONEY, holds, or_zero
 from lendscope.operators.ledger.accounts import linked_accounts
 from lendscope.operators.ledger.tax import tax_amount, with_tax_kind
-from lendscope.operators.lending.debt import DEBT_LIST
+from lendscope.operators.lending.debt import DEBT_LIST, lines_of
 from lendscope.operators.lookups import Lookups
 from lendscope.operators.payments.journal import CASHLESS, CHARGE, GATEWAY_FEE, REPAYMENT
 from lendscope.operators.payments.messages import is_accepted
@@ -138,7 +138,7 @@ def _allocate(bookable: DataFrame, debt_lines: DataFrame) -> DataFrame:
     of a part is the overlap of the two stretches.
     """
     owed = (
-        debt_lines.where(F.col("list_mode") == DEBT_LIST)
+        lines_of(debt_lines, DEBT_LIST)
         .groupBy("loan_id")
         .agg(*(F.sum(sum(map(or_zero, p.columns))).alias(f"owed_{p.purpose}") for p in DEBT_PARTS))
     )

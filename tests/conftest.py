@@ -3,10 +3,9 @@ from pathlib import Path
 
 import pytest
 
-from lendscope.plans import sizing, skew
 from lendscope.session import local_session
 from tests.odd_tables import odd_tables
-from tests.support import settings, write_tables
+from tests.support import large_data_paths, write_tables
 
 
 @pytest.fixture(scope="session")
@@ -58,15 +57,6 @@ def output(tmp_path):
 
 
 @pytest.fixture
-def as_if_large(spark, monkeypatch):
-    """Makes small data take the paths of large data: shuffled joins and split hot keys."""
-    overrides = {
-        skew.MIN_INPUT_BYTES: "0",
-        skew.ROWS_PER_SLICE: "3",
-        "spark.sql.autoBroadcastJoinThreshold": "-1",
-        "spark.sql.adaptive.coalescePartitions.enabled": "false",
-    }
-    monkeypatch.setattr(sizing, "MAX_BROADCAST_BYTES", -1)
-    monkeypatch.setattr(sizing, "MAX_FILTER_VALUES", 1)
-    with settings(spark, overrides):
+def as_if_large(spark):
+    with large_data_paths(spark):
         yield

@@ -12,7 +12,9 @@ from pathlib import Path
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 
+from lendscope.plans import sizing, skew
 from lendscope.queries.period import REPORT_DATE
 from lendscope.sinks.runs import latest_run
 from lendscope.sources.schemas import SCHEMAS
@@ -72,7 +74,7 @@ def run_sql(folder, sql):
 
 def records(result):
     """A DataFrame or an Arrow table as a list of dicts."""
-    return (result if isinstance(result, pa.Table) else result.toArrow()).to_pylist()
+    return _as_arrow(result).to_pylist()
 
 
 def bag(result, *columns):
@@ -91,7 +93,7 @@ def keyed(result, key, *columns):
 
 
 def assert_matches_sql(result, folder, sql):
-    actual, expected = result.toArrow(), run_sql(folder, sql)
+    actual, expected = _as_arrow(result), run_sql(folder, sql)
     assert actual.column_names == expected.column_names
     assert bag(actual) == bag(expected)
     return actual
@@ -129,5 +131,24 @@ def settings(spark, overrides):
                 spark.conf.set(name, value)
 
 
+@contextmanager
+def large_data_paths(spark):
+    """Make small data take the paths of large data: shuffled joins and split hot keys."""
+    overrides = {
+        skew.MIN_INPUT_BYTES: "0",
+        skew.ROWS_PER_SLICE: "3",
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    }
+    with settings(spark, overrides), pytest.MonkeyPatch.context() as patch:
+        patch.setattr(sizing, "MAX_BROADCAST_BYTES", -1)
+        patch.setattr(sizing, "MAX_FILTER_VALUES", 1)
+        yield
+
+
+def _as_arrow(result):
+    return result if isinstance(result, pa.Table) else result.toArrow()
+
+
 def _hashable(value):
     return tuple(value) if isinstance(value, list) else value

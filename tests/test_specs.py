@@ -1,10 +1,12 @@
 """Every entry point that has SQL beside it returns what that SQL returns."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from lendscope.cli import entry_points
 from lendscope.queries.specs import spec_names, spec_sql
-from tests.support import assert_matches_sql
+from tests.support import assert_matches_sql, large_data_paths
 
 ENTRY_POINTS = entry_points()
 SPECIFIED = [name for name in spec_names() if name in ENTRY_POINTS]
@@ -12,15 +14,41 @@ SPECIFIED = [name for name in spec_names() if name in ENTRY_POINTS]
 UNSCALABLE_STEPS = ("CartesianProduct", "BroadcastNestedLoopJoin", "EvalPython", "InPandas")
 
 
+def run_selected(request, spark, folder):
+    """Run the entry points of a class's selected tests side by side; errors wait in the futures."""
+
+    def run(name):
+        result = ENTRY_POINTS[name](spark, folder)
+        return result.toArrow(), result._jdf.queryExecution().executedPlan().toString()
+
+    selected = [item for item in request.session.items if item.cls is request.cls]
+    names = [item.callspec.params["name"] for item in selected]
+    with ThreadPoolExecutor(6) as pool:
+        return {name: pool.submit(run, name) for name in names}
+
+
 @pytest.mark.parametrize("name", SPECIFIED)
-def test_on_sample_data(spark, sample_dir, name):
-    result = ENTRY_POINTS[name](spark, sample_dir)
-    assert assert_matches_sql(result, sample_dir, spec_sql(name)).num_rows > 0
-    plan = result._jdf.queryExecution().executedPlan().toString()
-    assert not [step for step in UNSCALABLE_STEPS if step in plan]
+class TestOnSampleData:
+    @pytest.fixture(scope="class")
+    @classmethod
+    def runs(cls, request, spark, sample_dir):
+        return run_selected(request, spark, sample_dir)
+
+    def test_rows_and_plan(self, runs, sample_dir, name):
+        rows, plan = runs[name].result()
+        assert assert_matches_sql(rows, sample_dir, spec_sql(name)).num_rows > 0
+        assert not [step for step in UNSCALABLE_STEPS if step in plan]
 
 
 @pytest.mark.parametrize("name", SPECIFIED)
-def test_on_odd_data_with_split_hot_keys(spark, odd_dir, as_if_large, name):
-    result = ENTRY_POINTS[name](spark, odd_dir)
-    assert assert_matches_sql(result, odd_dir, spec_sql(name)).num_rows > 0
+class TestOnOddDataWithSplitHotKeys:
+    @pytest.fixture(scope="class")
+    @classmethod
+    def runs(cls, request, spark, odd_dir):
+        with large_data_paths(spark):
+            return run_selected(request, spark, odd_dir)
+
+    def test_rows_and_plan(self, runs, odd_dir, name):
+        rows, plan = runs[name].result()
+        assert assert_matches_sql(rows, odd_dir, spec_sql(name)).num_rows > 0
+        assert not [step for step in UNSCALABLE_STEPS if step in plan]
