@@ -27,7 +27,10 @@ def _month_start() -> Column:
 
 
 def amount_quantiles(messages: DataFrame, accuracy: int = 10_000) -> DataFrame:
-    """Quantiles of processed amounts per gateway and method, within ``1 / accuracy`` in rank."""
+    """Quantiles of processed amounts per gateway and method, within ``1 / accuracy`` in rank.
+
+    The sketch holds doubles, so it returns amounts to the cent if they have at most 15 digits.
+    """
     paid = processed_payments(messages).where(F.col("amount").isNotNull())
     quantiles = F.percentile_approx("amount", list(QUANTILES.values()), accuracy)
     return (

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lendscope.plans.lineage import materialize_counting
+from lendscope.plans.sizing import are_few
 from lendscope.plans.skew import salted_join
 
 
@@ -19,7 +20,7 @@ def find_roots(nodes: DataFrame) -> DataFrame:
     pointers = latest
     while remaining:
         latest, (newly_settled, remaining) = materialize_counting(
-            _jump(pointers), is_settled, ~is_settled
+            _jump(pointers, remaining), is_settled, ~is_settled
         )
         pointers = pointers.where(is_settled).unionByName(latest)
         if not newly_settled:
@@ -58,11 +59,15 @@ def _first_step(nodes: DataFrame) -> DataFrame:
     )
 
 
-def _jump(pointers: DataFrame) -> DataFrame:
-    """The unsettled nodes, each pointing where its ancestor points."""
+def _jump(pointers: DataFrame, remaining: int) -> DataFrame:
+    """The ``remaining`` unsettled nodes, each pointing where its ancestor points."""
     pending = pointers.where(~F.col("settled"))
     own = pending.select("node", F.col("ancestor").alias("via"), F.col("depth").alias("covered"))
     onward = pointers.withColumnRenamed("node", "via")
-    return salted_join(own, onward, ["via"], spread_by="node").select(
+    if are_few(remaining):
+        joined = onward.join(F.broadcast(own), "via")
+    else:
+        joined = salted_join(own, onward, ["via"], spread_by="node")
+    return joined.select(
         "node", "ancestor", (F.col("covered") + F.col("depth")).alias("depth"), "tag", "settled"
     )

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lendscope.plans.lineage import materialize, materialize_counting
-from lendscope.plans.sizing import broadcast_if_small
+from lendscope.plans.sizing import are_few
 from lendscope.plans.skew import find_hot_keys, salted_join
 
 NODE = ["graph", "node"]
@@ -40,9 +40,10 @@ def propagate(
     """
     stays = _nodes_of(edges).withColumns({"dst": F.col("node"), "is_own": F.lit(True)})
     moves = edges.select("graph", F.col("src").alias("node"), "dst", F.lit(False).alias("is_own"))
-    routes = materialize(stays.unionByName(moves))
+    routes, (route_count,) = materialize_counting(stays.unionByName(moves), F.lit(True))
     hubs = find_hot_keys(routes, NODE)
-    routes = broadcast_if_small(routes)
+    if are_few(route_count):
+        routes = F.broadcast(routes)
     is_delivered, receiver = F.col("is_own") | F.col("active"), F.col("dst")
     while True:
         for _ in range(HOPS_PER_WRITE):
@@ -112,7 +113,7 @@ def strong_components(edges: DataFrame) -> DataFrame:
     """
     found = edges.select("graph", F.col("src").alias("node"), F.col("src").alias("component"))
     found = found.limit(0)
-    edges = edges.where(F.col("src") != F.col("dst"))
+    edges = materialize(_without_loose_ends(edges.where(F.col("src") != F.col("dst"))))
     while not edges.isEmpty():
         bounds = _least_in_both_directions(edges)
         ahead, behind = F.col("bounds.ahead.by_name"), F.col("bounds.behind.by_name")
@@ -127,6 +128,18 @@ def strong_components(edges: DataFrame) -> DataFrame:
     return found
 
 
+def _without_loose_ends(edges: DataFrame) -> DataFrame:
+    """Drop the edges of nodes that have no way in or no way out, and so lie on no cycle."""
+    ends = F.stack(F.lit(2), "src", F.lit(True), "dst", F.lit(False)).alias("node", "leaves")
+    passable = F.bool_or("leaves") & F.bool_or(~F.col("leaves"))
+    nodes = edges.select("graph", ends).groupBy(*NODE).agg(passable.alias("passable"))
+    return (
+        label_ends(edges, nodes, "passable")
+        .where(F.col("src_passable") & F.col("dst_passable"))
+        .select("graph", "src", "dst")
+    )
+
+
 def _least_in_both_directions(edges: DataFrame) -> DataFrame:
     """Per node, the least of the nodes ``ahead`` of it and ``behind`` it, in several orderings."""
 

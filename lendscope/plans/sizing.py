@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 MAX_BROADCAST_BYTES = 4 * 1024**2
+MAX_BROADCAST_ROWS = 200_000
 MAX_REFERENCE_ROWS = 10_000
 MAX_FILTER_VALUES = 1000
 
@@ -23,6 +24,11 @@ def is_small(rows: DataFrame) -> bool:
     return sum(input_sizes(rows)) <= MAX_BROADCAST_BYTES
 
 
+def are_few(row_count: int) -> bool:
+    """Whether so many narrow rows may be broadcast."""
+    return row_count <= MAX_BROADCAST_ROWS
+
+
 def broadcast_if_small(rows: DataFrame) -> DataFrame:
     """Mark a selection from a small table for broadcast; a larger one is joined by shuffle."""
     return F.broadcast(rows) if is_small(rows) else rows

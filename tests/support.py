@@ -142,6 +142,7 @@ def large_data_paths(spark):
     }
     with settings(spark, overrides), pytest.MonkeyPatch.context() as patch:
         patch.setattr(sizing, "MAX_BROADCAST_BYTES", -1)
+        patch.setattr(sizing, "MAX_BROADCAST_ROWS", -1)
         patch.setattr(sizing, "MAX_FILTER_VALUES", 1)
         yield
 
