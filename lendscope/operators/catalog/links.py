@@ -22,9 +22,8 @@ _PARENT = ["db_id", "ref_table"]
 def table_links(catalog: Catalog) -> DataFrame:
     """One row per foreign key from user table ``table_name`` to user table ``ref_table``."""
     return (
-        foreign_key_constraints(catalog)
+        foreign_key_constraints(catalog, into=catalog.user_tables)
         .join(catalog.user_tables, TABLE, "left_semi")
-        .join(catalog.user_tables.toDF(*_PARENT), _PARENT, "left_semi")
         .select(*TABLE, "ref_table")
     )
 

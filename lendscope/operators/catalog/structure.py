@@ -60,12 +60,18 @@ def column_inventory(catalog: Catalog, type_name: Column | None = None) -> DataF
     )
 
 
-def foreign_key_constraints(catalog: Catalog) -> DataFrame:
-    """Each foreign key whose parent key exists, with the table and index at both ends."""
+def foreign_key_constraints(catalog: Catalog, into: DataFrame | None = None) -> DataFrame:
+    """Each foreign key whose parent key exists, with the table and index at both ends.
+
+    With ``into``, only the keys that refer to one of those tables are kept.
+    """
     described = ["db_id", "constraint_name", "table_name", "index_name"]
     own = catalog.constraints(FOREIGN_KEY).select(described)
+    parents = catalog.constraints()
+    if into is not None:
+        parents = parents.join(into, TABLE, "left_semi")
     parent_key = ["db_id", "ref_name"]
-    parents = catalog.constraints().select(described).toDF(*parent_key, "ref_table", "ref_index")
+    parents = parents.select(described).toDF(*parent_key, "ref_table", "ref_index")
     resolved = salted_join(catalog.references, parents, parent_key, spread_by="fk_name")
     return own.withColumnRenamed("constraint_name", "fk_name").join(resolved, _FOREIGN_KEY)
 

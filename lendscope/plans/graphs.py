@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from lendscope.plans.lineage import materialize, materialize_counting
 from lendscope.plans.sizing import are_few
-from lendscope.plans.skew import find_hot_keys, salted_join
+from lendscope.plans.skew import HotKeys, find_hot_keys, salted_join
 
 NODE = ["graph", "node"]
 
@@ -69,23 +69,24 @@ def connected_components(edges: DataFrame) -> DataFrame:
     labels = links.groupBy("graph", F.col("src").alias("node")).agg(
         F.min(F.least("src", "dst")).alias("component")
     )
+    hubs = find_hot_keys(links, ["graph", "src"])
     changed = True
     while changed:
         labels, (changed,) = materialize_counting(
-            _hook_and_flatten(labels, links), F.col("component") != F.col("previous")
+            _hook_and_flatten(labels, links, hubs), F.col("component") != F.col("previous")
         )
         labels = labels.drop("previous")
     return labels
 
 
-def _hook_and_flatten(labels: DataFrame, links: DataFrame) -> DataFrame:
+def _hook_and_flatten(labels: DataFrame, links: DataFrame, hubs: HotKeys) -> DataFrame:
     leaders = labels.select(
         "graph", F.col("node").alias("component"), F.col("component").alias("offer")
     )
-    own = labels.join(leaders, ["graph", "component"])
-    from_neighbours = links.join(
-        own.select("graph", F.col("node").alias("src"), "offer"), ["graph", "src"]
-    ).select("graph", F.col("dst").alias("node"), "offer")
+    own = salted_join(labels, leaders, ["graph", "component"], spread_by="node")
+    offers = own.select("graph", F.col("node").alias("src"), "offer")
+    passed_on = salted_join(links, offers, ["graph", "src"], spread_by="dst", hot=hubs)
+    from_neighbours = passed_on.select("graph", F.col("dst").alias("node"), "offer")
     best = (
         own.unionByName(from_neighbours, allowMissingColumns=True)
         .groupBy(*NODE)
