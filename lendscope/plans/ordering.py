@@ -6,7 +6,8 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from lendscope.plans.lineage import materialize
-from lendscope.plans.skew import HotKeys, can_be_skewed, find_hot_keys
+from lendscope.plans.skew import HotKeys, find_hot_keys
+from lendscope.sources.scratch import shared_root
 
 _RANGE = "_range"
 _CARRIED = "_carried"
@@ -44,12 +45,14 @@ def running_total(
     Ordinary groups take a plain window, and hot ones are cut into ranges. Pass ``hot``, found on
     a base table, when ``rows`` is too costly to search.
     """
+    # Only hot groups use the shared folder, but a job must not first miss it once its data grows.
+    shared_root(rows.sparkSession)
     if hot is None:
         hot = find_hot_keys(rows, group)
     if not hot:
         return _total_by_window(rows, group, order, value, name)
     ordinary = _total_by_window(rows.where(~hot.holds(group)), group, order, value, name)
-    large = _total_by_ranges(rows.where(hot.holds(group)), group, order, value, name)
+    large = running_total_by_ranges(rows.where(hot.holds(group)), group, order, value, name)
     return ordinary.unionByName(large)
 
 
@@ -69,8 +72,7 @@ def number_rows_in_large_groups(
     rows: DataFrame, group: Sequence[str], order: Sequence[Column | str], name: str
 ) -> DataFrame:
     """Like ``number_rows``, for groups such as regions that all grow with the data."""
-    add_total = _total_by_ranges if can_be_skewed(rows) else _total_by_window
-    return add_total(rows, group, order, F.lit(1), name)
+    return running_total_by_ranges(rows, group, order, F.lit(1), name)
 
 
 def _so_far(group: Sequence[str], order: Sequence[Column | str]) -> WindowSpec:
@@ -83,7 +85,7 @@ def _total_by_window(
     return rows.withColumn(name, F.sum(value).over(_so_far(group, order)))
 
 
-def _total_by_ranges(
+def running_total_by_ranges(
     rows: DataFrame, group: Sequence[str], order: Sequence[Column | str], value: Column, name: str
 ) -> DataFrame:
     """Sum within evenly filled ranges, then add what each range carries over from earlier ones."""

@@ -19,6 +19,11 @@ def input_sizes(rows: DataFrame) -> list[int]:
     return [int(leaves.apply(i).computeStats().sizeInBytes()) for i in range(leaves.size())]
 
 
+def shuffle_partitions(rows: DataFrame) -> int:
+    """The number of tasks among which the session divides a shuffle."""
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
 def is_small(rows: DataFrame) -> bool:
     """Whether a selection comes from so little data that it may be broadcast."""
     return sum(input_sizes(rows)) <= MAX_BROADCAST_BYTES

@@ -12,7 +12,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lendscope.plans.sizing import input_sizes
+from lendscope.plans.sizing import input_sizes, shuffle_partitions
 
 # Session settings: the rows of one key that a task may take, and the input size up to which a
 # table is too small for skew to matter.
@@ -24,15 +24,16 @@ _DEFAULTS = {ROWS_PER_SLICE: 100_000, MIN_INPUT_BYTES: 4 * 1024**2}
 MAX_HOT_KEYS = 1000
 MAX_SLICES = 4096
 _SIGHTINGS_PER_SLICE = 100
+_LEAST_HEAVY_ROWS = 256
 _SLICE = "_slice"
 
 
 @dataclass(frozen=True)
 class HotKeys:
-    """Hashes of the keys that are too frequent for one task, and how many ways to split them."""
+    """Hashes of the keys that are too frequent for one task, and how many ways to split each."""
 
     hashes: tuple[int, ...] = ()
-    slices: int = 1
+    slices: tuple[int, ...] = ()
 
     def __bool__(self) -> bool:
         return bool(self.hashes)
@@ -40,6 +41,14 @@ class HotKeys:
     def holds(self, key: Sequence[Column | str]) -> Column:
         return F.xxhash64(*key).isin(*self.hashes)
 
+    def slices_of(self, key: Sequence[Column | str]) -> Column:
+        """The number of slices of a row's key: one unless it is hot."""
+        count = F.lit(1)
+        for size in sorted(set(self.slices)):
+            hashes = [value for value, own in zip(self.hashes, self.slices) if own == size]
+            count = F.when(F.xxhash64(*key).isin(hashes), size).otherwise(count)
+        return count
+
 
 def can_be_skewed(rows: DataFrame) -> bool:
     """Whether the rows come from a table large enough for one group to hold up a job."""
@@ -53,7 +62,18 @@ def find_hot_keys(rows: DataFrame, key: Sequence[str]) -> HotKeys:
     """
     if not can_be_skewed(rows):
         return HotKeys()
-    rows_per_slice = _setting(rows, ROWS_PER_SLICE)
+    return _keys_above(rows, key, _setting(rows, ROWS_PER_SLICE))
+
+
+def find_heavy_keys(rows: DataFrame, key: Sequence[str], row_count: int) -> HotKeys:
+    """Like ``find_hot_keys`` for rows of a known number: keys that would fill a whole partition."""
+    if row_count <= _LEAST_HEAVY_ROWS:
+        return HotKeys()
+    even_share = row_count // shuffle_partitions(rows)
+    return _keys_above(rows, key, max(_LEAST_HEAVY_ROWS, even_share))
+
+
+def _keys_above(rows: DataFrame, key: Sequence[str], rows_per_slice: int) -> HotKeys:
     fraction = min(1.0, _SIGHTINGS_PER_SLICE / rows_per_slice)
     hottest = (
         rows.select(F.xxhash64(*key).alias("key_hash"))
@@ -64,10 +84,9 @@ def find_hot_keys(rows: DataFrame, key: Sequence[str]) -> HotKeys:
         .orderBy(F.desc("slices"))
         .take(MAX_HOT_KEYS)
     )
-    if not hottest:
-        return HotKeys()
-    slices = min(MAX_SLICES, 4 * math.ceil(hottest[0].slices))
-    return HotKeys(tuple(row.key_hash for row in hottest), slices)
+    # Powers of two keep the expression that looks the number up short.
+    slices = (min(MAX_SLICES, 4 << math.ceil(math.log2(row.slices))) for row in hottest)
+    return HotKeys(tuple(row.key_hash for row in hottest), tuple(slices))
 
 
 def salted_join(
@@ -88,9 +107,9 @@ def salted_join(
     hot = _checked_hot_keys(facts, lookup, key, how, hot)
     if not hot:
         return facts.join(lookup, list(key), how)
-    one_slice = F.when(hot.holds(key), F.pmod(F.hash(spread_by), F.lit(hot.slices))).otherwise(0)
-    last_slice = F.when(hot.holds(key), hot.slices - 1).otherwise(0)
-    repeated = lookup.withColumn(_SLICE, F.explode(F.sequence(F.lit(0), last_slice)))
+    slices = hot.slices_of(key)
+    one_slice = F.pmod(F.hash(spread_by), slices)
+    repeated = lookup.withColumn(_SLICE, F.explode(F.sequence(F.lit(0), slices - 1)))
     return facts.withColumn(_SLICE, one_slice).join(repeated, [*key, _SLICE], how).drop(_SLICE)
 
 

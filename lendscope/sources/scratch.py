@@ -10,12 +10,13 @@ from lendscope.sources.files import Location
 
 def scratch_folder(spark: SparkSession) -> str:
     """A new, empty folder under ``spark.checkpoint.dir`` that lasts as long as the application."""
-    path = f"{_shared_root(spark)}/lendscope-{uuid.uuid4().hex}"
+    path = f"{shared_root(spark)}/lendscope-{uuid.uuid4().hex}"
     Location(spark, path).create_folder(temporary=True)
     return path
 
 
-def _shared_root(spark: SparkSession) -> str:
+def shared_root(spark: SparkSession) -> str:
+    """The folder for intermediate results. Only a session on one machine may leave it unset."""
     context = spark.sparkContext
     root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if root:

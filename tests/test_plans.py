@@ -52,7 +52,7 @@ def test_hot_keys_are_found_only_in_large_inputs(spark, facts):
     large = spark.range(3_000_000).select(F.when(F.col("id") % 3 > 0, F.col("id")).alias("key"))
     hot = skew.find_hot_keys(large, ["key"])
     assert large.where(hot.holds(["key"])).distinct().collect() == [(None,)]
-    assert hot.slices >= 10
+    assert min(hot.slices) >= 10
 
 
 def test_a_salted_join_rejects_what_it_would_get_wrong(spark, facts, as_if_large):
