@@ -18,7 +18,10 @@ _RAW_SHARE = 1e-3
 
 @dataclass(frozen=True)
 class BoostedTrees:
-    """Complete binary trees in heap order, a row each, whose leaves add up to log-odds."""
+    """Complete binary trees in heap order, a row each, whose leaves add up to log-odds.
+
+    The odds never fall when a feature rises, so a few wrong labels cannot carve out exceptions.
+    """
 
     base: float
     features: np.ndarray
@@ -99,24 +102,31 @@ def _grow(bins: np.ndarray, residuals: np.ndarray, weights: np.ndarray) -> tuple
     """One tree's features, split bins and leaf values, and the leaf of every row."""
     each = np.arange(len(residuals))
     node, features, splits = np.zeros(len(each), int), [], []
+    low, high = np.array([-np.inf]), np.array([np.inf])
     for depth in range(DEPTH):
-        cells = bins + node * _BINS
-        left, left_weight = (_left_sums(cells, own, 1 << depth) for own in (residuals, weights))
-        right, right_weight = left[..., -1:] - left, left_weight[..., -1:] - left_weight
-        gains = left**2 / (left_weight + _L2) + right**2 / (right_weight + _L2)
-        feature, split = np.divmod(gains.reshape(1 << depth, -1).argmax(axis=1), _BINS)
+        nodes, cells = np.arange(1 << depth), bins + node * _BINS
+        total, weight = (_side_sums(cells, own, len(nodes)) for own in (residuals, weights))
+        values = np.clip(total / (weight + _L2), low[:, None, None], high[:, None, None])
+        gains = (values * (2 * total - values * (weight + _L2))).sum(axis=0)
+        # The last bin sends every row left, so a node may always stay unsplit.
+        values[1, ..., -1] = values[0, ..., -1]
+        gains[values[0] > values[1]] = -np.inf
+        feature, split = np.divmod(gains.reshape(len(nodes), -1).argmax(axis=1), _BINS)
         node = 2 * node + (bins[feature[node], each] > split[node])
         features.append(feature)
         splits.append(split)
-    total, weight = (np.bincount(node, own, 1 << DEPTH) for own in (residuals, weights))
-    leaves = LEARNING_RATE * total / (weight + _L2)
+        children = values[:, nodes, feature, split]
+        middle = children.mean(axis=0)
+        low, high = np.column_stack([low, middle]).ravel(), np.column_stack([middle, high]).ravel()
+    leaves = LEARNING_RATE * children.T.ravel()
     return np.concatenate(features), np.concatenate(splits), leaves, node
 
 
-def _left_sums(cells: np.ndarray, values: np.ndarray, nodes: int) -> np.ndarray:
-    """By node, feature and bin, the sum of the values in that bin and the lower ones."""
+def _side_sums(cells: np.ndarray, values: np.ndarray, nodes: int) -> np.ndarray:
+    """By side, node, feature and bin, the sum of the values that a split there sends that way."""
     sums = [np.bincount(own, values, nodes * _BINS).reshape(nodes, _BINS) for own in cells]
-    return np.stack(sums, axis=1).cumsum(axis=2)
+    left = np.stack(sums, axis=1).cumsum(axis=2)
+    return np.stack([left, left[..., -1:] - left])
 
 
 def _sigmoid(margins: np.ndarray) -> np.ndarray:

@@ -5,10 +5,9 @@ lexicon fits the texts it was learned from too well, so the trees see each train
 lexicon that was learned without the text's fold. Near copies mostly share a fold.
 """
 
-import operator
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
-from functools import partial, reduce
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -25,9 +24,10 @@ from lendscope.plans.lineage import materialize
 FOLDS = 6
 THRESHOLD = 0.5
 
-# For each lexicon: whether it holds stems, in how many folds a term must mark a toxic text, and
-# the least share of its texts that are toxic, with one clean text added as a doubt.
-_LEXICON_RULES = {"strong": (False, 3, 0.8), "weak": (False, 2, 0.6), "stems": (True, 3, 0.75)}
+# What is assumed of terms of abuse: their share of the vocabulary, and how many of the texts that
+# hold one are toxic. Any other term falls on toxic texts as often as terms do on average.
+_ABUSIVE_TERMS = 0.002
+_TOXIC_IF_ABUSIVE = 0.9
 
 _BYTES_AT_ONCE = 8 * 1024**2
 
@@ -69,7 +69,7 @@ def train_toxicity_model(
         partial(_describe, without_fold), "doc_id long, toxic int, fold int, features array<float>"
     )
     table = table.toArrow().sort_by("doc_id")
-    rows = table["features"].combine_chunks().flatten().to_numpy().reshape(-1, len(FEATURES))
+    rows = _as_matrix(table["features"], len(FEATURES))
     trees = CalibratedTrees.fit(rows, table["toxic"].to_numpy(), table["fold"].to_numpy() % 2 == 0)
     return ToxicityModel(lexicon, trees)
 
@@ -103,30 +103,43 @@ def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = THRESHO
 
 def _learn_lexicons(examples: DataFrame) -> list[Lexicon]:
     """A lexicon without each fold in turn, and last the one from all folds."""
-    sightings = examples.mapInArrow(_count_terms, "term string, is_stem boolean, texts array<int>")
-    sums = [F.sum(F.col("texts")[cell]) for cell in range(2 * FOLDS)]
-    terms = sightings.groupBy("term", "is_stem").agg(F.array(*sums).alias("texts"))
-    member_of = {
-        name: F.array(*(_qualifies(left_out, *rule) for left_out in range(FOLDS + 1)))
-        for name, rule in _LEXICON_RULES.items()
-    }
-    listed = (
-        terms.select("term", *(flags.alias(name) for name, flags in member_of.items()))
-        .where(F.array_contains(F.concat(*member_of), True))
-        .collect()
+    clean, toxic = (
+        F.array(*(F.sum(F.col("texts")[2 * fold + label]) for fold in range(FOLDS)))
+        for label in (0, 1)
     )
-    return [
-        Lexicon(*(tuple(sorted(row.term for row in listed if row[name][at])) for name in member_of))
-        for at in range(FOLDS + 1)
-    ]
-
-
-def _qualifies(left_out: int, is_stem: bool, least_folds: int, least_share: float) -> Column:
-    folds = [fold for fold in range(FOLDS) if fold != left_out]
-    clean, toxic = ([F.col("texts")[2 * fold + label] for fold in folds] for label in (0, 1))
-    spread = reduce(operator.add, ((count > 0).cast("int") for count in toxic))
-    share = reduce(operator.add, toxic) / (reduce(operator.add, clean + toxic) + 1)
-    return (F.col("is_stem") == is_stem) & (spread >= least_folds) & (share >= least_share)
+    clean_total, toxic_total = (
+        sum(F.col(name)[fold] for fold in range(FOLDS)) for name in ("clean", "toxic")
+    )
+    # The other terms get no weight, whichever fold is left out.
+    leaning_toxic = (
+        examples.mapInArrow(_count_terms, "term string, is_stem boolean, texts array<int>")
+        .groupBy("term", "is_stem")
+        .agg(clean.alias("clean"), toxic.alias("toxic"))
+        .where(toxic_total > clean_total - F.array_max("clean") + 1)
+        .toArrow()
+    )
+    size = F.octet_length("text")
+    (toxic_share,) = examples.agg(F.try_divide(F.sum(size * F.col("toxic")), F.sum(size))).first()
+    return [_lexicon(leaning_toxic, toxic_share or 0, left_out) for left_out in range(FOLDS + 1)]
+
+
+def _lexicon(terms: pa.Table, toxic_share: float, left_out: int) -> Lexicon:
+    """Weigh each term by the chance, given its texts' labels, that it is a term of abuse."""
+    if not 0 < toxic_share < _TOXIC_IF_ABUSIVE:
+        return Lexicon({}, {})
+    is_used = np.arange(FOLDS) != left_out
+    clean, toxic = (_as_matrix(terms[name], FOLDS)[:, is_used] for name in ("clean", "toxic"))
+    # Many sightings in few folds are likely to be copies of one text, and count for less.
+    credit = np.minimum(1, 3.0 ** ((toxic > 0).sum(axis=1) - 1) / np.maximum(toxic.sum(axis=1), 1))
+    clean, toxic = clean.sum(axis=1), toxic.sum(axis=1)
+    evidence = toxic * np.log(_TOXIC_IF_ABUSIVE / toxic_share)
+    evidence += clean * np.log((1 - _TOXIC_IF_ABUSIVE) / (1 - toxic_share))
+    weights = np.round(0.5 + 0.5 * np.tanh((credit * evidence + np.log(_ABUSIVE_TERMS)) / 2), 2)
+    weighed = terms.select(["term", "is_stem"]).append_column("weight", pa.array(weights))
+    lexicons = ({}, {})
+    for row in weighed.filter(toxic > clean + 1).to_pylist():
+        lexicons[row["is_stem"]][row["term"]] = row["weight"]
+    return Lexicon(*lexicons)
 
 
 def _folds(texts: pa.Array) -> pa.Array:
@@ -175,3 +188,7 @@ def _bounded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def _as_lists(matrix: np.ndarray) -> pa.ListArray:
     return pa.ListArray.from_arrays(np.arange(len(matrix) + 1) * matrix.shape[1], matrix.ravel())
+
+
+def _as_matrix(lists: pa.ChunkedArray, width: int) -> np.ndarray:
+    return lists.combine_chunks().flatten().to_numpy().reshape(-1, width)

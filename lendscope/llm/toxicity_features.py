@@ -2,6 +2,7 @@
 
 import re
 import string
+from collections.abc import Mapping
 from dataclasses import dataclass
 
 import numpy as np
@@ -24,10 +25,9 @@ SECOND_PERSON = tuple(
 )
 
 FEATURES = (
-    "words",
     *(
         f"{lexicon}_{measure}"
-        for lexicon in ("insult", "strong", "weak", "stem", "abuse")
+        for lexicon in ("abuse", "insult", "word", "stem", "blend")
         for measure in ("count", "density")
     ),
     "abuse_peak",
@@ -40,8 +40,10 @@ FEATURES = (
     "obfuscation_rate",
 )
 
-STEM_LETTERS = 4
+# A word counts as abuse outright from this weight on.
+_CERTAIN = 0.9
 
+_ENDING_LETTERS = 2
 _PEAK_WORDS = 50
 _EDGE_MARKS = ".,;:!?\"'()[]{}<>«»“”‘’¿¡…-_*"
 
@@ -60,11 +62,10 @@ _OBFUSCATED = "|".join(
 
 @dataclass(frozen=True)
 class Lexicon:
-    """What labels showed: words that nearly always or mostly mean abuse, and stems that do."""
+    """What labels showed: for words and for stems, the chance that each is a term of abuse."""
 
-    strong: tuple[str, ...] = ()
-    weak: tuple[str, ...] = ()
-    stems: tuple[str, ...] = ()
+    words: Mapping[str, float]
+    stems: Mapping[str, float]
 
 
 def normalize(words: pa.Array) -> tuple[pa.Array, np.ndarray]:
@@ -78,7 +79,8 @@ def normalize(words: pa.Array) -> tuple[pa.Array, np.ndarray]:
 
 
 def stems_of(terms: pa.Array) -> pa.Array:
-    return pc.utf8_slice_codeunits(terms, 0, STEM_LETTERS)
+    """Words without their last letters, which is where most languages inflect."""
+    return pc.utf8_slice_codeunits(terms, 0, -_ENDING_LETTERS)
 
 
 def text_features(texts: pa.Array, lexicon: Lexicon) -> np.ndarray:
@@ -95,14 +97,14 @@ def text_features(texts: pa.Array, lexicon: Lexicon) -> np.ndarray:
     def rate(per_word: np.ndarray) -> np.ndarray:
         return count(per_word) / np.maximum(sizes, 1)
 
-    is_insult, is_strong = _among(terms, INSULTS), _among(terms, lexicon.strong)
-    is_weak, has_stem = _among(terms, lexicon.weak), _among(stems_of(terms), lexicon.stems)
-    is_abuse, is_address = is_insult | is_strong | has_stem, _among(terms, SECOND_PERSON)
-    counts = [count(flags) for flags in (is_insult, is_strong, is_weak, has_stem, is_abuse)]
+    is_insult, is_address = _among(terms, INSULTS), _among(terms, SECOND_PERSON)
+    by_word, by_stem = _weights(terms, lexicon.words), _weights(stems_of(terms), lexicon.stems)
+    blend = np.maximum(is_insult, np.maximum(by_word, by_stem))
+    is_abuse = blend >= _CERTAIN
+    counts = [count(weights) for weights in (is_abuse, is_insult, by_word, by_stem, blend)]
     abuse, addresses = np.flatnonzero(is_abuse[codes]), np.flatnonzero(is_address[codes])
     capitals = count(_capitals(words))
     columns = [
-        sizes,
         *(value for own in counts for value in (own, own / np.maximum(sizes, 1))),
         _greatest(_hits_ahead(abuse, bounds[text_of[abuse] + 1]), text_of[abuse], len(texts)),
         rate(is_address),
@@ -143,6 +145,11 @@ def _greatest(values: np.ndarray, groups: np.ndarray, group_count: int) -> np.nd
     return greatest
 
 
+def _weights(terms: pa.Array, known: Mapping[str, float]) -> np.ndarray:
+    places = pc.index_in(terms, pa.array(list(known), terms.type)).fill_null(len(known))
+    return np.array([*known.values(), 0.0])[places.to_numpy()]
+
+
 def _among(terms: pa.Array, listed: tuple[str, ...]) -> np.ndarray:
     return _flags(pc.is_in(terms, pa.array(listed, terms.type)))
 
