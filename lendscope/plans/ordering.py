@@ -1,8 +1,8 @@
 """Ordered work within groups that may be too large for one task."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lendscope.plans.lineage import materialize
@@ -12,10 +12,10 @@ from lendscope.sources.scratch import shared_root
 _RANGE = "_range"
 _CARRIED = "_carried"
 
+Order = Sequence[Column | str]
 
-def top_per_group(
-    rows: DataFrame, group: Sequence[str], order: Sequence[Column | str], count: int
-) -> DataFrame:
+
+def top_per_group(rows: DataFrame, group: Sequence[str], order: Order, count: int) -> DataFrame:
     """Each group's first ``count`` rows, with their ``place`` from 1.
 
     Spark applies the limit in every map task too, so a large group is not shuffled whole.
@@ -24,23 +24,20 @@ def top_per_group(
     return rows.withColumn("place", place).where(F.col("place") <= count)
 
 
-def first_per_group(
-    rows: DataFrame, group: Sequence[str], order: Sequence[Column | str]
-) -> DataFrame:
+def first_per_group(rows: DataFrame, group: Sequence[str], order: Order) -> DataFrame:
     """Each group's first row."""
     return top_per_group(rows, group, order, 1).drop("place")
 
 
-def running_total(
+def running_totals(
     rows: DataFrame,
     group: Sequence[str],
-    order: Sequence[Column | str],
-    value: Column,
-    name: str,
+    order: Order,
+    values: Mapping[str, Column],
     *,
     hot: HotKeys | None = None,
 ) -> DataFrame:
-    """Add the sum of a non-null ``value`` over each row and those before it in its group.
+    """Add the sum of each of the non-null ``values`` over a row and those before it in its group.
 
     Ordinary groups take a plain window, and hot ones are cut into ranges. Pass ``hot``, found on
     a base table, when ``rows`` is too costly to search.
@@ -50,43 +47,55 @@ def running_total(
     if hot is None:
         hot = find_hot_keys(rows, group)
     if not hot:
-        return _total_by_window(rows, group, order, value, name)
-    ordinary = _total_by_window(rows.where(~hot.holds(group)), group, order, value, name)
-    large = running_total_by_ranges(rows.where(hot.holds(group)), group, order, value, name)
+        return _totals_by_window(rows, group, order, values)
+    ordinary = _totals_by_window(rows.where(~hot.holds(group)), group, order, values)
+    large = _totals_by_ranges(rows.where(hot.holds(group)), group, order, values)
     return ordinary.unionByName(large)
 
 
-def number_rows(
+def running_total(
     rows: DataFrame,
     group: Sequence[str],
-    order: Sequence[Column | str],
+    order: Order,
+    value: Column,
     name: str,
     *,
     hot: HotKeys | None = None,
+) -> DataFrame:
+    """``running_totals`` of a single value."""
+    return running_totals(rows, group, order, {name: value}, hot=hot)
+
+
+def running_total_by_ranges(
+    rows: DataFrame, group: Sequence[str], order: Order, value: Column, name: str
+) -> DataFrame:
+    """Like ``running_total``, for groups such as regions that all grow with the data."""
+    return _totals_by_ranges(rows, group, order, {name: value})
+
+
+def number_rows(
+    rows: DataFrame, group: Sequence[str], order: Order, name: str, *, hot: HotKeys | None = None
 ) -> DataFrame:
     """Number each group's rows from 1, as a bigint."""
     return running_total(rows, group, order, F.lit(1), name, hot=hot)
 
 
 def number_rows_in_large_groups(
-    rows: DataFrame, group: Sequence[str], order: Sequence[Column | str], name: str
+    rows: DataFrame, group: Sequence[str], order: Order, name: str
 ) -> DataFrame:
-    """Like ``number_rows``, for groups such as regions that all grow with the data."""
+    """Like ``number_rows``, for groups that all grow with the data."""
     return running_total_by_ranges(rows, group, order, F.lit(1), name)
 
 
-def _so_far(group: Sequence[str], order: Sequence[Column | str]) -> WindowSpec:
-    return Window.partitionBy(*group).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
-
-
-def _total_by_window(
-    rows: DataFrame, group: Sequence[str], order: Sequence[Column | str], value: Column, name: str
+def _totals_by_window(
+    rows: DataFrame, group: Sequence[str], order: Order, values: Mapping[str, Column]
 ) -> DataFrame:
-    return rows.withColumn(name, F.sum(value).over(_so_far(group, order)))
+    so_far = Window.partitionBy(*group).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    return rows.withColumns({name: F.sum(value).over(so_far) for name, value in values.items()})
 
 
-def running_total_by_ranges(
-    rows: DataFrame, group: Sequence[str], order: Sequence[Column | str], value: Column, name: str
+def _totals_by_ranges(
+    rows: DataFrame, group: Sequence[str], order: Order, values: Mapping[str, Column]
 ) -> DataFrame:
     """Sum within evenly filled ranges, then add what each range carries over from earlier ones."""
     # Range bounds differ from one execution to the next, so both passes read one written copy.
@@ -95,17 +104,23 @@ def running_total_by_ranges(
     )
     piece = [*group, _RANGE]
     earlier = Window.partitionBy(*group).orderBy(_RANGE).rowsBetween(Window.unboundedPreceding, -1)
+    sums = F.struct(*(F.sum(name).over(earlier).alias(name) for name in values))
     carried = (
         ranged.groupBy(*piece)
-        .agg(F.sum(value).alias(_CARRIED))
-        .select(F.struct(*piece).alias("_piece"), F.sum(_CARRIED).over(earlier).alias(_CARRIED))
+        .agg(*(F.sum(value).alias(name) for name, value in values.items()))
+        .select(F.struct(*piece), F.when(F.count("*").over(earlier) > 0, sums))
+        .toDF("_piece", _CARRIED)
         .where(F.col(_CARRIED).isNotNull())
     )
-    local = _total_by_window(ranged, piece, order, value, name)
-    total = F.col(name) + F.coalesce(_CARRIED, F.lit(0))
+    local = _totals_by_window(ranged, piece, order, values)
+
+    def total(name: str) -> Column:
+        both = F.col(name) + F.coalesce(F.col(_CARRIED)[name], F.lit(0))
+        return both.cast(local.schema[name].dataType)
+
     # Only a range's first group can have begun earlier: one row per shuffle partition at most.
     return (
         local.join(F.broadcast(carried), F.struct(*piece) == F.col("_piece"), "left")
-        .withColumn(name, total.cast(local.schema[name].dataType))
+        .withColumns({name: total(name) for name in values})
         .drop("_piece", _RANGE, _CARRIED)
     )

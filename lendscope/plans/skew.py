@@ -12,7 +12,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lendscope.plans.sizing import input_sizes, shuffle_partitions
+from lendscope.plans.sizing import input_sizes, is_small, shuffle_partitions
 
 # Session settings: the rows of one key that a task may take, and the input size up to which a
 # table is too small for skew to matter.
@@ -113,6 +113,15 @@ def salted_join(
     return facts.withColumn(_SLICE, one_slice).join(repeated, [*key, _SLICE], how).drop(_SLICE)
 
 
+def lookup_join(
+    facts: DataFrame, lookup: DataFrame, key: Sequence[str], how: str = "inner", *, spread_by: str
+) -> DataFrame:
+    """Join facts to a stored lookup: in place if it is small, or else by ``salted_join``."""
+    if is_small(lookup):
+        return facts.join(F.broadcast(lookup), list(key), how)
+    return salted_join(facts, lookup, key, how, spread_by=spread_by)
+
+
 def split_join(
     facts: DataFrame,
     lookup: DataFrame,
