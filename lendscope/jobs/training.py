@@ -18,7 +18,7 @@ def train_late_repayment(labelled: DataFrame, output: str) -> DataFrame:
     loans = materialize(labelled)
     with new_run(loans.sparkSession, output) as run:
         scorecard = fit_scorecard(loans.where(F.col("fold") == "train"))
-        scored = with_risk(loans, write_parquet(scorecard.coalesce(1), f"{run.path}/scorecard"))
+        scored = with_risk(loans, write_parquet(scorecard, f"{run.path}/scorecard"))
         _report(ranking_quality(scored.where(F.col("fold") == "test")), run)
         return scored
 

@@ -1,7 +1,7 @@
 """A scorecard for the risk that a loan is repaid late.
 
-The model is a logistic regression kept as a small table of weights. An analyst can read it, and
-scoring a portfolio is one column expression.
+The model is a logistic regression kept as a table of weights that an analyst can read: one for each
+numeric input, and one for every country, product and citizenship seen in training, however rare.
 """
 
 import math
@@ -15,8 +15,8 @@ from pyspark.sql import functions as F
 
 from lendscope.functions.nulls import or_zero
 from lendscope.operators.lending.history import repayment_record
-from lendscope.plans.sizing import collect_reference_rows
-from lendscope.plans.skew import salted_join
+from lendscope.plans.lineage import materialize
+from lendscope.plans.skew import lookup_join, salted_join
 from lendscope.sources.literals import small_table
 
 SCORECARD_SCHEMA = "feature string, level string, weight double"
@@ -26,9 +26,8 @@ INTERCEPT = "intercept"
 MEASURED_COLUMNS = ("amount", "points", "birth_date", "salary")
 CATEGORIES = ("country", "product_code", "citizenship")
 
-# A category value gets a weight of its own if this share of the training loans has it, which
-# bounds the size of the model.
-MIN_LEVEL_SHARE = 0.01
+# A level's weight is shrunk by this many standard errors, so that chance alone rarely gives it one.
+_LEVEL_DOUBT = 2.0
 
 # Sums over partitions differ in their last bits from run to run; rounded weights do not.
 _WEIGHT_DECIMALS = 5
@@ -49,17 +48,13 @@ def _measures() -> dict[str, Column]:
     }
 
 
-def _terms(names: list[tuple[str, str | None]]) -> list[Column]:
-    """The value of each ``(feature, level)`` for a loan."""
-    measures = {**_measures(), INTERCEPT: F.lit(1)}
-
-    def term(feature: str, level: str | None) -> Column:
-        if level is not None:
-            return F.col(feature).eqNullSafe(level).cast("double")
-        distance = or_zero(measures[feature].cast("double"))
-        return F.greatest(F.least(distance, F.lit(_MAX_DISTANCE)), F.lit(-_MAX_DISTANCE))
-
-    return [term(*name) for name in names]
+def _terms() -> dict[str, Column]:
+    """The measures as they enter the model."""
+    low, high = F.lit(-_MAX_DISTANCE), F.lit(_MAX_DISTANCE)
+    return {
+        name: F.greatest(F.least(or_zero(measure.cast("double")), high), low)
+        for name, measure in _measures().items()
+    }
 
 
 def label_loans(
@@ -95,34 +90,61 @@ def fit_scorecard(training: DataFrame) -> DataFrame:
     if late in (0, total):
         log_odds = math.log((late + 1) / (total - late + 1))
         return small_table(spark, [(INTERCEPT, None, log_odds)], SCORECARD_SCHEMA)
-    common_levels = (
-        training.unpivot([], list(CATEGORIES), "feature", "level")
-        .dropna()
-        .groupBy("feature", "level")
-        .count()
-        .where(F.col("count") >= MIN_LEVEL_SHARE * total)
-    )
-    names = [(name, None) for name in _measures()]
-    names += sorted((row.feature, row.level) for row in common_levels.collect())
     examples = training.select(
         F.col("is_late").cast("double").alias("label"),
-        array_to_vector(F.array(*_terms(names))).alias("features"),
+        array_to_vector(F.array(*_terms().values())).alias("features"),
     )
     # The lasso penalty keeps chance patterns out of a small sample and fades as it grows.
     learner = LogisticRegression(regParam=0.5 / math.sqrt(total), elasticNetParam=1.0, tol=1e-5)
     model = learner.fit(examples)
-    weights = zip([(INTERCEPT, None), *names], [model.intercept, *model.coefficients], strict=True)
-    rows = [(*name, round(float(weight), _WEIGHT_DECIMALS)) for name, weight in weights]
-    return small_table(spark, rows, SCORECARD_SCHEMA)
+    weights = zip([INTERCEPT, *_terms()], [model.intercept, *model.coefficients], strict=True)
+    rows = [(name, None, round(float(weight), _WEIGHT_DECIMALS)) for name, weight in weights]
+    scorecard = small_table(spark, rows, SCORECARD_SCHEMA)
+    scored = _with_measures(training, scorecard)
+    for feature in CATEGORIES:
+        levels = materialize(_level_weights(scored, feature))
+        scorecard, scored = scorecard.union(levels), _with_levels(scored, levels, feature)
+    return scorecard
 
 
 def with_risk(labelled: DataFrame, scorecard: DataFrame) -> DataFrame:
     """Add ``risk``, the probability of lateness that the scorecard gives. It is never null."""
-    rows = sorted(collect_reference_rows(scorecard, "weights"), key=lambda r: (r[0], r[1] or ""))
-    terms = _terms([(row.feature, row.level) for row in rows])
-    weighted = F.array(*(term * row.weight for term, row in zip(terms, rows, strict=True)))
-    log_odds = F.aggregate(weighted, F.lit(0.0), lambda total, part: total + part)
-    return labelled.withColumn("risk", 1 / (1 + F.exp(-log_odds)))
+    scored = _with_measures(labelled, scorecard)
+    for feature in CATEGORIES:
+        scored = _with_levels(scored, scorecard, feature)
+    return scored.select(*labelled.columns, _risk().alias("risk"))
+
+
+def _risk() -> Column:
+    return 1 / (1 + F.exp(-F.col("log_odds")))
+
+
+def _with_measures(loans: DataFrame, scorecard: DataFrame) -> DataFrame:
+    """Add the ``log_odds`` by the intercept and the few numeric inputs."""
+    terms = {**_terms(), INTERCEPT: F.lit(1.0)}
+    weights = sorted(scorecard.where(F.col("feature").isin(*terms)).collect())
+    return loans.withColumn("log_odds", sum(terms[row.feature] * row.weight for row in weights))
+
+
+def _with_levels(scored: DataFrame, scorecard: DataFrame, feature: str) -> DataFrame:
+    """Add each loan's weight for a category to its ``log_odds``. An unseen level adds nothing."""
+    levels = scorecard.where(F.col("feature") == feature).select("level", "weight")
+    joined = lookup_join(
+        scored, levels.toDF(feature, "weight"), [feature], "left", spread_by="loan_id"
+    )
+    return joined.withColumn("log_odds", F.col("log_odds") + or_zero("weight")).drop("weight")
+
+
+def _level_weights(scored: DataFrame, feature: str) -> DataFrame:
+    """For every level of a category, a shrunk Newton step on what the model still gets wrong."""
+    surprise = F.sum(F.col("is_late").cast("double") - _risk())
+    variance = F.sum(_risk() * (1 - _risk())) + 1
+    excess = F.greatest(F.abs(surprise) - _LEVEL_DOUBT * F.sqrt(variance), F.lit(0.0))
+    return (
+        scored.where(F.col(feature).isNotNull())
+        .groupBy(F.lit(feature).alias("feature"), F.col(feature).alias("level"))
+        .agg(F.round(F.signum(surprise) * excess / variance, _WEIGHT_DECIMALS).alias("weight"))
+    )
 
 
 def ranking_quality(scored: DataFrame) -> DataFrame:

@@ -1,21 +1,21 @@
 """Suggesting a procedure's category from the words of its source, by naive Bayes."""
 
+import math
 from collections.abc import Sequence
 
-from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import CountVectorizerModel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lendscope.functions.nulls import or_zero
-from lendscope.functions.text import distinct_words, first_prefix, words
-from lendscope.operators.catalog.model import Catalog
+from lendscope.functions.text import first_prefix, words
+from lendscope.operators.catalog.model import PROCEDURE, Catalog
 from lendscope.operators.catalog.procedures import KNOWN_PREFIXES
 from lendscope.plans.lineage import materialize
+from lendscope.plans.skew import lookup_join
 
-# Rare words, such as table and variable names, only add noise to the model.
-MIN_WORD_SHARE = 0.02
-MAX_VOCABULARY = 20_000
+# Every word starts as if it had been seen in this many sources without favouring any category. So
+# a name that a few sources share by chance says little, while no word is left out.
+PRIOR_SOURCES = 50
 
 # One name length in this many is held out, which keeps a procedure's snapshots in one fold.
 _FOLDS = 5
@@ -41,21 +41,27 @@ def suggest_categories(labelled: DataFrame) -> DataFrame:
     )
     sizes = dict(training.groupBy("category").count().collect())
     categories = sorted(sizes, key=lambda category: (-sizes[category], category))
-    vocabulary = _common_words(training, MIN_WORD_SHARE * sum(sizes.values()))
-    if not vocabulary:
-        most_frequent = F.lit(categories[0] if categories else None)
-        return labelled.withColumn("suggested", most_frequent.cast("string"))
-
-    counter = CountVectorizerModel.from_vocabulary(vocabulary, "words", "features")
-
-    def with_features(rows: DataFrame) -> DataFrame:
-        return counter.transform(rows.withColumn("words", words("source_text")))
-
-    label = F.array_position(F.lit(categories), F.col("category")) - 1
-    model = NaiveBayes().fit(with_features(training).withColumn("label", label))
-    suggested = F.get(F.lit(categories), F.col("prediction").cast("int"))
-    predicted = model.transform(with_features(labelled))
-    return predicted.select(*labelled.columns, suggested.alias("suggested"))
+    if not categories:
+        return labelled.withColumn("suggested", F.lit(None).cast("string"))
+
+    weights = _word_weights(training, categories)
+    occurrences = labelled.select(*PROCEDURE, F.explode(words("source_text")).alias("word"))
+    sums = (F.sum(F.col("weights")[index]) for index in range(len(categories)))
+    evidence = (
+        lookup_join(occurrences, weights, ["word"], spread_by="procedure_name")
+        .groupBy(*PROCEDURE)
+        .agg(F.array(*sums).alias("evidence"))
+    )
+    scores = F.array(
+        *(
+            or_zero(F.col("evidence")[index]) + math.log(sizes[category])
+            for index, category in enumerate(categories)
+        )
+    )
+    suggested = F.lit(categories)[F.array_position(scores, F.array_max(scores)) - 1]
+    return labelled.join(evidence, PROCEDURE, "left").select(
+        *labelled.columns, suggested.alias("suggested")
+    )
 
 
 def suggestion_quality(suggested: DataFrame) -> DataFrame:
@@ -71,7 +77,23 @@ def suggestion_quality(suggested: DataFrame) -> DataFrame:
     )
 
 
-def _common_words(training: DataFrame, min_sources: float) -> list[str]:
-    counts = training.select(F.explode(distinct_words("source_text")).alias("word")).groupBy("word")
-    common = counts.count().where(F.col("count") >= min_sources).orderBy(F.desc("count"), "word")
-    return [row.word for row in common.take(MAX_VOCABULARY)]
+def _word_weights(training: DataFrame, categories: Sequence[str]) -> DataFrame:
+    """Every training word with the log of how much likelier it is in each of the categories."""
+    places = range(len(categories))
+    counts = materialize(
+        training.select("category", F.xxhash64("source_text"), F.explode(words("source_text")))
+        .toDF("category", "source", "word")
+        .groupBy("word")
+        .agg(
+            F.array(*(F.count_if(F.col("category") == name) for name in categories)).alias("uses"),
+            F.count("*").alias("total"),
+            F.count_distinct("source").alias("sources"),
+        )
+    )
+    uses, sources = F.col("uses"), F.col("sources")
+    shares = counts.agg(*((F.sum(uses[at]) + 1) / (F.sum("total") + 1) for at in places)).first()
+    lifts = (uses[at] / F.col("total") / (shares[at] or 1) for at in places)
+    logs = (F.ln((sources * lift + PRIOR_SOURCES) / (sources + PRIOR_SOURCES)) for lift in lifts)
+    # Decimals add up alike in any order, so equal sources get equal suggestions.
+    weights = F.array(*(log.cast("decimal(8, 6)") for log in logs))
+    return materialize(counts.select("word", weights.alias("weights")))

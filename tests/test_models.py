@@ -1,3 +1,4 @@
+import random
 from collections import Counter
 
 import numpy as np
@@ -95,3 +96,27 @@ def test_suggestions_come_from_training_sources_not_names(spark, tables):
 )
 def test_suggestions_with_next_to_nothing_to_learn_from(spark, tables, training, suggested):
     assert suggestions(spark, tables, {"Z": "x", **training})["Z"] == ("unlabelled", suggested)
+
+
+def test_telling_words_count_however_rare_each_is(spark, tables, as_if_large):
+    pick, sources = random.Random(0), {}
+    for number in range(4000):
+        prefix = pick.choice(["HP_", "GET_", "FIND_", "PRINT_"])
+        name = f"{prefix}{number}{'X' * pick.randrange(5)}"
+        sources[name] = f"begin select v{number} from t_{prefix}{pick.randrange(30)} end"
+    found = suggestions(spark, tables, sources)
+    test = [name.startswith(suggested) for name, (fold, suggested) in found.items() if fold == "test"]
+    assert len(test) > 300 and np.mean(test) > 0.95
+
+
+def test_each_of_many_rare_products_gets_its_own_weight(spark, tables, output, as_if_large):
+    loans = [
+        {"loan_id": n, "product_code": f"p{n % 200}", "issued_on": day(-300 if n < 4000 else 0)}
+        for n in range(4400)
+    ]
+    operations = [late_repayment(n, n, 5 * (n % 2)) for n in range(4400)]
+    folder = tables(loans=loans, operations=operations)
+    scored = records(lending.late_repayment_model(spark, folder, output=output))
+    assert all((row["risk"] > 0.5) == row["is_late"] for row in scored)
+    scorecard = pq.read_table(published(spark, output, "scorecard"))
+    assert bag(scorecard, "feature")[("product_code",)] == 200
