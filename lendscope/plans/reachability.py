@@ -1,18 +1,27 @@
 """What reaches what in many graphs at once, without a row per reachable pair.
 
-This is a breadth-first search from all nodes together (Then et al., "The More the Merrier",
-2014). Each node is one bit, so a row of state follows 64 searches and only new bits travel.
+These are breadth-first searches run side by side (Then et al., "The More the Merrier", 2014). Each
+search is one bit, a row of state holds a word of them, and only new bits travel. The searches go
+in waves that are summed up as they end, so the state stays within ``WORDS_PER_WAVE`` rows per node.
 """
 
+import operator
+from collections.abc import Callable
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lendscope.plans.graphs import NODE, propagate, reverse
+from lendscope.plans.graphs import NODE, is_own, propagate, reverse
 from lendscope.plans.lineage import materialize
 from lendscope.plans.ordering import number_rows
 from lendscope.plans.skew import salted_join
 
-_WORD_BITS = 64
+WORDS_PER_WAVE = 32
+
+# A word is this many columns of 64 bits.
+LANES = 4
+_LANE_BITS = 64
 
 
 def reach_summary(edges: DataFrame) -> DataFrame:
@@ -21,16 +30,24 @@ def reach_summary(edges: DataFrame) -> DataFrame:
     ``reach_count`` is the number of other nodes, ``max_depth`` the longest of the shortest paths
     to them, and ``is_cyclic`` whether a path leads back to the node.
     """
-    own, heard = F.col("own"), F.col("heard")
-    return (
-        _reached_bits(edges)
-        .groupBy(*NODE)
-        .agg(
-            F.sum(F.bit_count(_without(heard, own))).alias("reach_count"),
-            F.max("depth").alias("max_depth"),
-            F.bool_or(heard.bitwiseAND(own) != 0).alias("is_cyclic"),
+    lanes = list(zip(_lanes("own"), _lanes("heard")))
+    others = sum(F.bit_count(_without(heard, own)) for own, heard in lanes)
+    is_back = _any_set([heard.bitwiseAND(own) for own, heard in lanes])
+
+    def summed(rows: DataFrame) -> DataFrame:
+        return rows.groupBy(*NODE).agg(
+            F.sum("reach_count").alias("reach_count"),
+            F.max("max_depth").alias("max_depth"),
+            F.bool_or("is_cyclic").alias("is_cyclic"),
         )
-    )
+
+    def summarise(bits: DataFrame) -> DataFrame:
+        own = {"reach_count": others, "max_depth": F.col("depth"), "is_cyclic": is_back}
+        return summed(bits.withColumns(own))
+
+    # A target's bit travels against the edges, so a node hears it if it reaches that target.
+    targets = _with_bit_numbers(edges.select("graph", F.col("dst").alias("node")), "node")
+    return summed(_in_waves(targets, reverse(edges), summarise, shortcuts=False))
 
 
 def count_reached(starts: DataFrame, edges: DataFrame) -> DataFrame:
@@ -39,64 +56,92 @@ def count_reached(starts: DataFrame, edges: DataFrame) -> DataFrame:
     ``starts`` holds distinct rows of ``(graph, node, label)``. The result has ``graph``,
     ``label``, ``start_count`` and ``reached_count``, which includes the starting nodes.
     """
-    bits = _reached_bits(edges).select(*NODE, "word", "own", "heard")
-    beyond_starts = _without(F.bit_or("heard"), F.bit_or("own"))
-    starts = materialize(starts)
-    further = (
-        salted_join(starts, bits, NODE, spread_by="label")
-        .groupBy("graph", "label", "word")
-        .agg(F.bit_count(beyond_starts).alias("further"))
-    )
-    start_count = F.count("node")
-    return (
-        starts.unionByName(further, allowMissingColumns=True)
-        .groupBy("graph", "label")
-        .agg(
-            start_count.alias("start_count"),
-            (start_count + F.coalesce(F.sum("further"), F.lit(0))).alias("reached_count"),
+
+    def summarise(bits: DataFrame) -> DataFrame:
+        further = F.array(*map(_without, _lanes("heard"), _lanes("own")))
+        counts = F.array(*(F.sum(F.getbit("bits", F.lit(bit))) for bit in range(_LANE_BITS)))
+        number = (F.col("word") * LANES + F.col("lane")) * _LANE_BITS + F.col("bit")
+        return (
+            bits.select("graph", "word", F.posexplode(further).alias("lane", "bits"))
+            .where(F.col("bits") != 0)
+            .groupBy("graph", "word", "lane")
+            .agg(counts.alias("counts"))
+            .select("*", F.posexplode("counts").alias("bit", "further"))
+            .select("graph", number.alias("number"), "further")
         )
+
+    label, starts = ["graph", "label"], materialize(starts)
+    labels = _with_bit_numbers(starts, "label")
+    searches = salted_join(starts, labels, label, spread_by="node")
+    further = _in_waves(searches, edges, summarise, shortcuts=True)
+    return (
+        labels.join(starts.groupBy(*label).agg(F.count("*").alias("start_count")), label)
+        .join(further, ["graph", "number"], "left")
+        .withColumn("reached_count", F.col("start_count") + F.coalesce("further", F.lit(0)))
+        .select(*label, "start_count", "reached_count")
     )
 
 
-def _reached_bits(edges: DataFrame) -> DataFrame:
-    """Per node and ``word`` of 64 targets: its ``own`` bit, those it reaches, and how far off.
+def _with_bit_numbers(rows: DataFrame, column: str) -> DataFrame:
+    """The distinct values of a column, with their ``number`` from 0 within each graph."""
+    numbered = number_rows(rows.select("graph", column).distinct(), ["graph"], [column], "number")
+    return materialize(numbered.withColumn("number", F.col("number") - 1))
+
+
+def _in_waves(
+    searches: DataFrame,
+    edges: DataFrame,
+    summarise: Callable[[DataFrame], DataFrame],
+    *,
+    shortcuts: bool,
+) -> DataFrame:
+    """Start each search ``number`` at its nodes, and gather what ``summarise`` makes of each wave.
 
-    A target's bit travels against the edges, so a node has ``heard`` it exactly if it reaches that
-    target. ``depth`` is the hop in which its last new bit came.
+    It gets a row per node and ``word``, with the bits that the node had of its ``own`` and those it
+    has ``heard``. Without shortcuts, ``depth`` is how far its last new bit had come.
     """
-    targets = edges.select("graph", F.col("dst").alias("node")).distinct()
-    numbered = number_rows(targets, ["graph"], ["node"], "number")
-    index = F.col("number") - 1
-    bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), (index % _WORD_BITS).cast("int"))
-    state = numbered.select(
-        *NODE,
-        F.floor(index / _WORD_BITS).alias("word"),
-        bit.alias("own"),
-        F.lit(0).cast("bigint").alias("heard"),
-        bit.alias("fresh"),
-        F.lit(0).alias("hop"),
-        F.lit(0).alias("depth"),
-        F.lit(True).alias("active"),
-    )
-    return propagate(state, reverse(edges), [*NODE, "word"], _absorb_bits())
+    number = F.col("number")
+    word, lane = F.floor(number / (LANES * _LANE_BITS)), F.floor(number / _LANE_BITS) % LANES
+    bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), (number % _LANE_BITS).cast("int"))
+    first = {"hop": F.lit(0), "depth": F.lit(0), "active": F.lit(True)}
+    for index in range(LANES):
+        own = F.bit_or(F.when(lane == index, bit).otherwise(0))
+        first |= {f"own_{index}": own, f"fresh_{index}": own, f"heard_{index}": own * 0}
+
+    (last_word,) = searches.agg(F.max(word)).first()
+    waves = []
+    for begin in range(0, (last_word or 0) + 1, WORDS_PER_WAVE):
+        state = (
+            searches.where(word.between(begin, begin + WORDS_PER_WAVE - 1))
+            .groupBy(*NODE, word.alias("word"))
+            .agg(*(value.alias(name) for name, value in first.items()))
+        )
+        ended = propagate(state, edges, ["graph", "word"], _absorb_bits(), shortcuts=shortcuts)
+        waves.append(materialize(summarise(ended)))
+    return reduce(DataFrame.unionByName, waves)
 
 
 def _absorb_bits() -> list[Column]:
     def kept(column: str) -> Column:
-        return F.when(F.col("is_own"), F.col(column)).otherwise(0)
-
-    own, heard = F.bit_or(kept("own")), F.bit_or(kept("heard"))
-    arriving = F.bit_or(F.when(F.col("is_own"), 0).otherwise(F.col("fresh")))
-    fresh = _without(arriving, own.bitwiseOR(heard))
-    hop = F.max("hop") + 1
-    return [
-        own.alias("own"),
-        heard.bitwiseOR(arriving).alias("heard"),
-        fresh.alias("fresh"),
-        hop.alias("hop"),
-        F.when(fresh != 0, hop).otherwise(F.max(kept("depth"))).alias("depth"),
-        (fresh != 0).alias("active"),
-    ]
+        return F.when(is_own(), F.col(column)).otherwise(0)
+
+    state = {"hop": F.max("hop") + 1}
+    for lane in range(LANES):
+        own, heard = F.bit_or(kept(f"own_{lane}")), F.bit_or(kept(f"heard_{lane}"))
+        arriving = F.bit_or(F.when(is_own(), 0).otherwise(F.col(f"fresh_{lane}")))
+        state[f"own_{lane}"], state[f"heard_{lane}"] = own, heard.bitwiseOR(arriving)
+        state[f"fresh_{lane}"] = _without(arriving, own.bitwiseOR(heard))
+    state["active"] = _any_set([state[f"fresh_{lane}"] for lane in range(LANES)])
+    state["depth"] = F.when(state["active"], state["hop"]).otherwise(F.max(kept("depth")))
+    return [value.alias(name) for name, value in state.items()]
+
+
+def _lanes(name: str) -> list[Column]:
+    return [F.col(f"{name}_{lane}") for lane in range(LANES)]
+
+
+def _any_set(lanes: list[Column]) -> Column:
+    return reduce(operator.or_, (bits != 0 for bits in lanes))
 
 
 def _without(bits: Column, others: Column) -> Column:

@@ -3,12 +3,13 @@
 import random
 from collections import Counter, defaultdict
 from functools import cache
+from unittest.mock import Mock
 
 import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from lendscope.plans import graphs, sizing, skew
+from lendscope.plans import graphs, reachability, sizing, skew
 from lendscope.plans.forests import find_roots
 from lendscope.plans.ordering import number_rows_in_large_groups, running_total
 from lendscope.plans.reachability import count_reached, reach_summary
@@ -170,3 +171,20 @@ def test_count_reached(spark, edges):
         small_table(spark, edges, EDGES),
     )
     assert by_node(result) == {key: (carriers[key], len(nodes)) for key, nodes in reached.items()}
+
+
+def test_searches_in_several_waves_with_finished_ones_put_aside(spark, edges, monkeypatch):
+    monkeypatch.setattr(reachability, "LANES", 1)
+    monkeypatch.setattr(reachability, "WORDS_PER_WAVE", 1)
+    monkeypatch.setattr(sizing, "MAX_BROADCAST_ROWS", 0)
+    test_reach_summary(spark, edges)
+    test_count_reached(spark, edges)
+
+
+def test_a_deep_chain_takes_few_passes(spark, monkeypatch):
+    passes = Mock(wraps=graphs._hops)
+    monkeypatch.setattr(graphs, "_hops", passes)
+    chain = [(1, n, n + 1) for n in range(300)] + [(1, 0, 200), (1, -1, 100)]
+    levels = by_node(graphs.longest_path_levels(small_table(spark, chain, EDGES)))
+    assert levels == {(1, n): max(n, 0) for n in range(-1, 301)}
+    assert passes.call_count < 10
