@@ -97,7 +97,26 @@ SCHEMAS = {
         fee_legacy_id string, event_type int, debit_code string, credit_code string,
         packet_date date, packet_kind int, invalid int, excel_done int, user_no int
     """,
+    # A loan's own principal and interest accounts in both charts. Key: loan_id, role.
+    "loan_accounts": "loan_id bigint, role string, account_id bigint, legacy_id string",
+    # All that a loan is charged over its life, before any payment. Key: loan_id, line_no.
+    "opening_debts": """
+        loan_id bigint, line_no int, due date, charges decimal(18,2), interest decimal(18,2),
+        principal decimal(18,2)
+    """,
+    # The number behind each phone id. Key: phone_id.
+    "phones": "phone_id bigint, phone_no string",
+    # The raw system tables of database snapshots; sys_table says which one a row is from.
+    "sys_rows": """
+        db_id bigint, sys_table string, relation_name string, system_flag int, view_blr binary,
+        view_source binary, field_name string, field_source string, field_position int,
+        null_flag int, default_source binary, description binary, field_type int,
+        field_sub_type int, field_length int, field_precision int, field_scale int, char_len int,
+        constraint_name string, constraint_type string, index_name string, const_name_uq string,
+        unique_flag int, foreign_key string, procedure_name string, procedure_source binary,
+        trigger_name string, trigger_source binary
+    """,
 }
 
-# Binary columns that hold UTF-8 text, by table.
+# Binary columns that hold UTF-8 text, by table, for jobs that have no catalog to ask.
 TEXT_BLOBS = {"persons": ("note",)}

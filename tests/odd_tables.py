@@ -283,6 +283,18 @@ class _Maker:
             state = {"invalid": self.one(0, 0, 1), "excel_done": self.one(0, 1), "user_no": n}
             yield row("packet", f"P{n}", packet_date=self.date(), packet_kind=self.flag(1), **state)
 
+    def loan_accounts(self):
+        for loan_id in range(1, 203):
+            for role in self.random.sample(("principal", "interest", "other"), 2):
+                accounts = {"account_id": self.id(30), "legacy_id": self.one(*LEGACY_KEYS, "L0")}
+                yield {"loan_id": loan_id, "role": role, **accounts}
+
+    def opening_debts(self):
+        for loan_id in range(1, 203):
+            for line_no in range(12 if loan_id == 1 else self.random.randrange(4)):
+                amounts = {name: self.amount() for name in ("charges", "interest", "principal")}
+                yield {"loan_id": loan_id, "line_no": line_no, "due": self.date(), **amounts}
+
     def padded(self, name):
         return name and self.random.choice(("", "", " ")) + name + " " * self.random.randint(0, 3)
 
@@ -390,4 +402,7 @@ def odd_tables(seed):
         "contact_changes": make.with_copies(numbered(make.contact_change, 150)),
         "catalog_rows": [row for db_id in (1, 2, 3) for row in make.snapshot(db_id)],
         "lookups": list(make.lookups()),
+        "loan_accounts": list(make.loan_accounts()),
+        "opening_debts": list(make.opening_debts()),
+        "phones": [{"phone_id": n, "phone_no": make.one("", "+0 555 0100")} for n in range(3)],
     }

@@ -92,6 +92,11 @@ def keyed(result, key, *columns):
     return picked if len(columns) > 1 else {name: value for name, (value,) in picked.items()}
 
 
+def assert_rows(result, *rows):
+    """The result holds exactly these tuples, in any order."""
+    assert bag(result) == Counter(rows)
+
+
 def assert_matches_sql(result, folder, sql):
     actual, expected = _as_arrow(result), run_sql(folder, sql)
     assert actual.column_names == expected.column_names
