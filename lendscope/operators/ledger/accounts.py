@@ -1,13 +1,13 @@
 """Attaching accounts to postings, and the links between the two charts of accounts."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lendscope.functions.lists import only_fields
 from lendscope.functions.nulls import holds, or_zero
 from lendscope.operators.lookups import Lookups
 from lendscope.plans.sizing import broadcast_if_small
-from lendscope.plans.skew import find_hot_keys, split_join
+from lendscope.plans.skew import HotKeys, find_hot_keys, salted_join
 
 SIDES = ("debit", "credit")
 
@@ -17,19 +17,51 @@ def with_accounts(
 ) -> DataFrame:
     """Add every column of ``accounts`` twice, prefixed ``debit_`` and ``credit_``.
 
-    A few of the lender's own accounts are on one side of most postings, and are joined in place.
-    Those accounts are looked for in ``ledger``, if ``postings`` is too costly to compute twice.
+    A few of the lender's own accounts are on one side of most postings. That side is joined in
+    place and only the other is shuffled, which takes two passes over the postings. If they are too
+    costly to compute twice, pass the ``ledger`` that they come from, and both sides are salted.
     """
     details = [name for name in accounts.columns if name != "account_id"]
-    joined = postings
+    described = accounts.select("account_id", F.struct(*details).alias("details"))
+    either_side = F.explode(F.array("debit_id", "credit_id")).alias("account_id")
+    hot = find_hot_keys((postings if ledger is None else ledger).select(either_side), ["account_id"])
+    if hot and ledger is None:
+        has_hot_side = hot.holds(["debit_id"]) | hot.holds(["credit_id"])
+        joined = _join_hot_side_in_place(postings.where(has_hot_side), described, how, hot)
+        others = _join_each_side(postings.where(~has_hot_side), described, how, HotKeys())
+        joined = joined.unionByName(others)
+    else:
+        joined = _join_each_side(postings, described, how, hot)
+    added = (F.col(side)[name].alias(f"{side}_{name}") for side in SIDES for name in details)
+    return joined.select(*postings.columns, *added)
+
+
+def _join_each_side(postings: DataFrame, described: DataFrame, how: str, hot: HotKeys) -> DataFrame:
     for side in SIDES:
-        key = [f"{side}_id"]
-        renamed = accounts.select("account_id", *details).toDF(
-            *key, *(f"{side}_{name}" for name in details)
-        )
-        hot = find_hot_keys(postings if ledger is None else ledger, key)
-        joined = split_join(joined, renamed, key, how, hot=hot)
-    return joined
+        key, own = [f"{side}_id"], described.toDF(f"{side}_id", side)
+        postings = salted_join(postings, own, key, how, spread_by="posting_id", hot=hot)
+    return postings
+
+
+def _join_hot_side_in_place(
+    postings: DataFrame, described: DataFrame, how: str, hot: HotKeys
+) -> DataFrame:
+    def by_hot_side(if_debit: str, if_credit: str) -> Column:
+        return F.when(hot.holds(["debit_id"]), F.col(if_debit)).otherwise(F.col(if_credit))
+
+    # An account has one row, so no more rows are broadcast than there are hot keys.
+    busiest = F.broadcast(described.where(hot.holds(["account_id"])).toDF("hot_id", "hot"))
+    half_done = (
+        postings.withColumn("hot_id", by_hot_side("debit_id", "credit_id"))
+        .join(busiest, "hot_id", how)
+        .withColumn("other_id", by_hot_side("credit_id", "debit_id"))
+    )
+    others = described.toDF("other_id", "other")
+    return salted_join(half_done, others, ["other_id"], how, spread_by="posting_id", hot=hot).select(
+        *postings.columns,
+        by_hot_side("hot", "other").alias("debit"),
+        by_hot_side("other", "hot").alias("credit"),
+    )
 
 
 def posting_sides(postings: DataFrame) -> DataFrame:

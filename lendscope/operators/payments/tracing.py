@@ -29,12 +29,14 @@ def by_message(
     the operation carries the id itself. The two cases are built apart and cannot overlap, which
     avoids both a join on an OR and a distinct.
     """
+    has_message = F.col("message_id").isNotNull()
+    hot = None if messages is None else find_hot_keys(journal.where(has_message), ["message_id"])
 
     def with_message(rows: DataFrame) -> DataFrame:
-        linked = rows.where(F.col("message_id").isNotNull())
+        linked = rows.where(has_message)
         if messages is None:
             return linked
-        return salted_join(linked, messages, ["message_id"], spread_by="operation_id")
+        return salted_join(linked, messages, ["message_id"], spread_by="operation_id", hot=hot)
 
     heads = with_message(journal.select("operation_id", "message_id"))
     children = salted_join(
@@ -143,19 +145,26 @@ def latest_comparison_postings(
     lookups: Lookups,
     gateways: Sequence[str],
     count: int,
+    leave_out: str | None = None,
 ) -> DataFrame:
-    """The latest old-chart postings of the gateways' payments, but for the last digital one."""
+    """The latest old-chart postings of the gateways' payments, but for the transaction under test.
+
+    That is ``leave_out``, or else the last digital one.
+    """
     paid = message_fields(
         processed_payments(messages).where(
             F.col("gateway").isin(*gateways) & F.col("transaction_id").isNotNull()
         )
     )
-    under_test = paid.where(F.lower(F.trim("method")) == DIGITAL_METHOD).agg(
-        F.max_by("transaction_id", "message_id").alias("transaction_id")
-    )
+    if leave_out is None:
+        under_test = paid.where(F.lower(F.trim("method")) == DIGITAL_METHOD).agg(
+            F.max_by("transaction_id", "message_id").alias("transaction_id")
+        )
+        # under_test is a global aggregate, so it has exactly one row.
+        others = paid.join(F.broadcast(under_test), "transaction_id", "left_anti")
+    else:
+        others = paid.where(F.col("transaction_id") != leave_out)
     posted = _legacy_postings(operations, lookups).withColumnRenamed("amount", "posted")
-    # under_test is a global aggregate, so it has exactly one row.
-    others = paid.join(F.broadcast(under_test), "transaction_id", "left_anti")
     hot = find_hot_keys(operations.dropna(subset="message_id"), ["message_id"])
     return (
         salted_join(posted, others, ["message_id"], spread_by="operation_id", hot=hot)
