@@ -1,40 +1,28 @@
 """Turning routed payments into operations, postings in both charts and cash-register receipts."""
 
-from datetime import date
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lendscope.functions.nulls import MONEY, holds, or_zero
+from lendscope.functions.nulls import holds
 from lendscope.operators.ledger.accounts import linked_accounts
 from lendscope.operators.ledger.tax import tax_amount, with_tax_kind
-from lendscope.operators.lending.debt import DEBT_LIST, lines_of
 from lendscope.operators.lookups import Lookups
+from lendscope.operators.payments.allocation import OVERPAYMENT, allocate_payments
 from lendscope.operators.payments.journal import CASHLESS, CHARGE, GATEWAY_FEE, REPAYMENT
-from lendscope.operators.payments.messages import is_accepted
+from lendscope.operators.payments.messages import PROCESSED, is_accepted
 from lendscope.plans.lineage import materialize
-from lendscope.plans.ordering import running_total
-from lendscope.plans.sizing import broadcast_if_small, collect_reference_rows
+from lendscope.plans.sizing import broadcast_if_small
 from lendscope.plans.skew import find_hot_keys, salted_join
 
-
-class DebtPart(NamedTuple):
-    """Something a payment can settle: the debt-line columns it covers and the account credited."""
-
-    purpose: str
-    columns: tuple[str, ...]
-    system_code: str
-
-
-# In the order in which a payment settles them. What is left over is kept as an overpayment.
-DEBT_PARTS = (
-    DebtPart("charges", ("fine", "fee"), "income.fines"),
-    DebtPart("interest", ("accrued",), "loans.interest"),
-    DebtPart("principal", ("principal",), "loans.principal"),
-)
-OVERPAYMENT = DebtPart("overpayment", (), "other.suspense")
-ALL_PARTS = (*DEBT_PARTS, OVERPAYMENT)
+# The system account that each share of a payment is credited to, unless the loan has its own.
+CREDITED_SYSTEMS = {
+    "charges": "income.fines",
+    "interest": "loans.interest",
+    "principal": "loans.principal",
+    OVERPAYMENT: "other.suspense",
+}
 FEE_PURPOSE = "gateway_fee"
 
 # Ids are derived from the message's, so a rerun gives the same ones. They are unique within the
@@ -50,21 +38,25 @@ class Booking(NamedTuple):
     entries: DataFrame
     held: DataFrame
 
+    def where(self, condition: Column) -> "Booking":
+        """The part for some payments. What the others have settled stays settled."""
+        return Booking(self.entries.where(condition), self.held.where(condition))
+
 
 def book_payments(
     decided: DataFrame,
     loans: DataFrame,
-    debt_lines: DataFrame,
+    opening_debts: DataFrame,
+    loan_accounts: DataFrame,
     accounts: DataFrame,
     lookups: Lookups,
-    since: date | None = None,
 ) -> Booking:
     """Book each row of ``decide_routes`` in full, or hold it back with a ``reason``.
 
-    A loan's payments settle its debt list in order of arrival. The gateway's fee becomes a child
-    operation that moves the fee from the receiving account to the gateway's fee account.
-    Payments received before ``since``, which the debt list reflects already, are left out, though
-    a later retry of one is still recognised.
+    A loan's payments settle its opening debt as ``allocate_payments`` says. The gateway's fee
+    becomes a child operation that moves the fee from the receiving account to the gateway's fee
+    account. ``is_processed`` marks the payments that the gateway reports as booked already, which
+    a loader must not book again.
     """
     chart = materialize(
         with_tax_kind(linked_accounts(lookups, accounts), lookups).select(
@@ -72,22 +64,38 @@ def book_payments(
         )
     )
     credit_keys = _credit_keys(chart)
-    screened = materialize(_screen(materialize(decided), loans, chart, all(credit_keys.values())))
-    if since is not None:
-        screened = screened.where(F.col("received_at").cast("date") >= since)
+    decided = materialize(decided.withColumn("is_processed", holds(F.col("status") == PROCESSED)))
+    screened = materialize(_screen(decided, loans, chart, all(credit_keys.values())))
     is_held = F.col("reason").isNotNull()
-    allocated = _allocate(screened.where(~is_held), debt_lines)
-    return Booking(
-        entries=_entries(allocated, chart, credit_keys),
-        held=screened.where(is_held).select("message_id", "gateway", "loan_id", "amount", "reason"),
+    shares = salted_join(
+        _shares(allocate_payments(screened.where(~is_held), loans, opening_debts), credit_keys),
+        _own_accounts(loan_accounts, accounts, lookups),
+        ["loan_id"],
+        "left",
+        spread_by="message_id",
+        hot=find_hot_keys(screened, ["loan_id"]),
     )
+    held = ["message_id", "received_at", "is_processed", "gateway", "loan_id", "amount", "reason"]
+    return Booking(_entries(shares, chart), screened.where(is_held).select(held))
+
+
+def _own_accounts(loan_accounts: DataFrame, accounts: DataFrame, lookups: Lookups) -> DataFrame:
+    """Per loan, a map from purpose to its account, for those that exist in both charts."""
+    known = salted_join(
+        lookups.with_legacy_number(loan_accounts, "legacy_id", "legacy_number"),
+        with_tax_kind(accounts, lookups),
+        ["account_id"],
+        spread_by="loan_id",
+    ).where(F.col("legacy_number").isNotNull())
+    entry = F.struct("role", F.struct("legacy_id", "account_id", "tax_kind"))
+    return known.groupBy("loan_id").agg(F.map_from_entries(F.collect_list(entry)).alias("own"))
 
 
 def _credit_keys(chart: DataFrame) -> dict[str, str | None]:
     """For each purpose, the first old-chart account that is linked to its system account."""
-    first = chart.groupBy("system_code").agg(F.min("legacy_key"))
-    by_system = dict(collect_reference_rows(first, "system accounts"))
-    return {part.purpose: by_system.get(part.system_code) for part in ALL_PARTS}
+    credited = chart.where(F.col("system_code").isin(*CREDITED_SYSTEMS.values()))
+    by_system = dict(credited.groupBy("system_code").agg(F.min("legacy_key")).collect())
+    return {purpose: by_system.get(code) for purpose, code in CREDITED_SYSTEMS.items()}
 
 
 def _chart_side(chart: DataFrame, side: str) -> DataFrame:
@@ -131,36 +139,7 @@ def _retried_transactions(decided: DataFrame) -> DataFrame:
     )
 
 
-def _allocate(bookable: DataFrame, debt_lines: DataFrame) -> DataFrame:
-    """Add one column per purpose with the share of the payment that goes to it.
-
-    The parts of a loan's debt lie end to end on a line, and so do its payments. A payment's share
-    of a part is the overlap of the two stretches.
-    """
-    owed = (
-        lines_of(debt_lines, DEBT_LIST)
-        .groupBy("loan_id")
-        .agg(*(F.sum(sum(map(or_zero, p.columns))).alias(f"owed_{p.purpose}") for p in DEBT_PARTS))
-    )
-    hot = find_hot_keys(bookable, ["loan_id"])
-    arrival = ["received_at", "message_id"]
-    in_turn = running_total(bookable, ["loan_id"], arrival, F.col("amount"), "paid", hot=hot)
-    paid_before = F.col("paid") - F.col("amount")
-
-    shares, part_end, used = {}, F.lit(0), F.lit(0)
-    for part in DEBT_PARTS:
-        part_end += F.greatest(f"owed_{part.purpose}", F.lit(0))
-        used_by_end = F.least(F.greatest(part_end - paid_before, F.lit(0)), "amount")
-        shares[part.purpose], used = used_by_end - used, used_by_end
-    shares[OVERPAYMENT.purpose] = F.col("amount") - used
-    return salted_join(
-        in_turn, owed, ["loan_id"], "left", spread_by="message_id", hot=hot
-    ).withColumns({purpose: share.cast(MONEY) for purpose, share in shares.items()})
-
-
-def _entries(
-    allocated: DataFrame, chart: DataFrame, credit_keys: dict[str, str | None]
-) -> DataFrame:
+def _shares(allocated: DataFrame, credit_keys: dict[str, str | None]) -> DataFrame:
     """One row for each share of a payment, and one for its fee, unless the amount is 0."""
 
     def entry(purpose: str, debit_key: Column, credit_key: Column, amount: Column) -> Column:
@@ -176,16 +155,24 @@ def _entries(
         *(entry(name, receiving, F.lit(key), F.col(name)) for name, key in credit_keys.items()),
         entry(FEE_PURPOSE, F.col("fee_key"), receiving, F.col("fee")),
     )
-    payment = ["message_id", "loan_id", "received_at", "account_kind"]
-    is_fee = F.col("purpose") == FEE_PURPOSE
-    head_id = F.shiftleft("message_id", _ENTRY_BITS)
-    amount = F.col("amount")
+    payment = ["message_id", "loan_id", "received_at", "is_processed", "account_kind"]
     return (
         allocated.select(*payment, F.posexplode(candidates).alias("index", "entry"))
         .select(*payment, "index", "entry.*")
-        .where(amount != 0)
-        .join(_chart_side(chart, "debit"), "debit_key")
+        .where(F.col("amount") != 0)
+    )
+
+
+def _entries(shares: DataFrame, chart: DataFrame) -> DataFrame:
+    """The shares as postings with their operations, accounts and tax amounts."""
+    is_fee = F.col("purpose") == FEE_PURPOSE
+    head_id = F.shiftleft("message_id", _ENTRY_BITS)
+    amount, own = F.col("amount"), F.try_element_at("own", "purpose")
+    credited = {"credit_key": "legacy_id", "credit_id": "account_id", "credit_tax_kind": "tax_kind"}
+    return (
+        shares.join(_chart_side(chart, "debit"), "debit_key")
         .join(_chart_side(chart, "credit"), "credit_key")
+        .withColumns({name: F.coalesce(own[field], name) for name, field in credited.items()})
         .select(
             (head_id + F.col("index")).alias("posting_id"),
             (head_id + is_fee.cast("int")).alias("operation_id"),
@@ -193,6 +180,7 @@ def _entries(
             "message_id",
             "loan_id",
             "received_at",
+            "is_processed",
             F.when(is_fee, CHARGE).otherwise(REPAYMENT).alias("op_type"),
             F.when(is_fee, GATEWAY_FEE).otherwise(CASHLESS).alias("subtype"),
             F.when(~is_fee, F.col("account_kind")).alias("account_kind"),

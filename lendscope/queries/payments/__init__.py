@@ -60,15 +60,20 @@ def payment_booking(
     *,
     output: str | None = None,
     since: date | None = None,
+    processed: bool = True,
     waiver_ends: date | None = None,
 ) -> DataFrame:
     """Book payments as operations, postings in both charts and receipts; return the entries."""
-    messages, loans, lines, accounts = read_tables(
-        spark, data_dir, "gateway_messages", "loans", "debt_lines", "accounts"
+    messages, loans, *books = read_tables(
+        spark, data_dir, "gateway_messages", "loans", "opening_debts", "loan_accounts", "accounts"
     )
     lookups, rules = read_lookups(spark, data_dir), routing.RoutingRules(waiver_ends=waiver_ends)
     decided = routing.decide_routes(messages, lookups, loans, rules)
-    booked = booking.book_payments(decided, loans, lines, accounts, lookups, since)
+    booked = booking.book_payments(decided, loans, *books, lookups)
+    if since is not None:
+        booked = booked.where(F.col("received_at").cast("date") >= since)
+    if not processed:
+        booked = booked.where(~F.col("is_processed"))
     return publish_booking(booked, output or scratch_folder(spark))
 
 
@@ -124,11 +129,14 @@ def recent_gateway_payments(
     *,
     gateways: Sequence[str] = ("gate_a", "gate_b"),
     count: int = 5,
+    leave_out: str | None = None,
 ) -> DataFrame:
-    """The latest old-chart postings of payments, to compare with the latest digital one."""
+    """The latest old-chart postings of payments, to compare with one left out: the last digital."""
     messages, operations = read_tables(spark, data_dir, "gateway_messages", "operations")
     lookups = read_lookups(spark, data_dir)
-    return tracing.latest_comparison_postings(messages, operations, lookups, gateways, count)
+    return tracing.latest_comparison_postings(
+        messages, operations, lookups, gateways, count, leave_out
+    )
 
 
 def operation_roots(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -173,7 +181,7 @@ def waived_digital_fees(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def payment_amount_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimates of typical and extreme payment sizes per gateway and method."""
+    """Typical and extreme payment sizes per gateway and method."""
     return statistics.amount_quantiles(_messages(spark, data_dir))
 
 

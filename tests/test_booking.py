@@ -1,4 +1,5 @@
 from collections import Counter, defaultdict
+from datetime import date
 
 import pyarrow.parquet as pq
 import pytest
@@ -6,7 +7,17 @@ import pytest
 from lendscope.queries import ledger, payments
 from lendscope.sources.tables import TableFolder
 from tests.builders import DIGITAL, LOANS, gateway, legacy, message
-from tests.support import day, keyed, moment, money, published, records, table_rows, write_tables
+from tests.support import (
+    bag,
+    day,
+    keyed,
+    moment,
+    money,
+    published,
+    records,
+    table_rows,
+    write_tables,
+)
 
 LINKED_ACCOUNTS = {
     "USUAL": ("52-03/1", "20501", "bank.current"),
@@ -17,10 +28,10 @@ LINKED_ACCOUNTS = {
     "PRINCIPAL": ("61", "48801", "loans.principal"),
     "SUSPENSE": ("77", "47416", "other.suspense"),
 }
-OWED = {"principal": money(150), "accrued": money(30), "fine": money(4), "fee": None}
+OWED = {"principal": money(150), "interest": money(30), "charges": money(4)}
 INPUTS = {
     "loans": LOANS,
-    "debt_lines": [{"loan_id": 1, "list_mode": mode, "line_no": 1, **OWED} for mode in (0, 1)],
+    "opening_debts": [{"loan_id": 1, "line_no": 1, **OWED}],
     "accounts": [
         {"account_id": number, "code": code, "system_key": system}
         for number, (_, code, system) in enumerate(LINKED_ACCOUNTS.values())
@@ -90,13 +101,51 @@ def test_payments_that_cannot_be_booked_are_held_with_a_reason(booking):
 def test_earlier_payments_can_be_left_out_without_booking_their_retries(spark, tables):
     entries = payments.payment_booking(spark, tables(**INPUTS), since=day(0))
     assert keyed(entries, "purpose", "message_id", "amount") == {
-        "charges": (1, 4),
-        "interest": (1, 30),
-        "principal": (1, 66),
+        "principal": (1, 84),
+        "overpayment": (1, 16),
         "gateway_fee": (1, money("1.50")),
     }
 
 
+def test_a_loan_repaid_on_schedule_is_not_overpaid_and_credits_its_own_account(spark, tables):
+    instalments = [(1, 0, 10, 90), (2, -30, 20, 80)]
+    inputs = INPUTS | {
+        "loans": [*LOANS, {"loan_id": 3, "amount": money(100)}],
+        "opening_debts": [
+            {"loan_id": 1, "line_no": n, "due": day(due), "interest": money(i), "principal": money(p)}
+            for n, due, i, p in instalments
+        ],
+        "accounts": [*INPUTS["accounts"], {"account_id": 50}],
+        "loan_accounts": [
+            {"loan_id": 1, "role": "principal", "account_id": 50, "legacy_id": "PRINCIPAL"},
+            {"loan_id": 1, "role": "interest", "account_id": 404, "legacy_id": "INTEREST"},
+        ],
+        "gateway_messages": [
+            message(1, DIGITAL, received_at=moment(-30)),
+            message(2, DIGITAL, status=0),
+            message(3, DIGITAL, loan_id=3),
+        ],
+    }
+    folder = tables(**inputs)
+    entries = payments.payment_booking(spark, folder)
+    assert sorted(bag(entries, "message_id", "purpose", "amount", "credit_id", "is_processed")) == [
+        (1, "interest", 20, 4, True),
+        (1, "principal", 80, 50, True),
+        (2, "interest", 10, 4, False),
+        (2, "principal", 90, 50, False),
+        (3, "principal", 100, 5, True),
+    ]
+    waiting = payments.payment_booking(spark, folder, processed=False)
+    assert sorted(bag(waiting, "message_id", "amount")) == [(2, 10), (2, 90)]
+
+
+def test_little_of_the_sample_payments_is_overpaid(spark, sample_dir):
+    totals = Counter()
+    for entry in records(payments.payment_booking(spark, sample_dir)):
+        totals[entry["purpose"]] += entry["amount"]
+    assert 0 < totals["overpayment"] < totals.total() / 50
+
+
 def test_the_booked_journal_passes_every_audit(spark, tables, booking):
     journal = {name: records(pq.read_table(booking(name))) for name in ("operations", "postings")}
     folder = tables(**INPUTS | {"gateway_messages": INPUTS["gateway_messages"][:3]}, **journal)
@@ -125,20 +174,25 @@ def test_odd_data_is_allocated_like_paying_one_by_one(spark, odd_dir, output, as
     booked = [m for m in requests.values() if m["request"] == "pay" and m["message_id"] not in held]
     assert len(booked) > len({m["loan_id"] for m in booked}) > 1
 
-    owed = defaultdict(Counter)
-    for line in table_rows(odd_dir, "debt_lines"):
-        if line["list_mode"] == 1:
-            owed[line["loan_id"]].update(
-                charges=(line["fine"] or 0) + (line["fee"] or 0),
-                interest=line["accrued"] or 0,
-                principal=line["principal"] or 0,
-            )
-    expected = {}
+    lines, owed = defaultdict(list), {}
+    in_order = sorted(
+        table_rows(odd_dir, "opening_debts"), key=lambda row: (row["due"] or date.min, row["line_no"])
+    )
+    for line in in_order:
+        lines[line["loan_id"]].append(line)
+    for loan in table_rows(odd_dir, "loans"):
+        owed[loan["loan_id"]] = [
+            [purpose, max(line.get(purpose) or 0, 0)]
+            for line in lines[loan["loan_id"]] or [{"principal": loan["amount"]}]
+            for purpose in ("charges", "interest", "principal")
+        ]
+    expected = Counter()
     for payment in sorted(booked, key=lambda m: (m["received_at"], m["message_id"])):
-        left, debt = payment["amount"], owed[payment["loan_id"]]
-        for purpose in ("charges", "interest", "principal"):
-            share = expected[payment["message_id"], purpose] = min(left, max(debt[purpose], 0))
-            debt[purpose] -= share
+        left = payment["amount"]
+        for debt in owed[payment["loan_id"]]:
+            share = min(left, debt[1])
+            expected[payment["message_id"], debt[0]] += share
+            debt[1] -= share
             left -= share
         expected[payment["message_id"], "overpayment"] = left
     repayments = [entry for entry in entries if entry["parent_id"] is None]
