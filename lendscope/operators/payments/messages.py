@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from lendscope.functions.nulls import holds, money_or_zero, or_zero
 from lendscope.functions.payloads import FEE_FIELD, METHOD_FIELD, payload_field, payment_method
+from lendscope.plans.skew import find_hot_keys, salted_join
 
 # Values of a message's status.
 WAITING = 0
@@ -63,14 +64,23 @@ def duplicate_transactions(messages: DataFrame) -> DataFrame:
     transaction = ["gateway", "transaction_id"]
     arrival = F.struct("received_at", "message_id")
     first_amount = F.min_by("amount", arrival)
-    return (
-        once_each(processed_payments(messages).dropna(subset=transaction), *transaction, "amount")
-        .groupBy(*transaction)
-        .agg(
-            F.sort_array(F.collect_list(arrival))["message_id"].alias("message_ids"),
-            F.min("received_at").alias("first_at"),
-            F.max("received_at").alias("last_at"),
-            money_or_zero(F.sum("amount") - or_zero(first_amount)).alias("excess_amount"),
-        )
-        .where(F.size("message_ids") > 1)
+    paid = processed_payments(messages).dropna(subset=transaction)
+    repeated = (
+        paid.groupBy(*transaction)
+        .agg((F.min("message_id") < F.max("message_id")).alias("is_repeated"))
+        .where("is_repeated")
+    )
+    of_repeated = salted_join(
+        once_each(paid, *transaction, "amount"),
+        repeated,
+        transaction,
+        "left_semi",
+        spread_by="message_id",
+        hot=find_hot_keys(paid, transaction),
+    )
+    return of_repeated.groupBy(*transaction).agg(
+        F.sort_array(F.collect_list(arrival))["message_id"].alias("message_ids"),
+        F.min("received_at").alias("first_at"),
+        F.max("received_at").alias("last_at"),
+        money_or_zero(F.sum("amount") - or_zero(first_amount)).alias("excess_amount"),
     )

@@ -13,9 +13,11 @@ from lendscope.operators.payments.messages import (
     processed_payments,
 )
 from lendscope.operators.payments.routing import STANDARD_ROUTING, RoutingRules
+from lendscope.plans.lineage import materialize
+from lendscope.plans.ordering import running_total_by_ranges
 from lendscope.plans.skew import find_hot_keys, salted_join
 
-QUANTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
+PERCENTILES = (50, 90, 99)
 
 
 def method_column() -> Column:
@@ -26,20 +28,29 @@ def _month_start() -> Column:
     return F.trunc(F.col("received_at").cast("date"), "month").alias("month_start")
 
 
-def amount_quantiles(messages: DataFrame, accuracy: int = 10_000) -> DataFrame:
-    """Quantiles of processed amounts per gateway and method, within ``1 / accuracy`` in rank.
+def amount_quantiles(messages: DataFrame) -> DataFrame:
+    """Exact percentiles of the processed amounts per gateway and method.
 
-    The sketch holds doubles, so it returns amounts to the cent if they have at most 15 digits.
+    Equal amounts are counted first, and the counts are then run up in ranges, so even a gateway
+    that takes most payments is spread over many tasks.
     """
     paid = processed_payments(messages).where(F.col("amount").isNotNull())
-    quantiles = F.percentile_approx("amount", list(QUANTILES.values()), accuracy)
+    counts = materialize(
+        once_each(paid, F.struct("gateway", method_column()).alias("channel"), "amount")
+        .groupBy("channel", "amount")
+        .count()
+    )
+    sizes = counts.groupBy("channel").agg(F.sum("count").alias("payments"))
+    ranked = running_total_by_ranges(counts, ["channel"], ["amount"], F.col("count"), "up_to")
+
+    def percentile(percent: int) -> Column:
+        is_reached = 100 * F.col("up_to") >= percent * F.col("payments")
+        return F.min(F.when(is_reached, F.col("amount"))).alias(f"p{percent}")
+
     return (
-        once_each(paid, "gateway", method_column(), "amount")
-        .groupBy("gateway", "method")
-        .agg(
-            F.count("*").alias("payments"),
-            *(quantiles[index].alias(name) for index, name in enumerate(QUANTILES)),
-        )
+        salted_join(ranked, sizes, ["channel"], spread_by="amount")
+        .groupBy("channel.gateway", "channel.method", "payments")
+        .agg(*map(percentile, PERCENTILES))
     )
 
 

@@ -6,7 +6,8 @@ import pytest
 
 from lendscope.queries import payments, snapshot
 from lendscope.queries.specs import with_uses
-from tests.support import records, run_sql, table_rows
+from tests.builders import message
+from tests.support import assert_rows, money, records, run_sql, table_rows
 
 PROCESSED = with_uses(
     """-- uses: parsed_messages
@@ -37,6 +38,13 @@ def test_quantiles_are_amounts_of_about_the_right_rank(spark, folder):
             assert row[name] in amounts[lowest - 1 : math.ceil((share + 0.005) * len(amounts))]
 
 
+def test_quantiles_of_eighteen_digits_are_exact(spark, tables, as_if_large):
+    amounts = [money(f"9999999999999999.{cents:02d}") for cents in range(100)]
+    messages = [message(n, amount=amount, gateway=None) for n, amount in enumerate(amounts)]
+    result = payments.payment_amount_quantiles(spark, tables(gateway_messages=messages))
+    assert_rows(result, (None, "card", 100, amounts[49], amounts[89], amounts[98]))
+
+
 def test_method_adoption(spark, folder):
     clients = {}
     for row in records(run_sql(folder, PROCESSED)):
