@@ -18,15 +18,15 @@ class BureauQueue:
     def __init__(self, spark: SparkSession, output: str):
         self.events = StoredTable(spark, f"{output}/queue", QUEUE_SCHEMA, month_of("event_date"))
 
-    def take_over(self, participants: DataFrame) -> None:
-        """Start the queue with the events that the records hold, unless it exists already."""
-        if not self.events.exists():
-            self.events.append(queued_events(participants).withColumn("is_new", F.lit(False)))
-
     def add_contact_events(
         self, changes: DataFrame, participants: DataFrame, event_type: int | None
     ) -> None:
-        """Queue the events that the changes call for. Giving a change again adds nothing."""
+        """Queue the events that the changes call for. Giving a change again adds nothing.
+
+        Whichever job comes first, the queue's first run holds the events that the records had.
+        """
+        if not self.events.exists():
+            self.events.append(queued_events(participants).withColumn("is_new", F.lit(False)))
         firing = mobile_number_changes(changes)
         due = due_events(firing, participants, event_type).withColumn("is_new", F.lit(True))
         days = firing.select(F.col("changed_at").alias("event_date"))

@@ -10,7 +10,7 @@ from lendscope.plans.ordering import number_rows_in_large_groups
 from lendscope.plans.sizing import broadcast_if_small
 from lendscope.plans.skew import find_hot_keys, salted_join
 
-CLIENT_DETAILS = ("full_name", "birth_date", "phone_id", "phone", "email")
+CLIENT_DETAILS = ("full_name", "birth_date", "phone_id", "phone_no", "phone", "email")
 
 
 def assemble_packets(
@@ -19,6 +19,7 @@ def assemble_packets(
     loans: DataFrame,
     persons: DataFrame,
     contacts: DataFrame,
+    phones: DataFrame,
     lookups: Lookups,
     packet_size: int,
 ) -> DataFrame:
@@ -33,7 +34,10 @@ def assemble_packets(
     waiting = events.where(F.col("status") == WAITING).select(*EVENT_KEY).distinct()
     records = participants.where(F.col("is_reported") == 1)
     codes = event_types(lookups).groupBy("event_type").agg(F.min("event_code").alias("event_code"))
-    clients = persons.join(best_mobile_numbers(contacts), "client_id", "full")
+    mobiles = salted_join(
+        best_mobile_numbers(contacts), phones, ["phone_id"], "left", spread_by="client_id"
+    )
+    clients = persons.join(mobiles, "client_id", "full")
 
     described = waiting.join(records.select("record_id", "loan_id", "client_id"), "record_id")
     for key, details in (

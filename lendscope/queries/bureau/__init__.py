@@ -18,7 +18,6 @@ def bureau_event_queue(
     changes, participants = read_tables(spark, data_dir, "contact_changes", "participants")
     event_type = events.contact_event_type(read_lookups(spark, data_dir))
     queue = BureauQueue(spark, output or scratch_folder(spark))
-    queue.take_over(participants)
     queue.add_contact_events(changes, participants, event_type)
     return queue.events.read()
 
@@ -39,8 +38,8 @@ def bureau_packet_assembly(
     spark: SparkSession, data_dir: str, *, output: str | None = None, packet_size: int = 500
 ) -> DataFrame:
     """Publish the queued and newly due events in packets, with current contact details."""
-    changes, participants, loans, persons = read_tables(
-        spark, data_dir, "contact_changes", "participants", "loans", "persons"
+    changes, participants, loans, persons, phones = read_tables(
+        spark, data_dir, "contact_changes", "participants", "loans", "persons", "phones"
     )
     lookups = read_lookups(spark, data_dir)
     queued = events.queued_events(participants)
@@ -53,6 +52,7 @@ def bureau_packet_assembly(
         loans,
         persons,
         contacts.surviving_contacts(contacts.last_changes(changes)),
+        phones,
         lookups,
         packet_size,
     )

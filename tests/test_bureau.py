@@ -76,9 +76,13 @@ def test_packets_carry_the_current_main_number(spark, tables):
         change(5, 2, op="D"),
     ]
     folder = tables(
-        contact_changes=changes, participants=[record(1), record(2, 2)], lookups=[CONTACT_EVENT]
+        contact_changes=changes,
+        participants=[record(1), record(2, 2)],
+        phones=[{"phone_id": n, "phone_no": f"made-up number {n}"} for n in (10, 11, 20)],
+        lookups=[CONTACT_EVENT],
     )
     packed = bureau.bureau_packet_assembly(spark, folder, packet_size=2)
+    assert bag(packed, "phone_no") == {("made-up number 11",): 2, (None,): 1}
     assert keyed(packed, "event_date", "packet_no", "position", "client_id", "phone_id") == {
         day(-5): (1, 1, 1, 11),
         day(-4): (1, 2, 1, 11),
@@ -111,3 +115,10 @@ def test_every_waiting_event_is_packed_once_in_order(spark, odd_dir, output, as_
     headers = records(pq.read_table(published(spark, output, "packets")))
     sizes = {(row["country"], row["packet_no"]): row["event_count"] for row in headers}
     assert sizes == Counter(row[:2] for row in expected)
+
+
+@pytest.mark.parametrize("stream_first", [True, False])
+def test_the_stream_and_the_batch_job_share_one_queue(spark, odd_dir, output, stream_first):
+    jobs = [bureau.bureau_event_queue, bureau.bureau_event_stream]
+    for job in reversed(jobs) if stream_first else jobs:
+        assert bag(job(spark, odd_dir, output=output)) == bag(run_sql(odd_dir, spec_sql(job.__name__)))
