@@ -23,12 +23,7 @@ class LedgerSummaryStream(StreamingJob):
     def __init__(self, tables: TableFolder, output: str):
         super().__init__(tables, output)
         self.lines = StoredTable(
-            self.spark,
-            f"{output}/lines",
-            LINE_SCHEMA,
-            F.col("packet_date"),
-            combine=_add_up_lines,
-            max_runs=1,
+            self.spark, f"{output}/lines", LINE_SCHEMA, F.col("packet_date"), combine=_add_up_lines
         )
 
     def feed(self) -> DataFrame:

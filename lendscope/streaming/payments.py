@@ -70,7 +70,6 @@ class GatewayHourlyStream(StreamingJob):
             HOURLY_SCHEMA,
             month_of("hour_start"),
             combine=_add_up_hours,
-            max_runs=1,
         )
         self.seen = StoredTable(
             self.spark, f"{output}/seen", MESSAGE_SCHEMA, month_of("received_at")
@@ -108,7 +107,6 @@ class PaymentBookingStream(StreamingJob):
             PROGRESS_SCHEMA,
             id_range_of("message_id"),
             combine=_combine_progress,
-            max_runs=1,
         )
 
     def feed(self) -> DataFrame:
@@ -123,10 +121,12 @@ class PaymentBookingStream(StreamingJob):
         received = batch.where(has_message).select(
             "message_id", "received_at", F.lit(0).alias("posting_count")
         )
+        first_id, last_id = batch.agg(F.min("operation_id"), F.max("operation_id")).first()
+        is_in_batch = F.col("operation_id").between(first_id, last_id)
         booked = (
             batch.groupBy("operation_id")
             .agg(F.count("*").alias("posting_count"), F.min("entered_at").alias("booked_at"))
-            .join(self.tables.read("operations").where(has_message), "operation_id")
+            .join(self.tables.read("operations").where(has_message & is_in_batch), "operation_id")
             .select("message_id", "posting_count", "booked_at")
         )
         news = received.unionByName(booked, allowMissingColumns=True)
