@@ -5,6 +5,7 @@ import inspect
 import logging
 from collections.abc import Callable, Sequence
 from datetime import date
+from types import ModuleType
 from typing import Any
 
 from pyspark.sql import DataFrame
@@ -27,20 +28,20 @@ _OPTION_SETTINGS: dict[Any, dict[str, Any]] = {
 }
 
 
-def entry_points() -> dict[str, Callable[..., DataFrame]]:
+def entry_points(areas: Sequence[ModuleType] = AREAS) -> dict[str, Callable[..., DataFrame]]:
     """The public functions that the query modules define, by name."""
     return {
         name: function
-        for area in AREAS
+        for area in areas
         for name, function in inspect.getmembers(area, inspect.isfunction)
         if function.__module__ == area.__name__ and not name.startswith("_")
     }
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(areas: Sequence[ModuleType] = AREAS) -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="lendscope")
     commands = parser.add_subparsers(required=True, metavar="JOB")
-    for name, function in entry_points().items():
+    for name, function in entry_points(areas).items():
         summary = inspect.getdoc(function)
         command = commands.add_parser(name, help=summary, description=summary)
         command.set_defaults(function=function)
@@ -50,6 +51,8 @@ def build_parser() -> argparse.ArgumentParser:
             if parameter.kind is parameter.KEYWORD_ONLY:
                 command.add_argument(
                     "--" + parameter.name.replace("_", "-"),
+                    # Without it a job would publish into a folder that ends with the application.
+                    required=parameter.name == "output",
                     default=parameter.default,
                     help=None if parameter.default is None else "default: %(default)s",
                     **_OPTION_SETTINGS[parameter.annotation],
@@ -57,8 +60,8 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
-    options = vars(build_parser().parse_args(arguments))
+def main(arguments: Sequence[str] | None = None, areas: Sequence[ModuleType] = AREAS) -> None:
+    options = vars(build_parser(areas).parse_args(arguments))
     function, data, result = (options.pop(name) for name in ("function", "data", "result"))
     logging.basicConfig(format="%(levelname)s %(name)s: %(message)s")
     logging.getLogger("lendscope").setLevel(logging.INFO)

@@ -1,3 +1,5 @@
+import inspect
+
 import pyarrow.parquet as pq
 import pytest
 
@@ -8,13 +10,20 @@ from tests.support import day, published, records
 def test_every_entry_point_is_a_documented_command():
     parser = build_parser()
     for name, function in entry_points().items():
-        assert parser.parse_args([name, "--data", "tables"]).function is function
+        output = ["--output", "out"] if "output" in inspect.signature(function).parameters else []
+        assert parser.parse_args([name, "--data", "tables", *output]).function is function
         assert function.__doc__
 
 
+def test_a_job_that_publishes_must_be_told_where(capsys):
+    with pytest.raises(SystemExit):
+        build_parser().parse_args("snapshot_export --data d".split())
+    assert "required: --output" in capsys.readouterr().err
+
+
 def test_options_take_the_types_of_their_parameters():
     parse = build_parser().parse_args
-    export = parse("snapshot_export --data d --tables a B --max-rows 5 --no-mask".split())
+    export = parse("snapshot_export --data d --output o --tables a B --max-rows 5 --no-mask".split())
     assert (export.tables, export.max_rows) == (["a", "B"], 5)
     assert (export.mask, export.count_rows) == (False, True)
     report = parse("closed_clients_report --data d --report-date 2026-06-16".split())
