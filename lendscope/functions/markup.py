@@ -8,15 +8,19 @@ from pyspark.sql import functions as F
 # '&amp;' comes last, so that what it yields is not decoded again.
 _ENTITIES = {"&lt;": "<", "&gt;": ">", "&amp;": "&"}
 
-_CODE_BLOCK = r"""(?isx)
-    <(pre|code) (?:\s[^>]*)?> \s* <(?!\1)(pre|code) (?:\s[^>]*)?>
-    (?>(.*?) </\2>) \s* </\1>
+# No search passes a later place where the same search would begin, so unclosed tags cost time in
+# proportion to the page. A block that is opened again before it is closed was never closed.
+_ATTRIBUTES = r"(?: \s (?: [^<>]++ | <(?!pre|code) )*+ )?"
+_CODE_BLOCK = rf"""(?isx)
+    <(pre|code) {_ATTRIBUTES}> \s*+ <(?!\1)(pre|code) {_ATTRIBUTES}>
+    ( (?: [^<]++ | <(?! /\2> | \1 {_ATTRIBUTES}> \s*+ <\2[\s>] ) )*+ )
+    </\2> \s*+ </\1>
 """
 
 
 def plain_text(html: Column) -> Column:
     """The text without tags, its entities decoded once."""
-    text = F.regexp_replace(html, "<[^>]*+>", "")
+    text = F.regexp_replace(html, "(?s)<[^>]*+>|(<.*)", "$1")
     for entity, character in _ENTITIES.items():
         text = F.replace(text, F.lit(entity), F.lit(character))
     return text
@@ -37,11 +41,16 @@ def table_rows(html: Column, opening_tag: str) -> Column:
     """For every closed table row that opens with the tag, the trimmed plain text of its cells."""
 
     def cells(row: Column) -> Column:
-        contents = F.regexp_extract_all(row, F.lit("(?is)<td>(.*?)</td>"), 1)
-        return F.transform(contents, lambda cell: F.trim(plain_text(cell)))
+        return F.transform(_enclosed(row, "<td>", "</td>"), lambda cell: F.trim(plain_text(cell)))
 
-    pattern = f"(?is){re.escape(opening_tag)}(.*?)</tr>"
-    return F.transform(F.regexp_extract_all(html, F.lit(pattern), 1), cells)
+    return F.transform(_enclosed(html, opening_tag, "</tr>"), cells)
+
+
+def _enclosed(html: Column, opening_tag: str, closing_tag: str) -> Column:
+    """What lies between each opening tag and the next closing one. A failed search ends them all."""
+    pattern = f"(?is){re.escape(opening_tag)}(?:(.*?{closing_tag})|.*)"
+    closed = F.array_remove(F.regexp_extract_all(html, F.lit(pattern), 1), "")
+    return F.transform(closed, lambda text: F.left(text, F.length(text) - len(closing_tag)))
 
 
 def count_tag(html: Column, opening_tag: str) -> Column:
