@@ -34,6 +34,11 @@ def is_type(*names: str) -> Column:
     return F.col("field_type").isin([code for code, name in TYPE_NAMES.items() if name in names])
 
 
+def is_text_blob() -> Column:
+    texts = [sub_type for sub_type, content in BLOB_CONTENTS.items() if content == "TEXT"]
+    return is_type("BLOB") & F.col("field_sub_type").isin(texts)
+
+
 def declared_type_name() -> Column:
     """The type as it would be declared; null if a part that it needs is missing."""
     return _type_name(

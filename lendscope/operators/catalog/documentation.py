@@ -12,6 +12,7 @@ from lendscope.operators.catalog.links import (
     hierarchy_tables,
     link_ends,
     table_degrees,
+    table_links,
 )
 from lendscope.operators.catalog.model import BUILDER_PREFIX, CHECK, PROCEDURE, TABLE, Catalog
 from lendscope.operators.catalog.procedures import resolve_calls
@@ -64,7 +65,7 @@ def document_tables(catalog: Catalog) -> DataFrame:
     )
     is_outgoing, other = F.col("is_outgoing"), F.col("other")
     neighbours = (
-        link_ends(catalog)
+        link_ends(table_links(catalog))
         .groupBy(*TABLE)
         .agg(
             sorted_set(F.when(is_outgoing, other)).alias("parents"),

@@ -9,8 +9,9 @@ from lendscope.functions.text import distinct_words
 from lendscope.operators.catalog.model import TABLE, Catalog
 from lendscope.operators.catalog.structure import foreign_key_constraints
 from lendscope.plans import graphs
+from lendscope.plans.lineage import materialize
 from lendscope.plans.ordering import top_per_group
-from lendscope.plans.skew import find_hot_keys, salted_join
+from lendscope.plans.skew import find_hot_keys, lookup_join, salted_join
 
 # How the names of a nested set's bounds, and of a polymorphic reference's kind column, end.
 NESTED_SET_SUFFIXES = ("_LEFT", "_RIGHT")
@@ -28,39 +29,41 @@ def table_links(catalog: Catalog) -> DataFrame:
     )
 
 
-def link_ends(catalog: Catalog) -> DataFrame:
+def link_ends(links: DataFrame) -> DataFrame:
     """Each link twice, as seen from either table: ``is_outgoing`` and the ``other`` table."""
     ends = F.stack(
         F.lit(2), "table_name", F.lit(True), "ref_table", "ref_table", F.lit(False), "table_name"
     )
-    return table_links(catalog).select("db_id", ends.alias("table_name", "is_outgoing", "other"))
+    return links.select("db_id", ends.alias("table_name", "is_outgoing", "other"))
 
 
-def table_degrees(catalog: Catalog) -> DataFrame:
-    """Every user table's numbers of outgoing and incoming links."""
+def table_degrees(catalog: Catalog, links: DataFrame | None = None) -> DataFrame:
+    """Every user table's numbers of outgoing and incoming links. Pass those if they are at hand."""
+    links = table_links(catalog) if links is None else links
     counts = {
         "links_out": F.count_if("is_outgoing"),
         "links_in": F.count_if(~F.col("is_outgoing")),
         "links_total": F.count("*"),
     }
-    linked = link_ends(catalog).groupBy(*TABLE).agg(*(c.alias(name) for name, c in counts.items()))
+    linked = link_ends(links).groupBy(*TABLE).agg(*(c.alias(name) for name, c in counts.items()))
     return catalog.user_tables.join(linked, TABLE, "left").fillna(0, list(counts))
 
 
-def most_connected(catalog: Catalog, count: int) -> DataFrame:
+def most_connected(catalog: Catalog, count: int, links: DataFrame | None = None) -> DataFrame:
     """Each snapshot's ``count`` tables with most links, with their ``place``."""
     ranked = top_per_group(
-        table_degrees(catalog), ["db_id"], [F.desc("links_total"), "table_name"], count
+        table_degrees(catalog, links), ["db_id"], [F.desc("links_total"), "table_name"], count
     )
     return ranked.select(*TABLE, "place", "links_total")
 
 
 def schema_core(catalog: Catalog, count: int) -> DataFrame:
     """The most connected tables, each with those of its parents that are among them."""
-    core = most_connected(catalog, count)
+    links = materialize(table_links(catalog))
+    core = materialize(most_connected(catalog, count, links))
+    as_parents = core.select(*TABLE).toDF(*_PARENT)
     parents = (
-        table_links(catalog)
-        .join(core.select(*TABLE).toDF(*_PARENT), _PARENT, "left_semi")
+        lookup_join(links, as_parents, _PARENT, "left_semi", spread_by="table_name")
         .groupBy(*TABLE)
         .agg(sorted_set("ref_table").alias("core_parents"))
     )
@@ -103,11 +106,12 @@ def polymorphic_links(catalog: Catalog) -> DataFrame:
     targets = catalog.user_tables.select(
         "db_id", F.upper("table_name").alias("word"), F.col("table_name").alias("target")
     )
+    columns = kind_columns.join(catalog.user_tables, TABLE, "left_semi")
+    column = [*TABLE, "field_name"]
+    words = columns.select(*column, F.explode_outer(distinct_words("description")).alias("word"))
     return (
-        kind_columns.join(catalog.user_tables, TABLE, "left_semi")
-        .select(*TABLE, "field_name", F.explode_outer(distinct_words("description")).alias("word"))
-        .join(targets, ["db_id", "word"], "left")
-        .groupBy(*TABLE, "field_name")
+        salted_join(words, targets, ["db_id", "word"], "left", spread_by="table_name")
+        .groupBy(*column)
         .agg(sorted_set("target").alias("targets"), (F.count("target") > 0).alias("is_resolved"))
     )
 

@@ -14,7 +14,8 @@ from lendscope.plans.graphs import stored_edges
 from lendscope.plans.lineage import materialize
 from lendscope.plans.ordering import top_per_group
 from lendscope.plans.reachability import count_reached, reach_summary
-from lendscope.plans.skew import salted_join
+from lendscope.plans.sizing import is_small
+from lendscope.plans.skew import find_hot_keys, lookup_join, salted_join
 
 # Text that tells a procedure's revisions apart, newest first.
 REVISION_MARKERS = ("rev. 5", "rev. 4", "overdue_body", "task-220", "task-110")
@@ -22,6 +23,8 @@ REVISION_MARKERS = ("rev. 5", "rev. 4", "overdue_body", "task-220", "task-110")
 # Name prefixes that are known to stand for a category.
 KNOWN_PREFIXES = ("UXP$", "CARD", "CHECK_", "FIND_", "GET_", "HP_", "PRINT_")
 
+_WORD = ["db_id", "word"]
+
 
 def installed_versions(catalog: Catalog, markers: Sequence[str] = REVISION_MARKERS) -> DataFrame:
     """Each procedure with the first of the markers that its source holds, or '?'."""
@@ -61,14 +64,13 @@ def resolve_calls(procedures: DataFrame, names_called: Column) -> DataFrame:
     callees = procedures.select(
         "db_id", F.upper("procedure_name").alias("word"), F.col("procedure_name").alias("callee")
     )
-    return (
-        procedures.select(
-            "db_id", F.col("procedure_name").alias("caller"), F.explode(names_called).alias("word")
-        )
-        .groupBy("db_id", "caller", "word")
-        .agg(F.count("*").alias("call_count"))
-        .join(callees, ["db_id", "word"])
-        .select("db_id", "caller", "callee", "call_count")
+    calls = procedures.select(
+        "db_id", F.col("procedure_name").alias("caller"), F.explode(names_called).alias("word")
+    )
+    counted = calls.groupBy(*_WORD, "caller").agg(F.count("*").alias("call_count"))
+    hot = find_hot_keys(calls, _WORD)
+    return salted_join(counted, callees, _WORD, spread_by="caller", hot=hot).select(
+        "db_id", "caller", "callee", "call_count"
     )
 
 
@@ -82,16 +84,21 @@ def table_mentions(catalog: Catalog, tables: DataFrame) -> DataFrame:
     words = catalog.procedures.select(
         *PROCEDURE, F.explode(distinct_words("source_text")).alias("word")
     )
-    names = tables.select(*TABLE, F.upper("table_name").alias("word"))
-    return words.join(names, ["db_id", "word"]).select(*PROCEDURE, "table_name")
+    # Once written, the names have a known size, and if that is small the words need no shuffle.
+    names = materialize(tables.select(*TABLE, F.upper("table_name").alias("word")))
+    if not is_small(names):
+        # Snapshots mostly repeat each other's names, so the distinct ones may still be few.
+        vocabulary = materialize(names.select("word").distinct())
+        if is_small(vocabulary):
+            words = words.join(F.broadcast(vocabulary), "word", "left_semi")
+    mentions = lookup_join(words, names, _WORD, spread_by="procedure_name")
+    return mentions.select(*PROCEDURE, "table_name")
 
 
 def hub_procedures(catalog: Catalog, hub_count: int, min_hubs: int, count: int) -> DataFrame:
     """Each snapshot's ``count`` procedures that mention most of its most connected tables."""
-    # Once written, the hubs have a known size, and if that is small the words need no shuffle.
-    hubs = materialize(most_connected(catalog, hub_count))
     touching = (
-        table_mentions(catalog, hubs)
+        table_mentions(catalog, most_connected(catalog, hub_count))
         .groupBy(*PROCEDURE)
         .agg(sorted_set("table_name").alias("hubs"))
         .withColumn("hub_count", F.size("hubs"))

@@ -2,11 +2,11 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lendscope.functions.column_names import DUMP_KEYWORDS, EXPORT_KEYWORDS, recency_score
-from lendscope.functions.field_types import is_type
+from lendscope.functions.field_types import is_text_blob, is_type
 from lendscope.functions.text import contains_any
 from lendscope.operators.catalog.model import BUILDER_PREFIX, TABLE, Catalog
 from lendscope.operators.catalog.structure import primary_key_segments
@@ -25,10 +25,7 @@ def select_tables(catalog: Catalog, prefix: str = "", names: Sequence[str] = ())
 
 def plan_sampling(catalog: Catalog, tables: DataFrame) -> DataFrame:
     """The column that finds each table's freshest rows: its best date, else its key, else none."""
-    date_types = catalog.types.where(is_type("DATE", "TIMESTAMP"))
-    dates = salted_join(
-        catalog.columns, date_types, ["db_id", "field_source"], "left_semi", spread_by="table_name"
-    ).select(
+    dates = _columns_of_type(catalog, is_type("DATE", "TIMESTAMP")).select(
         *TABLE,
         "field_name",
         "field_position",
@@ -57,3 +54,13 @@ def scan_sensitive_columns(catalog: Catalog) -> DataFrame:
         contains_any(F.col("field_name"), EXPORT_KEYWORDS).alias("export_sensitive"),
         contains_any(F.col("field_name"), DUMP_KEYWORDS).alias("dump_sensitive"),
     )
+
+
+def text_blob_columns(catalog: Catalog) -> DataFrame:
+    """The columns whose bytes are text, and so can be shown in a sample."""
+    return _columns_of_type(catalog, is_text_blob()).select(*TABLE, "field_name")
+
+
+def _columns_of_type(catalog: Catalog, is_wanted: Column) -> DataFrame:
+    types, key = catalog.types.where(is_wanted), ["db_id", "field_source"]
+    return salted_join(catalog.columns, types, key, "left_semi", spread_by="table_name")

@@ -3,12 +3,15 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lendscope.functions.field_types import declared_type_name
+from lendscope.functions.field_types import declared_type_name, exported_type_name
 from lendscope.functions.lists import or_empty
 from lendscope.functions.nulls import holds, or_zero
-from lendscope.operators.catalog.model import FOREIGN_KEY, INDEX, PRIMARY_KEY, TABLE, Catalog
+from lendscope.operators.catalog.model import CHECK, FOREIGN_KEY, INDEX, PRIMARY_KEY, TABLE, Catalog
 from lendscope.plans.skew import salted_join
 
+# How the names begin of the types that a database makes itself, one for each plain column.
+GENERATED_TYPE_PREFIXES = ("SYS$", "RDB$")
+
 _FOREIGN_KEY = ["db_id", "fk_name"]
 
 
@@ -81,13 +84,10 @@ def foreign_key_columns(catalog: Catalog) -> DataFrame:
     segments = catalog.segments.select(*INDEX, "field_name", "field_position")
     own = segments.withColumnRenamed("field_name", "column_name")
     parents = segments.toDF("db_id", "ref_index", "ref_column", "field_position")
-    return (
-        foreign_key_constraints(catalog)
-        .join(own, INDEX)
-        .join(parents, ["db_id", "ref_index", "field_position"])
-        .select(
-            *_FOREIGN_KEY, "column_name", "ref_column", "table_name", "ref_table", "field_position"
-        )
+    children = foreign_key_constraints(catalog).join(own, INDEX)
+    parent_column = ["db_id", "ref_index", "field_position"]
+    return salted_join(children, parents, parent_column, spread_by="fk_name").select(
+        *_FOREIGN_KEY, "column_name", "ref_column", "table_name", "ref_table", "field_position"
     )
 
 
@@ -141,6 +141,35 @@ def index_definitions(catalog: Catalog) -> DataFrame:
     )
 
 
+def domains(catalog: Catalog) -> DataFrame:
+    """Each named column type, with the number of user columns and relations that have it."""
+    domain = ["db_id", "field_source"]
+    uses = (
+        catalog.columns.join(catalog.user_relations, TABLE, "left_semi")
+        .groupBy(*domain)
+        .agg(F.count("*").alias("columns"), F.count_distinct("table_name").alias("relations"))
+    )
+    named = catalog.types
+    for prefix in GENERATED_TYPE_PREFIXES:
+        named = named.where(~F.col("field_source").startswith(prefix))
+    return named.join(uses, domain, "left").select(
+        "db_id",
+        F.col("field_source").alias("domain_name"),
+        exported_type_name().alias("type_name"),
+        or_zero("columns").alias("column_count"),
+        or_zero("relations").alias("relation_count"),
+    )
+
+
+def check_constraints(catalog: Catalog) -> DataFrame:
+    """Every CHECK constraint with the table it names, and whether that is a user table."""
+    tables = catalog.user_tables.withColumn("is_user_table", F.lit(True))
+    checks = catalog.constraints(CHECK).withColumnRenamed("constraint_name", "check_name")
+    return salted_join(checks, tables, TABLE, "left", spread_by="check_name").select(
+        "db_id", "check_name", "table_name", holds(F.col("is_user_table")).alias("is_user_table")
+    )
+
+
 def source_inventory(catalog: Catalog) -> DataFrame:
     """The whole source text of all views, procedures and user triggers."""
 
