@@ -15,7 +15,12 @@ DOCUMENTED_KINDS = ("table", "procedure", "function")
 
 def export_metadata(catalog: Catalog, output: str) -> DataFrame:
     """Publish relations, columns, keys, indexes and sources, and summarise what was written."""
-    spark = catalog.rows.sparkSession
+    with new_run(catalog.rows.sparkSession, output) as run:
+        return write_metadata(catalog, run.path)
+
+
+def write_metadata(catalog: Catalog, folder: str) -> DataFrame:
+    """Write the data sets of ``export_metadata`` into a folder and return their summary."""
     datasets = {
         "relations": catalog.user_relations,
         "columns": structure.column_inventory(catalog, exported_type_name()),
@@ -24,8 +29,7 @@ def export_metadata(catalog: Catalog, output: str) -> DataFrame:
         "indexes": structure.index_definitions(catalog),
         "sources": structure.source_inventory(catalog),
     }
-    with new_run(spark, output) as run:
-        stored = write_all(spark, datasets, run.path)
+    stored = write_all(catalog.rows.sparkSession, datasets, folder)
     return structure.summarise_relations(
         stored["relations"],
         stored["columns"],
@@ -38,10 +42,15 @@ def export_metadata(catalog: Catalog, output: str) -> DataFrame:
 def export_schema_report(catalog: Catalog, output: str) -> DataFrame:
     """Publish each relation's Markdown as ``sections``, and as text files for each snapshot."""
     with new_run(catalog.rows.sparkSession, output) as run:
-        sections = write_parquet(describe_relations(catalog), f"{run.path}/sections")
-        in_order = sections.orderBy(*TABLE).select("db_id", "markdown")
-        in_order.write.partitionBy("db_id").text(f"{run.path}/report", lineSep="\n\n")
-        return sections
+        return write_schema_report(catalog, run.path)
+
+
+def write_schema_report(catalog: Catalog, folder: str) -> DataFrame:
+    """Write the data sets of ``export_schema_report`` into a folder and return the sections."""
+    sections = write_parquet(describe_relations(catalog), f"{folder}/sections")
+    in_order = sections.orderBy(*TABLE).select("db_id", "markdown")
+    in_order.write.partitionBy("db_id").text(f"{folder}/report", lineSep="\n\n")
+    return sections
 
 
 def export_page_records(catalog: Catalog, output: str) -> DataFrame:

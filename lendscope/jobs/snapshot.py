@@ -2,13 +2,14 @@
 
 import logging
 import re
-from collections.abc import Collection, Mapping, Sequence
+from collections.abc import Collection, Iterable, Mapping, Sequence
+from dataclasses import dataclass
 from functools import reduce
 from typing import NamedTuple
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from lendscope.operators.catalog.model import BUILDER_PREFIX
 from lendscope.operators.profiling.dump import DUMP_SCHEMA, dump_table
@@ -26,6 +27,8 @@ MANIFEST_SCHEMA = (
     "table_name string, rows_written bigint, rows_total bigint, failed boolean, error string"
 )
 
+READ_ERRORS = (PySparkException, Py4JJavaError)
+
 # A schema can have thousands of tables, far too many for the union in one plan.
 TABLES_PER_PLAN = 32
 
@@ -52,49 +55,70 @@ def choose_tables(source: TableSource, names: Sequence[str] = (), prefix: str =
     return sorted(table for table in chosen if table.lower().startswith(prefix.lower()))
 
 
+@dataclass(frozen=True)
+class Sampling:
+    """What to export of each table. ``max_rows=None`` is all rows, and ``data=False`` none."""
+
+    max_rows: int | None = 1000
+    policy: MaskPolicy = EXPORT_MASK
+    count_rows: bool = True
+    data: bool = True
+
+
 def export_snapshot(
     source: TableSource,
     tables: Sequence[str],
     output: str,
-    *,
-    max_rows: int | None = 1000,
-    policy: MaskPolicy = EXPORT_MASK,
-    count_rows: bool = True,
-    data: bool = True,
+    sampling: Sampling,
     text_blobs: Mapping[str, Collection[str]] = TEXT_BLOBS,
 ) -> DataFrame:
     """Publish a masked CSV sample and the row count of each table, and return the manifest.
 
-    ``max_rows=None`` exports whole tables, and ``data=False`` only counts them. A table that
-    cannot be read is recorded as failed, and the others are still exported.
+    A table that cannot be read is recorded as failed, and the others are still exported.
     """
     spark, available = source.spark, set(source.names())
 
-    def write_sample(name: str, folder: str) -> int:
-        rows = source.read(name) if max_rows is None else source.first_rows(name, max_rows)
-        shown = masked_copy(rows, policy, text_blobs.get(name, ()))
-        path = f"{folder}/data/{_folder_name(name)}"
-        write_csv(shown, path)
-        return read_csv(spark, path, shown.schema).count()
-
     def export(name: str, folder: str) -> ManifestEntry:
         if name not in available:
             return _failure(name, "no such table")
-        try:
-            total = source.row_count(name) if count_rows else None
-            return ManifestEntry(name, write_sample(name, folder) if data else 0, total)
-        except (PySparkException, Py4JJavaError) as error:
-            return _failure(name, " ".join(str(error).splitlines()[:2]))
+        path = f"{folder}/data/{folder_name(name)}"
+        return sample_table(source, name, path, sampling, text_blobs.get(name, ()))
 
     with new_run(spark, output) as run:
         entries = map_concurrently(spark, lambda name: export(name, run.path), sorted(tables))
+        if sampling.count_rows:
+            write_row_counts(spark, entries, run.path)
         manifest = small_table(spark, entries, MANIFEST_SCHEMA).coalesce(1)
-        if count_rows:
-            counts = manifest.select("table_name", "rows_total")
-            counts.write.csv(f"{run.path}/row_counts", sep="\t")
         return write_parquet(manifest, f"{run.path}/manifest")
 
 
+def sample_table(
+    source: TableSource, name: str, path: str, sampling: Sampling, text_blobs: Collection[str]
+) -> ManifestEntry:
+    """Write a table's masked sample as CSV and count its rows. A failed count keeps the sample."""
+    entry, limit = ManifestEntry(name), sampling.max_rows
+    if sampling.data:
+        try:
+            rows = source.read(name) if limit is None else source.first_rows(name, limit)
+            shown = masked_copy(rows, sampling.policy, text_blobs)
+            write_csv(shown, path)
+            entry = entry._replace(rows_written=read_csv(source.spark, path, shown.schema).count())
+        except READ_ERRORS as error:
+            return _failure(name, _first_lines(error))
+    try:
+        return entry._replace(rows_total=source.row_count(name) if sampling.count_rows else None)
+    except READ_ERRORS as error:
+        log.warning("table %s was not counted: %s", name, _first_lines(error))
+        return entry._replace(failed=not sampling.data, error=_first_lines(error))
+
+
+def write_row_counts(spark: SparkSession, entries: Iterable[ManifestEntry], folder: str) -> None:
+    """Write one tab-separated line per table, sorted by name."""
+    counts = sorted({entry.table_name: entry.rows_total for entry in entries}.items())
+    lines = small_table(spark, counts, "table_name string, rows_total bigint").coalesce(1)
+    lines.write.csv(f"{folder}/row_counts", sep="\t")
+
+
 def export_dump(
     source: TableSource,
     tables: Sequence[str],
@@ -125,6 +149,10 @@ def _failure(table: str, message: str) -> ManifestEntry:
     return ManifestEntry(table, failed=True, error=message)
 
 
-def _folder_name(table: str) -> str:
+def _first_lines(error: Exception) -> str:
+    return " ".join(str(error).splitlines()[:2])
+
+
+def folder_name(table: str) -> str:
     """The table's name with the characters that mean something in a path percent-encoded."""
     return re.sub(r"[^\w$-]", lambda found: f"%{ord(found[0]):02X}", table)

@@ -5,14 +5,14 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from lendscope.functions.field_types import exported_type_name
+from lendscope.jobs.capture import capture_catalog
 from lendscope.jobs.metadata import export_metadata, export_page_records, export_schema_report
 from lendscope.jobs.training import train_procedure_categories
 from lendscope.models.procedure_category import label_procedures
 from lendscope.operators.catalog import documentation, drift, links, procedures, sampling, structure
-from lendscope.queries.inputs import open_source, read_catalog
+from lendscope.queries.inputs import open_source, read_catalog, system_rows_of
 from lendscope.sinks.runs import publish
 from lendscope.sources.scratch import scratch_folder
-from lendscope.sources.system_tables import capture_catalog
 
 
 def _of_relations(rows: DataFrame) -> DataFrame:
@@ -22,15 +22,15 @@ def _of_relations(rows: DataFrame) -> DataFrame:
 
 def catalog_capture(
     spark: SparkSession,
-    url: str,
+    data_dir: str,
     *,
     output: str | None = None,
     db_id: int = 1,
     previous_db_id: int | None = None,
 ) -> DataFrame:
-    """Publish the system tables of the database at a JDBC URL as a snapshot for the other jobs."""
-    rows = capture_catalog(open_source(spark, url), db_id, previous_db_id)
-    return publish(rows, output or scratch_folder(spark), "catalog_rows.parquet")
+    """Publish raw system tables, of a folder or a JDBC URL, as the catalog for the other jobs."""
+    rows = system_rows_of(open_source(spark, data_dir), db_id, previous_db_id)
+    return capture_catalog(rows, output or scratch_folder(spark))
 
 
 def metadata_export(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:
@@ -61,6 +61,16 @@ def field_type_names(spark: SparkSession, data_dir: str) -> DataFrame:
     return types.select("db_id", "field_source", exported_type_name().alias("type_name"))
 
 
+def domain_listing(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The named column types, with their declared type and how widely they are used."""
+    return structure.domains(read_catalog(spark, data_dir))
+
+
+def check_constraint_listing(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every CHECK constraint with the table that it guards."""
+    return structure.check_constraints(read_catalog(spark, data_dir))
+
+
 def primary_key_listing(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ordered primary-key columns of every user table that has a key."""
     return structure.primary_keys(read_catalog(spark, data_dir))

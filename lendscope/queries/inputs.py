@@ -2,11 +2,12 @@
 
 import os
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from lendscope.operators.catalog.model import Catalog
 from lendscope.operators.lookups import Lookups
 from lendscope.sources.jdbc import Database
+from lendscope.sources.system_tables import read_system_rows, read_system_tables
 from lendscope.sources.tables import TableFolder, TableSource
 
 # Credentials come from the environment, which keeps them out of shell history and job listings.
@@ -25,6 +26,13 @@ def open_source(spark: SparkSession, location: str) -> TableSource:
     return TableFolder(spark, location)
 
 
+def system_rows_of(source: TableSource, db_id: int, previous_db_id: int | None) -> DataFrame:
+    """A database's system tables under the given ids, or all snapshots of a folder's ``sys_rows``."""
+    if isinstance(source, Database):
+        return read_system_tables(source, db_id, previous_db_id)
+    return read_system_rows(source.read("sys_rows"))
+
+
 def read_lookups(spark: SparkSession, data_dir: str) -> Lookups:
     return Lookups(TableFolder(spark, data_dir).read("lookups"))
 

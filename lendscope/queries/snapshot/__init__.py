@@ -7,11 +7,12 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from lendscope.jobs.database_export import export_database
 from lendscope.jobs.integrity import check_references
-from lendscope.jobs.snapshot import choose_tables, export_dump, export_snapshot
+from lendscope.jobs.snapshot import Sampling, choose_tables, export_dump, export_snapshot
 from lendscope.operators.profiling.columns import profile_columns
 from lendscope.operators.profiling.masking import DUMP_MASK, EXPORT_MASK, NO_MASK, masked_copy
-from lendscope.queries.inputs import open_database, open_source
+from lendscope.queries.inputs import open_database, open_source, system_rows_of
 from lendscope.sinks.csv_files import read_csv, write_csv
 from lendscope.sinks.runs import new_run, publish
 from lendscope.sources.schemas import SCHEMAS, TEXT_BLOBS
@@ -19,8 +20,11 @@ from lendscope.sources.scratch import scratch_folder
 from lendscope.sources.tables import TableFolder
 
 # The tables that each job takes by default; an empty list means all that the source has.
-# A listed table that the source lacks, such as retired_loans, is reported in the manifest.
-EXPORTED_TABLES = (*SCHEMAS, "retired_loans")
+EXPORTED_TABLES = tuple(SCHEMAS)
+DATA_TABLES = tuple(
+    "accounts assignments contact_changes debt_lines gateway_messages loans lookups operations"
+    " participants persons postings".split()
+)
 DUMPED_TABLES = tuple("accounts assignments loans operations participants persons postings".split())
 PROFILED_TABLES = ("postings", "operations", "gateway_messages", "loans", "accounts")
 
@@ -42,15 +46,33 @@ def snapshot_export(
 ) -> DataFrame:
     """Publish a masked CSV sample and a row count of every table, and return the manifest."""
     source = open_source(spark, data_dir)
-    return export_snapshot(
+    sampling = Sampling(max_rows, EXPORT_MASK if mask else NO_MASK, count_rows, samples)
+    chosen = choose_tables(source, tables)
+    return export_snapshot(source, chosen, output or scratch_folder(spark), sampling)
+
+
+def database_export(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    output: str | None = None,
+    tables: Sequence[str] = DATA_TABLES,
+    max_rows: int = 1000,
+    mask: bool = True,
+    count_rows: bool = True,
+    samples: bool = True,
+    db_id: int = 1,
+) -> DataFrame:
+    """Publish structure, sources, masked samples and row counts in one run; return the manifest."""
+    source = open_source(spark, data_dir)
+    manifest = export_database(
         source,
+        system_rows_of(source, db_id, None),
         choose_tables(source, tables),
         output or scratch_folder(spark),
-        max_rows=max_rows,
-        policy=EXPORT_MASK if mask else NO_MASK,
-        count_rows=count_rows,
-        data=samples,
+        Sampling(max_rows, EXPORT_MASK if mask else NO_MASK, count_rows, samples),
     )
+    return manifest.drop("sample_folder", "error").withColumnRenamed("table_name", "relation_name")
 
 
 def freshest_rows_dump(

@@ -1,10 +1,11 @@
-"""Taking a snapshot of a database's system tables in the layout of ``catalog_rows``."""
+"""Reading system tables, from a database or from ``sys_rows``, in the layout of ``catalog_rows``."""
 
-from functools import partial, reduce
+from collections import defaultdict
+from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructField, StructType
 
 from lendscope.sources.schemas import SCHEMAS
 from lendscope.sources.tables import TableSource
@@ -71,16 +72,18 @@ SYSTEM_TABLES = {
     },
 }
 
+# sys_rows names its columns like the system tables, in lower case, but for this one.
+_SHORT_NAMES = {"CHARACTER_LENGTH": "char_len"}
 
-def capture_catalog(
+# The catalog columns that come from text blobs. All other text is names, which come padded.
+_TEXTS = ("source_text", "default_source", "description")
+
+
+def read_system_tables(
     source: TableSource, db_id: int, previous_db_id: int | None = None
 ) -> DataFrame:
-    """The source's catalog as snapshot ``db_id``, which follows snapshot ``previous_db_id``."""
-    header = source.spark.range(1).select(
-        F.lit("snapshot").alias("kind"),
-        F.lit(str(db_id)).alias("object_name"),
-        F.lit(previous_db_id).alias("previous_db_id"),
-    )
+    """A database's system tables as snapshot ``db_id``, which follows ``previous_db_id``."""
+    header = source.spark.range(1).select(F.lit(previous_db_id).alias("previous_db_id"))
     parts = (
         source.read(SYSTEM_PREFIX + table).select(
             F.lit(kind).alias("kind"),
@@ -88,8 +91,36 @@ def capture_catalog(
         )
         for (kind, table), columns in SYSTEM_TABLES.items()
     )
-    rows = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), parts, header)
-    layout = StructType.fromDDL(SCHEMAS["catalog_rows"])
-    return rows.withColumn("db_id", F.lit(db_id)).select(
-        *(F.col(field.name).cast(field.dataType) for field in layout)
-    )
+    header, *parts = (rows.withColumn("db_id", F.lit(db_id)) for rows in (header, *parts))
+    return reduce(DataFrame.union, map(_as_catalog_rows, [_as_headers(header), *parts]))
+
+
+def read_system_rows(sys_rows: DataFrame) -> DataFrame:
+    """The rows of all snapshots in ``sys_rows`` that are from a known table, and their headers."""
+    table = F.col("sys_table")
+    origins = defaultdict(list)
+    for (kind, _), columns in SYSTEM_TABLES.items():
+        is_of_kind = table == f"sys_{kind}"
+        origins["kind"].append(F.when(is_of_kind, kind))
+        for name, column in columns.items():
+            origins[name].append(F.when(is_of_kind, F.col(_SHORT_NAMES.get(column, column.lower()))))
+    entries = sys_rows.select("db_id", *(F.coalesce(*own).alias(n) for n, own in origins.items()))
+    headers = _as_headers(sys_rows.select("db_id").distinct())
+    return _as_catalog_rows(entries.dropna(subset="kind")).union(_as_catalog_rows(headers))
+
+
+def _as_headers(snapshots: DataFrame) -> DataFrame:
+    return snapshots.withColumns({"kind": F.lit("snapshot"), "object_name": F.col("db_id")})
+
+
+def _as_catalog_rows(rows: DataFrame) -> DataFrame:
+    """All catalog columns, with names trimmed and text blobs decoded."""
+
+    def value(field: StructField) -> Column:
+        given = (F.col(field.name) if field.name in present else F.lit(None)).cast(field.dataType)
+        if field.name in _TEXTS:
+            return F.make_valid_utf8(given)
+        return F.trim(given) if isinstance(field.dataType, StringType) else given
+
+    present, layout = rows.columns, StructType.fromDDL(SCHEMAS["catalog_rows"])
+    return rows.select(*(value(field).alias(field.name) for field in layout))

@@ -80,6 +80,8 @@ def test_a_captured_catalog_has_every_system_row_and_feeds_the_other_jobs(spark,
     captured = catalog.catalog_capture(spark, url, output=output, db_id=1, previous_db_id=5)
     is_header = F.col("kind") == "snapshot"
     assert keyed(captured.where(is_header), "db_id", "previous_db_id") == {1: 5}
-    assert bag(captured.where(~is_header)) == bag(original.where(~is_header))
+    names = "object_name field_name relation_name field_source index_name const_name_uq".split()
+    unpadded = original.withColumns({name: F.trim(name) for name in names})
+    assert bag(captured.where(~is_header)) == bag(unpadded.where(~is_header))
     inventory = catalog.column_inventory(spark, latest_run(spark, output).path)
     assert bag(inventory) == bag(catalog.column_inventory(spark, odd_dir).where("db_id = 1"))

@@ -118,7 +118,8 @@ def test_sort_column(spark, schema, choice):
 
 
 def test_snapshot_export(spark, folder, output):
-    manifest = snapshot.snapshot_export(spark, folder, output=output)
+    wanted = [*SCHEMAS, "retired_loans"]
+    manifest = snapshot.snapshot_export(spark, folder, output=output, tables=wanted)
     totals = {name: len(table_rows(folder, name)) for name in SCHEMAS}
     assert keyed(manifest, "table_name", "rows_written", "rows_total", "failed") == {
         **{name: (min(total, 1000), total, False) for name, total in totals.items()},
@@ -167,9 +168,9 @@ def test_a_rerun_shows_only_its_own_files_and_goes_past_a_damaged_table(spark, t
 
 def test_whole_tables_and_counts_only(spark, tables, output):
     source = TableFolder(spark, tables(accounts=[{"account_id": n} for n in range(1500)]))
-    whole = jobs.export_snapshot(source, ["accounts"], output, max_rows=None)
+    whole = jobs.export_snapshot(source, ["accounts"], output, jobs.Sampling(max_rows=None))
     assert whole.first()[1:3] == (1500, 1500)
-    counted = jobs.export_snapshot(source, ["accounts"], output, data=False)
+    counted = jobs.export_snapshot(source, ["accounts"], output, jobs.Sampling(data=False))
     assert counted.first()[1:3] == (0, 1500)
     assert not published(spark, output, "data").exists()
 
