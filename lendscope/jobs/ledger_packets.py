@@ -9,10 +9,12 @@ from lendscope.functions.nulls import holds, money_or_zero, or_zero
 from lendscope.operators.ledger.export_rules import exported_postings
 from lendscope.operators.ledger.packets import (
     SUMMARY_PACKET,
+    compare_lines,
     plan_packet_days,
     summarise_postings,
 )
 from lendscope.operators.lookups import Lookups
+from lendscope.plans.lineage import materialize_counting
 from lendscope.sinks.stored import StoredTable
 from lendscope.sources.literals import small_table
 
@@ -70,6 +72,42 @@ class LedgerPackets:
             marked.withColumn("invalid", F.coalesce("mark", "invalid")), [SUMMARY_PACKET]
         )
 
+    def invalidate_changed(
+        self,
+        postings: DataFrame,
+        accounts: DataFrame,
+        lookups: Lookups,
+        first_day: date,
+        last_day: date,
+    ) -> DataFrame:
+        """Mark the range's valid packets whose lines no longer match the postings.
+
+        Returns each summary header of the range as it now stands, with its ``old_invalid`` flag,
+        whether it was ``marked``, and how its lines differ. If none is marked, nothing is written.
+        """
+        in_range = F.col("packet_date").between(first_day, last_day)
+        before = self.headers.read([SUMMARY_PACKET]).where(in_range)
+        # There is at most one header per day of the range.
+        days = [day for (day,) in before.select("packet_date").collect()]
+        of_days = postings.where(F.col("posting_date").isin(days))
+        current = summarise_postings(exported_postings(of_days, accounts, lookups))
+        changes = compare_lines(self.lines.read(days), current)
+        verdicts, (marked,) = materialize_counting(
+            before.join(changes, "packet_date", "left").select(
+                "packet_date",
+                F.col("invalid").alias("old_invalid"),
+                holds((F.col("invalid") == 0) & (F.col("changed_lines") > 0)).alias("marked"),
+                or_zero("changed_lines").alias("changed_lines"),
+                *(money_or_zero(name).alias(name) for name in ("stored_amount", "current_amount")),
+            ),
+            F.col("marked"),
+        )
+        if marked:
+            self.invalidate(verdicts.where("marked"))
+        return verdicts.join(self.headers.read([SUMMARY_PACKET]), "packet_date").select(
+            "packet_date", "old_invalid", "invalid", "marked", "excel_done", *changes.columns[1:]
+        )
+
     def overview(self) -> DataFrame:
         """Each stored summary packet's header with the number and total of its lines."""
         totals = self.lines.read().groupBy("packet_date")

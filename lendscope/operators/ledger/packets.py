@@ -66,3 +66,22 @@ def stale_packets(headers: DataFrame, postings: DataFrame) -> DataFrame:
     return valid.join(late_days, "packet_date").select(
         "packet_key", "packet_date", "excel_done", "late_count", "late_amount", "last_entered_at"
     )
+
+
+def compare_lines(stored: DataFrame, current: DataFrame) -> DataFrame:
+    """Per day, how many lines are on one side only or differ in an amount, and both totals."""
+    stored, current = (
+        lines.select(*LINE_KEY, F.struct(*LINE_AMOUNTS).alias(side))
+        for side, lines in (("stored", stored), ("current", current))
+    )
+    return (
+        stored.unionByName(current, allowMissingColumns=True)
+        .groupBy(*LINE_KEY)
+        .agg(F.max("stored").alias("stored"), F.max("current").alias("current"))
+        .groupBy("packet_date")
+        .agg(
+            F.count_if(~F.col("stored").eqNullSafe(F.col("current"))).alias("changed_lines"),
+            sum_or_zero("stored.amount").alias("stored_amount"),
+            sum_or_zero("current.amount").alias("current_amount"),
+        )
+    )

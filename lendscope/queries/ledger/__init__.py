@@ -4,14 +4,15 @@ from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from lendscope.jobs.ledger_packets import LedgerPackets
 from lendscope.jobs.tax_flags import update_tax_flags
-from lendscope.operators.ledger import export_rules, packets, tax, turnover
+from lendscope.operators.ledger import export_rules, packets, principal, tax, turnover
 from lendscope.operators.ledger.accounts import audit_account_links, reconcile_charts
 from lendscope.operators.lookups import DIGITAL_BALANCE_CODE
 from lendscope.queries.inputs import read_lookups
-from lendscope.queries.period import FIRST_DAY, LAST_DAY
+from lendscope.queries.period import FIRST_DAY, LAST_DAY, REPORT_DATE
 from lendscope.sources.scratch import scratch_folder
 from lendscope.sources.tables import TableFolder, read_tables
 from lendscope.streaming.ledger import LedgerSummaryStream
@@ -55,6 +56,21 @@ def ledger_packet_refresh(
     return outcomes.join(store.overview(), "packet_date")
 
 
+def ledger_packet_invalidation(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    output: str | None = None,
+    first_day: date = FIRST_DAY,
+    last_day: date = LAST_DAY,
+) -> DataFrame:
+    """Mark stored packets whose lines no longer match the postings, for the next refresh."""
+    store = LedgerPackets(spark, output or scratch_folder(spark))
+    postings, accounts = read_tables(spark, data_dir, "postings", "accounts")
+    lookups = read_lookups(spark, data_dir)
+    return store.invalidate_changed(postings, accounts, lookups, first_day, last_day)
+
+
 def ledger_packet_stream(
     spark: SparkSession, data_dir: str, *, output: str | None = None
 ) -> DataFrame:
@@ -76,10 +92,17 @@ def stale_packet_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def digital_account_turnover(
-    spark: SparkSession, data_dir: str, *, prefix: str = DIGITAL_BALANCE_CODE
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    prefix: str = DIGITAL_BALANCE_CODE,
+    day: date | None = None,
 ) -> DataFrame:
-    """Each day's postings that touch a digital-currency account, by debit and credit account."""
-    return turnover.turnover_touching(*read_tables(spark, data_dir, "postings", "accounts"), prefix)
+    """Each day's postings, or one day's, that touch a digital-currency account, by account pair."""
+    postings, accounts = read_tables(spark, data_dir, "postings", "accounts")
+    if day is not None:
+        postings = postings.where(F.col("posting_date") == day)
+    return turnover.turnover_touching(postings, accounts, prefix)
 
 
 def account_daily_balances(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -92,6 +115,14 @@ def two_chart_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     return reconcile_charts(*read_tables(spark, data_dir, "operations", "postings"))
 
 
+def loan_principal_reconciliation(
+    spark: SparkSession, data_dir: str, *, report_date: date = REPORT_DATE
+) -> DataFrame:
+    """Every loan's outstanding principal by the ledger, the journal and the debt list."""
+    sources = ("loans", "loan_accounts", "postings", "operations", "debt_lines")
+    return principal.reconcile_principal(*read_tables(spark, data_dir, *sources), report_date)
+
+
 def account_link_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each account of the old chart is linked to one of the unified chart."""
     (accounts,) = read_tables(spark, data_dir, "accounts")

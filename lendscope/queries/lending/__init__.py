@@ -9,6 +9,7 @@ from lendscope.functions.validity import ACTIVE, in_state
 from lendscope.jobs.training import train_late_repayment
 from lendscope.models.late_repayment import label_loans
 from lendscope.operators.lending import clients, debt, history, officers, recommendation
+from lendscope.plans.sizing import prefilter
 from lendscope.queries.period import FIRST_DAY, LAST_DAY, MID_YEAR, REPORT_DATE
 from lendscope.sources.scratch import scratch_folder
 from lendscope.sources.tables import read_tables
@@ -49,10 +50,18 @@ def recommended_payment_rule_change(
 
 
 def debt_schedule(
-    spark: SparkSession, data_dir: str, *, report_date: date = REPORT_DATE
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    report_date: date = REPORT_DATE,
+    contract_no: str | None = None,
 ) -> DataFrame:
-    """The debt lines behind each recommended payment, with the days left to each."""
-    return debt.debt_schedule(*read_tables(spark, data_dir, "loans", "debt_lines"), report_date)
+    """The debt lines behind each recommended payment, or one contract's, with the days left."""
+    loans, lines = read_tables(spark, data_dir, "loans", "debt_lines")
+    if contract_no is not None:
+        loans = loans.where(F.col("contract_no") == contract_no)
+        lines = prefilter(lines, ["loan_id"], loans.select("loan_id"))
+    return debt.debt_schedule(loans, lines, report_date)
 
 
 def loan_arrears(

@@ -2,13 +2,18 @@
 
 import re
 from pathlib import Path
+from unittest.mock import Mock
 
 import pyarrow.parquet as pq
 import pytest
 
-from lendscope.queries import catalog, ledger, lending
+from lendscope.operators.ledger import accounts as account_joins
+from lendscope.operators.ledger.export_rules import exported_postings
+from lendscope.queries import catalog, ledger, lending, payments
+from lendscope.queries.inputs import read_lookups
 from lendscope.queries.specs import spec_sql
-from tests.support import assert_matches_sql, day
+from lendscope.sources.tables import read_tables
+from tests.support import assert_matches_sql, bag, day, table_rows
 
 PARTITIONED_BY = {
     "postings": ["posting_date"],
@@ -55,3 +60,43 @@ def test_unused_fields_of_nested_lists_are_not_read(spark, sample_dir, capsys):
     schemas = scan_details(ledger.two_chart_reconciliation(spark, sample_dir), "ReadSchema", capsys)
     entries = "legacy_postings:array<struct<amount:decimal(18,2),is_active:int>>"
     assert f"struct<operation_id:bigint,{entries}>" in schemas
+
+
+def test_one_contract_one_day_and_one_transaction_reach_the_scans(spark, sample_dir, capsys):
+    loan_id = next(row["loan_id"] for row in table_rows(sample_dir, "debt_lines") if row["list_mode"])
+    (loan,) = (row for row in table_rows(sample_dir, "loans") if row["loan_id"] == loan_id)
+    schedule = lending.debt_schedule(spark, sample_dir, contract_no=loan["contract_no"])
+    assert set(bag(schedule, "loan_id")) == {(loan_id,)}
+    narrowed = {
+        f"EqualTo(loan_id,{loan_id})": schedule,
+        f"EqualTo(posting_date,{day(0)})": ledger.digital_account_turnover(
+            spark, sample_dir, day=day(0)
+        ),
+        "Not(EqualTo(transaction_id,t1))": payments.recent_gateway_payments(
+            spark, sample_dir, leave_out="t1"
+        ),
+    }
+    for condition, result in narrowed.items():
+        assert condition in "".join(scan_details(result, "PushedFilters", capsys))
+
+
+def packet_postings(spark, folder):
+    books = read_tables(spark, folder, "postings", "accounts")
+    return exported_postings(*books, read_lookups(spark, folder))
+
+
+@pytest.mark.parametrize(
+    ("job", "scans"),
+    [(packet_postings, 2), (ledger.export_coverage_audit, 2), (payments.payment_postings, 1)],
+)
+def test_hot_accounts_are_split_with_one_probe_and_few_scans(
+    spark, odd_dir, as_if_large, capsys, monkeypatch, job, scans
+):
+    probe = Mock(wraps=account_joins.find_hot_keys)
+    monkeypatch.setattr(account_joins, "find_hot_keys", probe)
+    result = job(spark, odd_dir)
+    columns_read = scan_details(result, "ReadSchema", capsys)
+    assert sum("debit_id" in columns for columns in columns_read) == scans
+    assert probe.call_count == 1
+    result.explain()
+    assert "_slice" in capsys.readouterr().out
