@@ -17,9 +17,15 @@ def text_or_empty() -> Column:
 
 
 def utf8_text() -> Column:
+    """The ``text`` for operators that work on bytes, valid or not."""
     return text_or_empty().cast("binary").alias("text")
 
 
+def valid_text() -> Column:
+    """The ``text`` for operators that work on characters: invalid bytes read as U+FFFD."""
+    return F.make_valid_utf8(text_or_empty()).alias("text")
+
+
 def identified(docs: DataFrame, *columns: Column | str) -> DataFrame:
     """The ``doc_id`` of every row that has one, followed by the given columns."""
     doc_id = F.col("doc_id").cast("bigint")

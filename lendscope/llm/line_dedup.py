@@ -174,19 +174,20 @@ def remove_lines(docs: DataFrame, repeated: DataFrame) -> DataFrame:
     stays null, and one that loses every line becomes empty.
     """
 
-    @F.arrow_udf("string")
+    @F.arrow_udf("binary")
     def without(texts: pa.Array, dropped: pa.Array) -> pa.Array:
         each = (_without(text.as_py(), lines.as_py()) for text, lines in zip(texts, dropped))
-        return pa.array(each, pa.string())
+        return pa.array(each, pa.binary())
 
     text, dropped = F.col("row.text").cast("string"), F.col("dropped")
+    shortened = without(F.when(dropped.isNotNull(), text.cast("binary")), dropped).cast("string")
     breaks = F.octet_length(text) - F.octet_length(F.replace(text, F.lit("\n")))
     return (
         keyed(docs, whole_row())
         .join(repeated, ROW_KEY, "left")
         .select(
             "doc_id",
-            F.coalesce(without(F.when(dropped.isNotNull(), text), dropped), text).alias("text"),
+            F.coalesce(shortened, text).alias("text"),
             (F.coalesce(breaks, F.lit(0)) + 1).cast("bigint").alias("n_lines"),
             F.coalesce(F.array_size(dropped), F.lit(0)).cast("bigint").alias("n_dropped"),
             "row",
@@ -218,11 +219,11 @@ def _key(line: bytes, min_chars: int) -> bytes | None:
     return hashlib.sha256(line).digest()[:16] if is_long else None
 
 
-def _without(text: str | None, dropped: list[int] | None) -> str | None:
+def _without(text: bytes | None, dropped: list[int] | None) -> bytes | None:
     if text is None:
         return None
     gone = set(dropped)
-    return "\n".join(line for number, line in enumerate(text.split("\n")) if number not in gone)
+    return b"\n".join(line for number, line in enumerate(text.split(b"\n")) if number not in gone)
 
 
 def _update_filter(key: tuple[pa.Scalar, ...], changes: pa.Table, stored: pa.Table) -> pa.Table:

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lendscope.llm.bin_plans import Plan, plan_bins
-from lendscope.llm.corpus import identified, text_or_empty, whole_row
+from lendscope.llm.corpus import identified, valid_text, whole_row
 from lendscope.llm.tokens import Encoder
 from lendscope.plans.lineage import materialize
 from lendscope.plans.ordering import number_rows_in_large_groups
@@ -62,7 +62,7 @@ def cut_pieces(
         if rows:
             yield pa.record_batch(list(zip(*rows)), schema=_PIECE_COLUMNS)
 
-    return identified(docs, text_or_empty().alias("text")).mapInArrow(cut, _PIECES)
+    return identified(docs, valid_text()).mapInArrow(cut, _PIECES)
 
 
 def pack_pieces(pieces: DataFrame, capacity: int = 2048) -> DataFrame:

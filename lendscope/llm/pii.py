@@ -14,7 +14,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lendscope.llm.corpus import ROW_KEY, keyed, text_or_empty, whole_row
+from lendscope.llm.corpus import ROW_KEY, keyed, valid_text, whole_row
 from lendscope.llm.pii_mentions import KINDS, find_mentions
 from lendscope.plans.lineage import materialize, materialize_counting
 from lendscope.plans.skew import find_heavy_keys, salted_join
@@ -63,7 +63,7 @@ def find_personal_data(docs: DataFrame, min_confidence: float = 0.7, passes: int
     """
     if passes < 1:
         raise ValueError("passes must be positive")
-    texts = keyed(docs, text_or_empty().alias("text"))
+    texts = keyed(docs, valid_text())
     mentions, (count,) = materialize_counting(texts.mapInArrow(_scan, _MENTIONS), F.lit(True))
     patterns, discovered = _bootstrap(mentions, min_confidence, passes)
 
@@ -91,7 +91,8 @@ def redact(docs: DataFrame, findings: Findings) -> DataFrame:
         return pa.array(each, pa.string())
 
     affected = findings.documents.where(F.size("spans") > 0).dropDuplicates(ROW_KEY)
-    row = F.col("row").withField("text", masked("row.text", "spans")).alias("row")
+    text = masked(F.make_valid_utf8("row.text"), "spans")
+    row = F.col("row").withField("text", text).alias("row")
     return keyed(docs, whole_row()).join(affected, ROW_KEY, "left").select(row).select("row.*")
 
 

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from lendscope.llm.arrays import begins_run, slices_by_bytes, split_words
 from lendscope.llm.boosting import CalibratedTrees
-from lendscope.llm.corpus import identified, text_or_empty, whole_row
+from lendscope.llm.corpus import identified, valid_text, whole_row
 from lendscope.llm.toxicity_features import FEATURES, Lexicon, normalize, stems_of, text_features
 from lendscope.plans.lineage import materialize
 
@@ -57,7 +57,7 @@ def train_toxicity_model(
         .orderBy(F.xxhash64("doc_id"), "doc_id")
         .limit(max_training_rows)
     )
-    texts = identified(docs, text_or_empty().alias("text"))
+    texts = identified(docs, valid_text())
     examples = materialize(
         texts.join(F.broadcast(sample), "doc_id")
         .groupBy("doc_id", "toxic")
