@@ -21,7 +21,7 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut the lines that a smaller id holds too. Every row stays, and ``n_chars`` follows the text."""
+    """Cut the lines that a smaller id holds too. Every row stays, with its new ``n_chars``."""
     row = F.col("row").withField("text", F.col("text"))
     if "n_chars" in docs.columns:
         shortened = F.length("text").cast(docs.schema["n_chars"].dataType)

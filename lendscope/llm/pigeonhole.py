@@ -72,7 +72,7 @@ def allocate_thresholds(costs: np.ndarray) -> np.ndarray:
 
 
 class ProbePlanner:
-    """Turns fingerprints into index keys and probes, knowing how the corpus fills each partition."""
+    """Turns fingerprints into index keys and probes, knowing how full the partitions are."""
 
     def __init__(self, groups: Sequence[Sequence[int]], counts: np.ndarray, max_distance: int):
         self.groups = groups

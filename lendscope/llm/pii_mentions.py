@@ -57,7 +57,7 @@ def find_mentions(text: str) -> list[tuple[Mention, list[str]]]:
 
 
 def find_seeds(text: str) -> Iterator[Mention]:
-    """Each kind's leftmost non-overlapping matches that pass its check, in time linear in the text."""
+    """Each kind's leftmost non-overlapping matches that pass its check, in linear time."""
     yield from _emails(text)
     for match in _IP.finditer(text):
         parts = (part.lstrip("0") for part in match[0].split("."))

@@ -17,10 +17,11 @@ RESULT = ("doc_id", "text", "n_lines", "n_dropped")
 def brute_force(rows):
     first_holder, results = {}, Counter()
     for doc_id, text in sorted(with_ids(rows), key=lambda row: row[0]):
-        lines = [(line, line.encode().strip().lower().decode()) for line in (text or "").split("\n")]
+        lines = (text or "").split("\n")
+        keys = [line.encode().strip().lower().decode() for line in lines]
         kept = [
             line
-            for line, key in lines
+            for line, key in zip(lines, keys)
             if len(key) < 10 or first_holder.setdefault(key, doc_id) == doc_id
         ]
         results[doc_id, text and "\n".join(kept), len(lines), len(lines) - len(kept)] += 1
@@ -52,7 +53,8 @@ def test_a_filter_keeps_its_members_through_growth_and_deletions(planned):
 
 def test_keys_ignore_case_and_edges_and_count_code_points(spark):
     first = "Cookie notice\nééééééééé\nÉcole normale\ncookie notice"
-    second = "\tCOOKIE NOTICE \r\nééééééééé\nécole normale\nmy own line\nmy own line\nCookie notice\n"
+    second = "\tCOOKIE NOTICE \r\nééééééééé\nécole normale\nmy own line\nmy own line\n"
+    second += "Cookie notice\n"
     assert bag(dedup_lines(table(spark, [(2, second), (1, first)])), *RESULT) == {
         (1, first, 4, 0): 1,
         (2, "ééééééééé\nécole normale\nmy own line\nmy own line\n", 7, 2): 1,
@@ -76,7 +78,8 @@ def test_insertions_and_deletions_equal_a_fresh_index(spark, output):
     grown = LineIndex.load(spark, output)
     assert_holds(grown, rows)
     looked_up = bag(grown.repeated_lines(table(spark, rows[20:30])), "doc_id")
-    assert set(looked_up) == {(row[0],) for row in brute_force(rows) if row[3] and 20 <= row[0] < 30}
+    shortened = {(doc_id,) for doc_id, _, _, dropped in brute_force(rows) if dropped}
+    assert set(looked_up) == shortened & set(zip(range(20, 30)))
 
     shrunk = grown.delete(table(spark, rows[:30] + [(999, None), (None, None)]))
     assert_holds(shrunk, rows[30:])

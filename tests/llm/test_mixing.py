@@ -27,7 +27,7 @@ def plain_targets(sizes):
 
 
 def assert_mixes(plan, rows):
-    expected = [(doc_id, len((text or "").encode().split()), s) for doc_id, text, s in with_ids(rows)]
+    expected = [(n, len((text or "").encode().split()), s) for n, text, s in with_ids(rows)]
     assert bag(plan, "doc_id", "size", "source") == Counter(expected)
     by_source = defaultdict(list)
     for row in records(plan):

@@ -43,7 +43,8 @@ def plain_seeds(text):
 
 def test_seeds_are_the_matches_of_the_plain_patterns():
     chance = random.Random(0)
-    parts = [*"@@...  -+(_é0a", "1", "25", "256", "0001", "b.c", "1.2.", "4111 1111 1111 1111", "+44"]
+    parts = [*"@@...  -+(_é0a", "1", "25", "256", "0001", "b.c", "1.2.", "+44"]
+    parts.append("4111 1111 1111 1111")
     seen = Counter()
     for _ in range(20_000):
         text = "".join(chance.choices(parts, k=chance.randrange(25)))

@@ -40,7 +40,8 @@ def groups_of(values, links):
 
 def close_groups(values, distance):
     pairs = combinations(set(values), 2)
-    return groups_of(values, ((a, b) for a, b in pairs if ((a ^ b) % 2**64).bit_count() <= distance))
+    links = ((a, b) for a, b in pairs if ((a ^ b) % 2**64).bit_count() <= distance)
+    return groups_of(values, links)
 
 
 def brute_force(rows):

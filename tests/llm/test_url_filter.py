@@ -72,7 +72,8 @@ def test_odd_pages_and_rules(spark):
 
 def test_empty_tables_and_the_default_verdict(spark):
     assert not bag(judge(spark, [], URL_RULES))
-    assert bag(judge(spark, [(1, "x://a/")], [], default="block")) == {(1, "a", "/", None, "block"): 1}
+    without_rules = judge(spark, [(1, "x://a/")], [], default="block")
+    assert bag(without_rules) == {(1, "a", "/", None, "block"): 1}
     with pytest.raises(ValueError):
         judge(spark, [], [], default="maybe")
 
