@@ -47,7 +47,7 @@ def table_rows(html: Column, opening_tag: str) -> Column:
 
 
 def _enclosed(html: Column, opening_tag: str, closing_tag: str) -> Column:
-    """What lies between each opening tag and the next closing one. A failed search ends them all."""
+    """What lies between each opening tag and the next closing one, in a single pass."""
     pattern = f"(?is){re.escape(opening_tag)}(?:(.*?{closing_tag})|.*)"
     closed = F.array_remove(F.regexp_extract_all(html, F.lit(pattern), 1), "")
     return F.transform(closed, lambda text: F.left(text, F.length(text) - len(closing_tag)))

@@ -24,7 +24,8 @@ def with_accounts(
     details = [name for name in accounts.columns if name != "account_id"]
     described = accounts.select("account_id", F.struct(*details).alias("details"))
     either_side = F.explode(F.array("debit_id", "credit_id")).alias("account_id")
-    hot = find_hot_keys((postings if ledger is None else ledger).select(either_side), ["account_id"])
+    searched = postings if ledger is None else ledger
+    hot = find_hot_keys(searched.select(either_side), ["account_id"])
     if hot and ledger is None:
         has_hot_side = hot.holds(["debit_id"]) | hot.holds(["credit_id"])
         joined = _join_hot_side_in_place(postings.where(has_hot_side), described, how, hot)
@@ -57,7 +58,8 @@ def _join_hot_side_in_place(
         .withColumn("other_id", by_hot_side("credit_id", "debit_id"))
     )
     others = described.toDF("other_id", "other")
-    return salted_join(half_done, others, ["other_id"], how, spread_by="posting_id", hot=hot).select(
+    done = salted_join(half_done, others, ["other_id"], how, spread_by="posting_id", hot=hot)
+    return done.select(
         *postings.columns,
         by_hot_side("hot", "other").alias("debit"),
         by_hot_side("other", "hot").alias("credit"),

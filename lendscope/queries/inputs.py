@@ -27,7 +27,7 @@ def open_source(spark: SparkSession, location: str) -> TableSource:
 
 
 def system_rows_of(source: TableSource, db_id: int, previous_db_id: int | None) -> DataFrame:
-    """A database's system tables under the given ids, or all snapshots of a folder's ``sys_rows``."""
+    """A database's system tables under the given ids, or a folder's whole ``sys_rows``."""
     if isinstance(source, Database):
         return read_system_tables(source, db_id, previous_db_id)
     return read_system_rows(source.read("sys_rows"))

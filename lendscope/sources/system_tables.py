@@ -1,4 +1,4 @@
-"""Reading system tables, from a database or from ``sys_rows``, in the layout of ``catalog_rows``."""
+"""Reading system tables, from a database or from ``sys_rows``, as ``catalog_rows``."""
 
 from collections import defaultdict
 from functools import reduce
@@ -103,7 +103,8 @@ def read_system_rows(sys_rows: DataFrame) -> DataFrame:
         is_of_kind = table == f"sys_{kind}"
         origins["kind"].append(F.when(is_of_kind, kind))
         for name, column in columns.items():
-            origins[name].append(F.when(is_of_kind, F.col(_SHORT_NAMES.get(column, column.lower()))))
+            origin = _SHORT_NAMES.get(column, column.lower())
+            origins[name].append(F.when(is_of_kind, F.col(origin)))
     entries = sys_rows.select("db_id", *(F.coalesce(*own).alias(n) for n, own in origins.items()))
     headers = _as_headers(sys_rows.select("db_id").distinct())
     return _as_catalog_rows(entries.dropna(subset="kind")).union(_as_catalog_rows(headers))

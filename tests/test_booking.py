@@ -112,7 +112,7 @@ def test_a_loan_repaid_on_schedule_is_not_overpaid_and_credits_its_own_account(s
     inputs = INPUTS | {
         "loans": [*LOANS, {"loan_id": 3, "amount": money(100)}],
         "opening_debts": [
-            {"loan_id": 1, "line_no": n, "due": day(due), "interest": money(i), "principal": money(p)}
+            dict(loan_id=1, line_no=n, due=day(due), interest=money(i), principal=money(p))
             for n, due, i, p in instalments
         ],
         "accounts": [*INPUTS["accounts"], {"account_id": 50}],
@@ -175,10 +175,8 @@ def test_odd_data_is_allocated_like_paying_one_by_one(spark, odd_dir, output, as
     assert len(booked) > len({m["loan_id"] for m in booked}) > 1
 
     lines, owed = defaultdict(list), {}
-    in_order = sorted(
-        table_rows(odd_dir, "opening_debts"), key=lambda row: (row["due"] or date.min, row["line_no"])
-    )
-    for line in in_order:
+    debts = table_rows(odd_dir, "opening_debts")
+    for line in sorted(debts, key=lambda row: (row["due"] or date.min, row["line_no"])):
         lines[line["loan_id"]].append(line)
     for loan in table_rows(odd_dir, "loans"):
         owed[loan["loan_id"]] = [

@@ -121,4 +121,5 @@ def test_every_waiting_event_is_packed_once_in_order(spark, odd_dir, output, as_
 def test_the_stream_and_the_batch_job_share_one_queue(spark, odd_dir, output, stream_first):
     jobs = [bureau.bureau_event_queue, bureau.bureau_event_stream]
     for job in reversed(jobs) if stream_first else jobs:
-        assert bag(job(spark, odd_dir, output=output)) == bag(run_sql(odd_dir, spec_sql(job.__name__)))
+        expected = run_sql(odd_dir, spec_sql(job.__name__))
+        assert bag(job(spark, odd_dir, output=output)) == bag(expected)

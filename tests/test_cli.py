@@ -23,7 +23,8 @@ def test_a_job_that_publishes_must_be_told_where(capsys):
 
 def test_options_take_the_types_of_their_parameters():
     parse = build_parser().parse_args
-    export = parse("snapshot_export --data d --output o --tables a B --max-rows 5 --no-mask".split())
+    options = "--data d --output o --tables a B --max-rows 5 --no-mask"
+    export = parse(["snapshot_export", *options.split()])
     assert (export.tables, export.max_rows) == (["a", "B"], 5)
     assert (export.mask, export.count_rows) == (False, True)
     report = parse("closed_clients_report --data d --report-date 2026-06-16".split())

@@ -9,6 +9,7 @@ from lendscope.queries import catalog, snapshot
 from lendscope.sinks.runs import latest_run
 from lendscope.sources.tables import TableFolder
 from tests.support import assert_rows, bag, csv_records, keyed, published, records, table_rows
+from tests.test_snapshot import SENSITIVE
 
 
 def system(kind, db_id=1, **columns):
@@ -23,9 +24,9 @@ def filled(result):
 
 def test_capture_trims_decodes_merges_and_sets_conflicts_aside(spark, tables, output):
     raw = [
-        system("relation", relation_name=" t ", view_blr=b"\xff", view_source=b" a\xff ", char_len=1),
+        system("relation", relation_name=" t ", view_blr=b"\xff", view_source=b" a\xff "),
         system("field", field_name="D ", field_type=8),
-        system("field", field_name="D", field_type=8),
+        system("field", field_name="D", field_type=8, relation_name="STRAY"),
         system("constraint", constraint_name="C", relation_name="  ", constraint_type="CHECK "),
         system("procedure", procedure_name="P", procedure_source=b"one"),
         system("procedure", procedure_name="P ", procedure_source=b"one "),
@@ -64,7 +65,7 @@ DATABASES = {
         blob(1, "NOTE", "BYTES"),
         blob(2, "PHOTO", "TEXT"),
     ],
-    "persons": [{"client_id": n, "phone": "555", "note": b"ab", "photo": b"text"} for n in range(3)],
+    "persons": [dict(client_id=n, phone="555", note=b"ab", photo=b"text") for n in range(3)],
 }
 
 
@@ -73,7 +74,7 @@ def test_one_run_holds_structure_and_samples_shown_as_the_catalog_says(spark, ta
     # Deliberately corrupted content, made up for the test.
     Path(folder, "accounts.parquet", "damaged.parquet").write_text("not a Parquet file")
     manifest = snapshot.database_export(spark, folder, output=output, max_rows=2)
-    masked = tuple("full_name birth_date passport_no phone email salary has_card passport_scan".split())
+    masked = tuple(SENSITIVE)
     assert_rows(
         manifest,
         (1, "Persons", "TABLE", 2, (), 0, 0, ("photo",), masked, 2, 3),
@@ -91,7 +92,8 @@ def test_one_run_holds_structure_and_samples_shown_as_the_catalog_says(spark, ta
     assert counts.read_text().splitlines() == ["accounts\t", "persons\t3"]
     report = "".join(p.read_text() for p in published(spark, output, "report").glob("*/*.txt"))
     assert "## Table OTHER" in report and "## View LOANS" in report
-    assert bag(pq.read_table(published(spark, output, "sources")), "source_text") == {("select",): 1}
+    sources = pq.read_table(published(spark, output, "sources"))
+    assert bag(sources, "source_text") == {("select",): 1}
 
 
 def test_a_failed_count_keeps_the_sample(spark, tables, output, monkeypatch):
@@ -99,7 +101,8 @@ def test_a_failed_count_keeps_the_sample(spark, tables, output, monkeypatch):
         raise PySparkException("the count timed out")
 
     monkeypatch.setattr(TableFolder, "row_count", fail)
-    manifest = snapshot.snapshot_export(spark, tables(**DATABASES), output=output, tables=["persons"])
+    folder = tables(**DATABASES)
+    manifest = snapshot.snapshot_export(spark, folder, output=output, tables=["persons"])
     assert_rows(manifest, ("persons", 3, None, False, "the count timed out"))
 
 
@@ -107,7 +110,8 @@ def test_the_sample_export_agrees_with_the_separate_jobs(spark, sample_dir, outp
     manifest = snapshot.database_export(spark, sample_dir, output=output).toArrow()
     structure = catalog.metadata_export(spark, latest_run(spark, output).path)
     assert bag(manifest, *structure.columns) == bag(structure)
-    sampled = keyed(manifest.drop_null(), "relation_name", "rows_written", "rows_total", "text_blobs")
+    with_data = manifest.drop_null()
+    sampled = keyed(with_data, "relation_name", "rows_written", "rows_total", "text_blobs")
     totals = {name: len(table_rows(sample_dir, name)) for name in snapshot.DATA_TABLES}
     assert sampled == {
         name.upper(): (min(total, 1000), total, ["note"] if name == "persons" else [])

@@ -94,7 +94,7 @@ def test_every_legacy_account_keeps_its_row_linked_or_not(spark, tables):
 def test_tax_overrides_are_distinct_and_keep_nulls(spark, tables):
     accounts = [("20501A", "S"), ("20501B", "S"), ("20701", "N"), ("20202", "S "), ("48801", "S")]
     folder = tables(
-        accounts=[{"account_id": n, "code": c, "system_key": s} for n, (c, s) in enumerate(accounts)],
+        accounts=[dict(account_id=n, code=c, system_key=s) for n, (c, s) in enumerate(accounts)],
         lookups=[
             {"kind": "system", "ref_key": "S", "code": "bank", "tax_kind": 1},
             {"kind": "system", "ref_key": "N"},

@@ -105,7 +105,7 @@ def test_telling_words_count_however_rare_each_is(spark, tables, as_if_large):
         name = f"{prefix}{number}{'X' * pick.randrange(5)}"
         sources[name] = f"begin select v{number} from t_{prefix}{pick.randrange(30)} end"
     found = suggestions(spark, tables, sources)
-    test = [name.startswith(suggested) for name, (fold, suggested) in found.items() if fold == "test"]
+    test = [name.startswith(guess) for name, (fold, guess) in found.items() if fold == "test"]
     assert len(test) > 300 and np.mean(test) > 0.95
 
 

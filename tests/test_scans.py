@@ -63,7 +63,8 @@ def test_unused_fields_of_nested_lists_are_not_read(spark, sample_dir, capsys):
 
 
 def test_one_contract_one_day_and_one_transaction_reach_the_scans(spark, sample_dir, capsys):
-    loan_id = next(row["loan_id"] for row in table_rows(sample_dir, "debt_lines") if row["list_mode"])
+    lines = table_rows(sample_dir, "debt_lines")
+    loan_id = next(row["loan_id"] for row in lines if row["list_mode"])
     (loan,) = (row for row in table_rows(sample_dir, "loans") if row["loan_id"] == loan_id)
     schedule = lending.debt_schedule(spark, sample_dir, contract_no=loan["contract_no"])
     assert set(bag(schedule, "loan_id")) == {(loan_id,)}

@@ -56,7 +56,8 @@ def schema(tmp_path_factory):
             row("constraint", f"CK_{n}", constraint_type="CHECK", relation_name=guarded)
             for n, guarded in enumerate(["LOAN ", "V", None])
         ),
-        *procedures({"B": "loan -- client tree", "A": "Loan,loan,tree", "C": "loan xtree", "N": None}),
+        *procedures({"B": "loan -- client tree", "A": "Loan,loan,tree"}),
+        *procedures({"C": "loan xtree", "N": None}),
         row("trigger", "ON_LOAN", relation_name="LOAN ", source_text="begin"),
         row("trigger", "SYS$T", system_flag=1),
         row("page", "a.html", source_text=FUNCTION_PAGE),
