@@ -26,6 +26,11 @@ def begins_run(values: np.ndarray) -> np.ndarray:
     return begins
 
 
+def is_among(values: np.ndarray, wanted: np.ndarray) -> np.ndarray:
+    """``np.isin`` by hashing rather than sorting."""
+    return pc.is_in(pa.array(values), pa.array(wanted)).to_numpy(zero_copy_only=False)
+
+
 def slices_by_weight(weights: np.ndarray, limit: int) -> Iterator[slice]:
     """Consecutive slices that each weigh at most ``limit`` plus the weight of one element."""
     firsts = np.flatnonzero(begins_run(offsets_of(weights)[:-1] // limit))

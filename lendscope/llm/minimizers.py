@@ -5,7 +5,10 @@ depends on the window's bytes alone, and neighbouring windows mostly share it, s
 be sent to one place as a single segment.
 """
 
+from collections.abc import Iterable
+
 import numpy as np
+from numpy.lib.stride_tricks import sliding_window_view
 
 from lendscope.llm.arrays import begins_run, unroll
 
@@ -23,6 +26,16 @@ def cut_segments(data: np.ndarray, bounds: np.ndarray, window: int) -> np.ndarra
     return np.concatenate([np.empty(0, SEGMENT), *parts])
 
 
+def single_windows(data: np.ndarray, segments: np.ndarray, window: int) -> np.ndarray:
+    """Each window of the segments as a segment of its own, anchored by a hash of all its bytes."""
+    segment, offset = unroll(segments["windows"])
+    singles = np.ones(len(segment), SEGMENT)
+    singles["start"] = segments["start"][segment] + offset
+    heads = np.pad(sliding_window_view(data, window)[singles["start"]], [(0, 0), (0, -window % 8)])
+    singles["anchor"] = _hash(heads.view("<u8").T, len(singles))
+    return singles
+
+
 def _cut_chunk(data: np.ndarray, bounds: np.ndarray, window: int, first: int) -> np.ndarray:
     anchors = _anchors(data[first : first + _CHUNK + window - 1], window)
     begins = begins_run(anchors)
@@ -42,15 +55,21 @@ def _anchors(data: np.ndarray, window: int) -> np.ndarray:
     gram = min(24, (window + 1) // 2)
     padded = np.append(data, np.zeros(8, np.uint8))
     words = np.ndarray(len(data), "<u8", padded, strides=1).copy()
-    hashes = np.zeros(len(data) - gram + 1, np.uint64)
-    for offset in range(0, gram, 8):
-        mask = np.uint64((1 << 8 * min(8, gram - offset)) - 1)
-        hashes ^= words[offset : offset + len(hashes)] & mask
-        hashes *= _MULTIPLIER
-        hashes ^= hashes >> np.uint64(32)
+    count = len(data) - gram + 1
+    masks = {at: np.uint64((1 << 8 * min(8, gram - at)) - 1) for at in range(0, gram, 8)}
+    hashes = _hash((words[at : at + count] & mask for at, mask in masks.items()), count)
     covered, grams = 1, window - gram + 1
     while covered < grams:
         step = min(covered, grams - covered)
         hashes = np.minimum(hashes[:-step], hashes[step:])
         covered += step
     return hashes
+
+
+def _hash(columns: Iterable[np.ndarray], count: int) -> np.ndarray:
+    hashes = np.zeros(count, np.uint64)
+    for words in columns:
+        hashes ^= words
+        hashes *= _MULTIPLIER
+        hashes ^= hashes >> np.uint64(32)
+    return hashes

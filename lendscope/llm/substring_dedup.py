@@ -3,13 +3,14 @@
 No machine could sort all suffixes of a corpus, and none has to: two suffixes can match over the
 minimum length only if their first windows have the same anchor. The job takes four steps.
 
-1. Each shard of documents reports its distinct anchors, four bytes for about 14 bytes of text.
-2. Each bucket of anchors tells the shards which of theirs occur elsewhere too.
+1. Each shard of documents reports its anchors, one for about 14 bytes of text.
+2. Each bucket of anchors tells the shards which of theirs occur more than once.
 3. The shards send the segments of those anchors to the buckets, which sort the suffixes and read
    the matches off the longest-previous-factor array.
 4. The matches return to the shards, which cut them out.
 
-Records cross the shuffles in compressed blocks, one for each sender and receiver.
+No passage is common enough to swamp a bucket. Equal segments leave a shard only once, and the
+windows of a crowded anchor are dealt out one by one, by a hash of all their bytes.
 """
 
 import math
@@ -20,27 +21,29 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import zstandard
 from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lendscope.llm.arrays import begins_run, offsets_of, slices_by_weight, unroll
+from lendscope.llm.arrays import begins_run, is_among, offsets_of, slices_by_weight, unroll
+from lendscope.llm.blocks import BLOCKS, pack, unpack
 from lendscope.llm.corpus import identified, utf8_text
-from lendscope.llm.minimizers import MAX_WINDOWS, cut_segments
+from lendscope.llm.minimizers import MAX_WINDOWS, cut_segments, single_windows
 from lendscope.llm.suffix_arrays import longest_previous_factors, sort_suffixes
 from lendscope.plans.sizing import shuffle_partitions
 
 _RESULT = "doc_id long, n_bytes long, spans array<struct<start: long, end: long>>, kept binary"
-_BLOCKS = "receiver int, sender int, is_settled boolean, records binary"
-_BLOCK_COLUMNS = pa.schema(
-    {"receiver": "int32", "sender": "int32", "is_settled": "bool", "records": "binary"}
-)
-_SPAN = np.dtype([("shard", "i4"), ("start", "u4"), ("length", "u4")])
+_REPORT = np.dtype([("anchor", "u4"), ("shard", "i4"), ("count", "u4")])
+_ANSWER = np.dtype([("anchor", "u4"), ("bucket", "u4"), ("is_crowded", "?")])
+
+# A run of windows that are matched, or that are just as matched as the equal ones at ``like``.
+_RUN = np.dtype([("shard", "i4"), ("start", "i4"), ("windows", "u1"), ("like", "i4")])
+_MATCHED = -1
 
 _LEAST_SHARD_BYTES = 256 * 1024
 _SEGMENTS_PER_SORT = 1024
-_SEGMENTS_IN_MEMORY = 500_000
+_SEGMENTS_PER_ANCHOR = 16_000
+_SEGMENTS_IN_MEMORY = 400_000
 
 Key = tuple[pa.Scalar, ...]
 
@@ -66,25 +69,30 @@ def remove_repeated_passages(
     job = _Job(min_bytes, shards=max(busy, math.ceil(total / shard_bytes)))
 
     def report_anchors(key: Key, rows: pa.Table) -> pa.Table:
-        return _report_anchors(job, key[0].as_py(), rows)
+        return _report_anchors(job, key[0].as_py(), _Shard(rows))
 
     def answer_shared(key: Key, reports: pa.Table) -> pa.Table:
-        return _answer_shared(key[0].as_py(), reports)
+        return _answer_shared(key[0].as_py(), unpack(reports, _REPORT))
 
     def send_segments(key: Key, rows: pa.Table, answers: pa.Table) -> pa.Table:
-        return _send_segments(job, key[0].as_py(), rows, answers)
+        blocks = _send_segments(job, key[0].as_py(), _Shard(rows), unpack(answers, _ANSWER))
+        return pa.concat_tables(blocks)
+
+    def match_bucket(blocks: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for runs in _match_bucket(job, blocks):
+            yield from pack(runs, runs["shard"]).to_batches()
 
-    def match_bucket(key: Key, blocks: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        yield from _match_bucket(job, key[0].as_py(), blocks).to_batches()
+    def cut_matches(rows: pa.Table, runs: pa.Table) -> pa.Table:
+        return _cut_matches(job, _Shard(rows), unpack(runs, _RUN))
 
     # The texts are shuffled once; all three steps on the shards read the same files.
     shard = F.pmod(F.xxhash64("doc_id"), F.lit(job.shards)).cast("int")
     shards = texts.withColumn("shard", shard).groupBy("shard")
-    anchors = shards.applyInArrow(report_anchors, _BLOCKS).groupBy("receiver")
-    shared = anchors.applyInArrow(answer_shared, _BLOCKS).groupBy("receiver")
-    segments = shards.cogroup(shared).applyInArrow(send_segments, _BLOCKS).groupBy("receiver")
-    spans = segments.applyInArrow(match_bucket, _BLOCKS).groupBy("receiver")
-    return shards.cogroup(spans).applyInArrow(_cut_spans, _RESULT)
+    anchors = shards.applyInArrow(report_anchors, BLOCKS).groupBy("receiver")
+    shared = anchors.applyInArrow(answer_shared, BLOCKS).groupBy("receiver")
+    segments = shards.cogroup(shared).applyInArrow(send_segments, BLOCKS).groupBy("receiver")
+    matches = segments.applyInArrow(match_bucket, BLOCKS).groupBy("receiver")
+    return shards.cogroup(matches).applyInArrow(cut_matches, _RESULT)
 
 
 @dataclass(frozen=True)
@@ -96,8 +104,14 @@ class _Job:
 
     @property
     def record(self) -> np.dtype:
-        place = [("anchor", "u4"), ("doc_id", "i8"), ("shard", "i4"), ("start", "u4")]
-        return np.dtype([*place, ("windows", "u1"), ("text", "u1", self.window + MAX_WINDOWS - 1)])
+        """A segment on its way to a bucket, with its bytes and where it is from."""
+        place = [("doc_id", "i8"), ("shard", "i4"), ("start", "i4"), ("windows", "u1")]
+        text = ("text", "u1", self.window + MAX_WINDOWS - 1)
+        return np.dtype([("anchor", "u4"), ("bucket", "u4"), *place, text])
+
+    def addresses(self, anchors: np.ndarray) -> np.ndarray:
+        """Anchors with their bucket in place of their upper half."""
+        return ((anchors >> 32) % self.shards << 32) | (anchors & 0xFFFFFFFF)
 
 
 class _Shard:
@@ -112,78 +126,84 @@ class _Shard:
     def row_at(self, offsets: np.ndarray) -> np.ndarray:
         return np.searchsorted(self.bounds, offsets, side="right") - 1
 
-    def segments(self, job: _Job) -> np.ndarray:
-        """All segments, with the anchor's bucket in place of its upper half."""
-        segments = cut_segments(self.data, self.bounds, job.window)
-        anchors = segments["anchor"]
-        segments["anchor"] = ((anchors >> 32) % job.shards << 32) | (anchors & 0xFFFFFFFF)
-        return segments
-
-
-def _report_anchors(job: _Job, number: int, docs: pa.Table) -> pa.Table:
-    anchors = np.sort(_Shard(docs).segments(job)["anchor"])
-    anchors = anchors[begins_run(anchors)]
-    return _blocks(anchors.astype("u4"), anchors >> 32, number)
 
+def _report_anchors(job: _Job, number: int, shard: _Shard) -> pa.Table:
+    segments = cut_segments(shard.data, shard.bounds, job.window)
+    addresses, counts = np.unique(job.addresses(segments["anchor"]), return_counts=True)
+    return pack(_records(_REPORT, anchor=addresses, shard=number, count=counts), addresses >> 32)
 
-def _answer_shared(bucket: int, blocks: pa.Table) -> pa.Table:
-    reports = _each_block(blocks, np.dtype("u4"))
-    anchors = np.concatenate(reports).astype("u8") | (bucket << 32)
-    senders = np.repeat(blocks["sender"].to_numpy(), [len(report) for report in reports])
-    is_shared = _occurs_again(anchors)
-    return _blocks(anchors[is_shared], senders[is_shared], bucket)
 
+def _answer_shared(bucket: int, reports: np.ndarray) -> pa.Table:
+    _, group = np.unique(reports["anchor"], return_inverse=True)
+    totals = np.bincount(group, reports["count"])[group]
+    shared, is_crowded = reports[totals > 1], totals[totals > 1] > _SEGMENTS_PER_ANCHOR
+    answers = _records(_ANSWER, anchor=shared["anchor"], bucket=bucket, is_crowded=is_crowded)
+    return pack(answers, shared["shard"])
 
-def _send_segments(job: _Job, number: int, docs: pa.Table, answers: pa.Table) -> pa.Table:
-    shard = _Shard(docs)
-    segments = shard.segments(job)
-    heard = np.concatenate([segments["anchor"], _records(answers, np.dtype("u8"))])
-    segments = segments[_occurs_again(heard)[: len(segments)]]
 
-    records = np.empty(len(segments), job.record)
-    for name in segments.dtype.names:
-        records[name] = segments[name]
-    records["shard"], records["doc_id"] = number, shard.doc_ids[shard.row_at(segments["start"])]
+def _send_segments(
+    job: _Job, number: int, shard: _Shard, answers: np.ndarray
+) -> Iterator[pa.Table]:
     width = job.record["text"].itemsize
     stretches = sliding_window_view(np.append(shard.data, np.zeros(width, np.uint8)), width)
-    records["text"] = stretches[segments["start"]]
-    records["text"] *= np.arange(width) - job.window + 1 < segments["windows"][:, None]
-
-    # A passage that fills the shard leaves it once. The spans of its later copies need no sorting
-    # and only pass through a bucket on their way back.
-    is_copy = _is_later_copy(records)
-    copies = _whole_spans(job, records[is_copy])
-    return pa.concat_tables(
-        [
-            _blocks(records[~is_copy], segments["anchor"][~is_copy] >> 32, number),
-            _blocks(copies, copies["shard"], number, is_settled=True),
-        ]
-    )
 
+    def described(segments: np.ndarray) -> np.ndarray:
+        starts, windows, anchors = segments["start"], segments["windows"], segments["anchor"]
+        text = stretches[starts]
+        text *= np.arange(width) - job.window + 1 < windows[:, None]
+        place = dict(doc_id=shard.doc_ids[shard.row_at(starts)], shard=number, start=starts)
+        address = dict(anchor=anchors, bucket=job.addresses(anchors) >> 32)
+        return _records(job.record, **address, **place, windows=windows, text=text)
+
+    def sent(records: np.ndarray, settled: np.ndarray) -> Iterator[pa.Table]:
+        yield pack(records, records["bucket"])
+        yield pack(settled, settled["shard"], is_passing=True)
+
+    segments = cut_segments(shard.data, shard.bounds, job.window)
+    is_shared = is_among(job.addresses(segments["anchor"]), _addresses(answers))
+    records, settled = _fold(described(segments[is_shared]))
+    is_crowded = is_among(_addresses(records), _addresses(answers[answers["is_crowded"]]))
+    yield from sent(records[~is_crowded], settled)
+    crowded = records[is_crowded]
+    for part in slices_by_weight(crowded["windows"], _SEGMENTS_IN_MEMORY):
+        yield from sent(*_fold(described(single_windows(shard.data, crowded[part], job.window))))
+
+
+def _fold(records: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The first of each set of equal segments, and runs that say what becomes of the others."""
+    content = np.column_stack([records["text"], records["windows"]])
+    _, group = np.unique(content.view(f"S{content.shape[1]}").ravel(), return_inverse=True)
+    order = np.lexsort((records["start"], records["doc_id"], group))
+    is_first = begins_run(group[order])
+    firsts, others = order[is_first], order[~is_first]
+    first = firsts[group[others]]
+    is_later = records["doc_id"][others] > records["doc_id"][first]
+    like = np.where(is_later, _MATCHED, records["start"][first])
+    place = {name: records[name][others] for name in ("shard", "start", "windows")}
+    return records[np.sort(firsts)], _records(_RUN, **place, like=like)
 
-def _match_bucket(job: _Job, bucket: int, batches: Iterator[pa.RecordBatch]) -> pa.Table:
+
+def _match_bucket(job: _Job, batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
     records, found, room = np.empty(0, job.record), [], _SEGMENTS_IN_MEMORY
     for blocks in batches:
-        is_settled = blocks["is_settled"]
-        found.append(_records(blocks.filter(is_settled), _SPAN))
-        records = np.append(records, _records(blocks.filter(pc.invert(is_settled)), job.record))
+        is_passing = blocks["is_passing"]
+        found.append(unpack(blocks.filter(is_passing), _RUN))
+        records = np.append(records, unpack(blocks.filter(pc.invert(is_passing)), job.record))
         if len(records) > room:
-            # A passage found in every shard must not fill the memory either.
-            is_copy = _is_later_copy(records)
-            found.append(_whole_spans(job, records[is_copy]))
-            records = records[~is_copy]
+            # A passage that comes from every shard must not fill the memory either.
+            records, settled = _fold(records)
             room = len(records) + _SEGMENTS_IN_MEMORY
+            yield settled
 
     order = np.argsort(records["anchor"])
     bounds = np.append(np.flatnonzero(begins_run(records["anchor"][order])), len(order))
     for anchors in slices_by_weight(np.diff(bounds), _SEGMENTS_PER_SORT):
         together = order[bounds[anchors.start] : bounds[anchors.stop]]
-        found.append(_matched_spans(job, records[together]))
-    spans = np.concatenate(found)
-    return _blocks(spans, spans["shard"], bucket)
+        found.append(_matched_runs(job, records[together]))
+    yield np.concatenate(found)
 
 
-def _matched_spans(job: _Job, records: np.ndarray) -> np.ndarray:
+def _matched_runs(job: _Job, records: np.ndarray) -> np.ndarray:
     """The runs of windows whose longest previous factor reaches the minimum length.
 
     A suffix's position is its document's id, so that only earlier documents count as previous.
@@ -195,23 +215,27 @@ def _matched_spans(job: _Job, records: np.ndarray) -> np.ndarray:
     matched = np.sort(order[factors >= job.window])
     begins = begins_run(matched - np.arange(len(matched))) | begins_run(segment[matched])
     first = matched[begins]
-    spans = np.empty(len(first), _SPAN)
-    spans["shard"] = records["shard"][segment[first]]
-    spans["start"] = records["start"][segment[first]] + offset[first]
-    spans["length"] = np.diff(np.flatnonzero(begins), append=len(matched)) + job.window - 1
-    return spans
-
-
-def _cut_spans(docs: pa.Table, blocks: pa.Table) -> pa.Table:
-    shard, spans = _Shard(docs), _records(blocks, _SPAN)
-    spans = spans[np.argsort(spans["start"])]
-    starts = spans["start"].astype(np.int64)
-    reach, rows = np.maximum.accumulate(starts + spans["length"]), shard.row_at(starts)
+    return _records(
+        _RUN,
+        shard=records["shard"][segment[first]],
+        start=records["start"][segment[first]] + offset[first],
+        windows=np.diff(np.flatnonzero(begins), append=len(matched)),
+        like=_MATCHED,
+    )
+
+
+def _cut_matches(job: _Job, shard: _Shard, runs: np.ndarray) -> pa.Table:
+    is_matched = _matched_windows(len(shard.data), runs)
+    is_edge = begins_run(is_matched)
+    is_edge[shard.bounds] = True
+    edges = np.flatnonzero(is_edge)
+    opening = np.flatnonzero(is_matched[edges])
+    starts, reach = edges[opening], edges[opening + 1] + job.window - 1
+    rows = shard.row_at(starts)
     begins = begins_run(rows) | (starts > np.roll(reach, 1))
     starts, ends, rows = starts[begins], reach[np.roll(begins, -1)], rows[begins]
 
-    edges = np.column_stack([starts, ends]).ravel()
-    stretches = np.diff(edges, prepend=0, append=len(shard.data))
+    stretches = np.diff(np.column_stack([starts, ends]).ravel(), prepend=0, append=len(shard.data))
     kept = shard.data[np.repeat(np.arange(len(stretches)) % 2 == 0, stretches)].tobytes()
     span_bounds = np.searchsorted(rows, np.arange(len(shard.bounds)))
     kept_bounds = shard.bounds - offsets_of(ends - starts)[span_bounds]
@@ -228,44 +252,27 @@ def _cut_spans(docs: pa.Table, blocks: pa.Table) -> pa.Table:
     )
 
 
-def _occurs_again(values: np.ndarray) -> np.ndarray:
-    _, group, counts = np.unique(values, return_inverse=True, return_counts=True)
-    return counts[group] > 1
-
-
-def _is_later_copy(records: np.ndarray) -> np.ndarray:
-    """Whether a smaller id holds the very same segment."""
-    content = np.column_stack([records["text"], records["windows"]])
-    _, group = np.unique(content.view(f"S{content.shape[1]}").ravel(), return_inverse=True)
-    earliest = np.full(len(records), np.iinfo(np.int64).max)
-    np.minimum.at(earliest, group, records["doc_id"].copy())
-    return records["doc_id"] > earliest[group]
-
-
-def _whole_spans(job: _Job, records: np.ndarray) -> np.ndarray:
-    spans = np.empty(len(records), _SPAN)
-    spans["shard"], spans["start"] = records["shard"], records["start"]
-    spans["length"] = records["windows"].astype("u4") + job.window - 1
-    return spans
-
-
-def _blocks(
-    records: np.ndarray, receivers: np.ndarray, sender: int, is_settled: bool = False
-) -> pa.Table:
-    """The records as one compressed row for each receiver."""
-    order = np.argsort(receivers, kind="stable")
-    firsts = np.flatnonzero(begins_run(receivers[order]))
-    compress = zstandard.ZstdCompressor(level=1).compress
-    packed = [compress(records[order[a:b]].tobytes()) for a, b in pairwise([*firsts, len(order)])]
-    addresses = receivers[order[firsts]].astype(np.int32)
-    columns = [addresses, [sender] * len(packed), [is_settled] * len(packed), packed]
-    return pa.table(columns, schema=_BLOCK_COLUMNS)
+def _matched_windows(size: int, runs: np.ndarray) -> np.ndarray:
+    """Whether a matched window starts at each offset from 0 to ``size``."""
+    is_matched = np.zeros(size + 1, bool)
+    while len(runs):
+        known = np.count_nonzero(is_matched)
+        for offset in range(MAX_WINDOWS):
+            reaches = runs["windows"] > offset
+            starts, like = runs["start"][reaches], runs["like"][reaches]
+            is_matched[starts + offset] |= (like == _MATCHED) | is_matched[like + offset]
+        # A run may be like one that was folded again, so those are repeated until nothing changes.
+        runs = runs[(runs["like"] != _MATCHED) & (np.count_nonzero(is_matched) > known)]
+    return is_matched
 
 
-def _each_block(blocks: pa.Table | pa.RecordBatch, dtype: np.dtype) -> list[np.ndarray]:
-    expand = zstandard.ZstdDecompressor().decompress
-    return [np.frombuffer(expand(block), dtype) for block in blocks["records"].to_pylist()]
+def _addresses(records: np.ndarray) -> np.ndarray:
+    return (records["bucket"].astype("u8") << 32) | records["anchor"]
 
 
-def _records(blocks: pa.Table | pa.RecordBatch, dtype: np.dtype) -> np.ndarray:
-    return np.frombuffer(b"".join(_each_block(blocks, np.dtype("u1"))), dtype)
+def _records(dtype: np.dtype, **fields: np.ndarray | int) -> np.ndarray:
+    """As many records as the first field has values; wider integers lose their upper bits."""
+    records = np.empty(len(next(iter(fields.values()))), dtype)
+    for name, values in fields.items():
+        records[name] = values
+    return records

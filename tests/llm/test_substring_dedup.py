@@ -71,10 +71,13 @@ def test_random_overlaps_over_many_shards(spark, size):
     assert outcome(spark, rows, size, 1500) == brute_force(rows, size)
 
 
-def test_a_passage_in_every_document_is_folded_without_changing_the_result(spark, monkeypatch):
-    monkeypatch.setattr(substring_dedup, "_SEGMENTS_IN_MEMORY", 5)
-    rows = [(doc_id, prose(doc_id, 3) + prose(-1, 30)) for doc_id in range(200)]
-    assert outcome(spark, rows, 50, 5000) == brute_force(rows, 50)
+@pytest.mark.parametrize("size", [1, 50])
+def test_crowded_anchors_are_split_and_folded_without_changing_the_result(spark, monkeypatch, size):
+    monkeypatch.setattr(substring_dedup, "_SEGMENTS_PER_ANCHOR", 20)
+    monkeypatch.setattr(substring_dedup, "_SEGMENTS_IN_MEMORY", 200)
+    passage = prose(-1, 12)
+    rows = [(n, prose(n % 150, 3) + passage * (1 + n % 3) + "ab" * (n % 70)) for n in range(200)]
+    assert outcome(spark, rows, size, 5000) == brute_force(rows, size)
 
 
 @pytest.mark.parametrize("rows", [odd_rows(), [(1, None)], []], ids=["odd", "no text", "empty"])
