@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from lendscope.llm.corpus import ROW_KEY, keyed, text_or_empty, whole_row
 from lendscope.plans.lineage import materialize, materialize_counting
-from lendscope.plans.ordering import number_rows_in_large_groups, running_total_by_ranges
+from lendscope.plans.ordering import running_total_by_ranges
 from lendscope.plans.sizing import are_few
 from lendscope.plans.skew import find_heavy_keys, salted_join
 
@@ -75,7 +75,10 @@ def plan_mixture(docs: DataFrame, mixture: Mixture) -> DataFrame:
 
 
 def mix_sources(docs: DataFrame, mixture: Mixture) -> DataFrame:
-    """The mix itself: each document, with all its columns, as often as ``plan_mixture`` says."""
+    """The mix itself: each document, with all its columns, as often as ``plan_mixture`` says.
+
+    Rows with the same id, text and source are taken to be copies, and one stands for them all.
+    """
     key = [*ROW_KEY, "origin"]
     taken = (
         plan_mixture(docs, mixture)
@@ -128,8 +131,8 @@ def _weighted(
         weight = F.coalesce(*named, F.lit(0.0))
     else:
         together = materialize(sources.withColumn("corpus", F.lit(0)))
-        sources = number_rows_in_large_groups(
-            together, ["corpus"], [source.asc_nulls_last()], "place"
+        sources = running_total_by_ranges(
+            together, ["corpus"], [source.asc_nulls_last()], F.lit(1), "place"
         )
         weight = F.lit([float(own) for own in weights])[(F.col("place") - 1) % len(weights)]
     return sources.select("origin", "source_size", weight.cast("decimal(28, 12)").alias("weight"))

@@ -18,7 +18,7 @@ from lendscope.llm.bin_plans import Plan, plan_bins
 from lendscope.llm.corpus import identified, valid_text, whole_row
 from lendscope.llm.tokens import Encoder
 from lendscope.plans.lineage import materialize
-from lendscope.plans.ordering import number_rows_in_large_groups
+from lendscope.plans.ordering import running_total_by_ranges
 from lendscope.sources.literals import small_table
 
 _PIECES = "doc_id long, piece int, start long, length long, ids binary"
@@ -89,7 +89,7 @@ def pack_pieces(pieces: DataFrame, capacity: int = 2048) -> DataFrame:
     turn = F.call_function("div", place, F.col("sequences"))
     offset = F.col("first_offset") + turn * F.col("length")
     return (
-        number_rows_in_large_groups(stored, ["length"], order, "rank")
+        running_total_by_ranges(stored, ["length"], order, F.lit(1), "rank")
         .join(F.broadcast(slots), "length")
         .where(F.col("rank").between(F.col("first_rank"), F.col("last_rank")))
         .select("row.*", sequence.alias("sequence_id"), offset.alias("offset"))
