@@ -1,4 +1,8 @@
-"""Ordered work within groups that may be too large for one task."""
+"""Ordered work within groups that may be too large for one task.
+
+Only large groups pass through the shared scratch folder, but it is asked for at any size, so that a
+job does not first miss it once its data has grown.
+"""
 
 from collections.abc import Mapping, Sequence
 
@@ -6,7 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lendscope.plans.lineage import materialize
-from lendscope.plans.skew import HotKeys, find_hot_keys
+from lendscope.plans.skew import HotKeys, can_be_skewed, find_hot_keys
 from lendscope.sources.scratch import shared_root
 
 _RANGE = "_range"
@@ -42,7 +46,6 @@ def running_totals(
     Ordinary groups take a plain window, and hot ones are cut into ranges. Pass ``hot``, found on
     a base table, when ``rows`` is too costly to search.
     """
-    # Only hot groups use the shared folder, but a job must not first miss it once its data grows.
     shared_root(rows.sparkSession)
     if hot is None:
         hot = find_hot_keys(rows, group)
@@ -84,7 +87,9 @@ def number_rows_in_large_groups(
     rows: DataFrame, group: Sequence[str], order: Order, name: str
 ) -> DataFrame:
     """Like ``number_rows``, for groups that all grow with the data."""
-    return running_total_by_ranges(rows, group, order, F.lit(1), name)
+    shared_root(rows.sparkSession)
+    add_totals = _totals_by_ranges if can_be_skewed(rows) else _totals_by_window
+    return add_totals(rows, group, order, {name: F.lit(1)})
 
 
 def _totals_by_window(
