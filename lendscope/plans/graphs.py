@@ -5,25 +5,15 @@ fit in a task, and every loop runs until nothing changes, however deep the graph
 """
 
 import operator
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Mapping
 from functools import reduce
-from itertools import count
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lendscope.plans.lineage import materialize, materialize_counting
-from lendscope.plans.sizing import are_few
-from lendscope.plans.skew import HotKeys, find_hot_keys, lookup_join, salted_join
-
-NODE = ["graph", "node"]
-_ROUTE = [*NODE, "dst", "length"]
-
-# A hop is one shuffle, so several share the cost of writing the state.
-HOPS_PER_WRITE = 4
-
-# Most graphs are done by then, and building shortcuts would only hold them up.
-_WRITES_WITHOUT_SHORTCUTS = 3
+from lendscope.plans.propagation import NODE, is_own, nodes_of, propagate
+from lendscope.plans.skew import HotKeys, find_hot_keys, salted_join
 
 # Each random ordering of the nodes rules out more edges in a pass of strong_components.
 _HASH_ORDERINGS = 8
@@ -34,92 +24,6 @@ def stored_edges(rows: DataFrame) -> DataFrame:
     return materialize(rows.toDF("graph", "src", "dst").distinct())
 
 
-def propagate(
-    state: DataFrame,
-    edges: DataFrame,
-    search: Sequence[str],
-    absorb: Sequence[Column],
-    *,
-    shortcuts: bool = True,
-) -> DataFrame:
-    """Pass node states along ``edges`` until no state row is ``active`` any more.
-
-    In each hop, every state row is delivered to its own node, with ``length`` 0, and every active
-    row to the node's successors too. The ``absorb`` aggregates turn the deliveries of each node
-    and ``search``, which includes the graph, into its next state. A search with no active row is
-    put aside for good.
-
-    With ``shortcuts``, rows also travel along whole paths in one hop, ``length`` being their number
-    of edges. The paths grow fourfold with every write, so a long chain takes few of them.
-    """
-    stays = _nodes_of(edges).select("graph", "node", F.col("node").alias("dst"), F.lit(0))
-    moves = edges.select("graph", "src", "dst", F.lit(1))
-    routes, (route_count,) = materialize_counting(stays.union(moves).toDF(*_ROUTE), F.lit(True))
-    hubs, finished, paths = find_hot_keys(routes, NODE), [], None
-    for write in count(1):
-        state = _hops(state, routes, route_count, hubs, [*search, "node"], absorb)
-        state, (active, rows) = materialize_counting(state, F.col("active"), F.lit(True))
-        if not active:
-            return reduce(DataFrame.unionByName, finished, state).drop("active")
-        if not are_few(rows):
-            running = materialize(state.where("active").select(*search).distinct())
-            finished.append(lookup_join(state, running, search, "left_anti", spread_by="node"))
-            state = lookup_join(state, running, search, "left_semi", spread_by="node")
-        if shortcuts and write >= _WRITES_WITHOUT_SHORTCUTS:
-            paths = _ways_in(routes, state, hubs) if paths is None else paths
-            paths, (added,) = materialize_counting(_doubled(_doubled(paths)), F.lit(True))
-            routes, route_count = routes.unionByName(paths), route_count + added
-            hubs, state = find_hot_keys(routes, NODE), state.withColumn("active", F.lit(True))
-            shortcuts = added and 4 ** (write - _WRITES_WITHOUT_SHORTCUTS + 1) < route_count
-
-
-def _hops(
-    state: DataFrame,
-    routes: DataFrame,
-    route_count: int,
-    hubs: HotKeys,
-    key: Sequence[str],
-    absorb: Sequence[Column],
-) -> DataFrame:
-    if are_few(route_count):
-        routes = F.broadcast(routes)
-    for _ in range(HOPS_PER_WRITE):
-        state = (
-            salted_join(routes, state, NODE, spread_by="dst", hot=hubs)
-            .where(is_own() | F.col("active"))
-            .withColumn("node", F.col("dst"))
-            .groupBy(*key)
-            .agg(*absorb)
-        )
-    return state
-
-
-def is_own() -> Column:
-    """Within ``absorb``: whether a delivery is the node's own previous state."""
-    return F.col("length") == 0
-
-
-def _ways_in(routes: DataFrame, state: DataFrame, hubs: HotKeys) -> DataFrame:
-    """One edge into each node, if possible from a node whose state is still changing."""
-    changing = state.groupBy(*NODE).agg(F.bool_or("active").alias("active"))
-    return (
-        salted_join(routes.where(~is_own()), changing, NODE, "left", spread_by="dst", hot=hubs)
-        .where(F.col("node") != F.col("dst"))
-        .groupBy("graph", "dst", "length")
-        .agg(F.max(F.struct("active", "node"))["node"].alias("node"))
-    )
-
-
-def _doubled(paths: DataFrame) -> DataFrame:
-    """Pointer jumping: each node's path in, after the path into that path's start."""
-    earlier = paths.select(*_ROUTE).toDF("graph", "start", "node", "before")
-    return (
-        salted_join(paths, earlier, NODE, spread_by="dst")
-        .select("graph", "start", "dst", F.col("before") + F.col("length"))
-        .toDF(*_ROUTE)
-    )
-
-
 def connected_components(edges: DataFrame) -> DataFrame:
     """Label every node that has an edge with the least node of its ``component``.
 
@@ -242,14 +146,10 @@ def _spread_best(
     chosen = {name: best(on_arrival(F.col(name))) for name in starts}
     improved = reduce(operator.or_, (chosen[name] != best(own[name]) for name in starts))
     absorb = [value.alias(name) for name, value in {**chosen, "active": improved}.items()]
-    state = _nodes_of(edges).withColumns({**starts, "active": F.lit(True)})
+    state = nodes_of(edges).withColumns({**starts, "active": F.lit(True)})
     return propagate(state, edges, ["graph"], absorb)
 
 
-def _nodes_of(edges: DataFrame) -> DataFrame:
-    return edges.select("graph", F.explode(F.array("src", "dst")).alias("node")).distinct()
-
-
 def reverse(edges: DataFrame) -> DataFrame:
     return edges.select("graph", F.col("dst").alias("src"), F.col("src").alias("dst"))
 

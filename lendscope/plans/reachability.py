@@ -12,9 +12,10 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lendscope.plans.graphs import NODE, is_own, propagate, reverse
+from lendscope.plans.graphs import reverse
 from lendscope.plans.lineage import materialize
 from lendscope.plans.ordering import number_rows
+from lendscope.plans.propagation import NODE, is_own, propagate
 from lendscope.plans.skew import salted_join
 
 WORDS_PER_WAVE = 32
@@ -103,7 +104,7 @@ def _in_waves(
     number = F.col("number")
     word, lane = F.floor(number / (LANES * _LANE_BITS)), F.floor(number / _LANE_BITS) % LANES
     bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), (number % _LANE_BITS).cast("int"))
-    first = {"hop": F.lit(0), "depth": F.lit(0), "active": F.lit(True)}
+    first = {"depth": F.lit(0), "active": F.lit(True)}
     for index in range(LANES):
         own = F.bit_or(F.when(lane == index, bit).otherwise(0))
         first |= {f"own_{index}": own, f"fresh_{index}": own, f"heard_{index}": own * 0}
@@ -125,14 +126,15 @@ def _absorb_bits() -> list[Column]:
     def kept(column: str) -> Column:
         return F.when(is_own(), F.col(column)).otherwise(0)
 
-    state = {"hop": F.max("hop") + 1}
+    state = {}
     for lane in range(LANES):
         own, heard = F.bit_or(kept(f"own_{lane}")), F.bit_or(kept(f"heard_{lane}"))
         arriving = F.bit_or(F.when(is_own(), 0).otherwise(F.col(f"fresh_{lane}")))
         state[f"own_{lane}"], state[f"heard_{lane}"] = own, heard.bitwiseOR(arriving)
         state[f"fresh_{lane}"] = _without(arriving, own.bitwiseOR(heard))
     state["active"] = _any_set([state[f"fresh_{lane}"] for lane in range(LANES)])
-    state["depth"] = F.when(state["active"], state["hop"]).otherwise(F.max(kept("depth")))
+    # Every sender changed in the last hop, so the greatest depth among them is that hop's number.
+    state["depth"] = F.when(state["active"], F.max("depth") + 1).otherwise(F.max(kept("depth")))
     return [value.alias(name) for name, value in state.items()]
 
 

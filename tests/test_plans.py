@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from lendscope.plans import graphs, reachability, sizing, skew
+from lendscope.plans import graphs, propagation, reachability, sizing, skew
 from lendscope.plans.forests import find_roots
 from lendscope.plans.ordering import number_rows_in_large_groups, running_total
 from lendscope.plans.reachability import count_reached, reach_summary
@@ -181,10 +181,21 @@ def test_searches_in_several_waves_with_finished_ones_put_aside(spark, edges, mo
     test_count_reached(spark, edges)
 
 
-def test_a_deep_chain_takes_few_passes(spark, monkeypatch):
-    passes = Mock(wraps=graphs._hops)
-    monkeypatch.setattr(graphs, "_hops", passes)
+def test_a_deep_chain_takes_few_writes(spark, monkeypatch):
+    writes = Mock(wraps=propagation.materialize_counting)
+    monkeypatch.setattr(propagation, "materialize_counting", writes)
     chain = [(1, n, n + 1) for n in range(300)] + [(1, 0, 200), (1, -1, 100)]
     levels = by_node(graphs.longest_path_levels(small_table(spark, chain, EDGES)))
     assert levels == {(1, n): max(n, 0) for n in range(-1, 301)}
-    assert passes.call_count < 10
+    assert sum("level" in call.args[0].columns for call in writes.call_args_list) < 10
+
+
+def test_rows_far_from_a_thin_frontier_are_not_delivered_again(spark, monkeypatch):
+    monkeypatch.setattr(sizing, "MAX_BROADCAST_ROWS", 0)
+    splits = Mock(wraps=propagation._split)
+    monkeypatch.setattr(propagation, "_split", splits)
+    tail_and_star = [(1, n, n + 1) for n in range(6)] + [(1, 0, n) for n in range(100, 400)]
+    levels = by_node(graphs.longest_path_levels(small_table(spark, tail_and_star, EDGES)))
+    assert levels == {(1, n): n if n < 100 else 1 for n in (*range(7), *range(100, 400))}
+    _, still_delivered = splits.call_args.args
+    assert sorted(bag(still_delivered, "node")) == [(4,), (5,), (6,)]
