@@ -25,25 +25,30 @@ def lines_of(debt_lines: DataFrame, list_mode: int) -> DataFrame:
 
 
 class DebtMeasures:
-    """Aggregates over one list of a loan's lines as of a day, to be used in one ``groupBy``."""
+    """Aggregates over one list of a loan's lines as of a day, to be used in one ``groupBy``.
 
-    def __init__(self, day: date):
+    With a ``list_mode``, the group may hold the lines of other lists too.
+    """
+
+    def __init__(self, day: date, list_mode: int | None = None):
         self._day = day
-        self._due = F.col("due")
-        self._past = self._due.isNull() | (self._due < day)
+        self._is_listed = F.lit(True) if list_mode is None else F.col("list_mode") == list_mode
+        self._due = F.when(self._is_listed, F.col("due"))
+        self._undated = self._is_listed & self._due.isNull()
+        self._past = self._undated | (self._due < day)
 
     def earliest_due(self) -> Column:
         return F.min(self._due)
 
     def has_undated_line(self) -> Column:
-        return F.bool_or(self._due.isNull())
+        return F.bool_or(self._undated)
 
     def has_past_line(self) -> Column:
         return F.bool_or(self._past)
 
     def payoff(self) -> Column:
         """Everything owed, with interest as accrued so far."""
-        return sum_or_zero(_added("principal", "accrued", "fine", "fee"))
+        return sum_or_zero(F.when(self._is_listed, _added("principal", "accrued", "fine", "fee")))
 
     def overdue_body(self) -> Column:
         return sum_or_zero(F.when(self._past, _added("principal", "accrued", "fee")))
@@ -53,7 +58,7 @@ class DebtMeasures:
 
     def due_within(self, days: int, surcharge: Decimal = Decimal(0)) -> Column:
         """Lines undated or due within ``days``: accrued interest if due already, else scheduled."""
-        in_reach = self._due.isNull() | (self._due <= self._day + timedelta(days))
+        in_reach = self._undated | (self._due <= self._day + timedelta(days))
         interest = F.when(self._due > self._day, F.col("interest")).otherwise(F.col("accrued"))
         amount = _with_surcharge(_added("principal", "fine", "fee") + interest, surcharge)
         return sum_or_zero(F.when(in_reach, amount))

@@ -106,25 +106,15 @@ def recommended_payments(
     Debt lines are reduced to one row per loan, holding the amounts under every country's rules,
     before they meet the loans. Insurance goes by the loan's state ``today``.
     """
-    debt = DebtMeasures(report_date)
+    debt, plan = DebtMeasures(report_date, DEBT_LIST), DebtMeasures(report_date, SCHEDULE)
     variant = {rules: number for number, rules in enumerate(policy.variants)}
-    owed = (
-        lines_of(debt_lines, DEBT_LIST)
-        .groupBy("loan_id")
-        .agg(
-            debt.earliest_due().alias("earliest_due"),
-            debt.has_undated_line().alias("has_undated_line"),
-            debt.payoff().alias("payoff"),
-            *(r.overdue_amount(debt).alias(f"overdue_{n}") for r, n in variant.items()),
-        )
-    )
-    scheduled = (
-        lines_of(debt_lines, SCHEDULE)
-        .groupBy("loan_id")
-        .agg(
-            debt.next_due().alias("instalment_due"),
-            *(debt.next_instalment(r.surcharge).alias(f"current_{n}") for r, n in variant.items()),
-        )
+    owed = debt_lines.groupBy("loan_id").agg(
+        debt.earliest_due().alias("earliest_due"),
+        debt.has_undated_line().alias("has_undated_line"),
+        debt.payoff().alias("payoff"),
+        *(r.overdue_amount(debt).alias(f"overdue_{n}") for r, n in variant.items()),
+        plan.next_due().alias("instalment_due"),
+        *(plan.next_instalment(r.surcharge).alias(f"current_{n}") for r, n in variant.items()),
     )
 
     pays_off = policy.by_country(lambda r: r.pays_off_when_stopped)
@@ -143,7 +133,6 @@ def recommended_payments(
     return (
         loans.withColumn("premium", F.when(adds_premium, _unpaid_premium(today)))
         .join(owed, "loan_id", "left")
-        .join(scheduled, "loan_id", "left")
         .join(stopped_loans(loans, operations, report_date), "loan_id", "left")
         .select(
             *loans.columns,

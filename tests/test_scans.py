@@ -51,9 +51,9 @@ def test_a_refresh_does_not_open_the_postings_of_other_days(spark, partitioned_d
 
 def test_asking_for_one_loan_filters_its_lines_in_the_scan(spark, sample_dir, capsys):
     result = lending.recommended_payment(spark, sample_dir, loan_id=5)
-    of_lines = [f for f in scan_details(result, "PushedFilters", capsys) if "list_mode" in f]
-    assert of_lines
-    assert all("EqualTo(loan_id,5)" in filters for filters in of_lines)
+    scans = zip(*(scan_details(result, part, capsys) for part in ("ReadSchema", "PushedFilters")))
+    (of_lines,) = (filters for columns, filters in scans if "list_mode" in columns)
+    assert "EqualTo(loan_id,5)" in of_lines
 
 
 def test_unused_fields_of_nested_lists_are_not_read(spark, sample_dir, capsys):
