@@ -169,9 +169,10 @@ def reconcile_procedure_lists(catalog: Catalog) -> DataFrame:
 def schema_overview(catalog: Catalog) -> DataFrame:
     """Per snapshot, the number of user tables and links, and of the tables of each special kind."""
     kind_columns = catalog.columns.where(F.upper("field_name").endswith(POLYMORPHIC_SUFFIX))
+    links = materialize(table_links(catalog))
     return (
-        table_degrees(catalog)
-        .join(hierarchy_tables(catalog), TABLE, "left")
+        table_degrees(catalog, links)
+        .join(hierarchy_tables(catalog, links), TABLE, "left")
         .join(count_per_table(kind_columns, "kind_columns"), TABLE, "left")
         .groupBy("db_id")
         .agg(

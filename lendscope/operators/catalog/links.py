@@ -70,12 +70,13 @@ def schema_core(catalog: Catalog, count: int) -> DataFrame:
     return core.join(parents, TABLE, "left").withColumn("core_parents", or_empty("core_parents"))
 
 
-def hierarchy_tables(catalog: Catalog, bounds: tuple[str, str] = NESTED_SET_SUFFIXES) -> DataFrame:
+def hierarchy_tables(
+    catalog: Catalog, links: DataFrame | None = None, bounds: tuple[str, str] = NESTED_SET_SUFFIXES
+) -> DataFrame:
     """The user tables that refer to themselves or have a pair of nested-set bounds."""
-    self_referencing = (
-        foreign_key_constraints(catalog)
-        .where(F.col("table_name") == F.col("ref_table"))
-        .select(*TABLE, F.lit(True).alias("by_reference"))
+    links = foreign_key_constraints(catalog) if links is None else links
+    self_referencing = links.where(F.col("table_name") == F.col("ref_table")).select(
+        *TABLE, F.lit(True).alias("by_reference")
     )
     name, suffix = F.upper("field_name"), F.col("suffix")
     stem = F.left(name, F.length(name) - F.length(suffix))
