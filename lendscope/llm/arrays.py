@@ -55,3 +55,9 @@ def split_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
     if len(blanks):
         codes, bounds = np.delete(codes, blanks), bounds - np.searchsorted(blanks, bounds)
     return coded.dictionary, codes, bounds
+
+
+def release_memory() -> None:
+    """Hand freed memory back, or the worker would hold its peak through all later stages."""
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()

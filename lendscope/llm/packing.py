@@ -7,6 +7,7 @@ finds its place in the plan from its rank among the pieces of its length.
 
 from collections import Counter
 from collections.abc import Iterator
+from itertools import islice
 from pathlib import Path
 
 import numpy as np
@@ -14,6 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lendscope.llm.arrays import release_memory
 from lendscope.llm.bin_plans import Plan, plan_bins
 from lendscope.llm.corpus import identified, valid_text, whole_row
 from lendscope.llm.tokens import Encoder
@@ -48,19 +50,10 @@ def cut_pieces(
     definition = Path(tokenizer_file).read_text(encoding="utf-8")
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, rows = None, []
-        for batch in batches:
-            encoder = encoder or Encoder(definition)
-            for doc_id, ids in zip(batch["doc_id"].to_pylist(), encoder.encode(batch["text"])):
-                ids = np.append(ids, np.uint32(end_id)).astype("<u4", copy=False)
-                for piece, start in enumerate(range(0, len(ids), capacity)):
-                    own = ids[start : start + capacity]
-                    rows.append((doc_id, piece, start, len(own), own.tobytes()))
-                if len(rows) >= _PIECES_AT_ONCE:
-                    yield pa.record_batch(list(zip(*rows)), schema=_PIECE_COLUMNS)
-                    rows = []
-        if rows:
+        pieces = _pieces(batches, definition, capacity, end_id)
+        while rows := list(islice(pieces, _PIECES_AT_ONCE)):
             yield pa.record_batch(list(zip(*rows)), schema=_PIECE_COLUMNS)
+        release_memory()
 
     return identified(docs, valid_text()).mapInArrow(cut, _PIECES)
 
@@ -112,6 +105,19 @@ def assemble_sequences(packed: DataFrame) -> DataFrame:
     )
 
 
+def _pieces(
+    batches: Iterator[pa.RecordBatch], definition: str, capacity: int, end_id: int
+) -> Iterator[tuple]:
+    encoder = None
+    for batch in batches:
+        encoder = encoder or Encoder(definition)
+        for doc_id, ids in zip(batch["doc_id"].to_pylist(), encoder.encode(batch["text"])):
+            ids = np.append(ids, np.uint32(end_id)).astype("<u4", copy=False)
+            for piece, start in enumerate(range(0, len(ids), capacity)):
+                own = ids[start : start + capacity]
+                yield doc_id, piece, start, len(own), own.tobytes()
+
+
 def _slots(plan: Plan) -> Iterator[tuple[int, ...]]:
     """For each length of each pattern: the ranks that fill it, and where the first one goes."""
     placed, sequence = Counter(), 0

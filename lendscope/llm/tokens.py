@@ -10,7 +10,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-from lendscope.llm.arrays import slices_by_bytes, slices_by_weight, split_words
+from lendscope.llm.arrays import release_memory, slices_by_bytes, slices_by_weight, split_words
 
 # The steps of tokenizers that lower-case, drop white space and part letters from punctuation.
 _WORD_NORMALIZERS = [
@@ -66,6 +66,7 @@ class Encoder:
 
     def _encode_by_word(self, texts: pa.Array) -> Iterator[np.ndarray]:
         words, codes, bounds = split_words(texts)
+        release_memory()
         ids, parts_of_word = self._encode_parts(words)
         for rows in slices_by_weight(np.diff(bounds), _WORDS_AT_ONCE):
             own = bounds[rows.start : rows.stop + 1]

@@ -15,7 +15,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lendscope.llm.arrays import begins_run, slices_by_bytes, split_words
+from lendscope.llm.arrays import begins_run, release_memory, slices_by_bytes, split_words
 from lendscope.llm.boosting import CalibratedTrees
 from lendscope.llm.corpus import identified, valid_text, whole_row
 from lendscope.llm.toxicity_features import FEATURES, Lexicon, normalize, stems_of, text_features
@@ -81,6 +81,7 @@ def toxicity(model: ToxicityModel, text: Column) -> Column:
     def score(texts: pa.Array) -> pa.Array:
         parts = slices_by_bytes(texts, _BYTES_AT_ONCE)
         rows = [text_features(texts[part], model.lexicon) for part in parts]
+        release_memory()
         return pa.array(model.trees.probabilities(np.vstack([np.empty((0, len(FEATURES))), *rows])))
 
     return score(F.make_valid_utf8(F.coalesce(text.cast("string"), F.lit(""))))
@@ -184,6 +185,7 @@ def _describe(
 def _bounded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         yield from (batch[part] for part in slices_by_bytes(batch["text"], _BYTES_AT_ONCE))
+    release_memory()
 
 
 def _as_lists(matrix: np.ndarray) -> pa.ListArray:
