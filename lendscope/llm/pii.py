@@ -6,11 +6,11 @@ standing around many different instances of one kind, and passes it on to its ot
 which vouch for further patterns in the next pass.
 """
 
+import hashlib
 from collections.abc import Iterator
 from dataclasses import dataclass
 
 import pyarrow as pa
-import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -40,6 +40,7 @@ _MENTION_COLUMNS = pa.schema(
     }
 )
 _MENTIONS_AT_ONCE = 50_000
+_DIGEST_BYTES = 16
 
 
 @dataclass(frozen=True)
@@ -50,12 +51,18 @@ class Findings:
     patterns: DataFrame
 
 
-def find_personal_data(docs: DataFrame, min_confidence: float = 0.7, passes: int = 3) -> Findings:
+def find_personal_data(
+    docs: DataFrame,
+    examples: DataFrame | None = None,
+    min_confidence: float = 0.7,
+    passes: int = 3,
+) -> Findings:
     """Find e-mail and IP addresses, card and phone numbers, and what stands in their contexts.
 
     Each row of ``docs`` gets ``spans``, a list of ``(kind, start, end, is_seed, confidence)`` by
     kind and start, in code points with the end excluded. Seeds always stay; a discovered span
     never overlaps one. ``passes`` is the longest chain of patterns from a seed to a discovery.
+    ``examples``, rows of ``value`` and ``kind``, teach further kinds, such as staff numbers.
 
     Null and empty texts have no spans. Only distinct instances count as evidence, so repeated rows
     add none and get equal results. Tied kinds go to the last by name. Texts of any length are read
@@ -65,12 +72,16 @@ def find_personal_data(docs: DataFrame, min_confidence: float = 0.7, passes: int
         raise ValueError("passes must be positive")
     texts = keyed(docs, valid_text())
     mentions, (count,) = materialize_counting(texts.mapInArrow(_scan, _MENTIONS), F.lit(True))
-    patterns, discovered = _bootstrap(mentions, min_confidence, passes)
-
     is_seed = F.col("kind").isNotNull()
+    seeds = mentions.where(is_seed).select("instance", "kind")
+    if examples is not None:
+        digest = F.substring(F.unhex(F.sha2("value", 256)), 1, _DIGEST_BYTES)
+        seeds = seeds.union(examples.select(digest, "kind").dropna())
+    patterns, known = _bootstrap(mentions, seeds, min_confidence, passes)
+
     unknown = mentions.where(~is_seed).drop("kind")
     common = find_heavy_keys(unknown, ["instance"], count)
-    found = salted_join(unknown, discovered, ["instance"], spread_by="doc_id", hot=common)
+    found = salted_join(unknown, known, ["instance"], spread_by="doc_id", hot=common)
     spans = (
         mentions.where(is_seed)
         .withColumns({"confidence": F.lit(1.0), "is_seed": F.lit(True)})
@@ -97,28 +108,25 @@ def redact(docs: DataFrame, findings: Findings) -> DataFrame:
 
 
 def _bootstrap(
-    mentions: DataFrame, min_confidence: float, passes: int
+    mentions: DataFrame, seeds: DataFrame, min_confidence: float, passes: int
 ) -> tuple[DataFrame, DataFrame]:
-    """The trusted patterns and the discovered instances, both with ``kind`` and ``confidence``."""
+    """The trusted patterns and the accepted instances, both with ``kind`` and ``confidence``."""
     edges, (count,) = materialize_counting(
         mentions.select("instance", F.explode("patterns").alias("pattern")).distinct(), F.lit(True)
     )
     common, general = (find_heavy_keys(edges, [end], count) for end in ("instance", "pattern"))
-    seeds = (
-        mentions.where(F.col("kind").isNotNull())
-        .groupBy("instance")
-        .agg(F.max("kind").alias("kind"), F.lit(1.0).alias("confidence"))
-    )
-    known, known_count = seeds, 0
+    seeds = seeds.withColumn("confidence", F.lit(1.0))
+    known, found_before = _most_confident(seeds), 0
     for _ in range(passes):
         votes = salted_join(edges, known, ["instance"], "left", spread_by="pattern", hot=common)
         patterns = materialize(_score_patterns(votes).where(F.col("confidence") >= min_confidence))
         offers = salted_join(edges, patterns, ["pattern"], spread_by="instance", hot=general)
         discovered, (found,) = materialize_counting(_most_confident(offers), F.lit(True))
-        if found == known_count:
+        known = _most_confident(seeds.unionByName(discovered))
+        if found == found_before:
             break
-        known, known_count = _most_confident(seeds.unionByName(discovered)), found
-    return patterns, discovered
+        found_before = found
+    return patterns, known
 
 
 def _score_patterns(votes: DataFrame) -> DataFrame:
@@ -143,7 +151,8 @@ def _most_confident(offers: DataFrame) -> DataFrame:
 
 def _listed_spans() -> Column:
     span = F.struct("kind", "start", "end", "is_seed", "confidence").alias("span")
-    ranked = F.struct(F.array_position(F.lit(list(KINDS)), F.col("kind")), span)
+    place = F.array_position(F.lit(list(KINDS)), F.col("kind"))
+    ranked = F.struct(place == 0, place, span)
     return F.sort_array(F.collect_set(ranked))["span"]
 
 
@@ -154,7 +163,8 @@ def _scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for doc_id, text_hash, text in zip(*batch.columns):
             text = text.as_py()
             for mention, patterns in find_mentions(text):
-                instance = xxhash.xxh3_128_digest(text[mention.start : mention.end].encode())
+                value = text[mention.start : mention.end].encode()
+                instance = hashlib.sha256(value).digest()[:_DIGEST_BYTES]
                 rows.append((doc_id.as_py(), text_hash.as_py(), *mention, instance, patterns))
             if len(rows) >= _MENTIONS_AT_ONCE:
                 yield pa.record_batch(list(zip(*rows)), schema=_MENTION_COLUMNS)

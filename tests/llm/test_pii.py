@@ -82,6 +82,14 @@ def test_patterns_discover_identifiers_over_several_passes(spark):
     assert one_pass[40] and not one_pass[64]
 
 
+def test_a_few_examples_teach_a_new_kind(spark):
+    rows = [(n, f"{prose(n, 4)} badge=S{n:06d} from 10.0.0.{n}") for n in range(20)]
+    examples = [(f"S{n:06d}", "badge") for n in range(12)] + [(None, "badge"), ("S000019", None)]
+    known = table(spark, examples, "value string, kind string")
+    spans = keyed(find_personal_data(table(spark, rows), known).documents, "doc_id", "spans")
+    assert [[span["kind"] for span in spans[n]] for n in range(20)] == [["ip", "badge"]] * 20
+
+
 def test_odd_rows_and_copies_teach_nothing_and_are_redacted(spark):
     copies = [(doc_id, "please write to ann@example.org") for doc_id in (*range(20, 60), 20)]
     rows = odd_rows() + copies + [(60, "please write to BOX-12345"), (61, "+4111111111119 x")]
