@@ -5,9 +5,11 @@ lexicon fits the texts it was learned from too well, so the trees see each train
 lexicon that was learned without the text's fold. Near copies mostly share a fold.
 """
 
+import json
 from collections.abc import Iterator, Sequence
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 from functools import partial
+from typing import Self
 
 import numpy as np
 import pyarrow as pa
@@ -16,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lendscope.llm.arrays import begins_run, release_memory, slices_by_bytes, split_words
-from lendscope.llm.boosting import CalibratedTrees
+from lendscope.llm.boosting import BoostedTrees, CalibratedTrees
 from lendscope.llm.corpus import identified, valid_text, whole_row
 from lendscope.llm.toxicity_features import FEATURES, Lexicon, normalize, stems_of, text_features
 from lendscope.plans.lineage import materialize
@@ -34,9 +36,24 @@ _BYTES_AT_ONCE = 8 * 1024**2
 
 @dataclass(frozen=True)
 class ToxicityModel:
+    """All that scoring needs, small enough to travel with every task."""
+
     lexicon: Lexicon
     trees: CalibratedTrees
 
+    def to_json(self) -> str:
+        return json.dumps(asdict(self), default=np.ndarray.tolist)
+
+    @classmethod
+    def from_json(cls, text: str) -> Self:
+        def arrays(fields: dict) -> dict:
+            return {name: np.array(values) for name, values in fields.items()}
+
+        stored = json.loads(text)
+        boosted = BoostedTrees(**arrays(stored["trees"].pop("trees")))
+        calibrated = CalibratedTrees(boosted, **arrays(stored["trees"]))
+        return cls(Lexicon(**stored["lexicon"]), calibrated)
+
 
 def train_toxicity_model(
     docs: DataFrame, labels: DataFrame, max_training_rows: int = 100_000

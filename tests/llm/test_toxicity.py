@@ -9,7 +9,7 @@ import pytest
 
 from lendscope.llm import queries
 from lendscope.llm.boosting import CalibratedTrees, isotonic_curve
-from lendscope.llm.toxicity import drop_toxic, score_toxicity, train_toxicity_model
+from lendscope.llm.toxicity import ToxicityModel, drop_toxic, score_toxicity, train_toxicity_model
 from lendscope.llm.toxicity_features import FEATURES, Lexicon, text_features
 from lendscope.sources.literals import small_table
 from tests.llm.corpora import odd_rows, prose, table, with_ids
@@ -74,7 +74,7 @@ def test_a_learned_word_is_caught_among_odd_rows_even_at_the_end_of_a_long_text(
     assert model.lexicon.words["zorgwump"] == 1
     scores = records(score_toxicity(docs, model))
     assert len(scores) == len(with_ids(rows)) and all(0 <= row["score"] <= 1 for row in scores)
-    kept = drop_toxic(docs, model)
+    kept = drop_toxic(docs, ToxicityModel.from_json(model.to_json()))
     assert kept.columns == docs.columns
     clean = [row for row in with_ids(rows) if "orgwump" not in (row[1] or "")]
     assert bag(kept, "doc_id", "text") == Counter(clean)
