@@ -1,11 +1,12 @@
 """Linking all 64-bit fingerprints that lie within a Hamming distance, by probing and verifying."""
 
+import math
 from collections.abc import Callable, Iterator
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lendscope.llm.pigeonhole import (
@@ -19,8 +20,9 @@ from lendscope.plans.lineage import materialize_counting
 from lendscope.plans.skew import find_heavy_keys, salted_join
 
 # Fingerprints under one key are verified in tiles of about this many on each side.
-TILE_SIDE = 512
+TILE_SIDE = 2048
 
+_FINGERPRINTS_PER_TASK = 40_000
 _PAIRS_IN_MEMORY = 500_000
 
 Keys = Callable[[np.ndarray], Iterator[tuple[np.ndarray, np.ndarray]]]
@@ -40,16 +42,13 @@ def spanning_links(
         return fingerprints.select("fingerprint", "fingerprint").toDF("src", "dst")
     planner = plan_probes(fingerprints, count, max_distance, partitions)
     index, (entries,) = materialize_counting(_keyed(fingerprints, planner.index_keys), F.lit(True))
-    probes = _promising(_keyed(fingerprints, planner.probe_keys), index, entries, max_distance)
+    # Probes outnumber fingerprints by far, so those are spread over more tasks than usual.
+    spread = fingerprints.repartition(math.ceil(count / _FINGERPRINTS_PER_TASK), "fingerprint")
+    probes = _promising(_keyed(spread, planner.probe_keys), index, entries, max_distance)
     hits, (hit_count,) = materialize_counting(probes, F.lit(True))
-    probe_blocks = _blocks(hits, hit_count).toDF("key", "probe_block", "probes")
-    member_blocks = _blocks(index, entries).toDF("key", "member_block", "members")
-    return (
-        probe_blocks.join(member_blocks, "key")
-        .repartition("key", "probe_block", "member_block")
-        .select("probes", "members")
-        .mapInArrow(partial(_verify, max_distance), "src long, dst long")
-    )
+    sides = hits.withColumn("is_probe", F.lit(True)).union(index.select("*", F.lit(False)))
+    tiles = _tiles(sides, hit_count + entries)
+    return tiles.mapInArrow(partial(_verify, max_distance), "src long, dst long")
 
 
 def plan_probes(
@@ -109,16 +108,32 @@ def _promising(probes: DataFrame, index: DataFrame, entries: int, max_distance:
     )
 
 
-def _blocks(entries: DataFrame, count: int) -> DataFrame:
-    """Each key's fingerprints, as numbered lists of about ``TILE_SIDE`` at most."""
-    sizes = entries.groupBy("key").agg(F.ceil(F.count("*") / TILE_SIDE).alias("blocks"))
-    hot = find_heavy_keys(entries, ["key"], count)
-    crowded = sizes.where(F.col("blocks") > 1)
-    block = F.pmod(F.xxhash64("fingerprint"), F.coalesce("blocks", F.lit(1)))
+def _tiles(sides: DataFrame, count: int) -> DataFrame:
+    """Each probed key's ``probes`` and ``members``, in lists of about ``TILE_SIDE`` at most."""
+    is_probe, fingerprints = F.col("is_probe"), F.col("fingerprints")
+
+    def by_side(if_probe: str, if_member: str) -> Column:
+        return F.when(is_probe, F.col(if_probe)).otherwise(F.col(if_member))
+
+    grids = (
+        sides.groupBy("key")
+        .agg(*(F.ceil(F.count_if(side) / TILE_SIDE) for side in (is_probe, ~is_probe)))
+        .toDF("key", "rows", "columns")
+        .where(F.col("rows") > 0)
+    )
+    hot = find_heavy_keys(sides, ["key"], count)
+    own = F.pmod(F.xxhash64("fingerprint"), by_side("rows", "columns")).alias("own")
     return (
-        salted_join(entries, crowded, ["key"], "left", spread_by="fingerprint", hot=hot)
-        .groupBy("key", block.alias("block"))
-        .agg(F.collect_list("fingerprint"))
+        salted_join(sides, grids, ["key"], spread_by="fingerprint", hot=hot)
+        .groupBy("key", "rows", "columns", "is_probe", own)
+        .agg(F.collect_list("fingerprint").alias("fingerprints"))
+        .withColumn("other", F.explode(F.sequence(F.lit(0), by_side("columns", "rows") - 1)))
+        .groupBy("key", by_side("own", "other"), by_side("other", "own"))
+        .agg(
+            F.first(F.when(is_probe, fingerprints), ignorenulls=True).alias("probes"),
+            F.first(F.when(~is_probe, fingerprints), ignorenulls=True).alias("members"),
+        )
+        .select("probes", "members")
     )
 
 
@@ -127,9 +142,8 @@ def _verify(max_distance: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa
     for batch in batches:
         for tile in zip(batch["probes"], batch["members"]):
             probes, members = (side.values.to_numpy() for side in tile)
-            rows, columns = np.nonzero(
-                np.bitwise_count((probes[:, None] ^ members).view(np.uint64)) <= max_distance
-            )
+            distances = np.bitwise_count((probes[:, None] ^ members).view(np.uint64))
+            rows, columns = _connecting_cells(distances <= max_distance)
             pairs.append(np.stack([probes[rows], members[columns]]))
             held += len(rows) + 1
             if held > _PAIRS_IN_MEMORY:
@@ -139,15 +153,37 @@ def _verify(max_distance: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa
         yield _stars(np.hstack(pairs))
 
 
+def _connecting_cells(is_link: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Few of a tile's links, which connect all that the whole tile does.
+
+    In a dense tile these are each row's and column's first, and those between the trees they make.
+    """
+    height, width = is_link.shape
+    if np.count_nonzero(is_link) <= height + width:
+        return np.nonzero(is_link)
+    rows = np.append(np.arange(height), is_link.argmax(axis=0))
+    columns = np.append(is_link.argmax(axis=1), np.arange(width))
+    rows, columns = np.stack([rows, columns])[:, is_link[rows, columns]]
+    tree = _roots(np.stack([rows, height + columns]), height + width)
+    is_needed = is_link & (tree[:height, None] != tree[height:])
+    is_needed[rows, columns] = True
+    return np.nonzero(is_needed)
+
+
 def _stars(pairs: np.ndarray) -> pa.RecordBatch:
     """Replace pairs by one link from each node to the least node that they connect it with."""
     nodes, ends = np.unique(pairs.ravel(), return_inverse=True)
-    ends, root = ends.reshape(pairs.shape), np.arange(len(nodes))
+    least = nodes[_roots(ends.reshape(pairs.shape), len(nodes))]
+    return pa.record_batch({"src": nodes[nodes != least], "dst": least[nodes != least]})
+
+
+def _roots(ends: np.ndarray, count: int) -> np.ndarray:
+    """For each number below ``count``, the least that the two rows of ``ends`` connect it with."""
+    root = np.arange(count)
     while ends.size:
         np.minimum.at(root, ends.max(axis=0), ends.min(axis=0))
         while not np.array_equal(root, root[root]):
             root = root[root]
         ends = root[ends]
         ends = ends[:, ends[0] != ends[1]]
-    is_leaf = nodes != nodes[root]
-    return pa.record_batch({"src": nodes[is_leaf], "dst": nodes[root[is_leaf]]})
+    return root
