@@ -4,29 +4,43 @@ from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import zstandard
 
 from lendscope.llm.arrays import begins_run
 
 # A block that is passing through is not for its receiver, which only sends it on.
-BLOCKS = "receiver int, is_passing boolean, records binary"
-_COLUMNS = pa.schema({"receiver": "int32", "is_passing": "bool", "records": "binary"})
+BLOCKS = "receiver int, is_passing boolean, is_compressed boolean, records binary"
+_COLUMNS = ["receiver", "is_passing", "is_compressed", "records"]
+
+# With very many receivers the blocks get too small to be worth compressing one by one.
+_LEAST_COMPRESSED_BYTES = 512
 
 
 def pack(records: np.ndarray, receivers: np.ndarray, is_passing: bool = False) -> pa.Table:
     """Rows of ``BLOCKS`` that hold each record for its receiver."""
     order = np.argsort(receivers, kind="stable")
-    firsts = np.flatnonzero(begins_run(receivers[order]))
-    compress = zstandard.ZstdCompressor(level=1).compress
-    packed = [compress(_by_field(records[order[a:b]])) for a, b in pairwise([*firsts, len(order)])]
-    addresses = receivers[order[firsts]].astype(np.int32)
-    return pa.table([addresses, [is_passing] * len(packed), packed], schema=_COLUMNS)
+    bounds = np.append(np.flatnonzero(begins_run(receivers[order])), len(order))
+    count = len(bounds) - 1
+    is_compressed = records.nbytes >= count * _LEAST_COMPRESSED_BYTES
+    if is_compressed:
+        compress = zstandard.ZstdCompressor(level=1).compress
+        parts = (_by_field(records[order[start:end]]) for start, end in pairwise(bounds))
+        blocks = pa.array(map(compress, parts), pa.binary())
+    else:
+        layout = [(bounds * records.itemsize).astype(np.int32), records[order].tobytes()]
+        blocks = pa.Array.from_buffers(pa.binary(), count, [None, *map(pa.py_buffer, layout)])
+    addresses = receivers[order[bounds[:-1]]].astype(np.int32)
+    flags = (np.full(count, flag) for flag in (is_passing, is_compressed))
+    return pa.table([addresses, *flags, blocks], names=_COLUMNS)
 
 
 def unpack(blocks: pa.Table | pa.RecordBatch, dtype: np.dtype) -> np.ndarray:
-    """All records of some blocks."""
-    expand = zstandard.ZstdDecompressor().decompress
-    parts = [_by_record(expand(block), dtype) for block in blocks["records"].to_pylist()]
+    """All records of some blocks, in no particular order."""
+    expand, is_compressed = zstandard.ZstdDecompressor().decompress, blocks["is_compressed"]
+    compressed = blocks["records"].filter(is_compressed).to_pylist()
+    parts = [_by_record(expand(block), dtype) for block in compressed]
+    parts += blocks["records"].filter(pc.invert(is_compressed)).to_pylist()
     return np.frombuffer(b"".join(parts), dtype)
 
 
