@@ -2,7 +2,8 @@
 
 The lexicons behind the features are learned from the labels, in whatever language they come. A
 lexicon fits the texts it was learned from too well, so the trees see each training text through a
-lexicon that was learned without the text's fold. Near copies mostly share a fold.
+lexicon that was learned without the text's fold. Near copies mostly count as one example, and those
+that do not mostly share a fold, so a much-copied insult does not taint its harmless words.
 """
 
 import json
@@ -32,6 +33,7 @@ _ABUSIVE_TERMS = 0.002
 _TOXIC_IF_ABUSIVE = 0.9
 
 _BYTES_AT_ONCE = 8 * 1024**2
+_DESCRIBED = "family binary, toxic int, fold int, features array<float>"
 
 
 @dataclass(frozen=True)
@@ -63,8 +65,8 @@ def train_toxicity_model(
     At most ``max_training_rows`` labelled rows are used, chosen by a hash. That bounds all that is
     broadcast and collected here. Only the text is ever an input of a score.
 
-    Null labels are ignored, and an id labelled both ways is toxic. A repeated row counts once. With
-    labels of one class every text gets about that score, and with none about 0.
+    Null labels are ignored, and an id labelled both ways is toxic. Repeated rows and copies count
+    once. With labels of one class every text gets about that score, and with none about 0.
     """
     marks = identified(labels, F.col("toxic").cast("int").alias("toxic"))
     marks = marks.where(F.col("toxic").isin(0, 1)).groupBy("doc_id").agg(F.max("toxic"))
@@ -74,18 +76,18 @@ def train_toxicity_model(
         .orderBy(F.xxhash64("doc_id"), "doc_id")
         .limit(max_training_rows)
     )
-    texts = identified(docs, valid_text())
+    utf8 = F.col("text").cast("binary")
     examples = materialize(
-        texts.join(F.broadcast(sample), "doc_id")
-        .groupBy("doc_id", "toxic")
+        identified(docs, valid_text())
+        .join(F.broadcast(sample), "doc_id")
+        .withColumn("family", F.arrow_udf(_families, "binary")(utf8))
+        .groupBy("family", "toxic")
         .agg(F.min("text").alias("text"))
-        .withColumn("fold", F.arrow_udf(_folds, "int")(F.col("text").cast("binary")))
+        .withColumn("fold", F.arrow_udf(_folds, "int")(utf8))
     )
     *without_fold, lexicon = _learn_lexicons(examples)
-    table = examples.mapInArrow(
-        partial(_describe, without_fold), "doc_id long, toxic int, fold int, features array<float>"
-    )
-    table = table.toArrow().sort_by("doc_id")
+    described = examples.mapInArrow(partial(_describe, without_fold), _DESCRIBED)
+    table = described.toArrow().sort_by([("family", "ascending"), ("toxic", "ascending")])
     rows = _as_matrix(table["features"], len(FEATURES))
     trees = CalibratedTrees.fit(rows, table["toxic"].to_numpy(), table["fold"].to_numpy() % 2 == 0)
     return ToxicityModel(lexicon, trees)
@@ -147,12 +149,10 @@ def _lexicon(terms: pa.Table, toxic_share: float, left_out: int) -> Lexicon:
         return Lexicon({}, {})
     is_used = np.arange(FOLDS) != left_out
     clean, toxic = (_as_matrix(terms[name], FOLDS)[:, is_used] for name in ("clean", "toxic"))
-    # Many sightings in few folds are likely to be copies of one text, and count for less.
-    credit = np.minimum(1, 3.0 ** ((toxic > 0).sum(axis=1) - 1) / np.maximum(toxic.sum(axis=1), 1))
-    clean, toxic = clean.sum(axis=1), toxic.sum(axis=1)
+    clean, toxic = clean.sum(axis=1), _without_copies(toxic)
     evidence = toxic * np.log(_TOXIC_IF_ABUSIVE / toxic_share)
     evidence += clean * np.log((1 - _TOXIC_IF_ABUSIVE) / (1 - toxic_share))
-    weights = np.round(0.5 + 0.5 * np.tanh((credit * evidence + np.log(_ABUSIVE_TERMS)) / 2), 2)
+    weights = np.round(0.5 + 0.5 * np.tanh((evidence + np.log(_ABUSIVE_TERMS)) / 2), 2)
     weighed = terms.select(["term", "is_stem"]).append_column("weight", pa.array(weights))
     lexicons = ({}, {})
     for row in weighed.filter(toxic > clean + 1).to_pylist():
@@ -160,6 +160,21 @@ def _lexicon(terms: pa.Table, toxic_share: float, left_out: int) -> Lexicon:
     return Lexicon(*lexicons)
 
 
+def _without_copies(by_fold: np.ndarray) -> np.ndarray:
+    """Each term's total. A fold far above the others holds copies of one text, and is cut down."""
+    return np.minimum(by_fold, 2 * np.median(by_fold, axis=1, keepdims=True) + 2).sum(axis=1)
+
+
+def _families(texts: pa.Array) -> pa.Array:
+    """The least hash of a text's runs of three words, which most of its near copies have too."""
+    families = []
+    for text in texts:
+        words = text.as_py().split()
+        runs = zip(words, words[1:], words[2:]) if len(words) > 2 else [words]
+        families.append(min(map(xxhash.xxh3_64_digest, map(b" ".join, runs))))
+    return pa.array(families, pa.binary())
+
+
 def _folds(texts: pa.Array) -> pa.Array:
     """A text's fold follows from the least hash of its long words, which small edits keep."""
     folds = []
@@ -196,7 +211,7 @@ def _describe(
             own = batch.filter(batch["fold"].to_numpy() == fold)
             if len(own):
                 features = _as_lists(text_features(own["text"], lexicon))
-                yield own.select(["doc_id", "toxic", "fold"]).append_column("features", features)
+                yield own.select(["family", "toxic", "fold"]).append_column("features", features)
 
 
 def _bounded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

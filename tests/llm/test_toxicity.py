@@ -80,6 +80,17 @@ def test_a_learned_word_is_caught_among_odd_rows_even_at_the_end_of_a_long_text(
     assert bag(kept, "doc_id", "text") == Counter(clean)
 
 
+def test_near_copies_of_one_toxic_text_do_not_taint_its_harmless_words(spark):
+    rows, labels = labelled_corpus(range(400))
+    words = prose(-1, 150).split()
+    for n in range(1000, 1100):
+        edited = [*words[: n % 150], prose(n, 1), *words[n % 150 :], "zorgwump"]
+        rows.append((n, " ".join(edited)))
+        labels.append((n, 1))
+    model = train_toxicity_model(table(spark, rows), table(spark, labels, LABELS))
+    assert [word for word, weight in model.lexicon.words.items() if weight > 0.5] == ["zorgwump"]
+
+
 @pytest.mark.parametrize(("labels", "score"), [([], 0), ([(1, 0)], 0), ([(1, 1), (2, 1)], 1)])
 def test_without_two_classes_all_scores_are_equal(spark, labels, score):
     docs = table(spark, [(1, "some text"), (2, None)])
