@@ -10,12 +10,15 @@ from tests.support import large_data_paths, write_tables
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
-    derby_log = tmp_path_factory.mktemp("derby") / "derby.log"
+    derby_log = f"-Dderby.stream.error.file={tmp_path_factory.mktemp('derby')}/derby.log"
+    code_cache = "-XX:ReservedCodeCacheSize=512m"
     session = local_session(
         4,
         {
             "spark.driver.memory": "6g",
-            "spark.driver.extraJavaOptions": f"-Dderby.stream.error.file={derby_log}",
+            # Tiny tables are done long before fully optimised code would pay off.
+            "spark.driver.extraJavaOptions": f"-XX:TieredStopAtLevel=1 {code_cache} {derby_log}",
+            "spark.sql.codegen.cache.maxEntries": "2000",
             # A zone with clock changes shows up any dependence on the session's time zone.
             "spark.sql.session.timeZone": "America/New_York",
         },
