@@ -9,14 +9,17 @@ when only one is left, which makes every insertion reversible.
 
 import hashlib
 import math
+from collections.abc import Iterator
 from dataclasses import dataclass, replace
+from itertools import pairwise
 from typing import Self
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, GroupedData, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lendscope.llm.arrays import begins_run
 from lendscope.llm.corpus import ROW_KEY, identified, keyed, utf8_text, whole_row
 from lendscope.llm.cuckoo import CuckooFilter
 from lendscope.plans.lineage import materialize, materialize_counting
@@ -112,9 +115,11 @@ class LineIndex:
         # A very common line would swamp its shard, so it goes straight to the exact table.
         is_hot = hot.holds(["key"])
         passed = (
-            self._by_shard(lines.where(~is_hot))
-            .cogroup(self.filters.groupBy("shard"))
-            .applyInArrow(_probe_filter, _TABLES["references"])
+            self._sharded(lines.where(~is_hot))
+            .unionByName(self.filters, allowMissingColumns=True)
+            .repartition("shard")
+            .sortWithinPartitions(2 * F.col("shard") + F.col("tags").isNull().cast("bigint"))
+            .mapInArrow(_probe_filters, _TABLES["references"])
             .unionByName(lines.where(is_hot))
         )
         shared = self.counts.where(_is_shared())
@@ -146,15 +151,16 @@ class LineIndex:
         )
         changes = counts.where(_is_shared() != F.col("was_shared")).select("key", "was_shared")
         filters = (
-            self._by_shard(changes)
+            self._sharded(changes)
+            .groupBy("shard")
             .cogroup(self.filters.groupBy("shard"))
             .applyInArrow(_update_filter, _TABLES["filters"])
         )
         return counts.where(F.col("references") > 0).drop("was_shared"), materialize(filters)
 
-    def _by_shard(self, rows: DataFrame) -> GroupedData:
+    def _sharded(self, rows: DataFrame) -> DataFrame:
         shard = F.pmod(F.hash("key"), F.lit(self.shards))
-        return rows.withColumns({"shard": shard, "hash": F.xxhash64("key")}).groupBy("shard")
+        return rows.withColumns({"shard": shard, "hash": F.xxhash64("key")})
 
 
 def dedup_lines(docs: DataFrame, min_chars: int = 10) -> DataFrame:
@@ -237,8 +243,15 @@ def _update_filter(key: tuple[pa.Scalar, ...], changes: pa.Table, stored: pa.Tab
     return pa.table({"shard": pa.array([key[0]]), "tags": [cuckoo.to_bytes()]})
 
 
-def _probe_filter(lines: pa.Table, stored: pa.Table) -> pa.Table:
-    hashes, lines = lines["hash"].to_numpy(), lines.drop_columns(["shard", "hash"])
-    if not len(stored):
-        return lines.slice(0, 0)
-    return lines.filter(CuckooFilter.from_bytes(stored["tags"][0].as_py()).contains(hashes))
+def _probe_filters(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each shard's lines stream past its filter, which comes first, so they need not fit a task."""
+    shard = cuckoo = None
+    for batch in batches:
+        shards = batch["shard"].to_numpy()
+        for start, end in pairwise([*np.flatnonzero(begins_run(shards)), len(batch)]):
+            rows = batch[start:end]
+            if (tags := rows["tags"][0]).is_valid:
+                shard, cuckoo, rows = shards[start], CuckooFilter.from_bytes(tags.as_py()), rows[1:]
+            if shards[start] == shard:
+                passes = cuckoo.contains(rows["hash"].to_numpy())
+                yield rows.drop_columns(["shard", "hash", "tags"]).filter(passes)

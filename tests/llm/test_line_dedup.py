@@ -9,7 +9,7 @@ from lendscope.llm.cuckoo import CuckooFilter
 from lendscope.llm.line_dedup import LineIndex, dedup_lines, remove_lines
 from lendscope.llm.specs import REPEATED_LINES_SQL
 from tests.llm.corpora import assert_matches_sql, odd_rows, prose, table, with_ids
-from tests.support import bag, records
+from tests.support import bag, records, settings
 
 RESULT = ("doc_id", "text", "n_lines", "n_dropped")
 
@@ -91,6 +91,13 @@ def test_a_line_in_every_document(spark, as_if_large):
     assert bag(dedup_lines(table(spark, rows)), *RESULT) == brute_force(rows)
 
 
+@pytest.mark.parametrize("batch_rows", ["1", "7"])
+def test_a_shard_may_span_many_batches(spark, batch_rows):
+    rows = [(n, f"{prose(n % 3, 4)}\n{prose(n // 2, 4)}\n{prose(1000 + n, 4)}") for n in range(60)]
+    with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": batch_rows}):
+        assert bag(dedup_lines(table(spark, rows)), *RESULT) == brute_force(rows)
+
+
 @pytest.mark.parametrize("rows", [odd_rows(), []], ids=["odd", "empty"])
 def test_odd_tables(spark, rows):
     assert bag(dedup_lines(table(spark, rows)), *RESULT) == brute_force(rows)
