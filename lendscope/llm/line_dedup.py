@@ -23,13 +23,16 @@ from lendscope.llm.arrays import begins_run
 from lendscope.llm.corpus import ROW_KEY, identified, keyed, utf8_text, whole_row
 from lendscope.llm.cuckoo import CuckooFilter
 from lendscope.plans.lineage import materialize, materialize_counting
-from lendscope.plans.sizing import shuffle_partitions
-from lendscope.plans.skew import find_heavy_keys, salted_join
+from lendscope.plans.sizing import broadcast_if_small, shuffle_partitions
+from lendscope.plans.skew import find_heavy_keys, lookup_join, salted_join
 from lendscope.sinks.runs import latest_run, new_run, write_all
 from lendscope.sources.literals import small_table
 
 LINES_PER_SHARD = 500_000
 
+# Every update adds a join to each later read, so after this many the tables are written anew.
+MAX_LAYERS = 4
+
 _TABLES = {
     "references": "doc_id long, text_hash long, line int, key binary",
     "counts": "key binary, references long, first_id long, last_id long",
@@ -45,6 +48,9 @@ class LineIndex:
     a row per key, and ``filters`` a row per shard. Null and empty texts are one empty line. Rows
     that share an id are one document, so a repeated row does not lose its lines to itself. Rows
     without an id and other columns are ignored, and an empty table changes nothing.
+
+    An update writes the filters and the rows of the keys it touches, and lays those over the exact
+    tables. For a small update these are scanned but neither shuffled nor rewritten.
     """
 
     min_chars: int
@@ -52,10 +58,12 @@ class LineIndex:
     references: DataFrame
     counts: DataFrame
     filters: DataFrame
+    line_count: int = 0
+    layers: int = 0
 
     @classmethod
     def empty(cls, spark: SparkSession, shards: int, min_chars: int = 10) -> Self:
-        """An index to grow. Give it a shard for every ``LINES_PER_SHARD`` lines it will hold."""
+        """An index to grow. It takes more shards when it outgrows these."""
         tables = {name: small_table(spark, [], schema) for name, schema in _TABLES.items()}
         return cls(min_chars, shards, **tables)
 
@@ -64,7 +72,9 @@ class LineIndex:
         """An index of these documents, with as many shards as they need."""
         lines, (count,) = materialize_counting(_keyed_lines(docs, min_chars), F.lit(True))
         shards = max(shuffle_partitions(docs), math.ceil(count / LINES_PER_SHARD))
-        return cls.empty(docs.sparkSession, shards, min_chars)._add(lines)
+        empty = cls.empty(docs.sparkSession, shards, min_chars)
+        counts, filters = empty._tally(lines, empty.counts.select("*", _was_shared()))
+        return cls(min_chars, shards, lines, counts, filters, count)
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> Self:
@@ -83,27 +93,37 @@ class LineIndex:
         spark = self.counts.sparkSession
         with new_run(spark, folder) as run:
             write_all(spark, {name: getattr(self, name) for name in _TABLES}, run.path)
-            run.notes.update(min_chars=self.min_chars, shards=self.shards)
+            run.notes.update(
+                min_chars=self.min_chars, shards=self.shards, line_count=self.line_count
+            )
 
     def insert(self, docs: DataFrame) -> Self:
         """Add documents. Ids that are already there are skipped; delete one to replace its text."""
-        lines = _keyed_lines(docs, self.min_chars)
-        known = self.references.select("doc_id").distinct()
-        return self._add(materialize(lines.join(known, "doc_id", "left_anti")))
+        ids = broadcast_if_small(_stored_once(identified(docs)))
+        known = self.references.join(ids, "doc_id", "left_semi").select("doc_id").distinct()
+        lines, (count,) = materialize_counting(
+            _keyed_lines(docs, self.min_chars).join(known, "doc_id", "left_anti"), F.lit(True)
+        )
+        if not count:
+            return self
+        touched = _stored_once(lines.select("key"))
+        before = self._counts_of(touched).select("*", _was_shared())
+        grown = self._holding(self.references.unionByName(lines), self.line_count + count)
+        return grown._recounted(touched, lines, before)
 
     def delete(self, docs: DataFrame) -> Self:
         """Remove documents by ``doc_id``. Their lines pass to the next smallest id holding them."""
-        ids = identified(docs)
-        remaining = materialize(self.references.join(ids, "doc_id", "left_anti"))
-        touched = materialize(
-            self.references.join(ids, "doc_id", "left_semi").select("key").distinct()
+        ids = broadcast_if_small(_stored_once(identified(docs)))
+        leaving, (count,) = materialize_counting(
+            self.references.join(ids, "doc_id", "left_semi").select("key"), F.lit(True)
         )
-        recounted = salted_join(remaining, touched, ["key"], "left_semi", spread_by="doc_id")
-        before = self.counts.join(touched, "key", "left_semi")
-        counts, filters = self._tally(recounted, before.select("key", _was_shared()))
-        untouched = self.counts.join(touched, "key", "left_anti")
-        counts = materialize(untouched.unionByName(counts))
-        return replace(self, references=remaining, counts=counts, filters=filters)
+        if not count:
+            return self
+        touched = _stored_once(leaving)
+        before = self._counts_of(touched).select("key", _was_shared())
+        remaining = self.references.join(ids, "doc_id", "left_anti")
+        lines = lookup_join(remaining, touched, ["key"], "left_semi", spread_by="doc_id")
+        return self._holding(remaining, self.line_count - count)._recounted(touched, lines, before)
 
     def repeated_lines(self, docs: DataFrame | None = None) -> DataFrame:
         """The numbers, from 0, of the lines that are ``dropped`` from each indexed row losing any.
@@ -130,10 +150,28 @@ class LineIndex:
             .agg(F.sort_array(F.collect_set("line")).alias("dropped"))
         )
 
-    def _add(self, lines: DataFrame) -> Self:
-        counts, filters = self._tally(lines, self.counts.select("*", _was_shared()))
-        references = self.references.unionByName(lines)
-        return replace(self, references=references, counts=counts, filters=filters)
+    def _counts_of(self, keys: DataFrame) -> DataFrame:
+        return self.counts.join(broadcast_if_small(keys), "key", "left_semi")
+
+    def _holding(self, references: DataFrame, line_count: int) -> Self:
+        """Take on other references. If they outgrow the shards, make filters with room to spare."""
+        index = replace(self, references=references, line_count=line_count)
+        if line_count <= 2 * self.shards * LINES_PER_SHARD:
+            return index
+        blank = self.filters.limit(0)
+        index = replace(index, shards=math.ceil(line_count / LINES_PER_SHARD), filters=blank)
+        entering = self.counts.where(_is_shared()).select("key", F.lit(False).alias("was_shared"))
+        return replace(index, filters=index._filters_after(entering))
+
+    def _recounted(self, touched: DataFrame, lines: DataFrame, before: DataFrame) -> Self:
+        """Lay a new tally of the ``touched`` keys over the counts."""
+        tallied, filters = self._tally(lines, before)
+        untouched = self.counts.join(broadcast_if_small(touched), "key", "left_anti")
+        tables = {"references": self.references, "counts": untouched.unionByName(tallied)}
+        if self.layers < MAX_LAYERS:
+            return replace(self, **tables, filters=filters, layers=self.layers + 1)
+        merged = {name: materialize(rows) for name, rows in tables.items()}
+        return replace(self, **merged, filters=filters, layers=0)
 
     def _tally(self, lines: DataFrame, before: DataFrame) -> tuple[DataFrame, DataFrame]:
         """Add lines to the counts ``before``, and update the filters for keys that change sides."""
@@ -150,13 +188,17 @@ class LineIndex:
             )
         )
         changes = counts.where(_is_shared() != F.col("was_shared")).select("key", "was_shared")
-        filters = (
+        referenced = counts.where(F.col("references") > 0).drop("was_shared")
+        return referenced, self._filters_after(changes)
+
+    def _filters_after(self, changes: DataFrame) -> DataFrame:
+        """Each changed key leaves its filter if it ``was_shared``, and enters it otherwise."""
+        return materialize(
             self._sharded(changes)
             .groupBy("shard")
             .cogroup(self.filters.groupBy("shard"))
             .applyInArrow(_update_filter, _TABLES["filters"])
         )
-        return counts.where(F.col("references") > 0).drop("was_shared"), materialize(filters)
 
     def _sharded(self, rows: DataFrame) -> DataFrame:
         shard = F.pmod(F.hash("key"), F.lit(self.shards))
@@ -209,6 +251,11 @@ def _was_shared() -> Column:
     return _is_shared().alias("was_shared")
 
 
+def _stored_once(rows: DataFrame) -> DataFrame:
+    """The distinct rows as a written table, whose size is known."""
+    return materialize(rows.distinct())
+
+
 def _keyed_lines(docs: DataFrame, min_chars: int) -> DataFrame:
     @F.arrow_udf("array<binary>")
     def line_keys(texts: pa.Array) -> pa.Array:

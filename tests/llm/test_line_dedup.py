@@ -4,7 +4,7 @@ from collections import Counter
 import numpy as np
 import pytest
 
-from lendscope.llm import queries
+from lendscope.llm import line_dedup, queries
 from lendscope.llm.cuckoo import CuckooFilter
 from lendscope.llm.line_dedup import LineIndex, dedup_lines, remove_lines
 from lendscope.llm.specs import REPEATED_LINES_SQL
@@ -33,6 +33,20 @@ def tags_in(index):
     return sum(np.count_nonzero(cuckoo.tags) for cuckoo in filters)
 
 
+def documents_sharing_lines():
+    chance = random.Random(0)
+    lines = [prose(seed, 4) for seed in range(90)]
+    return [(doc_id, "\n".join(chance.choices(lines, k=4))) for doc_id in range(60)]
+
+
+def assert_holds(index, held):
+    docs = table(index.counts.sparkSession, held)
+    assert bag(remove_lines(docs, index.repeated_lines()), *RESULT) == brute_force(held)
+    holders = Counter(line for _, text in held for line in set(text.split("\n")))
+    assert tags_in(index) == sum(count > 1 for count in holders.values())
+    assert index.line_count == 4 * len(held)
+
+
 @pytest.mark.parametrize("planned", [0, 30_000])
 def test_a_filter_keeps_its_members_through_growth_and_deletions(planned):
     hashes = np.random.default_rng(0).integers(-(2**63), 2**63, 60_000)
@@ -62,17 +76,7 @@ def test_keys_ignore_case_and_edges_and_count_code_points(spark):
 
 
 def test_insertions_and_deletions_equal_a_fresh_index(spark, output):
-    chance = random.Random(0)
-    lines = [prose(seed, 4) for seed in range(90)]
-    rows = [(doc_id, "\n".join(chance.choices(lines, k=4))) for doc_id in range(60)]
-
-    def assert_holds(index, held):
-        assert bag(remove_lines(table(spark, held), index.repeated_lines()), *RESULT) == (
-            brute_force(held)
-        )
-        holders = Counter(line for _, text in held for line in set(text.split("\n")))
-        assert tags_in(index) == sum(count > 1 for count in holders.values())
-
+    rows = documents_sharing_lines()
     start = LineIndex.build(table(spark, rows[30:]))
     start.insert(table(spark, rows[:40])).save(output)
     grown = LineIndex.load(spark, output)
@@ -86,6 +90,30 @@ def test_insertions_and_deletions_equal_a_fresh_index(spark, output):
     assert bag(shrunk.counts) == bag(start.counts)
 
 
+def test_replacing_a_text_rewrites_the_exact_tables_only_after_many_layers(spark, monkeypatch):
+    monkeypatch.setattr(line_dedup, "MAX_LAYERS", 2)
+    rows = documents_sharing_lines()
+    start, edited = LineIndex.build(table(spark, rows)), [(0, rows[59][1])]
+    layered = start.delete(table(spark, edited)).insert(table(spark, edited))
+    assert_holds(layered, edited + rows[1:])
+    merged = layered.delete(table(spark, rows[:2]))
+    assert_holds(merged, rows[2:])
+    for name in ("references", "counts"):
+        files = set(getattr(start, name).inputFiles())
+        assert files < set(getattr(layered, name).inputFiles())
+        assert files.isdisjoint(getattr(merged, name).inputFiles())
+    assert merged.insert(table(spark, [])).delete(table(spark, rows[:2])) is merged
+
+
+def test_an_index_that_outgrows_its_shards_takes_more(spark, monkeypatch):
+    monkeypatch.setattr(line_dedup, "LINES_PER_SHARD", 40)
+    rows = documents_sharing_lines()
+    small = LineIndex.empty(spark, shards=1).insert(table(spark, rows[:20]))
+    grown = small.insert(table(spark, rows[20:]))
+    assert (small.shards, grown.shards) == (1, 6)
+    assert_holds(grown, rows)
+
+
 def test_a_line_in_every_document(spark, as_if_large):
     rows = [(doc_id, f"{prose(doc_id // 2, 4)}\nAll rights reserved") for doc_id in range(900)]
     assert bag(dedup_lines(table(spark, rows)), *RESULT) == brute_force(rows)
