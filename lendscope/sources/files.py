@@ -3,6 +3,7 @@
 import uuid
 from contextlib import closing
 
+from py4j.java_gateway import JavaClass
 from pyspark.sql import SparkSession
 
 
@@ -12,7 +13,7 @@ class Location:
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = path
-        self._jpath = spark._jvm.org.apache.hadoop.fs.Path(path)
+        self._jpath = self._java("org.apache.hadoop.fs.Path")(path)
         self._fs = self._jpath.getFileSystem(spark._jsc.hadoopConfiguration())
 
     def exists(self) -> bool:
@@ -25,7 +26,11 @@ class Location:
         """Sorted names of the folder's entries; empty if the folder does not exist."""
         if not self.exists():
             return []
-        return sorted(status.getPath().getName() for status in self._fs.listStatus(self._jpath))
+        statuses = self._fs.listStatus(self._jpath)
+        paths = self._java("org.apache.hadoop.fs.FileUtil").stat2Paths(statuses)
+        # One string crosses from the JVM, because a stream's folder may hold thousands of runs.
+        listing = self._java("scala.Predef").genericWrapArray(paths).mkString("\0")
+        return sorted(path.rpartition("/")[2] for path in listing.split("\0") if path)
 
     def create_folder(self, *, temporary: bool = False) -> None:
         """Create a folder that must not exist yet. A temporary one ends with the application."""
@@ -51,3 +56,6 @@ class Location:
         target = Location(self.spark, path)
         if target.exists() or not self._fs.rename(self._jpath, target._jpath):
             raise FileExistsError(path)
+
+    def _java(self, name: str) -> JavaClass:
+        return getattr(self.spark._jvm, name)

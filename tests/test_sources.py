@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from lendscope.sinks.csv_files import read_csv, write_csv
 from lendscope.sinks.runs import latest_run, new_run, publish
 from lendscope.sinks.stored import StoredTable
+from lendscope.sources.files import Location
 from lendscope.sources.literals import small_table
 from lendscope.sources.scratch import scratch_folder
 from lendscope.sources.tables import TableFolder
@@ -115,3 +116,12 @@ def test_a_cluster_without_a_checkpoint_folder_is_refused():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         scratch_folder(SimpleNamespace(conf={}, sparkContext=context))
+
+
+def test_a_listing_gives_awkward_names_back_as_they_are(spark, tmp_path):
+    names = ["a, b", "part=100%25", "two\nlines", "счёт"]
+    assert Location(spark, str(tmp_path)).children() == []
+    for name in names:
+        (tmp_path / name).mkdir()
+    assert Location(spark, str(tmp_path)).children() == names
+    assert Location(spark, str(tmp_path / "absent")).children() == []
