@@ -24,7 +24,9 @@ HOURLY_SCHEMA = """
     hour_start timestamp_ntz, gateway string, method string, payments bigint, unprocessed bigint,
     amount decimal(28,2)
 """
-PROGRESS_SCHEMA = f"{MESSAGE_SCHEMA}, posting_count bigint, booked_at timestamp_ntz"
+PROGRESS_SCHEMA = f"""
+    {MESSAGE_SCHEMA}, posting_count bigint, booked_at timestamp_ntz, operation_id bigint
+"""
 
 
 class PaymentRoutingStream(StreamingJob):
@@ -95,7 +97,8 @@ class PaymentBookingStream(StreamingJob):
     """Matches payments with their postings, whichever comes first and however far apart.
 
     Both feeds are merged into one row per message, so postings that come early wait there for
-    their payment. An operation must be in the journal by the time its postings arrive.
+    their payment. Postings that are ahead of the journal too wait under their operation's id, and
+    count in the result as soon as that operation is there.
     """
 
     def __init__(self, tables: TableFolder, output: str, allowed: timedelta = timedelta(hours=1)):
@@ -117,18 +120,15 @@ class PaymentBookingStream(StreamingJob):
         )
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        has_message = F.col("message_id").isNotNull()
-        received = batch.where(has_message).select(
+        received = batch.where(F.col("message_id").isNotNull()).select(
             "message_id", "received_at", F.lit(0).alias("posting_count")
         )
         first_id, last_id = batch.agg(F.min("operation_id"), F.max("operation_id")).first()
         is_in_batch = F.col("operation_id").between(first_id, last_id)
-        booked = (
-            batch.groupBy("operation_id")
-            .agg(F.count("*").alias("posting_count"), F.min("entered_at").alias("booked_at"))
-            .join(self.tables.read("operations").where(has_message & is_in_batch), "operation_id")
-            .select("message_id", "posting_count", "booked_at")
+        tallies = batch.groupBy("operation_id").agg(
+            F.count("*").alias("posting_count"), F.min("entered_at").alias("booked_at")
         )
+        booked = _passed_to_messages(tallies, self.tables.read("operations").where(is_in_batch))
         news = received.unionByName(booked, allowMissingColumns=True)
         self.progress.append(news, batch_id)
 
@@ -139,7 +139,11 @@ class PaymentBookingStream(StreamingJob):
             .when(booked_at <= F.col("received_at") + F.lit(self.allowed), "on_time")
             .otherwise("late")
         )
-        received = self.progress.read().where(F.col("received_at").isNotNull())
+        stored = self.progress.read()
+        overdue = _passed_to_messages(stored, self.tables.read("operations"))
+        is_received = F.col("received_at").isNotNull()
+        both = stored.where(is_received).unionByName(overdue, allowMissingColumns=True)
+        received = _combine_progress(both).where(is_received).drop("operation_id")
         return received.withColumn("timeliness", timeliness)
 
 
@@ -148,8 +152,21 @@ def _add_up_hours(totals: DataFrame) -> DataFrame:
     return totals.groupBy("hour_start", "gateway", "method").agg(*sums)
 
 
+def _passed_to_messages(tallies: DataFrame, operations: DataFrame) -> DataFrame:
+    """Tallies of postings by ``message_id``, or by ``operation_id`` if the journal lacks it."""
+    journal = operations.select("operation_id", "message_id", F.lit(True).alias("is_known"))
+    awaited = F.when(F.col("is_known").isNull(), F.col("operation_id")).alias("operation_id")
+    return (
+        tallies.where(F.col("operation_id").isNotNull())
+        .select("operation_id", "posting_count", "booked_at")
+        .join(journal, "operation_id", "left")
+        .select("message_id", awaited, "posting_count", "booked_at")
+        .dropna(how="all", subset=["message_id", "operation_id"])
+    )
+
+
 def _combine_progress(rows: DataFrame) -> DataFrame:
-    return rows.groupBy("message_id").agg(
+    return rows.groupBy("message_id", "operation_id").agg(
         F.max("received_at").alias("received_at"),
         F.sum("posting_count").alias("posting_count"),
         F.min("booked_at").alias("booked_at"),

@@ -94,3 +94,23 @@ def test_a_payment_set_aside_keeps_its_payload_and_is_not_routed_by_a_copy(spark
     add_file(folder, "gateway_messages", [stray, message(2, gateway="new")])
     assert keyed(job.catch_up(), "message_id", "outcome") == {1: "skipped", 2: "routed"}
     assert keyed(job.set_aside.read(), "message_id", "payload") == {1: "made-up payload"}
+
+
+def test_postings_ahead_of_the_journal_count_once_their_operation_arrives(spark, tables, output):
+    def entered(posting_id, operation_id, days):
+        return posting(posting_id, 0) | {"operation_id": operation_id, "entered_at": moment(days)}
+
+    folder = tables(
+        gateway_messages=[message(1) | {"received_at": moment(0)}],
+        postings=[entered(1, 7, 0), entered(2, 7, 1), entered(3, 8, 0), entered(4, None, 0)],
+    )
+    job = PaymentBookingStream(TableFolder(spark, folder), output)
+
+    def progress():
+        return keyed(job.catch_up(), "message_id", "posting_count", "booked_at", "timeliness")
+
+    assert progress() == {1: (0, None, "unbooked")}
+    add_file(folder, "operations", [{"operation_id": 7, "message_id": 1}, {"operation_id": 8}])
+    assert progress() == {1: (2, moment(0), "on_time")}
+    add_file(folder, "postings", [entered(5, 7, 2), entered(6, 8, 2)])
+    assert progress() == {1: (3, moment(0), "on_time")}
