@@ -26,6 +26,21 @@ def bit_matrix(fingerprints: np.ndarray) -> np.ndarray:
     return np.unpackbits(fingerprints.view(np.uint8), bitorder="little").reshape(-1, BITS)
 
 
+def cheapest_partitions(count: int, max_distance: int) -> int:
+    """Three partitions, or two once their wider keys save more candidates than they add probes.
+
+    With more, the keys would be so narrow that even a small corpus fills them by chance.
+    """
+
+    def work(partitions: int) -> float:
+        width = BITS // partitions
+        units = [(max_distance + 1 + turn) // partitions for turn in range(partitions)]
+        probes = sum(math.comb(width, distance) for own in units for distance in range(own))
+        return probes * (_PROBE_COST + count / 2**width)
+
+    return min((3, 2), key=work)
+
+
 def group_correlated_bits(together: np.ndarray, count: int, partitions: int) -> list[list[int]]:
     """Partitions of even width, each grown by the bit most correlated with those it has.
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from lendscope.llm.corpus import ROW_KEY, keyed, utf8_text, whole_row
 from lendscope.llm.hamming import spanning_links
-from lendscope.llm.pigeonhole import BITS, bit_matrix
+from lendscope.llm.pigeonhole import BITS, bit_matrix, cheapest_partitions
 from lendscope.plans.graphs import connected_components
 from lendscope.plans.lineage import materialize_counting
 from lendscope.plans.skew import find_heavy_keys, salted_join
@@ -36,13 +36,13 @@ def simhash(utf8: Column, shingle_words: int = 4) -> Column:
 
 
 def near_duplicate_groups(
-    docs: DataFrame, shingle_words: int = 4, max_distance: int = 4, partitions: int = 3
+    docs: DataFrame, shingle_words: int = 4, max_distance: int = 4, partitions: int | None = None
 ) -> DataFrame:
     """Group documents through chains of fingerprints that differ in at most ``max_distance`` bits.
 
     Returns a row for each row of ``docs``: ``doc_id``, ``text_hash``, ``fingerprint`` and
     ``component_id``, the smallest id of its group. Fewer ``partitions`` mean more probes and fewer
-    chance candidates, which pays from some billions of documents on; the result is the same.
+    chance candidates. By default they suit the number of fingerprints; the result is the same.
 
     Null, empty and blank texts have fingerprint 0 and link like any other. Repeated rows get equal
     results. Texts of any length count whole. Rows without an id and other columns are ignored; no
@@ -55,6 +55,8 @@ def near_duplicate_groups(
     distinct, (count,) = materialize_counting(
         rows.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id")), F.lit(True)
     )
+    if partitions is None:
+        partitions = cheapest_partitions(count, max_distance)
     links = spanning_links(distinct.select("fingerprint"), count, max_distance, partitions)
     labels = connected_components(links.withColumn("graph", F.lit(0)))
     labelled = distinct.join(labels, F.col("fingerprint") == F.col("node"), "left").select(

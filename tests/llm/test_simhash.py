@@ -12,6 +12,7 @@ from lendscope.llm.pigeonhole import (
     ProbePlanner,
     allocate_thresholds,
     bit_matrix,
+    cheapest_partitions,
     group_correlated_bits,
     histograms,
 )
@@ -72,7 +73,12 @@ def test_correlated_bits_share_a_partition_that_is_then_not_probed():
     assert set(planner.thresholds(values[:100])[0]) == {-1}
 
 
-@pytest.mark.parametrize(("distance", "partitions"), [(4, 3), (3, 2), (2, 5)])
+def test_keys_widen_before_chance_candidates_swamp_a_huge_corpus():
+    counts = [0, 10**6, 10**8, 10**9, 10**11]
+    assert [cheapest_partitions(count, 4) for count in counts] == [3, 3, 3, 2, 2]
+
+
+@pytest.mark.parametrize(("distance", "partitions"), [(4, 3), (4, 2), (3, 2), (2, 5)])
 def test_links_connect_what_comparing_all_pairs_does(spark, monkeypatch, distance, partitions):
     monkeypatch.setattr(hamming, "TILE_SIDE", 16)
     chance = random.Random(distance)
