@@ -40,6 +40,9 @@ _ANSWER = np.dtype([("anchor", "u4"), ("bucket", "u4"), ("is_crowded", "?")])
 _RUN = np.dtype([("shard", "i4"), ("start", "i4"), ("windows", "u1"), ("like", "i4")])
 _MATCHED = -1
 
+# What a row weighs beside its text, so that a mass of empty texts is spread over shards too.
+_ROW_BYTES = 32
+
 _LEAST_SHARD_BYTES = 256 * 1024
 _SEGMENTS_PER_SORT = 1024
 _SEGMENTS_PER_ANCHOR = 16_000
@@ -63,10 +66,8 @@ def remove_repeated_passages(
     """
     if min_bytes < 1:
         raise ValueError("min_bytes must be positive")
-    texts = identified(docs, utf8_text())
-    total = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 1
-    busy = min(shuffle_partitions(docs), math.ceil(total / _LEAST_SHARD_BYTES))
-    job = _Job(min_bytes, shards=max(busy, math.ceil(total / shard_bytes)))
+    texts, shard_count = deal_to_shards(docs, shard_bytes)
+    job = _Job(min_bytes, shard_count)
 
     def report_anchors(key: Key, rows: pa.Table) -> pa.Table:
         return _report_anchors(job, key[0].as_py(), _Shard(rows))
@@ -86,8 +87,7 @@ def remove_repeated_passages(
         return _cut_matches(job, _Shard(rows), unpack(runs, _RUN))
 
     # The texts are shuffled once; all three steps on the shards read the same files.
-    shard = F.pmod(F.xxhash64("doc_id"), F.lit(job.shards)).cast("int")
-    shards = texts.withColumn("shard", shard).groupBy("shard")
+    shards = texts.groupBy("shard")
     anchors = shards.applyInArrow(report_anchors, BLOCKS).groupBy("receiver")
     shared = anchors.applyInArrow(answer_shared, BLOCKS).groupBy("receiver")
     segments = shards.cogroup(shared).applyInArrow(send_segments, BLOCKS).groupBy("receiver")
@@ -95,6 +95,20 @@ def remove_repeated_passages(
     return shards.cogroup(matches).applyInArrow(cut_matches, _RESULT)
 
 
+def deal_to_shards(docs: DataFrame, shard_bytes: int) -> tuple[DataFrame, int]:
+    """Each ``doc_id`` and binary ``text`` with its ``shard``, and the number of shards.
+
+    A shard follows from the row's content alone, so one that is computed again has the same
+    offsets. Texts that share an id are spread like any others.
+    """
+    texts = identified(docs, utf8_text())
+    total = texts.agg(F.sum(F.octet_length("text") + _ROW_BYTES)).first()[0] or 1
+    busy = min(shuffle_partitions(docs), math.ceil(total / _LEAST_SHARD_BYTES))
+    count = max(busy, math.ceil(total / shard_bytes))
+    shard = F.pmod(F.xxhash64("doc_id", "text"), F.lit(count)).cast("int")
+    return texts.withColumn("shard", shard), count
+
+
 @dataclass(frozen=True)
 class _Job:
     """The match length, and the number of shards of documents and of buckets of anchors."""
@@ -170,15 +184,19 @@ def _send_segments(
 
 
 def _fold(records: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The first of each set of equal segments, and runs that say what becomes of the others."""
+    """The first of each set of equal segments, and runs that say what becomes of the others.
+
+    A run can only be like one in its own shard, so the smallest id keeps a first in each shard.
+    """
     content = np.column_stack([records["text"], records["windows"]])
     _, group = np.unique(content.view(f"S{content.shape[1]}").ravel(), return_inverse=True)
-    order = np.lexsort((records["start"], records["doc_id"], group))
-    is_first = begins_run(group[order])
+    order = np.lexsort((records["start"], records["shard"], records["doc_id"], group))
+    begins, doc_ids = begins_run(group[order]), records["doc_id"][order]
+    is_later = doc_ids > doc_ids[begins][group[order]]
+    is_first = ~is_later & (begins | begins_run(records["shard"][order]))
     firsts, others = order[is_first], order[~is_first]
-    first = firsts[group[others]]
-    is_later = records["doc_id"][others] > records["doc_id"][first]
-    like = np.where(is_later, _MATCHED, records["start"][first])
+    first = firsts[np.cumsum(is_first)[~is_first] - 1]
+    like = np.where(is_later[~is_first], _MATCHED, records["start"][first])
     place = {name: records[name][others] for name in ("shard", "start", "windows")}
     return records[np.sort(firsts)], _records(_RUN, **place, like=like)
 

@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 
 from lendscope.llm import queries, substring_dedup
-from lendscope.llm.substring_dedup import remove_repeated_passages
+from lendscope.llm.substring_dedup import deal_to_shards, remove_repeated_passages
 from lendscope.llm.suffix_arrays import longest_previous_factors, sort_suffixes
 from tests.llm.corpora import odd_rows, prose, table, with_ids
 from tests.support import bag, records, table_rows
@@ -80,6 +80,21 @@ def test_crowded_anchors_are_split_and_folded_without_changing_the_result(spark,
     assert outcome(spark, rows, size, 5000) == brute_force(rows, size)
 
 
+def test_neither_empty_texts_nor_one_id_crowd_a_shard(spark):
+    empty, one_id = [(n, "") for n in range(3000)], [(1, str(n)) for n in range(3000)]
+    for rows in (empty, one_id):
+        texts, _ = deal_to_shards(table(spark, rows), shard_bytes=10_000)
+        assert max(bag(texts, "shard").values()) < 400
+
+
+def test_the_first_id_keeps_a_passage_in_all_the_shards_of_its_texts(spark, monkeypatch):
+    monkeypatch.setattr(substring_dedup, "_SEGMENTS_IN_MEMORY", 5)
+    older, newer = prose(-1, 12), prose(-2, 12)
+    rows = [(1 if n % 3 else n, prose(n, n % 7) + older + newer * 2) for n in range(1, 150)]
+    rows.append((0, older))
+    assert outcome(spark, rows, 50, 5000) == brute_force(rows, 50)
+
+
 @pytest.mark.parametrize("rows", [odd_rows(), [(1, None)], []], ids=["odd", "no text", "empty"])
 def test_odd_tables(spark, rows):
     assert outcome(spark, rows) == brute_force(rows, 50)
