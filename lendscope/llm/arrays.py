@@ -57,6 +57,33 @@ def split_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
     return coded.dictionary, codes, bounds
 
 
+def translate_ascii(texts: pa.Array, old: str, new: str) -> pa.Array:
+    """Non-null texts with each ASCII character of ``old`` replaced by its partner in ``new``."""
+    compact = pa.concat_arrays([texts])
+    _, offsets, content = compact.buffers()
+    replaced = content.to_pybytes().translate(bytes.maketrans(old.encode(), new.encode()))
+    return pa.Array.from_buffers(texts.type, len(texts), [None, offsets, pa.py_buffer(replaced)])
+
+
+def runs_of(values: np.ndarray) -> Iterator[np.ndarray]:
+    """For each distinct value in ascending order, the places that hold it."""
+    order = np.argsort(values, kind="stable")
+    firsts = np.flatnonzero(begins_run(values[order]))
+    return (order[start:end] for start, end in pairwise([*firsts.tolist(), len(values)]))
+
+
+def by_language(
+    batches: Iterator[pa.RecordBatch], limit: int
+) -> Iterator[tuple[str, pa.RecordBatch]]:
+    """Rows of one ``lang`` at a time, with about ``limit`` bytes of ``text``."""
+    for batch in batches:
+        for places in runs_of(batch["lang"].dictionary_encode().indices.to_numpy()):
+            sizes = pc.binary_length(batch["text"]).to_numpy()[places]
+            for part in slices_by_weight(sizes, limit):
+                yield batch["lang"][places[0]].as_py(), batch.take(places[part])
+    release_memory()
+
+
 def release_memory() -> None:
     """Hand freed memory back, or the worker would hold its peak through all later stages."""
     pa.default_memory_pool().release_unused()

@@ -4,7 +4,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lendscope.llm import (
+    collocations,
+    divergence,
     exact_dedup,
+    language_id,
     line_dedup,
     mixing,
     packing,
@@ -17,14 +20,20 @@ from lendscope.llm import (
 )
 from lendscope.llm.pii_mentions import KINDS
 from lendscope.llm.settings import (
+    ABSORBED_PERCENT,
     MAX_BIT_DISTANCE,
+    MAX_PHRASE_WORDS,
     MIN_LINE_CHARS,
     MIN_PASSAGE_BYTES,
+    MIN_PHRASE_COUNT,
+    MIN_TERM_DOCUMENTS,
     MIXTURE,
     NEIGHBOURS,
+    OVERUSED_TERMS,
     QUERY_STRIDE,
     SEQUENCE_TOKENS,
     SHINGLE_WORDS,
+    TOP_PHRASES,
     URL_RULES,
     is_held_out,
     tokenizer_file,
@@ -135,3 +144,40 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
         "score",
         (F.col("score") >= toxicity.THRESHOLD).cast("int").alias("predicted"),
     )
+
+
+def document_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's closest language, and whether the margin is too narrow to accept it."""
+    (docs,) = read_tables(spark, folder, "documents")
+    model = language_id.train_language_model(docs.where(~is_held_out()))
+    return language_id.identify_languages(docs, model).select(
+        "doc_id",
+        is_held_out().alias("held_out"),
+        F.col("closest").alias("lang_pred"),
+        "score",
+        "margin",
+        (F.col("margin") < language_id.MIN_MARGIN).alias("rejected"),
+    )
+
+
+def source_divergence(spark: SparkSession, folder: str) -> DataFrame:
+    """How far each source is from the others of its language, and the terms that it overuses."""
+    (docs,) = read_tables(spark, folder, "documents")
+    audit = divergence.audit_sources(docs, MIN_TERM_DOCUMENTS, OVERUSED_TERMS)
+
+    def part(rows: DataFrame, name: str, item: str) -> DataFrame:
+        shown = rows.select(*divergence.GROUP, F.lit(name), item, "divergence", "rank")
+        return shown.toDF(*divergence.GROUP, "part", "item", "value", "rank")
+
+    both = part(audit.pairs, "pair", "other").union(part(audit.terms, "term", "term"))
+    return both.withColumn("rank", F.col("rank").cast("int"))
+
+
+def phrase_collocations(spark: SparkSession, folder: str) -> DataFrame:
+    """Each language's most cohesive phrases, with the counts behind their scores."""
+    (docs,) = read_tables(spark, folder, "documents")
+    mined = collocations.mine_collocations(
+        docs, MAX_PHRASE_WORDS, MIN_PHRASE_COUNT, ABSORBED_PERCENT
+    )
+    short_names = {"count": "a", "left_count": "l", "right_count": "r", "words": "n"}
+    return mined.where(F.col("rank") <= TOP_PHRASES).withColumnsRenamed(short_names)

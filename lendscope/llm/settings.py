@@ -14,6 +14,12 @@ MAX_BIT_DISTANCE = 4
 NEIGHBOURS = 10
 QUERY_STRIDE = 100
 SEQUENCE_TOKENS = 2048
+MIN_TERM_DOCUMENTS = 3
+OVERUSED_TERMS = 200
+MAX_PHRASE_WORDS = 4
+MIN_PHRASE_COUNT = 30
+ABSORBED_PERCENT = 80
+TOP_PHRASES = 2000
 TOKENIZER = "word_bpe_49k.json"
 MIXTURE = Mixture(weights=(3, 1, 2), budget=1.5, max_epochs=2)
 

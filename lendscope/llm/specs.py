@@ -65,3 +65,81 @@ FROM parsed p
 LEFT JOIN rules r ON ends_with('.' || p.host, '.' || r.host) AND starts_with(p.path, r.path)
 QUALIFY row_number() OVER (PARTITION BY page_id ORDER BY length(r.host || r.path) DESC) = 1
 """
+
+SOURCE_DIVERGENCE_SQL = r"""
+WITH texts AS (
+    SELECT row_number() OVER () AS row_no, coalesce(lang, '') AS lang,
+           coalesce(source, '') AS source,
+           translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz')
+               AS text
+    FROM documents
+), sightings AS (
+    SELECT row_no, lang, source,
+           unnest(regexp_extract_all(text, '[^\x00-\x40\x5B-\x60\x7B-\x7F]+')) AS term
+    FROM texts
+), kept AS (
+    SELECT lang, term, 1 + 1000000000::HUGEINT * (count(*) + 1)
+               // sum(count(*) + 1) OVER (PARTITION BY lang) AS q
+    FROM sightings
+    GROUP BY lang, term
+    HAVING count(DISTINCT row_no) >= 3
+), sources AS (
+    SELECT DISTINCT lang, source FROM texts
+), priced AS (
+    SELECT lang, source, term, q, count(row_no) AS uses, 1 + 1000000000::HUGEINT * (uses + 1)
+               // sum(uses + 1) OVER (PARTITION BY lang, source) AS p
+    FROM sources JOIN kept USING (lang) LEFT JOIN sightings USING (lang, source, term)
+    GROUP BY lang, source, term, q
+), costs AS (
+    SELECT lang, a.source, 'pair' AS part, b.source AS item, (a.p - b.p) * (a.p - b.p) // b.p AS f
+    FROM priced a JOIN priced b USING (lang, term)
+    UNION ALL
+    SELECT lang, a.source, 'pair', b.source, 0 FROM sources a JOIN sources b USING (lang)
+    UNION ALL
+    SELECT lang, source, 'term', term, (p - q) * (p - q) // q FROM priced WHERE uses > 0 AND p > q
+)
+SELECT lang, source, part, item, sum(f)::BIGINT AS value,
+       row_number() OVER (PARTITION BY lang, source, part ORDER BY sum(f) DESC, item)::INT AS rank
+FROM costs
+WHERE part = 'term' OR item <> source
+GROUP BY lang, source, part, item
+QUALIFY part = 'pair' OR rank <= 200
+"""
+
+PHRASE_COLLOCATIONS_SQL = r"""
+WITH pieces AS (
+    SELECT coalesce(lang, 'und') AS lang, regexp_extract_all(unnest(regexp_split_to_array(
+        translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
+        '[.,;:!?\x0A-\x0D]'
+    )), '[^\x20\x09]+') AS words
+    FROM documents
+), counts AS (
+    SELECT lang, words, count(*) AS f
+    FROM (
+        SELECT lang, unnest([words[i:i + k - 1] FOR i IN range(1, len(words) - k + 2)]) AS words
+        FROM pieces, range(1, 5) lengths (k)
+    )
+    GROUP BY ALL
+), candidates AS (
+    FROM counts WHERE len(words) > 1 AND f >= 30
+), inner_phrases AS (
+    SELECT lang, words[i:j] AS words, f
+    FROM candidates, range(1, 4) starts (i), range(2, 5) ends (j)
+    WHERE j <= len(words) AND j - i + 1 < len(words)
+), scored AS (
+    SELECT c.lang, array_to_string(c.words, ' ') AS phrase, c.f AS a, head.f AS l, tail.f AS r,
+           (2000000::HUGEINT * a // (l + r))::BIGINT AS score
+    FROM (SELECT *, unnest(range(1, len(words))) AS k FROM candidates) c
+    JOIN counts head ON head.lang = c.lang AND head.words = c.words[:k]
+    JOIN counts tail ON tail.lang = c.lang AND tail.words = c.words[k + 1:]
+    WHERE NOT EXISTS (
+        FROM inner_phrases i WHERE i.lang = c.lang AND i.words = c.words AND 100 * i.f >= 80 * c.f
+    )
+    QUALIFY row_number() OVER (PARTITION BY c.lang, c.words ORDER BY score, k) = 1
+)
+SELECT lang, row_number() OVER (PARTITION BY lang ORDER BY score DESC, a DESC, phrase) AS rank,
+       phrase, a, l, r, n, score
+FROM scored
+JOIN (SELECT lang, sum(f)::BIGINT AS n FROM counts WHERE len(words) = 1 GROUP BY lang) USING (lang)
+QUALIFY rank <= 2000
+"""

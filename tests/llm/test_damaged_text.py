@@ -4,8 +4,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from lendscope.llm import queries
+from lendscope.llm.collocations import mine_collocations
+from lendscope.llm.divergence import audit_sources
 from lendscope.sources.literals import small_table
-from tests.support import keyed
+from tests.support import bag, keyed
 
 # Deliberately corrupted text with an address, both made up for the test.
 DAMAGED = b"write to ann@example.org about \xff\xfe this unreadable \xc3 passage\nshort"
@@ -16,6 +18,7 @@ def damaged_dir(spark, tmp_path_factory):
     folder = tmp_path_factory.mktemp("damaged")
     rows = small_table(spark, [(1, 1), (2, 1)], "doc_id long, toxic int")
     rows = rows.withColumns({"text": F.lit(DAMAGED).cast("string"), "source": F.lit("web")})
+    rows = rows.withColumn("lang", F.lit("en"))
     for name in ("documents", "labels"):
         rows.write.parquet(f"{folder}/{name}.parquet")
     return str(folder)
@@ -32,7 +35,16 @@ def damaged_dir(spark, tmp_path_factory):
         (queries.packed_sequences, "sequence_id", 0),
         (queries.source_mixture, "size", 10),
         (queries.toxicity_scores, "predicted", 1),
+        (queries.document_languages, "lang_pred", "en"),
     ],
 )
 def test_a_damaged_text_is_handled_like_any_other(spark, damaged_dir, query, column, of_the_copy):
     assert keyed(query(spark, damaged_dir), "doc_id", column)[2] == of_the_copy
+
+
+def test_invalid_bytes_are_counted_as_the_replacement_character(spark, damaged_dir):
+    docs = spark.read.parquet(f"{damaged_dir}/documents.parquet")
+    phrases = bag(mine_collocations(docs, min_count=2), "phrase")
+    assert ("this unreadable \ufffd passage",) in phrases
+    other = docs.withColumns({"text": F.lit("short " * 9), "source": F.lit("books")})
+    assert ("web", "\ufffd") in bag(audit_sources(docs.union(other), 2).terms, "source", "term")
