@@ -29,3 +29,8 @@ def or_empty(elements: Column | str) -> Column:
 def sorted_set(value: Column | str) -> Column:
     """Aggregate: the distinct non-null values in ascending order."""
     return F.sort_array(F.collect_set(value))
+
+
+def let(value: Column, body: Callable[[Column], Column]) -> Column:
+    """``body`` of a value that is worked out once, however often a lambda within it is called."""
+    return F.transform(F.array(value), lambda bound: body(bound))[0]

@@ -5,17 +5,14 @@ import re
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from lendscope.functions.lists import let
+
 # '&amp;' comes last, so that what it yields is not decoded again.
 _ENTITIES = {"&lt;": "<", "&gt;": ">", "&amp;": "&"}
 
 # No search passes a later place where the same search would begin, so unclosed tags cost time in
-# proportion to the page. A block that is opened again before it is closed was never closed.
-_ATTRIBUTES = r"(?: \s (?: [^<>]++ | <(?!pre|code) )*+ )?"
-_CODE_BLOCK = rf"""(?isx)
-    <(pre|code) {_ATTRIBUTES}> \s*+ <(?!\1)(pre|code) {_ATTRIBUTES}>
-    ( (?: [^<]++ | <(?! /\2> | \1 {_ATTRIBUTES}> \s*+ <\2[\s>] ) )*+ )
-    </\2> \s*+ </\1>
-"""
+# proportion to the page.
+_CODE_TAG = r"(?ix) </(?:pre|code)> | <(?:pre|code) (?: \s (?: [^<>]++ | <(?!pre|code) )*+ )? >"
 
 
 def plain_text(html: Column) -> Column:
@@ -33,8 +30,69 @@ def element_text(html: Column, tag: str) -> Column:
 
 
 def code_blocks(html: Column) -> Column:
-    """The plain text of every ``code`` directly inside a ``pre``, or the reverse, in page order."""
-    return F.transform(F.regexp_extract_all(html, F.lit(_CODE_BLOCK), 3), plain_text)
+    """The plain text of every ``code`` directly inside a ``pre``, or the reverse, in page order.
+
+    Tags are matched by depth, so a block may hold further ``code`` and ``pre`` elements.
+    """
+
+    def blocks(page: Column) -> Column:
+        def is_blank_before(tag: Column) -> Column:
+            return F.get(page.gaps, tag).rlike(r"\A\s*+\z")
+
+        def is_wrapped(inner: Column, index: Column) -> Column:
+            outer = F.get(page.elements, index - 1)
+            is_tight = (outer.opening == inner.opening - 1) & (outer.closing == inner.closing + 1)
+            is_bare = is_blank_before(inner.opening) & is_blank_before(outer.closing)
+            return is_tight & (outer.is_pre != inner.is_pre) & is_bare
+
+        def content(inner: Column) -> Column:
+            gaps = F.slice(page.gaps, inner.opening + 2, inner.closing - inner.opening)
+            return plain_text(F.array_join(gaps, "<>"))
+
+        return F.transform(F.filter(page.elements, is_wrapped), content)
+
+    def in_page_order(tags: Column) -> Column:
+        return F.sort_array(F.concat(_closed_elements(tags, "pre"), _closed_elements(tags, "code")))
+
+    elements = let(F.regexp_extract_all(html, F.lit(_CODE_TAG), 0), in_page_order)
+    return let(F.struct(elements.alias("elements"), F.split(html, _CODE_TAG).alias("gaps")), blocks)
+
+
+def _closed_elements(tags: Column, name: str) -> Column:
+    """The indexes among ``tags`` of the ``opening`` and ``closing`` tag of each such element.
+
+    If a tag is the k-th of its direction and the n-th of its name, n - k opposite tags came
+    before it. That gives its depth without a stack, and sorting by depth brings partners together.
+    """
+
+    def with_depths(own: Column) -> Column:
+        def of_direction(opens: bool) -> Column:
+            def placed(tag: Column, rank: Column) -> Column:
+                depth = 2 * rank - tag.rank if opens else tag.rank - 2 * rank - 1
+                return _record(depth=depth, at=tag.at, opens=tag.opens)
+
+            return F.transform(F.filter(own, lambda tag: tag.opens == opens), placed)
+
+        return F.sort_array(F.concat(of_direction(True), of_direction(False)))
+
+    def paired(by_depth: Column) -> Column:
+        def element(tag: Column, index: Column) -> Column:
+            partner = F.get(by_depth, index + 1)
+            found = _record(opening=tag.at, closing=partner.at, is_pre=F.lit(name == "pre"))
+            return F.when(tag.opens & (partner.depth == tag.depth), found)
+
+        return F.filter(F.transform(by_depth, element), lambda found: found.isNotNull())
+
+    def ranked(tag: Column, rank: Column) -> Column:
+        return _record(at=tag.at, rank=rank, opens=~tag.text.startswith("</"))
+
+    numbered = F.transform(tags, lambda text, at: _record(text=text, at=at))
+    own = F.transform(F.filter(numbered, lambda tag: tag.text.rlike(f"(?i)^</?{name}")), ranked)
+    return let(let(own, with_depths), paired)
+
+
+def _record(**fields: Column) -> Column:
+    return F.struct(*(value.alias(name) for name, value in fields.items()))
 
 
 def table_rows(html: Column, opening_tag: str) -> Column:

@@ -8,6 +8,8 @@ from lendscope.queries import catalog
 from lendscope.queries.specs import spec_sql
 from tests.support import bag, keyed, published, records, run_sql
 
+NO_TITLE = (None, None, None)
+
 
 def row(kind, name, db_id=1, **columns):
     return {"db_id": db_id, "kind": kind, "object_name": f"{name}  ", **columns}
@@ -183,6 +185,10 @@ def test_pages_are_parsed_and_stored_by_kind(spark, tables, output):
         "<pre><code>no</code> text </pre><pre><code>3</code></pre>": (None, None, None, ["3"]),
         "<h1>no colon</h1><p></p><pre><code>cut off</code>": (None, None, "", []),
         "<h1>Procedure: cut<p>off": (None, None, None, []),
+        "<pre><code>SELECT <code>ID</code> FROM T</code></pre>": (*NO_TITLE, ["SELECT ID FROM T"]),
+        "<pre><code>a <pre><code>b</code></pre> c</code></pre>": (*NO_TITLE, ["a b c", "b"]),
+        "</code></pre><pre><code>open <code><pre>4</pre></code>": (*NO_TITLE, ["4"]),
+        "<pre><pre>no</pre></pre><pre><code></code></pre>": (*NO_TITLE, [""]),
         None: (None, None, None, []),
     }
     folder = tables(catalog_rows=[row("page", n, source_text=html) for n, html in enumerate(pages)])
