@@ -24,7 +24,9 @@ _OPTION_SETTINGS: dict[Any, dict[str, Any]] = {
     str | None: {},
     date: {"type": date.fromisoformat},
     date | None: {"type": date.fromisoformat},
+    Sequence[int]: {"nargs": "*", "type": int},
     Sequence[str]: {"nargs": "*"},
+    Sequence[str] | None: {"nargs": "*"},
 }
 
 

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from lendscope.operators.catalog.model import Catalog
 from lendscope.plans.lineage import materialize
 from lendscope.plans.skew import salted_join
 from lendscope.sinks.runs import latest_run, new_run, write_all
@@ -28,15 +29,31 @@ def write_catalog(
     Equal rows count once. A row without a name is set aside, and so are all rows that say different
     things about one object. Snapshots of an ``earlier`` catalog stay unless they are given again.
     """
-    distinct, is_named = system_rows.distinct(), F.col("object_name").isNotNull()
-    # A name is only repeated with other padding, so these windows hold a few rows each.
-    is_alone = F.count("*").over(Window.partitionBy(*CATALOG_KEY)) == 1
-    judged = materialize(distinct.where(is_named).withColumn("is_alone", is_alone))
-    catalog = judged.where("is_alone").drop("is_alone")
-    set_aside = judged.where(~F.col("is_alone")).drop("is_alone").union(distinct.where(~is_named))
+    judged = materialize(_judged(system_rows))
+    catalog = judged.where("is_sound").drop("is_sound")
+    set_aside = judged.where(~F.col("is_sound")).drop("is_sound")
     if earlier is not None:
         given = catalog.where(F.col("kind") == "snapshot")
         others = salted_join(earlier, given, ["db_id"], "left_anti", spread_by="object_name")
         catalog = catalog.unionByName(others)
     table = f"catalog_rows{SUFFIX}"
     return write_all(catalog.sparkSession, {table: catalog, "set_aside": set_aside}, folder)[table]
+
+
+def captured_structure(system_rows: DataFrame) -> Catalog:
+    """The catalog that a capture would publish, without its procedures and triggers."""
+    structure = system_rows.where(~F.col("kind").isin("procedure", "trigger"))
+    return Catalog(materialize(_judged(structure).where("is_sound")))
+
+
+def _judged(system_rows: DataFrame) -> DataFrame:
+    """The distinct rows, and whether each ``is_sound``, from a single shuffle of their texts."""
+    # A name is only repeated with other padding, and rows without one are spread by their content.
+    is_named, group = F.col("object_name").isNotNull(), [*CATALOG_KEY, "spread"]
+    return (
+        system_rows.withColumn("spread", F.when(~is_named, F.hash(*system_rows.columns)))
+        .repartition(*group)
+        .distinct()
+        .withColumn("is_sound", is_named & (F.count("*").over(Window.partitionBy(*group)) == 1))
+        .drop("spread")
+    )

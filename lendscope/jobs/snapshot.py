@@ -2,7 +2,7 @@
 
 import logging
 import re
-from collections.abc import Collection, Iterable, Mapping, Sequence
+from collections.abc import Collection, Iterable, Sequence
 from dataclasses import dataclass
 from functools import reduce
 from typing import NamedTuple
@@ -11,14 +11,15 @@ from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 
+from lendscope.jobs.declarations import read_declarations
 from lendscope.operators.catalog.model import BUILDER_PREFIX
+from lendscope.operators.profiling.content import widened_by_content
 from lendscope.operators.profiling.dump import DUMP_SCHEMA, dump_table
 from lendscope.operators.profiling.masking import DUMP_MASK, EXPORT_MASK, MaskPolicy, masked_copy
 from lendscope.plans.concurrency import map_concurrently
 from lendscope.sinks.csv_files import read_csv, write_csv
 from lendscope.sinks.runs import new_run, write_parquet
 from lendscope.sources.literals import small_table
-from lendscope.sources.schemas import TEXT_BLOBS
 from lendscope.sources.tables import TableSource
 
 log = logging.getLogger(__name__)
@@ -57,26 +58,27 @@ def choose_tables(source: TableSource, names: Sequence[str] = (), prefix: str =
 
 @dataclass(frozen=True)
 class Sampling:
-    """What to export of each table. ``max_rows=None`` is all rows, and ``data=False`` none."""
+    """What to export of each table. ``max_rows=None`` is all rows, and ``data=False`` none.
+
+    With ``scan_content``, each whole table is first searched for columns that ``policy`` misses.
+    """
 
     max_rows: int | None = 1000
     policy: MaskPolicy = EXPORT_MASK
     count_rows: bool = True
     data: bool = True
+    scan_content: bool = False
 
 
 def export_snapshot(
-    source: TableSource,
-    tables: Sequence[str],
-    output: str,
-    sampling: Sampling,
-    text_blobs: Mapping[str, Collection[str]] = TEXT_BLOBS,
+    source: TableSource, tables: Sequence[str], output: str, sampling: Sampling
 ) -> DataFrame:
     """Publish a masked CSV sample and the row count of each table, and return the manifest.
 
     A table that cannot be read is recorded as failed, and the others are still exported.
     """
     spark, available = source.spark, set(source.names())
+    text_blobs = read_declarations(source, tables).text_blobs
 
     def export(name: str, folder: str) -> ManifestEntry:
         if name not in available:
@@ -96,11 +98,13 @@ def sample_table(
     source: TableSource, name: str, path: str, sampling: Sampling, text_blobs: Collection[str]
 ) -> ManifestEntry:
     """Write a table's masked sample as CSV and count its rows. A failed count keeps the sample."""
-    entry, limit = ManifestEntry(name), sampling.max_rows
+    entry, limit, policy = ManifestEntry(name), sampling.max_rows, sampling.policy
     if sampling.data:
         try:
             rows = source.read(name) if limit is None else source.first_rows(name, limit)
-            shown = masked_copy(rows, sampling.policy, text_blobs)
+            if sampling.scan_content:
+                policy = widened_by_content(policy, source.read(name))
+            shown = masked_copy(rows, policy, text_blobs)
             write_csv(shown, path)
             entry = entry._replace(rows_written=read_csv(source.spark, path, shown.schema).count())
         except READ_ERRORS as error:
@@ -126,14 +130,13 @@ def export_dump(
     *,
     max_rows: int = 100,
     policy: MaskPolicy = DUMP_MASK,
-    text_blobs: Mapping[str, Collection[str]] = TEXT_BLOBS,
 ) -> DataFrame:
     """Publish the freshest rows of all the tables as one data set of tagged lines."""
-    spark = source.spark
+    spark, declared = source.spark, read_declarations(source, tables)
 
     def dump(name: str) -> DataFrame:
-        table, key = source.read(name), source.key(name)
-        return dump_table(name, table, key, max_rows, policy, text_blobs.get(name, ()))
+        table, key = source.read(name), declared.keys.get(name) or source.key(name)
+        return dump_table(name, table, key, max_rows, policy, declared.text_blobs.get(name, ()))
 
     nothing = small_table(spark, [], DUMP_SCHEMA)
     with new_run(spark, output) as run:

@@ -1,6 +1,6 @@
 """Working with the columns of a table whose schema is not known in advance."""
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping, Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -24,6 +24,25 @@ def scalar_fields(table: DataFrame) -> list[StructField]:
     return [f for f in table.schema if not isinstance(f.dataType, ArrayType | MapType | StructType)]
 
 
+def stacked_values(
+    tables: Mapping[str, DataFrame],
+    columns_of: Callable[[DataFrame], Sequence[str]],
+    value_type: str,
+    prepare: Callable[[Column], Column] = lambda value: value,
+) -> DataFrame:
+    """Rows of ``table_name``, ``column_name`` and ``value``, from one scan of each table."""
+
+    def cells(name: str, table: DataFrame) -> DataFrame:
+        values = (
+            F.struct(F.lit(column), prepare(column_named(column)).cast(value_type).alias("value"))
+            for column in columns_of(table)
+        )
+        listed = F.array(*values).cast(f"array<struct<column_name string, value {value_type}>>")
+        return table.select(F.lit(name).alias("table_name"), F.inline(listed))
+
+    return reduce(DataFrame.union, (cells(name, table) for name, table in tables.items()))
+
+
 def profile_columns(tables: Mapping[str, DataFrame]) -> DataFrame:
     """Rows, nulls and estimated distinct values of every scalar column, in one scan per table."""
     profiles = (

@@ -1,5 +1,6 @@
 """References whose targets are missing, so that a join would silently drop their rows."""
 
+import re
 from collections.abc import Callable, Sequence
 from functools import reduce
 from typing import NamedTuple
@@ -24,6 +25,17 @@ class Reference(NamedTuple):
     def name(self) -> str:
         return f"{self.table}.{self.column}"
 
+    def __str__(self) -> str:
+        return f"{self.name}={self.target}.{self.key}"
+
+    @classmethod
+    def parse(cls, text: str) -> "Reference":
+        """Read ``table.column=target.key``."""
+        parts = re.fullmatch(r"([^.=]+)\.([^=]+)=([^.=]+)\.([^=]+)", text)
+        if not parts:
+            raise ValueError(f"{text!r} is not of the form table.column=target.key")
+        return cls(*parts.groups())
+
 
 REFERENCES = (
     Reference("postings", "debit_id", "accounts", "account_id"),

@@ -3,50 +3,96 @@
 Where a function works on any table, ``data_dir`` may be a JDBC URL instead of a folder.
 """
 
+import logging
+import os
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from lendscope.jobs.capture import captured_structure
 from lendscope.jobs.database_export import export_database
+from lendscope.jobs.declarations import read_declarations
 from lendscope.jobs.integrity import check_references
+from lendscope.jobs.safe_copies import export_consistent_sample, export_joinable_copy
 from lendscope.jobs.snapshot import Sampling, choose_tables, export_dump, export_snapshot
+from lendscope.operators.catalog.structure import foreign_key_columns
 from lendscope.operators.profiling.columns import profile_columns
+from lendscope.operators.profiling.content import scan_content
+from lendscope.operators.profiling.inclusions import discover_references, mark_declared
+from lendscope.operators.profiling.integrity import Reference
+from lendscope.operators.profiling.joinable_masks import IDENTIFIERS, JoinableMasks
+from lendscope.operators.profiling.keys import discover_keys
 from lendscope.operators.profiling.masking import DUMP_MASK, EXPORT_MASK, NO_MASK, masked_copy
+from lendscope.operators.profiling.subset import KEPT_REFERENCES, OWNERSHIPS
 from lendscope.queries.inputs import open_database, open_source, system_rows_of
 from lendscope.sinks.csv_files import read_csv, write_csv
 from lendscope.sinks.runs import new_run, publish
-from lendscope.sources.schemas import SCHEMAS, TEXT_BLOBS
 from lendscope.sources.scratch import scratch_folder
-from lendscope.sources.tables import TableFolder
+from lendscope.sources.tables import TableFolder, TableSource
 
-# The tables that each job takes by default; an empty list means all that the source has.
-EXPORTED_TABLES = tuple(SCHEMAS)
+log = logging.getLogger(__name__)
+
+MASK_KEY_VARIABLE = "LENDSCOPE_MASK_KEY"
+TRIAL_KEY = "trial-key"
+
+# What each job takes of the lender's own database unless it is given tables. Of any other source it
+# takes all tables, as it does when it is given an empty list.
 DATA_TABLES = tuple(
     "accounts assignments contact_changes debt_lines gateway_messages loans lookups operations"
     " participants persons postings".split()
 )
 DUMPED_TABLES = tuple("accounts assignments loans operations participants persons postings".split())
 PROFILED_TABLES = ("postings", "operations", "gateway_messages", "loans", "accounts")
+MASKED_TABLES = tuple(
+    "persons loans participants assignments contact_changes phones accounts postings".split()
+)
+TEXT_TABLES = tuple(
+    "accounts assignments contact_changes gateway_messages loan_accounts loans lookups operations"
+    " persons phones".split()
+)
+LINKED_TABLES = (*DATA_TABLES, "loan_accounts", "opening_debts", "phones")
+UNKEYED_TABLES = tuple(
+    "contact_changes debt_lines gateway_messages loan_accounts opening_debts phones".split()
+)
 
 JOURNAL_COLUMNS = tuple(
     "operation_id parent_id loan_id op_date op_type subtype is_deleted memo".split()
 )
 
 
+def _chosen(
+    source: TableSource, named: Sequence[str] | None, usual: Sequence[str], prefix: str = ""
+) -> list[str]:
+    if named is None:
+        named = usual if set(usual) <= set(source.names()) else ()
+    return choose_tables(source, named, prefix)
+
+
+def _opened(
+    source: TableSource, named: Sequence[str] | None, usual: Sequence[str]
+) -> dict[str, DataFrame]:
+    return {name: source.read(name) for name in _chosen(source, named, usual)}
+
+
+def _text_blobs(source: TableSource, table: str) -> Sequence[str]:
+    return read_declarations(source, [table]).text_blobs.get(table, ())
+
+
 def snapshot_export(
     spark: SparkSession,
     data_dir: str,
     *,
     output: str | None = None,
-    tables: Sequence[str] = EXPORTED_TABLES,
+    tables: Sequence[str] = (),
     max_rows: int = 1000,
     mask: bool = True,
     count_rows: bool = True,
     samples: bool = True,
+    by_content: bool = False,
 ) -> DataFrame:
     """Publish a masked CSV sample and a row count of every table, and return the manifest."""
     source = open_source(spark, data_dir)
-    sampling = Sampling(max_rows, EXPORT_MASK if mask else NO_MASK, count_rows, samples)
+    sampling = Sampling(max_rows, EXPORT_MASK if mask else NO_MASK, count_rows, samples, by_content)
     chosen = choose_tables(source, tables)
     return export_snapshot(source, chosen, output or scratch_folder(spark), sampling)
 
@@ -56,11 +102,12 @@ def database_export(
     data_dir: str,
     *,
     output: str | None = None,
-    tables: Sequence[str] = DATA_TABLES,
+    tables: Sequence[str] | None = None,
     max_rows: int = 1000,
     mask: bool = True,
     count_rows: bool = True,
     samples: bool = True,
+    by_content: bool = False,
     db_id: int = 1,
 ) -> DataFrame:
     """Publish structure, sources, masked samples and row counts in one run; return the manifest."""
@@ -68,9 +115,9 @@ def database_export(
     manifest = export_database(
         source,
         system_rows_of(source, db_id, None),
-        choose_tables(source, tables),
+        _chosen(source, tables, DATA_TABLES),
         output or scratch_folder(spark),
-        Sampling(max_rows, EXPORT_MASK if mask else NO_MASK, count_rows, samples),
+        Sampling(max_rows, EXPORT_MASK if mask else NO_MASK, count_rows, samples, by_content),
     )
     return manifest.drop("sample_folder", "error").withColumnRenamed("table_name", "relation_name")
 
@@ -80,7 +127,7 @@ def freshest_rows_dump(
     data_dir: str,
     *,
     output: str | None = None,
-    tables: Sequence[str] = DUMPED_TABLES,
+    tables: Sequence[str] | None = None,
     prefix: str = "",
     max_rows: int = 100,
     mask: bool = True,
@@ -89,7 +136,7 @@ def freshest_rows_dump(
     source = open_source(spark, data_dir)
     return export_dump(
         source,
-        choose_tables(source, tables, prefix),
+        _chosen(source, tables, DUMPED_TABLES, prefix),
         output or scratch_folder(spark),
         max_rows=max_rows,
         policy=DUMP_MASK if mask else NO_MASK,
@@ -100,8 +147,8 @@ def masked_person_copy(
     spark: SparkSession, data_dir: str, *, output: str | None = None, table: str = "persons"
 ) -> DataFrame:
     """Publish a whole table with sensitive columns masked by type and blobs shown as text."""
-    rows = open_source(spark, data_dir).read(table)
-    masked = masked_copy(rows, EXPORT_MASK, TEXT_BLOBS.get(table, ()))
+    source = open_source(spark, data_dir)
+    masked = masked_copy(source.read(table), EXPORT_MASK, _text_blobs(source, table))
     return publish(masked, output or scratch_folder(spark), "rows")
 
 
@@ -114,8 +161,9 @@ def operation_csv_round_trip(
     columns: Sequence[str] = JOURNAL_COLUMNS,
 ) -> DataFrame:
     """Publish a whole table as CSV, unmasked, and return the rows read back from the files."""
-    whole = open_source(spark, data_dir).read(table)
-    rows = masked_copy(whole.select(*columns or ["*"]), NO_MASK, TEXT_BLOBS.get(table, ()))
+    source = open_source(spark, data_dir)
+    wanted = source.read(table).select(*columns or ["*"])
+    rows = masked_copy(wanted, NO_MASK, _text_blobs(source, table))
     with new_run(spark, output or scratch_folder(spark)) as run:
         write_csv(rows, f"{run.path}/rows")
         return read_csv(spark, f"{run.path}/rows", rows.schema)
@@ -136,11 +184,10 @@ def database_table_copy(
 
 
 def column_profile(
-    spark: SparkSession, data_dir: str, *, tables: Sequence[str] = PROFILED_TABLES
+    spark: SparkSession, data_dir: str, *, tables: Sequence[str] | None = None
 ) -> DataFrame:
     """Rows, nulls and estimated distinct values of every column of the big tables."""
-    source = open_source(spark, data_dir)
-    return profile_columns({name: source.read(name) for name in choose_tables(source, tables)})
+    return profile_columns(_opened(open_source(spark, data_dir), tables, PROFILED_TABLES))
 
 
 def reference_integrity_check(
@@ -148,3 +195,73 @@ def reference_integrity_check(
 ) -> DataFrame:
     """Count the broken references between tables, and publish their rows for review."""
     return check_references(TableFolder(spark, data_dir), output or scratch_folder(spark))
+
+
+def consistent_sample_export(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    output: str | None = None,
+    seed_table: str = "loans",
+    seeds: Sequence[int] = (),
+    one_in: int = 20,
+    ownerships: Sequence[str] = tuple(map(str, OWNERSHIPS)),
+    references: Sequence[str] = tuple(map(str, KEPT_REFERENCES)),
+) -> DataFrame:
+    """Publish some loans, named or one in so many, with all that they own and refer to, masked."""
+    source = open_source(spark, data_dir)
+    table = source.read(seed_table)
+    return export_consistent_sample(
+        source,
+        seed_table,
+        table.where(table[0].isin(*seeds) if seeds else table[0] % one_in == 0),
+        output or scratch_folder(spark),
+        [Reference.parse(text) for text in ownerships],
+        [Reference.parse(text) for text in references],
+    )
+
+
+def joinable_masked_copy(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    output: str | None = None,
+    key: str | None = None,
+    tables: Sequence[str] | None = None,
+    columns: Sequence[str] = IDENTIFIERS,
+) -> DataFrame:
+    """Publish tables whose identifiers are keyed masks that still join; return the masks used."""
+    secret = key or os.getenv(MASK_KEY_VARIABLE) or TRIAL_KEY
+    if output and secret == TRIAL_KEY:
+        log.warning("anyone can undo masks made with the trial key; set %s", MASK_KEY_VARIABLE)
+    source, masks = open_source(spark, data_dir), JoinableMasks(secret, columns)
+    chosen = _chosen(source, tables, MASKED_TABLES)
+    return export_joinable_copy(source, chosen, masks, output or scratch_folder(spark))
+
+
+def sensitive_content_scan(
+    spark: SparkSession, data_dir: str, *, tables: Sequence[str] | None = None
+) -> DataFrame:
+    """The text columns whose values look like identifiers, and which of them their names hide."""
+    return scan_content(_opened(open_source(spark, data_dir), tables, TEXT_TABLES))
+
+
+def reference_discovery(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    tables: Sequence[str] | None = None,
+    min_percent: int = 90,
+) -> DataFrame:
+    """Which columns refer to which keys, going by their values, and whether that is declared."""
+    source = open_source(spark, data_dir)
+    found = discover_references(_opened(source, tables, LINKED_TABLES), min_percent)
+    catalog = captured_structure(system_rows_of(source, 1, None))
+    return mark_declared(found, foreign_key_columns(catalog))
+
+
+def key_discovery(
+    spark: SparkSession, data_dir: str, *, tables: Sequence[str] | None = None
+) -> DataFrame:
+    """Every minimal set of columns that identifies a table's rows, with one to suggest as key."""
+    return discover_keys(spark, _opened(open_source(spark, data_dir), tables, UNKEYED_TABLES))

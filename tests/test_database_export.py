@@ -2,13 +2,23 @@
 
 from pathlib import Path
 
+import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.errors import PySparkException
 
 from lendscope.queries import catalog, snapshot
 from lendscope.sinks.runs import latest_run
 from lendscope.sources.tables import TableFolder
-from tests.support import assert_rows, bag, csv_records, keyed, published, records, table_rows
+from tests.support import (
+    add_file,
+    assert_rows,
+    bag,
+    csv_records,
+    keyed,
+    published,
+    records,
+    table_rows,
+)
 from tests.test_snapshot import SENSITIVE
 
 
@@ -117,3 +127,29 @@ def test_the_sample_export_agrees_with_the_separate_jobs(spark, sample_dir, outp
         name.upper(): (min(total, 1000), total, ["note"] if name == "persons" else [])
         for name, total in totals.items()
     }
+
+
+def test_another_database_is_exported_and_dumped_by_its_own_catalog(spark, tmp_path, output):
+    notes = {"body": [b"a", b"b", b"c"], "page": [2, 1, 2], "book": [1, 2, 2], "scan": [b"?"] * 3}
+    pq.write_table(pa.table(notes), tmp_path / "notes.parquet")
+    own = {"relation_name": "NOTES "}
+    key = {"index_name": "PK", "constraint_type": "PRIMARY KEY"}
+    raw = [
+        system("relation", **own),
+        system("relation", db_id=0, **own),
+        system("relation_field", **own, field_name="BODY", field_source="MEMO"),
+        system("field", field_name="MEMO", field_type=261, field_sub_type=1),
+        system("constraint", **own, **key, constraint_name="PK"),
+        system("segment", index_name="PK", field_name="PAGE", field_position=1),
+        system("segment", index_name="PK", field_name="BOOK", field_position=0),
+    ]
+    add_file(tmp_path, "sys_rows", raw)
+    folder = str(tmp_path)
+
+    dump = snapshot.freshest_rows_dump(spark, folder).where("table_name = 'notes' AND seq > 0")
+    lines = ["book DESC (key)", "c|2|2|<BLOB>", "b|1|2|<BLOB>", "a|2|1|<BLOB>"]
+    assert keyed(dump, "seq", "row_text") == dict(enumerate(lines, 1))
+    for export in (snapshot.snapshot_export, snapshot.database_export):
+        export(spark, folder, output=output)
+        sample = max(published(spark, output, "data").glob("notes*"))
+        assert sorted(row["body"] for row in csv_records(sample)) == ["a", "b", "c"]
