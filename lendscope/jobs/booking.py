@@ -1,20 +1,18 @@
 """Publishing a booking of gateway payments for the journal to load."""
 
-from pyspark.sql import DataFrame
-
 from lendscope.operators.payments.booking import Booking
 from lendscope.operators.payments.journal import as_operations, as_postings
 from lendscope.sinks.runs import new_run, write_all, write_parquet
 
 
-def publish_booking(booking: Booking, output: str) -> DataFrame:
+def publish_booking(booking: Booking, output: str) -> Booking:
     """Publish ``entries``, the same as ``operations`` and ``postings``, and the ``held`` payments.
 
-    Returns the stored entries.
+    Returns the stored booking.
     """
     spark = booking.entries.sparkSession
     with new_run(spark, output) as run:
         entries = write_parquet(booking.entries, f"{run.path}/entries")
         journal = {"operations": as_operations(entries), "postings": as_postings(entries)}
-        write_all(spark, {**journal, "held": booking.held}, run.path)
-        return entries
+        stored = write_all(spark, {**journal, "held": booking.held}, run.path)
+        return Booking(entries, stored["held"])

@@ -11,17 +11,16 @@ from lendscope.plans.skew import find_hot_keys
 
 # In the order in which a payment settles them within an instalment.
 DEBT_PARTS = ("charges", "interest", "principal")
-OVERPAYMENT = "overpayment"
+EXCESS = "excess"
 
 _LOAN = ["loan_id"]
 
 
-def allocate_payments(payments: DataFrame, loans: DataFrame, opening_debts: DataFrame) -> DataFrame:
-    """Add a column for each of ``DEBT_PARTS`` and ``OVERPAYMENT`` with the payment's share of it.
+def allocate_payments(payments: DataFrame, opening_debts: DataFrame) -> DataFrame:
+    """Add a column for each of ``DEBT_PARTS`` and ``EXCESS`` with the payment's share of it.
 
     A loan's payments, in order of arrival, settle its instalments in order of due date, undated
-    ones first. A loan without instalments owes its amount as principal. Null and negative debts
-    count as none, and only what exceeds the whole debt is an overpayment.
+    ones first. Null and negative debts count as none, and the excess is what the whole debt leaves.
 
     Debts and payments each lie end to end on a line. The amount of a part up to any point on it
     follows from the part's earlier beginnings and ends, so one ordered pass over both gives every
@@ -29,12 +28,8 @@ def allocate_payments(payments: DataFrame, loans: DataFrame, opening_debts: Data
     """
     hot = find_hot_keys(payments.select(_LOAN).union(opening_debts.select(_LOAN)), _LOAN)
     parts = [F.greatest(part, F.lit(0)) for part in DEBT_PARTS]
-    unscheduled = loans.join(opening_debts.select(_LOAN).distinct(), _LOAN, "left_anti")
-    instalments = opening_debts.unionByName(
-        unscheduled.select(*_LOAN, F.col("amount").alias("principal")), allowMissingColumns=True
-    )
     by_due = [F.asc_nulls_first("due"), "line_no"]
-    owed = running_total(instalments, _LOAN, by_due, sum(parts), "owed", hot=hot)
+    owed = running_total(opening_debts, _LOAN, by_due, sum(parts), "owed", hot=hot)
     edges = list(accumulate(parts, initial=F.col("owed") - sum(parts)))
     stretches = zip(DEBT_PARTS, edges, edges[1:])
     debt_marks = owed.select(*_LOAN, _marks(*stretches))
@@ -61,7 +56,7 @@ def allocate_payments(payments: DataFrame, loans: DataFrame, opening_debts: Data
         .agg(*map(share, DEBT_PARTS))
     )
     excess = F.col("amount") - sum(map(F.col, DEBT_PARTS))
-    return payments.join(shares, "message_id").withColumn(OVERPAYMENT, excess.cast(MONEY))
+    return payments.join(shares, "message_id").withColumn(EXCESS, excess.cast(MONEY))
 
 
 def _marks(*stretches: tuple[str, Column, Column]) -> Column:

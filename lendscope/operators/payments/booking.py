@@ -9,26 +9,27 @@ from lendscope.functions.nulls import holds
 from lendscope.operators.ledger.accounts import linked_accounts
 from lendscope.operators.ledger.tax import tax_amount, with_tax_kind
 from lendscope.operators.lookups import Lookups
-from lendscope.operators.payments.allocation import OVERPAYMENT, allocate_payments
+from lendscope.operators.payments.allocation import EXCESS, allocate_payments
 from lendscope.operators.payments.journal import CASHLESS, CHARGE, GATEWAY_FEE, REPAYMENT
-from lendscope.operators.payments.messages import PROCESSED, is_accepted
+from lendscope.operators.payments.messages import PROCESSED
 from lendscope.plans.lineage import materialize
 from lendscope.plans.sizing import broadcast_if_small
 from lendscope.plans.skew import find_hot_keys, salted_join
 
-# The system account that each share of a payment is credited to, unless the loan has its own.
-CREDITED_SYSTEMS = {
-    "charges": "income.fines",
-    "interest": "loans.interest",
-    "principal": "loans.principal",
-    OVERPAYMENT: "other.suspense",
+# The loan's own account that each share of a payment is credited to.
+CREDITED_ROLES = {
+    "charges": "interest",
+    "interest": "interest",
+    "principal": "principal",
+    EXCESS: "principal",
 }
-FEE_PURPOSE = "gateway_fee"
+FEE_PURPOSE = "fee"
 
 # Ids are derived from the message's, so a rerun gives the same ones. They are unique within the
 # booking; the journal's own numbers are given when it is loaded.
 _ENTRY_BITS = 3
 
+_ROLES = ("interest", "principal")
 _TRANSACTION = ["gateway", "transaction_id"]
 
 
@@ -42,137 +43,121 @@ class Booking(NamedTuple):
         """The part for some payments. What the others have settled stays settled."""
         return Booking(self.entries.where(condition), self.held.where(condition))
 
+    def listing(self) -> DataFrame:
+        """One row per payment and ``entry``: a posting, its receipt, or why it was held back."""
+        accounts = ("debit_key", "credit_key", "debit_id", "credit_id")
+        postings = self.entries.withColumnRenamed("purpose", "entry")
+        receipts = postings.where("on_receipt").withColumn("entry", F.lit("receipt"))
+        held = self.held.select("message_id", F.col("reason").alias("entry"))
+        return (
+            postings.select("message_id", "entry", "amount", *accounts)
+            .unionByName(receipts.select("message_id", "entry", "amount"), allowMissingColumns=True)
+            .unionByName(held, allowMissingColumns=True)
+        )
+
 
 def book_payments(
-    decided: DataFrame,
+    routed: DataFrame,
     loans: DataFrame,
     opening_debts: DataFrame,
     loan_accounts: DataFrame,
     accounts: DataFrame,
     lookups: Lookups,
 ) -> Booking:
-    """Book each row of ``decide_routes`` in full, or hold it back with a ``reason``.
+    """Book each row of ``route_payments`` in full, or hold it back with a ``reason``.
 
-    A loan's payments settle its opening debt as ``allocate_payments`` says. The gateway's fee
-    becomes a child operation that moves the fee from the receiving account to the gateway's fee
-    account. ``is_processed`` marks the payments that the gateway reports as booked already, which
-    a loader must not book again.
+    A loan's payments settle its opening debt as ``allocate_payments`` says, and are credited to its
+    own accounts. The gateway's fee becomes a child operation that moves the fee from the receiving
+    account to the gateway's fee account.
     """
     chart = materialize(
         with_tax_kind(linked_accounts(lookups, accounts), lookups).select(
-            "legacy_key", "system_code", "currency", "account_id", "tax_kind"
+            "legacy_key", "currency", "account_id", "tax_kind"
         )
     )
-    credit_keys = _credit_keys(chart)
-    decided = materialize(decided.withColumn("is_processed", holds(F.col("status") == PROCESSED)))
-    screened = materialize(_screen(decided, loans, chart, all(credit_keys.values())))
+    routed = materialize(routed.withColumn("is_processed", holds(F.col("status") == PROCESSED)))
+    own = _own_accounts(loan_accounts, accounts, lookups)
+    known_loans = loans.select("loan_id", F.lit(True).alias("has_loan"))
+    screened = materialize(_screen(routed, known_loans.join(own, "loan_id", "left"), chart))
     is_held = F.col("reason").isNotNull()
-    shares = salted_join(
-        _shares(allocate_payments(screened.where(~is_held), loans, opening_debts), credit_keys),
-        _own_accounts(loan_accounts, accounts, lookups),
-        ["loan_id"],
-        "left",
-        spread_by="message_id",
-        hot=find_hot_keys(screened, ["loan_id"]),
-    )
+    entries = _entries(allocate_payments(screened.where(~is_held), opening_debts))
     held = ["message_id", "received_at", "is_processed", "gateway", "loan_id", "amount", "reason"]
-    return Booking(_entries(shares, chart), screened.where(is_held).select(held))
+    return Booking(entries, screened.where(is_held).select(held))
 
 
 def _own_accounts(loan_accounts: DataFrame, accounts: DataFrame, lookups: Lookups) -> DataFrame:
-    """Per loan, a map from purpose to its account, for those that exist in both charts."""
+    """Per loan, the account of each role, or null unless it exists in both charts."""
+    legacy = broadcast_if_small(lookups.of_kind("legacy", F.col("ref_key").alias("legacy_key")))
     known = salted_join(
-        lookups.with_legacy_number(loan_accounts, "legacy_id", "legacy_number"),
+        loan_accounts.withColumnRenamed("legacy_id", "legacy_key").join(legacy, "legacy_key"),
         with_tax_kind(accounts, lookups),
         ["account_id"],
         spread_by="loan_id",
-    ).where(F.col("legacy_number").isNotNull())
-    entry = F.struct("role", F.struct("legacy_id", "account_id", "tax_kind"))
-    return known.groupBy("loan_id").agg(F.map_from_entries(F.collect_list(entry)).alias("own"))
+    )
+    by_role = {f"{role}_account": F.when(F.col("role") == role, _account()) for role in _ROLES}
+    return known.groupBy("loan_id").agg(*(F.max(own).alias(name) for name, own in by_role.items()))
 
 
-def _credit_keys(chart: DataFrame) -> dict[str, str | None]:
-    """For each purpose, the first old-chart account that is linked to its system account."""
-    credited = chart.where(F.col("system_code").isin(*CREDITED_SYSTEMS.values()))
-    by_system = dict(credited.groupBy("system_code").agg(F.min("legacy_key")).collect())
-    return {purpose: by_system.get(code) for purpose, code in CREDITED_SYSTEMS.items()}
+def _account() -> Column:
+    return F.struct("legacy_key", "account_id", "tax_kind")
 
 
-def _chart_side(chart: DataFrame, side: str) -> DataFrame:
-    details = chart.select("legacy_key", "account_id", "tax_kind", "currency")
-    names = (f"{side}_{name}" for name in ("key", "id", "tax_kind", "currency"))
-    return broadcast_if_small(details.toDF(*names))
+def _screen(routed: DataFrame, known_loans: DataFrame, chart: DataFrame) -> DataFrame:
+    """Add the accounts that a payment touches, and the first ``reason`` to hold it back or null."""
 
+    def linked(key: str, name: str, *details: str) -> DataFrame:
+        rows = chart.select("legacy_key", _account(), *details)
+        return broadcast_if_small(rows.toDF(key, name, *details))
 
-def _screen(decided: DataFrame, loans: DataFrame, chart: DataFrame, can_credit: bool) -> DataFrame:
-    """Add the first ``reason`` why a payment cannot be booked, or null."""
-    is_unlinked = F.col("debit_id").isNull() | (F.col("fee_due") & F.col("fee_id").isNull())
+    lacks_account = F.col("fee_due") & F.isnull("fee_account")
+    for role in ("receiving", *_ROLES):
+        lacks_account |= F.isnull(f"{role}_account")
     reason = (
-        F.when(~is_accepted(), "not_accepted")
-        .when(F.col("message_id") != F.col("first_id"), "duplicate")
-        .when(F.col("outcome") != "routed", F.col("outcome"))
-        .when(~holds(F.col("amount") > 0), "bad_amount")
-        .when(~F.col("fee").between(0, F.col("amount")), "bad_fee")
-        .when(F.col("has_loan").isNull(), "unknown_loan")
-        .when(is_unlinked | F.lit(not can_credit), "unlinked_account")
+        F.when(F.col("message_id") != F.col("first_id"), "duplicate")
+        .when(F.isnull("fee") | ~holds(F.col("amount") > 0), "bad_amount")
+        .when(F.isnull("has_loan"), "no_loan")
+        .when(lacks_account, "no_account")
     )
-    known_loans = loans.select("loan_id", F.lit(True).alias("has_loan"))
-    joined = decided
-    for key, lookup in ((["loan_id"], known_loans), (_TRANSACTION, _retried_transactions(decided))):
-        hot = find_hot_keys(decided, key)
+    joined = routed
+    for key, lookup in ((["loan_id"], known_loans), (_TRANSACTION, _retried_transactions(routed))):
+        hot = find_hot_keys(routed, key)
         joined = salted_join(joined, lookup, key, "left", spread_by="message_id", hot=hot)
     return (
-        joined.join(_chart_side(chart, "debit"), "debit_key", "left")
-        .join(_chart_side(chart, "fee"), "fee_key", "left")
-        .select(*decided.columns, reason.alias("reason"))
+        joined.join(linked("debit_key", "receiving_account", "currency"), "debit_key", "left")
+        .join(linked("fee_key", "fee_account"), "fee_key", "left")
+        .withColumn("reason", reason)
     )
 
 
-def _retried_transactions(decided: DataFrame) -> DataFrame:
-    """The gateway transactions accepted more than once, each with the id of its first message."""
+def _retried_transactions(routed: DataFrame) -> DataFrame:
+    """The gateway transactions that came more than once, each with the id of its first message."""
     first = F.min(F.struct("received_at", "message_id"))
     return (
-        decided.where(is_accepted())
-        .groupBy(*_TRANSACTION)
+        routed.groupBy(*_TRANSACTION)
         .agg(F.when(F.count("*") > 1, first["message_id"]).alias("first_id"))
         .dropna()
     )
 
 
-def _shares(allocated: DataFrame, credit_keys: dict[str, str | None]) -> DataFrame:
-    """One row for each share of a payment, and one for its fee, unless the amount is 0."""
+def _entries(allocated: DataFrame) -> DataFrame:
+    """A posting for each share of a payment and for its fee, unless the amount is 0."""
 
-    def entry(purpose: str, debit_key: Column, credit_key: Column, amount: Column) -> Column:
-        return F.struct(
-            F.lit(purpose).alias("purpose"),
-            debit_key.alias("debit_key"),
-            credit_key.cast("string").alias("credit_key"),
-            amount.alias("amount"),
-        )
+    def entry(purpose: str, debit: str, credit: str) -> Column:
+        roles = {"debit": debit, "credit": credit}
+        sides = (F.col(f"{role}_account").alias(side) for side, role in roles.items())
+        return F.struct(F.lit(purpose).alias("purpose"), F.col(purpose).alias("amount"), *sides)
 
-    receiving = F.col("debit_key")
     candidates = F.array(
-        *(entry(name, receiving, F.lit(key), F.col(name)) for name, key in credit_keys.items()),
-        entry(FEE_PURPOSE, F.col("fee_key"), receiving, F.col("fee")),
+        *(entry(purpose, "receiving", role) for purpose, role in CREDITED_ROLES.items()),
+        entry(FEE_PURPOSE, "fee", "receiving"),
     )
-    payment = ["message_id", "loan_id", "received_at", "is_processed", "account_kind"]
+    payment = ["message_id", "loan_id", "received_at", "is_processed", "account_kind", "currency"]
+    is_fee, amount = F.col("purpose") == FEE_PURPOSE, F.col("amount")
+    head_id = F.shiftleft("message_id", _ENTRY_BITS)
     return (
         allocated.select(*payment, F.posexplode(candidates).alias("index", "entry"))
         .select(*payment, "index", "entry.*")
-        .where(F.col("amount") != 0)
-    )
-
-
-def _entries(shares: DataFrame, chart: DataFrame) -> DataFrame:
-    """The shares as postings with their operations, accounts and tax amounts."""
-    is_fee = F.col("purpose") == FEE_PURPOSE
-    head_id = F.shiftleft("message_id", _ENTRY_BITS)
-    amount, own = F.col("amount"), F.try_element_at("own", "purpose")
-    credited = {"credit_key": "legacy_id", "credit_id": "account_id", "credit_tax_kind": "tax_kind"}
-    return (
-        shares.join(_chart_side(chart, "debit"), "debit_key")
-        .join(_chart_side(chart, "credit"), "credit_key")
-        .withColumns({name: F.coalesce(own[field], name) for name, field in credited.items()})
+        .where(amount != 0)
         .select(
             (head_id + F.col("index")).alias("posting_id"),
             (head_id + is_fee.cast("int")).alias("operation_id"),
@@ -186,13 +171,13 @@ def _entries(shares: DataFrame, chart: DataFrame) -> DataFrame:
             F.when(~is_fee, F.col("account_kind")).alias("account_kind"),
             "purpose",
             "amount",
-            F.col("debit_currency").alias("currency"),
-            "debit_key",
-            "credit_key",
-            "debit_id",
-            "credit_id",
-            tax_amount(amount, F.col("debit_tax_kind")).alias("tax_debit"),
-            tax_amount(amount, F.col("credit_tax_kind")).alias("tax_credit"),
+            "currency",
+            F.col("debit.legacy_key").alias("debit_key"),
+            F.col("credit.legacy_key").alias("credit_key"),
+            F.col("debit.account_id").alias("debit_id"),
+            F.col("credit.account_id").alias("credit_id"),
+            tax_amount(amount, F.col("debit.tax_kind")).alias("tax_debit"),
+            tax_amount(amount, F.col("credit.tax_kind")).alias("tax_credit"),
             (F.col("purpose") == "interest").alias("on_receipt"),
         )
     )

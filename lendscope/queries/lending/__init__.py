@@ -9,6 +9,7 @@ from lendscope.functions.validity import ACTIVE, in_state
 from lendscope.jobs.training import train_late_repayment
 from lendscope.models.late_repayment import label_loans
 from lendscope.operators.lending import clients, debt, history, officers, recommendation
+from lendscope.operators.lending.officer_history import officer_history
 from lendscope.plans.sizing import prefilter
 from lendscope.queries.period import FIRST_DAY, LAST_DAY, MID_YEAR, REPORT_DATE
 from lendscope.sources.scratch import scratch_folder
@@ -113,6 +114,11 @@ def folder_officer_coverage(
     return officers.folder_coverage(loans, assignments, persons, report_date)
 
 
+def loan_officer_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Who looked after every loan while it was active, with the periods when nobody did."""
+    return officer_history(*read_tables(spark, data_dir, "loans", "assignments", "persons"))
+
+
 def officer_collection_totals(
     spark: SparkSession, data_dir: str, *, report_date: date = REPORT_DATE, today: date = LAST_DAY
 ) -> DataFrame:

@@ -8,7 +8,13 @@ from pyspark.sql import functions as F
 
 from lendscope.jobs.booking import publish_booking
 from lendscope.operators.payments import booking, reconciliation, routing, statistics, tracing
-from lendscope.operators.payments.messages import duplicate_transactions, message_fields
+from lendscope.operators.payments.messages import (
+    duplicate_transactions,
+    is_accepted,
+    message_fields,
+    processed_payments,
+)
+from lendscope.operators.payments.unlinked import match_unlinked_payments
 from lendscope.queries.inputs import read_lookups
 from lendscope.sinks.runs import publish
 from lendscope.sources.scratch import scratch_folder
@@ -60,21 +66,22 @@ def payment_booking(
     *,
     output: str | None = None,
     since: date | None = None,
-    processed: bool = True,
+    waiting: bool = False,
     waiver_ends: date | None = None,
 ) -> DataFrame:
-    """Book payments as operations, postings in both charts and receipts; return the entries."""
+    """Book processed payments, or waiting ones, as operations, postings and receipts."""
     messages, loans, *books = read_tables(
         spark, data_dir, "gateway_messages", "loans", "opening_debts", "loan_accounts", "accounts"
     )
     lookups, rules = read_lookups(spark, data_dir), routing.RoutingRules(waiver_ends=waiver_ends)
-    decided = routing.decide_routes(messages, lookups, loans, rules)
-    booked = booking.book_payments(decided, loans, *books, lookups)
+    settling = messages.where(is_accepted()) if waiting else processed_payments(messages)
+    routed = routing.route_payments(settling, lookups, loans, rules)
+    booked = booking.book_payments(routed, loans, *books, lookups)
     if since is not None:
         booked = booked.where(F.col("received_at").cast("date") >= since)
-    if not processed:
+    if waiting:
         booked = booked.where(~F.col("is_processed"))
-    return publish_booking(booked, output or scratch_folder(spark))
+    return publish_booking(booked, output or scratch_folder(spark)).listing()
 
 
 def payment_operations(
@@ -170,6 +177,14 @@ def gateway_fee_reconciliation(
     return reconciliation.reconcile_fees(_routed(spark, data_dir, waiver_ends), *books)
 
 
+def unlinked_payment_matching(
+    spark: SparkSession, data_dir: str, *, max_days: int = 3
+) -> DataFrame:
+    """Pair payments that have no linked operation, one to one, with repayments without message."""
+    tables = read_tables(spark, data_dir, "gateway_messages", "operations", "loans")
+    return match_unlinked_payments(*tables, max_days)
+
+
 def duplicate_payments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Gateway transactions that were processed more than once under different messages."""
     return duplicate_transactions(_messages(spark, data_dir))

@@ -285,8 +285,10 @@ class _Maker:
 
     def loan_accounts(self):
         for loan_id in range(1, 203):
-            for role in self.random.sample(("principal", "interest", "other"), 2):
+            for role in self.random.sample(("principal", "interest", "other"), 2 + loan_id % 2):
                 accounts = {"account_id": self.id(30), "legacy_id": self.one(*LEGACY_KEYS, "L0")}
+                if loan_id % 4 == 1:
+                    accounts = {"account_id": len(role), "legacy_id": LEGACY_KEYS[len(role)]}
                 yield {"loan_id": loan_id, "role": role, **accounts}
 
     def opening_debts(self):

@@ -8,7 +8,7 @@ from lendscope.queries import ledger, payments
 from lendscope.sources.tables import TableFolder
 from tests.builders import DIGITAL, LOANS, gateway, legacy, message
 from tests.support import (
-    bag,
+    assert_rows,
     day,
     keyed,
     moment,
@@ -23,15 +23,18 @@ LINKED_ACCOUNTS = {
     "USUAL": ("52-03/1", "20501", "bank.current"),
     "DIGITAL": ("57-03/1", "20701", "bank.digital"),
     "FEE": ("94", "71702", "costs.fees"),
-    "FINES": ("93", "71701", "income.fines"),
     "INTEREST": ("62", "48802", "loans.interest"),
     "PRINCIPAL": ("61", "48801", "loans.principal"),
-    "SUSPENSE": ("77", "47416", "other.suspense"),
 }
 OWED = {"principal": money(150), "interest": money(30), "charges": money(4)}
 INPUTS = {
     "loans": LOANS,
     "opening_debts": [{"loan_id": 1, "line_no": 1, **OWED}],
+    "loan_accounts": [
+        {"loan_id": loan_id, "role": role, "account_id": account_id, "legacy_id": role.upper()}
+        for loan_id in (1, 2, 3)
+        for role, account_id in (("interest", 3), ("principal", 4))
+    ],
     "accounts": [
         {"account_id": number, "code": code, "system_key": system}
         for number, (_, code, system) in enumerate(LINKED_ACCOUNTS.values())
@@ -53,7 +56,7 @@ INPUTS = {
         message(4, status=2),
         message(5, gateway="unknown"),
         message(6, "MNT_FEE=x"),
-        message(7, "MNT_FEE=-101"),
+        message(7, amount=None),
         message(8, amount=money(0)),
         message(9, loan_id=404),
         message(10, loan_id=2),
@@ -71,46 +74,43 @@ def booking(spark, tmp_path_factory):
 
 
 def test_payments_settle_the_debt_in_order_of_arrival(booking):
-    entries = records(pq.read_table(booking("entries")))
-    moves = {(e["message_id"], e["debit_key"], e["credit_key"]): e["amount"] for e in entries}
-    assert len(moves) == len(entries)
-    assert moves == {
-        (2, "DIGITAL", "FINES"): 4,
-        (2, "DIGITAL", "INTEREST"): 30,
-        (2, "DIGITAL", "PRINCIPAL"): 66,
-        (1, "USUAL", "PRINCIPAL"): 84,
-        (1, "USUAL", "SUSPENSE"): 16,
-        (1, "FEE", "USUAL"): money("1.50"),
-    }
+    entries = pq.read_table(booking("entries"))
+    assert_rows(
+        entries.select(["message_id", "purpose", "debit_key", "credit_key", "amount"]),
+        (2, "charges", "DIGITAL", "INTEREST", 4),
+        (2, "interest", "DIGITAL", "INTEREST", 30),
+        (2, "principal", "DIGITAL", "PRINCIPAL", 66),
+        (1, "principal", "USUAL", "PRINCIPAL", 84),
+        (1, "excess", "USUAL", "PRINCIPAL", 16),
+        (1, "fee", "FEE", "USUAL", money("1.50")),
+    )
 
 
 def test_payments_that_cannot_be_booked_are_held_with_a_reason(booking):
     assert keyed(pq.read_table(booking("held")), "message_id", "reason") == {
         3: "duplicate",
-        4: "not_accepted",
-        5: "skipped",
-        6: "bad_fee",
-        7: "bad_fee",
+        6: "bad_amount",
+        7: "bad_amount",
         8: "bad_amount",
-        9: "unknown_loan",
+        9: "no_loan",
         10: "no_account",
-        11: "unlinked_account",
+        11: "no_account",
     }
 
 
 def test_earlier_payments_can_be_left_out_without_booking_their_retries(spark, tables):
     entries = payments.payment_booking(spark, tables(**INPUTS), since=day(0))
-    assert keyed(entries, "purpose", "message_id", "amount") == {
+    assert keyed(entries.dropna(subset="amount"), "entry", "message_id", "amount") == {
         "principal": (1, 84),
-        "overpayment": (1, 16),
-        "gateway_fee": (1, money("1.50")),
+        "excess": (1, 16),
+        "fee": (1, money("1.50")),
     }
 
 
 def test_a_loan_repaid_on_schedule_is_not_overpaid_and_credits_its_own_account(spark, tables):
     instalments = [(1, 0, 10, 90), (2, -30, 20, 80)]
     inputs = INPUTS | {
-        "loans": [*LOANS, {"loan_id": 3, "amount": money(100)}],
+        "loans": [*LOANS, {"loan_id": 3}, {"loan_id": 4}],
         "opening_debts": [
             dict(loan_id=1, line_no=n, due=day(due), interest=money(i), principal=money(p))
             for n, due, i, p in instalments
@@ -118,32 +118,41 @@ def test_a_loan_repaid_on_schedule_is_not_overpaid_and_credits_its_own_account(s
         "accounts": [*INPUTS["accounts"], {"account_id": 50}],
         "loan_accounts": [
             {"loan_id": 1, "role": "principal", "account_id": 50, "legacy_id": "PRINCIPAL"},
-            {"loan_id": 1, "role": "interest", "account_id": 404, "legacy_id": "INTEREST"},
+            {"loan_id": 4, "role": "principal", "account_id": 4, "legacy_id": "PRINCIPAL"},
+            {"loan_id": 4, "role": "interest", "account_id": 404, "legacy_id": "INTEREST"},
+            INPUTS["loan_accounts"][0],
+            *INPUTS["loan_accounts"][2:],
         ],
         "gateway_messages": [
             message(1, DIGITAL, received_at=moment(-30)),
             message(2, DIGITAL, status=0),
             message(3, DIGITAL, loan_id=3),
+            message(4, DIGITAL, loan_id=4),
         ],
     }
     folder = tables(**inputs)
-    entries = payments.payment_booking(spark, folder)
-    assert sorted(bag(entries, "message_id", "purpose", "amount", "credit_id", "is_processed")) == [
-        (1, "interest", 20, 4, True),
-        (1, "principal", 80, 50, True),
-        (2, "interest", 10, 4, False),
-        (2, "principal", 90, 50, False),
-        (3, "principal", 100, 5, True),
-    ]
-    waiting = payments.payment_booking(spark, folder, processed=False)
-    assert sorted(bag(waiting, "message_id", "amount")) == [(2, 10), (2, 90)]
+    shown = ["message_id", "entry", "amount", "credit_id"]
+    assert_rows(
+        payments.payment_booking(spark, folder).select(shown),
+        (1, "interest", 20, 3),
+        (1, "receipt", 20, None),
+        (1, "principal", 80, 50),
+        (3, "excess", 100, 4),
+        (4, "no_account", None, None),
+    )
+    assert_rows(
+        payments.payment_booking(spark, folder, waiting=True).select(shown),
+        (2, "interest", 10, 3),
+        (2, "receipt", 10, None),
+        (2, "principal", 90, 50),
+    )
 
 
 def test_little_of_the_sample_payments_is_overpaid(spark, sample_dir):
     totals = Counter()
     for entry in records(payments.payment_booking(spark, sample_dir)):
-        totals[entry["purpose"]] += entry["amount"]
-    assert 0 < totals["overpayment"] < totals.total() / 50
+        totals[entry["entry"]] += entry["amount"] if entry["debit_key"] else 0
+    assert 0 < totals["excess"] < totals.total() / 50
 
 
 def test_the_booked_journal_passes_every_audit(spark, tables, booking):
@@ -169,9 +178,9 @@ def test_the_booked_journal_passes_every_audit(spark, tables, booking):
 
 def test_odd_data_is_allocated_like_paying_one_by_one(spark, odd_dir, output, as_if_large):
     entries = records(payments.payment_booking(spark, odd_dir, output=output))
-    held = keyed(pq.read_table(published(spark, output, "held")), "message_id", "reason")
+    repayments = [entry for entry in entries if entry["debit_key"] and entry["entry"] != "fee"]
     requests = {m["message_id"]: m for m in table_rows(odd_dir, "gateway_messages")}
-    booked = [m for m in requests.values() if m["request"] == "pay" and m["message_id"] not in held]
+    booked = [requests[number] for number in {entry["message_id"] for entry in repayments}]
     assert len(booked) > len({m["loan_id"] for m in booked}) > 1
 
     lines, owed = defaultdict(list), {}
@@ -181,7 +190,7 @@ def test_odd_data_is_allocated_like_paying_one_by_one(spark, odd_dir, output, as
     for loan in table_rows(odd_dir, "loans"):
         owed[loan["loan_id"]] = [
             [purpose, max(line.get(purpose) or 0, 0)]
-            for line in lines[loan["loan_id"]] or [{"principal": loan["amount"]}]
+            for line in lines[loan["loan_id"]]
             for purpose in ("charges", "interest", "principal")
         ]
     expected = Counter()
@@ -192,7 +201,6 @@ def test_odd_data_is_allocated_like_paying_one_by_one(spark, odd_dir, output, as
             expected[payment["message_id"], debt[0]] += share
             debt[1] -= share
             left -= share
-        expected[payment["message_id"], "overpayment"] = left
-    repayments = [entry for entry in entries if entry["parent_id"] is None]
-    shares = {(entry["message_id"], entry["purpose"]): entry["amount"] for entry in repayments}
+        expected[payment["message_id"], "excess"] = left
+    shares = {(entry["message_id"], entry["entry"]): entry["amount"] for entry in repayments}
     assert shares == {key: share for key, share in expected.items() if share}
