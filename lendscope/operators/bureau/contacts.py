@@ -44,8 +44,7 @@ def surviving_contacts(last: DataFrame) -> DataFrame:
     )
 
 
-def best_mobile_numbers(contacts: DataFrame) -> DataFrame:
-    """Each client's mobile number: the main one if there is one, then the one changed last."""
-    reachable = contacts.where(_is_live_mobile() & F.col("phone_id").isNotNull())
-    main_first = F.col("is_main").eqNullSafe(1).desc()
-    return first_per_group(reachable, ["client_id"], [main_first, *_newest_first()])
+def main_mobile_numbers(contacts: DataFrame) -> DataFrame:
+    """Each client's main mobile contact that changed last, even if its number was cleared."""
+    main = contacts.where(_is_live_mobile() & (F.col("is_main") == 1)).dropna(subset="client_id")
+    return first_per_group(main, ["client_id"], _newest_first())

@@ -3,14 +3,14 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lendscope.operators.bureau.contacts import best_mobile_numbers
+from lendscope.operators.bureau.contacts import main_mobile_numbers
 from lendscope.operators.bureau.events import EVENT_KEY, WAITING, event_types
 from lendscope.operators.lookups import Lookups
 from lendscope.plans.ordering import number_rows_in_large_groups
 from lendscope.plans.sizing import broadcast_if_small
 from lendscope.plans.skew import find_hot_keys, salted_join
 
-CLIENT_DETAILS = ("full_name", "birth_date", "phone_id", "phone_no", "phone", "email")
+CLIENT_DETAILS = ("full_name", "birth_date", "phone_id", "phone_no", "email")
 
 
 def assemble_packets(
@@ -23,7 +23,7 @@ def assemble_packets(
     lookups: Lookups,
     packet_size: int,
 ) -> DataFrame:
-    """Place each waiting event of a reported record, once, in a packet of its loan's country.
+    """Place each waiting event, once, in a packet of its loan's country.
 
     A country's packets are filled in turn, oldest events first. An event carries its client's
     details as they are now, not as they were on its day. One whose loan, client or code is unknown
@@ -32,14 +32,14 @@ def assemble_packets(
     if packet_size < 1:
         raise ValueError("a packet must hold at least one event")
     waiting = events.where(F.col("status") == WAITING).select(*EVENT_KEY).distinct()
-    records = participants.where(F.col("is_reported") == 1)
+    records = participants.select("record_id", "loan_id", "client_id")
     codes = event_types(lookups).groupBy("event_type").agg(F.min("event_code").alias("event_code"))
     mobiles = salted_join(
-        best_mobile_numbers(contacts), phones, ["phone_id"], "left", spread_by="client_id"
+        main_mobile_numbers(contacts), phones, ["phone_id"], "left", spread_by="client_id"
     )
     clients = persons.join(mobiles, "client_id", "full")
 
-    described = waiting.join(records.select("record_id", "loan_id", "client_id"), "record_id")
+    described = waiting.join(records, "record_id")
     for key, details in (
         (["loan_id"], loans.select("loan_id", "contract_no", "country")),
         (["client_id"], clients.select("client_id", *CLIENT_DETAILS)),
@@ -53,7 +53,7 @@ def assemble_packets(
     return numbered.join(broadcast_if_small(codes), "event_type", "left").select(
         "country",
         (F.floor(index / packet_size) + 1).alias("packet_no"),
-        (index % packet_size + 1).cast("int").alias("position"),
+        (index % packet_size + 1).cast("int").alias("place"),
         *EVENT_KEY,
         "event_code",
         "loan_id",

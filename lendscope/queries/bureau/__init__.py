@@ -56,7 +56,9 @@ def bureau_packet_assembly(
         lookups,
         packet_size,
     )
-    return publish_packets(packed, output or scratch_folder(spark))
+    place = ("country", "packet_no", "place", "loan_id", "client_id")
+    stored = publish_packets(packed, output or scratch_folder(spark))
+    return stored.select(*events.EVENT_KEY, *place, "full_name", "email", "phone_id", "phone_no")
 
 
 def bureau_event_stream(

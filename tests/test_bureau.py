@@ -83,7 +83,7 @@ def test_packets_carry_the_current_main_number(spark, tables):
     )
     packed = bureau.bureau_packet_assembly(spark, folder, packet_size=2)
     assert bag(packed, "phone_no") == {("made-up number 11",): 2, (None,): 1}
-    assert keyed(packed, "event_date", "packet_no", "position", "client_id", "phone_id") == {
+    assert keyed(packed, "event_date", "packet_no", "place", "client_id", "phone_id") == {
         day(-5): (1, 1, 1, 11),
         day(-4): (1, 2, 1, 11),
         day(-3): (2, 1, 2, None),
@@ -96,11 +96,11 @@ def test_every_waiting_event_is_packed_once_in_order(spark, odd_dir, output, as_
 
     countries = {loan["loan_id"]: loan["country"] for loan in table_rows(odd_dir, "loans")}
     participants = table_rows(odd_dir, "participants")
-    reported = {row["record_id"]: row for row in participants if row["is_reported"] == 1}
+    loans = {row["record_id"]: row["loan_id"] for row in participants}
     waiting = {}
     for event in records(run_sql(odd_dir, spec_sql("bureau_event_queue"))):
-        if event["status"] == 0 and event["record_id"] in reported:
-            country = countries.get(reported[event["record_id"]]["loan_id"])
+        if event["status"] == 0:
+            country = countries.get(loans[event["record_id"]])
             key = (event["event_date"], event["record_id"], event["event_type"])
             waiting.setdefault(country, set()).add(key)
     expected = Counter(
@@ -110,7 +110,7 @@ def test_every_waiting_event_is_packed_once_in_order(spark, odd_dir, output, as_
     )
 
     packed = bureau.bureau_packet_assembly(spark, odd_dir, output=output, packet_size=7)
-    place = ("country", "packet_no", "position")
+    place = ("country", "packet_no", "place")
     assert bag(packed, *place, "event_date", "record_id", "event_type") == expected
     headers = records(pq.read_table(published(spark, output, "packets")))
     sizes = {(row["country"], row["packet_no"]): row["event_count"] for row in headers}
