@@ -7,6 +7,8 @@ from functools import reduce
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from lendscope.functions.lists import let
+
 _WORD_CHAR = r"[\p{L}\p{Nd}_$]"
 
 # The callee is captured by a lookahead, so that it can itself begin the next call.
@@ -45,6 +47,17 @@ def distinct_words(text: Column | str) -> Column:
     return F.array_distinct(words(text))
 
 
+def word_runs(text: Column | str, length: int) -> Column:
+    """The distinct runs of ``length`` consecutive words, in lower case; none in a shorter text."""
+
+    def runs(listed: Column) -> Column:
+        starts = F.slice(listed, length, F.size(listed))
+        return F.transform(starts, lambda _, at: F.array_join(F.slice(listed, at + 1, length), " "))
+
+    found = F.regexp_extract_all(text, F.lit(f"{_WORD_CHAR}+"), 0)
+    return F.array_distinct(let(F.transform(found, lambda word: F.lower(word)), runs))
+
+
 def called_names(source: Column | str) -> Column:
     """The upper-cased X of every ``EXECUTE PROCEDURE X`` and ``FROM X(``, repeats included."""
     return F.regexp_extract_all(F.upper(source), F.lit(_CALL), 1)

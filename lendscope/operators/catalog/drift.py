@@ -5,8 +5,12 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from lendscope.functions.alignment import unmatched_places
+from lendscope.functions.lists import let
 from lendscope.functions.text import collapse_white_space
 from lendscope.operators.catalog.model import Catalog
+from lendscope.plans.lineage import materialize
+from lendscope.plans.sizing import broadcast_if_small
 from lendscope.plans.skew import salted_join
 
 _PAIR = ("db_id", "previous_db_id")
@@ -42,6 +46,45 @@ def routine_drift(catalog: Catalog) -> DataFrame:
     )
 
 
+def routine_patches(catalog: Catalog) -> DataFrame:
+    """For every rewritten procedure and trigger, a smallest set of lines to remove and to add.
+
+    Lines end at line feeds and compare exactly; a null or empty source has none. The old lines
+    without those ``removed_at`` are the new lines without those ``added_at``, counted from 1.
+    """
+    identity = ["kind", "object_name"]
+    rewritten = routine_drift(catalog).where(F.col("change_kind").isin("changed", "reformatted"))
+    sides = F.stack(F.lit(2), "db_id", F.lit(True), "previous_db_id", F.lit(False))
+    wanted = materialize(rewritten.select(*_PAIR, *identity, sides.alias("snapshot", "is_new")))
+    sources = catalog.routines.withColumnRenamed("db_id", "snapshot")
+
+    def lines(is_wanted: Column) -> Column:
+        source = F.max(F.when(is_wanted, F.col("source_text")))
+        return F.when(source != "", F.split(source, "\n")).otherwise(F.array())
+
+    def texts(side: str, places: Column) -> Column:
+        return let(F.col(side), lambda own: F.transform(places, lambda at: F.element_at(own, at)))
+
+    removed, added = F.col("unmatched")[0], F.col("unmatched")[1]
+    return (
+        sources.join(broadcast_if_small(wanted), ["snapshot", *identity])
+        .groupBy(*_PAIR, *identity)
+        .agg(lines(~F.col("is_new")).alias("old"), lines(F.col("is_new")).alias("new"))
+        .withColumn("unmatched", unmatched_places(F.col("old"), F.col("new")))
+        .select(
+            *_PAIR,
+            *identity,
+            (F.size("old") - F.size(removed)).alias("kept_count"),
+            F.size(removed).alias("removed_count"),
+            F.size(added).alias("added_count"),
+            removed.alias("removed_at"),
+            texts("old", removed).alias("removed_lines"),
+            added.alias("added_at"),
+            texts("new", added).alias("added_lines"),
+        )
+    )
+
+
 def _differences(
     catalog: Catalog, objects: DataFrame, identity: Sequence[str], state: Column
 ) -> DataFrame:

@@ -9,6 +9,7 @@ from lendscope.functions.text import distinct_words
 from lendscope.operators.catalog.model import TABLE, Catalog
 from lendscope.operators.catalog.structure import foreign_key_constraints
 from lendscope.plans import graphs
+from lendscope.plans.communities import find_communities
 from lendscope.plans.lineage import materialize
 from lendscope.plans.ordering import top_per_group
 from lendscope.plans.skew import find_hot_keys, lookup_join, salted_join
@@ -123,6 +124,18 @@ def schema_components(catalog: Catalog) -> DataFrame:
     return _tables_in_groups(catalog, labels, "component", "component_size")
 
 
+def schema_communities(catalog: Catalog) -> DataFrame:
+    """Every user table's community of densely linked tables, and its snapshot's ``modularity``.
+
+    A community is named after its least table. A table without links to others stands alone.
+    """
+    labels = find_communities(table_links(catalog).toDF("graph", "src", "dst"))
+    scores = materialize(labels.select(F.col("graph").alias("db_id"), "modularity").distinct())
+    tables = materialize(_tables_in_groups(catalog, labels, "community", "community_size"))
+    scored = lookup_join(tables, scores, ["db_id"], "left", spread_by="table_name")
+    return scored.fillna(0.0, ["modularity"])
+
+
 def load_order(catalog: Catalog) -> DataFrame:
     """Every user table's ``load_level``, which is above the levels of all its parents.
 

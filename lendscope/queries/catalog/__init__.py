@@ -10,6 +10,7 @@ from lendscope.jobs.metadata import export_metadata, export_page_records, export
 from lendscope.jobs.training import train_procedure_categories
 from lendscope.models.procedure_category import label_procedures
 from lendscope.operators.catalog import documentation, drift, links, procedures, sampling, structure
+from lendscope.operators.catalog.renames import renames_and_copies
 from lendscope.queries.inputs import open_source, read_catalog, system_rows_of
 from lendscope.sinks.runs import publish
 from lendscope.sources.scratch import scratch_folder
@@ -246,3 +247,20 @@ def schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 def routine_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """The procedures and triggers added, dropped or rewritten between two snapshots."""
     return drift.routine_drift(read_catalog(spark, data_dir))
+
+
+def routine_line_diff(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The lines removed and added in every rewritten procedure and trigger, as a smallest patch."""
+    return drift.routine_patches(read_catalog(spark, data_dir))
+
+
+def procedure_renames_and_copies(
+    spark: SparkSession, data_dir: str, *, min_percent: int = 70
+) -> DataFrame:
+    """Procedures of two snapshots with other names but like sources: renamed, copied or merged."""
+    return renames_and_copies(read_catalog(spark, data_dir), min_percent)
+
+
+def schema_communities(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The groups of tables that are linked more densely to each other than to the rest."""
+    return links.schema_communities(read_catalog(spark, data_dir))
