@@ -72,6 +72,17 @@ def runs_of(values: np.ndarray) -> Iterator[np.ndarray]:
     return (order[start:end] for start, end in pairwise([*firsts.tolist(), len(values)]))
 
 
+def as_lists(matrix: np.ndarray) -> pa.ListArray:
+    return pa.ListArray.from_arrays(np.arange(len(matrix) + 1) * matrix.shape[1], matrix.ravel())
+
+
+def bounded(batches: Iterator[pa.RecordBatch], limit: int) -> Iterator[pa.RecordBatch]:
+    """The rows again, with about ``limit`` bytes of ``text`` at a time."""
+    for batch in batches:
+        yield from (batch[part] for part in slices_by_bytes(batch["text"], limit))
+    release_memory()
+
+
 def by_language(
     batches: Iterator[pa.RecordBatch], limit: int
 ) -> Iterator[tuple[str, pa.RecordBatch]]:

@@ -2,8 +2,7 @@
 
 The lexicons behind the features are learned from the labels, in whatever language they come. A
 lexicon fits the texts it was learned from too well, so the trees see each training text through a
-lexicon that was learned without the text's fold. Near copies mostly count as one example, and those
-that do not mostly share a fold, so a much-copied insult does not taint its harmless words.
+lexicon that was learned without the text's fold.
 """
 
 import json
@@ -14,26 +13,20 @@ from typing import Self
 
 import numpy as np
 import pyarrow as pa
-import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lendscope.llm.arrays import begins_run, release_memory, slices_by_bytes, split_words
+from lendscope.llm.arrays import as_lists, bounded, release_memory, slices_by_bytes
 from lendscope.llm.boosting import BoostedTrees, CalibratedTrees
 from lendscope.llm.corpus import identified, valid_text, whole_row
-from lendscope.llm.toxicity_features import FEATURES, Lexicon, normalize, stems_of, text_features
+from lendscope.llm.toxicity_features import FEATURES, Lexicon, text_features
+from lendscope.llm.toxicity_lexicon import FOLDS, learn_lexicons
 from lendscope.plans.lineage import materialize
 
-FOLDS = 6
 THRESHOLD = 0.5
 
-# What is assumed of terms of abuse: their share of the vocabulary, and how many of the texts that
-# hold one are toxic. Any other term falls on toxic texts as often as terms do on average.
-_ABUSIVE_TERMS = 0.002
-_TOXIC_IF_ABUSIVE = 0.9
-
 _BYTES_AT_ONCE = 8 * 1024**2
-_DESCRIBED = "family binary, toxic int, fold int, features array<float>"
+_DESCRIBED = "text_hash long, toxic int, fold int, features array<float>"
 
 
 @dataclass(frozen=True)
@@ -65,8 +58,10 @@ def train_toxicity_model(
     At most ``max_training_rows`` labelled rows are used, chosen by a hash. That bounds all that is
     broadcast and collected here. Only the text is ever an input of a score.
 
-    Null labels are ignored, and an id labelled both ways is toxic. Repeated rows and copies count
-    once. With labels of one class every text gets about that score, and with none about 0.
+    Null labels are ignored, and an id labelled both ways is toxic. Equal texts with equal labels
+    count once, and every other text is used. A very long text is read whole and weighs as much as a
+    short one, and lines that many texts share hide nothing. With labels of one class every text
+    gets about that score, and with none about 0.
     """
     marks = identified(labels, F.col("toxic").cast("int").alias("toxic"))
     marks = marks.where(F.col("toxic").isin(0, 1)).groupBy("doc_id").agg(F.max("toxic"))
@@ -76,19 +71,18 @@ def train_toxicity_model(
         .orderBy(F.xxhash64("doc_id"), "doc_id")
         .limit(max_training_rows)
     )
-    utf8 = F.col("text").cast("binary")
+    text_hash = F.xxhash64("text", "toxic")
     examples = materialize(
         identified(docs, valid_text())
         .join(F.broadcast(sample), "doc_id")
-        .withColumn("family", F.arrow_udf(_families, "binary")(utf8))
-        .groupBy("family", "toxic")
-        .agg(F.min("text").alias("text"))
-        .withColumn("fold", F.arrow_udf(_folds, "int")(utf8))
+        .select("text", "toxic")
+        .distinct()
+        .withColumns({"text_hash": text_hash, "fold": F.pmod(text_hash, F.lit(FOLDS)).cast("int")})
     )
-    *without_fold, lexicon = _learn_lexicons(examples)
+    *without_fold, lexicon = learn_lexicons(examples)
     described = examples.mapInArrow(partial(_describe, without_fold), _DESCRIBED)
-    table = described.toArrow().sort_by([("family", "ascending"), ("toxic", "ascending")])
-    rows = _as_matrix(table["features"], len(FEATURES))
+    table = described.toArrow().sort_by("text_hash")
+    rows = table["features"].combine_chunks().flatten().to_numpy().reshape(-1, len(FEATURES))
     trees = CalibratedTrees.fit(rows, table["toxic"].to_numpy(), table["fold"].to_numpy() % 2 == 0)
     return ToxicityModel(lexicon, trees)
 
@@ -121,108 +115,12 @@ def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = THRESHO
     return rows.where(toxicity(model, F.col("row.text")) < threshold).select("row.*")
 
 
-def _learn_lexicons(examples: DataFrame) -> list[Lexicon]:
-    """A lexicon without each fold in turn, and last the one from all folds."""
-    clean, toxic = (
-        F.array(*(F.sum(F.col("texts")[2 * fold + label]) for fold in range(FOLDS)))
-        for label in (0, 1)
-    )
-    clean_total, toxic_total = (
-        sum(F.col(name)[fold] for fold in range(FOLDS)) for name in ("clean", "toxic")
-    )
-    # The other terms get no weight, whichever fold is left out.
-    leaning_toxic = (
-        examples.mapInArrow(_count_terms, "term string, is_stem boolean, texts array<int>")
-        .groupBy("term", "is_stem")
-        .agg(clean.alias("clean"), toxic.alias("toxic"))
-        .where(toxic_total > clean_total - F.array_max("clean") + 1)
-        .toArrow()
-    )
-    size = F.octet_length("text")
-    (toxic_share,) = examples.agg(F.try_divide(F.sum(size * F.col("toxic")), F.sum(size))).first()
-    return [_lexicon(leaning_toxic, toxic_share or 0, left_out) for left_out in range(FOLDS + 1)]
-
-
-def _lexicon(terms: pa.Table, toxic_share: float, left_out: int) -> Lexicon:
-    """Weigh each term by the chance, given its texts' labels, that it is a term of abuse."""
-    if not 0 < toxic_share < _TOXIC_IF_ABUSIVE:
-        return Lexicon({}, {})
-    is_used = np.arange(FOLDS) != left_out
-    clean, toxic = (_as_matrix(terms[name], FOLDS)[:, is_used] for name in ("clean", "toxic"))
-    clean, toxic = clean.sum(axis=1), _without_copies(toxic)
-    evidence = toxic * np.log(_TOXIC_IF_ABUSIVE / toxic_share)
-    evidence += clean * np.log((1 - _TOXIC_IF_ABUSIVE) / (1 - toxic_share))
-    weights = np.round(0.5 + 0.5 * np.tanh((evidence + np.log(_ABUSIVE_TERMS)) / 2), 2)
-    weighed = terms.select(["term", "is_stem"]).append_column("weight", pa.array(weights))
-    lexicons = ({}, {})
-    for row in weighed.filter(toxic > clean + 1).to_pylist():
-        lexicons[row["is_stem"]][row["term"]] = row["weight"]
-    return Lexicon(*lexicons)
-
-
-def _without_copies(by_fold: np.ndarray) -> np.ndarray:
-    """Each term's total. A fold far above the others holds copies of one text, and is cut down."""
-    return np.minimum(by_fold, 2 * np.median(by_fold, axis=1, keepdims=True) + 2).sum(axis=1)
-
-
-def _families(texts: pa.Array) -> pa.Array:
-    """The least hash of a text's runs of three words, which most of its near copies have too."""
-    families = []
-    for text in texts:
-        words = text.as_py().split()
-        runs = zip(words, words[1:], words[2:]) if len(words) > 2 else [words]
-        families.append(min(map(xxhash.xxh3_64_digest, map(b" ".join, runs))))
-    return pa.array(families, pa.binary())
-
-
-def _folds(texts: pa.Array) -> pa.Array:
-    """A text's fold follows from the least hash of its long words, which small edits keep."""
-    folds = []
-    for text in texts:
-        telling = [word for word in text.as_py().split() if len(word) > 9] or [text.as_py()]
-        folds.append(min(map(xxhash.xxh3_64_intdigest, telling)) % FOLDS)
-    return pa.array(folds, pa.int32())
-
-
-def _count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """For each term and stem, the number of texts that hold it, by fold and label."""
-    for batch in _bounded(batches):
-        words, codes, bounds = split_words(batch["text"])
-        text_of = np.repeat(np.arange(len(batch)), np.diff(bounds))
-        cell_of = 2 * batch["fold"].to_numpy() + batch["toxic"].to_numpy()
-        terms, _ = normalize(words)
-        for is_stem, forms in ((False, terms), (True, stems_of(terms))):
-            coded = forms.dictionary_encode()
-            count = len(coded.dictionary)
-            sightings = np.sort(text_of * count + coded.indices.to_numpy()[codes])
-            text, term = np.divmod(sightings[begins_run(sightings)], count)
-            cells = np.bincount(2 * FOLDS * term + cell_of[text], minlength=2 * FOLDS * count)
-            texts = _as_lists(cells.astype(np.int32).reshape(count, 2 * FOLDS))
-            yield pa.record_batch(
-                {"term": coded.dictionary, "is_stem": np.full(count, is_stem), "texts": texts}
-            )
-
-
 def _describe(
     lexicons: Sequence[Lexicon], batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    for batch in _bounded(batches):
+    for batch in bounded(batches, _BYTES_AT_ONCE):
         for fold, lexicon in enumerate(lexicons):
             own = batch.filter(batch["fold"].to_numpy() == fold)
             if len(own):
-                features = _as_lists(text_features(own["text"], lexicon))
-                yield own.select(["family", "toxic", "fold"]).append_column("features", features)
-
-
-def _bounded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        yield from (batch[part] for part in slices_by_bytes(batch["text"], _BYTES_AT_ONCE))
-    release_memory()
-
-
-def _as_lists(matrix: np.ndarray) -> pa.ListArray:
-    return pa.ListArray.from_arrays(np.arange(len(matrix) + 1) * matrix.shape[1], matrix.ravel())
-
-
-def _as_matrix(lists: pa.ChunkedArray, width: int) -> np.ndarray:
-    return lists.combine_chunks().flatten().to_numpy().reshape(-1, width)
+                features = as_lists(text_features(own["text"], lexicon))
+                yield own.select(["text_hash", "toxic", "fold"]).append_column("features", features)

@@ -1,16 +1,19 @@
 """The abusive sentences and words in these tests are made up."""
 
+import random
 import zlib
 from collections import Counter
+from itertools import product
 
 import numpy as np
 import pyarrow as pa
 import pytest
 
 from lendscope.llm import queries
-from lendscope.llm.boosting import CalibratedTrees, isotonic_curve
+from lendscope.llm.boosting import BoostedTrees, CalibratedTrees, isotonic_curve
 from lendscope.llm.toxicity import ToxicityModel, drop_toxic, score_toxicity, train_toxicity_model
 from lendscope.llm.toxicity_features import FEATURES, Lexicon, text_features
+from lendscope.llm.toxicity_lexicon import learn_lexicons
 from lendscope.sources.literals import small_table
 from tests.llm.corpora import odd_rows, prose, table, with_ids
 from tests.support import bag, keyed, records, table_rows
@@ -121,3 +124,56 @@ def test_held_out_accuracy_on_sample_documents(spark, sample_root):
     assert outcomes[1, 1] >= 0.95 * (outcomes[1, 1] + outcomes[0, 1])
     # About 6% of the sample's toxic texts are junk in which no abusive word is left to find.
     assert outcomes[1, 1] >= 0.9 * (outcomes[1, 1] + outcomes[1, 0])
+
+
+def outcomes_on_unseen_texts(spark, rows, labels):
+    """Train on the ids below 400, and count the others by label and prediction."""
+    docs = table(spark, rows)
+    model = train_toxicity_model(docs, table(spark, labels, LABELS).where("doc_id < 400"))
+    scores = keyed(score_toxicity(docs.where("doc_id >= 400"), model), "doc_id", "score")
+    return Counter((toxic, scores[doc_id] >= 0.5) for doc_id, toxic in labels if doc_id >= 400)
+
+
+def test_one_huge_toxic_text_does_not_drown_the_others(spark):
+    rows, labels = labelled_corpus(range(600))
+    rows.append((-1, f"{prose(-1, 300_000)} zorgwump"))
+    outcomes = outcomes_on_unseen_texts(spark, rows, [*labels, (-1, 1)])
+    assert outcomes == {(1, True): 50, (0, False): 150}
+
+
+@pytest.mark.parametrize("footer_words", [60, 2000])
+def test_a_footer_on_every_text_hides_nothing(spark, footer_words):
+    (rows, labels), footer = labelled_corpus(range(600)), prose(-footer_words, footer_words)
+    rows = [(doc_id, f"{text}\n{footer}") for doc_id, text in rows]
+    assert outcomes_on_unseen_texts(spark, rows, labels) == {(1, True): 50, (0, False): 150}
+
+
+def test_lexicons_equal_counting_the_texts_of_each_word(spark):
+    chance, words = random.Random(0), sorted(set(prose(0, 300).split()))
+    texts = [chance.choices(words[: 150 if n % 3 else 300], k=20) for n in range(120)]
+    rows = [(n, " ".join(text), int(n % 3 == 0), n // 20) for n, text in enumerate(texts)]
+    examples = small_table(spark, rows, "text_hash long, text string, toxic int, fold int")
+    share = 41 / 122
+    for left_out, lexicon in enumerate(learn_lexicons(examples)):
+        used = [(text, label) for _, text, label, fold in rows if fold != left_out]
+        seen = Counter((word, label) for text, label in used for word in set(text.split()))
+        expected = {}
+        for word in (word for word in words if seen[word, 1] > seen[word, 0] + 1):
+            odds = 0.002 * (0.1 + 0.9 / share) ** seen[word, 1] * 0.1 ** seen[word, 0]
+            expected[word] = round(odds / (1 + odds), 2)
+        assert lexicon.words == {word: weight for word, weight in expected.items() if weight} != {}
+
+
+def test_the_first_split_is_the_best_of_trying_every_one():
+    chance = np.random.default_rng(2)
+    rows = chance.integers(8, size=(300, 4)).astype(float)
+    labels = (rows[:, 2] + chance.normal(size=300) > 4).astype(int)
+    share = (labels.sum() + 1) / 302
+
+    def gain(feature, threshold):
+        sides = (labels[rows[:, feature] < threshold], labels[rows[:, feature] > threshold])
+        return sum((own - share).sum() ** 2 / (len(own) * share * (1 - share) + 1) for own in sides)
+
+    trees = BoostedTrees.fit(rows, labels)
+    best = max(product(range(4), np.arange(7) + 0.5), key=lambda split: gain(*split))
+    assert (trees.features[0, 0], trees.thresholds[0, 0]) == best
