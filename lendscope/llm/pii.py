@@ -1,32 +1,43 @@
 """Personal data by bootstrapped contextual extraction (Agichtein and Gravano, "Snowball", 2000).
 
-Identifiers in well-known formats are the seeds. The words around them are patterns, and patterns
-and identifier-like strings form a bipartite graph over the whole corpus. A pattern earns trust by
-standing around many different instances of one kind, and passes it on to its other instances,
-which vouch for further patterns in the next pass.
+Identifiers in well-known formats, and plainly generated keys, are the seeds. The words around them
+are patterns, and patterns and identifier-like strings form a bipartite graph over the whole corpus.
+A pattern earns trust by standing around many different instances of one kind, and passes it on to
+its other instances, which vouch for further patterns in the next pass, until nothing changes.
 """
 
 import hashlib
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import partial
+from itertools import islice, repeat
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lendscope.llm.corpus import ROW_KEY, keyed, valid_text, whole_row
-from lendscope.llm.pii_mentions import KINDS, find_mentions
+from lendscope.llm.pii_mentions import (
+    KINDS,
+    SECRET,
+    SHORTEST_CANDIDATE,
+    find_mentions,
+    looks_generated,
+    shape_of,
+)
 from lendscope.plans.lineage import materialize, materialize_counting
 from lendscope.plans.skew import find_heavy_keys, salted_join
 
 # An unlabelled instance may well be an identifier, so it counts less against a pattern than one of
-# another kind does. Every pattern also starts with some doubt, which keeps chance contexts out.
+# another kind does, and hardly at all if it is shaped like one that is known there. Every pattern
+# also starts with some doubt, which keeps chance contexts out.
 UNKNOWN_WEIGHT = 0.25
+LOOKALIKE_WEIGHT = 0.01
 PRIOR_DOUBT = 2.0
 
 _MENTIONS = (
     "doc_id long, text_hash long, start int, end int, kind string, instance binary,"
-    " patterns array<string>"
+    " shape string, patterns array<string>"
 )
 _MENTION_COLUMNS = pa.schema(
     {
@@ -36,6 +47,7 @@ _MENTION_COLUMNS = pa.schema(
         "end": "int32",
         "kind": "string",
         "instance": "binary",
+        "shape": "string",
         "patterns": pa.list_(pa.string()),
     }
 )
@@ -55,23 +67,28 @@ def find_personal_data(
     docs: DataFrame,
     examples: DataFrame | None = None,
     min_confidence: float = 0.7,
-    passes: int = 3,
+    passes: int | None = None,
+    *,
+    seed_secrets: bool = True,
+    min_length: int = SHORTEST_CANDIDATE,
 ) -> Findings:
-    """Find e-mail and IP addresses, card and phone numbers, and what stands in their contexts.
+    """Find e-mail and IP addresses, card and phone numbers, secrets, and what stands like them.
 
     Each row of ``docs`` gets ``spans``, a list of ``(kind, start, end, is_seed, confidence)`` by
     kind and start, in code points with the end excluded. Seeds always stay; a discovered span
-    never overlaps one. ``passes`` is the longest chain of patterns from a seed to a discovery.
-    ``examples``, rows of ``value`` and ``kind``, teach further kinds, such as staff numbers.
+    never overlaps one. The search runs until nothing changes, unless ``passes`` limits the chain of
+    patterns from a seed to a discovery. ``examples``, rows of ``value`` and ``kind``, teach further
+    kinds, such as staff numbers. Only a string of ``min_length`` characters that holds a digit or
+    an at sign can be discovered, or serve as an example.
 
     Null and empty texts have no spans. Only distinct instances count as evidence, so repeated rows
     add none and get equal results. Tied kinds go to the last by name. Texts of any length are read
     whole. Rows without an id and other columns are ignored; no rows give no rows.
     """
-    if passes < 1:
+    if passes is not None and passes < 1:
         raise ValueError("passes must be positive")
-    texts = keyed(docs, valid_text())
-    mentions, (count,) = materialize_counting(texts.mapInArrow(_scan, _MENTIONS), F.lit(True))
+    texts, scan = keyed(docs, valid_text()), partial(_scan, min_length, seed_secrets)
+    mentions, (count,) = materialize_counting(texts.mapInArrow(scan, _MENTIONS), F.lit(True))
     is_seed = F.col("kind").isNotNull()
     seeds = mentions.where(is_seed).select("instance", "kind")
     if examples is not None:
@@ -94,7 +111,11 @@ def find_personal_data(
 
 
 def redact(docs: DataFrame, findings: Findings) -> DataFrame:
-    """The documents, with all their columns, in which each span reads like ``[EMAIL]``."""
+    """The documents, with all their columns, in which each span reads like ``[EMAIL]``.
+
+    Overlapping spans become one mark. Texts without spans, null ones too, stay as they are, and
+    repeated rows stay repeated. Rows without an id go; no rows give no rows.
+    """
 
     @F.arrow_udf("string")
     def masked(texts: pa.Array, spans: pa.Array) -> pa.Array:
@@ -108,34 +129,44 @@ def redact(docs: DataFrame, findings: Findings) -> DataFrame:
 
 
 def _bootstrap(
-    mentions: DataFrame, seeds: DataFrame, min_confidence: float, passes: int
+    mentions: DataFrame, seeds: DataFrame, min_confidence: float, passes: int | None
 ) -> tuple[DataFrame, DataFrame]:
-    """The trusted patterns and the accepted instances, both with ``kind`` and ``confidence``."""
-    edges, (count,) = materialize_counting(
-        mentions.select("instance", F.explode("patterns").alias("pattern")).distinct(), F.lit(True)
-    )
+    """The trusted patterns and the accepted instances, both with ``kind`` and ``confidence``.
+
+    An accepted instance keeps its kind and confidence. So a pass that accepts none has changed
+    nothing at all, and since instances run out, such a pass always comes.
+    """
+    pairs = mentions.select("instance", "shape", F.explode("patterns").alias("pattern"))
+    edges, (count,) = materialize_counting(pairs.distinct(), F.lit(True))
     common, general = (find_heavy_keys(edges, [end], count) for end in ("instance", "pattern"))
-    seeds = seeds.withColumn("confidence", F.lit(1.0))
-    known, found_before = _most_confident(seeds), 0
-    for _ in range(passes):
+    known = materialize(_most_confident(seeds.withColumn("confidence", F.lit(1.0))))
+    for _ in islice(repeat(None), passes):
         votes = salted_join(edges, known, ["instance"], "left", spread_by="pattern", hot=common)
         patterns = materialize(_score_patterns(votes).where(F.col("confidence") >= min_confidence))
-        offers = salted_join(edges, patterns, ["pattern"], spread_by="instance", hot=general)
+        unknown = votes.where(F.col("kind").isNull()).select("instance", "pattern")
+        offers = salted_join(unknown, patterns, ["pattern"], spread_by="instance", hot=general)
         discovered, (found,) = materialize_counting(_most_confident(offers), F.lit(True))
-        known = _most_confident(seeds.unionByName(discovered))
-        if found == found_before:
+        if not found:
             break
-        found_before = found
+        known = known.union(discovered)
     return patterns, known
 
 
 def _score_patterns(votes: DataFrame) -> DataFrame:
     """Each pattern's best kind, and that kind's share of the evidence from its instances."""
-    evidence = F.sum(F.coalesce("confidence", F.lit(UNKNOWN_WEIGHT)).cast("decimal(7, 6)"))
-    best = F.max(F.when(F.col("kind").isNotNull(), F.struct("evidence", "kind")))
+    is_known, support = F.col("kind").isNotNull(), F.sum(F.col("confidence").cast("decimal(7, 6)"))
+    tally = F.struct("kind", support.alias("support"), F.count("*").alias("instances"))
+    weight = F.when(F.col("is_familiar"), LOOKALIKE_WEIGHT).otherwise(UNKNOWN_WEIGHT)
+    evidence = F.coalesce("support", F.col("instances") * weight.cast("decimal(7, 6)"))
+    best = F.max(F.when(is_known, F.struct("evidence", "kind")))
     return (
-        votes.groupBy("pattern", "kind")
-        .agg(evidence.alias("evidence"))
+        votes.groupBy("pattern", "shape", "kind")
+        .agg(tally.alias("own"))
+        .groupBy("pattern", "shape")
+        .agg(F.collect_list("own").alias("kinds"), F.bool_or(is_known).alias("is_familiar"))
+        .select("pattern", "is_familiar", F.inline("kinds"))
+        .groupBy("pattern", "kind")
+        .agg(F.sum(evidence).alias("evidence"))
         .groupBy("pattern")
         .agg(
             best["kind"].alias("kind"),
@@ -156,16 +187,23 @@ def _listed_spans() -> Column:
     return F.sort_array(F.collect_set(ranked))["span"]
 
 
-def _scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _scan(
+    min_length: int, seed_secrets: bool, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
     """Mentions carry a digest of their value, so the values themselves are never stored."""
     rows = []
     for batch in batches:
         for doc_id, text_hash, text in zip(*batch.columns):
             text = text.as_py()
-            for mention, patterns in find_mentions(text):
-                value = text[mention.start : mention.end].encode()
-                instance = hashlib.sha256(value).digest()[:_DIGEST_BYTES]
-                rows.append((doc_id.as_py(), text_hash.as_py(), *mention, instance, patterns))
+            for (start, end, kind), patterns in find_mentions(text, min_length):
+                value = text[start:end]
+                instance = hashlib.sha256(value.encode()).digest()[:_DIGEST_BYTES]
+                # What only looks like a checked format has failed its check, and is no lookalike.
+                shape = None if kind else shape_of(value)
+                if seed_secrets and not kind and looks_generated(value):
+                    kind = SECRET
+                place = (doc_id.as_py(), text_hash.as_py(), start, end)
+                rows.append((*place, kind, instance, shape, patterns))
             if len(rows) >= _MENTIONS_AT_ONCE:
                 yield pa.record_batch(list(zip(*rows)), schema=_MENTION_COLUMNS)
                 rows = []

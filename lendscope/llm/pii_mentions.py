@@ -7,6 +7,8 @@ from itertools import accumulate, pairwise
 from typing import NamedTuple
 
 KINDS = ("email", "ip", "card", "phone")
+SECRET = "secret"
+SHORTEST_CANDIDATE = 6
 
 _MAILBOX_CHARACTERS = string.ascii_letters + string.digits + "._%+-"
 _MAIL_DOMAIN = re.compile(r"@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++")
@@ -22,7 +24,12 @@ _CANDIDATE = re.compile(
     r"(?<![\w.%+@-])"
     r"(?:\(?[0-9]{1,5}\)?(?:[ .-][0-9]{2,8})+(?![\w@])|(?=[A-Za-z._%+-]*+[0-9@])[\w.%+@-]*\w)"
 )
-_SHORTEST_CANDIDATE = 6
+
+# A generated key switches between letters and digits far more often than any name or number does.
+# Cloud access key ids are told by their public prefixes.
+_RUNS = re.compile(r"[0-9]+|[A-Za-z]+")
+_LEAST_SECRET_RUNS = 12
+_ACCESS_KEY = re.compile(r"(?:AKIA|ASIA)[0-9A-Z]{16}")
 
 _WORD = re.compile(r"\w+")
 _CONTEXT_CHARACTERS = 80
@@ -37,7 +44,9 @@ class Mention(NamedTuple):
     kind: str | None
 
 
-def find_mentions(text: str) -> list[tuple[Mention, list[str]]]:
+def find_mentions(
+    text: str, min_length: int = SHORTEST_CANDIDATE
+) -> list[tuple[Mention, list[str]]]:
     """The seeds and the candidates that overlap none, each with the patterns it stands in."""
     if not _DIGIT_OR_AT.search(text):
         return []
@@ -48,7 +57,7 @@ def find_mentions(text: str) -> list[tuple[Mention, list[str]]]:
         Mention(*match.span(), None)
         for start, end in gaps
         for match in _CANDIDATE.finditer(text, start, end)
-        if len(match[0]) >= _SHORTEST_CANDIDATE
+        if len(match[0]) >= min_length
     ]
     mentions = sorted(seeds + candidates, key=lambda mention: mention.start)
     edges = [Mention(0, 0, None), *mentions, Mention(len(text), len(text), None)]
@@ -72,6 +81,18 @@ def find_seeds(text: str) -> Iterator[Mention]:
             yield Mention(*match.span(), "phone")
 
 
+def looks_generated(value: str) -> bool:
+    """Whether a candidate is so plainly a key or a token that it needs no context to tell."""
+    is_random = value.isalnum() and len(_RUNS.findall(value)) >= _LEAST_SECRET_RUNS
+    return is_random or bool(_ACCESS_KEY.fullmatch(value))
+
+
+def shape_of(value: str) -> str:
+    """What values from one generator share: their length, their signs, and having letters."""
+    classes = {"a" if character.isalpha() else character for character in set(value)}
+    return f"{len(value)}:{''.join(sorted(classes - set(string.digits)))}"
+
+
 def _emails(text: str) -> Iterator[Mention]:
     """Find each domain first and extend it to the left, as far as the previous address."""
     floor = 0

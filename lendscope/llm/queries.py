@@ -67,7 +67,7 @@ def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
 def personal_data(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's identifiers: counts and a digest of the known formats, and all spans."""
     (docs,) = read_tables(spark, folder, "documents")
-    seeds = F.filter("spans", lambda span: span.is_seed)
+    seeds = F.filter("spans", lambda span: span.is_seed & span.kind.isin(*KINDS))
 
     def count(kind: str) -> Column:
         return F.size(F.filter(seeds, lambda span: span.kind == kind)).cast("bigint")
@@ -81,6 +81,7 @@ def personal_data(spark: SparkSession, folder: str) -> DataFrame:
         *(count(kind).alias(f"n_{kind}") for kind in KINDS),
         F.sha2(listed(seeds), 256).alias("base_sha256"),
         listed(F.col("spans")).alias("spans"),
+        F.size("spans").cast("bigint").alias("n_spans"),
     )
 
 

@@ -4,13 +4,13 @@ import hashlib
 import random
 import re
 import time
-from collections import Counter
+from collections import Counter, defaultdict
 
 import pytest
 
 from lendscope.llm import queries
 from lendscope.llm.pii import find_personal_data, redact
-from lendscope.llm.pii_mentions import KINDS, find_mentions, find_seeds
+from lendscope.llm.pii_mentions import KINDS, find_mentions, find_seeds, shape_of
 from tests.llm.corpora import odd_rows, prose, table, with_ids
 from tests.support import bag, keyed, records, table_rows
 
@@ -82,6 +82,53 @@ def test_patterns_discover_identifiers_over_several_passes(spark):
     assert one_pass[40] and not one_pass[64]
 
 
+def plain_bootstrap(texts):
+    """The kind and confidence of every string that is accepted, by one pattern after another."""
+    seeds, instances = {}, defaultdict(set)
+    for text in texts:
+        for (start, end, kind), patterns in find_mentions(text):
+            seeds |= {text[start:end]: (1, kind)} if kind else {}
+            for pattern in patterns:
+                instances[pattern].add(text[start:end])
+    known = dict(seeds)
+    while True:
+        offers = defaultdict(list)
+        for values in instances.values():
+            support, unknown = Counter({"": 0}), values - known.keys()
+            for confidence, kind in map(known.get, values - unknown):
+                support[kind] += confidence
+            shapes = set(map(shape_of, values - unknown - seeds.keys()))
+            doubt = 2 + sum(0.01 if shape_of(value) in shapes else 0.25 for value in unknown)
+            best = max((own / (support.total() + doubt), kind) for kind, own in support.items())
+            for value in unknown if best[0] >= 0.7 else ():
+                offers[value].append(best)
+        if not offers:
+            return known
+        known |= {value: max(own) for value, own in offers.items()}
+
+
+def test_a_long_chain_of_cues_is_followed_to_its_end_like_the_plain_bootstrap(spark):
+    cues = ["first", "second", "third", "fourth", "fifth"]
+    texts = [f"first cue +1 (555) 010-{number:04d}" for number in range(200)]
+    for step in range(len(cues)):
+        texts += [f"{cue} cue {'x' * step}x-{n:05d}" for cue in cues[step:][:2] for n in range(80)]
+    texts += [f"rival cue 10.0.0.{n}" for n in range(80)]
+    texts += [f"rival cue x-{n:05d}" for n in range(81)]
+    known = plain_bootstrap(texts)
+    assert "xxxxx-00079" in known and "x-00080" not in known
+    found = keyed(find_personal_data(table(spark, enumerate(texts))).documents, "doc_id", "spans")
+    for doc_id, text in enumerate(texts):
+        accepted = [known[value] for value in [text.partition("cue ")[2]] if value in known]
+        spans = [(pytest.approx(span["confidence"], 1e-4), span["kind"]) for span in found[doc_id]]
+        assert spans == accepted
+
+
+def test_numbers_that_pass_a_check_by_chance_do_not_vouch_for_their_lookalikes(spark):
+    rows = [(n, f"invoice number {4000_0000_0000_0000 + n}") for n in range(300)]
+    found = records(find_personal_data(table(spark, rows)).documents)
+    assert sum(len(row["spans"]) for row in found) == 30
+
+
 def test_a_few_examples_teach_a_new_kind(spark):
     rows = [(n, f"{prose(n, 4)} badge=S{n:06d} from 10.0.0.{n}") for n in range(20)]
     examples = [(f"S{n:06d}", "badge") for n in range(12)] + [(None, "badge"), ("S000019", None)]
@@ -108,14 +155,42 @@ def test_odd_rows_and_copies_teach_nothing_and_are_redacted(spark):
 
 
 def test_empty_table(spark):
-    assert records(find_personal_data(table(spark, [])).documents) == []
+    docs = table(spark, [])
+    findings = find_personal_data(docs)
+    assert records(findings.documents) == records(redact(docs, findings)) == []
+
+
+def sample_secrets(text):
+    return [match.span() for match in re.finditer(r"(?i)\b[0-9a-f]{40}\b", text)]
 
 
 def test_sample_documents(spark, sample_dir):
-    expected = Counter()
+    expected, spans = Counter(), {}
     for row in table_rows(sample_dir, "documents"):
         seeds = plain_seeds(row["text"])
         counts = [sum(kind == own for _, _, own in seeds) for kind in KINDS]
         listed = ",".join(f"{kind}:{start}:{end}" for start, end, kind in seeds)
-        expected[row["doc_id"], *counts, hashlib.sha256(listed.encode()).hexdigest(), listed] += 1
-    assert bag(queries.personal_data(spark, sample_dir)) == expected
+        expected[row["doc_id"], *counts, hashlib.sha256(listed.encode()).hexdigest()] += 1
+        secrets = [f"secret:{start}:{end}" for start, end in sample_secrets(row["text"])]
+        spans[row["doc_id"]] = ",".join(filter(None, [listed, *secrets])), len(seeds + secrets)
+    found = queries.personal_data(spark, sample_dir).toArrow()
+    assert bag(found.drop_columns(["spans", "n_spans"])) == expected
+    assert keyed(found, "doc_id", "spans", "n_spans") == spans
+
+
+def test_patterns_recover_the_sample_secrets_from_a_tenth_of_them(spark, sample_root):
+    folder = str(sample_root / "sf0.1")
+    truth = {
+        (row["doc_id"], start, end): row["text"][start:end]
+        for row in table_rows(folder, "documents")
+        for start, end in sample_secrets(row["text"])
+    }
+    given = sorted(set(truth.values()))[::10]
+    examples = table(spark, [(value, "secret") for value in given], "value string, kind string")
+    docs = spark.read.parquet(f"{folder}/documents.parquet")
+    found = find_personal_data(docs, examples, seed_secrets=False).documents
+    secrets = found.selectExpr("doc_id", "inline(spans)").where("kind = 'secret'")
+    places = set(bag(secrets, "doc_id", "start", "end"))
+    withheld = {place for place, value in truth.items() if value not in given}
+    assert len(places & withheld) >= 0.9 * len(withheld) > 100
+    assert len(places - set(truth)) <= 0.05 * len(places)
