@@ -12,8 +12,10 @@ from lendscope.sinks.runs import latest_run, new_run, run_names
 from lendscope.sources.files import Location
 from lendscope.sources.literals import small_table
 
+# The partition of the rows whose partition value is null.
+NO_VALUE = "none"
+
 _PART = "part"
-_NO_VALUE = "none"
 _SMALL_UPDATE_TASKS = 8
 
 
@@ -58,15 +60,20 @@ class StoredTable:
         is_spread = any(len(holders.get(label, ())) > 1 for label in labels)
         return self._conformed(self._combined(rows)) if is_spread else rows
 
-    def append(self, rows: DataFrame, batch_id: int | None = None) -> None:
-        """Add rows. Those of a stream's batch are added once, even if the batch is replayed."""
+    def append(
+        self, rows: DataFrame, batch_id: int | None = None, *, emptying: Iterable[object] = ()
+    ) -> None:
+        """Add rows, ``emptying`` some partitions in the same step.
+
+        The rows of a stream's batch are added once, even if the batch is replayed.
+        """
         if batch_id is not None:
             last_batch = self._state()["batch_id"]
             if batch_id == last_batch:
                 return
             if batch_id < last_batch:
                 raise RuntimeError(f"{self.path} is ahead of the stream; was its checkpoint lost?")
-        self._update(self._combined(rows), (), batch_id)
+        self._update(self._combined(rows), emptying, batch_id)
         holders = self._state()["holders"]
         if scattered := [label for label, runs in holders.items() if len(runs) > self.max_runs]:
             self.replace(self.read(scattered), scattered)
@@ -83,9 +90,17 @@ class StoredTable:
         Only the partitions of the rows are read. They are found from ``within``, if that covers
         the same partitions and is cheaper to compute.
         """
-        partitions = self._partitions_met(rows if within is None else within)
+        partitions = self.partitions_met(rows if within is None else within)
         return rows.join(self.read(partitions), list(key), "left_anti")
 
+    def partitions_met(self, rows: DataFrame) -> list[str]:
+        """The stored partitions into which any of ``rows`` would fall."""
+        stored = list(self._state()["holders"])
+        if not stored:
+            return []
+        labels = rows.select(self._label()).where(F.col(_PART).isin(stored)).distinct()
+        return [label for (label,) in labels.collect()]
+
     def superseded_runs(self) -> list[str]:
         """Folders that the table no longer needs, for a retention policy to clear."""
         latest = latest_run(self.spark, self.path)
@@ -110,15 +125,7 @@ class StoredTable:
 
     def _label(self) -> Column:
         value = F.lit(None) if self.partition is None else self.partition
-        return F.coalesce(value.cast("string"), F.lit(_NO_VALUE)).alias(_PART)
-
-    def _partitions_met(self, rows: DataFrame) -> list[str]:
-        """The stored partitions into which any of ``rows`` would fall."""
-        stored = list(self._state()["holders"])
-        if not stored:
-            return []
-        labels = rows.select(self._label()).where(F.col(_PART).isin(stored)).distinct()
-        return [label for (label,) in labels.collect()]
+        return F.coalesce(value.cast("string"), F.lit(NO_VALUE)).alias(_PART)
 
     def _update(
         self, rows: DataFrame, replaced: Iterable[object], batch_id: int | None = None

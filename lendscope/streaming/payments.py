@@ -10,7 +10,8 @@ from lendscope.operators.payments.messages import is_accepted, once_each, paymen
 from lendscope.operators.payments.routing import STANDARD_ROUTING, RoutingRules, decide_routes
 from lendscope.operators.payments.statistics import hourly_totals, method_column
 from lendscope.plans.lineage import cached
-from lendscope.sinks.stored import StoredTable, id_range_of, month_of
+from lendscope.plans.sizing import broadcast_if_small
+from lendscope.sinks.stored import NO_VALUE, StoredTable, id_range_of, month_of
 from lendscope.sources.tables import TableFolder
 from lendscope.streaming.base import StreamingJob
 
@@ -97,8 +98,8 @@ class PaymentBookingStream(StreamingJob):
     """Matches payments with their postings, whichever comes first and however far apart.
 
     Both feeds are merged into one row per message, so postings that come early wait there for
-    their payment. Postings that are ahead of the journal too wait under their operation's id, and
-    count in the result as soon as that operation is there.
+    their payment. Postings that are ahead of the journal too wait under their operation's id. They
+    count in the result as soon as that operation is there, and the next batch folds them in.
     """
 
     def __init__(self, tables: TableFolder, output: str, allowed: timedelta = timedelta(hours=1)):
@@ -129,8 +130,8 @@ class PaymentBookingStream(StreamingJob):
             F.count("*").alias("posting_count"), F.min("entered_at").alias("booked_at")
         )
         booked = _passed_to_messages(tallies, self.tables.read("operations").where(is_in_batch))
-        news = received.unionByName(booked, allowMissingColumns=True)
-        self.progress.append(news, batch_id)
+        news = received.unionByName(booked.union(self._waiting()), allowMissingColumns=True)
+        self.progress.append(news, batch_id, emptying=[NO_VALUE])
 
     def result(self) -> DataFrame:
         booked_at = F.col("booked_at")
@@ -139,13 +140,19 @@ class PaymentBookingStream(StreamingJob):
             .when(booked_at <= F.col("received_at") + F.lit(self.allowed), "on_time")
             .otherwise("late")
         )
-        stored = self.progress.read()
-        overdue = _passed_to_messages(stored, self.tables.read("operations"))
         is_received = F.col("received_at").isNotNull()
-        both = stored.where(is_received).unionByName(overdue, allowMissingColumns=True)
+        stored = self.progress.read().where(is_received)
+        both = stored.unionByName(self._waiting(), allowMissingColumns=True)
         received = _combine_progress(both).where(is_received).drop("operation_id")
         return received.withColumn("timeliness", timeliness)
 
+    def _waiting(self) -> DataFrame:
+        """The stored tallies that have no message yet, with it if the journal has caught up."""
+        tallies = self.progress.read([NO_VALUE])
+        awaited = broadcast_if_small(tallies.select("operation_id"))
+        journal = self.tables.read("operations").join(awaited, "operation_id", "left_semi")
+        return _passed_to_messages(tallies, journal)
+
 
 def _add_up_hours(totals: DataFrame) -> DataFrame:
     sums = (F.sum(name).alias(name) for name in ("payments", "unprocessed", "amount"))

@@ -114,3 +114,4 @@ def test_postings_ahead_of_the_journal_count_once_their_operation_arrives(spark,
     assert progress() == {1: (2, moment(0), "on_time")}
     add_file(folder, "postings", [entered(5, 7, 2), entered(6, 8, 2)])
     assert progress() == {1: (3, moment(0), "on_time")}
+    assert keyed(job.progress.read(), "message_id", "posting_count") == {1: 3}
