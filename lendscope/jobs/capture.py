@@ -1,41 +1,49 @@
 """Publishing system tables as the catalog that all catalog jobs read."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lendscope.operators.catalog.model import Catalog
 from lendscope.plans.lineage import materialize
 from lendscope.plans.skew import salted_join
-from lendscope.sinks.runs import latest_run, new_run, write_all
-from lendscope.sources.tables import SUFFIX, TableFolder
+from lendscope.sinks.runs import publish, write_all
+from lendscope.sinks.stored import StoredTable, id_range_of
+from lendscope.sources.schemas import SCHEMAS
+from lendscope.sources.tables import SUFFIX
 
 CATALOG_KEY = ["db_id", "kind", "object_name", "field_name"]
 
 
+def stored_catalog(spark: SparkSession, output: str) -> StoredTable:
+    """The catalog that captures keep up to date, with its snapshots dealt to many partitions."""
+    partition = id_range_of("db_id", bits=0)
+    return StoredTable(spark, f"{output}/catalog_rows", SCHEMAS["catalog_rows"], partition)
+
+
 def capture_catalog(system_rows: DataFrame, output: str) -> DataFrame:
-    """Publish a catalog of these snapshots and the output's other ones, and return it."""
-    spark = system_rows.sparkSession
-    latest = latest_run(spark, output)
-    earlier = TableFolder(spark, latest.path).read("catalog_rows") if latest else None
-    with new_run(spark, output) as run:
-        return write_catalog(system_rows, run.path, earlier)
+    """Put these snapshots in the output's catalog, in place of any with their ids, and return it.
+
+    Only the partitions that they fall into are read and written. Rows are judged as in
+    ``write_catalog``, and those ``set_aside`` are published as a run of the output.
+    """
+    catalog, set_aside = _sound_and_set_aside(system_rows)
+    stored = stored_catalog(system_rows.sparkSession, output)
+    given = catalog.where(F.col("kind") == "snapshot")
+    touched = stored.partitions_met(given)
+    earlier = stored.read(touched)
+    others = salted_join(earlier, given, ["db_id"], "left_anti", spread_by="object_name")
+    stored.replace(catalog.unionByName(others), touched)
+    publish(set_aside, output, "set_aside")
+    return stored.read()
 
 
-def write_catalog(
-    system_rows: DataFrame, folder: str, earlier: DataFrame | None = None
-) -> DataFrame:
+def write_catalog(system_rows: DataFrame, folder: str) -> DataFrame:
     """Write the table ``catalog_rows`` into a folder, and beside it the rows ``set_aside``.
 
     Equal rows count once. A row without a name is set aside, and so are all rows that say different
-    things about one object. Snapshots of an ``earlier`` catalog stay unless they are given again.
+    things about one object.
     """
-    judged = materialize(_judged(system_rows))
-    catalog = judged.where("is_sound").drop("is_sound")
-    set_aside = judged.where(~F.col("is_sound")).drop("is_sound")
-    if earlier is not None:
-        given = catalog.where(F.col("kind") == "snapshot")
-        others = salted_join(earlier, given, ["db_id"], "left_anti", spread_by="object_name")
-        catalog = catalog.unionByName(others)
+    catalog, set_aside = _sound_and_set_aside(system_rows)
     table = f"catalog_rows{SUFFIX}"
     return write_all(catalog.sparkSession, {table: catalog, "set_aside": set_aside}, folder)[table]
 
@@ -46,6 +54,11 @@ def captured_structure(system_rows: DataFrame) -> Catalog:
     return Catalog(materialize(_judged(structure).where("is_sound")))
 
 
+def _sound_and_set_aside(system_rows: DataFrame) -> tuple[DataFrame, DataFrame]:
+    judged, is_sound = materialize(_judged(system_rows)), F.col("is_sound")
+    return judged.where(is_sound).drop("is_sound"), judged.where(~is_sound).drop("is_sound")
+
+
 def _judged(system_rows: DataFrame) -> DataFrame:
     """The distinct rows, and whether each ``is_sound``, from a single shuffle of their texts."""
     # A name is only repeated with other padding, and rows without one are spread by their content.

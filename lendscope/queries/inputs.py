@@ -4,6 +4,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
+from lendscope.jobs.capture import stored_catalog
 from lendscope.operators.catalog.model import Catalog
 from lendscope.operators.lookups import Lookups
 from lendscope.sources.jdbc import Database
@@ -38,4 +39,8 @@ def read_lookups(spark: SparkSession, data_dir: str) -> Lookups:
 
 
 def read_catalog(spark: SparkSession, data_dir: str) -> Catalog:
+    """The catalog in a folder of tables, or in the output of ``catalog_capture``."""
+    captured = stored_catalog(spark, data_dir)
+    if captured.exists():
+        return Catalog(captured.read())
     return Catalog(TableFolder(spark, data_dir).read("catalog_rows"))

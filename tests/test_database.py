@@ -7,7 +7,6 @@ import pytest
 from pyspark.sql import functions as F
 
 from lendscope.queries import catalog, snapshot
-from lendscope.sinks.runs import latest_run
 from lendscope.sources.jdbc import Database
 from lendscope.sources.literals import small_table
 from lendscope.sources.system_tables import SYSTEM_PREFIX, SYSTEM_TABLES
@@ -83,5 +82,5 @@ def test_a_captured_catalog_has_every_system_row_and_feeds_the_other_jobs(spark,
     names = "object_name field_name relation_name field_source index_name const_name_uq".split()
     unpadded = original.withColumns({name: F.trim(name) for name in names})
     assert bag(captured.where(~is_header)) == bag(unpadded.where(~is_header))
-    inventory = catalog.column_inventory(spark, latest_run(spark, output).path)
+    inventory = catalog.column_inventory(spark, output)
     assert bag(inventory) == bag(catalog.column_inventory(spark, odd_dir).where("db_id = 1"))

@@ -6,6 +6,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.errors import PySparkException
 
+from lendscope.jobs.capture import stored_catalog
 from lendscope.queries import catalog, snapshot
 from lendscope.sinks.runs import latest_run
 from lendscope.sources.tables import TableFolder
@@ -55,9 +56,16 @@ def test_capture_trims_decodes_merges_and_sets_conflicts_aside(spark, tables, ou
     assert bag(set_aside, "kind") == {("procedure",): 2, ("trigger",): 1}
 
     again = tables(sys_rows=[system("index", index_name="NEW")])
+    before = set(stored_catalog(spark, output).read().inputFiles())
     replaced = catalog.catalog_capture(spark, again, output=output)
+    (untouched,) = before & set(replaced.inputFiles())
+    assert bag(spark.read.parquet(untouched), "db_id") == {(2,): 1}
     assert sorted(bag(replaced, "db_id", "object_name")) == [(1, "1"), (1, "NEW"), (2, "2")]
 
+    neighbour = tables(sys_rows=[system("index", db_id=1025, index_name="I")])
+    extended = catalog.catalog_capture(spark, neighbour, output=output)
+    assert bag(extended, "db_id") == {(1,): 2, (2,): 1, (1025,): 2}
+
 
 def blob(db_id, name, source):
     names = {"relation_name": "Persons ", "field_name": name, "field_source": source}
