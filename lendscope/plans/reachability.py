@@ -12,7 +12,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lendscope.plans.graphs import reverse
+from lendscope.plans.graphs import connected_components, label_ends, reverse, stored_edges
 from lendscope.plans.lineage import materialize
 from lendscope.plans.ordering import number_rows
 from lendscope.plans.propagation import NODE, is_own, propagate
@@ -29,8 +29,18 @@ def reach_summary(edges: DataFrame) -> DataFrame:
     """For every node with an edge: what it reaches by following edges.
 
     ``reach_count`` is the number of other nodes, ``max_depth`` the longest of the shortest paths
-    to them, and ``is_cyclic`` whether a path leads back to the node.
+    to them, and ``is_cyclic`` whether a path leads back to the node. If a graph has more targets
+    than a wave has bits, its connected components are searched side by side with the same bits.
     """
+    targets = edges.select("graph", "dst").distinct().groupBy("graph").count()
+    if targets.where(F.col("count") > WORDS_PER_WAVE * LANES * _LANE_BITS).isEmpty():
+        return _reach_summary(edges)
+    labelled = label_ends(edges, connected_components(edges), "component")
+    parts = stored_edges(labelled.select(F.struct("graph", "src_component"), "src", "dst"))
+    return _reach_summary(parts).withColumn("graph", F.col("graph.graph"))
+
+
+def _reach_summary(edges: DataFrame) -> DataFrame:
     lanes = list(zip(_lanes("own"), _lanes("heard")))
     others = sum(F.bit_count(_without(heard, own)) for own, heard in lanes)
     is_back = _any_set([heard.bitwiseAND(own) for own, heard in lanes])

@@ -181,6 +181,15 @@ def test_searches_in_several_waves_with_finished_ones_put_aside(spark, edges, mo
     test_count_reached(spark, edges)
 
 
+def test_the_components_of_a_large_graph_share_one_wave(spark, monkeypatch):
+    waves = Mock(wraps=reachability.propagate)
+    monkeypatch.setattr(reachability, "propagate", waves)
+    monkeypatch.setattr(reachability, "WORDS_PER_WAVE", 1)
+    triangles = small_table(spark, [(1, n, n - n % 3 + (n + 1) % 3) for n in range(900)], EDGES)
+    assert bag(reach_summary(triangles)) == {(1, n, 2, 2, True): 1 for n in range(900)}
+    assert waves.call_count == 1
+
+
 def test_a_deep_chain_takes_few_writes(spark, monkeypatch):
     writes = Mock(wraps=propagation.materialize_counting)
     monkeypatch.setattr(propagation, "materialize_counting", writes)
