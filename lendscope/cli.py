@@ -18,6 +18,7 @@ AREAS = (lending, ledger, payments, bureau, catalog, snapshot)
 
 _OPTION_SETTINGS: dict[Any, dict[str, Any]] = {
     bool: {"action": argparse.BooleanOptionalAction},
+    float: {"type": float},
     int: {"type": int},
     int | None: {"type": int},
     str: {},

@@ -33,7 +33,7 @@ _LEVEL_DOUBT = 2.0
 _WEIGHT_DECIMALS = 5
 
 # Inputs count up to this distance from typical, so that a mistyped value cannot sway the fit.
-_MAX_DISTANCE = 5.0
+MAX_DISTANCE = 5.0
 
 
 def _measures() -> dict[str, Column]:
@@ -50,7 +50,7 @@ def _measures() -> dict[str, Column]:
 
 def _terms() -> dict[str, Column]:
     """The measures as they enter the model."""
-    low, high = F.lit(-_MAX_DISTANCE), F.lit(_MAX_DISTANCE)
+    low, high = -F.col("max_distance"), F.col("max_distance")
     return {
         name: F.greatest(F.least(or_zero(measure.cast("double")), high), low)
         for name, measure in _measures().items()
@@ -58,11 +58,16 @@ def _terms() -> dict[str, Column]:
 
 
 def label_loans(
-    loans: DataFrame, persons: DataFrame, operations: DataFrame, test_from: date
+    loans: DataFrame,
+    persons: DataFrame,
+    operations: DataFrame,
+    test_from: date,
+    max_distance: float = MAX_DISTANCE,
 ) -> DataFrame:
     """Every loan with its inputs, ``is_late`` if it has repayments, and its ``fold``.
 
     Labelled loans issued before ``test_from`` are for training and later ones for testing.
+    Numeric inputs count up to ``max_distance`` from typical; infinity leaves them as they are.
     """
     is_late = F.col("late_repayments") > 0
     fold = (
@@ -77,6 +82,7 @@ def label_loans(
             "loan_id",
             fold.alias("fold"),
             is_late.alias("is_late"),
+            F.lit(float(max_distance)).alias("max_distance"),
             *MEASURED_COLUMNS,
             *CATEGORIES,
         )

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from lendscope.functions.validity import ACTIVE, in_state
 from lendscope.jobs.training import train_late_repayment
-from lendscope.models.late_repayment import label_loans
+from lendscope.models.late_repayment import MAX_DISTANCE, label_loans
 from lendscope.operators.lending import clients, debt, history, officers, recommendation
 from lendscope.operators.lending.officer_history import officer_history
 from lendscope.plans.sizing import prefilter
@@ -152,9 +152,15 @@ def state_history_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def late_repayment_model(
-    spark: SparkSession, data_dir: str, *, output: str | None = None, test_from: date = MID_YEAR
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    output: str | None = None,
+    test_from: date = MID_YEAR,
+    max_distance: float = MAX_DISTANCE,
 ) -> DataFrame:
     """Every loan's risk of late repayment, by a scorecard learned from the older loans."""
     inputs = read_tables(spark, data_dir, "loans", "persons", "operations")
-    scored = train_late_repayment(label_loans(*inputs, test_from), output or scratch_folder(spark))
+    labelled = label_loans(*inputs, test_from, max_distance)
+    scored = train_late_repayment(labelled, output or scratch_folder(spark))
     return scored.select("loan_id", "fold", "is_late", "risk")

@@ -1,3 +1,4 @@
+import math
 import random
 from collections import Counter
 
@@ -5,9 +6,12 @@ import numpy as np
 import pyarrow.parquet as pq
 import pytest
 
+from lendscope.models.late_repayment import SCORECARD_SCHEMA, label_loans, with_risk
 from lendscope.queries import catalog, lending
 from lendscope.queries.period import MID_YEAR
 from lendscope.queries.specs import spec_sql
+from lendscope.sources.literals import small_table
+from lendscope.sources.tables import read_tables
 from tests.builders import late_repayment
 from tests.support import bag, day, keyed, published, records, run_sql, table_rows
 
@@ -120,3 +124,14 @@ def test_each_of_many_rare_products_gets_its_own_weight(spark, tables, output, a
     assert all((row["risk"] > 0.5) == row["is_late"] for row in scored)
     scorecard = pq.read_table(published(spark, output, "scorecard"))
     assert bag(scorecard, "feature")[("product_code",)] == 200
+
+
+def test_far_inputs_are_limited_unless_the_limit_is_lifted(spark, tables):
+    person = {"client_id": 1, "points": 1600}
+    folder = tables(loans=[{"loan_id": 1, "client_id": 1}], persons=[person])
+    inputs = read_tables(spark, folder, "loans", "persons", "operations")
+    scorecard = small_table(spark, [("points", None, 0.1)], SCORECARD_SCHEMA)
+    for max_distance, log_odds in ((5, 0.5), (math.inf, 1)):
+        labelled = label_loans(*inputs, day(), max_distance)
+        (loan,) = records(with_risk(labelled, scorecard))
+        assert loan["risk"] == pytest.approx(1 / (1 + math.exp(-log_odds)))
