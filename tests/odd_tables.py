@@ -377,6 +377,9 @@ class _Maker:
                 yield row("segment", f"I{n}", field_name=field, field_position=self.one(0, 1))
         for name in some(PROCEDURES, 0.95):
             yield row("procedure", name, source_text=self.source())
+        for name in ("KEPT ", f"MOVED_{db_id}"):
+            text = "begin select a, b from t into :a, :b; suspend; end" + " -- again" * db_id
+            yield {"db_id": db_id, "kind": "procedure", "object_name": name, "source_text": text}
         for name in some(PROCEDURES, 0.6):
             text, table = self.one("", " ", "a b", "a\r\n\tb ", "A b"), self.one(*TABLES)
             owner = {"relation_name": table, "system_flag": self.flag(0)}

@@ -186,3 +186,10 @@ def test_orphan_rows_are_published_and_empty_tables_are_listed(spark, tables, ou
     assert summary["postings.debit_id"] == (0, 0, 0, 0)
     orphans = spark.read.parquet(str(published(spark, output, "orphans/debt_lines.loan_id")))
     assert keyed(orphans, "line_no", "loan_id") == {1: 7, 2: 7, 3: 8}
+
+
+def test_the_journal_comes_back_from_csv_as_it_went_but_for_empty_text(spark, tables):
+    memos = {1: 'a;"b"\r\nc\n', 2: " Привет ", 3: "", 4: None}
+    folder = tables(operations=[{"operation_id": n, "memo": memo} for n, memo in memos.items()])
+    returned = snapshot.operation_csv_round_trip(spark, folder)
+    assert keyed(returned, "operation_id", "memo") == memos | {3: None}
