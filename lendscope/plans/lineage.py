@@ -1,9 +1,10 @@
 """Keeping intermediate results in ways that survive the loss of an executor."""
 
+import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 
-from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from lendscope.sources.scratch import scratch_folder
@@ -28,6 +29,32 @@ def materialize_counting(rows: DataFrame, *conditions: Column) -> tuple[DataFram
     return stored, [seen.get[name] for name in counts]
 
 
+def materialize_in_buckets(rows: DataFrame, key: str, buckets: int) -> DataFrame:
+    """Like ``materialize``, so that joins and groupings by ``key`` need not shuffle these rows.
+
+    A task writes a file for each bucket that it meets, so the rows should be partitioned alike.
+    """
+    spark, name = rows.sparkSession, f"lendscope_{uuid.uuid4().hex}"
+    path = f"{scratch_folder(spark)}/rows"
+    rows.write.bucketBy(buckets, key).saveAsTable(name, format="parquet", path=path)
+    stored = spark.table(name)
+    # Only the name goes. The files stay, and the DataFrame has already learned their layout.
+    spark.sql(f"DROP TABLE {name}")
+    return stored
+
+
+@contextmanager
+def joining_by_buckets(spark: SparkSession) -> Iterator[None]:
+    """Within the block, buckets also serve the joins that have further keys beside theirs."""
+    setting = "spark.sql.requireAllClusterKeysForCoPartition"
+    previous = spark.conf.get(setting)
+    spark.conf.set(setting, "false")
+    try:
+        yield
+    finally:
+        spark.conf.set(setting, previous)
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Cache rows for the block. Their lineage stays, so lost blocks are computed again."""
