@@ -9,7 +9,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lendscope.llm import line_dedup, mixing, packing, settings, simhash, toxicity
-from lendscope.plans.lineage import materialize
+from lendscope.plans.lineage import joining_by_buckets, materialize, materialize_in_buckets
+from lendscope.plans.sizing import shuffle_partitions
+from lendscope.sinks.runs import publish
 from lendscope.sources.tables import read_tables
 
 
@@ -57,7 +59,25 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to the folder's documents, each reading the Parquet that the last wrote."""
+    _, last_stage = STAGES[-1]
+    return materialize(last_stage(spark, _prepared(spark, sf_dir), sf_dir))
+
+
+def publish_sequences(spark: SparkSession, sf_dir: str, output: str) -> DataFrame:
+    """Like ``run``, but publish the packed token ids themselves, ready for training."""
+    docs, capacity = _prepared(spark, sf_dir), settings.SEQUENCE_TOKENS
+    pieces = packing.cut_pieces(docs, settings.tokenizer_file(), capacity)
+    sequences = packing.assemble_sequences(packing.pack_pieces(pieces, capacity))
+    return publish(sequences, output, "sequences")
+
+
+def _prepared(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The texts are dealt to buckets of ids once, and after that only decisions are shuffled."""
     (docs,) = read_tables(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
+    buckets = shuffle_partitions(docs)
+    with joining_by_buckets(spark):
+        for index, (_, stage) in enumerate(STAGES[:-1]):
+            kept = stage(spark, docs, sf_dir)
+            arranged = kept if index else kept.repartition(buckets, "doc_id")
+            docs = materialize_in_buckets(arranged, "doc_id", buckets)
     return docs
