@@ -40,3 +40,8 @@ def keyed(docs: DataFrame, *columns: Column | str) -> DataFrame:
 def whole_row() -> Column:
     """All columns as one struct named ``row``, which ``select("row.*")`` unpacks again."""
     return F.struct("*").alias("row")
+
+
+def one_row_each(rows: DataFrame, key: list[str]) -> DataFrame:
+    """Per key, the ``row`` with the least hash."""
+    return rows.groupBy(key).agg(F.min_by("row", F.xxhash64(F.to_json("row"))).alias("row"))

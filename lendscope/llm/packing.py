@@ -96,7 +96,10 @@ def packing_manifest(docs: DataFrame, tokenizer_file: str, capacity: int = 2048)
 
 
 def assemble_sequences(packed: DataFrame) -> DataFrame:
-    """Join packed pieces into rows of ``sequence_id``, ``ids``, ``doc_ids`` and ``offsets``."""
+    """Join packed pieces into rows of ``sequence_id``, ``ids``, ``doc_ids`` and ``offsets``.
+
+    A document that was packed twice is listed twice. No pieces give no rows.
+    """
     pieces = F.sort_array(F.collect_list(F.struct("offset", "doc_id", "ids")))
     return packed.groupBy("sequence_id").agg(
         F.aggregate(pieces["ids"], F.lit(b""), lambda ids, more: F.concat(ids, more)).alias("ids"),

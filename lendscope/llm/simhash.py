@@ -8,7 +8,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lendscope.llm.corpus import ROW_KEY, keyed, utf8_text, whole_row
+from lendscope.llm.corpus import ROW_KEY, keyed, one_row_each, utf8_text, whole_row
 from lendscope.llm.hamming import spanning_links
 from lendscope.llm.pigeonhole import BITS, bit_matrix, cheapest_partitions
 from lendscope.plans.graphs import connected_components
@@ -74,11 +74,15 @@ def near_duplicate_groups(
 def drop_near_duplicates(
     docs: DataFrame, shingle_words: int = 4, max_distance: int = 4
 ) -> DataFrame:
-    """The document with the smallest id of each group, once, with all its columns."""
+    """The document with the smallest id of each group, once, with all its columns.
+
+    Odd rows are grouped as ``near_duplicate_groups`` says. Of rows equal in id and text, the one
+    with the least hash of all its columns stays, so reruns agree.
+    """
     groups = near_duplicate_groups(docs, shingle_words, max_distance)
     leaders = groups.where(F.col("doc_id") == F.col("component_id"))
     staying = keyed(docs, whole_row()).join(leaders, ROW_KEY, "left_semi")
-    return staying.dropDuplicates(ROW_KEY).select("row.*")
+    return one_row_each(staying, ROW_KEY).select("row.*")
 
 
 def _fingerprint(text: bytes, shingle_words: int) -> int:

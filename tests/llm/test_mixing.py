@@ -1,9 +1,12 @@
+import math
 import random
 from collections import Counter, defaultdict
+from fractions import Fraction
 
 import pytest
+from pyspark.sql import functions as F
 
-from lendscope.llm import queries
+from lendscope.llm import mixing, queries
 from lendscope.llm.mixing import Mixture, mix_sources, plan_mixture
 from lendscope.llm.settings import MIXTURE
 from tests.llm.corpora import odd_rows, table, with_ids
@@ -82,3 +85,16 @@ def test_sample_documents(spark, sample_dir):
     plan = queries.source_mixture(spark, sample_dir).toArrow()
     assert_mixes(plan, [(row["doc_id"], row["text"], row["source"]) for row in docs])
     assert all(row["taken"] == row["size"] * row["copies"] for row in records(plan))
+
+
+def test_copies_are_the_boundaries_that_a_plain_prefix_sum_crosses(spark):
+    chance = random.Random(0)
+    rows = [(n, "w " * chance.randrange(30), chance.choice("aaabcd")) for n in range(300)]
+    seed = F.lit(MIXTURE.seed)
+    lots = {"lot": F.xxhash64("doc_id", seed), "offset": F.xxhash64("source", seed)}
+    plan = records(plan_mixture(table(spark, rows, DOCS), MIXTURE).withColumns(lots))
+    unit, reach = 10**mixing._DIGITS, {}
+    for row in sorted(plan, key=lambda row: (row["size"], row["lot"])):
+        start = reach.get(row["source"], Fraction(row["offset"] % unit, unit))
+        reach[row["source"]] = start + Fraction(row["target"]) / row["source_size"]
+        assert row["copies"] == math.floor(reach[row["source"]]) - math.floor(start)

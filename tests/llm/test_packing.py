@@ -129,3 +129,8 @@ def test_other_columns_stay_and_oversized_pieces_are_refused(spark):
 def test_sample_documents(spark, sample_dir):
     rows = [(row["doc_id"], row["text"]) for row in table_rows(sample_dir, "documents")]
     assert assert_packs(queries.packed_sequences(spark, sample_dir), rows, 2048) > 0.99
+
+
+def test_no_pieces_assemble_into_no_sequences(spark):
+    pieces = cut_pieces(table(spark, []), tokenizer_file())
+    assert records(assemble_sequences(pack_pieces(pieces))) == []

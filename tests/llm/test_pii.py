@@ -115,7 +115,11 @@ def test_a_long_chain_of_cues_is_followed_to_its_end_like_the_plain_bootstrap(sp
     texts += [f"rival cue 10.0.0.{n}" for n in range(80)]
     texts += [f"rival cue x-{n:05d}" for n in range(81)]
     known = plain_bootstrap(texts)
-    assert "xxxxx-00079" in known and "x-00080" not in known
+    assert [known[value][1] for value in ("xxxxx-00079", "x-00079", "x-00080")] == [
+        "phone",
+        "phone",
+        "ip",
+    ]
     found = keyed(find_personal_data(table(spark, enumerate(texts))).documents, "doc_id", "spans")
     for doc_id, text in enumerate(texts):
         accepted = [known[value] for value in [text.partition("cue ")[2]] if value in known]

@@ -1,15 +1,19 @@
 """The abusive word in these tests is made up."""
 
+import zlib
+
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from lendscope.plans.lineage import materialize
+from lendscope.plans.lineage import joining_by_buckets, materialize, materialize_in_buckets
+from lendscope.plans.sizing import shuffle_partitions
 from lendscope.sources.literals import small_table
 from tests.llm.corpora import odd_rows, prose, table, with_ids
 from tests.llm.test_packing import assert_packs
 from tests.llm.test_toxicity import LABELS, labelled_corpus
-from tests.support import bag, records
+from tests.support import bag, keyed, published, records, settings
 
 
 def write_corpus(spark, folder, rows, labels):
@@ -17,20 +21,26 @@ def write_corpus(spark, folder, rows, labels):
     docs = table(spark, rows).withColumns({"source": source, "n_chars": F.length("text")})
     docs.write.parquet(f"{folder}/documents.parquet")
     small_table(spark, labels, LABELS).write.parquet(f"{folder}/labels.parquet")
-    return spark.read.parquet(f"{folder}/documents.parquet")
 
 
 @pytest.fixture(scope="module")
-def stages(spark, tmp_path_factory):
-    """The input and every stage's result, for a corpus with odd rows and planted cases."""
+def corpus(spark, tmp_path_factory):
+    """A folder of documents with odd rows and planted cases."""
     folder = str(tmp_path_factory.mktemp("corpus"))
     rows, labels = labelled_corpus(range(2000, 2160))
     article = prose(-1, 3000)
     rows += [*odd_rows(), (20, article), (21, f"{article} indeed")]
-    docs = write_corpus(spark, folder, rows, labels)
+    write_corpus(spark, folder, rows, labels)
+    return folder
+
+
+@pytest.fixture(scope="module")
+def stages(spark, corpus):
+    """The input and every stage's result."""
+    docs = spark.read.parquet(f"{corpus}/documents.parquet")
     results = {"input": docs.toArrow()}
     for name, stage in corpus_pipeline.STAGES:
-        docs = materialize(stage(spark, docs, folder))
+        docs = materialize(stage(spark, docs, corpus))
         results[name] = docs.toArrow()
     return results
 
@@ -76,3 +86,31 @@ def test_every_row_of_the_mix_is_packed(stages):
 def test_an_empty_corpus_gives_no_sequences(spark, tmp_path):
     write_corpus(spark, tmp_path, [], [])
     assert records(corpus_pipeline.run(spark, str(tmp_path))) == []
+
+
+def test_published_token_ids_are_those_that_the_last_stage_places(spark, corpus, stages, output):
+    corpus_pipeline.publish_sequences(spark, corpus, output)
+    ids = keyed(pq.read_table(published(spark, output, "sequences")), "sequence_id", "ids")
+    pieces = records(stages["best_fit_packing"])
+    assert sum(map(len, ids.values())) == sum(4 * piece["length"] for piece in pieces)
+    for piece in pieces:
+        own = ids[piece["sequence_id"]][4 * piece["offset"] :][: 4 * piece["length"]]
+        assert zlib.crc32(own) == piece["ids_crc32"]
+
+
+def test_the_middle_stages_shuffle_no_text_of_bucketed_documents(spark, corpus):
+    rows = [(n, prose(n), "site") for n in range(20)]
+    docs = small_table(spark, rows, "doc_id long, text string, source string")
+    docs = materialize_in_buckets(docs, "doc_id", shuffle_partitions(docs))
+
+    def shuffled_columns(plan):
+        children = plan.children()
+        below = [shuffled_columns(children.apply(at)) for at in range(children.size())]
+        own = plan.schema().fieldNames() if plan.nodeName() == "Exchange" else ()
+        return set(own).union(*below)
+
+    plain = {"spark.sql.adaptive.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+    with joining_by_buckets(spark), settings(spark, plain):
+        for _, stage in corpus_pipeline.STAGES[1:-1]:
+            plan = stage(spark, docs, corpus)._jdf.queryExecution().executedPlan()
+            assert shuffled_columns(plan) & {"doc_id", "text", "row"} == {"doc_id"}
