@@ -3,6 +3,7 @@
 import math
 from collections.abc import Callable, Iterator
 from functools import partial
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
@@ -11,21 +12,25 @@ from pyspark.sql import functions as F
 
 from lendscope.llm.pigeonhole import (
     BITS,
+    PARTITION_SHIFT,
     ProbePlanner,
     bit_matrix,
+    flips,
     group_correlated_bits,
     histograms,
 )
-from lendscope.plans.lineage import materialize_counting
-from lendscope.plans.skew import find_heavy_keys, salted_join
+from lendscope.plans.lineage import materialize, materialize_counting
+from lendscope.plans.sizing import shuffle_partitions
+from lendscope.plans.skew import find_heavy_keys, lookup_join, salted_join
 
 # Fingerprints under one key are verified in tiles of about this many on each side.
 TILE_SIDE = 2048
 
-_FINGERPRINTS_PER_TASK = 40_000
-_PAIRS_IN_MEMORY = 500_000
+# A task looks up about this many fingerprints among about this many keys.
+SHARD_PROBES = 1_000_000
+SHARD_KEYS = 500_000
 
-Keys = Callable[[np.ndarray], Iterator[tuple[np.ndarray, np.ndarray]]]
+_PAIRS_IN_MEMORY = 500_000
 
 
 def spanning_links(
@@ -41,12 +46,13 @@ def spanning_links(
     if not count:
         return fingerprints.select("fingerprint", "fingerprint").toDF("src", "dst")
     planner = plan_probes(fingerprints, count, max_distance, partitions)
-    index, (entries,) = materialize_counting(_keyed(fingerprints, planner.index_keys), F.lit(True))
-    # Probes outnumber fingerprints by far, so those are spread over more tasks than usual.
-    spread = fingerprints.repartition(math.ceil(count / _FINGERPRINTS_PER_TASK), "fingerprint")
-    probes = _promising(_keyed(spread, planner.probe_keys), index, entries, max_distance)
+    index, (entries,) = materialize_counting(_indexed(fingerprints, planner), F.lit(True))
+    shards = max(count // SHARD_KEYS, shuffle_partitions(index) // (2 * partitions))
+    shard_bits = min(shards.bit_length(), BITS // partitions)
+    probes = _promising(index, shard_bits, math.ceil(BITS / partitions), max_distance)
     hits, (hit_count,) = materialize_counting(probes, F.lit(True))
-    sides = hits.withColumn("is_probe", F.lit(True)).union(index.select("*", F.lit(False)))
+    members = index.select("key", "fingerprint", F.lit(False))
+    sides = hits.withColumn("is_probe", F.lit(True)).union(members)
     tiles = _tiles(sides, hit_count + entries)
     return tiles.mapInArrow(partial(_verify, max_distance), "src long, dst long")
 
@@ -81,33 +87,90 @@ def _summed(fingerprints: DataFrame, tally: Callable[[np.ndarray], np.ndarray])
     return total
 
 
-def _keyed(fingerprints: DataFrame, keys_of: Keys) -> DataFrame:
+def _indexed(fingerprints: DataFrame, planner: ProbePlanner) -> DataFrame:
+    """Each fingerprint under its ``key`` in every partition, with its ``threshold`` there."""
+
     def emit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for keys, owners in keys_of(batch["fingerprint"].to_numpy()):
-                yield pa.record_batch({"key": keys, "fingerprint": owners})
+            owners = batch["fingerprint"].to_numpy()
+            for keys, thresholds in zip(planner.keys(owners), planner.thresholds(owners)):
+                yield pa.record_batch({"key": keys, "fingerprint": owners, "threshold": thresholds})
 
-    return fingerprints.mapInArrow(emit, "key long, fingerprint long")
+    return fingerprints.mapInArrow(emit, "key long, fingerprint long, threshold long")
 
 
-def _promising(probes: DataFrame, index: DataFrame, entries: int, max_distance: int) -> DataFrame:
-    """The probes whose key may hold a smaller fingerprint within the distance.
+def _promising(index: DataFrame, shard_bits: int, key_bits: int, max_distance: int) -> DataFrame:
+    """The keys within a fingerprint's thresholds that may hold a smaller one within the distance.
 
-    Bits on which all of a key's members agree give a lower bound on the distance to any of them.
+    The index is sharded by the lowest bits of its keys. A fingerprint is sent once to each shard
+    that its threshold lets it reach, and the other bits are flipped there, so most probes are never
+    rows. A crowded shard is dealt to a grid of tasks.
     """
+    key, is_probe = F.col("key"), F.col("varying").isNull()
+    threshold, flip = F.col("threshold"), F.col("flip")
+    routes = [flips(shard_bits, distance) for distance in range(max_distance + 1)]
+    reach = F.get(F.lit(list(accumulate(map(len, routes)))), threshold.cast("int"))
+    probes = (
+        index.where(threshold >= 0)
+        .withColumn("flip", F.explode(F.slice(_longs(np.concatenate(routes)), 1, reach)))
+        .withColumns({"key": key.bitwiseXOR(flip), "threshold": threshold - F.bit_count(flip)})
+        .drop("flip")
+    )
     summaries = index.groupBy("key").agg(
-        F.min("fingerprint").alias("least"),
+        F.min("fingerprint").alias("fingerprint"),
         F.bit_or("fingerprint").bitwiseXOR(F.bit_and("fingerprint")).alias("varying"),
     )
-    hot = find_heavy_keys(probes, ["key"], entries)
-    differing = F.col("fingerprint").bitwiseXOR(F.col("least")).bitwiseAND(F.bitwise_not("varying"))
+    shard = key.bitwiseAND(-1 << PARTITION_SHIFT | (1 << shard_bits) - 1)
+    sides = probes.unionByName(materialize(summaries), True).withColumn("shard", shard)
+    grids = sides.groupBy("shard").agg(
+        F.ceil(F.count_if(is_probe) / SHARD_PROBES).alias("rows"),
+        F.ceil(F.count_if(~is_probe) / SHARD_KEYS).alias("columns"),
+    )
+    grids = materialize(grids.where(F.col("rows") * F.col("columns") > 0))
+
+    def lanes(is_dealt: Column, count: str) -> Column:
+        own = F.array(F.pmod(F.xxhash64("fingerprint"), count))
+        return F.explode(F.when(is_dealt, own).otherwise(F.sequence(F.lit(0), F.col(count) - 1)))
+
+    def probe(cell: pa.Table) -> pa.Table:
+        return _probe_shard(cell, shard_bits, key_bits, max_distance)
+
     return (
-        salted_join(probes, summaries, ["key"], spread_by="fingerprint", hot=hot)
-        .where((F.col("least") < F.col("fingerprint")) & (F.bit_count(differing) <= max_distance))
-        .select("key", "fingerprint")
+        lookup_join(sides, grids, ["shard"], spread_by="fingerprint")
+        .withColumn("row", lanes(is_probe, "rows"))
+        .withColumn("column", lanes(~is_probe, "columns"))
+        .drop("rows", "columns")
+        .groupBy("shard", "row", "column")
+        .applyInArrow(probe, "key long, fingerprint long")
     )
 
 
+def _probe_shard(cell: pa.Table, shard_bits: int, key_bits: int, max_distance: int) -> pa.Table:
+    """Bits on which all of a key's members agree bound the distance to any of them from below."""
+    summaries = cell.filter(cell["varying"].is_valid()).sort_by("key")
+    probes = cell.filter(cell["varying"].is_null()).sort_by("key")
+    held, least, varying = (summaries[own].to_numpy() for own in ("key", "fingerprint", "varying"))
+    found = [np.empty((2, 0), np.int64)]
+    for distance in range(max_distance + 1 if len(held) else 0):
+        probes = probes.filter(probes["threshold"].to_numpy() >= distance)
+        if not len(probes):
+            break
+        keys, owners = probes["key"].to_numpy(), probes["fingerprint"].to_numpy()
+        for flip in flips(key_bits - shard_bits, distance) << shard_bits:
+            places = np.searchsorted(held, keys ^ flip).clip(max=len(held) - 1)
+            is_hit = held[places] == keys ^ flip
+            places, hits = places[is_hit], owners[is_hit]
+            differing = ((hits ^ least[places]) & ~varying[places]).view(np.uint64)
+            is_near = (least[places] < hits) & (np.bitwise_count(differing) <= max_distance)
+            found.append(np.stack([held[places], hits])[:, is_near])
+    return pa.table(list(np.hstack(found)), names=["key", "fingerprint"])
+
+
+def _longs(values: np.ndarray) -> Column:
+    """A constant list from one literal, however long it is."""
+    return F.split(F.lit(",".join(map(str, values))), ",").cast("array<bigint>")
+
+
 def _tiles(sides: DataFrame, count: int) -> DataFrame:
     """Each probed key's ``probes`` and ``members``, in lists of about ``TILE_SIDE`` at most."""
     is_probe, fingerprints = F.col("is_probe"), F.col("fingerprints")

@@ -14,10 +14,13 @@ import numpy as np
 
 BITS = 64
 
+# A key is the number of a partition above the value of its bits.
+PARTITION_SHIFT = 32
+
 # Candidate counts are estimated from exact histograms of a few bits at a time.
 _HISTOGRAM_BITS = 11
 
-# A probe is a shuffled row, which costs about as much as verifying this many candidates.
+# A probe is a binary search, which costs about as much as verifying this many candidates.
 _PROBE_COST = 16
 
 
@@ -87,7 +90,7 @@ def allocate_thresholds(costs: np.ndarray) -> np.ndarray:
 
 
 class ProbePlanner:
-    """Turns fingerprints into index keys and probes, knowing how full the partitions are."""
+    """Turns fingerprints into index keys and thresholds, knowing how full the partitions are."""
 
     def __init__(self, groups: Sequence[Sequence[int]], counts: np.ndarray, max_distance: int):
         self.groups = groups
@@ -99,19 +102,11 @@ class ProbePlanner:
             for stretch, histogram in zip(stretches, counts, strict=True)
         }
 
-    def index_keys(self, fingerprints: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """Arrays of keys and of their fingerprints: one key in each partition."""
+    def keys(self, fingerprints: np.ndarray) -> Iterator[np.ndarray]:
+        """For each partition, the key of each fingerprint."""
         bits = bit_matrix(fingerprints)
         for partition, group in enumerate(self.groups):
-            yield _project(bits, group) | (partition << 32), fingerprints
-
-    def probe_keys(self, fingerprints: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """Like ``index_keys``, with every key that lies within a fingerprint's thresholds."""
-        own_keys = (keys for keys, _ in self.index_keys(fingerprints))
-        for group, keys, thresholds in zip(self.groups, own_keys, self.thresholds(fingerprints)):
-            for distance in range(thresholds.max(initial=-1) + 1):
-                flips, asks = _flips(len(group), distance), thresholds >= distance
-                yield (keys[asks, None] ^ flips).ravel(), fingerprints[asks].repeat(len(flips))
+            yield _project(bits, group) | (partition << PARTITION_SHIFT)
 
     def thresholds(self, fingerprints: np.ndarray) -> np.ndarray:
         """Each partition's threshold for each fingerprint."""
@@ -129,7 +124,7 @@ class ProbePlanner:
 
     def _shares_by_distance(self, histogram: np.ndarray, width: int) -> np.ndarray:
         values = np.arange(1 << width)[:, None]
-        near = [histogram[values ^ _flips(width, d)].sum(axis=1) for d in self.distances]
+        near = [histogram[values ^ flips(width, d)].sum(axis=1) for d in self.distances]
         return np.stack(near) / self.count
 
 
@@ -142,6 +137,7 @@ def _project(bits: np.ndarray, positions: Sequence[int]) -> np.ndarray:
     return bits[:, positions] @ (1 << np.arange(len(positions)))
 
 
-def _flips(width: int, distance: int) -> np.ndarray:
+def flips(width: int, distance: int) -> np.ndarray:
+    """All masks of ``width`` bits in which ``distance`` are set."""
     singles = [1 << bit for bit in range(width)]
     return np.fromiter(map(sum, combinations(singles, distance)), np.int64)

@@ -81,6 +81,8 @@ def test_keys_widen_before_chance_candidates_swamp_a_huge_corpus():
 @pytest.mark.parametrize(("distance", "partitions"), [(4, 3), (4, 2), (3, 2), (2, 5)])
 def test_links_connect_what_comparing_all_pairs_does(spark, monkeypatch, distance, partitions):
     monkeypatch.setattr(hamming, "TILE_SIDE", 16)
+    monkeypatch.setattr(hamming, "SHARD_KEYS", 40)
+    monkeypatch.setattr(hamming, "SHARD_PROBES", 150)
     chance = random.Random(distance)
 
     def near(value, flips, among=64):
