@@ -17,19 +17,21 @@ _IP = re.compile(r"[0-9](?<![0-9]{2})[0-9]*+(?:\.[0-9]++){3}")
 _CARD = re.compile(r"[0-9](?:[ -]?[0-9])++")
 _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 _NOT_DIGITS = re.compile(r"[^0-9]+")
-_DIGIT_OR_AT = re.compile(r"[0-9@]")
 
-# Groups of digits, or a token that holds a digit or an at sign.
+# Cloud access key ids, by their public prefixes.
+_ACCESS_KEY = re.compile(r"A[KS]IA[0-9A-Z]{16}")
+_ANY_HINT = re.compile(f"[0-9@]|{_ACCESS_KEY.pattern}")
+
+# Groups of digits, a token that holds a digit or an at sign, or an access key id.
 _CANDIDATE = re.compile(
     r"(?<![\w.%+@-])"
-    r"(?:\(?[0-9]{1,5}\)?(?:[ .-][0-9]{2,8})+(?![\w@])|(?=[A-Za-z._%+-]*+[0-9@])[\w.%+@-]*\w)"
+    r"(?:\(?[0-9]{1,5}\)?(?:[ .-][0-9]{2,8})+(?![\w@])|(?=[A-Za-z._%+-]*+[0-9@])[\w.%+@-]*\w"
+    rf"|{_ACCESS_KEY.pattern}\b)"
 )
 
 # A generated key switches between letters and digits far more often than any name or number does.
-# Cloud access key ids are told by their public prefixes.
 _RUNS = re.compile(r"[0-9]+|[A-Za-z]+")
 _LEAST_SECRET_RUNS = 12
-_ACCESS_KEY = re.compile(r"(?:AKIA|ASIA)[0-9A-Z]{16}")
 
 _WORD = re.compile(r"\w+")
 _CONTEXT_CHARACTERS = 80
@@ -48,7 +50,7 @@ def find_mentions(
     text: str, min_length: int = SHORTEST_CANDIDATE
 ) -> list[tuple[Mention, list[str]]]:
     """The seeds and the candidates that overlap none, each with the patterns it stands in."""
-    if not _DIGIT_OR_AT.search(text):
+    if not _ANY_HINT.search(text):
         return []
     seeds = sorted(find_seeds(text))
     reaches = [0, *accumulate((seed.end for seed in seeds), max)]

@@ -127,6 +127,17 @@ def test_a_long_chain_of_cues_is_followed_to_its_end_like_the_plain_bootstrap(sp
         assert spans == accepted
 
 
+def test_plainly_generated_keys_seed_a_context_that_finds_the_others(spark):
+    chance = random.Random(0)
+    keys = [f"{chance.getrandbits(96):024x}" for _ in range(100)] + ["deadbeef" * 2 + "12345678"]
+    texts = [f"{prose(n, 3)} unlock={key}" for n, key in enumerate(keys)]
+    texts += [f"see AKIA{'X' * 16}.", "model Zebra2000x is in stock"]
+    found = keyed(find_personal_data(table(spark, enumerate(texts))).documents, "doc_id", "spans")
+    kinds = [[span["kind"] for span in found[n]] for n in range(len(texts))]
+    assert kinds == [["secret"]] * 102 + [[]]
+    assert found[101][0]["is_seed"] and not found[100][0]["is_seed"]
+
+
 def test_numbers_that_pass_a_check_by_chance_do_not_vouch_for_their_lookalikes(spark):
     rows = [(n, f"invoice number {4000_0000_0000_0000 + n}") for n in range(300)]
     found = records(find_personal_data(table(spark, rows)).documents)
