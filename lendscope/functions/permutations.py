@@ -42,16 +42,19 @@ def permuted_id(value: Column, secret: str) -> Column:
         for by_digits in zip(*map(_grid, range(1, 20)))
     )
 
-    def one_round(state: Column, number: Column) -> Column:
-        digest = _digest(state.tweak, number, state.right)
-        shift = F.conv(F.substring(digest, 1, 15), 16, 10).cast("bigint")
-        size = F.when(number % 2 == 1, left_size).otherwise(right_size)
-        return _state(state.tweak, state.right, (state.left + shift) % size)
+    def moved(grid: Column) -> Column:
+        def one_round(state: Column, number: Column) -> Column:
+            size = grid.sizes[number % 2]
+            shift = F.pmod(F.xxhash64(_digest(grid.tweak, number, state.right)), size)
+            return _state(state.right, (state.left + shift) % size)
 
-    place, tweak = magnitude - least, F.concat_ws(":", _key(secret, "id"), sign * digits)
-    start = _state(tweak, F.call_function("div", place, right_size), place % right_size)
-    moved = F.aggregate(_rounds(), start, one_round, lambda end: end.left * right_size + end.right)
-    return F.when(value.isin(0, -_BIGINT_LIMIT), value).otherwise(sign * (least + moved))
+        place, width = magnitude - least, grid.sizes[1]
+        start = _state(F.call_function("div", place, width), place % width)
+        return F.aggregate(_rounds(), start, one_round, lambda end: end.left * width + end.right)
+
+    tweak = F.concat_ws(":", _key(secret, "id"), sign * digits).alias("tweak")
+    offset = let(F.struct(tweak, F.array(left_size, right_size).alias("sizes")), moved)
+    return F.when(value.isin(0, -_BIGINT_LIMIT), value).otherwise(sign * (least + offset))
 
 
 def permuted_text(text: Column, secret: str) -> Column:
@@ -61,28 +64,24 @@ def permuted_text(text: Column, secret: str) -> Column:
     differ anywhere get unrelated masks.
     """
 
-    def one_round(state: Column, number: Column) -> Column:
-        def shifted(digest: Column) -> Column:
-            return F.transform(state.left, lambda code, at: _shift(code, F.xxhash64(digest, at)))
-
-        digest = _digest(state.tweak, number, state.right.cast("string"))
-        return _state(state.tweak, state.right, let(digest, shifted))
-
-    def halves(codes: Column) -> Column:
-        middle = F.shiftright(F.size(codes), 1)
-        return _state(tweak, F.slice(codes, 1, middle), F.slice(codes, middle + 1, middle + 1))
+    def moved(given: Column) -> Column:
+        def one_round(state: Column, number: Column) -> Column:
+            digest = _digest(given.tweak, number, state.right.cast("string"))
+            return _state(state.right, let(digest, lambda own: _shifted(state.left, own)))
 
-    pattern = F.translate(text, _ALPHABET, "".join(own[0] * len(own) for own in _CLASSES))
-    tweak = _digest(_key(secret, "text"), pattern)
-    found = F.regexp_extract_all(text, F.lit(_REPLACEABLE), 0)
-    codes = F.transform(found, lambda character: F.instr(F.lit(_ALPHABET), character) - 1)
-    start = let(codes, halves)
-    moved = F.aggregate(_rounds(), start, one_round, lambda end: F.concat(end.left, end.right))
+        codes, middle = given.codes, F.shiftright(F.size(given.codes), 1)
+        start = _state(F.slice(codes, 1, middle), F.slice(codes, middle + 1, middle + 1))
+        return F.aggregate(_rounds(), start, one_round, lambda end: F.concat(end.left, end.right))
 
     def woven(gap: Column, code: Column) -> Column:
         return F.concat_ws("", gap, F.substring(F.lit(_ALPHABET), code + 1, 1))
 
-    return F.array_join(F.zip_with(F.split(text, _REPLACEABLE), moved, woven), "")
+    pattern = F.translate(text, _ALPHABET, "".join(own[0] * len(own) for own in _CLASSES))
+    tweak = _digest(_key(secret, "text"), pattern).alias("tweak")
+    found = F.regexp_extract_all(text, F.lit(_REPLACEABLE), 0)
+    places = F.transform(found, lambda character: F.instr(F.lit(_ALPHABET), character) - 1)
+    masked = let(F.struct(tweak, places.alias("codes")), moved)
+    return F.array_join(F.zip_with(F.split(text, _REPLACEABLE), masked, woven), "")
 
 
 def _grid(digits: int) -> tuple[int, int, int]:
@@ -93,21 +92,25 @@ def _grid(digits: int) -> tuple[int, int, int]:
     return least, count // right_size, right_size
 
 
-def _shift(code: Column, amount: Column) -> Column:
-    """Move a place in the alphabet around its class."""
-    shifted = F.lit(None)
-    for first, own in zip(accumulate(map(len, _CLASSES), initial=0), _CLASSES):
-        moved = first + (code - first + F.pmod(amount, F.lit(len(own)))) % len(own)
-        shifted = F.when(code >= first, moved.cast("int")).otherwise(shifted)
-    return shifted
+def _shifted(codes: Column, digest: Column) -> Column:
+    """Move each place in the alphabet around its class, by an amount of its own."""
+
+    def shift(code: Column, index: Column) -> Column:
+        shifted, amount = F.lit(None), F.xxhash64(digest, index)
+        for first, own in zip(accumulate(map(len, _CLASSES), initial=0), _CLASSES):
+            moved = first + (code - first + F.pmod(amount, F.lit(len(own)))) % len(own)
+            shifted = F.when(code >= first, moved.cast("int")).otherwise(shifted)
+        return shifted
+
+    return F.transform(codes, shift)
 
 
-def _state(tweak: Column, left: Column, right: Column) -> Column:
-    return F.struct(tweak.alias("tweak"), left.alias("left"), right.alias("right"))
+def _state(left: Column, right: Column) -> Column:
+    return F.struct(left.alias("left"), right.alias("right"))
 
 
 def _rounds() -> Column:
-    return F.sequence(F.lit(1), F.lit(ROUNDS))
+    return F.sequence(F.lit(0), F.lit(ROUNDS - 1))
 
 
 def _digest(*parts: Column) -> Column:

@@ -1,14 +1,15 @@
 """Following pointers between the rows of several tables until no new row turns up."""
 
 from collections.abc import Sequence
-from functools import reduce
+from functools import cache, reduce
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lendscope.plans.lineage import materialize, materialize_counting
-from lendscope.plans.skew import lookup_join, salted_join
+from lendscope.plans.lineage import materialize_counting
+from lendscope.plans.sizing import are_few
+from lendscope.plans.skew import HotKeys, find_hot_keys, salted_join
 
 MEMBER = ["kind", "id"]
 
@@ -35,13 +36,21 @@ def newly_reached(start: DataFrame, pointers: Sequence[Pointers], *, downward: b
     near, far = ("parent", "child") if downward else ("child", "parent")
     kinds = sorted({getattr(step, near) for step in pointers})
 
-    def stored(rows: DataFrame) -> tuple[DataFrame, set[str]]:
+    def stored(rows: DataFrame) -> tuple[DataFrame, dict[str, int]]:
         rows, (_, *counts) = materialize_counting(rows, F.lit(True), *map(_is_of, kinds))
-        return rows, {kind for kind, count in zip(kinds, counts) if count}
+        return rows, {kind: count for kind, count in zip(kinds, counts) if count}
+
+    @cache
+    def hot_keys(step: Pointers) -> HotKeys:
+        return find_hot_keys(step.rows, [near])
 
     def follow(step: Pointers) -> DataFrame:
-        ids = frontier.where(_is_of(getattr(step, near))).select(F.col("id").alias(near))
-        hits = lookup_join(step.rows, ids, [near], "left_semi", spread_by=far)
+        kind = getattr(step, near)
+        ids = frontier.where(_is_of(kind)).select(F.col("id").alias(near))
+        if are_few(live[kind]):
+            hits = step.rows.join(F.broadcast(ids), near, "left_semi")
+        else:
+            hits = salted_join(step.rows, ids, [near], spread_by=far, hot=hot_keys(step))
         return hits.select(F.lit(getattr(step, far)), far).toDF(*MEMBER)
 
     frontier, live = stored(start.select(MEMBER))
@@ -51,10 +60,10 @@ def newly_reached(start: DataFrame, pointers: Sequence[Pointers], *, downward: b
         reached = reduce(DataFrame.union, map(follow, due)).distinct()
         frontier, live = stored(reached.join(start.union(found), MEMBER, "left_anti"))
         found, passes = found.union(frontier), passes + 1
-        for index, chain in enumerate(chains):
-            if chain.child in live and passes >= _PASSES_WITHOUT_SHORTCUTS:
-                chains[index] = _doubled(chain)
-                steps.append(chains[index])
+        if passes >= _PASSES_WITHOUT_SHORTCUTS:
+            longer = list(filter(None, (_doubled(own) for own in chains if own.child in live)))
+            chains = longer + [own for own in chains if own.child not in live]
+            steps += longer
     return found
 
 
@@ -62,7 +71,11 @@ def _is_of(kind: str) -> Column:
     return F.col("kind") == kind
 
 
-def _doubled(step: Pointers) -> Pointers:
-    onward = step.rows.select("child", "parent").toDF("parent", "beyond")
-    joined = salted_join(step.rows, onward, ["parent"], spread_by="child")
-    return step._replace(rows=materialize(joined.select("child", F.col("beyond").alias("parent"))))
+def _doubled(step: Pointers) -> Pointers | None:
+    """Pointers that go twice as far, if any chain is that long."""
+    rows = step.rows.where(F.col("child") != F.col("parent"))
+    onward = rows.select("child", "parent").toDF("parent", "beyond")
+    joined = salted_join(rows, onward, ["parent"], spread_by="child")
+    longer = joined.select("child", F.col("beyond").alias("parent"))
+    longer, (count,) = materialize_counting(longer, F.lit(True))
+    return step._replace(rows=longer) if count else None

@@ -8,6 +8,7 @@ import os
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from lendscope.jobs.capture import captured_structure
 from lendscope.jobs.database_export import export_database
@@ -256,6 +257,8 @@ def reference_discovery(
     """Which columns refer to which keys, going by their values, and whether that is declared."""
     source = open_source(spark, data_dir)
     found = discover_references(_opened(source, tables, LINKED_TABLES), min_percent)
+    if isinstance(source, TableFolder) and "sys_rows" not in source.names():
+        return found.withColumn("is_declared", F.lit(False))
     catalog = captured_structure(system_rows_of(source, 1, None))
     return mark_declared(found, foreign_key_columns(catalog))
 

@@ -3,6 +3,7 @@
 import random
 import re
 from collections import Counter
+from unittest.mock import Mock
 
 import pytest
 from pyspark.sql import functions as F
@@ -81,13 +82,13 @@ def test_sampling_creates_no_orphan(spark, sample_dir, output):
 
 @pytest.mark.parametrize(("downward", "start"), [(True, 0), (False, 300)])
 def test_a_long_chain_takes_few_passes(spark, monkeypatch, downward, start):
-    passes, store = [], closure.materialize_counting
-    monkeypatch.setattr(closure, "materialize_counting", lambda *a: passes.append(1) or store(*a))
+    writes = Mock(wraps=closure.materialize_counting)
+    monkeypatch.setattr(closure, "materialize_counting", writes)
     links = spark.range(300).selectExpr("id + 1 AS child", "id AS parent")
     first = small_table(spark, [("t", start)], "kind string, id bigint")
     found = closure.newly_reached(first, [closure.Pointers("t", "t", links)], downward=downward)
     assert_rows(found, *(("t", n) for n in range(301) if n != start))
-    assert len(passes) < 15
+    assert sum(call.args[0].columns == closure.MEMBER for call in writes.call_args_list) < 15
 
 
 def test_a_malformed_reference_is_refused(spark, odd_dir):
