@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from lendscope.llm.corpus import ROW_KEY, identified, keyed, valid_text, whole_row
 from lendscope.plans.lineage import materialize
-from lendscope.plans.ordering import running_total_by_ranges, top_per_group
+from lendscope.plans.ordering import running_total_by_ranges
 from lendscope.plans.sizing import broadcast_if_small, collect_reference_rows
 from lendscope.sources.literals import small_table
 
@@ -66,7 +66,8 @@ def train_language_model(
     draw = F.pmod(F.xxhash64("text_hash"), F.col("texts"))
     sizes = F.broadcast(small_table(docs.sparkSession, languages, _LANGUAGES))
     thinned = texts.join(sizes, "lang").where(draw < 2 * max_training_rows + 20)
-    chosen = materialize(top_per_group(thinned, ["lang"], ["text_hash"], max_training_rows))
+    ranked = running_total_by_ranges(thinned, ["lang"], ["text_hash"], F.lit(1), "place")
+    chosen = materialize(ranked.where(F.col("place") <= max_training_rows))
     sample = labelled.join(broadcast_if_small(chosen), [*ROW_KEY, "lang"], "left_semi").distinct()
 
     share = min(dictionary_bytes, MAX_MODEL_BYTES // max(len(languages), 1))
