@@ -52,43 +52,43 @@ def code_blocks(html: Column) -> Column:
         return F.transform(F.filter(page.elements, is_wrapped), content)
 
     def in_page_order(tags: Column) -> Column:
-        return F.sort_array(F.concat(_closed_elements(tags, "pre"), _closed_elements(tags, "code")))
+        def of_name(is_pre: Column) -> Column:
+            return _closed_elements(F.filter(tags, lambda tag: tag.is_pre == is_pre))
 
-    elements = let(F.regexp_extract_all(html, F.lit(_CODE_TAG), 0), in_page_order)
+        return F.sort_array(F.flatten(F.transform(F.lit([True, False]), of_name)))
+
+    def described(text: Column, index: Column) -> Column:
+        return _record(at=index, opens=~text.startswith("</"), is_pre=text.rlike("^</?[pP]"))
+
+    found = F.regexp_extract_all(html, F.lit(_CODE_TAG), 0)
+    elements = let(F.transform(found, described), in_page_order)
     return let(F.struct(elements.alias("elements"), F.split(html, _CODE_TAG).alias("gaps")), blocks)
 
 
-def _closed_elements(tags: Column, name: str) -> Column:
-    """The indexes among ``tags`` of the ``opening`` and ``closing`` tag of each such element.
+def _closed_elements(tags: Column) -> Column:
+    """The ``opening`` and ``closing`` place of every element that the tags of one name make.
 
-    If a tag is the k-th of its direction and the n-th of its name, n - k opposite tags came
-    before it. That gives its depth without a stack, and sorting by depth brings partners together.
+    If a tag is the k-th of its direction and the n-th of all, n - k opposite tags came before it.
+    That gives its depth without a stack, and sorting by depth brings partners together.
     """
 
-    def with_depths(own: Column) -> Column:
-        def of_direction(opens: bool) -> Column:
-            def placed(tag: Column, rank: Column) -> Column:
-                depth = 2 * rank - tag.rank if opens else tag.rank - 2 * rank - 1
-                return _record(depth=depth, at=tag.at, opens=tag.opens)
+    def placed(tag: Column, rank: Column) -> Column:
+        depth = F.when(tag.opens, 2 * rank - tag.rank).otherwise(tag.rank - 2 * rank - 1)
+        return _record(depth=depth, tag=tag)
 
-            return F.transform(F.filter(own, lambda tag: tag.opens == opens), placed)
-
-        return F.sort_array(F.concat(of_direction(True), of_direction(False)))
+    def of_direction(opens: Column) -> Column:
+        ranked = F.transform(tags, lambda tag, rank: tag.withField("rank", rank))
+        return F.transform(F.filter(ranked, lambda tag: tag.opens == opens), placed)
 
     def paired(by_depth: Column) -> Column:
-        def element(tag: Column, index: Column) -> Column:
-            partner = F.get(by_depth, index + 1)
-            found = _record(opening=tag.at, closing=partner.at, is_pre=F.lit(name == "pre"))
-            return F.when(tag.opens & (partner.depth == tag.depth), found)
+        def element(own: Column, index: Column) -> Column:
+            tag, partner = own.tag, F.get(by_depth, index + 1)
+            found = _record(opening=tag.at, closing=partner.tag.at, is_pre=tag.is_pre)
+            return F.when(tag.opens & (partner.depth == own.depth), found)
 
         return F.filter(F.transform(by_depth, element), lambda found: found.isNotNull())
 
-    def ranked(tag: Column, rank: Column) -> Column:
-        return _record(at=tag.at, rank=rank, opens=~tag.text.startswith("</"))
-
-    numbered = F.transform(tags, lambda text, at: _record(text=text, at=at))
-    own = F.transform(F.filter(numbered, lambda tag: tag.text.rlike(f"(?i)^</?{name}")), ranked)
-    return let(let(own, with_depths), paired)
+    return let(F.sort_array(F.flatten(F.transform(F.lit([True, False]), of_direction))), paired)
 
 
 def _record(**fields: Column) -> Column:

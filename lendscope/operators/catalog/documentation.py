@@ -1,6 +1,6 @@
 """Documentation records, from the catalog and from its HTML export."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lendscope.functions.lists import or_empty, sorted_set
@@ -27,6 +27,10 @@ PARAMETER_TAGS = {"in": '<tr class="in">', "out": '<tr class="out">'}
 
 def parse_pages(catalog: Catalog) -> DataFrame:
     """Each page's object kind, title, description, parameter counts and definition texts."""
+    return _described_pages(catalog, code_blocks(F.col("html")).alias("ddl"))
+
+
+def _described_pages(catalog: Catalog, *further: Column) -> DataFrame:
     html = F.col("html")
     return _titled_pages(catalog).select(
         "db_id",
@@ -35,7 +39,7 @@ def parse_pages(catalog: Catalog) -> DataFrame:
         "title",
         F.trim(element_text(html, "p")).alias("description"),
         *(count_tag(html, tag).alias(f"params_{way}") for way, tag in PARAMETER_TAGS.items()),
-        code_blocks(html).alias("ddl"),
+        *further,
     )
 
 
@@ -78,7 +82,7 @@ def document_tables(catalog: Catalog) -> DataFrame:
         .join(triggers, TABLE, "left")
         .join(neighbours, TABLE, "left")
         .withColumn("title", F.upper("table_name"))
-        .join(_first_pages(parse_pages(catalog), "table"), ["db_id", "title"], "left")
+        .join(_first_pages(_described_pages(catalog), "table"), ["db_id", "title"], "left")
         .select(
             *TABLE,
             "description",
@@ -149,7 +153,7 @@ def reconcile_procedure_lists(catalog: Catalog) -> DataFrame:
         catalog.procedures, exported_snapshots, ["db_id"], "left_semi", spread_by="procedure_name"
     ).select("db_id", F.upper("procedure_name"), F.lit(True))
     in_export = (
-        parse_pages(catalog)
+        _described_pages(catalog)
         .where(F.col("object_kind") == "procedure")
         .select("db_id", "title", F.lit(False))
     )

@@ -1,5 +1,6 @@
 """Listings of one small made-up schema, worked out by hand."""
 
+import random
 import time
 
 import pytest
@@ -193,3 +194,28 @@ def test_pages_full_of_unclosed_tags_are_parsed_whole_and_quickly(spark, tables)
     assert_rows(catalog.routine_parameter_listing(spark, folder))
     assert time.perf_counter() - started < 15
     assert list(blocks.values()) == [["last"]] * len(pages)
+
+
+def plain_blocks(tokens):
+    """The code blocks of a page that is given as its tags and texts, matched with two stacks."""
+    stacks, closings = {"pre": [], "code": []}, {}
+    for at, token in enumerate(tokens):
+        if token in ("<pre>", "<code>"):
+            stacks[token[1:-1]].append(at)
+        elif token.startswith("</") and stacks[token[2:-1]]:
+            closings[stacks[token[2:-1]].pop()] = at
+    return [
+        "".join(token for token in tokens[first:last] if not token.startswith("<"))
+        for first, last in sorted(closings.items())
+        if closings.get(first - 1) == last + 1 and tokens[first - 1] != tokens[first]
+    ]
+
+
+def test_code_blocks_equal_matching_tags_with_a_stack(spark, tables):
+    chance = random.Random(0)
+    parts = ["<pre> <code>", "</code> </pre>", "<code> <pre>", "</pre> </code>", "a", "b"]
+    parts += ["<pre>", "</pre>", "<code>", "</code>"]
+    pages = {str(n): " ".join(chance.choices(parts, k=12)).split() for n in range(2000)}
+    rows = [row("page", name, source_text="".join(tokens)) for name, tokens in pages.items()]
+    found = keyed(catalog.export_page_parsing(spark, tables(catalog_rows=rows)), "page", "ddl")
+    assert found == {name: plain_blocks(tokens) for name, tokens in pages.items()}
