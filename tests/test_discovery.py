@@ -16,8 +16,8 @@ from tests.support import arrow_schema, assert_rows, bag, csv_records, keyed, pu
 
 
 def test_shapes_and_check_digits(spark):
-    values = ["a.b+c@d-e.org", "a@b", "+7 (555) 010-00-00", "ab 1234567", "1" * 20, "7707083893"]
-    values += ["7707083894", "4111 1111 1111 1111", "4111111111111112", "4222222222222"]
+    values = ["a.b+c@d-e.org", "a@b", "+7 (555) 010-00-00", "ab 1234567", "1" * 20, "1234567894"]
+    values += ["1234567895", "4111 1111 1111 1111", "4111111111111112", "4222222222222"]
     values += ["a@b.c\n", "a@b" + ".c" * 50_000, " - ", "", None]
     table = small_table(spark, [(v, None, 1) for v in values], "`a.b` string, empty string, n int")
     found = scan_content({"t": table, "numbers": spark.range(3)})
