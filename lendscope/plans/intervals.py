@@ -82,14 +82,27 @@ def strongest_claims(claims: DataFrame, key: Sequence[str]) -> DataFrame:
 
     bounds = F.array(F.lit(_EVER), "first_day", F.col("last_day") + 1)
     cuts = claims.select(*key, F.explode(bounds).alias("first_day")).distinct()
-    rivals = claims.groupBy(*key, *PERIOD).agg(F.max(F.struct("priority", "value")).alias("claim"))
-    pieces = timelines(cuts.withColumn("value", F.lit(True)))
+    strongest = F.max(F.struct("priority", "value")).alias("claim")
+    rivals = _in_standard_lengths(claims).groupBy(*key, *PERIOD).agg(strongest)
+    pieces = timelines(cuts.withColumn("value", F.col("first_day")))
     claimed = overlap_join(rivals, pieces, key, spread_by="claim", hot=find_hot_keys(claims, key))
     is_change = ~F.col("value").eqNullSafe(F.lag("value").over(by_day))
     return timelines(
-        claimed.unionByName(cuts, allowMissingColumns=True)
+        claimed.withColumn("first_day", F.col("value"))
+        .unionByName(cuts, allowMissingColumns=True)
         .groupBy(*key, "first_day")
         .agg(F.max("claim")["value"].alias("value"))
         .withColumn("is_change", is_change | (F.col("first_day") == _EVER))
         .where("is_change")
     )
+
+
+def _in_standard_lengths(claims: DataFrame) -> DataFrame:
+    """Each period as two, perhaps overlapping, whose length is a power of two.
+
+    However many claims a key has, few such periods then begin or end on any one day.
+    """
+    first, last = map(F.col, PERIOD)
+    span = F.call_function("shiftleft", F.lit(1), F.length(F.bin(last - first + 1)) - 1) - 1
+    halves = F.array_distinct(F.array(period(first, first + span), period(last - span, last)))
+    return claims.select(*claims.drop(*PERIOD).columns, F.inline(halves))
