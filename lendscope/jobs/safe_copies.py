@@ -7,11 +7,11 @@ from functools import cache, reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lendscope.functions.permutations import permuted_id
 from lendscope.jobs.declarations import read_declarations
 from lendscope.jobs.snapshot import folder_name
 from lendscope.operators.profiling.integrity import Reference
-from lendscope.operators.profiling.joinable_masks import JoinableMasks
-from lendscope.operators.profiling.masking import EXPORT_MASK, MaskPolicy, masked_copy
+from lendscope.operators.profiling.joinable_masks import BY_TYPE_ONLY, JoinableMasks
 from lendscope.operators.profiling.subset import KEPT_REFERENCES, OWNERSHIPS, closed_subset
 from lendscope.plans.concurrency import map_concurrently
 from lendscope.plans.lineage import materialize
@@ -30,28 +30,31 @@ def export_consistent_sample(
     output: str,
     ownerships: Sequence[Reference] = OWNERSHIPS,
     references: Sequence[Reference] = KEPT_REFERENCES,
-    policy: MaskPolicy = EXPORT_MASK,
+    masks: JoinableMasks = BY_TYPE_ONLY,
 ) -> DataFrame:
     """Publish the ``closed_subset`` of some rows as a masked CSV folder per table.
 
-    Columns that end in ``_id`` or take part in a reference are never masked. Returns the published
-    manifest: every sampled id, why it is there, and how many records were read back with it.
+    Columns that end in ``_id`` or take part in a reference stay as they are unless ``masks``
+    permutes them, which it must do at both ends of a reference. Returns the published manifest:
+    every sampled id as it was written, why it is there, and how many records were read back.
     """
     spark, read, links = source.spark, cache(source.read), [*ownerships, *references]
     tables = sorted({seed_table, *(name for link in links for name in (link.table, link.target))})
     joining = {end for link in links for end in (link[:2], link[2:])}
     joining |= {(name, read(name).columns[0]) for name in tables}
+    if torn := [link for link in links if masks.permutes(link.column) != masks.permutes(link.key)]:
+        raise ValueError(f"masking one end only would break {torn[0]}")
     members = materialize(closed_subset(read, seed_table, seeds, ownerships, references))
     text_blobs = read_declarations(source, tables).text_blobs
 
     def export(name: str, folder: str) -> DataFrame:
         table, path = read(name), f"{folder}/data/{folder_name(name)}"
         rows = table.select(table[0].cast("bigint").alias("row_id"), F.struct("*").alias("row"))
-        ids = members.where(F.col("table_name") == name).select("row_id")
+        ids = members.where(F.col("table_name") == name)
         sampled = lookup_join(rows, ids, ["row_id"], "left_semi", spread_by="row").select("row.*")
         plain = [c for c in table.columns if (name, c) in joining or c.lower().endswith("_id")]
-        own_policy = replace(policy, never=(*policy.never, *map(str.lower, plain)))
-        shown = masked_copy(sampled, own_policy, text_blobs.get(name, ()))
+        policy = replace(masks.policy, never=(*masks.policy.never, *map(str.lower, plain)))
+        shown = replace(masks, policy=policy).copy(sampled, text_blobs.get(name, ()))
         write_csv(shown, path)
         stored = read_csv(spark, path, shown.schema)
         return stored.select(F.lit(name), stored[0].cast("bigint")).toDF(*_ROW)
@@ -59,7 +62,10 @@ def export_consistent_sample(
     with new_run(spark, output) as run:
         written = map_concurrently(spark, lambda name: export(name, run.path), tables)
         counts = reduce(DataFrame.union, written).groupBy(_ROW).count()
-        manifest = members.join(counts, _ROW).withColumnRenamed("count", "rows_written")
+        permuted = [name for name in tables if masks.permutes(read(name).columns[0])]
+        mask = F.when(members.table_name.isin(permuted), permuted_id(members.row_id, masks.secret))
+        as_written = members.withColumn("row_id", F.coalesce(mask, "row_id"))
+        manifest = as_written.join(counts, _ROW).withColumnRenamed("count", "rows_written")
         return write_parquet(manifest, f"{run.path}/manifest")
 
 

@@ -35,6 +35,9 @@ class JoinableMasks:
     columns: Collection[str] = IDENTIFIERS
     policy: MaskPolicy = EXPORT_MASK
 
+    def permutes(self, name: str) -> bool:
+        return name.lower() in map(str.lower, self.columns)
+
     def copy(self, table: DataFrame, text_blobs: Collection[str] = ()) -> DataFrame:
         """The table's scalar columns, masked in one projection."""
         permuted = self._types(table)
@@ -72,9 +75,12 @@ class JoinableMasks:
 
     def _types(self, table: DataFrame) -> dict[str, str]:
         """The table's columns to permute, with the type of their masks."""
-        wanted, types = set(map(str.lower, self.columns)), {}
-        for column in (own for own in table.schema if own.name.lower() in wanted):
+        types = {}
+        for column in (own for own in table.schema if self.permutes(own.name)):
             if not isinstance(column.dataType, IntegralType | StringType):
                 raise TypeError(f"{column.name} is neither an integer nor a text")
             types[column.name] = "string" if isinstance(column.dataType, StringType) else "bigint"
         return types
+
+
+BY_TYPE_ONLY = JoinableMasks(secret="", columns=())

@@ -79,6 +79,17 @@ def _text_blobs(source: TableSource, table: str) -> Sequence[str]:
     return read_declarations(source, [table]).text_blobs.get(table, ())
 
 
+def _seeds(table: DataFrame, named: Sequence[int], one_in: int) -> DataFrame:
+    return table.where(table[0].isin(*named) if named else table[0] % one_in == 0)
+
+
+def _secret(key: str | None, output: str | None) -> str:
+    secret = key or os.getenv(MASK_KEY_VARIABLE) or TRIAL_KEY
+    if output and secret == TRIAL_KEY:
+        log.warning("anyone can undo masks made with the trial key; set %s", MASK_KEY_VARIABLE)
+    return secret
+
+
 def snapshot_export(
     spark: SparkSession,
     data_dir: str,
@@ -211,11 +222,10 @@ def consistent_sample_export(
 ) -> DataFrame:
     """Publish some loans, named or one in so many, with all that they own and refer to, masked."""
     source = open_source(spark, data_dir)
-    table = source.read(seed_table)
     return export_consistent_sample(
         source,
         seed_table,
-        table.where(table[0].isin(*seeds) if seeds else table[0] % one_in == 0),
+        _seeds(source.read(seed_table), seeds, one_in),
         output or scratch_folder(spark),
         [Reference.parse(text) for text in ownerships],
         [Reference.parse(text) for text in references],
@@ -232,14 +242,27 @@ def joinable_masked_copy(
     columns: Sequence[str] = IDENTIFIERS,
 ) -> DataFrame:
     """Publish tables whose identifiers are keyed masks that still join; return the masks used."""
-    secret = key or os.getenv(MASK_KEY_VARIABLE) or TRIAL_KEY
-    if output and secret == TRIAL_KEY:
-        log.warning("anyone can undo masks made with the trial key; set %s", MASK_KEY_VARIABLE)
-    source, masks = open_source(spark, data_dir), JoinableMasks(secret, columns)
+    source, masks = open_source(spark, data_dir), JoinableMasks(_secret(key, output), columns)
     chosen = _chosen(source, tables, MASKED_TABLES)
     return export_joinable_copy(source, chosen, masks, output or scratch_folder(spark))
 
 
+def masked_consistent_sample(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    output: str | None = None,
+    key: str | None = None,
+    seeds: Sequence[int] = (),
+    one_in: int = 20,
+    columns: Sequence[str] = (*IDENTIFIERS, "loan_id"),
+) -> DataFrame:
+    """Publish a consistent sample of loans whose loan, client and account ids are keyed masks."""
+    source, masks = open_source(spark, data_dir), JoinableMasks(_secret(key, output), columns)
+    loans, output = _seeds(source.read("loans"), seeds, one_in), output or scratch_folder(spark)
+    return export_consistent_sample(source, "loans", loans, output, masks=masks)
+
+
 def sensitive_content_scan(
     spark: SparkSession, data_dir: str, *, tables: Sequence[str] | None = None
 ) -> DataFrame:

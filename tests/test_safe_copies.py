@@ -13,6 +13,7 @@ from lendscope.operators.profiling.joinable_masks import IDENTIFIERS
 from lendscope.operators.profiling.subset import KEPT_REFERENCES
 from lendscope.plans import closure
 from lendscope.queries import snapshot
+from lendscope.queries.specs import spec_sql
 from lendscope.sinks.runs import latest_run
 from lendscope.sources.literals import small_table
 from tests.support import (
@@ -23,6 +24,7 @@ from tests.support import (
     keyed,
     published,
     records,
+    run_sql,
     table_rows,
 )
 
@@ -170,6 +172,25 @@ def test_a_masked_copy_joins_like_its_original_and_holds_no_key(spark, sample_di
     assert not [path for path in files_under(output) if b"made-up secret" in path.read_bytes()]
 
 
+def test_a_sample_under_keyed_masks_is_the_same_sample_and_still_joins(spark, sample_dir, output):
+    plain = bag(run_sql(sample_dir, spec_sql("consistent_sample_export")))
+    masks = masks_of(spark, {row[1] for row in plain}, "bigint", permuted_id)
+    permuted = ("loans", "debt_lines", "persons", "accounts")
+    assert_rows(
+        snapshot.masked_consistent_sample(spark, sample_dir, output=output, key="one"),
+        *((name, masks[n] if name in permuted else n, *rest) for name, n, *rest in plain),
+    )
+    owners = {row["loan_id"]: row["client_id"] for row in table_rows(sample_dir, "loans")}
+    exported = csv_records(published(spark, output, "data/loans"))
+    assert {(row["loan_id"], row["client_id"]) for row in exported} >= {
+        (str(masks[n]), str(masks[owners[n]]))
+        for name, n, *_ in plain
+        if name == "loans" and owners[n] in masks
+    }
+    with pytest.raises(ValueError, match="assignments.officer_id"):
+        snapshot.masked_consistent_sample(spark, sample_dir, columns=["client_id"])
+
+
 def test_a_column_that_cannot_be_permuted_is_refused(spark, odd_dir):
     with pytest.raises(TypeError, match="birth_date"):
         snapshot.joinable_masked_copy(spark, odd_dir, columns=["BIRTH_DATE"])
