@@ -34,7 +34,8 @@ def mine_collocations(
     it. ``rank`` orders a language by score, count and UTF-8 text, and ``words`` is its size.
 
     A null text counts as empty and a null language as ``und``. Every row counts, repeated or not,
-    with its whole text. Other columns are ignored; no rows give no rows.
+    with its whole text. Other columns are ignored; no rows give no rows. ``docs`` is read three
+    times and should be a stored table, so that a retried task also meets its rows in one order.
     """
     if max_words < 2 or min_count < 1:
         raise ValueError("a phrase has at least two words and occurs at least once")
