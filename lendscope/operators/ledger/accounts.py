@@ -29,7 +29,7 @@ def with_accounts(
     if hot and ledger is None:
         has_hot_side = hot.holds(["debit_id"]) | hot.holds(["credit_id"])
         joined = _join_hot_side_in_place(postings.where(has_hot_side), described, how, hot)
-        others = _join_each_side(postings.where(~has_hot_side), described, how, HotKeys())
+        others = _join_each_side(postings.where(~has_hot_side), described, how, hot.for_the_rest())
         joined = joined.unionByName(others)
     else:
         joined = _join_each_side(postings, described, how, hot)

@@ -51,9 +51,9 @@ def running_totals(
         hot = find_hot_keys(rows, group)
     if not hot:
         return _totals_by_window(rows, group, order, values)
-    ordinary = _totals_by_window(rows.where(~hot.holds(group)), group, order, values)
-    large = _totals_by_ranges(rows.where(hot.holds(group)), group, order, values)
-    return ordinary.unionByName(large)
+    crowded, others = hot.divide(rows, group)
+    ordinary = _totals_by_window(others, group, order, values)
+    return ordinary.unionByName(_totals_by_ranges(crowded, group, order, values))
 
 
 def running_total(

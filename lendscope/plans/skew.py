@@ -5,14 +5,14 @@ partition is large in bytes. So joins on a foreign key, where one value may be f
 the rest, go through ``salted_join`` or ``split_join``. Both are plain joins whenever no value is.
 """
 
-import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lendscope.plans.sizing import input_sizes, is_small, shuffle_partitions
+from lendscope.plans.lineage import materialize
+from lendscope.plans.sizing import MAX_BROADCAST_ROWS, input_sizes, is_small, shuffle_partitions
 
 # Session settings: the rows of one key that a task may take, and the input size up to which a
 # table is too small for skew to matter.
@@ -20,34 +20,59 @@ ROWS_PER_SLICE = "spark.lendscope.skew.rowsPerSlice"
 MIN_INPUT_BYTES = "spark.lendscope.skew.minInputBytes"
 _DEFAULTS = {ROWS_PER_SLICE: 100_000, MIN_INPUT_BYTES: 4 * 1024**2}
 
-# A key outside the hottest thousand holds under 0.1% of the rows and is joined unsplit.
+# So many keys are written into the plan. A longer list is kept in a table and joined.
 MAX_HOT_KEYS = 1000
+
+# A key that ranks lower still holds less than one task's share of a shuffle into as many tasks.
+_MAX_TABLED_KEYS = MAX_BROADCAST_ROWS
+
 MAX_SLICES = 4096
 _SIGHTINGS_PER_SLICE = 100
 _LEAST_HEAVY_ROWS = 256
-_SLICE = "_slice"
+_HASH, _SLICE, _SLICES = "_key_hash", "_slice", "_slices"
 
 
 @dataclass(frozen=True)
 class HotKeys:
-    """Hashes of the keys that are too frequent for one task, and how many ways to split each."""
+    """Hashes of the keys that are too frequent for one task, and how many ways to split each.
+
+    If there are more than ``MAX_HOT_KEYS``, these are only the hottest, and ``table`` has them all.
+    """
 
     hashes: tuple[int, ...] = ()
     slices: tuple[int, ...] = ()
+    table: DataFrame | None = None
 
     def __bool__(self) -> bool:
-        return bool(self.hashes)
+        return bool(self.hashes) or self.table is not None
 
     def holds(self, key: Sequence[Column | str]) -> Column:
+        """Whether a row's key is one of the hottest."""
         return F.xxhash64(*key).isin(*self.hashes)
 
-    def slices_of(self, key: Sequence[Column | str]) -> Column:
-        """The number of slices of a row's key: one unless it is hot."""
+    def for_the_rest(self) -> "HotKeys":
+        """What is still to be split among rows that have none of the hottest keys."""
+        return HotKeys(table=self.table)
+
+    def divide(self, rows: DataFrame, key: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+        """The rows with a hot key, and the others."""
+        if self.table is None:
+            return rows.where(self.holds(key)), rows.where(~self.holds(key))
+        return self._looked_up(rows, key, "left_semi"), self._looked_up(rows, key, "left_anti")
+
+    def with_slices(self, rows: DataFrame, key: Sequence[str]) -> DataFrame:
+        """Add the number of slices of each row's key: one unless it is hot."""
+        if self.table is not None:
+            return self._looked_up(rows, key, "left").fillna({_SLICES: 1})
         count = F.lit(1)
         for size in sorted(set(self.slices)):
             hashes = [value for value, own in zip(self.hashes, self.slices) if own == size]
             count = F.when(F.xxhash64(*key).isin(hashes), size).otherwise(count)
-        return count
+        return rows.withColumn(_SLICES, count)
+
+    def _looked_up(self, rows: DataFrame, key: Sequence[str], how: str) -> DataFrame:
+        hashed = rows.withColumn(_HASH, F.xxhash64(*key))
+        return hashed.join(F.broadcast(self.table), _HASH, how).drop(_HASH)
 
 
 def can_be_skewed(rows: DataFrame) -> bool:
@@ -75,18 +100,20 @@ def find_heavy_keys(rows: DataFrame, key: Sequence[str], row_count: int) -> HotK
 
 def _keys_above(rows: DataFrame, key: Sequence[str], rows_per_slice: int) -> HotKeys:
     fraction = min(1.0, _SIGHTINGS_PER_SLICE / rows_per_slice)
-    hottest = (
-        rows.select(F.xxhash64(*key).alias("key_hash"))
+    # Powers of two keep the expression that looks the number up short.
+    slices = F.least(4 * F.pow(2, F.ceil(F.log2("load"))), F.lit(MAX_SLICES)).cast("int")
+    ranked = (
+        rows.select(F.xxhash64(*key).alias(_HASH))
         .sample(fraction, seed=0)
-        .groupBy("key_hash")
-        .agg((F.count("*") / (fraction * rows_per_slice)).alias("slices"))
-        .where(F.col("slices") > 1)
-        .orderBy(F.desc("slices"))
-        .take(MAX_HOT_KEYS)
+        .groupBy(_HASH)
+        .agg((F.count("*") / (fraction * rows_per_slice)).alias("load"))
+        .where(F.col("load") > 1)
+        .orderBy(F.desc("load"), _HASH)
+        .select(_HASH, slices.alias(_SLICES))
     )
-    # Powers of two keep the expression that looks the number up short.
-    slices = (min(MAX_SLICES, 4 << math.ceil(math.log2(row.slices))) for row in hottest)
-    return HotKeys(tuple(row.key_hash for row in hottest), tuple(slices))
+    hottest = ranked.take(MAX_HOT_KEYS + 1)
+    table = materialize(ranked.limit(_MAX_TABLED_KEYS)) if len(hottest) > MAX_HOT_KEYS else None
+    return HotKeys(*zip(*hottest[:MAX_HOT_KEYS]), table=table)
 
 
 def salted_join(
@@ -107,10 +134,11 @@ def salted_join(
     hot = _checked_hot_keys(facts, lookup, key, how, hot)
     if not hot:
         return facts.join(lookup, list(key), how)
-    slices = hot.slices_of(key)
-    one_slice = F.pmod(F.hash(spread_by), slices)
-    repeated = lookup.withColumn(_SLICE, F.explode(F.sequence(F.lit(0), slices - 1)))
-    return facts.withColumn(_SLICE, one_slice).join(repeated, [*key, _SLICE], how).drop(_SLICE)
+    one_slice = F.pmod(F.hash(spread_by), _SLICES)
+    every_slice = F.explode(F.sequence(F.lit(0), F.col(_SLICES) - 1))
+    dealt = hot.with_slices(facts, key).withColumn(_SLICE, one_slice).drop(_SLICES)
+    repeated = hot.with_slices(lookup, key).withColumn(_SLICE, every_slice).drop(_SLICES)
+    return dealt.join(repeated, [*key, _SLICE], how).drop(_SLICE)
 
 
 def lookup_join(
@@ -137,10 +165,10 @@ def split_join(
     hot = _checked_hot_keys(facts, lookup, key, how, hot)
     if not hot:
         return facts.join(lookup, list(key), how)
-    is_hot = hot.holds(key)
-    # The key is unique, so no more than MAX_HOT_KEYS rows are broadcast.
-    in_place = facts.where(is_hot).join(F.broadcast(lookup.where(is_hot)), list(key), how)
-    return facts.where(~is_hot).join(lookup, list(key), how).unionByName(in_place)
+    (crowded, others), (popular, _) = hot.divide(facts, key), hot.divide(lookup, key)
+    # The key is unique, so no more than _MAX_TABLED_KEYS rows are broadcast.
+    in_place = crowded.join(F.broadcast(popular), list(key), how)
+    return others.join(lookup, list(key), how).unionByName(in_place)
 
 
 def _checked_hot_keys(

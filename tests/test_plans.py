@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from lendscope.plans import graphs, propagation, reachability, sizing, skew
 from lendscope.plans.forests import find_roots
-from lendscope.plans.ordering import number_rows_in_large_groups, running_total
+from lendscope.plans.ordering import number_rows, number_rows_in_large_groups, running_total
 from lendscope.plans.reachability import count_reached, reach_summary
 from lendscope.sources.literals import small_table
 from tests.support import bag, keyed, settings
@@ -48,6 +48,36 @@ def test_a_salted_join_spreads_a_hot_key_over_the_tasks(spark, facts, as_if_larg
     assert max(per_task.values()) < 100
 
 
+@pytest.fixture
+def many_hot_keys(spark, as_if_large, monkeypatch):
+    """Four keys, one of them null, hold a fifth of the rows each, and the plan may name one."""
+    monkeypatch.setattr(skew, "MAX_HOT_KEYS", 1)
+    keys = ([None, 1, 2, 3, n][n % 5] for n in range(1500))
+    return small_table(spark, enumerate(keys), "id int, key int")
+
+
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
+def test_joins_with_a_table_of_hot_keys_equal_the_plain_join(spark, many_hot_keys, how):
+    facts, rows = many_hot_keys, [(1, "a"), (2, "b"), (9, "c"), (None, "d")]
+    lookup, hot = small_table(spark, rows, "key int, v string"), skew.find_hot_keys(facts, ["key"])
+    assert (len(hot.hashes), hot.table.count()) == (1, 4)
+    expected = bag(facts.join(lookup, "key", how))
+    assert bag(skew.salted_join(facts, lookup, ["key"], how, spread_by="id", hot=hot)) == expected
+    assert bag(skew.split_join(facts, lookup, ["key"], how, hot=hot)) == expected
+
+
+def test_hot_keys_that_the_plan_cannot_name_are_split_too(spark, many_hot_keys):
+    facts = many_hot_keys
+    joined = skew.salted_join(facts, facts.groupBy("key").count(), ["key"], "left", spread_by="id")
+    with settings(spark, {"spark.sql.shuffle.partitions": "16"}):
+        numbered = number_rows(facts, ["key"], ["id"], "n")
+        assert max(bag(joined.select(F.spark_partition_id())).values()) < 200
+    window = Window.partitionBy("key").orderBy("id")
+    assert bag(numbered) == bag(facts.withColumn("n", F.row_number().over(window)))
+    crowded, others = skew.find_hot_keys(facts, ["key"]).for_the_rest().divide(facts, ["key"])
+    assert (crowded.count(), others.count()) == (1200, 300)
+
+
 def test_hot_keys_are_found_only_in_large_inputs(spark, facts):
     assert not skew.find_hot_keys(facts, ["key"])
     large = spark.range(3_000_000).select(F.when(F.col("id") % 3 > 0, F.col("id")).alias("key"))
