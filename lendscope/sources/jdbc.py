@@ -3,10 +3,22 @@
 from collections.abc import Mapping
 from contextlib import closing
 from dataclasses import dataclass, field
+from datetime import date, datetime
+from decimal import Decimal
 
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql.types import IntegralType
 
+# JDBC's codes for the types, other than integers, by which a database can sort.
+_SORTABLE_TYPES = {
+    1: "CHAR",
+    2: "NUMERIC",
+    3: "DECIMAL",
+    12: "VARCHAR",
+    91: "DATE",
+    93: "TIMESTAMP",
+}
+
 
 @dataclass(frozen=True)
 class Database:
@@ -35,15 +47,21 @@ class Database:
     def read(self, name: str, split_by: str | None = None) -> DataFrame:
         """A table with the schema that the database declares, read in ranges of a column.
 
-        The column is ``split_by``, or else an integer column, one of the key if possible. The outer
-        ranges are open and the first takes the nulls, so every row is read exactly once.
+        The column is ``split_by``, or else an integer column, or else any that can be sorted; one
+        of the key if possible. Integers are cut evenly between their extremes. Other values are cut
+        at evenly spaced rows, which the database finds with the standard ``OFFSET`` clause. The
+        outer ranges are open and the first takes the nulls, so every row is read exactly once.
         """
         reader = self._reader().option("dbtable", _quoted(name))
         table = reader.load()
         integers = [f.name for f in table.schema if isinstance(f.dataType, IntegralType)]
-        column = split_by or next((c for c in self.key(name) + integers if c in integers), None)
+        usable = integers or self._sortable_columns(name)
+        column = split_by or next((c for c in self.key(name) + usable if c in usable), None)
         if column is None or self.connections == 1:
             return table
+        if column not in integers:
+            ranges = _ranges(_quoted(column), self._cuts(name, column))
+            return reader.jdbc(self.url, _quoted(name), predicates=ranges) if ranges else table
         key = _quoted(column)
         low, high = self._query(
             f"SELECT MIN({key}) AS lo, MAX({key}) AS hi FROM {_quoted(name)}"
@@ -60,6 +78,34 @@ class Database:
     def row_count(self, name: str) -> int:
         return int(self._query(f"SELECT COUNT(*) AS n FROM {_quoted(name)}").first()[0])
 
+    def _sortable_columns(self, name: str) -> list[str]:
+        wanted = ["TABLE_NAME", "COLUMN_NAME", "DATA_TYPE"]
+        found = self._describe("getColumns", [name, "%"], wanted)
+        return [own for table, own, code in found if table == name and int(code) in _SORTABLE_TYPES]
+
+    def _cuts(self, name: str, column: str) -> list[str]:
+        """As SQL, the distinct values at which to cut a column, each sought from the one before."""
+        key, cuts = _quoted(column), []
+        step = self.row_count(name) // self.connections
+        while len(cuts) < self.connections - 1:
+            onward = f"{key} > {cuts[-1]}" if cuts else f"{key} IS NOT NULL"
+            found = self._query(
+                f"SELECT {key} FROM {_quoted(name)} WHERE {onward}"
+                f" ORDER BY {key} OFFSET {step} ROWS FETCH FIRST 1 ROW ONLY"
+            ).first()
+            if found is None:
+                break
+            cuts.append(self._literal(found[0]))
+        return cuts
+
+    def _literal(self, value: str | date | Decimal | float) -> str:
+        if isinstance(value, str):
+            dialects = self.spark._jvm.org.apache.spark.sql.jdbc.JdbcDialects
+            return dialects.get(self.url).compileValue(value)
+        if isinstance(value, date):
+            return f"{{ts '{value}'}}" if isinstance(value, datetime) else f"{{d '{value}'}}"
+        return f"{value:f}"
+
     def _describe(self, call: str, arguments: list[str | None], columns: list[str]) -> list[list]:
         """The given columns of what a JDBC metadata call says about the current schema."""
         jvm = self.spark._jvm
@@ -84,5 +130,14 @@ class Database:
         )
 
 
+def _ranges(key: str, cuts: list[str]) -> list[str]:
+    """Conditions of which each row meets exactly one, however the database orders the cuts."""
+    if not cuts:
+        return []
+    below, beyond = ([f"{key} {sign} {cut}" for cut in cuts] for sign in ("<", ">="))
+    later = (" AND ".join(beyond[:at] + below[at : at + 1]) for at in range(1, len(cuts) + 1))
+    return [f"({below[0]} OR {key} IS NULL)", *later]
+
+
 def _quoted(identifier: str) -> str:
     return '"' + identifier.replace('"', '""') + '"'

@@ -53,6 +53,30 @@ def test_a_database_is_read_in_parallel_and_can_be_exported(spark, database):
     assert keyed(manifest, "table_name", "rows_written", "rows_total") == {"CONTRACTS": (3, 7)}
 
 
+@pytest.mark.parametrize("split_by", [None, "NOTE", "AMOUNT", "SEEN"])
+def test_a_table_without_integers_is_read_in_even_ranges(spark, split_by):
+    def row(n):
+        note = "NULL" if n % 10 == 0 else f"'{'Ёa'[n % 2]}''{n // 3} '"
+        return f"('long', {note}, 'K-{n * n}', {n - 20}.50, TIMESTAMP('2026-03-08 02:{n:02}:00.5'))"
+
+    columns = "body CLOB, note VARCHAR(9), code CHAR(9), amount DECIMAL(9, 2), seen TIMESTAMP"
+    url = new_database(
+        spark,
+        f"CREATE TABLE cards ({columns}, PRIMARY KEY (code))",
+        f"INSERT INTO cards VALUES {', '.join(map(row, range(60)))}",
+    )
+    divided = Database(spark, url, connections=4).read("CARDS", split_by)
+    assert bag(divided) == bag(Database(spark, url, connections=1).read("CARDS"))
+    sizes = bag(divided.select(F.spark_partition_id())).values()
+    assert (len(sizes), sum(sizes)) == (4, 60) and max(sizes) <= 22
+
+
+def test_a_table_that_cannot_be_cut_is_read_whole(spark):
+    tables = ("CREATE TABLE a_b (body CLOB)", "CREATE TABLE axb (code VARCHAR(9))")
+    source = Database(spark, new_database(spark, *tables, "INSERT INTO a_b VALUES ('x'), ('y')"))
+    assert (source.read("A_B").count(), source.read("AXB").count()) == (2, 0)
+
+
 def test_a_dump_follows_the_declared_key_or_does_without_one(spark):
     url = new_database(
         spark,
