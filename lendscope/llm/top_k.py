@@ -2,7 +2,9 @@
 
 Queries and candidates are dealt into blocks. In each pair of blocks the candidates are sorted once
 per dimension, and every query reads down those lists until no unseen candidate can enter its top
-k. The blocks' winners are then merged.
+k. The candidate blocks are searched in passes of growing size, and a query enters each pass with
+the k-th score that it has so far. So it stops sooner in later blocks, and the winners to be merged
+grow with the number of passes instead of the number of blocks.
 """
 
 import math
@@ -14,6 +16,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from lendscope.plans.lineage import materialize
 from lendscope.plans.ordering import top_per_group
 from lendscope.plans.sizing import shuffle_partitions
 
@@ -21,6 +24,9 @@ _LONG = np.iinfo(np.int64)
 _FIRST_DEPTH = 4
 _LEAST_BLOCK_QUERIES = 8
 
+# Each pass multiplies the number of blocks searched by this much.
+_GROWTH = 8
+
 
 def quantize(vector: Column, scale: int = 1024) -> Column:
     """Each component as ``floor(scale * x)``; null if any is null, infinite or not a number."""
@@ -45,17 +51,29 @@ def top_k_inner_products(
     queries, candidates = _usable(queries), _usable(candidates)
     (query_count, query_values), (_, values) = _measure(queries), _measure(candidates)
     columns = math.ceil(values / block_values)
-    busy = min(shuffle_partitions(queries) // columns, query_count // _LEAST_BLOCK_QUERIES)
-    rows = max(busy, math.ceil(query_values / block_values))
-
-    asked = queries.withColumns({"row": _own_block(rows), "column": _every_block(columns)})
-    offered = candidates.withColumns({"row": _every_block(rows), "column": _own_block(columns)})
-    winners = (
-        asked.groupBy("row", "column")
-        .cogroup(offered.groupBy("row", "column"))
-        .applyInArrow(partial(_search_block, k), "query_id long, vec_id long, score long")
-    )
-    best = top_per_group(winners, ["query_id"], [F.desc("score"), "vec_id"], k)
+    candidates = candidates.withColumn("column", _own_block(columns))
+
+    def winners(asked: DataFrame, blocks: range) -> DataFrame:
+        busy = min(shuffle_partitions(asked) // len(blocks), query_count // _LEAST_BLOCK_QUERIES)
+        rows = max(busy, math.ceil(query_values / block_values))
+        offered = candidates.where(F.col("column").between(blocks[0], blocks[-1]))
+        return (
+            asked.withColumns({"row": _own_block(rows), "column": _every_block(blocks)})
+            .groupBy("row", "column")
+            .cogroup(offered.withColumn("row", _every_block(range(rows))).groupBy("row", "column"))
+            .applyInArrow(partial(_search_block, k), "query_id long, vec_id long, score long")
+        )
+
+    def ranked(found: DataFrame) -> DataFrame:
+        return top_per_group(found, ["query_id"], [F.desc("score"), "vec_id"], k)
+
+    blocks = range(1)
+    best = ranked(winners(queries.withColumn("floor", F.lit(None).cast("bigint")), blocks))
+    while blocks := range(blocks.stop, min(columns, _GROWTH * blocks.stop)):
+        best = materialize(best)
+        floors = best.where(F.col("place") == k).select("query_id", "score").toDF("vec_id", "floor")
+        further = winners(queries.join(floors, "vec_id", "left"), blocks)
+        best = ranked(best.drop("place").union(further))
     return best.select("query_id", F.col("place").alias("rank"), "vec_id", "score")
 
 
@@ -67,8 +85,10 @@ class SortedLists:
         ascending = np.argsort(vectors.T, axis=1)
         self.lists = np.vstack([ascending[:, ::-1], ascending])
 
-    def search(self, query: np.ndarray, own_id: int, k: int) -> tuple[np.ndarray, np.ndarray, int]:
-        """The best ids and their scores, and how many vectors had to be scored."""
+    def search(
+        self, query: np.ndarray, own_id: int, k: int, floor: int = _LONG.min
+    ) -> tuple[np.ndarray, np.ndarray, int]:
+        """The best ids that reach ``floor``, their scores, and how many vectors were scored."""
         # A negative weight reads its list from the bottom. A zero query reads any one list.
         dimensions = np.flatnonzero(query) if query.any() else np.array([0])
         weights = query[dimensions]
@@ -90,10 +110,10 @@ class SortedLists:
             )
             # An unseen vector that only equals the k-th score could still win by its id.
             bound = max(self.vectors[reached[:, -1], dimensions] @ weights, _LONG.min)
-            if len(ids) == k and bound < int(scores[-1]):
+            if bound < floor or (len(ids) == k and bound < int(scores[-1])):
                 break
             done, depth = depth, 4 * depth
-        return ids, scores, scored
+        return ids[scores >= floor], scores[scores >= floor], scored
 
 
 def _usable(rows: DataFrame) -> DataFrame:
@@ -110,8 +130,8 @@ def _own_block(blocks: int) -> Column:
     return F.pmod(F.xxhash64("vec_id"), F.lit(blocks)).cast("int")
 
 
-def _every_block(blocks: int) -> Column:
-    return F.explode(F.sequence(F.lit(0), F.lit(blocks - 1)))
+def _every_block(blocks: range) -> Column:
+    return F.explode(F.sequence(F.lit(blocks[0]), F.lit(blocks[-1])))
 
 
 def _search_block(k: int, queries: pa.Table, candidates: pa.Table) -> pa.Table:
@@ -122,8 +142,9 @@ def _search_block(k: int, queries: pa.Table, candidates: pa.Table) -> pa.Table:
         asked = asked.astype(object)
     lists = SortedLists(candidates["vec_id"].to_numpy(), offered)
     nothing, found = np.empty((2, 0), np.int64), {}
-    for query_id, query in zip(queries["vec_id"].to_pylist(), asked):
-        ids, scores, _ = lists.search(query, query_id, k)
+    floors = queries["floor"].fill_null(_LONG.min).to_pylist()
+    for query_id, query, floor in zip(queries["vec_id"].to_pylist(), asked, floors):
+        ids, scores, _ = lists.search(query, query_id, k, floor)
         found[query_id] = _best(*np.hstack([found.get(query_id, nothing), [ids, scores]]), k)
     ids, scores = np.hstack([nothing, *found.values()])
     query_ids = [query_id for query_id, (own, _) in found.items() for _ in own]

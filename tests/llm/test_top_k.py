@@ -47,6 +47,15 @@ def test_the_bound_stops_the_search_early():
     assert scored < 2500
 
 
+def test_a_score_from_earlier_blocks_stops_the_search_sooner_and_keeps_its_ties():
+    vectors = np.random.default_rng(0).integers(-1000, 1000, (20_000, 2))
+    query, lists = np.array([5, -3]), SortedLists(np.arange(20_000), vectors)
+    ids, scores, scored = lists.search(query, -1, 200)
+    few_ids, _, fewer_scored = lists.search(query, -1, 200, floor=int(scores[1]))
+    assert few_ids.tolist() == ids[scores >= scores[1]].tolist()
+    assert fewer_scored < scored
+
+
 @pytest.mark.parametrize("block_values", [100, 100_000])
 def test_many_ties_in_any_number_of_blocks(spark, block_values):
     chance = random.Random(1)
@@ -54,11 +63,12 @@ def test_many_ties_in_any_number_of_blocks(spark, block_values):
     assert search(spark, rows[::7], rows, 10, block_values) == brute_force(rows[::7], rows, 10)
 
 
+@pytest.mark.parametrize("block_values", [10_000, 500_000])
 @pytest.mark.parametrize("k", [2, 50])
-def test_odd_vectors(spark, k):
+def test_odd_vectors(spark, k, block_values):
     rows = [(1, None), (2, []), (3, [1, None]), (None, [9, 9]), (4, [0, 0]), (5, [3, -1])]
     rows += [(5, [3, -1]), (6, [1]), (6, [-2, 2]), (7, [1] * 5000), (8, [2**62, -(2**63)])]
-    assert search(spark, rows, rows, k) == brute_force(rows, rows, k)
+    assert search(spark, rows, rows, k, block_values) == brute_force(rows, rows, k)
 
 
 def test_empty_tables(spark):
