@@ -7,6 +7,14 @@ from pyspark.sql import functions as F
 _TAX_WEIGHTS = (2, 4, 10, 3, 5, 9, 4, 6, 8)
 _LONGEST_CARD = 19
 
+# What an identifier looks like within running text: an e-mail address, a passport number, or ten
+# or more digits in any grouping (a phone, card, account or taxpayer number) that begin no date.
+EMBEDDED_IDENTIFIER = (
+    r"(?<![A-Za-z0-9._+-])[A-Za-z0-9._+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++"
+    r"|(?<![\p{L}0-9])[A-Z]{2} ?[0-9]{7}(?![0-9])"
+    r"|[+(]?(?<![0-9])(?![0-9]{4}-[01][0-9]-[0-3][0-9] )[0-9](?:[ ()-]{0,2}+[0-9]){9,}+"
+)
+
 
 def without_separators(text: Column) -> Column:
     """The text without the spaces, hyphens and brackets that people group digits with."""

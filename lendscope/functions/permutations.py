@@ -84,6 +84,14 @@ def permuted_text(text: Column, secret: str) -> Column:
     return F.array_join(F.zip_with(F.split(text, _REPLACEABLE), masked, woven), "")
 
 
+def with_permuted_matches(text: Column, pattern: str, secret: str) -> Column:
+    """The text with each match replaced by the mask that it would get as a value of its own."""
+    found = F.regexp_extract_all(text, F.lit(pattern), 0)
+    masks = F.transform(found, lambda match: permuted_text(match, secret))
+    woven = F.zip_with(F.split(text, pattern), masks, lambda gap, mask: F.concat_ws("", gap, mask))
+    return F.when(text.rlike(pattern), F.array_join(woven, "")).otherwise(text)
+
+
 def _grid(digits: int) -> tuple[int, int, int]:
     """The least number of so many digits, and two factors of how many such bigints there are."""
     least = 10 ** (digits - 1)

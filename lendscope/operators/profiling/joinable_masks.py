@@ -6,10 +6,11 @@ from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegralType, StringType
+from pyspark.sql.types import IntegralType, StringType, StructField
 
+from lendscope.functions.identifiers import EMBEDDED_IDENTIFIER
 from lendscope.functions.nulls import or_zero
-from lendscope.functions.permutations import permuted_id, permuted_text
+from lendscope.functions.permutations import permuted_id, permuted_text, with_permuted_matches
 from lendscope.operators.profiling.columns import column_named, stacked_values
 from lendscope.operators.profiling.masking import EXPORT_MASK, MaskPolicy, masked_copy
 
@@ -23,17 +24,26 @@ _PERMUTATIONS = {"bigint": permuted_id, "string": permuted_text}
 _COLUMN = ["table_name", "column_name"]
 
 
+def is_permutable(column: StructField) -> bool:
+    return isinstance(column.dataType, IntegralType | StringType)
+
+
 @dataclass(frozen=True)
 class JoinableMasks:
     """Permutes the named integer and text ``columns``; other sensitive ones follow ``policy``.
 
     A mask depends on the value and the ``secret`` alone, so it is the same in every table and run.
     Whoever has the secret, or the key derived from it that Spark's plans show, can undo the masks.
+
+    With ``in_free_text``, addresses and long numbers inside the texts that stay readable are
+    permuted too, except in the columns that ``policy`` lists as ``never`` sensitive. Personal names
+    are not recognised there.
     """
 
     secret: str = field(repr=False)
     columns: Collection[str] = IDENTIFIERS
     policy: MaskPolicy = EXPORT_MASK
+    in_free_text: bool = False
 
     def permutes(self, name: str) -> bool:
         return name.lower() in map(str.lower, self.columns)
@@ -46,6 +56,11 @@ class JoinableMasks:
             name: _PERMUTATIONS[kind](column_named(name), self.secret)
             for name, kind in permuted.items()
         }
+        for name, kind in table.dtypes if self.in_free_text else ():
+            is_text = kind == "string" or (kind == "binary" and name in text_blobs)
+            if is_text and not others.is_sensitive(name) and name.lower() not in others.never:
+                text = column_named(name)
+                masks[name] = with_permuted_matches(text, EMBEDDED_IDENTIFIER, self.secret)
         return masked_copy(table, others, text_blobs).withColumns(masks)
 
     def pairs(self, tables: Mapping[str, DataFrame], copies: Mapping[str, DataFrame]) -> DataFrame:
@@ -77,7 +92,7 @@ class JoinableMasks:
         """The table's columns to permute, with the type of their masks."""
         types = {}
         for column in (own for own in table.schema if self.permutes(own.name)):
-            if not isinstance(column.dataType, IntegralType | StringType):
+            if not is_permutable(column):
                 raise TypeError(f"{column.name} is neither an integer nor a text")
             types[column.name] = "string" if isinstance(column.dataType, StringType) else "bigint"
         return types

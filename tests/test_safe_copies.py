@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from lendscope.functions.permutations import permuted_id, permuted_text
-from lendscope.operators.profiling.joinable_masks import IDENTIFIERS
+from lendscope.operators.profiling.joinable_masks import IDENTIFIERS, JoinableMasks
 from lendscope.operators.profiling.subset import KEPT_REFERENCES
 from lendscope.plans import closure
 from lendscope.queries import snapshot
@@ -145,6 +145,20 @@ def test_texts_are_permuted_within_their_pattern(spark):
     assert all(others[text] != masks[text] != text for text in close)
 
 
+def test_identifiers_in_free_text_get_the_masks_of_their_own_columns(spark):
+    found = ["ann.b@mail.invalid", "+000 (555) 010-00-01", "ZZ 0048592", "(000) 3865582", "7" * 20]
+    masks = masks_of(spark, found, "string", permuted_text)
+    template = "{}, тел. {}; <ID>{}</ID>\n{} доб. 2 & счёт={}"
+    harmless = [None, "", "paid 1500.00 on 2026-06-15 10:30", "R01/00003440", "a." * 50_000]
+    texts = [template.format(*found), *harmless]
+    rows = [(at, text, text and text.encode(), found[1]) for at, text in enumerate(texts)]
+    table = small_table(spark, rows, "at int, `a.memo` string, note binary, phone string")
+    expected = [template.format(*map(masks.get, found)), *harmless]
+    for in_free_text, shown in ((True, expected), (False, texts)):
+        copy = JoinableMasks("one", in_free_text=in_free_text).copy(table, ["note"])
+        assert_rows(copy, *((at, text, text, masks[found[1]]) for at, text in enumerate(shown)))
+
+
 def test_a_masked_copy_joins_like_its_original_and_holds_no_key(spark, sample_dir, output):
     pairs = snapshot.joinable_masked_copy(spark, sample_dir, output=output, key="made-up secret")
     pairs, copy = pairs.toArrow(), latest_run(spark, output).path
