@@ -1,15 +1,18 @@
-"""What a folder's own catalog declares about its tables: their keys and their text blobs."""
+"""What a source's own catalog declares about its tables: their keys and their text blobs."""
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lendscope.operators.catalog.model import TABLE, Catalog
 from lendscope.operators.catalog.sampling import text_blob_columns
-from lendscope.operators.catalog.structure import primary_keys
+from lendscope.operators.catalog.structure import foreign_key_definitions, primary_keys
+from lendscope.operators.profiling.declared_subset import Constraints, ForeignKey
 from lendscope.plans.lineage import materialize
 from lendscope.plans.ordering import first_per_group
+from lendscope.sources.jdbc import Database
 from lendscope.sources.literals import small_table
 from lendscope.sources.schemas import SCHEMAS, TEXT_BLOBS
 from lendscope.sources.system_tables import read_system_rows
@@ -34,16 +37,10 @@ def read_declarations(source: TableSource, tables: Sequence[str]) -> Declaration
     if not unknown or "sys_rows" not in available:
         return Declarations(TEXT_BLOBS, {})
 
-    structure = read_system_rows(source.read("sys_rows")).withColumn("source_text", F.lit(""))
-    catalog = Catalog(materialize(structure.distinct()))
-    wanted = small_table(source.spark, zip(unknown), "data_table string")
-    described = catalog.user_tables.join(wanted, F.lower("table_name") == F.lower("data_table"))
-    blobs = text_blob_columns(catalog).groupBy(*TABLE)
-    declared = (
-        first_per_group(described, ["data_table"], [F.desc("db_id"), "table_name"])
-        .join(blobs.agg(F.collect_set("field_name").alias("blobs")), TABLE, "left")
-        .join(primary_keys(catalog), TABLE, "left")
-    )
+    catalog, described = _descriptions(source, unknown)
+    names = F.collect_set("field_name").alias("blobs")
+    blobs = text_blob_columns(catalog).groupBy(*TABLE).agg(names)
+    declared = described.join(blobs, TABLE, "left").join(primary_keys(catalog), TABLE, "left")
     text_blobs, keys = dict(TEXT_BLOBS), {}
     for row in declared.collect():
         spelled = {name.lower(): name for name in source.read(row.data_table).columns}
@@ -52,3 +49,48 @@ def read_declarations(source: TableSource, tables: Sequence[str]) -> Declaration
             for names in (row.blobs, row.pk_columns)
         )
     return Declarations(text_blobs, keys)
+
+
+def read_constraints(source: TableSource) -> Constraints:
+    """The keys among a source's tables, from JDBC's metadata or from a folder's ``sys_rows``.
+
+    A key that names a table or a column which the source lacks is left out.
+    """
+    tables = source.names()
+    if isinstance(source, Database):
+        links = [
+            ForeignKey(name, columns, target, key)
+            for name in tables
+            for target, pairs in source.foreign_keys(name)
+            for columns, key in [zip(*pairs)]
+            if target in tables
+        ]
+        return Constraints({name: tuple(source.key(name)) for name in tables}, links)
+    return _catalog_constraints(source, tables) if "sys_rows" in tables else Constraints({}, [])
+
+
+def _catalog_constraints(source: TableSource, tables: Sequence[str]) -> Constraints:
+    def spelled(table: str | None, columns: Sequence[str | None]) -> tuple[str, ...]:
+        known = {name.lower(): name for name in source.read(table).columns} if table else {}
+        found = tuple(known.get((name or "").lower()) for name in columns)
+        return found if all(found) else ()
+
+    catalog, described = _descriptions(source, tables)
+    keyed = described.join(primary_keys(catalog), TABLE).collect()
+    keys = {row.data_table: spelled(row.data_table, row.pk_columns) for row in keyed}
+    by_lower_name, links = {name.lower(): name for name in tables}, set()
+    for row in described.join(foreign_key_definitions(catalog), TABLE).collect():
+        target = by_lower_name.get((row.ref_table or "").lower())
+        columns, key = spelled(row.data_table, row.key_columns), spelled(target, row.ref_columns)
+        if columns and key:
+            links.add(ForeignKey(row.data_table, columns, target, key))
+    return Constraints(keys, sorted(links))
+
+
+def _descriptions(source: TableSource, tables: Sequence[str]) -> tuple[Catalog, DataFrame]:
+    """The source's catalog, and for each ``data_table`` its table in the last snapshot with one."""
+    structure = read_system_rows(source.read("sys_rows")).withColumn("source_text", F.lit(""))
+    catalog = Catalog(materialize(structure.distinct()))
+    wanted = small_table(source.spark, zip(tables), "data_table string")
+    described = catalog.user_tables.join(wanted, F.lower("table_name") == F.lower("data_table"))
+    return catalog, first_per_group(described, ["data_table"], [F.desc("db_id"), "table_name"])

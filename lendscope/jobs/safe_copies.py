@@ -1,17 +1,18 @@
 """Copies for developers and analysts that are masked and yet still work as a database."""
 
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 from dataclasses import replace
 from functools import cache, reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lendscope.functions.permutations import permuted_id
-from lendscope.jobs.declarations import read_declarations
+from lendscope.jobs.declarations import read_constraints, read_declarations
 from lendscope.jobs.snapshot import folder_name
+from lendscope.operators.profiling.declared_subset import as_key, declared_subset
 from lendscope.operators.profiling.integrity import Reference
-from lendscope.operators.profiling.joinable_masks import BY_TYPE_ONLY, JoinableMasks
+from lendscope.operators.profiling.joinable_masks import BY_TYPE_ONLY, JoinableMasks, is_permutable
 from lendscope.operators.profiling.subset import KEPT_REFERENCES, OWNERSHIPS, closed_subset
 from lendscope.plans.concurrency import map_concurrently
 from lendscope.plans.lineage import materialize
@@ -21,6 +22,7 @@ from lendscope.sinks.runs import new_run, write_all, write_parquet
 from lendscope.sources.tables import SUFFIX, TableSource
 
 _ROW = ["table_name", "row_id"]
+_REASONS = ("seed", "owned", "referenced")
 
 
 def export_consistent_sample(
@@ -53,10 +55,7 @@ def export_consistent_sample(
         ids = members.where(F.col("table_name") == name)
         sampled = lookup_join(rows, ids, ["row_id"], "left_semi", spread_by="row").select("row.*")
         plain = [c for c in table.columns if (name, c) in joining or c.lower().endswith("_id")]
-        policy = replace(masks.policy, never=(*masks.policy.never, *map(str.lower, plain)))
-        shown = replace(masks, policy=policy).copy(sampled, text_blobs.get(name, ()))
-        write_csv(shown, path)
-        stored = read_csv(spark, path, shown.schema)
+        stored = _write_masked(sampled, masks, plain, text_blobs.get(name, ()), path)
         return stored.select(F.lit(name), stored[0].cast("bigint")).toDF(*_ROW)
 
     with new_run(spark, output) as run:
@@ -69,6 +68,49 @@ def export_consistent_sample(
         return write_parquet(manifest, f"{run.path}/manifest")
 
 
+def export_declared_sample(
+    source: TableSource, seed_table: str, is_seed: Column, masks: JoinableMasks, output: str
+) -> DataFrame:
+    """Publish the ``declared_subset`` of some rows as a masked CSV folder per table.
+
+    Key columns are never blanked. An integer or text one that is sensitive is permuted, and with it
+    all that foreign keys tie to it, so keys stay unique and references hold. Returns the published
+    manifest: each sampled table's rows by reason, and how many records were read back.
+    """
+    spark, read, constraints = source.spark, cache(source.read), read_constraints(source)
+    tables = {}
+    for name in constraints.tables_around(seed_table):
+        keys = {column: as_key(read(name), column) for column in constraints.key_columns(name)}
+        tables[name] = read(name).withColumns(keys)
+    sensitive_keys = {
+        column
+        for name, table in tables.items()
+        for column in constraints.key_columns(name)
+        if masks.policy.is_sensitive(column) and is_permutable(table.schema[column])
+    }
+    masks = replace(masks, columns=constraints.linked_with({*masks.columns, *sensitive_keys}))
+    seeds = read(seed_table).where(is_seed)
+    members = materialize(declared_subset(read, constraints, seed_table, seeds))
+    text_blobs = read_declarations(source, list(tables)).text_blobs
+
+    def export(name: str, folder: str) -> DataFrame:
+        table, path = tables[name], f"{folder}/data/{folder_name(name)}"
+        rows = table.select(constraints.row_id(name, table), F.struct("*")).toDF("row_id", "row")
+        ids = members.where(F.col("table_name") == name)
+        sampled = lookup_join(rows, ids, ["row_id"], spread_by="row")
+        plain, blobs = constraints.key_columns(name), text_blobs.get(name, ())
+        stored = _write_masked(sampled.select("row.*"), masks, plain, blobs, path)
+        written = stored.select(F.lit(name), F.lit("written"))
+        return sampled.select("table_name", "reason").union(written)
+
+    counts = {f"{reason}_rows": reason for reason in _REASONS} | {"rows_written": "written"}
+    totals = (F.count_if(F.col("reason") == reason).alias(name) for name, reason in counts.items())
+    with new_run(spark, output) as run:
+        tallies = map_concurrently(spark, lambda name: export(name, run.path), tables)
+        manifest = reduce(DataFrame.union, tallies).groupBy("table_name").agg(*totals)
+        return write_parquet(manifest, f"{run.path}/manifest")
+
+
 def export_joinable_copy(
     source: TableSource, tables: Sequence[str], masks: JoinableMasks, output: str
 ) -> DataFrame:
@@ -85,3 +127,13 @@ def export_joinable_copy(
     with new_run(source.spark, output) as run:
         stored = write_all(source.spark, copies, run.path)
     return masks.pairs(originals, dict(zip(originals, stored.values(), strict=True)))
+
+
+def _write_masked(
+    rows: DataFrame, masks: JoinableMasks, keys: Collection[str], blobs: Collection[str], path: str
+) -> DataFrame:
+    """Write rows as CSV, with ``keys`` masked only if they are permuted, and read them back."""
+    policy = replace(masks.policy, never=(*masks.policy.never, *map(str.lower, keys)))
+    shown = replace(masks, policy=policy).copy(rows, blobs)
+    write_csv(shown, path)
+    return read_csv(rows.sparkSession, path, shown.schema)

@@ -50,9 +50,17 @@ def closed_subset(
     def pointers(listed: Sequence[Reference]) -> list[Pointers]:
         return [step for reference in listed for step in _pointers(read, reference)]
 
-    chosen = seeds.select(F.lit(seed_table), seeds[0].cast("bigint")).toDF(*MEMBER).distinct()
-    owned = newly_reached(chosen, pointers(ownerships), downward=True)
-    referenced = newly_reached(chosen.union(owned), pointers(references), downward=False)
+    chosen = seeds.select(F.lit(seed_table), seeds[0].cast("bigint"))
+    return members_with_reasons(chosen, pointers(ownerships), pointers(references))
+
+
+def members_with_reasons(
+    seeds: DataFrame, ownerships: Sequence[Pointers], references: Sequence[Pointers]
+) -> DataFrame:
+    """Close rows of a table name and an id over what they own, and then over all references."""
+    chosen = seeds.toDF(*MEMBER).distinct()
+    owned = newly_reached(chosen, ownerships, downward=True)
+    referenced = newly_reached(chosen.union(owned), references, downward=False)
     return (
         chosen.withColumn("reason", F.lit("seed"))
         .union(owned.withColumn("reason", F.lit("owned")))

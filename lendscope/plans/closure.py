@@ -18,7 +18,7 @@ _PASSES_WITHOUT_SHORTCUTS = 3
 
 
 class Pointers(NamedTuple):
-    """``rows`` of integer ids: a ``child`` of one kind, and the ``parent`` that it points at."""
+    """``rows`` of two ids: a ``child`` of one kind, and the ``parent`` that it points at."""
 
     child: str
     parent: str

@@ -14,10 +14,14 @@ from lendscope.jobs.capture import captured_structure
 from lendscope.jobs.database_export import export_database
 from lendscope.jobs.declarations import read_declarations
 from lendscope.jobs.integrity import check_references
-from lendscope.jobs.safe_copies import export_consistent_sample, export_joinable_copy
+from lendscope.jobs.safe_copies import (
+    export_consistent_sample,
+    export_declared_sample,
+    export_joinable_copy,
+)
 from lendscope.jobs.snapshot import Sampling, choose_tables, export_dump, export_snapshot
 from lendscope.operators.catalog.structure import foreign_key_columns
-from lendscope.operators.profiling.columns import profile_columns
+from lendscope.operators.profiling.columns import column_named, profile_columns, scalar_fields
 from lendscope.operators.profiling.content import scan_content
 from lendscope.operators.profiling.inclusions import discover_references, mark_declared
 from lendscope.operators.profiling.integrity import Reference
@@ -240,9 +244,11 @@ def joinable_masked_copy(
     key: str | None = None,
     tables: Sequence[str] | None = None,
     columns: Sequence[str] = IDENTIFIERS,
+    free_text: bool = False,
 ) -> DataFrame:
     """Publish tables whose identifiers are keyed masks that still join; return the masks used."""
-    source, masks = open_source(spark, data_dir), JoinableMasks(_secret(key, output), columns)
+    source = open_source(spark, data_dir)
+    masks = JoinableMasks(_secret(key, output), columns, in_free_text=free_text)
     chosen = _chosen(source, tables, MASKED_TABLES)
     return export_joinable_copy(source, chosen, masks, output or scratch_folder(spark))
 
@@ -256,13 +262,36 @@ def masked_consistent_sample(
     seeds: Sequence[int] = (),
     one_in: int = 20,
     columns: Sequence[str] = (*IDENTIFIERS, "loan_id"),
+    free_text: bool = True,
 ) -> DataFrame:
     """Publish a consistent sample of loans whose loan, client and account ids are keyed masks."""
-    source, masks = open_source(spark, data_dir), JoinableMasks(_secret(key, output), columns)
+    source = open_source(spark, data_dir)
+    masks = JoinableMasks(_secret(key, output), columns, in_free_text=free_text)
     loans, output = _seeds(source.read("loans"), seeds, one_in), output or scratch_folder(spark)
     return export_consistent_sample(source, "loans", loans, output, masks=masks)
 
 
+def declared_sample_export(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    output: str | None = None,
+    key: str | None = None,
+    seed_table: str = "loans",
+    where: str | None = None,
+    one_in: int = 20,
+    columns: Sequence[str] = (),
+    free_text: bool = True,
+) -> DataFrame:
+    """Publish a masked sample of any database in which all its declared foreign keys still hold."""
+    source = open_source(spark, data_dir)
+    masks = JoinableMasks(_secret(key, output), columns, in_free_text=free_text)
+    values = (column_named(field.name) for field in scalar_fields(source.read(seed_table)))
+    is_seed = F.expr(where) if where else F.xxhash64(*values) % one_in == 0
+    output = output or scratch_folder(spark)
+    return export_declared_sample(source, seed_table, is_seed, masks, output)
+
+
 def sensitive_content_scan(
     spark: SparkSession, data_dir: str, *, tables: Sequence[str] | None = None
 ) -> DataFrame:

@@ -44,6 +44,14 @@ class Database:
         segments = self._describe("getPrimaryKeys", [name], ["KEY_SEQ", "COLUMN_NAME"])
         return [column for _, column in sorted(segments, key=lambda segment: int(segment[0]))]
 
+    def foreign_keys(self, name: str) -> list[tuple[str, list[tuple[str, str]]]]:
+        """Each table that this one refers to, with the pairs of own and referenced columns."""
+        wanted = ["KEY_SEQ", "FK_NAME", "PKTABLE_NAME", "FKCOLUMN_NAME", "PKCOLUMN_NAME"]
+        segments, pairs = self._describe("getImportedKeys", [name], wanted), {}
+        for _, constraint, target, *pair in sorted(segments, key=lambda own: int(own[0])):
+            pairs.setdefault((constraint, target), []).append(tuple(pair))
+        return [(target, columns) for (_, target), columns in pairs.items()]
+
     def read(self, name: str, split_by: str | None = None) -> DataFrame:
         """A table with the schema that the database declares, read in ranges of a column.
 
