@@ -135,6 +135,11 @@ def longest_path_levels(edges: DataFrame) -> DataFrame:
     )
 
 
+def least_ahead(edges: DataFrame, values: Mapping[str, Column]) -> DataFrame:
+    """For every node with an edge, the least of each value over it and the nodes it reaches."""
+    return _spread_best(reverse(edges), values, F.min)
+
+
 def _spread_best(
     edges: DataFrame,
     starts: Mapping[str, Column],

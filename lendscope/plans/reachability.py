@@ -2,7 +2,8 @@
 
 These are breadth-first searches run side by side (Then et al., "The More the Merrier", 2014). Each
 search is one bit, a row of state holds a word of them, and only new bits travel. The searches go
-in waves that are summed up as they end, so the state stays within ``WORDS_PER_WAVE`` rows per node.
+in waves that are summed up as they end. A wave takes as many searches as leave about
+``WORDS_PER_WAVE`` rows per node, and more on a cluster with room for them.
 """
 
 import operator
@@ -14,9 +15,9 @@ from pyspark.sql import functions as F
 
 from lendscope.plans.graphs import connected_components, label_ends, reverse, stored_edges
 from lendscope.plans.lineage import materialize
-from lendscope.plans.ordering import number_rows
 from lendscope.plans.propagation import NODE, is_own, propagate
 from lendscope.plans.skew import salted_join
+from lendscope.plans.waves import LABEL, has_few_labels, plan_waves
 
 WORDS_PER_WAVE = 32
 
@@ -32,8 +33,7 @@ def reach_summary(edges: DataFrame) -> DataFrame:
     to them, and ``is_cyclic`` whether a path leads back to the node. If a graph has more targets
     than a wave has bits, its connected components are searched side by side with the same bits.
     """
-    targets = edges.select("graph", "dst").distinct().groupBy("graph").count()
-    if targets.where(F.col("count") > WORDS_PER_WAVE * LANES * _LANE_BITS).isEmpty():
+    if has_few_labels(_targets(edges), WORDS_PER_WAVE * LANES * _LANE_BITS):
         return _reach_summary(edges)
     labelled = label_ends(edges, connected_components(edges), "component")
     parts = stored_edges(labelled.select(F.struct("graph", "src_component"), "src", "dst"))
@@ -57,8 +57,14 @@ def _reach_summary(edges: DataFrame) -> DataFrame:
         return summed(bits.withColumns(own))
 
     # A target's bit travels against the edges, so a node hears it if it reaches that target.
-    targets = _with_bit_numbers(edges.select("graph", F.col("dst").alias("node")), "node")
-    return summed(_in_waves(targets, reverse(edges), summarise, shortcuts=False))
+    back = reverse(edges)
+    targets, waves = plan_waves(_targets(edges), back, LANES * _LANE_BITS, WORDS_PER_WAVE)
+    searches = targets.withColumnRenamed("label", "node")
+    return summed(_in_waves(searches, waves, back, summarise, shortcuts=False))
+
+
+def _targets(edges: DataFrame) -> DataFrame:
+    return edges.select("graph", "dst", "dst").toDF(*NODE, "label").distinct()
 
 
 def count_reached(starts: DataFrame, edges: DataFrame) -> DataFrame:
@@ -81,26 +87,21 @@ def count_reached(starts: DataFrame, edges: DataFrame) -> DataFrame:
             .select("graph", number.alias("number"), "further")
         )
 
-    label, starts = ["graph", "label"], materialize(starts)
-    labels = _with_bit_numbers(starts, "label")
-    searches = salted_join(starts, labels, label, spread_by="node")
-    further = _in_waves(searches, edges, summarise, shortcuts=True)
+    starts = materialize(starts)
+    labels, waves = plan_waves(starts, edges, LANES * _LANE_BITS, WORDS_PER_WAVE)
+    searches = salted_join(starts, labels, LABEL, spread_by="node")
+    further = _in_waves(searches, waves, edges, summarise, shortcuts=True)
     return (
-        labels.join(starts.groupBy(*label).agg(F.count("*").alias("start_count")), label)
+        labels.join(starts.groupBy(*LABEL).agg(F.count("*").alias("start_count")), LABEL)
         .join(further, ["graph", "number"], "left")
         .withColumn("reached_count", F.col("start_count") + F.coalesce("further", F.lit(0)))
-        .select(*label, "start_count", "reached_count")
+        .select(*LABEL, "start_count", "reached_count")
     )
 
 
-def _with_bit_numbers(rows: DataFrame, column: str) -> DataFrame:
-    """The distinct values of a column, with their ``number`` from 0 within each graph."""
-    numbered = number_rows(rows.select("graph", column).distinct(), ["graph"], [column], "number")
-    return materialize(numbered.withColumn("number", F.col("number") - 1))
-
-
 def _in_waves(
     searches: DataFrame,
+    wave_count: int,
     edges: DataFrame,
     summarise: Callable[[DataFrame], DataFrame],
     *,
@@ -119,11 +120,10 @@ def _in_waves(
         own = F.bit_or(F.when(lane == index, bit).otherwise(0))
         first |= {f"own_{index}": own, f"fresh_{index}": own, f"heard_{index}": own * 0}
 
-    (last_word,) = searches.agg(F.max(word)).first()
     waves = []
-    for begin in range(0, (last_word or 0) + 1, WORDS_PER_WAVE):
+    for wave in range(wave_count):
         state = (
-            searches.where(word.between(begin, begin + WORDS_PER_WAVE - 1))
+            searches.where(F.col("wave") == wave)
             .groupBy(*NODE, word.alias("word"))
             .agg(*(value.alias(name) for name, value in first.items()))
         )

@@ -13,6 +13,7 @@ from lendscope.plans import graphs, propagation, reachability, sizing, skew
 from lendscope.plans.forests import find_roots
 from lendscope.plans.ordering import number_rows, number_rows_in_large_groups, running_total
 from lendscope.plans.reachability import count_reached, reach_summary
+from lendscope.plans.waves import plan_waves
 from lendscope.sources.literals import small_table
 from tests.support import bag, keyed, settings
 
@@ -203,12 +204,27 @@ def test_count_reached(spark, edges):
     assert by_node(result) == {key: (carriers[key], len(nodes)) for key, nodes in reached.items()}
 
 
-def test_searches_in_several_waves_with_finished_ones_put_aside(spark, edges, monkeypatch):
+@pytest.mark.parametrize("compare", [test_reach_summary, test_count_reached])
+def test_searches_in_several_waves_with_finished_ones_put_aside(spark, edges, monkeypatch, compare):
     monkeypatch.setattr(reachability, "LANES", 1)
-    monkeypatch.setattr(reachability, "WORDS_PER_WAVE", 1)
+    monkeypatch.setattr(reachability, "WORDS_PER_WAVE", 0.5)
+    monkeypatch.setattr("lendscope.plans.waves.ROWS_PER_TASK", 0)
     monkeypatch.setattr(sizing, "MAX_BROADCAST_ROWS", 0)
-    test_reach_summary(spark, edges)
-    test_count_reached(spark, edges)
+    waves = Mock(wraps=reachability.propagate)
+    monkeypatch.setattr(reachability, "propagate", waves)
+    compare(spark, edges)
+    assert waves.call_count > 1
+
+
+def test_one_large_component_whose_nodes_reach_little_takes_one_wave(spark, monkeypatch):
+    monkeypatch.setattr("lendscope.plans.waves.ROWS_PER_TASK", 0)
+    triangles = [(1, n, (n + 1000) % 3000) for n in range(3000)]
+    edges = small_table(spark, triangles + [(1, -1, n) for n in range(1000)], EDGES)
+    starts = edges.selectExpr("graph", "src AS node", "src AS label").distinct()
+    labels, waves = plan_waves(starts, edges, word_bits=64, rows_per_node=4)
+    numbers = keyed(labels, "label", "number")
+    assert waves == 1 and sorted(numbers.values()) == list(range(3001))
+    assert max(abs(numbers[src] - numbers[dst]) for _, src, dst in triangles) == 2
 
 
 def test_the_components_of_a_large_graph_share_one_wave(spark, monkeypatch):
