@@ -24,7 +24,7 @@ _LONG = np.iinfo(np.int64)
 _FIRST_DEPTH = 4
 _LEAST_BLOCK_QUERIES = 8
 
-# Each pass multiplies the number of blocks searched by this much.
+# The first pass has a block per task, and each later one multiplies the blocks searched by this.
 _GROWTH = 8
 
 
@@ -67,7 +67,7 @@ def top_k_inner_products(
     def ranked(found: DataFrame) -> DataFrame:
         return top_per_group(found, ["query_id"], [F.desc("score"), "vec_id"], k)
 
-    blocks = range(1)
+    blocks = range(min(columns, shuffle_partitions(queries)))
     best = ranked(winners(queries.withColumn("floor", F.lit(None).cast("bigint")), blocks))
     while blocks := range(blocks.stop, min(columns, _GROWTH * blocks.stop)):
         best = materialize(best)

@@ -63,7 +63,7 @@ def test_many_ties_in_any_number_of_blocks(spark, block_values):
     assert search(spark, rows[::7], rows, 10, block_values) == brute_force(rows[::7], rows, 10)
 
 
-@pytest.mark.parametrize("block_values", [10_000, 500_000])
+@pytest.mark.parametrize("block_values", [5_000, 500_000])
 @pytest.mark.parametrize("k", [2, 50])
 def test_odd_vectors(spark, k, block_values):
     rows = [(1, None), (2, []), (3, [1, None]), (None, [9, 9]), (4, [0, 0]), (5, [3, -1])]
