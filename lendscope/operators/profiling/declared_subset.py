@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from lendscope.operators.profiling.columns import column_named, scalar_fields
+from lendscope.operators.profiling.integrity import Reference
 from lendscope.operators.profiling.subset import members_with_reasons
 from lendscope.plans.closure import Pointers
 
@@ -27,6 +28,14 @@ class ForeignKey(NamedTuple):
     target: str
     key: tuple[str, ...]
 
+    @classmethod
+    def parse(cls, text: str) -> "ForeignKey":
+        """Read ``table.a,b=target.x,y``."""
+        table, columns, target, key = Reference.parse(text)
+        if columns.count(",") != key.count(","):
+            raise ValueError(f"the two ends of {text!r} differ in their number of columns")
+        return cls(table, tuple(columns.split(",")), target, tuple(key.split(",")))
+
 
 @dataclass(frozen=True)
 class Constraints:

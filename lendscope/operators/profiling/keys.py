@@ -40,7 +40,21 @@ def discover_keys(spark: SparkSession, tables: Mapping[str, DataFrame]) -> DataF
     return small_table(spark, sum(found, []), KEYS_SCHEMA)
 
 
+def suggested_key(table: DataFrame) -> list[str]:
+    """The columns of the one set that ``discover_keys`` suggests."""
+    (_, _, positions), *_ = _ranked_keys(table)[0]
+    return [table.columns[at] for at in positions]
+
+
 def _describe(name: str, table: DataFrame) -> Iterator[tuple]:
+    ranked, row_count = _ranked_keys(table)
+    for place, (has_nulls, width, positions) in enumerate(ranked):
+        listed = ",".join(table.columns[at] for at in positions)
+        yield name, listed, width, has_nulls, place == 0, row_count
+
+
+def _ranked_keys(table: DataFrame) -> tuple[list[tuple[bool, int, list[int]]], int]:
+    """Whether each key has nulls, its width and its positions, best first; and the row count."""
     slots = [f"c{position}" for position in range(len(table.columns))]
     rows, (row_count, *nulls) = materialize_counting(
         table.toDF(*slots).distinct().withColumn("row_id", F.monotonically_increasing_id()),
@@ -52,9 +66,7 @@ def _describe(name: str, table: DataFrame) -> Iterator[tuple]:
         keys = _minimal_keys(materialize(rows.sample(SAMPLE_ROWS / row_count, seed=0)), slots, keys)
     keys = _minimal_keys(rows, slots, keys)
     ranked = sorted((any(nulls[at] for at in key), len(key), sorted(key)) for key in keys)
-    for place, (has_nulls, width, positions) in enumerate(ranked):
-        listed = ",".join(table.columns[at] for at in positions)
-        yield name, listed, width, has_nulls, place == 0, row_count
+    return ranked, row_count
 
 
 def _minimal_keys(
