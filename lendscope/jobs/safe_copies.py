@@ -1,6 +1,6 @@
 """Copies for developers and analysts that are masked and yet still work as a database."""
 
-from collections.abc import Collection, Sequence
+from collections.abc import Collection, Mapping, Sequence
 from dataclasses import replace
 from functools import cache, reduce
 
@@ -10,15 +10,17 @@ from pyspark.sql import functions as F
 from lendscope.functions.permutations import permuted_id
 from lendscope.jobs.declarations import read_constraints, read_declarations
 from lendscope.jobs.snapshot import folder_name
-from lendscope.operators.profiling.declared_subset import as_key, declared_subset
+from lendscope.operators.profiling.columns import column_named
+from lendscope.operators.profiling.declared_subset import ForeignKey, as_key, declared_subset
 from lendscope.operators.profiling.integrity import Reference
 from lendscope.operators.profiling.joinable_masks import BY_TYPE_ONLY, JoinableMasks, is_permutable
+from lendscope.operators.profiling.quotes import QUOTING, count_quotes
 from lendscope.operators.profiling.subset import KEPT_REFERENCES, OWNERSHIPS, closed_subset
 from lendscope.plans.concurrency import map_concurrently
 from lendscope.plans.lineage import materialize
 from lendscope.plans.skew import lookup_join
 from lendscope.sinks.csv_files import read_csv, write_csv
-from lendscope.sinks.runs import new_run, write_all, write_parquet
+from lendscope.sinks.runs import new_run, write_parquet
 from lendscope.sources.tables import SUFFIX, TableSource
 
 _ROW = ["table_name", "row_id"]
@@ -69,15 +71,24 @@ def export_consistent_sample(
 
 
 def export_declared_sample(
-    source: TableSource, seed_table: str, is_seed: Column, masks: JoinableMasks, output: str
+    source: TableSource,
+    seed_table: str,
+    is_seed: Column,
+    masks: JoinableMasks,
+    output: str,
+    undeclared: Sequence[ForeignKey] = (),
 ) -> DataFrame:
     """Publish the ``declared_subset`` of some rows as a masked CSV folder per table.
 
+    The ``undeclared`` references are treated as if the source declared them too.
+
     Key columns are never blanked. An integer or text one that is sensitive is permuted, and with it
     all that foreign keys tie to it, so keys stay unique and references hold. Returns the published
     manifest: each sampled table's rows by reason, and how many records were read back.
     """
     spark, read, constraints = source.spark, cache(source.read), read_constraints(source)
+    links = list(dict.fromkeys([*constraints.foreign_keys, *undeclared]))
+    constraints = replace(constraints, foreign_keys=links)
     tables = {}
     for name in constraints.tables_around(seed_table):
         keys = {column: as_key(read(name), column) for column in constraints.key_columns(name)}
@@ -119,14 +130,51 @@ def export_joinable_copy(
     Neither the secret nor the pairs are written.
     """
     originals = {name: source.read(name) for name in tables}
-    text_blobs = read_declarations(source, tables).text_blobs
-    copies = {
-        folder_name(name) + SUFFIX: masks.copy(table, text_blobs.get(name, ()))
-        for name, table in originals.items()
-    }
-    with new_run(source.spark, output) as run:
-        stored = write_all(source.spark, copies, run.path)
-    return masks.pairs(originals, dict(zip(originals, stored.values(), strict=True)))
+    return masks.pairs(originals, _publish_copies(source, originals, masks, output))
+
+
+def find_quotes(
+    source: TableSource, tables: Mapping[str, DataFrame], masks: JoinableMasks
+) -> DataFrame:
+    """Count where a source's tables, or copies of them, quote what ``masks`` are ``knowing``."""
+    if masks.known is None:
+        raise ValueError("these masks know no values to look for")
+    text_blobs = read_declarations(source, list(tables)).text_blobs
+
+    def readable(name: str) -> DataFrame:
+        columns = masks.readable_texts(source.read(name), text_blobs.get(name, ()))
+        return tables[name].select(*map(column_named, columns))
+
+    return count_quotes({name: readable(name) for name in tables}, masks.known)
+
+
+def export_scrubbed_copy(
+    source: TableSource, tables: Sequence[str], masks: JoinableMasks, output: str
+) -> DataFrame:
+    """Publish whole tables under ``knowing`` masks, and return the quotes that they held.
+
+    ``remaining_rows`` is the same count on the files written. It is above zero where a mask happens
+    to be another known value, or where a quote is in a script whose letters the masks leave.
+    """
+    originals = {name: source.read(name) for name in tables}
+    before = find_quotes(source, originals, masks)
+    after = find_quotes(source, _publish_copies(source, originals, masks, output), masks)
+    remaining = after.select(*QUOTING, F.col("quoting_rows").alias("remaining_rows"))
+    return before.join(remaining, QUOTING, "left").fillna({"remaining_rows": 0})
+
+
+def _publish_copies(
+    source: TableSource, originals: Mapping[str, DataFrame], masks: JoinableMasks, output: str
+) -> dict[str, DataFrame]:
+    spark, text_blobs = source.spark, read_declarations(source, list(originals)).text_blobs
+
+    def export(name: str, folder: str) -> DataFrame:
+        masked = masks.copy(originals[name], text_blobs.get(name, ()))
+        return write_parquet(masked, f"{folder}/{folder_name(name)}{SUFFIX}")
+
+    with new_run(spark, output) as run:
+        stored = map_concurrently(spark, lambda name: export(name, run.path), originals)
+    return dict(zip(originals, stored, strict=True))
 
 
 def _write_masked(

@@ -3,6 +3,7 @@
 from collections.abc import Collection, Mapping
 from dataclasses import dataclass, field, replace
 from functools import reduce
+from typing import Self
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -13,6 +14,7 @@ from lendscope.functions.nulls import or_zero
 from lendscope.functions.permutations import permuted_id, permuted_text, with_permuted_matches
 from lendscope.operators.profiling.columns import column_named, stacked_values
 from lendscope.operators.profiling.masking import EXPORT_MASK, MaskPolicy, masked_copy
+from lendscope.operators.profiling.quotes import known_terms, with_masked_quotes
 
 # The lender's columns that identify a client or an account.
 IDENTIFIERS = tuple(
@@ -36,32 +38,56 @@ class JoinableMasks:
     Whoever has the secret, or the key derived from it that Spark's plans show, can undo the masks.
 
     With ``in_free_text``, addresses and long numbers inside the texts that stay readable are
-    permuted too, except in the columns that ``policy`` lists as ``never`` sensitive. Personal names
-    are not recognised there.
+    permuted too, except in the columns that ``policy`` lists as ``never`` sensitive. Names and
+    other values without a shape are recognised there only by masks that are ``knowing`` them.
     """
 
     secret: str = field(repr=False)
     columns: Collection[str] = IDENTIFIERS
     policy: MaskPolicy = EXPORT_MASK
     in_free_text: bool = False
+    known: DataFrame | None = field(default=None, repr=False, compare=False)
 
     def permutes(self, name: str) -> bool:
         return name.lower() in map(str.lower, self.columns)
 
+    def hides(self, name: str) -> bool:
+        return self.permutes(name) or self.policy.is_sensitive(name)
+
+    def knowing(self, tables: Mapping[str, DataFrame]) -> Self:
+        """Masks that also cover every quote of a text that they hide in these tables."""
+
+        def hidden(table: DataFrame) -> DataFrame:
+            names = [name for name, kind in table.dtypes if kind == "string" and self.hides(name)]
+            return table.select(*map(column_named, names))
+
+        return replace(self, known=known_terms({name: hidden(tables[name]) for name in tables}))
+
+    def readable_texts(self, table: DataFrame, text_blobs: Collection[str] = ()) -> list[str]:
+        """The texts and text blobs that are neither hidden nor listed as ``never`` sensitive."""
+        return [
+            name
+            for name, kind in table.dtypes
+            if kind == "string" or (kind == "binary" and name in text_blobs)
+            if not self.hides(name) and name.lower() not in self.policy.never
+        ]
+
     def copy(self, table: DataFrame, text_blobs: Collection[str] = ()) -> DataFrame:
-        """The table's scalar columns, masked in one projection."""
+        """The table's scalar columns, masked in one projection but for the quotes."""
         permuted = self._types(table)
         others = replace(self.policy, never=(*self.policy.never, *map(str.lower, permuted)))
         masks = {
             name: _PERMUTATIONS[kind](column_named(name), self.secret)
             for name, kind in permuted.items()
         }
-        for name, kind in table.dtypes if self.in_free_text else ():
-            is_text = kind == "string" or (kind == "binary" and name in text_blobs)
-            if is_text and not others.is_sensitive(name) and name.lower() not in others.never:
-                text = column_named(name)
-                masks[name] = with_permuted_matches(text, EMBEDDED_IDENTIFIER, self.secret)
-        return masked_copy(table, others, text_blobs).withColumns(masks)
+        readable = self.readable_texts(table, text_blobs)
+        for name in readable if self.in_free_text else ():
+            text = column_named(name)
+            masks[name] = with_permuted_matches(text, EMBEDDED_IDENTIFIER, self.secret)
+        masked = masked_copy(table, others, text_blobs).withColumns(masks)
+        if self.known is None or not readable:
+            return masked
+        return with_masked_quotes(masked, readable, self.known, self.secret)
 
     def pairs(self, tables: Mapping[str, DataFrame], copies: Mapping[str, DataFrame]) -> DataFrame:
         """Each column's distinct ``original`` values, their masks, and the copy's rows with each.
