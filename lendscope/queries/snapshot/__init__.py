@@ -18,17 +18,23 @@ from lendscope.jobs.safe_copies import (
     export_consistent_sample,
     export_declared_sample,
     export_joinable_copy,
+    export_scrubbed_copy,
+    find_quotes,
 )
 from lendscope.jobs.snapshot import Sampling, choose_tables, export_dump, export_snapshot
 from lendscope.operators.catalog.structure import foreign_key_columns
+from lendscope.operators.profiling.coarsening import coarsened
 from lendscope.operators.profiling.columns import column_named, profile_columns, scalar_fields
+from lendscope.operators.profiling.composite_references import discover_composite_references
 from lendscope.operators.profiling.content import scan_content
+from lendscope.operators.profiling.declared_subset import ForeignKey
 from lendscope.operators.profiling.inclusions import discover_references, mark_declared
 from lendscope.operators.profiling.integrity import Reference
 from lendscope.operators.profiling.joinable_masks import IDENTIFIERS, JoinableMasks
-from lendscope.operators.profiling.keys import discover_keys
+from lendscope.operators.profiling.keys import discover_keys, suggested_key
 from lendscope.operators.profiling.masking import DUMP_MASK, EXPORT_MASK, NO_MASK, masked_copy
 from lendscope.operators.profiling.subset import KEPT_REFERENCES, OWNERSHIPS
+from lendscope.plans.concurrency import map_concurrently
 from lendscope.queries.inputs import open_database, open_source, system_rows_of
 from lendscope.sinks.csv_files import read_csv, write_csv
 from lendscope.sinks.runs import new_run, publish
@@ -60,6 +66,9 @@ UNKEYED_TABLES = tuple(
     "contact_changes debt_lines gateway_messages loan_accounts opening_debts phones".split()
 )
 
+# What an acquaintance may know of a client, and masks leave readable.
+OUTWARD_TRAITS = ("birth_date", "citizenship", "stay_status")
+
 JOURNAL_COLUMNS = tuple(
     "operation_id parent_id loan_id op_date op_type subtype is_deleted memo".split()
 )
@@ -94,6 +103,14 @@ def _secret(key: str | None, output: str | None) -> str:
     return secret
 
 
+def _masks(
+    source: TableSource, secret: str, columns: Sequence[str], *, free_text: bool, quotes: bool
+) -> JoinableMasks:
+    """A text may quote a row that is not exported, so quotes are looked up in the whole source."""
+    masks = JoinableMasks(secret, columns, in_free_text=free_text)
+    return masks.knowing(_opened(source, None, TEXT_TABLES)) if quotes else masks
+
+
 def snapshot_export(
     spark: SparkSession,
     data_dir: str,
@@ -168,6 +185,21 @@ def masked_person_copy(
     return publish(masked, output or scratch_folder(spark), "rows")
 
 
+def coarsened_person_copy(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    output: str | None = None,
+    table: str = "persons",
+    columns: Sequence[str] = OUTWARD_TRAITS,
+    min_rows: int = 5,
+) -> DataFrame:
+    """Publish a masked table with birth dates and the like coarsened until several rows agree."""
+    source = open_source(spark, data_dir)
+    masked = masked_copy(source.read(table), EXPORT_MASK, _text_blobs(source, table))
+    return publish(coarsened(masked, columns, min_rows), output or scratch_folder(spark), "rows")
+
+
 def operation_csv_round_trip(
     spark: SparkSession,
     data_dir: str,
@@ -253,6 +285,22 @@ def joinable_masked_copy(
     return export_joinable_copy(source, chosen, masks, output or scratch_folder(spark))
 
 
+def scrubbed_masked_copy(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    output: str | None = None,
+    key: str | None = None,
+    tables: Sequence[str] | None = None,
+    columns: Sequence[str] = IDENTIFIERS,
+) -> DataFrame:
+    """Publish a joinable copy that also masks the names and numbers quoted in titles and notes."""
+    source = open_source(spark, data_dir)
+    masks = _masks(source, _secret(key, output), columns, free_text=True, quotes=True)
+    chosen = _chosen(source, tables, LINKED_TABLES)
+    return export_scrubbed_copy(source, chosen, masks, output or scratch_folder(spark))
+
+
 def masked_consistent_sample(
     spark: SparkSession,
     data_dir: str,
@@ -263,10 +311,11 @@ def masked_consistent_sample(
     one_in: int = 20,
     columns: Sequence[str] = (*IDENTIFIERS, "loan_id"),
     free_text: bool = True,
+    quotes: bool = False,
 ) -> DataFrame:
     """Publish a consistent sample of loans whose loan, client and account ids are keyed masks."""
     source = open_source(spark, data_dir)
-    masks = JoinableMasks(_secret(key, output), columns, in_free_text=free_text)
+    masks = _masks(source, _secret(key, output), columns, free_text=free_text, quotes=quotes)
     loans, output = _seeds(source.read("loans"), seeds, one_in), output or scratch_folder(spark)
     return export_consistent_sample(source, "loans", loans, output, masks=masks)
 
@@ -282,14 +331,17 @@ def declared_sample_export(
     one_in: int = 20,
     columns: Sequence[str] = (),
     free_text: bool = True,
+    quotes: bool = False,
+    references: Sequence[str] = (),
 ) -> DataFrame:
     """Publish a masked sample of any database in which all its declared foreign keys still hold."""
     source = open_source(spark, data_dir)
-    masks = JoinableMasks(_secret(key, output), columns, in_free_text=free_text)
+    undeclared = [ForeignKey.parse(text) for text in references]
+    masks = _masks(source, _secret(key, output), columns, free_text=free_text, quotes=quotes)
     values = (column_named(field.name) for field in scalar_fields(source.read(seed_table)))
     is_seed = F.expr(where) if where else F.xxhash64(*values) % one_in == 0
     output = output or scratch_folder(spark)
-    return export_declared_sample(source, seed_table, is_seed, masks, output)
+    return export_declared_sample(source, seed_table, is_seed, masks, output, undeclared)
 
 
 def sensitive_content_scan(
@@ -299,6 +351,19 @@ def sensitive_content_scan(
     return scan_content(_opened(open_source(spark, data_dir), tables, TEXT_TABLES))
 
 
+def quoted_identifier_scan(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    tables: Sequence[str] | None = None,
+    columns: Sequence[str] = IDENTIFIERS,
+) -> DataFrame:
+    """The readable columns that quote names or numbers which masks hide in another column."""
+    source = open_source(spark, data_dir)
+    masks = _masks(source, TRIAL_KEY, columns, free_text=False, quotes=True)
+    return find_quotes(source, _opened(source, tables, TEXT_TABLES), masks)
+
+
 def reference_discovery(
     spark: SparkSession,
     data_dir: str,
@@ -315,6 +380,22 @@ def reference_discovery(
     return mark_declared(found, foreign_key_columns(catalog))
 
 
+def composite_reference_discovery(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    tables: Sequence[str] | None = None,
+    parents: Sequence[str] | None = None,
+    min_percent: int = 90,
+) -> DataFrame:
+    """Which lists of columns refer to the keys of several columns that key_discovery suggests."""
+    source = open_source(spark, data_dir)
+    keyed = _opened(source, parents, UNKEYED_TABLES)
+    keys = dict(zip(keyed, map_concurrently(spark, suggested_key, keyed.values()), strict=True))
+    compared = _opened(source, tables, LINKED_TABLES) | keyed
+    return discover_composite_references(spark, compared, keys, min_percent)
+
+
 def key_discovery(
     spark: SparkSession, data_dir: str, *, tables: Sequence[str] | None = None
 ) -> DataFrame:
