@@ -2,11 +2,13 @@
 
 Both are Feistel networks (Bellare et al., "Format-Preserving Encryption", 2009). A value is cut in
 two halves, and each round shifts one half by a keyed SHA-256 digest of the other. Every round can
-be undone, so no two values share a mask, and no table of masks has to be kept.
+be undone, so no two values share a mask, and no table of masks has to be kept. With ``undo``,
+each function turns a mask back into its value.
 """
 
 import hashlib
 import string
+from collections.abc import Callable
 from itertools import accumulate
 
 from pyspark.sql import Column
@@ -32,7 +34,7 @@ _REPLACEABLE = "[0-9A-Za-zА-яЁё]"
 _BIGINT_LIMIT = 2**63
 
 
-def permuted_id(value: Column, secret: str) -> Column:
+def permuted_id(value: Column, secret: str, *, undo: bool = False) -> Column:
     """Another bigint of the same sign and number of digits. Zero and the least bigint stay."""
     value = value.cast("bigint")
     magnitude, sign = F.abs(value), F.signum(value).cast("int")
@@ -43,21 +45,21 @@ def permuted_id(value: Column, secret: str) -> Column:
     )
 
     def moved(grid: Column) -> Column:
-        def one_round(state: Column, number: Column) -> Column:
+        def shifted(half: Column, number: Column, other: Column) -> Column:
             size = grid.sizes[number % 2]
-            shift = F.pmod(F.xxhash64(_digest(grid.tweak, number, state.right)), size)
-            return _state(state.right, (state.left + shift) % size)
+            shift = F.pmod(F.xxhash64(_digest(grid.tweak, number, other)), size)
+            return F.pmod(half - shift if undo else half + shift, size)
 
         place, width = magnitude - least, grid.sizes[1]
         start = _state(F.call_function("div", place, width), place % width)
-        return F.aggregate(_rounds(), start, one_round, lambda end: end.left * width + end.right)
+        return _network(start, shifted, lambda end: end.left * width + end.right, undo)
 
     tweak = F.concat_ws(":", _key(secret, "id"), sign * digits).alias("tweak")
     offset = let(F.struct(tweak, F.array(left_size, right_size).alias("sizes")), moved)
     return F.when(value.isin(0, -_BIGINT_LIMIT), value).otherwise(sign * (least + offset))
 
 
-def permuted_text(text: Column, secret: str) -> Column:
+def permuted_text(text: Column, secret: str, *, undo: bool = False) -> Column:
     """Another text with digits, Latin and Russian letters, by case, where this one has them.
 
     Other characters stay. They and the pattern of classes enter every round, so two texts that
@@ -65,13 +67,13 @@ def permuted_text(text: Column, secret: str) -> Column:
     """
 
     def moved(given: Column) -> Column:
-        def one_round(state: Column, number: Column) -> Column:
-            digest = _digest(given.tweak, number, state.right.cast("string"))
-            return _state(state.right, let(digest, lambda own: _shifted(state.left, own)))
+        def shifted(half: Column, number: Column, other: Column) -> Column:
+            digest = _digest(given.tweak, number, other.cast("string"))
+            return let(digest, lambda own: _shifted(half, own, undo))
 
         codes, middle = given.codes, F.shiftright(F.size(given.codes), 1)
         start = _state(F.slice(codes, 1, middle), F.slice(codes, middle + 1, middle + 1))
-        return F.aggregate(_rounds(), start, one_round, lambda end: F.concat(end.left, end.right))
+        return _network(start, shifted, lambda end: F.concat(end.left, end.right), undo)
 
     def woven(gap: Column, code: Column) -> Column:
         return F.concat_ws("", gap, F.substring(F.lit(_ALPHABET), code + 1, 1))
@@ -100,13 +102,14 @@ def _grid(digits: int) -> tuple[int, int, int]:
     return least, count // right_size, right_size
 
 
-def _shifted(codes: Column, digest: Column) -> Column:
+def _shifted(codes: Column, digest: Column, undo: bool) -> Column:
     """Move each place in the alphabet around its class, by an amount of its own."""
 
     def shift(code: Column, index: Column) -> Column:
         shifted, amount = F.lit(None), F.xxhash64(digest, index)
         for first, own in zip(accumulate(map(len, _CLASSES), initial=0), _CLASSES):
-            moved = first + (code - first + F.pmod(amount, F.lit(len(own)))) % len(own)
+            step = F.pmod(amount, F.lit(len(own)))
+            moved = first + (code - first + (len(own) - step if undo else step)) % len(own)
             shifted = F.when(code >= first, moved.cast("int")).otherwise(shifted)
         return shifted
 
@@ -117,8 +120,21 @@ def _state(left: Column, right: Column) -> Column:
     return F.struct(left.alias("left"), right.alias("right"))
 
 
-def _rounds() -> Column:
-    return F.sequence(F.lit(0), F.lit(ROUNDS - 1))
+def _network(
+    start: Column,
+    shifted: Callable[[Column, Column, Column], Column],
+    joined: Callable[[Column], Column],
+    undo: bool,
+) -> Column:
+    """Run the rounds, forward or back. In each, one half is ``shifted`` by the other."""
+
+    def one_round(state: Column, number: Column) -> Column:
+        if undo:
+            return _state(shifted(state.right, number, state.left), state.left)
+        return _state(state.right, shifted(state.left, number, state.right))
+
+    numbers = F.sequence(F.lit(0), F.lit(ROUNDS - 1))
+    return F.aggregate(F.reverse(numbers) if undo else numbers, start, one_round, joined)
 
 
 def _digest(*parts: Column) -> Column:

@@ -89,6 +89,17 @@ class JoinableMasks:
             return masked
         return with_masked_quotes(masked, readable, self.known, self.secret)
 
+    def restore(self, rows: DataFrame) -> DataFrame:
+        """Rows of a copy, or of a report made from one, with the permuted columns as they were.
+
+        What was blanked by type, or masked inside free text, stays masked.
+        """
+        originals = {
+            name: _PERMUTATIONS[kind](column_named(name), self.secret, undo=True)
+            for name, kind in self._types(rows).items()
+        }
+        return rows.withColumns(originals)
+
     def pairs(self, tables: Mapping[str, DataFrame], copies: Mapping[str, DataFrame]) -> DataFrame:
         """Each column's distinct ``original`` values, their masks, and the copy's rows with each.
 
