@@ -8,7 +8,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrameWriter
 
-from lendscope.plans import graphs
+from lendscope.plans import graphs, reachability
 from tests.support import assert_rows, keyed
 
 # Made-up names, so long that a few edges weigh as much as a large graph.
@@ -39,3 +39,9 @@ def broadcasts(monkeypatch):
 def test_cycles_are_found_without_broadcasts(edges, broadcasts):
     assert_rows(graphs.strong_components(edges), (1, A, A), (1, B, A))
     assert not broadcasts
+
+
+def test_reached_nodes_are_counted_without_broadcasts(edges, broadcasts):
+    starts = edges.selectExpr("graph", "src AS node", "src AS label").distinct()
+    assert_rows(reachability.count_reached(starts, edges), (1, A, 1, 4), (1, B, 1, 4), (1, C, 1, 2))
+    assert not broadcasts
