@@ -45,3 +45,10 @@ def test_reached_nodes_are_counted_without_broadcasts(edges, broadcasts):
     starts = edges.selectExpr("graph", "src AS node", "src AS label").distinct()
     assert_rows(reachability.count_reached(starts, edges), (1, A, 1, 4), (1, B, 1, 4), (1, C, 1, 2))
     assert not broadcasts
+
+
+def test_reach_is_summarised_without_broadcasts(edges, broadcasts):
+    cyclic = [(1, A, 3, 3, True), (1, B, 3, 2, True)]
+    others = [(1, C, 1, 1, False), (1, D, 0, 0, False)]
+    assert_rows(reachability.reach_summary(edges), *cyclic, *others)
+    assert not broadcasts
