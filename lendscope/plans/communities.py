@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from lendscope.plans.graphs import connected_components, label_ends, stored_edges
 from lendscope.plans.lineage import materialize, materialize_counting
 from lendscope.plans.ordering import running_total
-from lendscope.plans.skew import find_hot_keys, lookup_join, salted_join
+from lendscope.plans.skew import find_hot_keys, lookup_join, shuffled_join
 
 
 def find_communities(edges: DataFrame, attempts: int = 3, sweeps: int = 3) -> DataFrame:
@@ -83,7 +83,7 @@ def _after_moves(state: DataFrame, *, whole_communities: bool) -> DataFrame | No
     for end, other in (("src", "dst"), ("dst", "src")):
         key, label = ["graph", unit.format(end)], f"{end}_component"
         own, hot = moves.toDF(*key, "target"), find_hot_keys(state, key)
-        moved = salted_join(moved, own, key, "left", spread_by=other, hot=hot)
+        moved = shuffled_join(moved, own, key, "left", spread_by=other, hot=hot)
         moved = moved.withColumn(label, F.coalesce("target", label)).drop("target")
     return materialize(moved)
 
@@ -101,7 +101,7 @@ def _proposals(state: DataFrame, unit: str) -> DataFrame:
 
     def joined(rows: DataFrame, figures: DataFrame, name: str, spread_by: str) -> DataFrame:
         key = ["graph", name]
-        return salted_join(rows, figures, key, spread_by=spread_by, hot=find_hot_keys(ends, key))
+        return shuffled_join(rows, figures, key, spread_by=spread_by, hot=find_hot_keys(ends, key))
 
     volumes = ends.groupBy("graph", "home").agg(F.count("*").alias("volume"))
     movers = ends.groupBy("graph", "mover", "home", "total").agg(
@@ -140,7 +140,7 @@ def _compatible(proposals: DataFrame) -> DataFrame:
     sides = proposals.select("*", merit, ends.alias("community", "gives"))
     hot = find_hot_keys(sides, place)
     roles = sides.groupBy(*place).agg(F.max_by("gives", "merit").alias("role"))
-    fitting = salted_join(sides, roles, place, spread_by="mover", hot=hot).where("gives = role")
+    fitting = shuffled_join(sides, roles, place, spread_by="mover", hot=hot).where("gives = role")
     return (
         running_total(fitting, place, [F.desc("merit")], F.col("degree"), "load", hot=hot)
         .groupBy("graph", "mover", "target", "gain", "degree")

@@ -8,7 +8,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrameWriter
 
-from lendscope.plans import graphs, reachability
+from lendscope.plans import communities, graphs, reachability
 from tests.support import assert_rows, keyed
 
 # Made-up names, so long that a few edges weigh as much as a large graph.
@@ -52,3 +52,9 @@ def test_reach_is_summarised_without_broadcasts(edges, broadcasts):
     others = [(1, C, 1, 1, False), (1, D, 0, 0, False)]
     assert_rows(reachability.reach_summary(edges), *cyclic, *others)
     assert not broadcasts
+
+
+def test_communities_are_found_without_broadcasts(edges, broadcasts):
+    found = communities.find_communities(edges)
+    assert keyed(found, "node", "component") == {A: A, B: A, C: C, D: C}
+    assert not broadcasts
