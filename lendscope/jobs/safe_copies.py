@@ -18,7 +18,9 @@ from lendscope.operators.profiling.quotes import QUOTING, count_quotes
 from lendscope.operators.profiling.subset import KEPT_REFERENCES, OWNERSHIPS, closed_subset
 from lendscope.plans.concurrency import map_concurrently
 from lendscope.plans.lineage import materialize
-from lendscope.plans.skew import lookup_join
+from lendscope.plans.sieve import sieved
+from lendscope.plans.sizing import is_small
+from lendscope.plans.skew import find_hot_keys, salted_join
 from lendscope.sinks.csv_files import read_csv, write_csv
 from lendscope.sinks.runs import new_run, write_parquet
 from lendscope.sources.tables import SUFFIX, TableSource
@@ -55,7 +57,7 @@ def export_consistent_sample(
         table, path = read(name), f"{folder}/data/{folder_name(name)}"
         rows = table.select(table[0].cast("bigint").alias("row_id"), F.struct("*").alias("row"))
         ids = members.where(F.col("table_name") == name)
-        sampled = lookup_join(rows, ids, ["row_id"], "left_semi", spread_by="row").select("row.*")
+        sampled = _sampled(rows, ids, "left_semi").select("row.*")
         plain = [c for c in table.columns if (name, c) in joining or c.lower().endswith("_id")]
         stored = _write_masked(sampled, masks, plain, text_blobs.get(name, ()), path)
         return stored.select(F.lit(name), stored[0].cast("bigint")).toDF(*_ROW)
@@ -108,7 +110,7 @@ def export_declared_sample(
         table, path = tables[name], f"{folder}/data/{folder_name(name)}"
         rows = table.select(constraints.row_id(name, table), F.struct("*")).toDF("row_id", "row")
         ids = members.where(F.col("table_name") == name)
-        sampled = lookup_join(rows, ids, ["row_id"], spread_by="row")
+        sampled = _sampled(rows, ids, "inner")
         plain, blobs = constraints.key_columns(name), text_blobs.get(name, ())
         stored = _write_masked(sampled.select("row.*"), masks, plain, blobs, path)
         written = stored.select(F.lit(name), F.lit("written"))
@@ -177,6 +179,14 @@ def _publish_copies(
     return dict(zip(originals, stored, strict=True))
 
 
+def _sampled(rows: DataFrame, ids: DataFrame, how: str) -> DataFrame:
+    """Join a table's rows to the ids of a sample, shuffling hardly more than the sample."""
+    if is_small(ids):
+        return rows.join(F.broadcast(ids), "row_id", how)
+    likely, hot = sieved(rows, ids, "row_id", ids.count()), find_hot_keys(rows, ["row_id"])
+    return salted_join(likely, ids, ["row_id"], how, spread_by="row", hot=hot)
+
+
 def _write_masked(
     rows: DataFrame, masks: JoinableMasks, keys: Collection[str], blobs: Collection[str], path: str
 ) -> DataFrame:

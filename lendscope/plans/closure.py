@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lendscope.plans.lineage import materialize_counting
+from lendscope.plans.sieve import sieved
 from lendscope.plans.sizing import are_few
 from lendscope.plans.skew import HotKeys, find_hot_keys, salted_join
 
@@ -50,7 +51,8 @@ def newly_reached(start: DataFrame, pointers: Sequence[Pointers], *, downward: b
         if are_few(live[kind]):
             hits = step.rows.join(F.broadcast(ids), near, "left_semi")
         else:
-            hits = salted_join(step.rows, ids, [near], spread_by=far, hot=hot_keys(step))
+            likely = sieved(step.rows, ids, near, live[kind])
+            hits = salted_join(likely, ids, [near], spread_by=far, hot=hot_keys(step))
         return hits.select(F.lit(getattr(step, far)), far).toDF(*MEMBER)
 
     frontier, live = stored(start.select(MEMBER))
@@ -58,7 +60,8 @@ def newly_reached(start: DataFrame, pointers: Sequence[Pointers], *, downward: b
     steps, chains = list(pointers), [step for step in pointers if step.child == step.parent]
     while due := [step for step in steps if getattr(step, near) in live]:
         reached = reduce(DataFrame.union, map(follow, due)).distinct()
-        frontier, live = stored(reached.join(start.union(found), MEMBER, "left_anti"))
+        known = start.union(found).where(F.col("kind").isin([getattr(step, far) for step in due]))
+        frontier, live = stored(reached.join(known, MEMBER, "left_anti"))
         found, passes = found.union(frontier), passes + 1
         if passes >= _PASSES_WITHOUT_SHORTCUTS:
             longer = list(filter(None, (_doubled(own) for own in chains if own.child in live)))
