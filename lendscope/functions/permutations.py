@@ -4,17 +4,26 @@ Both are Feistel networks (Bellare et al., "Format-Preserving Encryption", 2009)
 two halves, and each round shifts one half by a keyed SHA-256 digest of the other. Every round can
 be undone, so no two values share a mask, and no table of masks has to be kept. With ``undo``,
 each function turns a mask back into its value.
+
+The rounds run on whole Arrow batches, since Spark would interpret them value by value and character
+by character. A batch's equal values are masked once.
 """
 
-import hashlib
 import string
-from collections.abc import Callable
-from itertools import accumulate
-
+import sys
+from collections.abc import Iterable
+from functools import partial
+from hashlib import sha256
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark import cloudpickle
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from lendscope.functions.lists import let
+# The executors need not have this package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 # Even, so that the halves end where they began.
 ROUNDS = 10
@@ -29,69 +38,86 @@ _CLASSES = (
     _RUSSIAN.upper(),
 )
 _ALPHABET = "".join(_CLASSES)
-_REPLACEABLE = "[0-9A-Za-zА-яЁё]"
+_LETTERS = np.array([ord(letter) for letter in _ALPHABET], "<u4")
+
+# By place in the alphabet: the size of its class, and the place at which that class begins.
+_CLASS_SIZES = np.array([len(own) for own in _CLASSES for _ in own])
+_CLASS_STARTS = np.array([_ALPHABET.index(own[0]) for own in _CLASSES for _ in own])
 
 _BIGINT_LIMIT = 2**63
 
+# A task remembers the shifts of the ids whose halves are below this, in 4 bytes a half and round.
+_REMEMBERED_HALVES = 10**6
+
+# So many bytes of text are masked at a time, which bounds the arrays with an entry per character.
+_CHUNK_BYTES = 2**20
+
+_XXH64_PRIMES = np.array(
+    [
+        0x9E3779B185EBCA87,
+        0xC2B2AE3D27D4EB4F,
+        0x165667B19E3779F9,
+        0x85EBCA77C2B2AE63,
+        0x27D4EB2F165667C5,
+    ],
+    np.uint64,
+)
+
 
 def permuted_id(value: Column, secret: str, *, undo: bool = False) -> Column:
     """Another bigint of the same sign and number of digits. Zero and the least bigint stay."""
-    value = value.cast("bigint")
-    magnitude, sign = F.abs(value), F.signum(value).cast("int")
-    digits = F.length(magnitude.cast("string"))
-    least, left_size, right_size = (
-        F.element_at(F.lit(list(by_digits)).cast("array<bigint>"), digits)
-        for by_digits in zip(*map(_grid, range(1, 20)))
-    )
-
-    def moved(grid: Column) -> Column:
-        def shifted(half: Column, number: Column, other: Column) -> Column:
-            size = grid.sizes[number % 2]
-            shift = F.pmod(F.xxhash64(_digest(grid.tweak, number, other)), size)
-            return F.pmod(half - shift if undo else half + shift, size)
+    key, remembered = _key(secret, "id"), {}
 
-        place, width = magnitude - least, grid.sizes[1]
-        start = _state(F.call_function("div", place, width), place % width)
-        return _network(start, shifted, lambda end: end.left * width + end.right, undo)
+    @F.arrow_udf("bigint")
+    def mask_ids(values: pa.Array) -> pa.Array:
+        coded = values.dictionary_encode()
+        masks = _moved_ids(coded.dictionary.to_numpy(), key, undo, remembered)
+        return pa.array(masks).take(coded.indices)
 
-    tweak = F.concat_ws(":", _key(secret, "id"), sign * digits).alias("tweak")
-    offset = let(F.struct(tweak, F.array(left_size, right_size).alias("sizes")), moved)
-    return F.when(value.isin(0, -_BIGINT_LIMIT), value).otherwise(sign * (least + offset))
+    return mask_ids(value.cast("bigint"))
 
 
 def permuted_text(text: Column, secret: str, *, undo: bool = False) -> Column:
     """Another text with digits, Latin and Russian letters, by case, where this one has them.
 
     Other characters stay. They and the pattern of classes enter every round, so two texts that
-    differ anywhere get unrelated masks.
+    differ anywhere get unrelated masks. Spark refuses it in a lambda; see ``permuted_texts``.
     """
+    key = _key(secret, "text")
 
-    def moved(given: Column) -> Column:
-        def shifted(half: Column, number: Column, other: Column) -> Column:
-            digest = _digest(given.tweak, number, other.cast("string"))
-            return let(digest, lambda own: _shifted(half, own, undo))
+    @F.arrow_udf("string")
+    def mask_texts(texts: pa.Array) -> pa.Array:
+        return _masked_texts(texts, key, undo)
 
-        codes, middle = given.codes, F.shiftright(F.size(given.codes), 1)
-        start = _state(F.slice(codes, 1, middle), F.slice(codes, middle + 1, middle + 1))
-        return _network(start, shifted, lambda end: F.concat(end.left, end.right), undo)
+    return mask_texts(F.make_valid_utf8(text))
 
-    def woven(gap: Column, code: Column) -> Column:
-        return F.concat_ws("", gap, F.substring(F.lit(_ALPHABET), code + 1, 1))
 
-    pattern = F.translate(text, _ALPHABET, "".join(own[0] * len(own) for own in _CLASSES))
-    tweak = _digest(_key(secret, "text"), pattern).alias("tweak")
-    found = F.regexp_extract_all(text, F.lit(_REPLACEABLE), 0)
-    places = F.transform(found, lambda character: F.instr(F.lit(_ALPHABET), character) - 1)
-    masked = let(F.struct(tweak, places.alias("codes")), moved)
-    return F.array_join(F.zip_with(F.split(text, _REPLACEABLE), masked, woven), "")
+def permuted_texts(texts: Column, secret: str, places: Column | None = None) -> Column:
+    """A list of valid texts with all of them, or those at ``places``, as ``permuted_text``."""
+    key = _key(secret, "text")
+
+    def lengths(lists: pa.Array) -> np.ndarray:
+        return lists.value_lengths().fill_null(0).to_numpy()
+
+    @F.arrow_udf("array<string>")
+    def mask_lists(lists: pa.Array, *choices: pa.Array) -> pa.Array:
+        offsets = np.append(0, lengths(lists).cumsum())
+        wanted = elements = lists.flatten()
+        for chosen in choices:
+            is_chosen = np.zeros(len(elements), bool)
+            is_chosen[np.repeat(offsets[:-1], lengths(chosen)) + chosen.flatten().to_numpy()] = True
+            wanted = pc.if_else(is_chosen, elements, None)
+        masks = pc.coalesce(_masked_texts(wanted, key, undo=False), elements)
+        return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), masks, mask=lists.is_null())
+
+    return mask_lists(texts) if places is None else mask_lists(texts, places)
 
 
 def with_permuted_matches(text: Column, pattern: str, secret: str) -> Column:
     """The text with each match replaced by the mask that it would get as a value of its own."""
-    found = F.regexp_extract_all(text, F.lit(pattern), 0)
-    masks = F.transform(found, lambda match: permuted_text(match, secret))
+    masks = permuted_texts(F.regexp_extract_all(text, F.lit(pattern), 0), secret)
     woven = F.zip_with(F.split(text, pattern), masks, lambda gap, mask: F.concat_ws("", gap, mask))
-    return F.when(text.rlike(pattern), F.array_join(woven, "")).otherwise(text)
+    return F.when(F.size(masks) > 0, F.array_join(woven, "")).otherwise(text)
 
 
 def _grid(digits: int) -> tuple[int, int, int]:
@@ -102,44 +128,118 @@ def _grid(digits: int) -> tuple[int, int, int]:
     return least, count // right_size, right_size
 
 
-def _shifted(codes: Column, digest: Column, undo: bool) -> Column:
-    """Move each place in the alphabet around its class, by an amount of its own."""
-
-    def shift(code: Column, index: Column) -> Column:
-        shifted, amount = F.lit(None), F.xxhash64(digest, index)
-        for first, own in zip(accumulate(map(len, _CLASSES), initial=0), _CLASSES):
-            step = F.pmod(amount, F.lit(len(own)))
-            moved = first + (code - first + (len(own) - step if undo else step)) % len(own)
-            shifted = F.when(code >= first, moved.cast("int")).otherwise(shifted)
-        return shifted
-
-    return F.transform(codes, shift)
-
-
-def _state(left: Column, right: Column) -> Column:
-    return F.struct(left.alias("left"), right.alias("right"))
-
-
-def _network(
-    start: Column,
-    shifted: Callable[[Column, Column, Column], Column],
-    joined: Callable[[Column], Column],
-    undo: bool,
-) -> Column:
-    """Run the rounds, forward or back. In each, one half is ``shifted`` by the other."""
-
-    def one_round(state: Column, number: Column) -> Column:
-        if undo:
-            return _state(shifted(state.right, number, state.left), state.left)
-        return _state(state.right, shifted(state.left, number, state.right))
-
-    numbers = F.sequence(F.lit(0), F.lit(ROUNDS - 1))
-    return F.aggregate(F.reverse(numbers) if undo else numbers, start, one_round, joined)
-
-
-def _digest(*parts: Column) -> Column:
-    return F.sha2(F.concat_ws(":", *parts), 256)
-
-
-def _key(secret: str, purpose: str) -> Column:
-    return F.lit(hashlib.sha256(f"{purpose}:{secret}".encode()).hexdigest()[:32])
+def _moved_ids(ids: np.ndarray, key: bytes, undo: bool, remembered: dict) -> np.ndarray:
+    magnitudes, masks = np.abs(ids), ids.copy()
+    # The least bigint is its own magnitude, so like zero it counts as having no digits.
+    shapes = np.sign(ids) * np.searchsorted(10 ** np.arange(19), magnitudes, "right")
+    for shape in np.unique(shapes[shapes != 0]).tolist():
+        least, *sizes = _grid(abs(shape))
+        if max(sizes) <= _REMEMBERED_HALVES and shape not in remembered:
+            remembered[shape] = np.zeros((ROUNDS, max(sizes)), np.int32)
+        chosen = shapes == shape
+        halves = list(np.divmod(magnitudes[chosen] - least, sizes[1]))
+        for number, side, direction in _rounds(undo):
+            shifts_of = partial(_id_shifts, b"%b:%d:%d:%%d" % (key, shape, number), sizes[side])
+            others = halves[1 - side]
+            if shape in remembered:
+                known = remembered[shape][number]
+                new = np.unique(others[known[others] == 0])
+                if len(new):
+                    known[new] = shifts_of(new) + 1
+                shifts = known[others] - 1
+            else:
+                shifts = shifts_of(others)
+            halves[side] = (halves[side] + direction * shifts) % sizes[side]
+        masks[chosen] = np.sign(shape) * (least + halves[0] * sizes[1] + halves[1])
+    return masks
+
+
+def _id_shifts(template: bytes, size: int, others: np.ndarray) -> np.ndarray:
+    return _hashed_digests(template % other for other in others.tolist()).view(np.int64) % size
+
+
+def _masked_texts(texts: pa.Array, key: bytes, undo: bool) -> pa.Array:
+    coded = texts.dictionary_encode()
+    chunk = pc.binary_length(coded.dictionary).to_numpy().cumsum() // _CHUNK_BYTES
+    distinct = coded.dictionary.to_numpy(zero_copy_only=False)
+    chunks = np.split(distinct, np.flatnonzero(np.diff(chunk)) + 1)
+    masks = [mask for own in chunks if len(own) for mask in _moved_texts(own.tolist(), key, undo)]
+    return pa.array(masks, texts.type).take(coded.indices)
+
+
+def _moved_texts(texts: list[str], key: bytes, undo: bool) -> list[str]:
+    """Move each place in the alphabet around its class, in every round by an amount of its own."""
+    points = np.frombuffer("".join(texts).encode("utf-32-le"), "<u4").copy()
+    bounds = np.cumsum([0, *map(len, texts)]).tolist()
+    places = np.full(_LETTERS.max() + 2, -1)
+    places[_LETTERS] = np.arange(len(_LETTERS))
+    codes = places.take(points, mode="clip")
+    replaceable = np.flatnonzero(codes >= 0)
+    codes, edges = codes[replaceable], np.searchsorted(replaceable, bounds)
+
+    def spelled(own: np.ndarray) -> list[str]:
+        points[replaceable] = _LETTERS[own]
+        joined = points.tobytes().decode("utf-32-le")
+        return [joined[start:end] for start, end in zip(bounds, bounds[1:])]
+
+    def half(starts: np.ndarray, ends: np.ndarray) -> tuple:
+        owner = np.repeat(np.arange(len(texts)), ends - starts)
+        offsets = np.append(0, np.cumsum(ends - starts))
+        index = np.arange(len(owner)) - offsets[owner]
+        return starts[owner] + index, pa.array(offsets, pa.int32()), owner, index.astype(np.uint64)
+
+    patterns = (b"%b:%b" % (key, own.encode()) for own in spelled(_CLASS_STARTS[codes]))
+    tweaks = pa.array([sha256(pattern).hexdigest() for pattern in patterns])
+    numerals = pa.array([str(code) for code in range(len(_ALPHABET))])
+    middles = (edges[:-1] + edges[1:]) // 2
+    halves = half(edges[:-1], middles), half(middles, edges[1:])
+    for number, side, direction in _rounds(undo):
+        (at, _, owner, index), (others, offsets, _, _) = halves[side], halves[1 - side]
+        listed = pa.ListArray.from_arrays(offsets, numerals.take(codes[others]))
+        parts = tweaks, f":{number}:[", pc.binary_join(listed, ", "), "]"
+        messages = pc.binary_join_element_wise(*parts, "").cast(pa.binary())
+        seeds = _hashed_digests(messages.to_numpy(zero_copy_only=False))
+        own = codes[at]
+        first, size = _CLASS_STARTS[own], _CLASS_SIZES[own]
+        steps = _hashed_ints(index, seeds[owner]).view(np.int64) % size
+        codes[at] = first + (own - first + direction * steps) % size
+    return spelled(codes)
+
+
+def _rounds(undo: bool) -> list[tuple[int, int, int]]:
+    """Each round's number, the half that it shifts and the direction, forward or back."""
+    direction = -1 if undo else 1
+    return [(number, number % 2, direction) for number in range(ROUNDS)[::direction]]
+
+
+def _hashed_digests(messages: Iterable[bytes]) -> np.ndarray:
+    """What ``xxhash64(sha2(message, 256))`` gives in SQL: XXH64 of 64 hex digits, with seed 42."""
+    digits = b"".join([sha256(message).digest() for message in messages]).hex().encode()
+    p1, p2, _, p4, _ = _XXH64_PRIMES[:, None]
+    lanes = np.array([p1 + p2, p2, 0 * p1, -p1]) + np.uint64(42)
+    for stripe in np.frombuffer(digits, "<u8").reshape(-1, 2, 4).transpose(1, 2, 0).copy():
+        lanes = _rotated(lanes + stripe * p2, 31) * p1
+    hashes = sum(map(_rotated, lanes, (1, 7, 12, 18)))
+    for lane in lanes:
+        hashes = (hashes ^ _rotated(lane * p2, 31) * p1) * p1 + p4
+    return _mixed(hashes + np.uint64(64))
+
+
+def _hashed_ints(values: np.ndarray, seeds: np.ndarray) -> np.ndarray:
+    """XXH64 of 32-bit values, each with a seed of its own."""
+    p1, p2, p3, _, p5 = _XXH64_PRIMES
+    return _mixed(_rotated((seeds + p5 + np.uint64(4)) ^ values * p1, 23) * p2 + p3)
+
+
+def _mixed(hashes: np.ndarray) -> np.ndarray:
+    for shift, prime in zip((33, 29), _XXH64_PRIMES[1:]):
+        hashes = (hashes ^ hashes >> np.uint64(shift)) * prime
+    return hashes ^ hashes >> np.uint64(32)
+
+
+def _rotated(words: np.ndarray, bits: int) -> np.ndarray:
+    return words << np.uint64(bits) | words >> np.uint64(64 - bits)
+
+
+def _key(secret: str, purpose: str) -> bytes:
+    return sha256(f"{purpose}:{secret}".encode()).hexdigest()[:32].encode()

@@ -35,7 +35,7 @@ class JoinableMasks:
     """Permutes the named integer and text ``columns``; other sensitive ones follow ``policy``.
 
     A mask depends on the value and the ``secret`` alone, so it is the same in every table and run.
-    Whoever has the secret, or the key derived from it that Spark's plans show, can undo the masks.
+    Whoever has the secret, or the key derived from it that the tasks are sent, can undo the masks.
 
     With ``in_free_text``, addresses and long numbers inside the texts that stay readable are
     permuted too, except in the columns that ``policy`` lists as ``never`` sensitive. Names and

@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lendscope.functions.lists import let
-from lendscope.functions.permutations import permuted_text
+from lendscope.functions.permutations import permuted_texts
 from lendscope.operators.profiling.columns import column_named, stacked_values
 from lendscope.operators.profiling.masking import decode_text_blob
 from lendscope.plans.lineage import materialize
@@ -132,14 +132,6 @@ def _terms(text: Column) -> Column:
 
 
 def _with_permuted_words(text: Column, places: Column, secret: str) -> Column:
-    def entry(place: Column, word: Column) -> Column:
-        return F.struct(place.alias("place"), word.alias("word"))
-
-    def replaced(words: Column) -> Column:
-        others = F.array_except(F.sequence(F.lit(0), F.size(words) - 1), places)
-        kept = F.transform(others, lambda at: entry(at, words[at]))
-        masks = F.transform(places, lambda at: entry(at, permuted_text(words[at], secret)))
-        return F.sort_array(F.concat(kept, masks))["word"]
-
-    gaps, words = F.split(text, _WORD), let(_words(text), replaced)
+    words = permuted_texts(F.when(places.isNotNull(), _words(text)), secret, places)
+    gaps = F.split(text, _WORD)
     return F.array_join(F.zip_with(gaps, words, lambda gap, word: F.concat_ws("", gap, word)), "")

@@ -2,14 +2,15 @@
 
 import hashlib
 import random
+import string
 
 import xxhash
 from pyspark.sql import functions as F
 
-from lendscope.functions.permutations import ROUNDS, permuted_id
+from lendscope.functions.permutations import ROUNDS, permuted_id, permuted_text
 from lendscope.operators.profiling.joinable_masks import JoinableMasks
 from lendscope.sources.literals import small_table
-from tests.support import assert_rows, bag
+from tests.support import assert_rows, bag, settings
 
 
 def digest(*parts):
@@ -45,3 +46,38 @@ def test_only_the_right_key_restores_a_copy(spark):
     copy = spark.createDataFrame(JoinableMasks("key").copy(table).toArrow())
     assert_rows(JoinableMasks("key").restore(copy), *rows)
     assert len(bag(JoinableMasks("other").restore(copy)).keys() & set(rows)) < 5
+
+
+def plain_text_mask(text, secret):
+    russian = "абвгдеёжзийклмнопрстуфхцчшщъыьэюя"
+    latin = string.ascii_lowercase
+    classes = (string.digits, latin, latin.upper(), russian, russian.upper())
+    alphabet, class_of = "".join(classes), {letter: own for own in classes for letter in own}
+    pattern = "".join(class_of.get(letter, letter)[0] for letter in text)
+    tweak = digest(digest("text", secret)[:32], pattern)
+
+    def shifted(letter, index, seed):
+        own = class_of[letter]
+        amount = xxhash.xxh64_digest(index.to_bytes(4, "little"), seed=seed)
+        return own[(own.index(letter) + int.from_bytes(amount, signed=True)) % len(own)]
+
+    letters = [letter for letter in text if letter in class_of]
+    left, right = letters[: len(letters) // 2], letters[len(letters) // 2 :]
+    for number in range(ROUNDS):
+        keyed = digest(tweak, number, [alphabet.index(letter) for letter in right])
+        seed = xxhash.xxh64_intdigest(keyed.encode(), seed=42)
+        left, right = right, [shifted(letter, at, seed) for at, letter in enumerate(left)]
+    masks = iter(left + right)
+    return "".join(next(masks) if letter in class_of else letter for letter in text)
+
+
+def test_batches_are_masked_whole_and_as_a_plain_network_masks_each_value(spark):
+    chance = random.Random(2)
+    texts = ["".join(chance.choices("09azAZёЯ -/ә📎\0", k=n % 25)) for n in range(200)]
+    rows = [(chance.randrange(10, 400), text) for text in texts]
+    table = small_table(spark, rows + [(None, None)] * 40, "id bigint, text string").repartition(1)
+    masked = table.select("*", permuted_id(F.col("id"), "key"), permuted_text(F.col("text"), "key"))
+    expected = [(n, text, plain_mask(n, "key"), plain_text_mask(text, "key")) for n, text in rows]
+    with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "16"}):
+        assert_rows(masked, *expected, *[(None,) * 4] * 40)
+    assert "lambdafunction" not in masked._jdf.queryExecution().executedPlan().toString()
