@@ -15,6 +15,7 @@ from lendscope.functions.permutations import permuted_id, permuted_text, with_pe
 from lendscope.operators.profiling.columns import column_named, stacked_values
 from lendscope.operators.profiling.masking import EXPORT_MASK, MaskPolicy, masked_copy
 from lendscope.operators.profiling.quotes import known_terms, with_masked_quotes
+from lendscope.plans.lineage import materialize
 
 # The lender's columns that identify a client or an account.
 IDENTIFIERS = tuple(
@@ -87,6 +88,9 @@ class JoinableMasks:
         masked = masked_copy(table, others, text_blobs).withColumns(masks)
         if self.known is None or not readable:
             return masked
+        if self.in_free_text:
+            # Quotes are first sought and then replaced, and both would search the texts anew.
+            masked = materialize(masked)
         return with_masked_quotes(masked, readable, self.known, self.secret)
 
     def restore(self, rows: DataFrame) -> DataFrame:

@@ -16,12 +16,12 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lendscope.functions.lists import let
 from lendscope.functions.permutations import permuted_texts
 from lendscope.operators.profiling.columns import column_named, stacked_values
 from lendscope.operators.profiling.masking import decode_text_blob
 from lendscope.plans.lineage import materialize
-from lendscope.plans.skew import lookup_join
+from lendscope.plans.sizing import is_small
+from lendscope.plans.skew import find_hot_parts, lookup_join, salted_join
 
 MIN_CHARACTERS = 6
 QUOTING = ["table_name", "column_name", "hidden_table", "hidden_column"]
@@ -31,17 +31,14 @@ _WORD = r"[\p{L}\p{M}\p{N}]+"
 
 
 def known_terms(hidden: Mapping[str, DataFrame]) -> DataFrame:
-    """A stored table of each ``term`` in the tables' columns, with the columns as ``holders``."""
-    holder = F.struct(
-        F.col("table_name").alias("hidden_table"), F.col("column_name").alias("hidden_column")
-    )
-    is_alone = F.regexp_count("value", F.lit(_WORD)) == 1
-    values = _values(hidden).withColumn("is_alone", is_alone)
+    """A stored table of each ``term`` with every ``hidden_table`` and column that holds it."""
+    term = F.col("term")
     return materialize(
-        values.select(*_COLUMN, "is_alone", F.inline(_terms(F.col("value"))))
-        .where(F.col("is_alone") | F.col("term").rlike(f" |[0-9]{{{MIN_CHARACTERS}}}"))
-        .groupBy("term")
-        .agg(F.collect_set(holder).alias("holders"))
+        _terms(_values(hidden))
+        .where(F.col("is_alone") | term.contains(" ") | term.rlike(f"[0-9]{{{MIN_CHARACTERS}}}"))
+        .select(term, *_COLUMN)
+        .toDF("term", "hidden_table", "hidden_column")
+        .distinct()
     )
 
 
@@ -55,7 +52,7 @@ def count_quotes(readable: Mapping[str, DataFrame], known: DataFrame) -> DataFra
     filled = texts.groupBy(*_COLUMN).agg(F.sum("count").alias("value_count"))
     return (
         _quotes(texts, known)
-        .select(*_COLUMN, "digest", "count", F.inline("holders"))
+        .select(*QUOTING, "digest", "count")
         .distinct()
         .groupBy(*QUOTING)
         .agg(F.sum("count").alias("quoting_rows"), F.count("*").alias("quoting_texts"))
@@ -76,7 +73,7 @@ def with_masked_quotes(
     texts = _distinct_texts({"": table.select(*map(column_named, columns))})
     found = materialize(
         _quotes(texts, known)
-        .withColumn("place", F.explode("places"))
+        .withColumn("place", F.explode(F.sequence("place", F.col("place") + F.col("further"))))
         .groupBy("column_name", "digest")
         .agg(F.collect_set("place").alias("places"))
     )
@@ -107,28 +104,41 @@ def _digest(text: Column) -> Column:
 
 
 def _quotes(texts: DataFrame, known: DataFrame) -> DataFrame:
-    terms = texts.select(*_COLUMN, "digest", "count", F.inline(_terms(F.col("value"))))
-    return lookup_join(terms, known, ["term"], spread_by="digest")
+    terms = _terms(texts)
+    if is_small(known):
+        return terms.join(F.broadcast(known), "term")
+    # The most frequent terms tend to be markup and stock phrases, which need not be shuffled.
+    hot = find_hot_parts(texts, _terms, ["term"])
+    candidates = hot.without_unmatched(terms, known, ["term"])
+    return salted_join(candidates, known, ["term"], spread_by="digest", hot=hot)
 
 
 def _words(text: Column) -> Column:
     return F.regexp_extract_all(text, F.lit(_WORD), 0)
 
 
-def _terms(text: Column) -> Column:
-    """Each word and pair of neighbours that is long enough, with the ``places`` of its words."""
-
-    def term(place: Column, *words: Column) -> Column:
-        spelled = F.array_join(F.sort_array(F.array(*words)), " ").alias("term")
-        places = F.sequence(place, place + len(words) - 1).alias("places")
-        return F.when(F.length(F.concat(*words)) >= MIN_CHARACTERS, F.struct(spelled, places))
-
-    def listed(words: Column) -> Column:
-        singles = F.transform(words, lambda word, at: term(at, word))
-        pairs = F.transform(words, lambda word, at: term(at, word, F.get(words, at + 1)))
-        return F.filter(F.concat(singles, pairs), lambda own: own.isNotNull())
+def _terms(texts: DataFrame) -> DataFrame:
+    """A row for each word and pair of neighbours in a ``value`` that is long enough for a ``term``.
 
-    return let(F.transform(_words(text), lambda word: F.lower(word)), listed)
+    It has the ``place`` of its first word, its number of ``further`` words, and whether it
+    ``is_alone`` in the value. No lambda is used, so that Spark compiles the work on each word.
+    """
+    kept, words = [name for name in texts.columns if name != "value"], F.col("words")
+    neighbours = F.arrays_zip(words.alias("word"), F.slice(words, 2, F.size(words)).alias("next"))
+    word, following = F.col("word"), F.col("next")
+    pair = F.concat_ws(" ", F.least(word, following), F.greatest(word, following))
+    terms = F.array(
+        F.when(F.length(word) >= MIN_CHARACTERS, word),
+        F.when(F.length(word) + F.length(following) >= MIN_CHARACTERS, pair),
+    )
+    return (
+        texts.select(*kept, _words(F.col("value")).alias("words"))
+        .withColumn("is_alone", F.size(words) == 1)
+        .select(*kept, "is_alone", F.posexplode(neighbours).alias("place", "both"))
+        .withColumns({name: F.lower(F.col("both")[name]) for name in ("word", "next")})
+        .select(*kept, "is_alone", "place", F.posexplode(terms).alias("further", "term"))
+        .where(F.col("term").isNotNull())
+    )
 
 
 def _with_permuted_words(text: Column, places: Column, secret: str) -> Column:

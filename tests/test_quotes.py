@@ -8,11 +8,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from lendscope.functions.permutations import permuted_text
+from lendscope.operators.profiling import quotes
 from lendscope.operators.profiling.quotes import count_quotes, known_terms, with_masked_quotes
+from lendscope.plans import skew
 from lendscope.queries import snapshot
 from lendscope.sinks.runs import latest_run
 from lendscope.sources.literals import small_table
-from tests.support import assert_rows, bag, csv_records, keyed, published, table_rows
+from tests.support import assert_rows, bag, csv_records, keyed, published, settings, table_rows
 
 WORD = re.compile(r"[^\W_]+")
 
@@ -128,3 +130,20 @@ def test_a_sample_hides_the_name_of_a_client_outside_it(spark, tables, output):
     snapshot.masked_consistent_sample(spark, folder, output=output, key="key", quotes=True)
     (operation,) = csv_records(published(spark, output, "data/operations"))
     assert operation["memo"] == "paid by {Orla} {Venn}".format(**masks_of(spark, ["Orla", "Venn"]))
+
+
+def test_stock_phrases_that_quote_nothing_are_not_shuffled(spark, as_if_large, monkeypatch):
+    shuffled = Counter()
+
+    def recording(terms, *args, **options):
+        shuffled.update(bag(terms, "term"))
+        return skew.salted_join(terms, *args, **options)
+
+    monkeypatch.setattr(quotes, "salted_join", recording)
+    known = known_terms({"p": small_table(spark, [("Anna Petrova",)], "name string")})
+    memos = spark.range(60).selectExpr("concat('Repayment ', id, ' Petrova Anna') AS memo")
+    with settings(spark, {skew.ROWS_PER_SLICE: "30"}):
+        found = count_quotes({"o": memos}, known)
+        assert_rows(found, ("o", "memo", "p", "name", 60, 60, 60))
+    assert (shuffled["anna petrova",], shuffled["repayment",]) == (60, 0)
+    assert "lambdafunction" not in found._jdf.queryExecution().executedPlan().toString()
