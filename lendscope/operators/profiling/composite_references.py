@@ -5,17 +5,20 @@ the parent. By that measure a further column can only lower the share of rows fo
 goes level by level (De Marchi et al., 2002) and loses nothing: a list is extended only if it passes
 against the beginning of the key, and only by a column that passes against the next key column.
 
-A level reads each table once and judges all its lists through one inverted index of their values.
+A level judges all its lists in one join of their distinct values with those of the keys.
 """
 
+import operator
 from collections.abc import Collection, Mapping, Sequence
 from functools import reduce
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType
 
 from lendscope.operators.profiling.columns import column_named
+from lendscope.plans.sizing import shuffled_unless_tiny
 from lendscope.sources.literals import small_table
 
 REFERENCES_SCHEMA = """
@@ -97,48 +100,76 @@ def _passing(
     if not pairs:
         return {}
     numbers = {end: n for n, end in enumerate(sorted({end for pair in pairs for end in pair}))}
-    parents = F.lit(sorted({numbers[parent] for _, parent in pairs}))
-    used = sorted({end.table for end in numbers})
-    cells = reduce(DataFrame.union, (_cells(name, tables[name], numbers) for name in used))
-
-    # Every list is also paired with itself, which counts its own rows and keys.
-    partners = F.array_union(F.array_intersect("holders.child", parents), F.array("child"))
-    is_whole = F.forall("values", lambda value: value.isNotNull())
-    counted = (
-        cells.where(F.exists("values", lambda value: value.isNotNull()))
-        .groupBy("values", "child")
-        .count()
-        .groupBy("values")
-        .agg(F.collect_list(F.struct("child", "count")).alias("holders"))
-        .select("values", "holders", F.inline("holders"))
-        .withColumn("parent", F.explode(partners))
+    cells = _cells(tables, numbers)
+    keys = _cells(tables, {parent: numbers[parent] for _, parent in pairs})
+    slots = cells.drop("list").columns
+
+    # A key is among the lists too, and meeting itself counts its values.
+    counted = cells.groupBy(*slots, F.col("list").alias("child")).count()
+    held = keys.select(*slots, F.col("list").alias("parent")).distinct()
+    overlaps = (
+        counted.join(shuffled_unless_tiny(held), slots)
         .groupBy("child", "parent")
-        .agg(
-            F.sum("count").alias("rows"),
-            F.sum(F.when(is_whole, F.col("count")).otherwise(0)).alias("found"),
-            F.count_if(is_whole).alias("whole_keys"),
-        )
+        .agg(F.sum("count").alias("found"), F.count("*").alias("whole_keys"))
     )
-    counts = {(row.child, row.parent): row for row in counted.collect()}
+    counts = {(row.child, row.parent): row for row in overlaps.collect()}
+    rows = _referring_rows(tables, numbers)
 
     passed = {}
     for pair in pairs:
         child, parent = map(numbers.get, pair)
         shared = counts.get((child, parent))
-        if shared and 100 * shared.found >= min_percent * counts[child, child].rows:
+        if shared and 100 * shared.found >= min_percent * rows[child]:
             coverage = shared.whole_keys / counts[parent, parent].whole_keys
-            passed[pair] = _Overlap(counts[child, child].rows, shared.found, coverage)
+            passed[pair] = _Overlap(rows[child], shared.found, coverage)
     return passed
 
 
-def _cells(name: str, table: DataFrame, numbers: Mapping[_Columns, int]) -> DataFrame:
-    """For every row and each of the table's numbered lists of columns, the ``values`` as text."""
-    cells = (
-        F.struct(
-            F.lit(number).alias("child"),
-            F.array(*(column_named(own).cast("string") for own in end.names)).alias("values"),
+def _referring_rows(
+    tables: Mapping[str, DataFrame], numbers: Mapping[_Columns, int]
+) -> dict[int, int]:
+    """For every numbered list, how many rows fill any of its columns."""
+
+    def counted(end: _Columns) -> Column:
+        is_filled = reduce(operator.or_, (column_named(own).isNotNull() for own in end.names))
+        return F.struct(F.lit(numbers[end]).alias("list"), F.count_if(is_filled).alias("rows"))
+
+    def of_table(name: str) -> DataFrame:
+        listed = F.array(*(counted(end) for end in numbers if end.table == name))
+        return tables[name].agg(listed.alias("counts")).select(F.inline("counts"))
+
+    used = sorted({end.table for end in numbers})
+    return dict(reduce(DataFrame.union, map(of_table, used)).collect())
+
+
+def _cells(tables: Mapping[str, DataFrame], numbers: Mapping[_Columns, int]) -> DataFrame:
+    """The values of every numbered ``list`` in each row that fills all of its columns.
+
+    Each place in the lists has a column for integers and one for all else as text, as far as they
+    are needed. Spark groups such plain columns in compiled code, and integers stay narrow.
+    """
+    blanks = {"bigint": 0, "string": ""}
+
+    def typed(end: _Columns) -> dict[tuple[int, str], Column]:
+        kinds = (tables[end.table].schema[name].dataType for name in end.names)
+        own = enumerate("bigint" if isinstance(kind, IntegralType) else "string" for kind in kinds)
+        return dict(zip(own, map(column_named, end.names), strict=True))
+
+    values = {end: typed(end) for end in numbers}
+    slots = sorted({slot for own in values.values() for slot in own})
+
+    def cell(end: _Columns) -> Column:
+        is_whole = reduce(operator.and_, (value.isNotNull() for value in values[end].values()))
+        return F.struct(
+            F.when(is_whole, numbers[end]).alias("list"),
+            *(
+                values[end].get((at, kind), F.lit(blanks[kind])).cast(kind).alias(f"{kind}_{at}")
+                for at, kind in slots
+            ),
         )
-        for end, number in numbers.items()
-        if end.table == name
-    )
-    return table.select(F.inline(F.array(*cells)))
+
+    def of_table(name: str) -> DataFrame:
+        listed = F.array(*(cell(end) for end in numbers if end.table == name))
+        return tables[name].select(F.inline(listed)).where(F.col("list").isNotNull())
+
+    return reduce(DataFrame.union, map(of_table, sorted({end.table for end in numbers})))

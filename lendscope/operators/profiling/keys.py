@@ -7,7 +7,8 @@ sets (Birnick et al., "Hitting Set Enumeration with Partial Information", 2020).
 positions ever leave the executors.
 """
 
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -28,6 +29,7 @@ _SETS_PER_PASS = 32
 _PAIRS_PER_SET = 256
 
 Columns = frozenset[int]
+_Rank = tuple[bool, int, list[int]]
 
 
 def discover_keys(spark: SparkSession, tables: Mapping[str, DataFrame]) -> DataFrame:
@@ -41,8 +43,11 @@ def discover_keys(spark: SparkSession, tables: Mapping[str, DataFrame]) -> DataF
 
 
 def suggested_key(table: DataFrame) -> list[str]:
-    """The columns of the one set that ``discover_keys`` suggests."""
-    (_, _, positions), *_ = _ranked_keys(table)[0]
+    """The columns of the one set that ``discover_keys`` suggests, confirmed on all rows.
+
+    A set only loses rank as it grows, so once the best candidate is unique no other can beat it.
+    """
+    (_, _, positions), *_ = _ranked_keys(table, best_only=True)[0]
     return [table.columns[at] for at in positions]
 
 
@@ -53,7 +58,7 @@ def _describe(name: str, table: DataFrame) -> Iterator[tuple]:
         yield name, listed, width, has_nulls, place == 0, row_count
 
 
-def _ranked_keys(table: DataFrame) -> tuple[list[tuple[bool, int, list[int]]], int]:
+def _ranked_keys(table: DataFrame, *, best_only: bool = False) -> tuple[list[_Rank], int]:
     """Whether each key has nulls, its width and its positions, best first; and the row count."""
     slots = [f"c{position}" for position in range(len(table.columns))]
     rows, (row_count, *nulls) = materialize_counting(
@@ -61,12 +66,16 @@ def _ranked_keys(table: DataFrame) -> tuple[list[tuple[bool, int, list[int]]], i
         F.lit(True),
         *map(F.isnull, slots),
     )
+
+    def rank(key: Columns) -> _Rank:
+        return any(nulls[at] for at in key), len(key), sorted(key)
+
+    search = partial(_until_best_key, rank) if best_only else _minimal_keys
     keys = [Columns({position}) for position in range(len(slots))]
     if row_count > 2 * SAMPLE_ROWS:
-        keys = _minimal_keys(materialize(rows.sample(SAMPLE_ROWS / row_count, seed=0)), slots, keys)
-    keys = _minimal_keys(rows, slots, keys)
-    ranked = sorted((any(nulls[at] for at in key), len(key), sorted(key)) for key in keys)
-    return ranked, row_count
+        keys = search(materialize(rows.sample(SAMPLE_ROWS / row_count, seed=0)), slots, keys)
+    ranked = sorted(map(rank, search(rows, slots, keys)))
+    return ranked[:1] if best_only else ranked, row_count
 
 
 def _minimal_keys(
@@ -81,6 +90,23 @@ def _minimal_keys(
     return candidates
 
 
+def _until_best_key(
+    rank: Callable[[Columns], _Rank],
+    rows: DataFrame,
+    slots: Sequence[str],
+    candidates: list[Columns],
+) -> list[Columns]:
+    """Like ``_minimal_keys``, growing the leading candidates only until the first is unique."""
+    tested: set[Columns] = set()
+    while (best := min(candidates, key=rank)) not in tested:
+        leading = (own for own in sorted(candidates, key=rank) if rank(own)[:2] == rank(best)[:2])
+        untested = [own for own in leading if own not in tested][:_SETS_PER_PASS]
+        for difference in sorted(_differences(rows, slots, untested), key=len):
+            candidates = _including_one_of(difference, candidates)
+        tested.update(untested)
+    return candidates
+
+
 def _including_one_of(difference: Columns, candidates: list[Columns]) -> list[Columns]:
     kept = [own for own in candidates if own & difference]
     grown = (own | {at} for own in candidates if not own & difference for at in difference)
