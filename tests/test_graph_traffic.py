@@ -2,14 +2,18 @@
 
 import random
 import re
+from unittest.mock import patch
 
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrameWriter
 
-from lendscope.plans import communities, graphs, reachability
-from tests.support import assert_rows, keyed
+from lendscope.plans import communities, graphs, reachability, sizing
+from lendscope.plans.waves import plan_waves
+from lendscope.queries import catalog
+from tests.support import assert_rows, bag, keyed
+from tests.test_catalog import procedures
 
 # Made-up names, so long that a few edges weigh as much as a large graph.
 A, B, C, D = (letter + random.Random(letter).randbytes(80_000).hex() for letter in "ABCD")
@@ -54,6 +58,39 @@ def test_reach_is_summarised_without_broadcasts(edges, broadcasts):
     assert not broadcasts
 
 
+def test_reach_is_summarised_from_bits_without_broadcasts(edges, broadcasts, monkeypatch):
+    monkeypatch.setattr(reachability, "WORDS_PER_WAVE", 1)
+    test_reach_is_summarised_without_broadcasts(edges, broadcasts)
+
+
+def test_waves_are_planned_without_broadcasts(edges, broadcasts):
+    starts = edges.selectExpr("graph", "src AS node", "src AS label").distinct()
+    labels, _ = plan_waves(starts, edges, word_bits=1, rows_per_node=1)
+    assert sorted(keyed(labels, "label", "number").values()) == [0, 1, 2]
+    # A running total hands on one row per range, however many labels there are.
+    assert not [join for join in broadcasts if "[struct(_range, " not in join]
+
+
+def test_procedures_get_their_reach_without_a_broadcast(spark, tables, monkeypatch):
+    monkeypatch.setattr(sizing, "MAX_REPEATED_BROADCAST_BYTES", 0)
+    rows = procedures({"P": "execute procedure Q", "Q": "exit", "R": None})
+    reach = catalog.procedure_call_reach(spark, tables(catalog_rows=rows))
+    assert_rows(reach, (1, "P", 1, 1, False), (1, "Q", 0, 0, False), (1, "R", 0, 0, False))
+    assert "Broadcast" not in reach._jdf.queryExecution().executedPlan().toString()
+
+
+def test_a_larger_graph_of_the_same_depth_takes_no_more_passes(spark):
+    def passes(chains):
+        edges = spark.range(3 * chains).selectExpr("1", "id", f"id + {chains}")
+        write = DataFrameWriter.parquet
+        with patch.object(DataFrameWriter, "parquet", autospec=True, side_effect=write) as writes:
+            reach = reachability.reach_summary(edges.toDF("graph", "src", "dst"))
+        assert bag(reach, "reach_count", "max_depth") == {(n, n): chains for n in range(4)}
+        return writes.call_count
+
+    assert passes(3000) == passes(30)
+
+
 def test_communities_are_found_without_broadcasts(edges, broadcasts):
     found = communities.find_communities(edges)
     assert keyed(found, "node", "component") == {A: A, B: A, C: C, D: C}
