Stop sorting every cell in reference_discovery

Symptom: reference_discovery's scan tasks hold every cell of their split, so they fill their memory and spill as tables grow.
Evidence: collecting a set of columns per value makes Spark sort each task's whole input. On 0.10 GB that stage took 28 of the JVM's CPU seconds, and the event log shows 118 MB of execution memory in a scan task and 135 MB in a merging task, which the "most in a task" counter leaves out.
Fix: note a value's columns with bit_or in a hash aggregate, one per type, so a task keeps one short row per distinct value. The lists of columns are built after counting. Over 512 columns of one type, sets are collected as before.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 972 -> 685 s, shuffle 1.35 -> 1.35 GB, spill 0.96 -> 0.00 GB, read 1.34 -> 1.37 GB, longest task 13 -> 6 s, peak JVM execution memory of a task 366 -> 366 MB; at 6 GB of input CPU 3505 -> 2134 s, shuffle 8.90 -> 8.98 GB, spill 7.90 -> 0.00 GB, read 8.10 -> 8.31 GB, longest task 21 -> 16 s, peak JVM execution memory of a task 1409 -> 1409 MB; with hot keys, at 1 GB of input CPU 948 -> 684 s, shuffle 1.34 -> 1.35 GB, spill 0.96 -> 0.00 GB, read 1.32 -> 1.36 GB, longest task 14 -> 7 s, peak JVM execution memory of a task 366 -> 366 MB.

@@ -1,11 +1,12 @@
 """Discovering from the values alone which columns refer to which keys.
 
-One inverted index lists, for every value, the columns that hold it (De Marchi et al., 2002). Values
-with the same list are then counted together, and all overlaps between columns follow from those
-counts. So the tables are shuffled once, however many pairs of columns there are.
+One inverted index per type lists, for every value, the columns that hold it (De Marchi et al.,
+2002). Values with the same list are then counted together, and all overlaps between columns follow
+from those counts. So the values are shuffled once, however many pairs of columns there are.
 """
 
-from collections.abc import Mapping
+import math
+from collections.abc import Mapping, Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame
@@ -22,6 +23,10 @@ PAIR = ["table_name", "column_name", "parent_table", "parent_column"]
 
 _COLUMNS = "child int, table_name string, column_name string, value_count bigint"
 
+# Every value carries every mask, so beyond so many a set of its few holders takes less room.
+_MAX_MASKS = 8
+_MASK_BITS = 64
+
 
 def discover_references(tables: Mapping[str, DataFrame], min_percent: int = 90) -> DataFrame:
     """Pair every column with each key of its type that holds ``min_percent`` of its values.
@@ -30,16 +35,16 @@ def discover_references(tables: Mapping[str, DataFrame], min_percent: int = 90)
     and a column needs two distinct values to be paired. ``value_count`` and ``found_count`` are
     exact counts of distinct values.
     """
-    columns = [(t, c) for t in tables for c, kind in tables[t].dtypes if kind in COMPARED_TYPES]
+    columns, indexes = [], []
+    for kind in COMPARED_TYPES:
+        if alike := [(t, c) for t in tables for c, own in tables[t].dtypes if own == kind]:
+            indexes.append(_count_by_holders(tables, alike, first=len(columns)))
+            columns += alike
     if not columns:
         raise ValueError("the tables have no column to compare")
-    numbers: dict[str, dict[str, int]] = {}
-    for number, (table, column) in enumerate(columns):
-        numbers.setdefault(table, {})[column] = number
+    numbers = _numbered(columns)
 
-    cells = reduce(DataFrame.union, (_cells(tables[name], own) for name, own in numbers.items()))
-    index = cells.groupBy(*COMPARED_TYPES).agg(sorted_set("holder").alias("holders"))
-    shared = materialize(index.groupBy("holders").count()).withColumn("child", F.explode("holders"))
+    shared = materialize(reduce(DataFrame.union, indexes)).withColumn("child", F.explode("holders"))
     value_counts = dict(shared.groupBy("child").agg(F.sum("count")).collect())
 
     def keys_of(name: str) -> list[int]:
@@ -75,14 +80,49 @@ def mark_declared(references: DataFrame, foreign_keys: DataFrame) -> DataFrame:
     )
 
 
+def _numbered(columns: Sequence[tuple[str, str]]) -> dict[str, dict[str, int]]:
+    """Each column's place in the list, by table."""
+    numbers: dict[str, dict[str, int]] = {}
+    for number, (table, column) in enumerate(columns):
+        numbers.setdefault(table, {})[column] = number
+    return numbers
+
+
+def _count_by_holders(
+    tables: Mapping[str, DataFrame], columns: Sequence[tuple[str, str]], first: int
+) -> DataFrame:
+    """Each list of ``holders`` that some value has, with the ``count`` of such values.
+
+    The columns are of one type, and are numbered from ``first`` on. To collect a set per value, a
+    task has to sort all its cells. Masks with a bit per column are merged as the cells are read, so
+    a task holds just one short row for each distinct value.
+    """
+    cells = (_cells(tables[name], own) for name, own in _numbered(columns).items())
+    by_value = reduce(DataFrame.union, cells).groupBy("value")
+    holders = sorted_set(first + F.col("holder")).alias("holders")
+    masks = [f"mask_{n}" for n in range(math.ceil(len(columns) / _MASK_BITS))]
+    if len(masks) > _MAX_MASKS:
+        return by_value.agg(holders).groupBy("holders").count()
+
+    mask, place = (F.col("holder") / _MASK_BITS).cast("int"), F.col("holder") % _MASK_BITS
+    bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), place)
+    merged = (F.bit_or(F.when(mask == n, bit).otherwise(0)).alias(m) for n, m in enumerate(masks))
+    return (
+        by_value.agg(*merged)
+        .groupBy(masks)
+        .count()
+        .withColumn("holder", F.explode(F.sequence(F.lit(0), F.lit(len(columns) - 1))))
+        .where(F.getbit(F.array(masks)[mask], place) == 1)
+        .groupBy(*masks, "count")
+        .agg(holders)
+        .select("holders", "count")
+    )
+
+
 def _cells(table: DataFrame, numbers: Mapping[str, int]) -> DataFrame:
-    """Every value with the number of its ``holder``, in the column named after its type."""
-    types, values = dict(table.dtypes), []
-    for name, number in numbers.items():
-        typed = {kind: F.lit(None).cast(kind) for kind in COMPARED_TYPES}
-        values += [F.lit(number), *(typed | {types[name]: column_named(name)}).values()]
-    cells = table.select(F.stack(F.lit(len(numbers)), *values).alias("holder", *COMPARED_TYPES))
-    return cells.dropna("all", subset=COMPARED_TYPES)
+    """Every ``value`` in some columns of one type, with the number of its ``holder``."""
+    pairs = [part for name, n in numbers.items() for part in (F.lit(n), column_named(name))]
+    return table.select(F.stack(F.lit(len(numbers)), *pairs).alias("holder", "value")).dropna()
 
 
 def _unique_columns(table: DataFrame, value_counts: Mapping[str, int]) -> list[str]:

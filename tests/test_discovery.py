@@ -7,7 +7,7 @@ from itertools import combinations
 import pyarrow as pa
 import pytest
 
-from lendscope.operators.profiling import keys
+from lendscope.operators.profiling import inclusions, keys
 from lendscope.operators.profiling.content import scan_content
 from lendscope.operators.profiling.inclusions import PAIR, discover_references
 from lendscope.queries import snapshot
@@ -95,6 +95,31 @@ def test_copies_of_a_row_leave_a_key_intact_but_rows_that_differ_do_not(spark):
     assert_rows(found.select(PAIR), ("clashing", "id", "copied", "id"))
 
 
+def test_the_values_are_merged_as_they_are_read_and_never_sorted(spark, monkeypatch):
+    stored, materialize = [], inclusions.materialize
+    monkeypatch.setattr(inclusions, "materialize", lambda d: stored.append(d) or materialize(d))
+    discover_references({"t": spark.range(9).selectExpr("id", "string(id % 3) AS name")})
+    plan = stored[0]._jdf.queryExecution().sparkPlan().toString()
+    by_value = [line.lstrip(" :+-") for line in plan.splitlines() if "[value#" in line]
+    assert {line.split("(")[0] for line in by_value if "Aggregate" in line} == {"HashAggregate"}
+
+
+@pytest.mark.parametrize("max_masks", [1, 2])
+def test_many_columns_with_nulls_and_copies_keep_their_own_counts(spark, monkeypatch, max_masks):
+    monkeypatch.setattr(inclusions, "_MAX_MASKS", max_masks)
+    rows = [[n, 0, str(n)] for n in range(70)] + [[None, None, None], [0, 0, "0"]]
+    parent = small_table(spark, rows, "id long, same long, code string")
+    own = (f"CASE WHEN id < {n + 2} THEN id % {n + 1} END AS c{n}" for n in range(70))
+    wide = spark.range(72).selectExpr(*own, "string(id % 2) AS code", "id AS other")
+    found = discover_references({"wide": wide, "parent": parent, "empty": parent.limit(0)})
+    assert_rows(
+        found.where("parent_table != 'wide'").select(*PAIR, "value_count", "found_count"),
+        *(("wide", f"c{n}", "parent", "id", n + 1, n + 1) for n in range(1, 70)),
+        ("wide", "other", "parent", "id", 72, 70),
+        ("wide", "code", "parent", "code", 2, 2),
+    )
+
+
 def plain_keys(table, names, rows):
     found = []
     for width in range(1, len(names) + 1):
