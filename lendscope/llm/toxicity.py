Shuffle only repeated training texts in toxicity_scores

Symptom: training the model of toxicity_scores, and of the pipeline's first stage, shuffled every labelled text.
Evidence: on 0.51 GB, distinct() over whole texts wrote 179 of the query's 392 MB of shuffle, to turn 81,207 rows into 78,512.
Fix: store the labelled texts where they are read, count their hashes, and pass only texts whose hash recurs through the exact distinct(). The tiny files that a large corpus leaves are read in tasks sized by their bytes.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 397 -> 437 s, shuffle 0.41 -> 0.16 GB, spill 0.00 -> 0.00 GB, read 1.88 -> 2.13 GB, longest task 7 -> 7 s, peak JVM execution memory of a task 118 -> 75 MB; at 6 GB of input CPU 1057 -> 1046 s, shuffle 0.44 -> 0.17 GB, spill 0.00 -> 0.00 GB, read 12.81 -> 13.04 GB, longest task 15 -> 14 s, peak JVM execution memory of a task 134 -> 134 MB; with hot keys, at 0.6 GB of input CPU 294 -> 310 s, shuffle 0.16 -> 0.06 GB, spill 0.00 -> 0.00 GB, read 0.61 -> 0.71 GB, longest task 4 -> 5 s, peak JVM execution memory of a task 113 -> 113 MB.

@@ -21,7 +21,7 @@ from lendscope.llm.boosting import BoostedTrees, CalibratedTrees
 from lendscope.llm.corpus import identified, valid_text, whole_row
 from lendscope.llm.toxicity_features import FEATURES, Lexicon, text_features
 from lendscope.llm.toxicity_lexicon import FOLDS, learn_lexicons
-from lendscope.plans.lineage import materialize
+from lendscope.plans.lineage import materialize, materialize_selection
 
 THRESHOLD = 0.5
 
@@ -72,13 +72,13 @@ def train_toxicity_model(
         .limit(max_training_rows)
     )
     text_hash = F.xxhash64("text", "toxic")
-    examples = materialize(
+    labelled = materialize_selection(
         identified(docs, valid_text())
         .join(F.broadcast(sample), "doc_id")
         .select("text", "toxic")
-        .distinct()
         .withColumns({"text_hash": text_hash, "fold": F.pmod(text_hash, F.lit(FOLDS)).cast("int")})
     )
+    examples = _without_copies(labelled)
     *without_fold, lexicon = learn_lexicons(examples)
     described = examples.mapInArrow(partial(_describe, without_fold), _DESCRIBED)
     table = described.toArrow().sort_by("text_hash")
@@ -115,6 +115,15 @@ def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = THRESHO
     return rows.where(toxicity(model, F.col("row.text")) < threshold).select("row.*")
 
 
+def _without_copies(labelled: DataFrame) -> DataFrame:
+    """The distinct rows of a stored sample. Only texts whose ``text_hash`` recurs are shuffled."""
+    hashes = labelled.groupBy("text_hash").count()
+    # These are fewer than the examples, whose number does not grow with the corpus.
+    recurring = F.broadcast(materialize(hashes.where(F.col("count") > 1).select("text_hash")))
+    merged = materialize_selection(labelled.join(recurring, "text_hash", "left_semi").distinct())
+    return labelled.join(recurring, "text_hash", "left_anti").unionByName(merged)
+
+
 def _describe(
     lexicons: Sequence[Lexicon], batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:

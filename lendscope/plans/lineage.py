@@ -7,8 +7,11 @@ from contextlib import contextmanager
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from lendscope.plans.sizing import input_sizes
 from lendscope.sources.scratch import scratch_folder
 
+_LEAST_BYTES_PER_TASK = 4 * 1024**2
+
 
 def materialize(rows: DataFrame) -> DataFrame:
     """Cut the lineage by writing the rows to the shared checkpoint folder.
@@ -21,6 +24,16 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+def materialize_selection(rows: DataFrame) -> DataFrame:
+    """Like ``materialize``, for rows picked from a table that may be far larger.
+
+    Every split of that table leaves a file, however tiny. The tasks that read them follow their
+    bytes rather than their number, and no shuffle is needed to bring them together.
+    """
+    stored = materialize(rows)
+    return stored.coalesce(sum(input_sizes(stored)) // _LEAST_BYTES_PER_TASK + 1)
+
+
 def materialize_counting(rows: DataFrame, *conditions: Column) -> tuple[DataFrame, list[int]]:
     """Like ``materialize``, and count in the same pass the rows that meet each condition."""
     counts = {f"count_{i}": F.count_if(condition) for i, condition in enumerate(conditions)}

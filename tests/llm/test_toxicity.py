@@ -8,12 +8,14 @@ from itertools import product
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
-from lendscope.llm import queries
+from lendscope.llm import queries, toxicity
 from lendscope.llm.boosting import BoostedTrees, CalibratedTrees, isotonic_curve
 from lendscope.llm.toxicity import ToxicityModel, drop_toxic, score_toxicity, train_toxicity_model
 from lendscope.llm.toxicity_features import FEATURES, Lexicon, text_features
 from lendscope.llm.toxicity_lexicon import learn_lexicons
+from lendscope.plans.lineage import materialize_selection
 from lendscope.sources.literals import small_table
 from tests.llm.corpora import odd_rows, prose, table, with_ids
 from tests.support import bag, keyed, records, table_rows
@@ -83,6 +85,32 @@ def test_a_learned_word_is_caught_among_odd_rows_even_at_the_end_of_a_long_text(
     assert bag(kept, "doc_id", "text") == Counter(clean)
 
 
+def test_each_labelled_text_is_one_example_and_only_copies_are_shuffled(spark, monkeypatch):
+    rows, labels = labelled_corpus(range(100, 140))
+    rows += [*odd_rows(), rows[0], (200, rows[1][1]), (201, rows[2][1])]
+    labels += [*((n, 0) for n in (1, 2, 3, 6, 7, 200, None)), (201, 1)]
+    docs, seen, shuffled = table(spark, rows), [], []
+    distinct = type(docs).distinct
+    monkeypatch.setattr(type(docs), "distinct", lambda d: shuffled.append(d) or distinct(d))
+    monkeypatch.setattr(toxicity, "learn_lexicons", lambda d: seen.append(d) or learn_lexicons(d))
+    train_toxicity_model(docs, table(spark, labels, LABELS))
+    marks = dict(labels)
+    labelled = Counter((text or "", marks[n]) for n, text in with_ids(rows) if n in marks)
+    assert bag(seen[0], "text", "toxic") == Counter(set(labelled))
+    assert bag(shuffled[0], "text", "toxic") == {row: n for row, n in labelled.items() if n > 1}
+
+
+def test_different_texts_with_one_hash_stay_apart(spark):
+    rows = [("a", 1), ("a", 1), ("b", 1), ("c", 2)]
+    examples = toxicity._without_copies(small_table(spark, rows, "text string, text_hash long"))
+    assert bag(examples, "text", "text_hash") == Counter(set(rows))
+
+
+def test_a_few_rows_from_many_splits_are_read_by_one_task(spark):
+    stored = materialize_selection(spark.range(0, 400, numPartitions=40).where("id % 10 = 0"))
+    assert bag(stored.select(F.spark_partition_id())) == {(0,): 40}
+
+
 def test_near_copies_of_one_toxic_text_do_not_taint_its_harmless_words(spark):
     rows, labels = labelled_corpus(range(400))
     words = prose(-1, 150).split()
