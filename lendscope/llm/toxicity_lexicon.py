Shuffle only terms that can get a weight in toxicity_scores

Symptom: learning the lexicons of toxicity_scores shuffled the counts of every word and stem, though only those in two toxic texts are kept.
Evidence: on 0.51 GB, counting terms wrote 7.5 million rows and 210 of the query's 241 MB of shuffle for 206,734 kept terms, and all of those were then shuffled again.
Fix: count the toxic texts first, and pass the clean texts' counts through a Bloom filter of their terms, whose size has a fixed upper bound. Terms that have no weight and can gain no votes skip the second sum.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 397 -> 437 s, shuffle 0.41 -> 0.16 GB, spill 0.00 -> 0.00 GB, read 1.88 -> 2.13 GB, longest task 7 -> 7 s, peak JVM execution memory of a task 118 -> 75 MB; at 6 GB of input CPU 1057 -> 1046 s, shuffle 0.44 -> 0.17 GB, spill 0.00 -> 0.00 GB, read 12.81 -> 13.04 GB, longest task 15 -> 14 s, peak JVM execution memory of a task 134 -> 134 MB; with hot keys, at 0.6 GB of input CPU 294 -> 310 s, shuffle 0.16 -> 0.06 GB, spill 0.00 -> 0.00 GB, read 0.61 -> 0.71 GB, longest task 4 -> 5 s, peak JVM execution memory of a task 113 -> 113 MB.

@@ -17,7 +17,8 @@ from pyspark.sql import functions as F
 
 from lendscope.llm.arrays import as_lists, begins_run, bounded, split_words
 from lendscope.llm.toxicity_features import Lexicon, normalize, stems_of
-from lendscope.plans.lineage import materialize
+from lendscope.plans.lineage import materialize, materialize_selection
+from lendscope.plans.sieve import sieved
 from lendscope.plans.skew import lookup_join
 
 FOLDS = 6
@@ -47,16 +48,15 @@ def learn_lexicons(examples: DataFrame) -> list[Lexicon]:
     toxic_share = (toxic + 1) / (count + 2)
     voters = examples.join(F.broadcast(_shared_votes(examples)), "text_hash", "left")
     voters = voters.fillna(_VOTE, ["vote"])
-    terms = materialize(
-        voters.mapInArrow(_count_terms, _COUNTS)
-        .groupBy(_TERM)
-        .agg(_sums("texts", 2), _sums("votes", 2 * FOLDS))
-        .where(F.col("texts")[1] > 1)
-    )
+    toxic_voters = materialize_selection(voters.where(F.col("toxic") == 1))
+    terms = materialize(_candidate_terms(toxic_voters, voters.where(F.col("toxic") == 0)))
     weights = F.array(*(_weight(toxic_share, left_out) for left_out in range(FOLDS + 1)))
+    # Only suspects can gain further votes, so any other term without a weight stays without one.
+    is_suspect = _evidence(F.col("texts")[0], F.col("texts")[1], toxic_share) > 0
     weighed = (
-        terms.drop("texts")
-        .union(_completed_votes(voters, terms, toxic_share))
+        terms.where(is_suspect | (F.array_max(weights) > 0))
+        .drop("texts")
+        .union(_completed_votes(toxic_voters, terms, toxic_share))
         .groupBy(_TERM)
         .agg(_sums("votes", 2 * FOLDS))
         .select(*_TERM, F.posexplode(weights).alias("left_out", "weight"))
@@ -68,6 +68,21 @@ def learn_lexicons(examples: DataFrame) -> list[Lexicon]:
     return [Lexicon(*own) for own in lexicons]
 
 
+def _candidate_terms(toxic: DataFrame, clean: DataFrame) -> DataFrame:
+    """The ``texts`` and ``votes`` of each term that at least two toxic texts hold.
+
+    The toxic texts are counted first, so the clean ones' other terms need not be shuffled.
+    """
+
+    def summed(counts: DataFrame) -> DataFrame:
+        totals = counts.groupBy(_TERM).agg(_sums("texts", 2), _sums("votes", 2 * FOLDS))
+        return totals.where(F.col("texts")[1] > 1)
+
+    in_toxic = materialize(summed(toxic.mapInArrow(_count_terms, _COUNTS)))
+    in_clean = sieved(clean.mapInArrow(_count_terms, _COUNTS), in_toxic, "term", in_toxic.count())
+    return summed(in_toxic.union(in_clean))
+
+
 def _shared_votes(examples: DataFrame) -> DataFrame:
     """The ``vote`` of each text that shares most of its min-hashes with others of its label."""
     hashes = F.arrow_udf(_min_hashes, "array<long>")(F.col("text").cast("binary"))

@@ -10,7 +10,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from lendscope.llm import queries, toxicity
+from lendscope.llm import queries, toxicity, toxicity_lexicon
 from lendscope.llm.boosting import BoostedTrees, CalibratedTrees, isotonic_curve
 from lendscope.llm.toxicity import ToxicityModel, drop_toxic, score_toxicity, train_toxicity_model
 from lendscope.llm.toxicity_features import FEATURES, Lexicon, text_features
@@ -192,6 +192,24 @@ def test_lexicons_equal_counting_the_texts_of_each_word(spark):
         assert lexicon.words == {word: weight for word, weight in expected.items() if weight} != {}
 
 
+def test_clean_texts_shuffle_little_but_the_terms_that_toxic_texts_share(spark, monkeypatch):
+    texts = [(f"zorgwump often {prose(n, 5)}", 1) for n in range(8)] + [("", 1), (" ", 0)]
+    texts += [(f"often {prose(n, 100)}", 0) for n in range(100, 140)]
+    rows = [(n, text, toxic, n % 6) for n, (text, toxic) in enumerate(texts)]
+    examples = small_table(spark, rows, "text_hash long, text string, toxic int, fold int")
+    sifts, sieved = [], toxicity_lexicon.sieved
+
+    def watched(counts, *wanted):
+        sifts.append((counts, sieved(counts, *wanted)))
+        return sifts[-1][1]
+
+    monkeypatch.setattr(toxicity_lexicon, "sieved", watched)
+    assert list(learn_lexicons(examples)[-1].words) == ["zorgwump"]
+    ((counted, shuffled),) = sifts
+    assert shuffled.where("term = 'often'").agg(F.sum(F.col("texts")[0])).first()[0] == 40
+    assert shuffled.count() < counted.count() / 10
+
+
 def test_the_first_split_is_the_best_of_trying_every_one():
     chance = np.random.default_rng(2)
     rows = chance.integers(8, size=(300, 4)).astype(float)
